@@ -1,0 +1,6 @@
+"""Builders of Spark SQL expressions.
+
+Each function takes SQL text (a column name or any expression) and returns SQL text, ready for
+``selectExpr``, ``where`` or ``expr``. They compose with the formulas that users write in a catalog,
+use built-in functions only, and return null for a bad value instead of failing the job.
+"""

@@ -1,0 +1,93 @@
+"""Day-first dates and Hebrew month labels."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from sheetmill.functions.sql import literal
+from sheetmill.functions.text import SPACE, matches, strip, substitute, whole
+
+# The Hebrew month names, January first, and the word for "month". A short name is the first three letters.
+HEBREW_MONTHS = (
+    "ינואר",
+    "פברואר",
+    "מרץ",
+    "אפריל",
+    "מאי",
+    "יוני",
+    "יולי",
+    "אוגוסט",
+    "ספטמבר",
+    "אוקטובר",
+    "נובמבר",
+    "דצמבר",
+)
+HEBREW_MONTH_WORD = "חודש"
+
+_FULL_BY_SHORT = {name[:3]: name for name in HEBREW_MONTHS}
+
+_PART = r"(\d{1,2})"
+_YEAR = r"((?!0000)\d{4})"
+_TIME = r"(?: (?:[01]?\d|2[0-3]):[0-5]?\d:[0-5]?\d)?"
+
+
+class DateForm(NamedTuple):
+    """One way to write a day: its pattern, and the replacement that puts its groups in ISO order."""
+
+    pattern: str
+    iso: str
+
+    def with_optional_time(self) -> DateForm:
+        return DateForm(self.pattern + _TIME, self.iso)
+
+
+SLASHED = DateForm(f"{_PART}/{_PART}/{_YEAR}", "$3-$2-$1")
+SLASHED_PADDED = DateForm(rf"(\d\d)/(\d\d)/{_YEAR}", "$3-$2-$1")
+YEAR_FIRST = DateForm(f"{_YEAR}-{_PART}-{_PART}", "$1-$2-$3")
+DOTTED = DateForm(rf"{_PART}\.{_PART}\.{_YEAR}", "$3-$2-$1")
+HYPHENATED = DateForm(f"{_PART}-{_PART}-{_YEAR}", "$3-$2-$1")
+DOTTED_20YY = DateForm(rf"{_PART}\.{_PART}\.([0-5]\d|6[0-8])", "20$3-$2-$1")
+DOTTED_19YY = DateForm(rf"{_PART}\.{_PART}\.(69|[7-9]\d)", "19$3-$2-$1")
+
+DAY_ONLY_FORMS = (SLASHED, YEAR_FIRST, DOTTED, HYPHENATED, DOTTED_20YY, DOTTED_19YY)
+TIMED_FORMS = tuple(form.with_optional_time() for form in (SLASHED, YEAR_FIRST, DOTTED))
+ALL_FORMS = (*TIMED_FORMS, HYPHENATED, DOTTED_20YY, DOTTED_19YY)
+
+
+def _padded(pattern: str) -> str:
+    return f"{SPACE}*(?:{pattern}){SPACE}*"
+
+
+def parse_date(text: str, forms: Sequence[DateForm] = ALL_FORMS) -> str:
+    """The real day that the text spells in one of the forms, else null.
+
+    The form is picked by pattern and cast once. Trying ``try_to_timestamp`` form by form would cost a
+    JVM exception for every miss.
+    """
+    branches = " ".join(
+        f"WHEN {matches(text, _padded(pattern))} THEN {substitute(text, whole(_padded(pattern)), iso)}"
+        for pattern, iso in forms
+    )
+    return f"try_cast(CASE {branches} END AS DATE)"
+
+
+def parse_month_label(text: str) -> str:
+    """The first day of a month written as a four-digit year and a Hebrew name, in either order."""
+    name = "(?:" + "|".join(dict.fromkeys([*HEBREW_MONTHS, *_FULL_BY_SHORT])) + ")"
+    other_space = f"[{SPACE}&&[^ ]]*"
+    gap = f"(?:{SPACE}*-{SPACE}*|{other_space} {other_space})"
+    is_label = matches(text, _padded(f"{_YEAR}{gap}{name}|{name}{gap}{_YEAR}"))
+    year = f"int(regexp_substr({text}, '[0-9]+'))"
+    month = f"int(array_position({literal(list(_FULL_BY_SHORT))}, left(regexp_substr({text}, {literal(name)}), 3)))"
+    return f"IF({is_label}, make_date({year}, {month}, 1), NULL)"
+
+
+def expand_month_name(text: str) -> str:
+    """The stripped text, with a short Hebrew month name made full."""
+    return f"coalesce(try_element_at({literal(_FULL_BY_SHORT)}, {strip(text)}), {strip(text)})"
+
+
+def compact_time(timestamp: str) -> str:
+    """``HHmmss`` of a zoneless timestamp, which ``date_format`` would shift inside a daylight-saving gap."""
+    return f"lpad(string(hour({timestamp}) * 10000 + minute({timestamp}) * 100 + second({timestamp})), 6, '0')"

@@ -1,0 +1,63 @@
+"""Object keys and file names: report names, extensions and archive destinations."""
+
+from __future__ import annotations
+
+from sheetmill.functions.dates import HEBREW_MONTH_WORD, HEBREW_MONTHS, compact_time
+from sheetmill.functions.sql import literal
+from sheetmill.functions.text import SPACE, strip, substitute
+
+# What uploaders and export tools append to a report's name, in the order of removal.
+_DATED_ENDINGS = (
+    r"(?i:\.xlsx?)",
+    r"_\d{8}_\d{6}",
+    SPACE + r"*\d{1,2}-\d{1,2}-\d{4}" + SPACE + r"+\d{1,2}-\d{1,2}-\d{1,2}",
+    SPACE + r"*\d{1,2}-\d{1,2}-\d{4}" + SPACE + r"+\d{1,2}:\d{1,2}:\d{1,2}",
+    SPACE + r"*\d{1,2}[./-]\d{1,2}[./-]\d{2,}",
+    SPACE + r"*\d{1,2}[./-]\d{1,2}[./-]\d{2,4}-\d+",
+    SPACE + r"+\d{1,4}[./-]?\d{0,2}[./-]?\d{0,4}",
+)
+_COUNTER_ENDINGS = (r"-\d+", r"\d+", r"[-_]+")
+
+# A last dot starts an extension unless only dots precede it.
+_EXTENSION = r"(?s)^\.*[^.].*(\.[^.]*)\z"
+_SPREADSHEET_EXTENSION = r"(?i)(?<=\.)xls[xmb]?\z"
+
+
+def base_name(object_key: str) -> str:
+    """The text after the key's last slash."""
+    return f"substring_index({object_key}, '/', -1)"
+
+
+def spreadsheet_extension(name: str) -> str:
+    """``xlsx``, ``xls``, ``xlsm`` or ``xlsb`` if the name ends so in any case, else null."""
+    return f"lower(regexp_substr({name}, {literal(_SPREADSHEET_EXTENSION)}))"
+
+
+def report_name(file_name: str) -> str:
+    """The file name without its extension, dates, times, Hebrew months and copy counters."""
+    name = file_name
+    for ending in _DATED_ENDINGS:
+        name = substitute(name, rf"{ending}\z")
+    for word in (*HEBREW_MONTHS, HEBREW_MONTH_WORD):
+        name = substitute(name, f"{SPACE}*{word}{SPACE}*", " ")
+    for ending in _COUNTER_ENDINGS:
+        name = substitute(name, rf"{ending}\z")
+    return strip(name)
+
+
+def archive_path(file_name: str, status: str, finished_at: str) -> str:
+    """``archive/<day>/<status>/<stem>_<day>_<time><extension>``."""
+    day = f"date_format(date({finished_at}), 'yyyyMMdd')"
+    stamped = _stamped(file_name, f"concat({day}, '_', {compact_time(finished_at)})")
+    return f"concat('archive/', {day}, '/', {status}, '/', {stamped})"
+
+
+def batch_archive_path(file_name: str, finished_at: str) -> str:
+    """``<day>/<stem>_<day><extension>``, the form that folder batches use."""
+    day = f"date_format(date({finished_at}), 'ddMMyyyy')"
+    return f"concat({day}, '/', {_stamped(file_name, day)})"
+
+
+def _stamped(file_name: str, stamp: str) -> str:
+    extension = f"regexp_extract({file_name}, {literal(_EXTENSION)}, 1)"
+    return f"concat(left({file_name}, length({file_name}) - length({extension})), '_', {stamp}, {extension})"

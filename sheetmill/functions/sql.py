@@ -1,0 +1,47 @@
+"""Safe spelling of names and values inside SQL text."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping
+from datetime import date, datetime
+
+# Inside a string literal Spark reads backslash escapes and substitutes ${variables}.
+_STRING_ESCAPES = str.maketrans({"\\": "\\\\", "'": "\\'", "$": "\\u0024"})
+
+
+def quoted(name: str) -> str:
+    """A column name as an identifier, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def quoted_list(names: Iterable[str]) -> str:
+    """Comma-separated identifiers."""
+    return ", ".join(map(quoted, names))
+
+
+def literal(value: object) -> str:
+    """A Python value as a constant. Sequences become arrays and mappings become maps."""
+    match value:
+        case None:
+            return "NULL"
+        case bool() | int():
+            return str(value).upper()
+        case float():
+            return f"{value!r}D"
+        case str():
+            return f"'{value.translate(_STRING_ESCAPES)}'"
+        case datetime():
+            return f"TIMESTAMP_NTZ '{value.replace(tzinfo=None).isoformat(' ')}'"
+        case date():
+            return f"DATE '{value.isoformat()}'"
+        case Mapping():
+            return f"map({', '.join(literal(part) for entry in value.items() for part in entry)})"
+        case list() | tuple():
+            return f"array({', '.join(map(literal, value))})"
+    raise TypeError(f"no SQL constant for {type(value).__name__}")
+
+
+def is_in(value: str, choices: Iterable[object]) -> str:
+    """Whether the value is one of the constants; false when there are none."""
+    listed = ", ".join(map(literal, choices))
+    return f"({value} IN ({listed}))" if listed else "FALSE"

@@ -1,0 +1,66 @@
+"""Cleaning of hand-typed text, and database-safe names."""
+
+from __future__ import annotations
+
+from sheetmill.functions.sql import literal
+
+# Unicode white space, as characters and as a regex class. Spark's trim() knows only U+0020.
+WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+SPACE = r"\p{IsWhite_Space}"
+
+_WHITE_SPACE_SQL = "'" + "".join(f"\\u{ord(character):04x}" for character in WHITE_SPACE) + "'"
+
+
+def matches(text: str, pattern: str) -> str:
+    """Whether the whole text fits a Java regular expression."""
+    return f"({text} RLIKE {literal(whole(pattern))})"
+
+
+def whole(pattern: str) -> str:
+    """Anchor a pattern at both ends. ``$`` would not do: it also matches before a final line break."""
+    return rf"^(?:{pattern})\z"
+
+
+def substitute(text: str, pattern: str, replacement: str = "") -> str:
+    """Replace every match of a Java regular expression."""
+    return f"regexp_replace({text}, {literal(pattern)}, {literal(replacement)})"
+
+
+def strip(text: str) -> str:
+    """The text without outer white space, tabs and no-break spaces included."""
+    return f"btrim({text}, {_WHITE_SPACE_SQL})"
+
+
+def has_content(text: str) -> str:
+    """Whether the text holds anything but white space. Never null."""
+    return f"coalesce({strip(text)} != '', FALSE)"
+
+
+def dash_to_null(text: str) -> str:
+    """Null for the lone dash that people type for "no value"; any other text unchanged."""
+    return f"IF(contains({text}, '-') AND {strip(text)} = '-', NULL, {text})"
+
+
+def strip_marker(text: str) -> str:
+    """Remove one trailing footnote asterisk and the white space before it."""
+    return substitute(text, rf"{SPACE}*\*\z")
+
+
+def without_years(text: str) -> str:
+    """The stripped text without four-digit groups, so that captions of different years compare equal."""
+    return strip(substitute(text, r"\d{4}"))
+
+
+def column_name(header: str) -> str:
+    """A sheet header as a column name: lower case, with underscores for spaces and hyphens."""
+    return f"translate(lower({header}), ' -', '__')"
+
+
+def table_name(title: str) -> str:
+    """A title as a table name: lower-case words of any script joined by underscores, a letter first."""
+    joined = substitute(title, r"[^\p{L}\p{N}]+", "_")
+    prefixed = substitute(f"lower(btrim({joined}, '_'))", r"^(\p{N})", "table_$1")
+    return f"coalesce(nullif({prefixed}, ''), 'unnamed_table')"

@@ -1,0 +1,89 @@
+"""Reading typed values from text and from sheet cells.
+
+A cell is ``struct<kind, text, num, ts>``. It is blank when it, or its text, is null.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Sequence
+
+from sheetmill.functions.dates import ALL_FORMS, TIMED_FORMS, DateForm, parse_date, parse_month_label
+from sheetmill.functions.sql import literal
+from sheetmill.functions.text import SPACE, whole
+
+_NUMBER = whole(rf"{SPACE}*(-?\d+(?:\.\d+)?){SPACE}*")
+_WHOLE_NUMBER = whole(rf"{SPACE}*(-?\d+)(?:\.0+)?{SPACE}*")
+_WHOLE_TYPES = ("int", "bigint")
+
+
+def is_numeric_type(data_type: str) -> bool:
+    """Whether a type name is one of the numeric types that values can be read as."""
+    return re.fullmatch(r"int|bigint|double|decimal\(\d+, ?\d+\)", data_type) is not None
+
+
+def nan_to_null(number: str) -> str:
+    """Null for NaN, which would otherwise compare greater than every number and poison sums."""
+    return f"nanvl({number}, NULL)"
+
+
+def parse_number(text: str, data_type: str = "double") -> str:
+    """The plain decimal number in the text, if it fits the type.
+
+    A bare cast is too lenient: it reads ``7d`` as 7 and ``nan`` as NaN.
+    """
+    pattern = _WHOLE_NUMBER if data_type in _WHOLE_TYPES else _NUMBER
+    return f"try_cast(regexp_extract({text}, {literal(pattern)}, 1) AS {data_type})"
+
+
+def text_as(text: str, data_type: str) -> str:
+    """Text as a value of a Spark type, reading dates and numbers the way sheets write them; else null."""
+    if data_type == "date":
+        return parse_date(text)
+    return parse_number(text, data_type) if is_numeric_type(data_type) else f"try_cast({text} AS {data_type})"
+
+
+def cell_number(cell: str, data_type: str = "double") -> str:
+    """The number in a number cell or in a text cell. Whole types take whole numbers only."""
+    stored = f"try_cast({nan_to_null(f'{cell}.num')} AS {data_type})"
+    if data_type in _WHOLE_TYPES:
+        stored = f"IF({cell}.num = rint({cell}.num), {stored}, NULL)"
+    return _by_kind(cell, "number", stored, parse_number(f"{cell}.text", data_type))
+
+
+def cell_date(cell: str, forms: Sequence[DateForm] = ALL_FORMS) -> str:
+    """The day of a datetime cell, or of a text cell in one of the forms. A number is never a date."""
+    return _by_kind(cell, "datetime", f"date({cell}.ts)", parse_date(f"{cell}.text", forms))
+
+
+def cell_month(cell: str) -> str:
+    """The first day of the month that a cell names, by a Hebrew label or by a date with a full year."""
+    return f"coalesce({parse_month_label(f'{cell}.text')}, trunc({cell_date(cell, TIMED_FORMS)}, 'month'))"
+
+
+def cell_year(cell: str) -> str:
+    """The year of a date, or a whole number taken as a year."""
+    return f"coalesce(year({cell_date(cell)}), {cell_number(cell, 'int')})"
+
+
+_CELL_READERS = {
+    "string": lambda cell: f"{cell}.text",
+    "boolean": lambda cell: f"try_cast({cell}.text AS BOOLEAN)",
+    "date": cell_date,
+    "month": cell_month,
+    "year": cell_year,
+    "timestamp": lambda cell: f"coalesce({cell}.ts, CAST({cell_date(cell)} AS TIMESTAMP_NTZ))",
+}
+
+
+def cell_as(cell: str, data_type: str) -> str:
+    """A cell read as a catalog type. A string is the text as it stands, dashes included."""
+    if is_numeric_type(data_type):
+        return cell_number(cell, data_type)
+    if data_type not in _CELL_READERS:
+        raise ValueError(f"a cell cannot be read as {data_type!r}")
+    return _CELL_READERS[data_type](cell)
+
+
+def _by_kind(cell: str, kind: str, stored: str, parsed: str) -> str:
+    return f"CASE WHEN {cell}.text IS NULL THEN NULL WHEN {cell}.kind = '{kind}' THEN {stored} ELSE {parsed} END"

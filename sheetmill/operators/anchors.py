@@ -1,0 +1,57 @@
+"""Locating tables on a sheet by their title or by a phrase in their caption."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+
+from sheetmill.functions.text import strip, without_years
+from sheetmill.operators.grids import Grids
+from sheetmill.runtime import aggregate
+
+
+class Search(NamedTuple):
+    """How to look for a phrase: whether years are ignored on both sides, and from which row on."""
+
+    ignore_years: bool = True
+    start_row: int = 0
+
+
+def title_column(texts: str, title: str) -> str:
+    """SQL for the first column whose stripped text is the title; null if there is none."""
+    return f"int(nullif(array_position(transform({texts}, text -> {strip('text')}), {title}), 0) - 1)"
+
+
+def mentions(texts: str, phrase: str, ignore_years: bool) -> str:
+    """SQL for whether any of the texts contains the phrase."""
+    if ignore_years:
+        return f"exists({texts}, text -> contains({without_years('text')}, {without_years(phrase)}))"
+    return f"exists({texts}, text -> contains({strip('text')}, {phrase}))"
+
+
+def find_titles(grids: Grids, layouts: DataFrame) -> DataFrame:
+    """``title_row`` and ``title_col`` of the first cell that holds each layout's title, per file that has one."""
+    hits = _rows_to_search(grids, layouts).selectExpr("*", f"{title_column('texts', 'title')} AS col")
+    first = {"title_row": "min(row_idx)", "title_col": "min_by(col, row_idx)"}
+    found = aggregate(hits.where("col IS NOT NULL"), ["file_id", "table_id"], first)
+    return grids.expecting(layouts).join(found, ["file_id", "table_id"])
+
+
+def find_phrases(grids: Grids, layouts: DataFrame, searches: Mapping[str, Search]) -> DataFrame:
+    """Per file and layout, one column per search: the first row that mentions the layout's title, or null."""
+    tests = {
+        name: f"(row_idx >= {search.start_row} AND {mentions('texts', 'title', search.ignore_years)})"
+        for name, search in searches.items()
+    }
+    hits = _rows_to_search(grids, layouts).where(" OR ".join(tests.values()))
+    first = {name: f"min(IF({test}, row_idx, NULL))" for name, test in tests.items()}
+    table = ["file_id", "table_id"]
+    return grids.expecting(layouts).join(aggregate(hits, table, first), table, "left")
+
+
+def _rows_to_search(grids: Grids, layouts: DataFrame) -> DataFrame:
+    """Rows meet layouts by sheet name alone, so that only the hits, not the rows, are shuffled to meet their file."""
+    rows = grids.rows.selectExpr("file_id", "sheet", "row_idx", "cells.text AS texts")
+    return rows.join(layouts.selectExpr("table_id", "sheet", "title"), "sheet")

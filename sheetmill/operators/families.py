@@ -1,0 +1,77 @@
+"""Families of uploads that are versions or renamed copies of one another."""
+
+from __future__ import annotations
+
+from itertools import count
+
+from pyspark.sql import DataFrame
+
+from sheetmill.runtime import Scratch, aggregate, materialize
+
+_SALTS = 256
+
+
+def upload_families(objects: DataFrame) -> DataFrame:
+    """``file_id, carrier_id, family_id, family_size, current_file_id`` for every object.
+
+    Two uploads of one carrier are linked by an equal key or by equal, non-empty content. A family is what any
+    chain of links connects. It is named after its smallest file id, and its newest upload is the current one.
+    """
+    with Scratch(objects.sparkSession) as scratch:
+        digest = "IF(octet_length(content) > 0, sha2(content, 256), NULL)"
+        uploads = scratch.save(
+            objects.selectExpr("file_id", "carrier_id", "modified_at", f"array(object_key, {digest}) AS traits")
+        )
+        components = connected_components(_links(uploads), scratch).withColumnRenamed("node", "file_id")
+        members = materialize(
+            uploads.join(components, "file_id", "left").selectExpr(
+                "file_id", "carrier_id", "modified_at", "coalesce(component, file_id) AS component"
+            )
+        )
+    summary = {
+        "family_id": "min(file_id)",
+        "family_size": "count(*)",
+        "current_file_id": "max((modified_at, file_id)).file_id",
+    }
+    # With both sides written, adaptive execution can split the join's partition for a huge family.
+    families = materialize(aggregate(members, ["component"], summary))
+    return members.join(families, "component").selectExpr("file_id", "carrier_id", *summary)
+
+
+def _links(uploads: DataFrame) -> DataFrame:
+    """Edges that connect all uploads sharing a trait: a salted two-level star, never all pairs."""
+    traits = uploads.selectExpr("file_id AS a", "carrier_id", "posexplode(traits) AS (kind, trait)")
+    sharing = "PARTITION BY carrier_id, kind, trait"
+    to_head = traits.where("trait IS NOT NULL").selectExpr(
+        "*", f"min(a) OVER ({sharing}, pmod(xxhash64(a), {_SALTS})) AS b"
+    )
+    between_heads = to_head.where("a = b").selectExpr("a", f"min(a) OVER ({sharing}) AS b")
+    return to_head.selectExpr("a", "b").union(between_heads)
+
+
+def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
+    """``node, component`` for the nodes that edges ``a, b`` link to another node. The result lives in ``scratch``.
+
+    Each pass merges every node into its lowest-ranking neighbour and keeps only the edges that are left. With
+    random ranks that shrinks any graph by a constant factor, so even a long chain takes a logarithmic number of
+    passes (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). Every other pass ranks
+    by id instead, which collapses stars at once.
+    """
+    merges = []
+    edges = scratch.save(edges.where("a != b"))
+    for step in count():
+        if edges.isEmpty():
+            break
+        rank = f"xxhash64(other, {step})" if step % 2 else "other"
+        around = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, other)")
+        merge = scratch.save(aggregate(around, ["node"], {"component": f"min_by(other, {rank})"}))
+        merges.append(merge)
+        moved = edges.join(merge.toDF("a", "to_a"), "a").join(merge.toDF("b", "to_b"), "b").where("to_a != to_b")
+        edges = scratch.save(moved.selectExpr("least(to_a, to_b) AS a", "greatest(to_a, to_b) AS b").distinct())
+    if not merges:
+        return edges.toDF("node", "component")
+    components = merges.pop()
+    for merge in reversed(merges):
+        followed = merge.join(components.toDF("component", "final"), "component", "left")
+        components = followed.selectExpr("node", "coalesce(final, component) AS component")
+    return components

@@ -1,0 +1,33 @@
+"""Decoded workbooks, as the operators that read sheets take them."""
+
+from __future__ import annotations
+
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+
+
+class Grids(NamedTuple):
+    """Files and the rows of their sheets.
+
+    Attributes:
+        files: One row per file, with ``file_id`` and ``report``. Other columns are carried into results.
+        rows: ``file_id, sheet, row_idx, cells``. A cell's place in ``cells`` is its column; a row that is
+            absent is blank.
+    """
+
+    files: DataFrame
+    rows: DataFrame
+
+    def text_only(self) -> Grids:
+        """The grids with only the text of each cell, so that scans and shuffles leave the other fields out."""
+        texts = self.rows.selectExpr("file_id", "sheet", "row_idx", "cells.text AS text")
+        return Grids(self.files, texts.selectExpr("file_id", "sheet", "row_idx", "arrays_zip(text) AS cells"))
+
+    def sheets(self) -> DataFrame:
+        """``file_id, sheet`` of every sheet that exists."""
+        return self.rows.selectExpr("file_id", "sheet").distinct()
+
+    def expecting(self, specs: DataFrame) -> DataFrame:
+        """Each file with each spec of its report."""
+        return self.files.join(specs, "report")

@@ -1,0 +1,43 @@
+"""Looking along a carrier's reporting history: one upload against the one before, and days that are missing."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from sheetmill.functions.sql import quoted, quoted_list
+from sheetmill.operators import measures
+from sheetmill.operators.ordering import RowOrder
+from sheetmill.operators.reshaping import merge_outer
+from sheetmill.runtime import materialize
+
+_UPLOAD = ["carrier_id", "modified_at", "file_id"]
+
+
+def beside_previous_upload(rows: DataFrame, on: str, values: Sequence[str]) -> DataFrame:
+    """Merge each upload of a carrier with the one just before it, keeping rows that only one of them has.
+
+    ``file_id`` and the ``values`` appear once per side, with the suffixes ``_old`` and ``_new``.
+    """
+    uploads = materialize(rows.selectExpr(*_UPLOAD).distinct())
+    this = "(modified_at, file_id)"
+    chained = RowOrder(_UPLOAD[:1], _UPLOAD[1:]).measure(uploads, {"old": measures.previous_value(this)})
+    pairs = materialize(chained.where("old IS NOT NULL").selectExpr("carrier_id", "old", f"{this} AS new"))
+    pair = ["old.file_id AS file_id_old", "new.file_id AS file_id_new", "new.modified_at AS _at"]
+    shared = ["carrier_id", "file_id_old", "file_id_new", "_at", on]
+    old, new = (
+        rows.join(pairs.selectExpr("carrier_id", f"{side}.*", *pair), _UPLOAD).selectExpr(*map(quoted, [*shared, *values]))
+        for side in ("old", "new")
+    )
+    return merge_outer(old, new, shared, ("old", "new")).drop("_at")
+
+
+def gaps_between_days(rows: DataFrame, group: Sequence[str], day: str) -> DataFrame:
+    """``gap_start, gap_end, missing_days`` for each run of days that a group lacks between two that it has."""
+    days = rows.selectExpr(*group, f"{quoted(day)} AS day").where("day IS NOT NULL").distinct()
+    # After distinct() the calendar bounds each group, however many rows it had.
+    steps = days.selectExpr("*", f"lag(day) OVER (PARTITION BY {quoted_list(group)} ORDER BY day) AS day_before")
+    return steps.where("datediff(day, day_before) > 1").selectExpr(
+        *group, "day_before + 1 AS gap_start", "day - 1 AS gap_end", "datediff(day, day_before) - 1 AS missing_days"
+    )

@@ -1,0 +1,79 @@
+"""Judging processed files and whole runs.
+
+A *result* row describes one processed file: ``file_name``, ``finished_at``, whether its name was
+``recognized``, an ``exception_text`` if it could not be processed at all, and its ``steps`` in working order.
+A step's outcome is ``loaded``, ``export_failed`` or ``not_found`` for a table, or ``sheet_failed``.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from sheetmill.functions.file_names import archive_path, batch_archive_path
+from sheetmill.functions.sql import is_in
+from sheetmill.runtime import aggregate
+
+
+def _steps(*outcomes: str) -> str:
+    return f"filter(coalesce(steps, array()), step -> {is_in('step.outcome', outcomes)})"
+
+
+_TABLES = _steps("loaded", "export_failed")
+_FAILED_EXPORTS = _steps("export_failed")
+_FAILED_SHEETS = _steps("sheet_failed")
+_MESSAGE = "coalesce(step.message, 'Unknown error')"
+
+
+def judge_files(results: DataFrame) -> DataFrame:
+    """Add ``table_count``, ``status`` and ``error_message``. Works on batches and on streams.
+
+    A file fails on an exception, on any failed export, or without tables. Failed sheets alone do not fail it.
+    """
+    exports = f"transform({_FAILED_EXPORTS}, step -> concat(coalesce(step.title, ''), ': ', {_MESSAGE}))"
+    sheets = f"""transform({_FAILED_SHEETS}, step -> concat('Sheet \\'', coalesce(step.sheet, ''), '\\': ', {_MESSAGE}))"""
+    sheet_note = f"IF(size({_FAILED_SHEETS}) = 0, '', concat('. Failed sheets: ', array_join({sheets}, '; ')))"
+    message = f"""CASE WHEN exception_text IS NOT NULL THEN concat('Excel processing failed: ', exception_text)
+                       WHEN size({_FAILED_EXPORTS}) > 0 THEN concat('Database errors: ', array_join({exports}, ', '))
+                       WHEN size({_TABLES}) = 0 THEN concat('No tables processed from file ', file_name, {sheet_note})
+                  END"""
+    explained = results.selectExpr("*", f"size({_TABLES}) AS table_count", f"{message} AS error_message")
+    return explained.selectExpr("*", "IF(error_message IS NULL, 'success', 'failed') AS status")
+
+
+def with_archive_paths(judged: DataFrame) -> DataFrame:
+    """Add each file's ``archive_path`` and, for a success, its ``batch_path``. No file is moved."""
+    return judged.selectExpr(
+        "*",
+        f"{archive_path('file_name', 'status', 'finished_at')} AS archive_path",
+        f"IF(status = 'success', {batch_archive_path('file_name', 'finished_at')}, NULL) AS batch_path",
+    )
+
+
+def count_runs(results: DataFrame, run: Sequence[str], result_id: str) -> DataFrame:
+    """File, table, row and error counters per run, and whether it ``succeeded``, which takes zero errors.
+
+    Results that repeat a ``result_id`` count once. Unrecognized files count only as scanned and invalid.
+    """
+    processed = "(recognized AND exception_text IS NULL)"
+    rows = f"aggregate({_TABLES}, 0L, (total, step) -> total + coalesce(step.row_count, 0))"
+    per_file = results.selectExpr(
+        *run,
+        result_id,
+        "recognized",
+        f"{processed} AS processed",
+        f"IF({processed}, size({_TABLES}), 0) AS tables",
+        f"IF({processed}, {rows}, 0) AS rows",
+        f"IF({processed}, size({_steps('sheet_failed', 'export_failed')}), int(recognized)) AS errors",
+    ).distinct()
+    counters = {
+        "files_scanned": "count(*)",
+        "files_valid": "count_if(recognized)",
+        "files_invalid": "count_if(NOT recognized)",
+        "files_processed": "count_if(processed)",
+        "tables_extracted": "coalesce(sum(tables), 0)",
+        "rows_processed": "coalesce(sum(rows), 0)",
+        "errors": "coalesce(sum(errors), 0)",
+    }
+    return aggregate(per_file, run, counters).selectExpr("*", "errors = 0 AS succeeded")

@@ -1,0 +1,84 @@
+"""Describing data before it is loaded: column types, header layouts, cardinalities and quantiles."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
+
+from sheetmill.functions.sql import literal, quoted, quoted_list
+from sheetmill.functions.text import dash_to_null
+from sheetmill.functions.values import cell_date
+from sheetmill.operators.cutting import table_heads
+from sheetmill.runtime import aggregate, materialize
+
+# Text columns get some room to grow, within limits; one without values gets a middling width.
+TEXT_HEADROOM = 100
+MIN_TEXT_WIDTH = 200
+MAX_TEXT_WIDTH = 1000
+UNKNOWN_TEXT_WIDTH = 500
+
+_SKETCH_LOG_SIZE = 14
+_QUANTILE_ACCURACY = 1000
+
+
+def infer_column_types(cells: DataFrame, column: Sequence[str]) -> DataFrame:
+    """A database type for each column, judged on all its cells. ``column`` names what identifies one.
+
+    Gives ``value_count``, ``null_count`` (blanks and dashes), ``max_length`` and ``sql_type``.
+    """
+    nature = f"""CASE WHEN text IS NULL THEN NULL
+                      WHEN cell.kind = 'number' THEN IF(cell.num % 1 = 0, 1, 3)
+                      WHEN cell.kind = 'bool' THEN 4
+                      WHEN {cell_date("cell")} IS NOT NULL THEN 8 ELSE 16 END"""
+    width = f"least(greatest(max(length(text)) + {TEXT_HEADROOM}, {MIN_TEXT_WIDTH}), {MAX_TEXT_WIDTH})"
+    # The natures are bit sets, so OR-ing them leaves a single nature only if one covers every value.
+    sql_type = f"""CASE coalesce(bit_or({nature}), 0)
+                        WHEN 0 THEN 'VARCHAR({UNKNOWN_TEXT_WIDTH})' WHEN 1 THEN 'INTEGER' WHEN 3 THEN 'DECIMAL(10,2)'
+                        WHEN 4 THEN 'BOOLEAN' WHEN 8 THEN 'DATE' ELSE concat('VARCHAR(', {width}, ')') END"""
+    profile = {
+        "value_count": "count(text)",
+        "null_count": "count_if(text IS NULL)",
+        "max_length": "max(length(text))",
+        "sql_type": sql_type,
+    }
+    return aggregate(cells.selectExpr("*", f"{dash_to_null('cell.text')} AS text"), column, profile)
+
+
+def header_layouts(tables: DataFrame) -> DataFrame:
+    """Each distinct header ``signature`` of each layout: who sent it, when, and whether it ``is_usual``."""
+    padded = "transform(arrays_zip(header, cells), pair -> pair.header)"
+    heads = table_heads(tables).selectExpr("*", f"array_join({padded}, '|', '') AS signature")
+    usage = {
+        "file_count": "count(*)",
+        "carrier_count": "count(DISTINCT carrier_id)",
+        "first_seen": "min(modified_at)",
+        "last_seen": "max(modified_at)",
+    }
+    signatures = materialize(aggregate(heads, ["table_id", "signature"], usage))
+    usual = aggregate(signatures, ["table_id"], {"_usual": "min((-file_count, signature)).signature"})
+    return signatures.join(usual, "table_id").selectExpr("* EXCEPT (_usual)", "signature = _usual AS is_usual")
+
+
+def estimate_cardinalities(rows: DataFrame, column_sets: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Per named set of columns, in one pass: ``value_count``, ``null_count`` and ``approx_distinct``.
+
+    A set is null where any of its columns is. The estimate's standard error is 0.8 percent.
+    """
+    profiles = []
+    for name, columns in column_sets.items():
+        is_filled = " AND ".join(f"{quoted(column)} IS NOT NULL" for column in columns)
+        sketch = f"hll_sketch_agg(IF({is_filled}, xxhash64({quoted_list(columns)}), NULL), {_SKETCH_LOG_SIZE})"
+        profiles.append(
+            f"""struct({literal(name)} AS column_name, count_if({is_filled}) AS value_count,
+                       count_if(NOT ({is_filled})) AS null_count, hll_sketch_estimate({sketch}) AS approx_distinct)"""
+        )
+    return rows.selectExpr(f"array({', '.join(profiles)}) AS profiles").selectExpr("inline(profiles)")
+
+
+def estimate_quantiles(rows: DataFrame, group: Sequence[str], value: str, quantiles: Mapping[str, float]) -> DataFrame:
+    """Per group with any value: ``value_count`` and the named quantiles, within 0.1 percent in rank."""
+    estimates = f"percentile_approx(_value, {literal(list(quantiles.values()))}, {_QUANTILE_ACCURACY})"
+    named = {name: f"{estimates}[{place}]" for place, name in enumerate(quantiles)}
+    values = rows.selectExpr(*map(quoted, group), f"{value} AS _value")
+    return aggregate(values, group, {"value_count": "count(_value)", **named}).where("value_count > 0")

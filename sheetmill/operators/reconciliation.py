@@ -1,0 +1,36 @@
+"""Checking reported totals against their details."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from sheetmill.functions.sql import literal, quoted
+from sheetmill.runtime import aggregate, stack
+
+
+def reconcile_totals(
+    summary: DataFrame, details: DataFrame, keys: Sequence[str], value: str, tolerance: float = 0.005
+) -> DataFrame:
+    """Per key of either table: ``summary_value``, the sum ``detail_value``, ``detail_rows`` and a ``verdict``.
+
+    The verdict is ``no_summary``, ``no_detail``, ``incomplete`` if a figure is null, ``match`` or ``mismatch``.
+    """
+    figures = stack(
+        [
+            summary.selectExpr(*keys, f"{quoted(value)} AS total", "FALSE AS is_detail"),
+            details.selectExpr(*keys, f"{quoted(value)} AS detail", "TRUE AS is_detail"),
+        ]
+    )
+    verdict = f"""CASE WHEN bool_and(is_detail) THEN 'no_summary'
+                       WHEN count_if(is_detail) = 0 THEN 'no_detail'
+                       WHEN count(total) + count(detail) < count(*) THEN 'incomplete'
+                       WHEN abs(max(total) - sum(detail)) < {literal(tolerance)} THEN 'match' ELSE 'mismatch' END"""
+    compared = {
+        "summary_value": "max(total)",
+        "detail_value": "sum(detail)",
+        "detail_rows": "int(count_if(is_detail))",
+        "verdict": verdict,
+    }
+    return aggregate(figures, keys, compared)

@@ -1,0 +1,55 @@
+"""Deciding where things go: files to reports, and cut tables to their outputs."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from sheetmill.functions.file_names import base_name, report_name
+from sheetmill.functions.text import table_name
+from sheetmill.operators.cutting import TABLE, cut_regions, table_heads
+from sheetmill.operators.grids import Grids
+from sheetmill.runtime import aggregate
+
+
+def with_clean_names(objects: DataFrame) -> DataFrame:
+    """Add each object's ``file_name`` and the ``clean_name`` by which it is routed."""
+    file_name = base_name("object_key")
+    return objects.selectExpr("*", f"{file_name} AS file_name", f"{report_name(file_name)} AS clean_name")
+
+
+def route_files(objects: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Add the ``report`` that an object's clean name equals, or null, with its ``sheet_count`` and ``spec_count``."""
+    sizes = aggregate(layouts, ["report"], {"sheets": "count(DISTINCT sheet)", "specs": "count(*)"})
+    routed = with_clean_names(objects).join(sizes.selectExpr("*", "report AS clean_name"), "clean_name", "left")
+    return routed.selectExpr(
+        "* EXCEPT (sheets, specs)",
+        "report IS NOT NULL AS routed",
+        "int(coalesce(sheets, 0)) AS sheet_count",
+        "int(coalesce(specs, 0)) AS spec_count",
+    )
+
+
+def expected_tables(grids: Grids, layouts: DataFrame) -> DataFrame:
+    """Each file with each layout of its report and the ``row_count`` of that table, 0 if it is not found."""
+    found = table_heads(cut_regions(grids.text_only(), layouts)).selectExpr(*TABLE, "row_count")
+    return grids.expecting(layouts).join(found, TABLE, "left").fillna({"row_count": 0})
+
+
+def missing_parts(grids: Grids, layouts: DataFrame) -> DataFrame:
+    """``file_id, level, item, sheet``: an error per missing sheet, a warning per table that a sheet lacks."""
+    sheets = grids.sheets().selectExpr("*", "TRUE AS has_sheet")
+    lacking = expected_tables(grids, layouts).where("row_count = 0").join(sheets, ["file_id", "sheet"], "left")
+    return lacking.selectExpr(
+        "file_id", "IF(has_sheet, 'warning', 'error') AS level", "IF(has_sheet, table_id, sheet) AS item", "sheet"
+    ).distinct()
+
+
+def route_exports(tables: DataFrame) -> DataFrame:
+    """Add the ``target`` and ``mode`` of each of :func:`expected_tables`, or the ``error`` that bars its export."""
+    error = """CASE WHEN row_count = 0 THEN 'empty'
+                    WHEN to_database AND coalesce(array_size(primary_keys), 0) = 0 THEN 'no_keys' END"""
+    mode = "CASE WHEN NOT to_database THEN 'csv' WHEN keep_existing THEN 'keep_existing' ELSE 'overwrite' END"
+    target = f"IF(to_database AND target_name != '', target_name, {table_name('title')})"
+    return tables.selectExpr("*", f"{error} AS error").selectExpr(
+        "*", f"IF(error IS NULL, {target}, NULL) AS target", f"IF(error IS NULL, {mode}, NULL) AS mode"
+    )

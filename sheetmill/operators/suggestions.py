@@ -1,0 +1,84 @@
+"""Suggesting a workbook's report type from what its sheets look like.
+
+A file is a set of features: sheet names, wordings, and the kinds of cell in each region of a sheet. The model
+is naive Bayes over those sets, with each report's feature rates smoothed towards the overall rates (Zhai and
+Lafferty's Dirichlet prior). It consists of counts only, so subtracting a file's own counts gives exactly the
+model that never saw that file. Every labelled file is judged that way, which makes the accuracy a held-out one.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from sheetmill.functions.sql import literal
+from sheetmill.functions.text import strip, substitute
+from sheetmill.operators.grids import Grids
+from sheetmill.runtime import Scratch, aggregate, materialize
+
+MAX_REPORT_TYPES = 1000
+
+_EXACT_ROWS = 16
+_PRIOR_WEIGHT = 0.5
+# Scores are summed as integers, so that the order of summing cannot change a suggestion.
+_SCORE_UNITS = 1_000_000
+
+
+def suggest_reports(grids: Grids) -> DataFrame:
+    """``file_id, known_report, suggested_report, confidence`` for every file that has sheets.
+
+    The suggestion is null when no other file has a known report.
+    """
+    with Scratch(grids.rows.sparkSession) as scratch:
+        labels = grids.files.selectExpr("file_id", "report AS known_report")
+        features = scratch.save(_features(grids.rows).join(labels, "file_id"))
+        files = features.selectExpr("file_id", "known_report").distinct()
+        if sizes := _report_sizes(files):
+            per_report = ", ".join(f"count_if(known_report = {literal(report)})" for report in sizes)
+            counts = {"seen": "count(known_report)", "seen_in": f"array({per_report})"}
+            model = scratch.save(aggregate(features, ["feature"], counts))
+            return materialize(_best_reports(features.join(model, "feature"), sizes))
+        return materialize(files.selectExpr("*", "string(NULL) AS suggested_report", "double(NULL) AS confidence"))
+
+
+def accuracy_by_report(suggestions: DataFrame) -> DataFrame:
+    """Per known report: its ``files``, how many got it as their suggestion, and that share."""
+    is_right = "suggested_report <=> known_report"
+    scores = {"files": "count(*)", "correct": f"count_if({is_right})", "accuracy": f"avg(int({is_right}))"}
+    return aggregate(suggestions.where("known_report IS NOT NULL"), ["known_report"], scores)
+
+
+def _features(sheet_rows: DataFrame) -> DataFrame:
+    """The distinct hashed features of each file. Rows near the top count one by one, later ones in growing bands."""
+    band = f"IF(row_idx < {_EXACT_ROWS}, row_idx, {_EXACT_ROWS} + int(log2(row_idx)))"
+    wording = substitute(strip("cell.text"), r"\d+", "0")
+    cells = sheet_rows.selectExpr("file_id", "sheet", f"{band} AS band", "posexplode_outer(cells) AS (col, cell)")
+    features = f"""CASE WHEN cell.text IS NULL THEN array(xxhash64(sheet))
+                        ELSE array(xxhash64(sheet, band, col, cell.kind),
+                                   xxhash64(sheet, IF(cell.kind = 'text', {wording}, NULL)),
+                                   xxhash64(IF(cell.kind = 'text', {wording}, NULL))) END"""
+    return cells.selectExpr("file_id", f"explode({features}) AS feature").distinct()
+
+
+def _report_sizes(files: DataFrame) -> dict[str, int]:
+    counted = files.where("known_report IS NOT NULL").groupBy("known_report").count()
+    sizes = dict(sorted(counted.limit(MAX_REPORT_TYPES + 1).collect()))
+    if len(sizes) > MAX_REPORT_TYPES:
+        raise ValueError(f"more than {MAX_REPORT_TYPES} report types: 'report' should hold a catalog's report names")
+    return sizes
+
+
+def _best_reports(features: DataFrame, sizes: dict[str, int]) -> DataFrame:
+    own = "int(known_report IS NOT NULL)"
+    overall_rate = f"(seen - {own}) / ({sum(sizes.values())} - {own})"
+    scores = []
+    for place, (report, size) in enumerate(sizes.items()):
+        own_here = f"int(known_report <=> {literal(report)})"
+        rate = f"(seen_in[{place}] - {own_here} + {_PRIOR_WEIGHT}D * {overall_rate}) / ({size} - {own_here} + {_PRIOR_WEIGHT}D)"
+        evidence = f"sum(IF(seen > {own}, bigint(ln({rate}) * {_SCORE_UNITS}), 0)) / {_SCORE_UNITS}"
+        score = f"struct({evidence} + ln({size} - {own_here}) AS score, {literal(report)} AS report)"
+        scores.append(f"IF({size} > {own_here}, {score}, NULL)")
+    scored = aggregate(features, ["file_id", "known_report"], {"scores": f"array_compact(array({', '.join(scores)}))"})
+    odds = "aggregate(scores, 0D, (total, other) -> total + exp(other.score - best.score))"
+    return scored.selectExpr("*", "array_max(scores) AS best").selectExpr(
+        "file_id", "known_report", "best.report AS suggested_report", f"try_divide(1D, {odds}) AS confidence"
+    )

@@ -1,0 +1,61 @@
+"""Arrival notices: finding the object that an event announces."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from sheetmill.functions.file_names import base_name
+from sheetmill.functions.sql import literal
+from sheetmill.functions.text import strip
+
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def decode_events(events: DataFrame) -> DataFrame:
+    """Each event with its ``object_key``, the ``key_source`` that held it, and the key's ``file_name``.
+
+    The sources are tried in order: the subject, the base64 data, a JSON body, a plain-text body. One that
+    cannot be decoded falls through to the next. Works on batches and on streams; repeats are kept.
+    """
+    body = strip("body")
+    data = f"try_validate_utf8(string(try_to_binary({strip('data_b64')}, 'base64')))"
+    sources = {
+        "subject": "subject",
+        "data": _key_member(data),
+        "body_json": _key_member(body),
+        "body_text": f"IF(startswith({body}, '{{') OR {_is_json(body)}, NULL, {body})",
+    }
+    offers = ", ".join(
+        f"get(filter(array(struct('{name}' AS source, {key} AS key)), offer -> offer.key != ''), 0)"
+        for name, key in sources.items()
+    )
+    return events.selectExpr("*", f"coalesce({offers}) AS found").selectExpr(
+        "event_id",
+        "carrier_id",
+        "event_time",
+        "found.key AS object_key",
+        "found.source AS key_source",
+        f"{base_name('found.key')} AS file_name",
+        "coalesce(job_run_id, 'unknown') AS job_run_id",
+        "coalesce(job_name, 'unknown') AS job_name",
+    )
+
+
+def _parsed(text: str, value_type: str) -> str:
+    """``struct<value, seal>`` of a JSON text. The seal is the text's MD5 only if all of the text is one value.
+
+    Spark's JSON readers stop after the first value, so alone they would accept ``2024 report.xlsx``. Only a
+    whole value reads well both as a member and as an element, and leaves the reader at the seal behind them.
+    """
+    sealed = f"""concat('{{"value":', {text}, ',"again":[', {text}, '],"seal":"', md5({text}), '"}}')"""
+    return f"from_json({sealed}, 'value {value_type}, seal string', {literal(_STRICT_JSON)})"
+
+
+def _is_json(text: str) -> str:
+    return f"({_parsed(text, 'string')}.seal <=> md5({text}))"
+
+
+def _key_member(text: str) -> str:
+    """The top-level string member ``key`` of a JSON object, else null."""
+    usable = f"json.seal = md5({text}) AND schema_of_variant(json.value.key) = 'STRING'"
+    return f"string(get(filter(array({_parsed(text, 'struct<key variant>')}), json -> {usable}), 0).value.key)"

@@ -1,0 +1,39 @@
+"""Decoding workbooks into sheet rows: the only step of any job that leaves the JVM."""
+
+from __future__ import annotations
+
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+
+from sheetmill.sources import xlsx
+from sheetmill.sources.tables import SCHEMAS
+
+# Executors then need no installed copy of this package.
+cloudpickle.register_pickle_by_value(xlsx)
+
+
+def decode_workbooks(objects: DataFrame, sheets: str = "NULL") -> DataFrame:
+    """Decode each object's ``content`` where it lies, without a shuffle.
+
+    ``sheets`` is SQL for the array of sheet names to read from an object; null reads all. The result mixes
+    sheet rows with error rows. Write it once, then take it apart with :func:`sheet_rows_of` and
+    :func:`errors_of`, so that no workbook is decoded twice.
+    """
+    wanted = objects.selectExpr("file_id", "content", f"CAST({sheets} AS ARRAY<STRING>) AS sheets")
+    return wanted.mapInArrow(xlsx.decode_batches, f"{SCHEMAS['sheet_rows']}, error string")
+
+
+def sheet_rows_of(decoded: DataFrame) -> DataFrame:
+    """``file_id, sheet, row_idx, cells`` of the sheets that could be read."""
+    return decoded.where("error IS NULL").drop("error")
+
+
+def errors_of(decoded: DataFrame) -> DataFrame:
+    """``file_id, sheet, error`` per malformed sheet and, with a null sheet, per unreadable workbook."""
+    return decoded.where("error IS NOT NULL").selectExpr("file_id", "sheet", "error")
+
+
+def filled_cells(sheet_rows: DataFrame) -> DataFrame:
+    """One row per non-blank cell: ``file_id, sheet, row_idx, col_idx, cell``."""
+    cells = sheet_rows.selectExpr("file_id", "sheet", "row_idx", "posexplode(cells) AS (col_idx, cell)")
+    return cells.where("cell.text IS NOT NULL")

@@ -1,0 +1,82 @@
+"""The event-driven job: each arrival notice has its workbook fetched, loaded and entered in the ledger."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+from sheetmill.functions.file_names import archive_path
+from sheetmill.operators.attempts import attempts_for
+from sheetmill.plans.batch import load_workbooks
+from sheetmill.plans.results import file_outcomes
+from sheetmill.plans.warehouse import Warehouse
+from sheetmill.runtime import Scratch, concurrently, spread, stack
+from sheetmill.sinks.keyed_table import KeyedTable
+from sheetmill.sources.events import decode_events
+from sheetmill.streaming.runner import start
+
+
+def event_outcomes(warehouse: Warehouse) -> KeyedTable:
+    """What became of each event."""
+    return warehouse.table("event_outcomes", ["event_id"])
+
+
+def rejected_events(warehouse: Warehouse) -> KeyedTable:
+    """The events that name no object, as they were delivered."""
+    return warehouse.table("rejected_events", ["event_id"])
+
+
+def watch_arrivals(
+    events: DataFrame,
+    objects: Callable[[], DataFrame],
+    warehouse: Warehouse,
+    clock: Callable[[], datetime] = datetime.now,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Work off a stream of arrival notices. ``objects`` gives the objects table as it stands for each batch.
+
+    An event fetches the version of its object that was current at the event's time. A redelivered event finds
+    its attempt closed and is passed over.
+    """
+
+    def handle(batch: DataFrame) -> None:
+        handle_events(batch, objects(), warehouse, clock())
+
+    return start(events, handle, f"{warehouse.root}/streams/arrivals", every)
+
+
+def handle_events(events: DataFrame, objects: DataFrame, warehouse: Warehouse, run_time: datetime) -> None:
+    """One batch of :func:`watch_arrivals`. Attempts are closed last, so whatever a stop cuts short is done again."""
+    with Scratch(warehouse.spark) as scratch:
+        notices = scratch.save(decode_events(events).distinct())
+        keyless = notices.where("object_key IS NULL")
+        attempts, _ = concurrently(
+            warehouse.spark,
+            lambda: scratch.save(warehouse.ledger.open(scratch.save(attempts_for(notices, objects)), "event_id")),
+            lambda: rejected_events(warehouse).add(events.join(keyless, "event_id", "semi").distinct()),
+        )
+        fetched = spread(objects).join(attempts, "file_id", "semi")
+        files = file_outcomes(load_workbooks(fetched, warehouse, run_time, scratch).results)
+        outcomes = _outcomes(stack([attempts.drop("status", "error_message"), keyless]), files)
+        event_outcomes(warehouse).add(outcomes.drop("error_message", "ended_at"))
+        warehouse.ledger.close(attempts, outcomes, "event_id")
+
+
+def _outcomes(events: DataFrame, files: DataFrame) -> DataFrame:
+    judged = events.join(files.selectExpr("file_id", "status", "reason", "table_count", "error_message"), "file_id", "left")
+    status = "coalesce(status, 'failed')"
+    return judged.selectExpr(
+        "event_id",
+        "carrier_id",
+        "object_key",
+        "file_id",
+        f"{status} AS status",
+        "CASE WHEN object_key IS NULL THEN 'no_key' WHEN file_id IS NULL THEN 'not_found' ELSE reason END AS reason",
+        "coalesce(table_count, 0) AS table_count",
+        f"IF(file_id IS NULL, NULL, {archive_path('file_name', status, 'started_at')}) AS archive_path",
+        "IF(file_id IS NULL, 'The announced object does not exist', error_message) AS error_message",
+        "started_at AS ended_at",
+    )

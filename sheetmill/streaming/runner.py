@@ -1,0 +1,19 @@
+"""Starting a stream whose batches go to a function."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+
+def start(stream: DataFrame, handle: Callable[[DataFrame], None], progress: str, every: str | None) -> StreamingQuery:
+    """Pass each batch of new or updated rows to ``handle``, going on from where ``progress`` says it stopped.
+
+    With an interval such as ``"1 minute"`` the query runs until it is stopped. Without one it works off what
+    has arrived and ends.
+    """
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", progress).trigger(**trigger)
+    return writer.foreachBatch(lambda batch, _: handle(batch)).start()

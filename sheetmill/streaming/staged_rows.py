@@ -1,0 +1,38 @@
+"""Keeping a keyed table current from a stream of staged rows."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+from sheetmill.plans.staged import StagedLoad
+from sheetmill.runtime import concurrently, spread
+from sheetmill.sinks.keyed_table import KeyedTable
+from sheetmill.streaming.runner import start
+
+
+class StagedStream:
+    """A ``target`` that starts as ``initial``, and a ``quarantine`` for rows without a key, under ``root``.
+
+    Rows count by their place in load order, not by when they arrive, so batches may even split a file.
+    """
+
+    def __init__(self, load: StagedLoad, root: str, initial: DataFrame):
+        self._load = load
+        self._root = root
+        self._initial = initial
+        self.target = KeyedTable(initial.sparkSession, f"{root}/target", load.keys, initial)
+        self.quarantine = KeyedTable(initial.sparkSession, f"{root}/quarantine", ["file_id", "pos"])
+
+    def watch(self, staged: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Apply a stream of staged rows batch by batch."""
+        return start(staged, self.apply, f"{self._root}/progress", every)
+
+    def apply(self, batch: DataFrame) -> None:
+        """Apply one batch. Applying it again changes nothing."""
+        accepted, rejected = self._load.check(spread(batch), self._initial)
+        concurrently(
+            self._initial.sparkSession,
+            lambda: self.target.upsert(accepted, mode=self._load.mode),
+            lambda: self.quarantine.add(rejected),
+        )

@@ -21,7 +21,8 @@ class Search(NamedTuple):
 
 def title_column(texts: str, title: str) -> str:
     """SQL for the first column whose stripped text is the title; null if there is none."""
-    return f"int(nullif(array_position(transform({texts}, text -> {strip('text')}), {title}), 0) - 1)"
+    is_title = f"contains(text, {title}) AND {strip('text')} = {title}"
+    return f"array_min(transform({texts}, (text, col) -> IF({is_title}, col, NULL)))"
 
 
 def mentions(texts: str, phrase: str, ignore_years: bool) -> str:

@@ -72,6 +72,9 @@ class Skipped(NamedTuple):
     name: str
     reason: str
 
+    def __str__(self) -> str:
+        return f"{self.name}: {self.reason}"
+
 
 class Derived(NamedTuple):
     """The rows with their derived columns, and the calculations that were left out."""
@@ -90,17 +93,24 @@ def apply_formulas(rows: DataFrame, formulas: Mapping[str, str]) -> DataFrame:
 def derive(rows: DataFrame, calculations: Sequence[Calculation], order: RowOrder, run_time: datetime) -> Derived:
     """Apply calculations in order to every group. A faulty one changes nothing and the rest go on."""
     skipped = []
+    state = _State(rows, order)
     waiting = deque(_independent_runs(calculations))
     while waiting:
         run = waiting.popleft()
         try:
-            rows, order = _apply(rows, run, order, run_time)
+            state = _apply(state, run, run_time)
         except (AnalysisException, ValueError) as error:
             if len(run) > 1:
                 waiting.extendleft([calculation] for calculation in reversed(run))
             else:
                 skipped.append(Skipped(run[0].name, str(error).strip().splitlines()[0]))
-    return Derived(rows.drop(*(name for name in order.by if name.startswith("_sort"))), skipped)
+    return Derived(state.rows.drop(*(name for name in state.order.by if name not in order.by)), skipped)
+
+
+class _State(NamedTuple):
+    rows: DataFrame
+    order: RowOrder
+    has_split_window: bool = False
 
 
 def _independent_runs(calculations: Sequence[Calculation]) -> list[list[Calculation]]:
@@ -114,7 +124,8 @@ def _independent_runs(calculations: Sequence[Calculation]) -> list[list[Calculat
     return runs
 
 
-def _apply(rows: DataFrame, run: list[Calculation], order: RowOrder, run_time: datetime) -> tuple[DataFrame, RowOrder]:
+def _apply(state: _State, run: list[Calculation], run_time: datetime) -> _State:
+    rows, order, has_split_window = state
     types = dict(rows.dtypes)
     wanted = {calculation.name: _cast(_measure(calculation, types, run_time), calculation.cast) for calculation in run}
     if run[0].order_by in types:
@@ -122,11 +133,13 @@ def _apply(rows: DataFrame, run: list[Calculation], order: RowOrder, run_time: d
         sort_key = f"_sort{len(order.by)}"
         rows, order = with_columns(rows, {sort_key: quoted(run[0].order_by)}), order.led_by(sort_key)
     if not any(measure.folds for measure in wanted.values()):
-        return with_columns(rows, {name: measure.finish() for name, measure in wanted.items()}), order
+        per_row = {name: measure.finish() for name, measure in wanted.items()}
+        return _State(with_columns(rows, per_row), order, has_split_window)
+    if has_split_window:
+        # A split window reads its input twice, so a chain of them would double the work with every link.
+        rows = materialize(rows)
     order = order.fit(rows)
-    measured = order.measure(rows, wanted)
-    # A split window reads its input twice, so a chain of them would double the work with every link.
-    return materialize(measured) if order.block else measured, order
+    return _State(order.measure(rows, wanted), order, order.block is not None)
 
 
 def _measure(calculation: Calculation, types: Mapping[str, str], run_time: datetime) -> Measure:

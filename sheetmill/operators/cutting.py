@@ -83,34 +83,42 @@ def _below_header(rows: DataFrame) -> DataFrame:
 
 
 def _in_table_columns(rows: DataFrame) -> DataFrame:
-    """The unbroken run of rows from ``pos`` 0, narrowed to the table's columns, with the ``header``."""
-    is_headed = f"transform(_above, text -> {has_content('text')})"
-    first_used = f"array_position(zip_with({is_headed}, cells, (head, cell) -> head OR {has_content('cell.text')}), TRUE)"
-    left = f"""CASE WHEN pos > 0 THEN NULL
-                    WHEN anchor != 'title' THEN {first_used} - 1
+    """The unbroken run of rows from ``pos`` 0, narrowed to the table's columns, with the ``header``.
+
+    The columns are worked out on the first body row alone, and a window hands them down to the others.
+    """
+    is_headed = f"IF(pos = 0, transform(_above, text -> {has_content('text')}), NULL)"
+    is_used = f"zip_with(_headed, cells, (headed, cell) -> headed OR {has_content('cell.text')})"
+    left = f"""CASE WHEN anchor != 'title' THEN array_position({is_used}, TRUE) - 1
                     WHEN col_count IS NULL THEN 0
-                    WHEN from_end THEN bigint(_title_col) + size(array_remove({is_headed}, FALSE)) - col_count
+                    WHEN from_end THEN bigint(_title_col) + array_size(array_remove(_headed, FALSE)) - col_count
                     ELSE _title_col END"""
-    up_to_gap = f"array_position(array_append(slice({is_headed}, int(_left) + 2, size(_above)), FALSE), FALSE)"
-    width = f"CASE WHEN pos > 0 THEN NULL WHEN anchor = 'title' THEN col_count ELSE int({up_to_gap}) END"
-    spanned = rows.selectExpr("*", f"{left} AS _left").selectExpr(
-        "* EXCEPT (_title_col, _left, _above)",
-        f"first(_left) OVER ({_SO_FAR}) AS _left",
-        f"first({width}) OVER ({_SO_FAR}) AS _width",
-        f"first(_above) OVER ({_SO_FAR}) AS _above",
-        f"row_number() OVER ({_DOWN}) - 1 = pos AS _unbroken",
+    up_to_gap = "array_position(array_append(slice(_headed, _left + 2, size(_above)), FALSE), FALSE)"
+    width = f"IF(anchor = 'title', col_count, int({up_to_gap}))"
+    spacers = "array_compact(transform(_headed, (headed, col) -> IF(headed OR _above[col] IS NULL, NULL, col)))"
+    span = f"struct(_left AS left, {width} AS width, {spacers} AS spacers)"
+    header = f"transform({_within_span('_above')}, text -> IF(anchor = 'title', text, nullif({strip('text')}, '')))"
+    handed_down = (
+        rows.selectExpr("*", f"{is_headed} AS _headed")
+        .selectExpr("*", f"try_cast({left} AS INT) AS _left")
+        .selectExpr("*", f"IF(pos = 0 AND _left >= 0, {span}, NULL) AS _span")
+        .selectExpr(
+            "* EXCEPT (_title_col, _above, _headed, _left, _span)",
+            f"first(_span) OVER ({_SO_FAR}) AS _span",
+            f"first(IF(_span IS NULL, NULL, {header})) OVER ({_SO_FAR}) AS header",
+            f"row_number() OVER ({_DOWN}) - 1 = pos AS _unbroken",
+        )
+    )
+    return handed_down.where("_unbroken AND _span IS NOT NULL").selectExpr(
+        "* EXCEPT (cells, _span, _unbroken)", f"{_within_span('cells')} AS cells"
     )
 
-    def narrowed(items: str) -> str:
-        without_spacers = f"filter({items}, (item, col) -> NOT {strip('get(_above, col)')} <=> '')"
-        return f"IF(_width IS NULL, {without_spacers}, slice({items}, int(_left) + 1, _width))"
 
-    header_text = f"IF(anchor = 'title', text, nullif({strip('text')}, ''))"
-    return spanned.where("_unbroken AND _left >= 0 AND coalesce(_width, 1) > 0").selectExpr(
-        "* EXCEPT (cells, _left, _width, _above, _unbroken)",
-        f"transform({narrowed('_above')}, text -> {header_text}) AS header",
-        f"{narrowed('cells')} AS cells",
-    )
+def _within_span(items: str) -> str:
+    """A span has a width, or else takes all columns except its spacers, whose header is only white space."""
+    return f"""CASE WHEN _span.width IS NOT NULL THEN slice({items}, _span.left + 1, greatest(_span.width, 0))
+                    WHEN size(_span.spacers) = 0 THEN {items}
+                    ELSE filter({items}, (item, col) -> NOT array_contains(_span.spacers, col)) END"""
 
 
 def _until_end_of_body(rows: DataFrame) -> DataFrame:
@@ -126,17 +134,21 @@ def drop_blank_columns(tables: DataFrame, condition: str = "TRUE") -> DataFrame:
     ``dropped_headers`` lists the headed ones among them, since losing those shifts positional names.
     """
     filled = "array_compact(transform(cells, (cell, col) -> IF(cell.text IS NULL, NULL, col)))"
-    # Each row is joined by one light row per filled column, so the window gathers a set no wider than the sheet.
-    fanned = tables.selectExpr("*", f"explode(array_prepend(IF({condition}, {filled}, array()), NULL)) AS _col")
-    used = fanned.selectExpr(
-        "* EXCEPT (header, cells)", "IF(_col IS NULL, header, NULL) AS header", "IF(_col IS NULL, cells, NULL) AS cells"
-    ).selectExpr("*", f"sort_array(collect_set(_col) OVER ({PER_TABLE})) AS _used")
-    is_lost = f"({condition}) AND NOT array_contains(_used, col) AND {has_content('text')}"
-    return used.where("_col IS NULL").selectExpr(
+    new_here = f"array_except(_filled, coalesce(lag(_filled) OVER ({_DOWN}), array()))"
+    # A column that a row fills and the row before does not becomes an extra row. A window over those
+    # gathers a set no wider than the sheet, and the tables need not be cut a second time for a join.
+    probed = (
+        tables.selectExpr("*", f"IF({condition}, {filled}, array()) AS _filled")
+        .selectExpr("* EXCEPT (_filled)", f"{new_here} AS _new")
+        .selectExpr("* EXCEPT (_new)", "explode(array_append(_new, NULL)) AS _col")
+        .selectExpr("*", f"sort_array(collect_set(_col) OVER ({PER_TABLE})) AS _used")
+    )
+    is_lost = f"NOT array_contains(_used, col) AND {has_content('text')}"
+    return probed.where("_col IS NULL").selectExpr(
         "* EXCEPT (header, cells, _col, _used)",
         f"IF({condition}, transform(_used, col -> get(header, col)), header) AS header",
         f"IF({condition}, transform(_used, col -> get(cells, col)), cells) AS cells",
-        f"filter(header, (text, col) -> {is_lost}) AS dropped_headers",
+        f"IF({condition}, filter(header, (text, col) -> {is_lost}), array()) AS dropped_headers",
     )
 
 

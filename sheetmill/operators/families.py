@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from sheetmill.runtime import Scratch, aggregate, materialize
 
-_SALTS = 256
+_SALTS = 4096
 
 
 def upload_families(objects: DataFrame) -> DataFrame:
@@ -18,15 +18,19 @@ def upload_families(objects: DataFrame) -> DataFrame:
     chain of links connects. It is named after its smallest file id, and its newest upload is the current one.
     """
     with Scratch(objects.sparkSession) as scratch:
-        digest = "IF(octet_length(content) > 0, sha2(content, 256), NULL)"
+        # All versions of one key are a single node from the start, so only shared content makes edges.
         uploads = scratch.save(
-            objects.selectExpr("file_id", "carrier_id", "modified_at", f"array(object_key, {digest}) AS traits")
+            objects.selectExpr(
+                "file_id",
+                "carrier_id",
+                "modified_at",
+                "concat(carrier_id, '/', object_key) AS node",
+                "IF(octet_length(content) > 0, unhex(sha2(content, 256)), NULL) AS digest",
+            )
         )
-        components = connected_components(_links(uploads), scratch).withColumnRenamed("node", "file_id")
+        placed = uploads.join(connected_components(_content_links(uploads), scratch), "node", "left")
         members = materialize(
-            uploads.join(components, "file_id", "left").selectExpr(
-                "file_id", "carrier_id", "modified_at", "coalesce(component, file_id) AS component"
-            )
+            placed.selectExpr("* EXCEPT (node, digest, component)", "nvl(component, node) AS component")
         )
     summary = {
         "family_id": "min(file_id)",
@@ -38,13 +42,11 @@ def upload_families(objects: DataFrame) -> DataFrame:
     return members.join(families, "component").selectExpr("file_id", "carrier_id", *summary)
 
 
-def _links(uploads: DataFrame) -> DataFrame:
-    """Edges that connect all uploads sharing a trait: a salted two-level star, never all pairs."""
-    traits = uploads.selectExpr("file_id AS a", "carrier_id", "posexplode(traits) AS (kind, trait)")
-    sharing = "PARTITION BY carrier_id, kind, trait"
-    to_head = traits.where("trait IS NOT NULL").selectExpr(
-        "*", f"min(a) OVER ({sharing}, pmod(xxhash64(a), {_SALTS})) AS b"
-    )
+def _content_links(uploads: DataFrame) -> DataFrame:
+    """Edges that connect all nodes sharing a content: a salted two-level star, never all pairs."""
+    holders = uploads.where("digest IS NOT NULL").selectExpr("carrier_id", "digest", "node AS a").distinct()
+    sharing = "PARTITION BY carrier_id, digest"
+    to_head = holders.selectExpr("*", f"min(a) OVER ({sharing}, pmod(xxhash64(a), {_SALTS})) AS b")
     between_heads = to_head.where("a = b").selectExpr("a", f"min(a) OVER ({sharing}) AS b")
     return to_head.selectExpr("a", "b").union(between_heads)
 
@@ -54,15 +56,15 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
 
     Each pass merges every node into its lowest-ranking neighbour and keeps only the edges that are left. With
     random ranks that shrinks any graph by a constant factor, so even a long chain takes a logarithmic number of
-    passes (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). Every other pass ranks
-    by id instead, which collapses stars at once.
+    passes (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). The first two passes
+    rank by the nodes themselves, which is enough for stars around their smallest node, the usual case.
     """
     merges = []
     edges = scratch.save(edges.where("a != b"))
     for step in count():
         if edges.isEmpty():
             break
-        rank = f"xxhash64(other, {step})" if step % 2 else "other"
+        rank = f"xxhash64(other, {step})" if step >= 2 else "other"
         around = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, other)")
         merge = scratch.save(aggregate(around, ["node"], {"component": f"min_by(other, {rank})"}))
         merges.append(merge)

@@ -27,7 +27,9 @@ def beside_previous_upload(rows: DataFrame, on: str, values: Sequence[str]) -> D
     pair = ["old.file_id AS file_id_old", "new.file_id AS file_id_new", "new.modified_at AS _at"]
     shared = ["carrier_id", "file_id_old", "file_id_new", "_at", on]
     old, new = (
-        rows.join(pairs.selectExpr("carrier_id", f"{side}.*", *pair), _UPLOAD).selectExpr(*map(quoted, [*shared, *values]))
+        rows.join(
+            pairs.selectExpr("carrier_id", f"{side}.*", *pair), _UPLOAD
+        ).selectExpr(*map(quoted, [*shared, *values]))
         for side in ("old", "new")
     )
     return merge_outer(old, new, shared, ("old", "new")).drop("_at")

@@ -39,7 +39,8 @@ def format_keys(keys: DataFrame) -> DataFrame:
     A month is its first day; other dates are shifted by ``add_days``. What is no date keeps its text.
     """
     shifted = f"date_add({cell_date('cell', DAY_ONLY_FORMS)}, coalesce(add_days, 0))"
-    key_date = f"CASE WHEN out_format = 'month' THEN {cell_month('cell')} WHEN out_format IN ('day', 'year') THEN {shifted} END"
+    key_date = f"""CASE WHEN out_format = 'month' THEN {cell_month("cell")}
+                        WHEN out_format IN ('day', 'year') THEN {shifted} END"""
     formats = " ".join(f"WHEN '{name}' THEN date_format(key_date, '{form}')" for name, form in KEY_FORMATS.items())
     dated = keys.selectExpr("*", f"{key_date} AS key_date")
     return dated.selectExpr("*", f"coalesce(CASE out_format {formats} END, cell.text) AS value")
@@ -63,37 +64,36 @@ def visible_keys(grids: Grids, key_specs: DataFrame) -> DataFrame:
 
 def is_placed(placement: str, pos: str = "pos", row_count: str = "row_count") -> str:
     """SQL for whether a cut table's row gets a key. Any placement but the two named means the last row."""
-    return f"CASE {placement} WHEN 'all_rows' THEN TRUE WHEN 'first_row' THEN {pos} = 0 ELSE {pos} = {row_count} - 1 END"
+    return f"""CASE {placement} WHEN 'all_rows' THEN TRUE WHEN 'first_row' THEN {pos} = 0
+                                ELSE {pos} = {row_count} - 1 END"""
 
 
-def attach_keys(tables: DataFrame, keys: DataFrame) -> DataFrame:
-    """One row per table row and key of its sheet that is placed on it, with ``key_name`` and ``value``."""
-    placed = f"map_filter(_keys, (name, key) -> {is_placed('key.placement')})"
-    rows = _with_sheet_keys(tables, keys, "struct(cell.text AS value, placement)")
-    return rows.selectExpr(
-        "* EXCEPT (_keys)", f"explode(transform_values({placed}, (name, key) -> key.value)) AS (key_name, value)"
-    )
+def last_spec_per_name(key_specs: DataFrame) -> DataFrame:
+    """Of the specs that give one sheet the same key name twice, only the later."""
+    latest = "max(spec_id) OVER (PARTITION BY report, sheet, key_name)"
+    return key_specs.selectExpr("*", f"{latest} AS _latest").where("spec_id = _latest").drop("_latest")
+
+
+def attach_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """One row per row of a cut table and key of its sheet that is placed on it, with ``key_name`` and ``value``."""
+    placed = keys.selectExpr("file_id", "sheet", "key_name", "cell.text AS value", "placement")
+    return rows.join(placed, ["file_id", "sheet"]).where(is_placed("placement")).drop("placement")
 
 
 def resolve_names(tables: DataFrame, keys: DataFrame, names: Sequence[str]) -> DataFrame:
     """Resolve formulas that are just a name: a key of the table's own sheet first, else a column's header.
 
-    Gives one row per table row and resolved ``formula``, with its ``source`` and ``value``.
+    Gives ``file_id, table_id, pos, formula, source, value`` per table row and resolved formula.
     """
-    rows = _with_sheet_keys(tables, keys.where(is_in("key_name", names)), "cell.text")
-    is_key = "map_contains_key(_keys, formula)"
-    candidates = rows.selectExpr("*", f"explode({literal(list(names))}) AS formula")
-    return candidates.where(f"{is_key} OR array_contains(header, formula)").selectExpr(
-        "* EXCEPT (_keys)",
-        f"IF({is_key}, 'key', 'column') AS source",
-        f"IF({is_key}, _keys[formula], get(cells, int(array_position(header, formula)) - 1).text) AS value",
+    named = keys.where(is_in("key_name", names))
+    by_key = named.selectExpr(
+        "file_id", "sheet", "key_name AS formula", "('key' AS source, cell.text AS value) AS by_key"
     )
-
-
-def _with_sheet_keys(tables: DataFrame, keys: DataFrame, payload: str) -> DataFrame:
-    """Add ``_keys``, a map from the sheet's key names to a payload. Of two specs with one name the later counts."""
-    sheet = ["file_id", "sheet"]
-    named = aggregate(keys.repartition("file_id"), [*sheet, "key_name"], {"payload": f"max_by({payload}, spec_id)"})
-    per_sheet = aggregate(named, sheet, {"keys": "map_from_entries(collect_list((key_name, payload)))"})
-    per_file = aggregate(per_sheet, ["file_id"], {"_sheets": "map_from_entries(collect_list((sheet, keys)))"})
-    return tables.join(per_file, "file_id", "left").selectExpr("* EXCEPT (_sheets)", "_sheets[sheet] AS _keys")
+    text = "get(cells, int(array_position(header, formula)) - 1).text"
+    by_column = tables.selectExpr("*", f"explode({literal(list(names))}) AS formula").selectExpr(
+        "* EXCEPT (header, cells)",
+        f"IF(array_contains(header, formula), ('column' AS source, {text} AS value), NULL) AS by_column",
+    )
+    offers = by_column.join(by_key, ["file_id", "sheet", "formula"], "left")
+    resolved = offers.selectExpr("*", "coalesce(by_key, by_column) AS found").where("found IS NOT NULL")
+    return resolved.selectExpr("file_id", "table_id", "pos", "formula", "found.*")

@@ -23,6 +23,9 @@ MAX_BLOCKS = 8192
 
 _BLOCKS_PER_TASK = 4
 _SAMPLES_PER_BLOCK = 16
+_EXACT_JSON = literal(
+    {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"}
+)
 
 # Per fold function: its aggregate, and how the result for earlier rows combines with that for later ones.
 _AGGREGATE = {"sum": "try_sum({})", "min": "min({})", "max": "max({})", "last": "last({}, TRUE)"}
@@ -111,10 +114,12 @@ class RowOrder:
         reach = max(fold.span for fold in names) - 1
         backwards = self._window([*self.group, "_block"], "DESC NULLS FIRST")
         ranked = blocked.where("_block IS NOT NULL").selectExpr("*", f"row_number() OVER ({backwards}) AS _back")
-        return ranked.where(f"_back <= {reach}").selectExpr(
+        ahead = f"{self._window(self.group)} ROWS BETWEEN 1 FOLLOWING AND {reach} FOLLOWING"
+        tails = ranked.where(f"_back <= {reach}").selectExpr("*", f"collect_set(_block) OVER ({ahead}) AS _reached")
+        return tails.selectExpr(
             *map(quoted, dict.fromkeys([*self.group, *self.by])),
             *names.values(),
-            f"explode(sequence(_block + 1, _block + {reach} + 1 - _back)) AS _block",
+            "explode(array_remove(_reached, _block)) AS _block",
             "TRUE AS _borrowed",
         )
 
@@ -132,11 +137,11 @@ class RowOrder:
         starts = ranked.where(f"size >= {2 * step} AND rank % {step} = 0 AND size - rank >= {step}")
         # A null place sorts before every row, so a group's first block starts at its very beginning.
         start = "struct(key.grp AS grp, IF(rank = 0, NULL, key.place) AS place)"
-        count, as_json = starts.selectExpr("count(*)", f"to_json(collect_list({start}))").first()
+        count, as_json = starts.selectExpr("count(*)", f"to_json(collect_list({start}), {_EXACT_JSON})").first()
         if count == 0:
             return None
         key_type = sample.schema.toDDL().removeprefix("key ").replace(" NOT NULL", "")
-        cuts = f"sort_array(from_json({literal(as_json)}, {literal(f'ARRAY<{key_type}>')}))"
+        cuts = f"sort_array(from_json({literal(as_json)}, {literal(f'ARRAY<{key_type}>')}, {_EXACT_JSON}))"
         strides = literal([1 << power for power in reversed(range(count.bit_length()))])
         bisect = f"(_at, _stride) -> IF(get({cuts}, _at + _stride) <= {key}, _at + _stride, _at)"
         return f"aggregate({strides}, -1, {bisect}, _at -> IF(get({cuts}, _at).grp = {key}.grp, _at, NULL))"

@@ -32,7 +32,8 @@ def judge_files(results: DataFrame) -> DataFrame:
     A file fails on an exception, on any failed export, or without tables. Failed sheets alone do not fail it.
     """
     exports = f"transform({_FAILED_EXPORTS}, step -> concat(coalesce(step.title, ''), ': ', {_MESSAGE}))"
-    sheets = f"""transform({_FAILED_SHEETS}, step -> concat('Sheet \\'', coalesce(step.sheet, ''), '\\': ', {_MESSAGE}))"""
+    sheet_error = f"concat('Sheet \\'', coalesce(step.sheet, ''), '\\': ', {_MESSAGE})"
+    sheets = f"transform({_FAILED_SHEETS}, step -> {sheet_error})"
     sheet_note = f"IF(size({_FAILED_SHEETS}) = 0, '', concat('. Failed sheets: ', array_join({sheets}, '; ')))"
     message = f"""CASE WHEN exception_text IS NOT NULL THEN concat('Excel processing failed: ', exception_text)
                        WHEN size({_FAILED_EXPORTS}) > 0 THEN concat('Database errors: ', array_join({exports}, ', '))

@@ -7,8 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from sheetmill.functions.sql import literal, quoted, quoted_list
-from sheetmill.functions.text import dash_to_null
-from sheetmill.functions.values import cell_date
+from sheetmill.functions.text import column_name, dash_to_null, has_content
+from sheetmill.functions.values import cell_as, cell_date
 from sheetmill.operators.cutting import table_heads
 from sheetmill.runtime import aggregate, materialize
 
@@ -18,6 +18,7 @@ MIN_TEXT_WIDTH = 200
 MAX_TEXT_WIDTH = 1000
 UNKNOWN_TEXT_WIDTH = 500
 
+_DRAFT_AGREEMENT = 0.9
 _SKETCH_LOG_SIZE = 14
 _QUANTILE_ACCURACY = 1000
 
@@ -45,6 +46,31 @@ def infer_column_types(cells: DataFrame, column: Sequence[str]) -> DataFrame:
     return aggregate(cells.selectExpr("*", f"{dash_to_null('cell.text')} AS text"), column, profile)
 
 
+def draft_columns(cells: DataFrame) -> DataFrame:
+    """A first draft of each layout's ``columns`` for a catalog, from the cells of all files.
+
+    Per ``table_id`` and ``col_pos``: the commonest header as a ``column_name``, the narrowest ``column_type`` that
+    nine in ten values fit, and the ``file_count`` of tables that reach this far.
+    """
+    readable = {kind: f"count({cell_as('cell', kind)})" for kind in ("bigint", "double", "date")}
+    per_header = {
+        "files": "count_if(pos = 0)",
+        "filled": f"count_if({has_content(dash_to_null('cell.text'))})",
+        **{f"as_{kind}": count for kind, count in readable.items()},
+    }
+    fits = {kind: f"sum(as_{kind}) >= {_DRAFT_AGREEMENT} * sum(filled)" for kind in readable}
+    # Whole numbers only if no fraction was seen at all: a bigint column would drop the few there are.
+    column_type = f"""CASE WHEN sum(filled) = 0 THEN 'string' WHEN {fits["date"]} THEN 'date'
+                           WHEN {fits["double"]} THEN IF(sum(as_bigint) = sum(as_double), 'bigint', 'double')
+                           ELSE 'string' END"""
+    draft = {
+        "column_name": column_name("min_by(header, nvl2(header, (-files, header), NULL))"),
+        "column_type": column_type,
+        "file_count": "sum(files)",
+    }
+    return aggregate(aggregate(cells, ["table_id", "col_pos", "header"], per_header), ["table_id", "col_pos"], draft)
+
+
 def header_layouts(tables: DataFrame) -> DataFrame:
     """Each distinct header ``signature`` of each layout: who sent it, when, and whether it ``is_usual``."""
     padded = "transform(arrays_zip(header, cells), pair -> pair.header)"

@@ -1,9 +1,11 @@
 """Suggesting a workbook's report type from what its sheets look like.
 
-A file is a set of features: sheet names, wordings, and the kinds of cell in each region of a sheet. The model
-is naive Bayes over those sets, with each report's feature rates smoothed towards the overall rates (Zhai and
-Lafferty's Dirichlet prior). It consists of counts only, so subtracting a file's own counts gives exactly the
-model that never saw that file. Every labelled file is judged that way, which makes the accuracy a held-out one.
+A file is a set of features: its sheet names, its wordings, and the places that it fills. Each feature votes for
+a report by how common it is among that report's files and, far more, by how much it is confined to them. That
+tells apart reports which differ in a single label, where naive Bayes drowns the label in all they share.
+
+The model consists of counts only, so subtracting a file's own counts gives exactly the model that never saw
+that file. Every labelled file is judged that way, which makes the accuracy a held-out one.
 """
 
 from __future__ import annotations
@@ -13,14 +15,13 @@ from pyspark.sql import DataFrame
 from sheetmill.functions.sql import literal
 from sheetmill.functions.text import strip, substitute
 from sheetmill.operators.grids import Grids
-from sheetmill.runtime import Scratch, aggregate, materialize
+from sheetmill.runtime import Scratch, aggregate, materialize, with_columns
 
-MAX_REPORT_TYPES = 1000
+MAX_REPORT_TYPES = 250
 
 _EXACT_ROWS = 16
-_PRIOR_WEIGHT = 0.5
-# Scores are summed as integers, so that the order of summing cannot change a suggestion.
-_SCORE_UNITS = 1_000_000
+# Votes are summed as integers, so that the order of summing cannot change a suggestion.
+_VOTE_UNITS = 10**9
 
 
 def suggest_reports(grids: Grids) -> DataFrame:
@@ -34,8 +35,8 @@ def suggest_reports(grids: Grids) -> DataFrame:
         files = features.selectExpr("file_id", "known_report").distinct()
         if sizes := _report_sizes(files):
             per_report = ", ".join(f"count_if(known_report = {literal(report)})" for report in sizes)
-            counts = {"seen": "count(known_report)", "seen_in": f"array({per_report})"}
-            model = scratch.save(aggregate(features, ["feature"], counts))
+            # With both sides written, adaptive execution can split the join for features that most files have.
+            model = scratch.save(aggregate(features, ["feature"], {"seen_in": f"array({per_report})"}))
             return materialize(_best_reports(features.join(model, "feature"), sizes))
         return materialize(files.selectExpr("*", "string(NULL) AS suggested_report", "double(NULL) AS confidence"))
 
@@ -52,11 +53,10 @@ def _features(sheet_rows: DataFrame) -> DataFrame:
     band = f"IF(row_idx < {_EXACT_ROWS}, row_idx, {_EXACT_ROWS} + int(log2(row_idx)))"
     wording = substitute(strip("cell.text"), r"\d+", "0")
     cells = sheet_rows.selectExpr("file_id", "sheet", f"{band} AS band", "posexplode_outer(cells) AS (col, cell)")
-    features = f"""CASE WHEN cell.text IS NULL THEN array(xxhash64(sheet))
-                        ELSE array(xxhash64(sheet, band, col, cell.kind),
-                                   xxhash64(sheet, IF(cell.kind = 'text', {wording}, NULL)),
-                                   xxhash64(IF(cell.kind = 'text', {wording}, NULL))) END"""
-    return cells.selectExpr("file_id", f"explode({features}) AS feature").distinct()
+    place = "nvl2(cell.text, xxhash64('place', band, col), NULL)"
+    sheet = "IF(col > 0, NULL, xxhash64('sheet', sheet))"
+    features = f"array({sheet}, {place}, IF(cell.kind = 'text', xxhash64('wording', {wording}), NULL))"
+    return cells.selectExpr("file_id", f"explode({features}) AS feature").where("feature IS NOT NULL").distinct()
 
 
 def _report_sizes(files: DataFrame) -> dict[str, int]:
@@ -68,17 +68,18 @@ def _report_sizes(files: DataFrame) -> dict[str, int]:
 
 
 def _best_reports(features: DataFrame, sizes: dict[str, int]) -> DataFrame:
-    own = "int(known_report IS NOT NULL)"
-    overall_rate = f"(seen - {own}) / ({sum(sizes.values())} - {own})"
-    scores = []
+    rates, tallies = {}, []
     for place, (report, size) in enumerate(sizes.items()):
-        own_here = f"int(known_report <=> {literal(report)})"
-        rate = f"(seen_in[{place}] - {own_here} + {_PRIOR_WEIGHT}D * {overall_rate}) / ({size} - {own_here} + {_PRIOR_WEIGHT}D)"
-        evidence = f"sum(IF(seen > {own}, bigint(ln({rate}) * {_SCORE_UNITS}), 0)) / {_SCORE_UNITS}"
-        score = f"struct({evidence} + ln({size} - {own_here}) AS score, {literal(report)} AS report)"
-        scores.append(f"IF({size} > {own_here}, {score}, NULL)")
-    scored = aggregate(features, ["file_id", "known_report"], {"scores": f"array_compact(array({', '.join(scores)}))"})
-    odds = "aggregate(scores, 0D, (total, other) -> total + exp(other.score - best.score))"
-    return scored.selectExpr("*", "array_max(scores) AS best").selectExpr(
-        "file_id", "known_report", "best.report AS suggested_report", f"try_divide(1D, {odds}) AS confidence"
+        own, rate = f"int(known_report <=> {literal(report)})", f"rate{place}"
+        rates[rate] = f"(seen_in[{place}] - {own}) / ({size} - {own} + 1)"
+        votes = f"sum(IF({rate} > 0, bigint(pow({rate}, 2) * pow({rate} / all_rates, 4) * {_VOTE_UNITS}), 0))"
+        tallies.append(f"({votes} AS votes, {size} - {own} AS files, {literal(report)} AS report)")
+    rated = with_columns(features, rates).selectExpr("*", f"{' + '.join(rates)} AS all_rates")
+    candidates = f"filter(array({', '.join(tallies)}), tally -> tally.files > 0)"
+    all_votes = "aggregate(tallies.votes, 0L, (total, votes) -> total + votes)"
+    return aggregate(rated, ["file_id", "known_report"], {"tallies": candidates}).selectExpr(
+        "file_id",
+        "known_report",
+        "array_max(tallies).report AS suggested_report",
+        f"array_max(tallies).votes / greatest({all_votes}, 1) AS confidence",
     )

@@ -116,22 +116,27 @@ def newest_values(frames: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame
     """
     columns_of = [frame.columns for frame in frames]
     columns = list(dict.fromkeys(name for names in columns_of for name in names))
-    # Columns that share a version and come from the same frames are decided together, by one aggregate.
+    aggregates = {name: f"max({quoted(name)})" for name in columns if name.startswith(VERSION)}
+    output = {name: quoted(name) for name in columns}
+    for number, ((version, holders), names) in enumerate(_bundles(columns_of, keys).items()):
+        members = [version, *names] if version else names
+        aggregates[f"_bundle{number}"] = f"max(IF({is_in('_frame', holders)}, struct({quoted_list(members)}), NULL))"
+        # A bundle that every frame has also yields its version, whose own aggregate Spark then prunes.
+        for name in members if len(holders) == len(frames) else names:
+            output[name] = f"_bundle{number}.{quoted(name)}"
+    rows = stack(frame.selectExpr("*", f"{number} AS _frame") for number, frame in enumerate(frames))
+    return (aggregate(rows, keys, aggregates) if aggregates else rows.dropDuplicates(keys)).selectExpr(*output.values())
+
+
+def _bundles(columns_of: list[list[str]], keys: Sequence[str]) -> dict[tuple[str | None, tuple[int, ...]], list[str]]:
+    """Value columns that are decided together, by their version column and the frames that have them."""
+    columns = dict.fromkeys(name for names in columns_of for name in names)
     bundles = defaultdict(list)
     for name in columns:
         if name not in keys and not name.startswith(VERSION):
             version = next((option for option in (f"{VERSION}_{name}", VERSION) if option in columns), None)
             bundles[version, tuple(n for n, names in enumerate(columns_of) if name in names)].append(name)
-    newest = {name: f"max({quoted(name)})" for name in columns if name not in keys}
-    for (version, holders), names in bundles.items():
-        bundle = f"struct({quoted_list([version, *names] if version else names)})"
-        winner = f"max({bundle})" if len(holders) == len(frames) else f"max(IF({is_in('_frame', holders)}, {bundle}, NULL))"
-        newest |= {name: f"{winner}.{quoted(name)}" for name in names}
-        if version and all(n in holders for n, names in enumerate(columns_of) if version in names):
-            newest[version] = f"{winner}.{quoted(version)}"
-    rows = stack(frame.selectExpr("*", f"{number} AS _frame") for number, frame in enumerate(frames))
-    merged = aggregate(rows, keys, newest) if newest else rows.drop("_frame").distinct()
-    return merged if columns == [*keys, *newest] else merged.selectExpr(*map(quoted, columns))
+    return bundles
 
 
 def without_versions(rows: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from typing import Any
 
 from sheetmill.functions.values import cell_as
 from sheetmill.operators.calculations import Calculation
-from sheetmill.operators.columns import TypedColumn
+from sheetmill.operators.columns import SKIPPED_COLUMN, TypedColumn
 from sheetmill.operators.upsert import Mode
 
 PLACEMENTS = ("all_rows", "first_row", "last_row")
@@ -81,6 +81,8 @@ class Part:
         _require(self.title is not None or self.col_count is None, "col_count goes with a title")
         _require(self.col_count is not None or not self.from_end, "from_end needs a col_count")
         _require(self.columns or not self.reject_wider, "reject_wider needs columns")
+        names = [column.name for column in self.columns if column.name != SKIPPED_COLUMN]
+        _require(len(names) == len(set(names)), "a column is named twice")
         for column in self.columns:
             cell_as("cell", column.type)
 
@@ -88,6 +90,13 @@ class Part:
     def anchor(self) -> str:
         return "title" if self.title is not None else "search" if self.search is not None else "offset"
 
+    @property
+    def place(self) -> str:
+        """Where the part should be, in words."""
+        if self.anchor == "offset":
+            return f"with its header in row {self.header_row}"
+        return f"below {self.title or self.search!r}"
+
 
 @dataclass(frozen=True)
 class Key:
@@ -219,17 +228,24 @@ class Catalog:
             _require(table.target in self.targets, f"table {name}: there is no target {table.target}")
             absent = [column for column in self.targets[table.target].key if column not in table.column_names]
             _require(not absent, f"table {name} lacks the key column(s) {', '.join(absent)}")
-            _require(table.is_named or not self.targets[table.target].key, f"table {name}: a keyed target needs columns")
+            _require(
+                table.is_named or not self.targets[table.target].key, f"table {name}: a keyed target needs columns"
+            )
             for item in table.borrowed:
                 lender = earlier.get((table.report, item.table))
-                _require(lender and item.column in lender.column_names, f"table {name}: nothing to borrow as {item.name}")
+                _require(
+                    lender and item.column in lender.column_names, f"table {name}: nothing to borrow as {item.name}"
+                )
             earlier[table.report, name] = table
         for name in self.targets:
             _require(name.isidentifier(), f"target {name!r}: use letters, digits and underscores")
             _require(self.tables_of(name), f"no table feeds the target {name}")
         for name, merge in self.merges.items():
             sides = [self.tables[side].column_names for side in merge.tables if side in self.tables]
-            _require(len(merge.tables) == sum(merge.on in side for side in sides) == 2, f"merge {name} needs two tables with {merge.on}")
+            _require(
+                len(merge.tables) == sum(merge.on in side for side in sides) == 2,
+                f"merge {name} needs two tables with {merge.on}",
+            )
 
     def tables_of(self, target: str) -> list[str]:
         """The names of the tables that feed a target."""
@@ -239,7 +255,9 @@ class Catalog:
         """The sheets that must be decoded for each report."""
         sheets: dict[str, dict] = {}
         for table in self.tables.values():
-            sheets.setdefault(table.report, {}).update(dict.fromkeys(item.sheet for item in (*table.parts, *table.keys)))
+            sheets.setdefault(table.report, {}).update(
+                dict.fromkeys(item.sheet for item in (*table.parts, *table.keys))
+            )
         return {report: list(names) for report, names in sheets.items()}
 
     def only(self, targets: Collection[str]) -> Catalog:

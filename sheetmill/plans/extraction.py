@@ -17,17 +17,16 @@ from sheetmill.operators.cutting import cut_tables
 from sheetmill.operators.grids import Grids
 from sheetmill.operators.keys import read_key_cells
 from sheetmill.operators.routing import with_clean_names
-from sheetmill.plans.catalog import Catalog
+from sheetmill.plans.catalog import Catalog, Key
 from sheetmill.runtime import Scratch, aggregate, concurrently, settings_frame
-from sheetmill.sources.workbooks import decode_workbooks, sheet_rows_of
+from sheetmill.sources.workbooks import decode_workbooks, sheet_rows_of, sheets_of
 
 FILE = ["file_id", "carrier_id", "modified_at"]
 
 _LAYOUT_SCHEMA = """
-    table_id string, table_name string, table_ord int, needs_all_parts boolean, report string, sheet string,
-    anchor string, title string, header_row int, col_count int, from_end boolean, header_offset int, start_row int,
-    ignore_years boolean, min_filled int, keep_blank_columns boolean, excluded array<string>,
-    selected array<string>, first_header string, max_width int"""
+    table_id string, report string, sheet string, anchor string, title string, header_row int, col_count int,
+    from_end boolean, header_offset int, start_row int, ignore_years boolean, min_filled int,
+    keep_blank_columns boolean, excluded array<string>, selected array<string>, first_header string, max_width int"""
 
 
 class Extraction(NamedTuple):
@@ -35,17 +34,15 @@ class Extraction(NamedTuple):
 
     Attributes:
         files: One row per file, with its ``report``; null if the catalog has none for it.
-        layouts: One row per part of each table. ``table_id`` names the part and ``table_name`` its table.
         sheets: ``file_id, sheet, error`` per sheet met. A null sheet stands for an unreadable workbook.
         parts: The cut table of each part, with its ``rejection`` if it is unfit.
-        keys: ``file_id`` and ``_keys``, a map from the catalog's cell addresses to cells.
+        keys: ``file_id`` and ``_keys``, a map from the catalog's cell addresses to cells. None if it has none.
     """
 
     files: DataFrame
-    layouts: DataFrame
     sheets: DataFrame
     parts: DataFrame
-    keys: DataFrame
+    keys: DataFrame | None
 
 
 def part_id(table: str, number: int) -> str:
@@ -64,19 +61,28 @@ def extract_workbooks(objects: DataFrame, catalog: Catalog, scratch: Scratch) ->
         lambda: scratch.save(decode_workbooks(to_decode, f"{literal(sheets)}[clean_name]")),
         lambda: scratch.save(routed.drop("content")),
     )
-    sheets_met = decoded.selectExpr("file_id", "sheet", "error").distinct()
-    return extract_grids(Grids(files, sheet_rows_of(decoded)), catalog, scratch)._replace(sheets=sheets_met)
+    return extract_grids(Grids(files, sheet_rows_of(decoded)), catalog, scratch)._replace(sheets=sheets_of(decoded))
 
 
 def extract_grids(grids: Grids, catalog: Catalog, scratch: Scratch) -> Extraction:
     """Extract from files that are already routed and decoded."""
-    layouts = _layouts(scratch.spark, catalog)
+    wanted_keys = [key for table in catalog.tables.values() for key in table.keys]
     parts, keys = concurrently(
         scratch.spark,
-        lambda: scratch.save(_cut_parts(grids, layouts), partition_by=["table_id"]),
-        lambda: scratch.save(_key_cells(grids, catalog)),
+        lambda: scratch.save(cut_parts(grids, catalog), partition_by=["table_id"]),
+        lambda: scratch.save(_key_cells(grids, wanted_keys)) if wanted_keys else None,
     )
-    return Extraction(grids.files, layouts, grids.sheets().selectExpr("*", "string(NULL) AS error"), parts, keys)
+    return Extraction(grids.files, grids.sheets().selectExpr("*", "string(NULL) AS error"), parts, keys)
+
+
+def cut_parts(grids: Grids, catalog: Catalog) -> DataFrame:
+    """The cut table of every part of the catalog, narrowed to its wanted columns and checked against its layout."""
+    parts = cut_tables(grids, _layouts(grids.rows.sparkSession, catalog))
+    parts = columns.require_first_header(parts, "first_header")
+    parts = columns.exclude_columns(parts, "excluded")
+    parts = columns.select_columns(parts, "selected")
+    parts = columns.reject_wider_than(parts, "max_width")
+    return parts.selectExpr(*FILE, "pos", "row_count", "header", "cells", "dropped_headers", "rejection", "table_id")
 
 
 def _layouts(spark: SparkSession, catalog: Catalog) -> DataFrame:
@@ -84,9 +90,6 @@ def _layouts(spark: SparkSession, catalog: Catalog) -> DataFrame:
         asdict(part)
         | {
             "table_id": part_id(name, number),
-            "table_name": name,
-            "table_ord": table_ord,
-            "needs_all_parts": table.join_on is None,
             "report": table.report,
             "anchor": part.anchor,
             "title": part.search if part.title is None else part.title,
@@ -95,25 +98,16 @@ def _layouts(spark: SparkSession, catalog: Catalog) -> DataFrame:
             "selected": part.select,
             "max_width": len(part.columns) if part.reject_wider else None,
         }
-        for table_ord, (name, table) in enumerate(catalog.tables.items())
+        for name, table in catalog.tables.items()
         for number, part in enumerate(table.parts)
     ]
     return settings_frame(spark, records, _LAYOUT_SCHEMA)
 
 
-def _cut_parts(grids: Grids, layouts: DataFrame) -> DataFrame:
-    parts = columns.require_first_header(cut_tables(grids, layouts), "first_header")
-    parts = columns.select_columns(columns.exclude_columns(parts, "excluded"), "selected")
-    return columns.reject_wider_than(parts, "max_width").selectExpr(
-        *FILE, "pos", "row_count", "header", "cells", "dropped_headers", "rejection", "table_id"
-    )
-
-
-def _key_cells(grids: Grids, catalog: Catalog) -> DataFrame:
+def _key_cells(grids: Grids, keys: list[Key]) -> DataFrame:
     places = {
         key.address: {"spec_id": key.address, "sheet": key.sheet, "row_idx": key.cell[0], "col_idx": key.cell[1]}
-        for table in catalog.tables.values()
-        for key in table.keys
+        for key in keys
     }
     schema = "spec_id string, sheet string, row_idx int, col_idx int"
     cells = read_key_cells(grids.rows, settings_frame(grids.rows.sparkSession, list(places.values()), schema))

@@ -44,7 +44,10 @@ def load(extraction: Extraction, warehouse: Warehouse, run_time: datetime, scrat
     skipped = {name: table.skipped for name, table in zip(catalog.tables, built)}
     concurrently(
         warehouse.spark,
-        *(partial(_upsert if target.key else _export, warehouse, name, offered) for name, target in catalog.targets.items()),
+        *(
+            partial(_upsert if target.key else _export, warehouse, name, offered)
+            for name, target in catalog.targets.items()
+        ),
         partial(_quarantine, warehouse, offered),
         lambda: warehouse.issues.add(issues_of(results, skipped)),
     )

@@ -12,6 +12,7 @@ from sheetmill.operators.cleaning import clear_null_markers
 from sheetmill.operators.ordering import RowOrder
 from sheetmill.operators.reshaping import merge_outer
 from sheetmill.plans.extraction import extract_workbooks
+from sheetmill.plans.results import issue
 from sheetmill.plans.tables import cut_rows
 from sheetmill.plans.warehouse import Warehouse
 from sheetmill.runtime import Scratch, aggregate, concurrently, save, stack
@@ -45,11 +46,13 @@ def merge_partners(objects: DataFrame, warehouse: Warehouse, name: str, run_time
         ]
         places = [f"_place_{suffix}" for suffix in suffixes]
         order = RowOrder(["carrier_id"], [merge.on, *places])
-        merged, skipped = derive(merge_outer(*chosen, ["carrier_id", merge.on], suffixes), merge.calculations, order, run_time)
+        merged, skipped = derive(
+            merge_outer(*chosen, ["carrier_id", merge.on], suffixes), merge.calculations, order, run_time
+        )
         reports = literal([table.report for table in tables.values()])
         lacking = f"concat('no usable partner report ', {reports}[int(file_ids[1] IS NULL)])"
         issues = [_issues(newest.where("size(array_compact(file_ids)) < 2"), "missing_partner", title, lacking)]
-        issues += [_issues(paired, "skipped_calculation", title, literal(": ".join(item))) for item in set(skipped)]
+        issues += [_issues(paired, "skipped_calculation", title, literal(str(item))) for item in set(skipped)]
         return concurrently(
             spark,
             lambda: save(merged.drop(*places), f"{warehouse.new_run_folder(run_time)}/{title}"),
@@ -59,17 +62,13 @@ def merge_partners(objects: DataFrame, warehouse: Warehouse, name: str, run_time
 
 def _newest_files(sides: list[DataFrame]) -> DataFrame:
     """Per carrier, ``file_ids``: its newest file of each side, null for a side that it lacks."""
-    files = stack(side.selectExpr("carrier_id", "modified_at", "file_id", f"{n} AS side") for n, side in enumerate(sides))
+    files = stack(
+        side.selectExpr("carrier_id", "modified_at", "file_id", f"{n} AS side") for n, side in enumerate(sides)
+    )
     newest = ", ".join(f"max(IF(side = {n}, (modified_at, file_id), NULL)).file_id" for n in range(len(sides)))
     return aggregate(files, ["carrier_id"], {"file_ids": f"array({newest})"})
 
 
 def _issues(carriers: DataFrame, kind: str, table: str, message: str) -> DataFrame:
-    return carriers.selectExpr(
-        "array_compact(file_ids)[0] AS file_id",
-        "carrier_id",
-        f"'{kind}' AS kind",
-        "string(NULL) AS sheet",
-        f"{literal(table)} AS table_name",
-        f"{message} AS message",
-    )
+    finding = issue(kind, message, table=literal(table))
+    return carriers.selectExpr("array_compact(file_ids)[0] AS file_id", "carrier_id", f"inline(array({finding}))")

@@ -1,4 +1,8 @@
-"""What became of each file of a load, and the issues met on the way."""
+"""What became of each file of a load, and the issues met on the way.
+
+One shuffle gathers all that is known of a file in a single row. The rest compares that row with the list of
+tables that the file's report should have. In the SQL below, ``t`` is one of those tables and ``p`` a part of it.
+"""
 
 from __future__ import annotations
 
@@ -11,82 +15,78 @@ from sheetmill.functions.sql import literal
 from sheetmill.operators.calculations import Skipped
 from sheetmill.operators.cutting import TABLE, table_heads
 from sheetmill.operators.outcomes import judge_files
-from sheetmill.plans.catalog import Catalog
-from sheetmill.plans.extraction import Extraction
+from sheetmill.plans.catalog import Catalog, Table
+from sheetmill.plans.extraction import Extraction, part_id
 from sheetmill.plans.tables import key_value
-from sheetmill.runtime import aggregate
+from sheetmill.runtime import aggregate, stack
 
 ISSUE_COLUMNS = ["file_id", "carrier_id", "kind", "sheet", "table_name", "message"]
 
 
-def _issue(kind: str, message: str, sheet: str = "sheet", table: str = "table_name") -> str:
+def issue(kind: str, message: str, sheet: str = "NULL", table: str = "NULL") -> str:
+    """SQL for one issue of a file. All arguments but the kind are SQL themselves."""
     return f"struct('{kind}' AS kind, string({sheet}) AS sheet, string({table}) AS table_name, {message} AS message)"
 
 
-def file_results(extraction: Extraction, catalog: Catalog, run_time: datetime) -> DataFrame:
-    """One result row per file, as :mod:`sheetmill.operators.outcomes` describes it, with its ``issues``."""
-    tables = _table_steps(_part_findings(extraction), extraction, catalog)
-    per_file = {
-        "steps": "sort_array(collect_list((table_ord, step))).step",
-        "issues": "array_distinct(flatten(collect_list(issues)))",
-    }
-    unreadable = extraction.sheets.where("sheet IS NULL").selectExpr("file_id", "error AS exception_text")
-    files = extraction.files.join(unreadable, "file_id", "left")
-    unrouted = _issue("unrouted", "'the file name fits no report'", "NULL", "NULL")
-    issues = f"""CASE WHEN steps IS NULL THEN array({unrouted})
-                      WHEN exception_text IS NOT NULL THEN array({_issue("unreadable", "exception_text", "NULL", "NULL")})
-                      ELSE issues END"""
-    return files.join(aggregate(tables, ["file_id"], per_file), "file_id", "left").selectExpr(
-        "* EXCEPT (issues)",
-        "steps IS NOT NULL AS recognized",
-        f"{literal(run_time)} AS finished_at",
-        f"{issues} AS issues",
-    )
+def _part_issue(kind: str, message: str) -> str:
+    return issue(kind, message, "p.sheet", "t.name")
+
+
+_PART_FINDINGS = f"""struct(
+    CASE WHEN NOT map_contains_key(_sheets, p.sheet) THEN {issue("missing_sheet", "'the sheet is missing'", "p.sheet")}
+         WHEN _sheets[p.sheet] IS NOT NULL THEN {issue("malformed_sheet", "_sheets[p.sheet]", "p.sheet")}
+         WHEN _heads[p.id] IS NULL THEN {_part_issue("missing_table", "'no table ' || p.place")}
+         WHEN _heads[p.id].rejection IS NOT NULL THEN {_part_issue("rejected_table", "_heads[p.id].rejection")}
+    END AS problem,
+    IF(_heads[p.id].rejection IS NULL, coalesce(_heads[p.id].row_count, 0), 0) AS row_count,
+    transform(coalesce(_heads[p.id].dropped_headers, array()),
+              header -> {_part_issue("dropped_column", "'blank column dropped: ' || header")}) AS warnings)"""
+
+_IS_FOUND = "size(array_compact(t.parts.problem)) <= t.expected.may_lack"
+_TABLE_FINDINGS = f"""struct(
+    t.expected.name AS name,
+    t.expected.parts[0].sheet AS sheet,
+    {_IS_FOUND} AS found,
+    IF({_IS_FOUND}, t.expected.lacking_key, NULL) AS export_error,
+    aggregate(t.parts.row_count, 0L, (total, rows) -> total + rows) AS row_count,
+    array_compact(t.parts.problem) AS problems,
+    flatten(t.parts.warnings) AS warnings)"""
+
+_TABLE_STEP = """struct(
+    IF(t.found, t.sheet, t.problems[0].sheet) AS sheet,
+    t.name AS title,
+    CASE WHEN t.export_error IS NOT NULL THEN 'export_failed'
+         WHEN t.found THEN 'loaded'
+         WHEN t.problems[0].kind IN ('missing_sheet', 'malformed_sheet') THEN 'sheet_failed'
+         ELSE 'not_found' END AS outcome,
+    IF(t.found, t.row_count, NULL) AS row_count,
+    IF(t.found, t.export_error, t.problems[0].message) AS message)"""
+
+_TABLE_ISSUES = f"""concat(
+    t.problems,
+    t.warnings,
+    IF(t.export_error IS NULL, array(), array({issue("export_error", "t.export_error", "t.sheet", "t.name")})))"""
+
+_FILE_ISSUES = f"""IF(
+    exception_text IS NULL,
+    array_distinct(flatten(transform(_tables, t -> {_TABLE_ISSUES}))),
+    array({issue("unreadable", "exception_text")}))"""
 
 
-def _part_findings(extraction: Extraction) -> DataFrame:
-    """Each file with each part that it should have: the ``problem`` that makes it unusable, and ``warnings``."""
-    heads = table_heads(extraction.parts).selectExpr(*TABLE, "row_count", "rejection", "dropped_headers")
-    parts = (
-        extraction.files.join(extraction.layouts, "report")
-        .join(extraction.sheets.selectExpr("*", "TRUE AS has_sheet"), ["file_id", "sheet"], "left")
-        .join(heads, TABLE, "left")
-    )
-    place = "IF(anchor = 'offset', concat('with its header in row ', header_row), concat('below \"', title, '\"'))"
-    problem = f"""CASE WHEN has_sheet IS NULL THEN {_issue("missing_sheet", "'the sheet is missing'", table="NULL")}
-                       WHEN error IS NOT NULL THEN {_issue("malformed_sheet", "error", table="NULL")}
-                       WHEN row_count IS NULL THEN {_issue("missing_table", f"concat('no table ', {place})")}
-                       WHEN rejection IS NOT NULL THEN {_issue("rejected_table", "rejection")} END"""
-    dropped = _issue("dropped_column", "concat('the blank column \"', header, '\" was dropped')")
-    return parts.selectExpr("*", f"{problem} AS problem", f"transform(dropped_headers, header -> {dropped}) AS warnings")
-
-
-def _table_steps(parts: DataFrame, extraction: Extraction, catalog: Catalog) -> DataFrame:
-    """Each file with each table that it should have: the ``step`` that tells its outcome, and its ``issues``."""
-    per_table = {
-        "found": "IF(bool_and(needs_all_parts), count(problem) = 0, count(problem) < count(*))",
-        "problem": "min(problem)",
-        "sheet": "min(sheet)",
-        "row_count": "sum(row_count) FILTER (WHERE problem IS NULL)",
-        "issues": "concat(collect_list(problem), flatten(collect_list(warnings)))",
-    }
-    tables = aggregate(parts.repartition("file_id"), ["file_id", "table_name", "table_ord"], per_table)
-    required = [(name, key) for name, table in catalog.tables.items() for key in table.keys if key.required]
-    errors = [
-        f"IF(found AND table_name = {literal(name)} AND {key_value(key)} IS NULL, {literal(f'no {key.name}')}, NULL)"
-        for name, key in required
-    ]
-    if required:
-        tables = tables.join(extraction.keys, "file_id", "left")
-    outcome = """CASE WHEN export_error IS NOT NULL THEN 'export_failed' WHEN found THEN 'loaded'
-                      WHEN problem.table_name IS NULL THEN 'sheet_failed' ELSE 'not_found' END"""
-    step = f"""struct(sheet, table_name AS title, {outcome} AS outcome, IF(found, row_count, NULL) AS row_count,
-                      IF(found, export_error, problem.message) AS message)"""
-    return tables.selectExpr("*", f"coalesce({', '.join([*errors, 'string(NULL)'])}) AS export_error").selectExpr(
-        "file_id",
-        "table_ord",
-        f"{step} AS step",
-        f"IF(export_error IS NULL, issues, array_append(issues, {_issue('export_error', 'export_error')})) AS issues",
+def file_results(extraction: Extraction, catalog: Catalog, run_time: datetime) -> DataFrame:
+    """One result row per file, as :mod:`sheetmill.operators.outcomes` describes it, with its ``issues``.
+
+    A step's ``row_count`` is the number of sheet rows that were cut for the table.
+    """
+    with_parts = f"t -> (t AS expected, transform(t.parts, p -> {_PART_FINDINGS}) AS parts)"
+    tables = f"transform(transform({_expected_tables(catalog)}, {with_parts}), t -> {_TABLE_FINDINGS})"
+    files = _facts(extraction).selectExpr("_file.*", "exception_text", f"{tables} AS _tables")
+    return files.selectExpr(
+        "* EXCEPT (_tables)",
+        "_tables IS NOT NULL AS recognized",
+        f"{literal(run_time)} AS finished_at",
+        f"transform(_tables, t -> {_TABLE_STEP}) AS steps",
+        f"{_FILE_ISSUES} AS issues",
     )
 
 
@@ -99,10 +99,51 @@ def file_outcomes(results: DataFrame) -> DataFrame:
 
 def issues_of(results: DataFrame, skipped: Mapping[str, Sequence[Skipped]]) -> DataFrame:
     """One row per issue. A table's skipped calculations are an issue of every file that loaded the table."""
-    notes = [
-        f"""IF(exists(steps, step -> step.title = {literal(table)} AND step.outcome = 'loaded'),
-               array({_issue("skipped_calculation", literal(f"{name}: {reason}"), "NULL", literal(table))}), array())"""
-        for table, calculations in skipped.items()
-        for name, reason in dict.fromkeys(calculations)
+    lists = ["issues"]
+    for table, calculations in skipped.items():
+        is_loaded = f"exists(steps, step -> step.title = {literal(table)} AND step.outcome = 'loaded')"
+        for calculation in dict.fromkeys(calculations):
+            finding = issue("skipped_calculation", literal(str(calculation)), table=literal(table))
+            lists.append(f"IF({is_loaded}, array({finding}), array())")
+    return results.selectExpr("file_id", "carrier_id", f"inline(concat({', '.join(lists)}))")
+
+
+def _facts(extraction: Extraction) -> DataFrame:
+    """Per file: its own columns, each sheet's error, each part's head, its keys. The catalog bounds these maps."""
+    sources = [
+        extraction.files.selectExpr("file_id", "struct(*) AS file"),
+        extraction.sheets,
+        table_heads(extraction.parts).selectExpr(*TABLE, "(row_count, rejection, dropped_headers) AS head"),
     ]
-    return results.selectExpr("file_id", "carrier_id", f"inline(concat({', '.join(['issues', *notes])}))")
+    facts = {
+        "_file": "first(file, TRUE)",
+        "exception_text": "max(IF(sheet IS NULL, error, NULL))",
+        "_sheets": "map_from_entries(collect_list((sheet, error)) FILTER (WHERE sheet IS NOT NULL))",
+        "_heads": "map_from_entries(collect_list((table_id, head)) FILTER (WHERE table_id IS NOT NULL))",
+    }
+    if extraction.keys is not None:
+        sources.append(extraction.keys)
+        facts["_keys"] = "first(_keys, TRUE)"
+    return aggregate(stack(sources), ["file_id"], facts)
+
+
+def _expected_tables(catalog: Catalog) -> str:
+    """SQL for the tables that a file's report should have; null without a report."""
+    by_report: dict[str, list[str]] = {}
+    for name, table in catalog.tables.items():
+        by_report.setdefault(table.report, []).append(_expected_table(name, table))
+    cases = (f"WHEN {literal(report)} THEN array({', '.join(tables)})" for report, tables in by_report.items())
+    return f"CASE _file.report {' '.join(cases)} END"
+
+
+def _expected_table(name: str, table: Table) -> str:
+    """A table's parts, how many of them it ``may_lack``, and a complaint if the file is ``lacking_key`` for it."""
+    parts = ", ".join(
+        f"({literal(part_id(name, number))} AS id, {literal(part.sheet)} AS sheet, {literal(part.place)} AS place)"
+        for number, part in enumerate(table.parts)
+    )
+    lacking = [f"IF({key_value(key)} IS NULL, {literal(f'no {key.name}')}, NULL)" for key in table.keys if key.required]
+    return f"""struct({literal(name)} AS name,
+                      array({parts}) AS parts,
+                      {len(table.parts) - 1 if table.join_on else 0} AS may_lack,
+                      coalesce({", ".join([*lacking, "string(NULL)"])}) AS lacking_key)"""

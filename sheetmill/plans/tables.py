@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -83,7 +84,10 @@ def _derived_rows(extraction: Extraction, catalog: Catalog, name: str, run_time:
     for item in table.borrowed:
         lender = build_table(extraction, catalog, item.table, run_time).rows
         rows = rows.join(reshaping.first_row_values(lender, ["file_id"], {item.name: item.column}), "file_id", "left")
-    return derive(rows, table.calculations, _WORKING_ORDER, run_time)
+    # A formula that is just a key's name gives that key on every row, wherever the key itself is placed.
+    keys = {key.name: key_value(key) for key in table.keys}
+    calculations = [replace(item, formula=keys.get(item.formula, item.formula)) for item in table.calculations]
+    return derive(rows, calculations, _WORKING_ORDER, run_time)
 
 
 def _part(extraction: Extraction, name: str, number: int) -> DataFrame:

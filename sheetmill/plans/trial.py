@@ -1,0 +1,64 @@
+"""Dry runs for whoever writes or maintains a catalog: what it would make of some files, without loading them."""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+
+from sheetmill.functions.sql import literal
+from sheetmill.functions.text import dash_to_null, has_content
+from sheetmill.functions.values import cell_as
+from sheetmill.operators.cleaning import clear_null_markers
+from sheetmill.operators.columns import SKIPPED_COLUMN
+from sheetmill.operators.cutting import table_cells
+from sheetmill.operators.grids import Grids
+from sheetmill.plans.catalog import Catalog
+from sheetmill.plans.extraction import cut_parts, extract_grids, part_id
+from sheetmill.plans.tables import build_table
+from sheetmill.runtime import Scratch, aggregate, materialize, settings_frame, stack
+
+
+def offered_rows(grids: Grids, catalog: Catalog, target: str, run_time: datetime) -> DataFrame:
+    """Every row that each file would offer to a keyed target, before null keys and repeated keys are dealt with.
+
+    ``file_id``, ``table_name`` and ``pos`` tell where a row comes from.
+    """
+    catalog = catalog.only([target])
+    with Scratch(grids.rows.sparkSession) as scratch:
+        extraction = extract_grids(grids, catalog, scratch)
+        tables = (
+            build_table(extraction, catalog, name, run_time).rows.selectExpr(f"{literal(name)} AS table_name", "*")
+            for name in catalog.tables_of(target)
+        )
+        return materialize(clear_null_markers(stack(tables)))
+
+
+def unreadable_values(grids: Grids, catalog: Catalog) -> DataFrame:
+    """The values that a load would lose because they do not fit their column's type, such as ``1,204`` or ``tbd``.
+
+    Per ``table_name`` and ``column_name`` with any: the ``value_count`` of cells that are neither empty nor a
+    dash, the ``unreadable_count`` among them, and an ``example`` with its ``example_file_id``.
+    """
+    columns = [
+        {"table_id": part_id(name, number), "col_pos": place, "table_name": name, "column_name": column, "type": kind}
+        for name, table in catalog.tables.items()
+        for number, part in enumerate(table.parts)
+        for place, (column, kind) in enumerate(part.columns)
+        if column != SKIPPED_COLUMN and kind != "string"
+    ]
+    schema = "table_id string, col_pos int, table_name string, column_name string, type string"
+    cells = table_cells(cut_parts(grids, catalog).where("rejection IS NULL"))
+    values = cells.join(settings_frame(grids.rows.sparkSession, columns, schema), ["table_id", "col_pos"])
+    kinds = sorted({column["type"] for column in columns})
+    is_lost = " OR ".join(["FALSE", *(f"type = {literal(kind)} AND {cell_as('cell', kind)} IS NULL" for kind in kinds)])
+    judged = values.where(has_content(dash_to_null("cell.text"))).selectExpr(
+        "*", f"IF({is_lost}, (cell.text AS text, file_id), NULL) AS lost"
+    )
+    summary = {
+        "value_count": "count(*)",
+        "unreadable_count": "count(lost)",
+        "example": "min(lost).text",
+        "example_file_id": "min(lost).file_id",
+    }
+    return aggregate(judged, ["table_name", "column_name"], summary).where("unreadable_count > 0")

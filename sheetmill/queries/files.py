@@ -9,8 +9,8 @@ from sheetmill.operators.families import upload_families
 from sheetmill.runtime import new_folder, save, spread
 from sheetmill.sources.events import decode_events
 from sheetmill.sources.objects import check_downloads, list_spreadsheets
-from sheetmill.sources.tables import read_table
-from sheetmill.sources.workbooks import decode_workbooks, errors_of, filled_cells, sheet_rows_of
+from sheetmill.sources.tables import read_settings, read_table
+from sheetmill.sources.workbooks import decode_workbooks, filled_cells, sheet_rows_of, sheets_of
 
 
 def file_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +31,7 @@ def workbook_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every filled cell of every workbook. Unreadable workbooks and malformed sheets are written as issues."""
     folder = new_folder(spark, "workbook_scan")
     decoded = save(decode_workbooks(spread(read_table(spark, data_dir, "workbooks"))), f"{folder}/decoded")
-    save(errors_of(decoded), f"{folder}/issues")
+    save(sheets_of(decoded).where("error IS NOT NULL"), f"{folder}/issues")
     return filled_cells(sheet_rows_of(decoded)).selectExpr(
         "file_id", "sheet", "row_idx", "col_idx", "cell.kind", "cell.text AS cell_text", "cell.num", "cell.ts"
     )
@@ -45,7 +45,9 @@ def normalize_file_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The configured report of each upload. Those that fit none are also written to a reject list."""
-    routed = routing.route_files(read_table(spark, data_dir, "workbooks"), read_table(spark, data_dir, "table_specs"))
+    routed = routing.route_files(
+        read_table(spark, data_dir, "workbooks"), read_settings(spark, data_dir, "table_specs")
+    )
     rejects = routed.where("NOT routed").selectExpr("file_id", "carrier_id", "object_key", "clean_name")
     save(rejects, f"{new_folder(spark, 'route_files')}/rejects")
     return routed.selectExpr("file_id", "carrier_id", "report", "routed", "sheet_count", "spec_count")

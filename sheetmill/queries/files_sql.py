@@ -60,7 +60,8 @@ WITH texts AS (
 ), offers AS (
     SELECT *, nullif(subject, '') AS in_subject, {_key_member("data_text")} AS in_data,
            {_key_member("body_text")} AS in_json,
-           CASE WHEN body_text <> '' AND NOT json_valid(body_text) AND body_text[1] <> '{{' THEN body_text END AS in_text
+           CASE WHEN body_text <> '' AND NOT json_valid(body_text) AND body_text[1] <> '{{'
+                THEN body_text END AS in_text
     FROM texts
 )
 SELECT event_id, carrier_id, coalesce(in_subject, in_data, in_json, in_text) AS object_key,

@@ -21,11 +21,17 @@ _OUTCOME = ["status", "reason", "table_count"]
 
 
 def new_warehouse(
-    spark: SparkSession, data_dir: str, job: str, catalog: Catalog | None = None, earlier_attempts: DataFrame | None = None
+    spark: SparkSession,
+    data_dir: str,
+    job: str,
+    catalog: Catalog | None = None,
+    earlier_attempts: DataFrame | None = None,
 ) -> Warehouse:
     """A warehouse for the transit catalog, or a part of it, that starts from the data folder's stored tables."""
     catalog = catalog or bundled_catalog()
-    stores = {target: read_table(spark, data_dir, name) for target, name in _STORES.items() if target in catalog.targets}
+    stores = {
+        target: read_table(spark, data_dir, name) for target, name in _STORES.items() if target in catalog.targets
+    }
     return Warehouse(spark, new_folder(spark, job), catalog, stores, earlier_attempts)
 
 
@@ -93,7 +99,9 @@ def export_rush_hour_speed(spark: SparkSession, data_dir: str) -> DataFrame:
 def hours_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each bus driver's weekday, Friday and Saturday hours add up to the monthly summary."""
     summary, details = _loaded(spark, data_dir, "hours_summary", "hours_by_day_type")
-    checked = reconcile_totals(summary, details, ["carrier_id", "work_month", "id_num", "personal_id"], "billable_hours")
+    checked = reconcile_totals(
+        summary, details, ["carrier_id", "work_month", "id_num", "personal_id"], "billable_hours"
+    )
     return checked.withColumnsRenamed({"summary_value": "summary_hours", "detail_value": "detail_hours"})
 
 

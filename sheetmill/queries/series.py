@@ -12,7 +12,7 @@ from sheetmill.operators.ordering import RowOrder
 from sheetmill.operators.upsert import LOAD_ORDER, upsert
 from sheetmill.plans.staged import DAILY_MILEAGE, LINE_SPEEDS
 from sheetmill.queries import RUN_TIME
-from sheetmill.runtime import new_folder, save, settings_frame, stack
+from sheetmill.runtime import local_frame, new_folder, save, stack
 from sheetmill.sources.tables import read_table
 
 FILE_ORDER = RowOrder(["file_id"], ["pos"])
@@ -75,7 +75,10 @@ def rolling_average(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals of missed rides and kilometres over the last seven rows of each mileage report."""
-    wanted = {"rolling_missed": measures.rolling_sum("missed_rides", 7), "rolling_km": measures.rolling_sum("total_km", 7)}
+    wanted = {
+        "rolling_missed": measures.rolling_sum("missed_rides", 7),
+        "rolling_km": measures.rolling_sum("total_km", 7),
+    }
     return FILE_ORDER.measure(read_table(spark, data_dir, "mileage_rows"), wanted).selectExpr(*_ROW, *wanted)
 
 
@@ -131,7 +134,7 @@ def derive_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     rides = read_table(spark, data_dir, "mileage_rows").selectExpr(*_ROW, "service_date", "planned_rides", "made_rides")
     rows, skipped = derive(rides, calculations, FILE_ORDER, RUN_TIME)
-    issues = settings_frame(spark, [item._asdict() for item in skipped], "name string, reason string")
+    issues = local_frame(spark, [item._asdict() for item in skipped], "name string, reason string")
     save(issues, f"{new_folder(spark, 'derive_columns')}/issues")
     return rows.drop("service_date", "planned_rides", "made_rides")
 
@@ -140,8 +143,14 @@ def mileage_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day of the merged mileage history with its month-to-date total, share, weekly mean and change."""
     store, staged = (read_table(spark, data_dir, name) for name in ("mileage_store", "mileage_rows"))
     history = upsert(store.selectExpr(*DAILY_MILEAGE.keys, "total_km"), staged, DAILY_MILEAGE.keys, DAILY_MILEAGE.mode)
-    over_all = {"rolling_km": measures.rolling_average("total_km", 7), "change_percent": measures.percent_change("total_km")}
-    in_month = {"month_to_date_km": measures.running_sum("total_km"), "month_percent": measures.percent_of_total("total_km")}
+    over_all = {
+        "rolling_km": measures.rolling_average("total_km", 7),
+        "change_percent": measures.percent_change("total_km"),
+    }
+    in_month = {
+        "month_to_date_km": measures.running_sum("total_km"),
+        "month_percent": measures.percent_of_total("total_km"),
+    }
     # The merge leaves a carrier one row per day.
     days = history.selectExpr("*", "trunc(service_date, 'month') AS month")
     days = RowOrder(["carrier_id"], ["service_date"], fitted=True).measure(days, over_all)

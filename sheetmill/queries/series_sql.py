@@ -49,7 +49,8 @@ WINDOW w AS (PARTITION BY carrier_id, line_no, direction, alternative, slot ORDE
 """
 
 ROLLING_SUM = f"""
-SELECT file_id, pos, CASE WHEN count(missed_rides) OVER w = 7 THEN sum(missed_rides) OVER w END::BIGINT AS rolling_missed,
+SELECT file_id, pos,
+       CASE WHEN count(missed_rides) OVER w = 7 THEN sum(missed_rides) OVER w END::BIGINT AS rolling_missed,
        CASE WHEN count(total_km) OVER w = 7 THEN sum(total_km) OVER w END AS rolling_km
 FROM {_MILEAGE} WINDOW w AS (PARTITION BY file_id ORDER BY pos ROWS 6 PRECEDING)
 """

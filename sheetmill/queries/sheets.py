@@ -15,7 +15,7 @@ from sheetmill.operators.grids import Grids
 from sheetmill.operators.suggestions import accuracy_by_report, suggest_reports
 from sheetmill.queries import RUN_TIME
 from sheetmill.runtime import new_folder, save
-from sheetmill.sources.tables import read_table
+from sheetmill.sources.tables import read_settings, read_table
 
 _ROW = [*TABLE, "pos"]
 _CELL = [*_ROW, "col_pos"]
@@ -27,11 +27,16 @@ def read_grids(spark: SparkSession, data_dir: str) -> Grids:
 
 
 def _layouts(spark: SparkSession, data_dir: str, condition: str = "TRUE") -> DataFrame:
-    return read_table(spark, data_dir, "table_specs").where(condition)
+    return read_settings(spark, data_dir, "table_specs").where(condition)
 
 
 def _keys(spark: SparkSession, data_dir: str, condition: str = "TRUE") -> DataFrame:
-    return keys.lookup_keys(read_grids(spark, data_dir), read_table(spark, data_dir, "key_specs").where(condition))
+    return keys.lookup_keys(read_grids(spark, data_dir), read_settings(spark, data_dir, "key_specs").where(condition))
+
+
+def _named_keys(spark: SparkSession, data_dir: str, condition: str = "TRUE") -> DataFrame:
+    specs = keys.last_spec_per_name(read_settings(spark, data_dir, "key_specs").where(condition))
+    return keys.lookup_keys(read_grids(spark, data_dir).text_only(), specs)
 
 
 def _text_tables(spark: SparkSession, data_dir: str, condition: str = "TRUE") -> DataFrame:
@@ -51,7 +56,14 @@ def _as_cells(tables: DataFrame, header: str = "header") -> DataFrame:
 def key_cell_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every configured single cell of every file, unformatted."""
     return _keys(spark, data_dir).selectExpr(
-        "file_id", "spec_id", "sheet", "key_name", "cell.kind", "cell.text AS cell_text", "nanvl(cell.num, NULL) AS num", "cell.ts"
+        "file_id",
+        "spec_id",
+        "sheet",
+        "key_name",
+        "cell.kind",
+        "cell.text AS cell_text",
+        "nanvl(cell.num, NULL) AS num",
+        "cell.ts",
     )
 
 
@@ -69,7 +81,7 @@ def key_month_start(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_key_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key values that each sheet can see, as keys accumulate through a workbook."""
-    return keys.visible_keys(read_grids(spark, data_dir).text_only(), read_table(spark, data_dir, "key_specs"))
+    return keys.visible_keys(read_grids(spark, data_dir).text_only(), read_settings(spark, data_dir, "key_specs"))
 
 
 def title_anchor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +102,10 @@ def titled_table_auto(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "titled_table_auto")
     cut = _text_tables(spark, data_dir, "anchor = 'title' AND col_count IS NULL")
     tables = save(cut.selectExpr(*_ROW, "sheet", "header", "cells", "dropped_headers"), f"{folder}/tables")
-    save(table_heads(tables).selectExpr(*TABLE, "sheet", "explode(dropped_headers) AS dropped_header"), f"{folder}/issues")
+    save(
+        table_heads(tables).selectExpr(*TABLE, "sheet", "explode(dropped_headers) AS dropped_header"),
+        f"{folder}/issues",
+    )
     return _as_cells(tables)
 
 
@@ -109,6 +124,33 @@ def offset_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return _as_cells(_offset_tables(spark, data_dir))
 
 
+def table_body_cut(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sheet rows in which each table's body starts and ends, which shows tables cut short by a gap."""
+    heads = table_heads(cut_regions(read_grids(spark, data_dir).text_only(), _layouts(spark, data_dir)))
+    return heads.selectExpr(*TABLE, "sheet", "row_idx AS first_row", "row_idx + row_count - 1 AS last_row", "row_count")
+
+
+def drop_empty_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many columns each titled table keeps, and the headers of those that it loses for being blank."""
+    heads = table_heads(_text_tables(spark, data_dir, "anchor = 'title'"))
+    return heads.selectExpr(
+        *TABLE, "size(cells) AS kept_columns", "array_join(dropped_headers, '|') AS dropped_headers"
+    )
+
+
+def exclude_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells of the absence tables without their two technical columns. A table that lacks one is rejected."""
+    tables = _offset_tables(spark, data_dir, "table_id = 'driver_absence'")
+    return _as_cells(columns.exclude_columns(tables, literal(["Run time", "Counter"])).where("rejection IS NULL"))
+
+
+def apply_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells of untitled tables under their configured names. A table with more columns than names is rejected."""
+    tables = _offset_tables(spark, data_dir, "array_size(column_names) > 0")
+    fitting = columns.reject_wider_than(tables, "size(column_names)").where("rejection IS NULL")
+    return _as_cells(columns.rename_by_position(fitting, "column_names"), "column_name")
+
+
 def missing_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The configured sheets and tables that each file lacks, written as an issues table."""
     findings = routing.missing_parts(read_grids(spark, data_dir), _layouts(spark, data_dir))
@@ -123,14 +165,14 @@ def export_routing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sheet's headline values on the first, last or all rows of that sheet's tables."""
-    attached = keys.attach_keys(_text_tables(spark, data_dir), _keys(spark, data_dir, "add_to_table"))
-    return attached.selectExpr(*_ROW, "key_name", "value", "get(cells, 0).text AS row_label")
+    rows = _text_tables(spark, data_dir).selectExpr(*_ROW, "sheet", "row_count", "get(cells, 0).text AS row_label")
+    attached = keys.attach_keys(rows, _named_keys(spark, data_dir, "add_to_table"))
+    return attached.selectExpr(*_ROW, "key_name", "value", "row_label")
 
 
 def key_reference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The formulas ``Speed`` and ``work_month``, each resolved to a key of the sheet or else to a column."""
-    resolved = keys.resolve_names(_offset_tables(spark, data_dir), _keys(spark, data_dir), ["Speed", "work_month"])
-    return resolved.selectExpr(*_ROW, "formula", "source", "value")
+    return keys.resolve_names(_offset_tables(spark, data_dir), _named_keys(spark, data_dir), ["Speed", "work_month"])
 
 
 def flatten_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,11 +211,15 @@ def auto_date_sort(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """A database-safe name for every table title and every sheet header in use."""
-    reported = read_table(spark, data_dir, "run_results").selectExpr("'table' AS kind", "explode(steps.title) AS original")
+    reported = read_table(spark, data_dir, "run_results").selectExpr(
+        "'table' AS kind", "explode(steps.title) AS original"
+    )
     configured = _layouts(spark, data_dir).selectExpr("'table'", "title")
     headers = table_heads(_offset_tables(spark, data_dir)).selectExpr("'column'", "explode(header)")
     names = reported.union(configured).union(headers).where("original IS NOT NULL").distinct()
-    return names.selectExpr("*", f"IF(kind = 'table', {table_name('original')}, {column_name('original')}) AS normalized")
+    return names.selectExpr(
+        "*", f"IF(kind = 'table', {table_name('original')}, {column_name('original')}) AS normalized"
+    )
 
 
 def profile_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,6 +227,11 @@ def profile_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.infer_column_types(table_cells(_offset_tables(spark, data_dir, typed=True)), [*TABLE, "col_pos"])
 
 
+def draft_catalog_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A proposed name and type for each column of each untitled table, as a start for a catalog entry."""
+    return profiling.draft_columns(table_cells(_offset_tables(spark, data_dir, typed=True)))
+
+
 def layout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The header layouts seen for each table, so that the unusual ones can be checked before they are mislabelled."""
     return profiling.header_layouts(_offset_tables(spark, data_dir))

@@ -95,7 +95,8 @@ WHERE out_format IN ('day', 'year')
 """
 
 KEY_MONTH_START = f"""{CUT}, labels AS (
-    SELECT *, [{strip("piece")} FOR piece IN string_split({strip("text")}, if(contains(text, '-'), '-', ' '))] AS pieces,
+    SELECT *, [{strip("piece")}
+               FOR piece IN string_split({strip("text")}, if(contains(text, '-'), '-', ' '))] AS pieces,
            list_min(pieces) AS year_piece, list_max(pieces) AS name_piece,
            coalesce(list_position({MONTH_NAMES}, name_piece),
                     list_position({[name[:3] for name in MONTH_NAMES]}, name_piece)) AS month_number
@@ -116,7 +117,8 @@ FILE_KEY_CONTEXT = f"""{CUT}, present AS (
 SELECT reader.file_id, reader.sheet, key_name, giver.sheet AS source_sheet, text AS value
 FROM key_cells JOIN present giver USING (file_id, sheet)
 JOIN present reader ON reader.file_id = giver.file_id AND reader.turn >= giver.turn
-QUALIFY row_number() OVER (PARTITION BY reader.file_id, reader.sheet, key_name ORDER BY giver.turn DESC, spec_id DESC) = 1
+QUALIFY row_number() OVER (PARTITION BY reader.file_id, reader.sheet, key_name
+                           ORDER BY giver.turn DESC, spec_id DESC) = 1
 """
 
 TITLE_ANCHOR = f"{CUT} SELECT file_id, table_id, title_row, title_col::INT AS title_col, header_row FROM titles"
@@ -131,6 +133,28 @@ TITLED_TABLE_FROM_END = f"{CUT} {_CELLS} FROM cut WHERE has_title AND col_count
 
 OFFSET_TABLE = f"{CUT} {_CELLS} FROM offsets"
 
+TABLE_BODY_CUT = f"""{CUT}
+SELECT file_id, table_id, sheet, min(row_idx) AS first_row, max(row_idx) AS last_row, count(*)::INT AS row_count
+FROM body JOIN table_specs USING (table_id) GROUP BY ALL
+"""
+
+DROP_EMPTY_COLUMNS = f"""{CUT}
+SELECT file_id, table_id, count(*) FILTER (NOT is_blank_column)::INT AS kept_columns,
+       coalesce(string_agg(header, '|' ORDER BY col) FILTER (is_blank_column AND {strip("header")} <> ''), '')
+           AS dropped_headers
+FROM region WHERE has_title AND pos = 0 GROUP BY file_id, table_id
+"""
+
+EXCLUDE_COLUMNS = f"""{CUT}, complete AS (
+    SELECT file_id FROM offsets WHERE table_id = 'driver_absence' AND header IN ('Run time', 'Counter')
+    GROUP BY file_id HAVING count(DISTINCT header) = 2
+)
+SELECT file_id, table_id, pos, (dense_rank() OVER (PARTITION BY file_id ORDER BY col) - 1)::INT AS col_pos,
+       header, value
+FROM offsets SEMI JOIN complete USING (file_id)
+WHERE table_id = 'driver_absence' AND coalesce(header, '') NOT IN ('Run time', 'Counter')
+"""
+
 MISSING_PARTS = f"""{CUT}
 SELECT DISTINCT file_id, 'error' AS level, sheet AS item, sheet FROM wanted ANTI JOIN sheet_rows USING (file_id, sheet)
 UNION ALL
@@ -156,7 +180,8 @@ FROM checked
 ATTACH_KEYS = f"""{CUT}, labelled AS (
     SELECT *, max(pos) OVER (PARTITION BY file_id, table_id) AS last_pos FROM cut WHERE col_pos = 0
 ), added AS (
-    SELECT * FROM key_cells WHERE add_to_table QUALIFY spec_id = max(spec_id) OVER (PARTITION BY file_id, sheet, key_name)
+    SELECT * FROM key_cells WHERE add_to_table
+    QUALIFY spec_id = max(spec_id) OVER (PARTITION BY file_id, sheet, key_name)
 )
 SELECT file_id, table_id, pos, key_name, added.text AS value, labelled.value AS row_label
 FROM labelled JOIN added USING (file_id, sheet)
@@ -209,6 +234,11 @@ FROM (SELECT file_id, table_id, pos, column_names, unnest(range(count(*), len(co
       FROM cut GROUP BY file_id, table_id, pos, column_names)
 """
 
+APPLY_HEADERS = f"""
+SELECT renamed.* FROM ({RENAME_BY_POSITION}) renamed JOIN table_specs USING (table_id) WHERE anchor = 'offset'
+QUALIFY max(col_pos) OVER (PARTITION BY file_id, table_id) < len(column_names)
+"""
+
 FILL_MISSING = rf"""{CUT}
 SELECT file_id, table_id, pos, col_pos,
        count(*) FILTER (regexp_full_match(value, '-?\d*\.?\d*')) OVER one_column > 0 OR is_blank_column AS is_numeric,
@@ -249,6 +279,24 @@ SELECT file_id, table_id, col_pos, count(kept) AS value_count, count(*) - count(
 FROM (SELECT *, {undashed("value")} AS kept FROM offsets) GROUP BY file_id, table_id, col_pos
 """
 
+DRAFT_CATALOG_COLUMNS = f"""{CUT}, usual AS (
+    SELECT table_id, col_pos, header FROM offsets WHERE pos = 0 AND header IS NOT NULL
+    GROUP BY table_id, col_pos, header
+    QUALIFY row_number() OVER (PARTITION BY table_id, col_pos ORDER BY count(*) DESC, header) = 1
+), tallies AS (
+    SELECT table_id, col_pos, count(DISTINCT file_id) AS file_count,
+           count(*) FILTER ({strip("value")} NOT IN ('', '-')) AS filled_count, count({cell_day("cell")}) AS dates,
+           count({cell_number("cell")}) AS numbers, bool_and({cell_number("cell")} % 1 = 0) AS all_whole
+    FROM offsets GROUP BY table_id, col_pos
+)
+SELECT table_id, col_pos, replace(replace(lower(header), ' ', '_'), '-', '_') AS column_name,
+       CASE WHEN filled_count = 0 THEN 'string' WHEN 10 * dates >= 9 * filled_count THEN 'date'
+            WHEN 10 * numbers < 9 * filled_count THEN 'string' WHEN all_whole THEN 'bigint' ELSE 'double'
+       END AS column_type,
+       file_count
+FROM tallies LEFT JOIN usual USING (table_id, col_pos)
+"""
+
 LAYOUT_DRIFT = f"""{CUT}
 SELECT table_id, signature, count(*) AS file_count, count(DISTINCT carrier_id) AS carrier_count,
        min(modified_at) AS first_seen, max(modified_at) AS last_seen,

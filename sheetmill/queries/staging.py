@@ -12,7 +12,7 @@ from sheetmill.operators.cleaning import clear_null_markers, convert_date_column
 from sheetmill.operators.profiling import estimate_cardinalities, estimate_quantiles
 from sheetmill.plans.staged import DAILY_MILEAGE, LINE_DAYS, LINE_SPEEDS, StagedLoad, audit_changes
 from sheetmill.queries.series import FILE_ORDER
-from sheetmill.runtime import concurrently, materialize, new_folder, save, spread
+from sheetmill.runtime import concurrently, materialize, new_folder, save
 from sheetmill.sinks.csv import export_csv, read_csv
 from sheetmill.sinks.database import Database, in_memory_database
 from sheetmill.sources.tables import read_table
@@ -60,9 +60,15 @@ def approx_speed_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.withColumnRenamed("value_count", "speed_count")
 
 
+def conform_to_target(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged speeds in the columns and types of the line-speed table, without those that the table lacks."""
+    store, staged = (read_table(spark, data_dir, name) for name in ("speed_store", "speed_rows"))
+    return LINE_SPEEDS.typed(staged, store, keep=["file_id", "pos"])
+
+
 def _merge_and_write(load: StagedLoad, target: DataFrame, staged: DataFrame, folder: str) -> DataFrame:
     """Write the merged target and the quarantine. Returns the target with each row's ``action``."""
-    accepted, rejected = load.check(spread(staged), target)
+    accepted, rejected = load.check(staged, target)
     merged, _ = concurrently(
         target.sparkSession,
         lambda: materialize(upsert.upsert(target, accepted, load.keys, load.mode)),

@@ -53,6 +53,8 @@ SELECT file_id, pos, {", ".join(f"if({name}_is_date, {day(name)}::VARCHAR, {name
 FROM speed_rows JOIN votes USING (file_id)
 """
 
+CONFORM_TO_TARGET = f"SELECT {_SPEED_KEY}, day_name, speed, file_id, pos FROM ({TYPED_SPEEDS})"
+
 UPSERT_OVERWRITE = f"SELECT * EXCLUDE (source_file_id) FROM ({OVERWRITTEN_SPEEDS})"
 
 _KEPT_COUNTS = [

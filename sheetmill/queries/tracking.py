@@ -17,7 +17,7 @@ _RESULT = ["result_id", "carrier_id", "file_name", "status"]
 def ledger_open(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the ledger with an open attempt added for each arrival, and return the added rows."""
     notices = materialize(decode_events(read_table(spark, data_dir, "arrival_events")).distinct())
-    arrivals = attempts.attempts_for(notices, read_table(spark, data_dir, "workbooks"))
+    arrivals = materialize(attempts.attempts_for(notices, read_table(spark, data_dir, "workbooks")))
     ledger = Ledger(spark, f"{new_folder(spark, 'ledger_open')}/ledger", read_table(spark, data_dir, "file_ledger"))
     return ledger.open(arrivals, once_per="event_id").selectExpr(
         "event_id",
@@ -44,7 +44,14 @@ def ledger_close(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: save(closing.unmatched, f"{folder}/unmatched_results"),
     )
     return ledger.selectExpr(
-        "attempt_id", *attempts.FILE_NAME, "status", "error_message", "archive_path", "ended_at", "updated_at", "closed_by"
+        "attempt_id",
+        *attempts.FILE_NAME,
+        "status",
+        "error_message",
+        "archive_path",
+        "ended_at",
+        "updated_at",
+        "closed_by",
     )
 
 
@@ -76,5 +83,7 @@ def archive_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arrival_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each uploaded or announced object got, which shows the forgotten ones."""
-    objects, events, ledger = (read_table(spark, data_dir, name) for name in ("workbooks", "arrival_events", "file_ledger"))
+    objects, events, ledger = (
+        read_table(spark, data_dir, name) for name in ("workbooks", "arrival_events", "file_ledger")
+    )
     return attempts.reconcile_arrivals(objects, decode_events(events), ledger)

@@ -25,7 +25,8 @@ SELECT *, len(extracted)::INT AS table_count,
        strftime(finished_at, 'archive/%Y%m%d/') || status || '/' || stem || strftime(finished_at, '_%Y%m%d_%H%M%S')
            || extension AS archive_path,
        CASE WHEN status = 'success'
-            THEN strftime(finished_at, '%d%m%Y/') || stem || strftime(finished_at, '_%d%m%Y') || extension END AS batch_path
+            THEN strftime(finished_at, '%d%m%Y/') || stem || strftime(finished_at, '_%d%m%Y') || extension
+       END AS batch_path
 FROM listed
 """
 

@@ -32,16 +32,17 @@ def day(text: str, time: bool = True, loose: bool = True) -> str:
     }
     if loose:
         forms |= {r"\d\d?-\d\d?-\d{4}": "%d-%m-%Y", r"\d\d?\.\d\d?\.\d\d": "%d.%m.%y"}
+    without_time = f"split_part({strip(text)}, ' ', 1)"
     branches = " ".join(
-        f"WHEN regexp_full_match({strip(text)}, '{pattern}') THEN try_strptime(split_part({strip(text)}, ' ', 1), '{form}')"
+        f"WHEN regexp_full_match({strip(text)}, '{pattern}') THEN try_strptime({without_time}, '{form}')"
         for pattern, form in forms.items()
     )
     return f"(CASE WHEN contains({text}, '0000') THEN NULL {branches} END)::DATE"
 
 
 def cell_day(cell: str, **forms: bool) -> str:
-    parsed = day(f"{cell}.text", **forms)
-    return f"CASE WHEN {cell}.text IS NULL THEN NULL WHEN {cell}.kind = 'datetime' THEN {cell}.ts::DATE ELSE {parsed} END"
+    stored, parsed = f"{cell}.ts::DATE", day(f"{cell}.text", **forms)
+    return f"CASE WHEN {cell}.text IS NULL THEN NULL WHEN {cell}.kind = 'datetime' THEN {stored} ELSE {parsed} END"
 
 
 def cell_number(cell: str) -> str:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -21,12 +22,19 @@ from sheetmill.functions.sql import quoted
 T = TypeVar("T")
 
 MAX_CONCURRENT_JOBS = 16
+MAX_SETTINGS_ROWS = 10_000
+MAX_SETTINGS_BYTES = 8 << 20
 
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Sheet rows compress very well but cost much CPU, so a small shuffle is still worth several tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # A load runs many short plans, and a stream repeats them. These keep their generated code compiled.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -60,10 +68,16 @@ def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def escape_glob(path: str) -> str:
+    """A path that Spark's readers will take literally rather than as a pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 def save(rows: DataFrame, path: str, partition_by: Sequence[str] = (), spark: SparkSession | None = None) -> DataFrame:
-    """Write rows as a new Parquet table and return that table. An existing path is an error."""
-    rows.write.partitionBy(*partition_by).parquet(path)
-    return (spark or rows.sparkSession).read.schema(rows.schema).parquet(path)
+    """Write rows as a new Parquet table, marked complete, and return that table. An existing path is an error."""
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    writer.partitionBy(*partition_by).parquet(path)
+    return (spark or rows.sparkSession).read.schema(rows.schema).parquet(escape_glob(path))
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -117,7 +131,21 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def settings_frame(spark: SparkSession, records: Sequence[Mapping[str, object]], schema: str) -> DataFrame:
-    """Configuration as a DataFrame. It goes through Arrow so that Spark knows its size when it plans joins."""
+def local_frame(spark: SparkSession, records: Sequence[Mapping[str, object]], schema: str) -> DataFrame:
+    """Records as a DataFrame. They go through Arrow, so Spark knows their size and needs no Python worker."""
     fields = StructType.fromDDL(schema)
     return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(fields)), fields)
+
+
+def settings_frame(spark: SparkSession, records: Sequence[Mapping[str, object]], schema: str) -> DataFrame:
+    """Configuration records as a DataFrame for joins, to be broadcast if their size allows."""
+    frame = local_frame(spark, records, schema)
+    return F.broadcast(frame) if len(records) <= MAX_SETTINGS_ROWS else frame
+
+
+def as_settings(table: DataFrame) -> DataFrame:
+    """A configuration table for joins, to be broadcast if its size allows. A larger one is joined by shuffle."""
+    head = table.limit(MAX_SETTINGS_ROWS + 1).toArrow()
+    if head.num_rows > MAX_SETTINGS_ROWS or head.nbytes > MAX_SETTINGS_BYTES:
+        return table
+    return F.broadcast(table.sparkSession.createDataFrame(head, table.schema))

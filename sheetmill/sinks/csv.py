@@ -9,8 +9,9 @@ from pyspark.sql.types import StructType
 
 from sheetmill.functions.sql import literal, quoted
 from sheetmill.functions.text import table_name
+from sheetmill.runtime import escape_glob
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 
 _DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
 _UNTOUCHED = {"emptyValue": "", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -37,7 +38,7 @@ def export_csv(rows: DataFrame, folder: str, title: str, per: str | None = None,
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read an export back. An empty field is null."""
-    return spark.read.schema(schema).options(multiLine=True, **_DIALECT).csv(path)
+    return spark.read.schema(schema).options(multiLine=True, **_DIALECT).csv(escape_glob(path))
 
 
 def export_with_own_headers(rows: DataFrame, path: str, per: str) -> None:

@@ -47,7 +47,9 @@ class _Profile(NamedTuple):
 class Database:
     """A database by JDBC address. ``properties`` are JDBC connection properties, such as user and password."""
 
-    def __init__(self, spark: SparkSession, url: str, properties: Mapping[str, str] | None = None, connections: int = 8):
+    def __init__(
+        self, spark: SparkSession, url: str, properties: Mapping[str, str] | None = None, connections: int = 8
+    ):
         self._spark = spark
         self._url = url
         self._properties = dict(properties or {})
@@ -68,12 +70,14 @@ class Database:
         with Scratch(self._spark) as scratch, closing(self._connect()) as connection:
             widths = _column_widths(connection, table)
             if widths:
-                rows = check_keys(rows.select(*(quoted(name) for name in rows.columns if name in widths)), keys).accepted
+                rows = check_keys(
+                    rows.select(*(quoted(name) for name in rows.columns if name in widths)), keys
+                ).accepted
             rows = scratch.save(rows)
             profile = _profile(rows)
             types = {name: self._sql_type(kind, profile.text_widths.get(name)) for name, kind in rows.dtypes}
             if widths:
-                outgrown = [name for name, width in profile.text_widths.items() if width > widths[name]]
+                outgrown = [name for name, width in profile.text_widths.items() if width > (widths[name] or width)]
                 prepare = [statement for name in outgrown for statement in _widen(table, name, types[name])]
             else:
                 prepare = [_create(table, types, f"PRIMARY KEY ({_names(keys)})")]
@@ -206,12 +210,13 @@ def _query_row(connection: Any, sql: str) -> list[str | None]:
         return [result.getString(place + 1) for place in range(result.getMetaData().getColumnCount())]
 
 
-def _column_widths(connection: Any, table: str) -> dict[str, int]:
-    """The size of each column of the table; empty if there is no such table."""
+def _column_widths(connection: Any, table: str) -> dict[str, int | None]:
+    """The table's columns, with the width of each VARCHAR among them; empty if there is no such table."""
     widths = {}
     with closing(connection.getMetaData().getColumns(None, connection.getSchema(), table, None)) as columns:
         while columns.next():
             # The name is taken as a pattern in which an underscore matches any character.
             if columns.getString("TABLE_NAME") == table:
-                widths[columns.getString("COLUMN_NAME")] = columns.getInt("COLUMN_SIZE")
+                is_varchar = columns.getString("TYPE_NAME").upper() == "VARCHAR"
+                widths[columns.getString("COLUMN_NAME")] = columns.getInt("COLUMN_SIZE") if is_varchar else None
     return widths

@@ -14,8 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from sheetmill.operators.upsert import LOAD_ORDER, Mode, conform, newest_values, with_versions, without_versions
-from sheetmill.runtime import hadoop_path, save
-from sheetmill.sources.tables import escape_glob
+from sheetmill.runtime import escape_glob, hadoop_path, save
 
 SNAPSHOT_EVERY = 16
 
@@ -81,10 +80,14 @@ class KeyedTable:
     def _parts(self, folders: list[str]) -> list[DataFrame]:
         if not folders:
             return [] if self._initial is None else [self._initial]
-        known = self._opened
-        self._opened = {name: known.get(name) or self._spark.read.parquet(f"{self.path}/{name}") for name in folders}
+        self._opened = {name: self._open(name) for name in folders}
         return list(self._opened.values())
 
+    def _open(self, name: str) -> DataFrame:
+        if name in self._opened:
+            return self._opened[name]
+        return self._spark.read.parquet(escape_glob(f"{self.path}/{name}"))
+
     def _write(self, rows: DataFrame, kind: str, folders: list[str]) -> None:
         number = int(folders[-1].partition("-")[0]) + 1 if folders else 1
         name = f"{number:010d}-{kind}-{uuid.uuid4().hex[:8]}"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sheetmill.runtime import settings_frame, stack, with_columns
+from sheetmill.runtime import local_frame, stack, with_columns
 from sheetmill.sinks.keyed_table import KeyedTable
 from sheetmill.sources.tables import SCHEMAS
 
@@ -17,7 +17,7 @@ class Ledger:
     """Attempts by ``attempt_id``. Each also names the ``event_id`` and ``file_id`` it was opened for, if known."""
 
     def __init__(self, spark: SparkSession, path: str, initial: DataFrame | None = None):
-        self._blank = settings_frame(spark, [], LEDGER_SCHEMA)
+        self._blank = local_frame(spark, [], LEDGER_SCHEMA)
         start = self._blank if initial is None else stack([self._blank, initial])
         self._table = KeyedTable(spark, path, ["attempt_id"], start)
 
@@ -36,7 +36,7 @@ class Ledger:
         return self.read().where("status = 'processing'").join(arrivals, once_per, "semi")
 
     def close(self, attempts: DataFrame, outcomes: DataFrame, on: str) -> None:
-        """Close attempts with the ``status``, ``error_message``, ``archive_path`` and ``ended_at`` of their outcomes."""
+        """Close attempts with their outcomes' ``status``, ``error_message``, ``archive_path`` and ``ended_at``."""
         entered = ["status", "error_message", "archive_path", "ended_at"]
         closings = outcomes.selectExpr(on, *entered, "ended_at AS updated_at")
         self._store(attempts.drop(*entered, "updated_at").join(closings, on))

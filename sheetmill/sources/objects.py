@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sheetmill.functions.file_names import base_name, spreadsheet_extension
 from sheetmill.functions.sql import literal
-from sheetmill.runtime import with_columns
-from sheetmill.sources.tables import escape_glob
+from sheetmill.runtime import escape_glob, with_columns
 
 INPUT_PREFIX = "input/"
 

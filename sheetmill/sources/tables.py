@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 
 from sheetmill.functions.values import nan_to_null
+from sheetmill.runtime import as_settings, escape_glob
 
 CELL = "struct<kind string, text string, num double, ts timestamp_ntz>"
 STEP = "struct<sheet string, title string, outcome string, row_count bigint, message string>"
@@ -49,7 +48,12 @@ SCHEMAS = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<data_dir>/<name>.parquet``, with NaN read as null."""
-    return _without_nan(spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet"))
+    return _without_nan(spark.read.schema(SCHEMAS[name]).parquet(f"{escape_glob(data_dir)}/{name}.parquet"))
+
+
+def read_settings(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A configuration table, ready to be joined to large ones."""
+    return as_settings(read_table(spark, data_dir, name))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:
@@ -59,11 +63,6 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     return _without_nan(reader.parquet(f"{escape_glob(data_dir)}/{{{name}.parquet}}"))
 
 
-def escape_glob(path: str) -> str:
-    """A path that Spark will take literally rather than as a pattern."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
-
-
 def _without_nan(table: DataFrame) -> DataFrame:
     columns = [f"{nan_to_null(name)} AS {name}" if kind == "double" else name for name, kind in table.dtypes]
     return table if columns == table.columns else table.selectExpr(*columns)

@@ -16,8 +16,8 @@ def decode_workbooks(objects: DataFrame, sheets: str = "NULL") -> DataFrame:
     """Decode each object's ``content`` where it lies, without a shuffle.
 
     ``sheets`` is SQL for the array of sheet names to read from an object; null reads all. The result mixes
-    sheet rows with error rows. Write it once, then take it apart with :func:`sheet_rows_of` and
-    :func:`errors_of`, so that no workbook is decoded twice.
+    sheet rows with status rows. Write it once, then take it apart with :func:`sheet_rows_of` and
+    :func:`sheets_of`, so that no workbook is decoded twice.
     """
     wanted = objects.selectExpr("file_id", "content", f"CAST({sheets} AS ARRAY<STRING>) AS sheets")
     return wanted.mapInArrow(xlsx.decode_batches, f"{SCHEMAS['sheet_rows']}, error string")
@@ -25,12 +25,12 @@ def decode_workbooks(objects: DataFrame, sheets: str = "NULL") -> DataFrame:
 
 def sheet_rows_of(decoded: DataFrame) -> DataFrame:
     """``file_id, sheet, row_idx, cells`` of the sheets that could be read."""
-    return decoded.where("error IS NULL").drop("error")
+    return decoded.where("row_idx IS NOT NULL").drop("error")
 
 
-def errors_of(decoded: DataFrame) -> DataFrame:
-    """``file_id, sheet, error`` per malformed sheet and, with a null sheet, per unreadable workbook."""
-    return decoded.where("error IS NOT NULL").selectExpr("file_id", "sheet", "error")
+def sheets_of(decoded: DataFrame) -> DataFrame:
+    """``file_id, sheet, error`` per sheet, with an error if it is malformed. A null sheet is an unreadable workbook."""
+    return decoded.where("row_idx IS NULL").selectExpr("file_id", "sheet", "error")
 
 
 def filled_cells(sheet_rows: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ import zlib
 from collections.abc import Iterable, Iterator
 from datetime import datetime, timedelta
 from decimal import Decimal
-from itertools import islice
+from itertools import chain, islice
 from typing import IO
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
@@ -64,8 +64,9 @@ def _decode(file_id: int, content: bytes | None, wanted: list[str] | None) -> It
         return
     for sheet in workbook.sheets:
         if wanted is None or sheet in wanted:
+            rows = ((file_id, sheet, index, cells, None) for index, cells in workbook.rows(sheet))
             try:
-                batches = _to_batches((file_id, sheet, index, cells, None) for index, cells in workbook.rows(sheet))
+                batches = _to_batches(chain([(file_id, sheet, None, None, None)], rows))
             except _DAMAGE as error:
                 batches = _to_batches([(file_id, sheet, None, None, f"malformed sheet: {error}")])
             yield from batches
@@ -88,6 +89,7 @@ class _Workbook:
         self._ns = root.tag.removesuffix("workbook")
         if self._ns == root.tag:
             raise ValueError("the package holds no workbook")
+        self._value, self._inline, self._run, self._text = (self._ns + tag for tag in ("v", "is", "r", "t"))
         self._parts = self._links(main_part)
         self.sheets = {
             sheet.attrib["name"]: next((value for name, value in sheet.items() if name.endswith("}id")), None)
@@ -95,46 +97,43 @@ class _Workbook:
         }
         self._from_1904 = any(item.get("date1904") in ("1", "true") for item in root.iter(f"{self._ns}workbookPr"))
         by_type = dict(self._parts.values())
-        self._shared = [_text_cell(self._joined(item)) for item in self._optional(by_type.get("sharedStrings"))]
+        self._shared = [self._string_cell(item) for item in self._optional(by_type.get("sharedStrings"))]
         self._date_styles = _date_styles(self._optional(by_type.get("styles")))
 
     def rows(self, sheet: str) -> Iterator[tuple[int, list[Cell | None]]]:
-        """The sheet's rows that hold a value; one blank row if there is none, so that the sheet exists."""
-        number, columns, is_blank = 0, {}, True
+        """The index and cells of each row of the sheet that holds a value."""
+        number = 0
         for row in _stream_rows(self._package.open(self._parts[self.sheets[sheet]][1])):
             previous, number = number, int(row.get("r", number + 1))
             if not previous < number <= MAX_ROWS:
                 raise ValueError(f"row {number} is out of place")
-            cells, column = [], -1
-            for element in row:
-                letters = element.get("r", "").rstrip("0123456789")
-                if letters and letters not in columns:
-                    columns[letters] = _column_index(letters)
-                column = columns[letters] if letters else column + 1
-                if cell := self._cell(element):
-                    cells += [None] * (column + 1 - len(cells))
-                    cells[column] = cell
-            if cells:
-                is_blank = False
+            if cells := self._cells(row):
                 yield number - 1, cells
-        if is_blank:
-            yield 0, []
-
-    def _cell(self, element: Element) -> Cell | None:
-        kind = element.get("t", "n")
-        if kind == "inlineStr":
-            return _text_cell("".join(map(self._joined, element.findall(f"{self._ns}is"))))
-        value = element.findtext(f"{self._ns}v")
-        if not value or kind == "e":
-            return None
-        if kind == "n":
-            number = float(value)
-            return (element.get("s", "0") in self._date_styles and self._serial_cell(number)) or _number_cell(number)
-        if kind == "s":
-            return self._shared[int(value)]
-        if kind == "b":
-            return "bool", str(value in ("1", "true")), None, None
-        return _datetime_cell(datetime.fromisoformat(value)) if kind == "d" else _text_cell(value)
+
+    def _cells(self, row: Element) -> list[Cell | None]:
+        cells, column = [], -1
+        for element in row:
+            place, kind, value = element.get("r"), element.get("t", "n"), element.findtext(self._value)
+            column = _COLUMNS[place.rstrip("0123456789")] if place else column + 1
+            if kind == "inlineStr":
+                cell = self._string_cell(element.find(self._inline))
+            elif not value or kind == "e":
+                continue
+            elif kind == "s":
+                cell = self._shared[int(value)]
+            elif kind == "n":
+                is_date = element.get("s", "0") in self._date_styles
+                cell = (is_date and self._serial_cell(float(value))) or _number_cell(float(value))
+            elif kind == "b":
+                cell = "bool", str(value in ("1", "true")), None, None
+            else:
+                cell = _datetime_cell(datetime.fromisoformat(value)) if kind == "d" else _text_cell(value)
+            if cell and column == len(cells):
+                cells.append(cell)
+            elif cell:
+                cells += [None] * (column + 1 - len(cells))
+                cells[column] = cell
+        return cells
 
     def _serial_cell(self, days: float) -> Cell | None:
         # The 1900 system counts a 29 February 1900 that never was.
@@ -144,9 +143,14 @@ class _Workbook:
         except (OverflowError, ValueError):
             return None
 
-    def _joined(self, item: Element) -> str:
+    def _string_cell(self, item: Element | None) -> Cell | None:
         """A string with its formatted runs joined, and without phonetic hints."""
-        return "".join(part.findtext(f"{self._ns}t", "") for part in (item, *item.findall(f"{self._ns}r")))
+        if item is None:
+            return None
+        text = item.findtext(self._text, "")
+        for run in item.findall(self._run):
+            text += run.findtext(self._text, "")
+        return _text_cell(text)
 
     def _links(self, part: str) -> dict[str, tuple[str, str]]:
         """The type and path of each part that ``part`` refers to, by link id."""
@@ -193,11 +197,17 @@ def _date_styles(styles: Element) -> set[str]:
     return {str(index) for index, style in enumerate(formats) if shows_date.get(style.get("numFmtId"))}
 
 
-def _column_index(letters: str) -> int:
-    index = sum((int(letter, 36) - 9) * 26**place for place, letter in enumerate(reversed(letters))) - 1
-    if not 0 <= index < MAX_COLUMNS:
-        raise ValueError(f"column {letters} is out of range")
-    return index
+class _ColumnIndexes(dict):
+    """Column letters to indexes from 0, each worked out once."""
+
+    def __missing__(self, letters: str) -> int:
+        index = sum((int(letter, 36) - 9) * 26**place for place, letter in enumerate(reversed(letters))) - 1
+        if not 0 <= index < MAX_COLUMNS:
+            raise ValueError(f"column {letters} is out of range")
+        return self.setdefault(letters, index)
+
+
+_COLUMNS = _ColumnIndexes()
 
 
 def _text_cell(text: str) -> Cell | None:

@@ -13,15 +13,18 @@ from sheetmill.operators.attempts import attempts_for
 from sheetmill.plans.batch import load_workbooks
 from sheetmill.plans.results import file_outcomes
 from sheetmill.plans.warehouse import Warehouse
-from sheetmill.runtime import Scratch, concurrently, spread, stack
+from sheetmill.runtime import Scratch, concurrently, local_frame, spread, stack
 from sheetmill.sinks.keyed_table import KeyedTable
 from sheetmill.sources.events import decode_events
 from sheetmill.streaming.runner import start
 
+_OUTCOME_SCHEMA = """event_id bigint, carrier_id bigint, object_key string, file_id bigint, status string,
+    reason string, table_count int, archive_path string"""
+
 
 def event_outcomes(warehouse: Warehouse) -> KeyedTable:
     """What became of each event."""
-    return warehouse.table("event_outcomes", ["event_id"])
+    return warehouse.table("event_outcomes", ["event_id"], local_frame(warehouse.spark, [], _OUTCOME_SCHEMA))
 
 
 def rejected_events(warehouse: Warehouse) -> KeyedTable:
@@ -66,7 +69,9 @@ def handle_events(events: DataFrame, objects: DataFrame, warehouse: Warehouse, r
 
 
 def _outcomes(events: DataFrame, files: DataFrame) -> DataFrame:
-    judged = events.join(files.selectExpr("file_id", "status", "reason", "table_count", "error_message"), "file_id", "left")
+    judged = events.join(
+        files.selectExpr("file_id", "status", "reason", "table_count", "error_message"), "file_id", "left"
+    )
     status = "coalesce(status, 'failed')"
     return judged.selectExpr(
         "event_id",

@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from sheetmill.operators.outcomes import judge_files
-from sheetmill.runtime import aggregate
+from sheetmill.runtime import aggregate, local_frame
 from sheetmill.sinks.keyed_table import KeyedTable
 from sheetmill.sources.events import decode_events
-from sheetmill.streaming.runner import start
+from sheetmill.streaming.runner import start, state_on_disk
 
 
 class Board(NamedTuple):
@@ -58,9 +58,13 @@ def watch_file_status(results: DataFrame, root: str, every: str | None = None) -
 
 def _keep(figures: DataFrame, keys: Sequence[str], count: str, root: str, every: str | None) -> Board:
     """Upsert updated figures. Their count only ever grows, so it serves as their version."""
-    table = KeyedTable(figures.sparkSession, f"{root}/board", keys)
+    spark = figures.sparkSession
+    table = KeyedTable(
+        spark, f"{root}/board", keys, initial=local_frame(spark, [], figures.schema.toNullable().toDDL())
+    )
 
     def handle(updated: DataFrame) -> None:
         table.upsert(updated.selectExpr("*", f"{count} AS _seen"), order=["_seen"])
 
-    return Board(start(figures, handle, f"{root}/progress", every), table)
+    with state_on_disk(spark):
+        return Board(start(figures, handle, f"{root}/progress", every), table)

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def start(stream: DataFrame, handle: Callable[[DataFrame], None], progress: str, every: str | None) -> StreamingQuery:
     """Pass each batch of new or updated rows to ``handle``, going on from where ``progress`` says it stopped.
@@ -17,3 +21,19 @@ def start(stream: DataFrame, handle: Callable[[DataFrame], None], progress: str,
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", progress).trigger(**trigger)
     return writer.foreachBatch(lambda batch, _: handle(batch)).start()
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started within keep their state in RocksDB, unless the session names a store of its own.
+
+    State that no watermark trims would outgrow the default store, which lives on the heap.
+    """
+    if spark.conf.get(_STATE_STORE_SETTING, None):
+        yield
+        return
+    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_STATE_STORE_SETTING)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from sheetmill.plans.staged import StagedLoad
-from sheetmill.runtime import concurrently, spread
+from sheetmill.runtime import concurrently
 from sheetmill.sinks.keyed_table import KeyedTable
 from sheetmill.streaming.runner import start
 
@@ -30,7 +30,7 @@ class StagedStream:
 
     def apply(self, batch: DataFrame) -> None:
         """Apply one batch. Applying it again changes nothing."""
-        accepted, rejected = self._load.check(spread(batch), self._initial)
+        accepted, rejected = self._load.check(batch, self._initial)
         concurrently(
             self._initial.sparkSession,
             lambda: self.target.upsert(accepted, mode=self._load.mode),

@@ -14,8 +14,8 @@ from sheetmill.sources.tables import SCHEMAS
 from tests.support.workbooks import sheet_records, xlsx
 
 NAN = float("nan")
-ODD_TEXTS = ["-", " - ", "-\xa0", "--", "–", " ", "\t", " ", ".", "7d", "1,204", "x\n", 'a "b", c', "a\r\nb", "\\"]
-ODD_TEXTS += ["Sick *", "* ", "- *", "a**", "שלום", "é", "𝔘", "￮", "${x}", "it's", "5\n", "٣", "1e3", "+4", "5."]
+ODD_TEXTS = ["-", " - ", "-\xa0", "--", "–", " ", "\t", "\u2003", ".", "7d", "1,204", "x\n", 'a "b", c', "a\r\nb", "\\"]
+ODD_TEXTS += ["Sick *", "* ", "- *", "a**", "שלום", "é", "𝔘", "\uffee", "${x}", "it's", "5\n", "٣", "1e3", "+4", "5."]
 NUMBER_TEXTS = ["7", "007", " 12.5\xa0", "-3", "0", "2.0", "15", "1", "2", "99999999999"]
 DATE_TEXTS = ["01/03/2024", "02/03/2024", " 03/03/2024\t", "4/3/2024", "5.3.24", "5.3.70", "6.3.2024", "07-03-2024"]
 DATE_TEXTS += ["2024-3-8", "2024-03-09 10:11:12", "10/03/2024 1:2:3", "11-03-2024 01:02:03", "12.3.24 01:02:03"]
@@ -23,7 +23,17 @@ DATE_TEXTS += ["31/02/2024", "29/02/2024", "01/03/2024 25:00:00", "01/03/0000",
 MONTH_TEXTS = ["2024-מרץ", "ינו-2024", " 2024 - פברואר", "2024 ינואר", "2024  ינואר", "24-ינו", "2024\xa0ינו", "Q1"]
 MONTHS = ["ינו", "פבר", "ינואר", " ינו", "מרץ", "-", " ", None]
 CARRIERS = [1, 1, 1, 2, 3]
-NAME_ENDINGS = ["", "", "_20240301_081500", " 13.7", "01-03-2024 08-15-00", " 1-3-2024 8:15:00", "01-03-20240", "-2", "_"]
+NAME_ENDINGS = [
+    "",
+    "",
+    "_20240301_081500",
+    " 13.7",
+    "01-03-2024 08-15-00",
+    " 1-3-2024 8:15:00",
+    "01-03-20240",
+    "-2",
+    "_",
+]
 NAME_ENDINGS += ["01-03-2024-7", " חודש מאי", "\xa0מרץ 2024", " ינואר פברואר x", "7"]
 
 
@@ -44,10 +54,14 @@ class Maker(random.Random):
         return self.pick(self.randrange(50), self.randrange(500) / 8, 0, -2, self.choice(NUMBER_TEXTS))
 
     def date_value(self):
-        return self.pick(self.choice(DATE_TEXTS), self.choice(DATE_TEXTS[:10]), datetime(2024, 3, self.randint(1, 9), 8))
+        return self.pick(
+            self.choice(DATE_TEXTS), self.choice(DATE_TEXTS[:10]), datetime(2024, 3, self.randint(1, 9), 8)
+        )
 
     def spoiled(self, value):
-        odd = self.pick(None, None, None, True, 0.5, 3e9, self.choice(ODD_TEXTS), self.choice(ODD_TEXTS), self.date_value())
+        odd = self.pick(
+            None, None, None, True, 0.5, 3e9, self.choice(ODD_TEXTS), self.choice(ODD_TEXTS), self.date_value()
+        )
         return odd if self.random() < 0.15 else value
 
     def block(self, sheet, row, header, first, title=None, col=None, rows=6):
@@ -99,23 +113,36 @@ class Maker(random.Random):
         elif name == "Agreed speed":
             self.block(sheet("Network", ((3, 1), 18)), 9, ["Date", "Speed"], lambda: [self.date_value()])
             header = ["Date", "Day", "Line", "Way", "Route", "Slot", "Speed"]
-            self.block(sheet("By line"), 5, header, lambda: [*dated(), self.pick(7, "007"), self.pick(1, "2", 3), "#", "am"])
+            self.block(
+                sheet("By line"), 5, header, lambda: [*dated(), self.pick(7, "007"), self.pick(1, "2", 3), "#", "am"]
+            )
         elif name == "Working hours":
             for title in ("Summary", "Weekdays", "Fridays", "Saturdays"):
                 hours = sheet(title, ((1, 9), self.pick(self.choice(MONTH_TEXTS), self.date_value(), "2024-מרץ")))
-                self.block(hours, 15, list("abcdefghij"), lambda: [self.pick(1, "1", "01", 2), 9, "Ada", "North", self.pick(1, 2)])
+                self.block(
+                    hours,
+                    15,
+                    list("abcdefghij"),
+                    lambda: [self.pick(1, "1", "01", 2), 9, "Ada", "North", self.pick(1, 2)],
+                )
         elif name == "Driver absence":
             header = ["Date", "Id", *"abcdefghijklmnopq"]
             header.insert(self.randint(12, 19), "Run time")
             header.insert(self.randint(12, 20), self.pick(*["Counter"] * 8, "Run time"))
             texts = ["Ada", "Lee", "-", " ", "Sick *", "Sick\xa0*", "- *", "*", "Off**"]
-            self.block(sheet("Drivers"), 6, header, lambda: [self.date_value(), self.randrange(3), *self.choices(texts, k=10)])
+            self.block(
+                sheet("Drivers"), 6, header, lambda: [self.date_value(), self.randrange(3), *self.choices(texts, k=10)]
+            )
         else:
             validations, distance, energy = sheet("Validations"), sheet("Distance"), sheet("Energy")
-            self.block(validations, 5, ["חודש", "Now", self.pick("Cumulative change", "Other")], month, rows=self.randint(1, 5))
+            self.block(
+                validations, 5, ["חודש", "Now", self.pick("Cumulative change", "Other")], month, rows=self.randint(1, 5)
+            )
             years = [2024, 2024, "2023", 24, None]
             header = ["Year", "חודש", *"abcde"]
-            self.block(validations, 22, header, lambda: [self.choice(years), *month()], "2. Validations 2024 by type:", rows=3)
+            self.block(
+                validations, 22, header, lambda: [self.choice(years), *month()], "2. Validations 2024 by type:", rows=3
+            )
             distance[1, 7] = self.pick(2022, "2021", 20.5, self.date_value(), None)
             captions = [None, "Service distance", "Depot distance 2024", "Depot 1999share"]
             for number, caption in enumerate(captions):
@@ -167,7 +194,9 @@ def _grids(make):
     for file_id in range(1, 130):
         report = make.choice(REPORTS)
         label = make.pick(*[report] * 20, None, "Unknown report")
-        files.append({"file_id": file_id, "carrier_id": make.choice(CARRIERS), "report": label, "modified_at": make.moment()})
+        files.append(
+            {"file_id": file_id, "carrier_id": make.choice(CARRIERS), "report": label, "modified_at": make.moment()}
+        )
         for record in sheet_records(file_id, make.report(report) if make.random() < 0.95 else {}):
             for found in filter(None, record["cells"]):
                 found["text"] = make.maybe(found["text"], 0.995)
@@ -179,16 +208,26 @@ def _grids(make):
 def _table_specs():
     def spec(table_id, report, sheet, anchor, title="Untitled", **options):
         defaults = {"from_end": False, "to_database": True, "keep_existing": False, "primary_keys": ["key"]}
-        return {"table_id": table_id, "report": REPORTS[report], "sheet": sheet, "anchor": anchor, "title": title} | defaults | options
+        return {
+            "table_id": table_id,
+            "report": REPORTS[report],
+            "sheet": sheet,
+            "anchor": anchor,
+            "title": title,
+        } | defaults | options
 
     return [
         spec("daily_mileage", 0, "Mileage", "title", "Daily mileage", keep_existing=True, target_name="store"),
-        spec("auto_from_end", 0, "Exceptions", "title", "Daily exceptions", from_end=True, column_names=["a", None, "c"]),
+        spec(
+            "auto_from_end", 0, "Exceptions", "title", "Daily exceptions", from_end=True, column_names=["a", None, "c"]
+        ),
         spec("planned", 0, "Mileage", "title", "Planned trips", col_count=4, header_row=2, primary_keys=[]),
         spec("made", 0, "Mileage", "title", "Trips made", col_count=40, to_database=False, target_name="unused"),
         spec("no_width", 0, "Mileage", "title", "Trips made", col_count=0),
         spec("negative_width", 0, "Mileage", "title", "Trips made", col_count=-2, from_end=True),
-        spec("fine_totals", 0, "Fines", "title", "Fine totals", col_count=4, from_end=True, column_names=list("uvwxyz")),
+        spec(
+            "fine_totals", 0, "Fines", "title", "Fine totals", col_count=4, from_end=True, column_names=list("uvwxyz")
+        ),
         spec("fines_by_area", 0, "Fines", "offset", "!!", header_row=14, col_count=2, target_name=""),
         spec("tasks_today", 1, "Sheet1", "offset", "Task – Status", header_row=6, column_names=[]),
         spec("tasks_tomorrow", 2, "Sheet1", "offset", "2024 km", header_row=6, column_names=list("abcdefgh")),
@@ -255,7 +294,17 @@ def _speeds(make):
         odd = [None, None, "", "nan", *ODD_TEXTS, *DATE_TEXTS]
         return {name: value if make.random() < tidiness else make.choice(odd) for name, value in tidy.items()}
 
-    keys = {(make.choice(CARRIERS), make.day(), make.pick("7", "7", "𝔘"), make.pick("הלוך", "חזור"), "#", make.pick("am", "￮", "𝔘")) for _ in range(500)}
+    keys = {
+        (
+            make.choice(CARRIERS),
+            make.day(),
+            make.pick("7", "7", "𝔘"),
+            make.pick("הלוך", "חזור"),
+            "#",
+            make.pick("am", "\uffee", "𝔘"),
+        )
+        for _ in range(500)
+    }
     names = ["carrier_id", "service_date", "line_no", "direction", "alternative", "slot"]
     store = [
         dict(zip(names, key), day_name=make.pick("Fri", "-", None), review_note=make.maybe("seen", 0.3))
@@ -271,13 +320,20 @@ def _mileage(make):
             return make.randrange(1, 90) if make.random() < tidiness else make.pick(None, 0, -5, *odd)
 
         counts = {name: measure() for name in ("planned_rides", "made_rides", "missed_rides")}
-        figures = {name: measure(NAN, 0.5) for name in ("missed_rate", "total_km", "made_km_to_date", "extra_km_to_date")}
+        figures = {
+            name: measure(NAN, 0.5) for name in ("missed_rate", "total_km", "made_km_to_date", "extra_km_to_date")
+        }
         day_name = make.pick("Fri", "Sat", " Fri", "", "\xa0", " - ", None)
         return {"service_date": make.maybe(make.day(), 0.95), "day_name": day_name} | counts | figures
 
     days = sorted({(make.pick(*CARRIERS, 9), make.day() - timedelta(days=make.pick(0, 0, 40))) for _ in range(60)})
     store = [
-        row(0.7) | {"carrier_id": carrier, "service_date": day, "extra_rides": make.maybe(3), "audit_rate_to_date": make.pick(0.5, NAN)}
+        row(0.7) | {
+            "carrier_id": carrier,
+            "service_date": day,
+            "extra_rides": make.maybe(3),
+            "audit_rate_to_date": make.pick(0.5, NAN),
+        }
         for carrier, day in days
     ]
     return _staged(make, row), store
@@ -289,8 +345,25 @@ def _events(make, workbooks):
         target = make.choice(workbooks)
         key = make.pick(*[target["object_key"]] * 8, "input/absent.xlsx", "input/")
         documents = [json.dumps({"a": {"key": "inner"}, "key": key})] * 5
-        documents += ['{"key": ""}', '{"key": 5}', '{"key": null}', '{"key": {"key": "x"}}', '{"KEY": "x"}', "{'key': 'x'}"]
-        documents += ['{"key": "x"} y', '{"key": "x"', '[{"key": "x"}]', '"x"', "12", "null", "2024 x.xlsx", "true x", '1,"a":2']
+        documents += [
+            '{"key": ""}',
+            '{"key": 5}',
+            '{"key": null}',
+            '{"key": {"key": "x"}}',
+            '{"KEY": "x"}',
+            "{'key': 'x'}",
+        ]
+        documents += [
+            '{"key": "x"} y',
+            '{"key": "x"',
+            '[{"key": "x"}]',
+            '"x"',
+            "12",
+            "null",
+            "2024 x.xlsx",
+            "true x",
+            '1,"a":2',
+        ]
         data = base64.b64encode(make.pick(make.choice(documents).encode(), b'{"key": "\xff"}')).decode()
         record = {
             "event_id": event_id,
@@ -332,7 +405,9 @@ def _results(make, workbooks):
         outcome = make.pick("loaded", "loaded", "not_found", "sheet_failed", "export_failed", None)
         titles = ["Fines", "2024 km", "!!", "", "Real-Time Status – A", "_a__b_", "Côte", "שעות (חודשי)", None]
         values = {"sheet": make.maybe("S"), "title": make.choice(titles), "outcome": outcome}
-        return make.maybe(values | {"row_count": make.maybe(make.randrange(9)), "message": make.maybe("it's bad")}, 0.97)
+        return make.maybe(
+            values | {"row_count": make.maybe(make.randrange(9)), "message": make.maybe("it's bad")}, 0.97
+        )
 
     records = []
     for result_id in make.sample(range(1, 900), 260):

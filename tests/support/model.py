@@ -24,7 +24,11 @@ from tests.support.workbooks import text_of
 
 RUN_TIME = datetime(2024, 6, 15, 6)
 MONTHS = "ינואר פברואר מרץ אפריל מאי יוני יולי אוגוסט ספטמבר אוקטובר נובמבר דצמבר".split()
-BLANK_TEXTS = {"", "#N/A N/A", *"#N/A #NA -1.#IND -1.#QNAN -NaN -nan 1.#IND 1.#QNAN <NA> N/A NA NULL NaN None n/a nan null".split()}
+BLANK_TEXTS = {
+    "",
+    "#N/A N/A",
+    *"#N/A #NA -1.#IND -1.#QNAN -NaN -nan 1.#IND 1.#QNAN <NA> N/A NA NULL NaN None n/a nan null".split(),
+}
 HEADLINES = {
     "planned_rides": (19, 1),
     "planned_km": (19, 4),
@@ -80,9 +84,14 @@ def read_xlsx(content):
 
     shared = [text(item, "t") for item in elements("xl/sharedStrings.xml", "si")]
     formats = [style.getAttribute("numFmtId") for style in elements("xl/styles.xml", "cellXfs")[0].childNodes]
-    codes = {item.getAttribute("numFmtId"): item.getAttribute("formatCode") for item in elements("xl/styles.xml", "numFmt")}
+    codes = {
+        item.getAttribute("numFmtId"): item.getAttribute("formatCode") for item in elements("xl/styles.xml", "numFmt")
+    }
     from_1904 = any(item.getAttribute("date1904") == "1" for item in elements("xl/workbook.xml", "workbookPr"))
-    links = {link.getAttribute("Id"): link.getAttribute("Target") for link in elements("xl/_rels/workbook.xml.rels", "Relationship")}
+    links = {
+        link.getAttribute("Id"): link.getAttribute("Target").removeprefix("/xl/")
+        for link in elements("xl/_rels/workbook.xml.rels", "Relationship")
+    }
 
     def value(cell):
         kind, stored = cell.getAttribute("t"), text(cell, "v")
@@ -194,6 +203,12 @@ def below_title(sheet, title, last=None):
     return [list(values) for values in zip(*(column for column in zip(*body) if any(v is not None for v in column)))]
 
 
+def fixed_below_title(sheet, title, width):
+    """The body of a table of known width, with its blank columns."""
+    row, col = min((at for at, value in sheet.items() if stripped(value) == title), default=(None, None))
+    return [] if row is None else _body(sheet, row + 1, range(col, col + width))
+
+
 def no_wider(cut, width):
     return cut.rows if len(cut.header) <= width else []
 
@@ -202,7 +217,9 @@ def named(rows, columns):
     """Rows as dicts. ``columns`` is like ``"day:d name count:i km:f"``."""
     readers = {"": as_string, "d": as_date, "i": as_whole, "y": lambda value: as_whole(value, 32), "f": as_double}
     specs = [column.partition(":") for column in columns.split()]
-    return [{name: readers[kind](value) for (name, _, kind), value in zip(specs, row + [None] * len(specs))} for row in rows]
+    return [
+        {name: readers[kind](value) for (name, _, kind), value in zip(specs, row + [None] * len(specs))} for row in rows
+    ]
 
 
 def date_order(rows):
@@ -221,12 +238,20 @@ def _fines_and_mileage(sheets):
            dispatch_rate:f extra_rides:i total_km:f""",
     )
     for day in days:
-        day.update({f"{name}_to_date": as_double(mileage.get(at)) if day is days[-1] else None for name, at in HEADLINES.items()})
+        day.update(
+            {
+                f"{name}_to_date": as_double(mileage.get(at)) if day is days[-1] else None
+                for name, at in HEADLINES.items()
+            }
+        )
         parts = day["made_km_to_date"], day["extra_km_to_date"]
         day["total_km_to_date"] = None if None in parts else sum(parts)
     yield "daily_mileage", days
-    counters = "late_11_20:i early_2_10:i missed_next_trip:i late_20_59:i early_over_10:i missed:i arrival_only:i total_missed:i"
-    yield "daily_exceptions", named(below_title(sheets["Exceptions"], "Daily exceptions"), f"service_date:d day_name {counters}")
+    counters = """late_11_20:i early_2_10:i missed_next_trip:i late_20_59:i early_over_10:i missed:i arrival_only:i
+        total_missed:i"""
+    yield "daily_exceptions", named(
+        below_title(sheets["Exceptions"], "Daily exceptions"), f"service_date:d day_name {counters}"
+    )
     report_date = as_date(mileage.get((3, 2)))
     totals = named(below_title(fines, "Fine totals", last=4), "missed_fines:f late_fines:f early_fines:f total_fines:f")
     yield "fine_totals", [row | {"report_date": report_date} for row in totals]
@@ -244,7 +269,9 @@ def task_rows(sheets, tomorrow):
     counts = "task_count:i open_count:i canceled_count:i missed_count:i"
     rows = named(cut, f"zone_name {counts} missed_share:f garage_missed_count:i garage_missed_share:f")
     for row, cells in zip(rows, cut if tomorrow else []):
-        row.update({name: value or 0 for name, value in row.items()}, zone_name="" if cells[0] is None else row["zone_name"])
+        row.update(
+            {name: value or 0 for name, value in row.items()}, zone_name="" if cells[0] is None else row["zone_name"]
+        )
     return rows
 
 
@@ -253,7 +280,9 @@ def _task_status(sheets, tomorrow):
     added = {"service_date": day and day + timedelta(days=tomorrow), "last_updated": RUN_TIME}
     rows = task_rows(sheets, tomorrow)
     for row in rows:
-        row.update(added, open_share=row["open_count"] / row["task_count"] if row["open_count"] and row["task_count"] else 0)
+        row.update(
+            added, open_share=row["open_count"] / row["task_count"] if row["open_count"] and row["task_count"] else 0
+        )
     yield "task_status", rows
 
 
@@ -272,9 +301,13 @@ def _agreed_speed(sheets):
     days, speeds = named(cut, "service_date:d speed:f"), []
     for place in date_order(cut) or range(len(cut)):
         speeds += [days[place]["speed"]] * (days[place]["speed"] is not None)
-        days[place].update(average_to_date=math.fsum(speeds) / len(speeds) if speeds else None, last_updated=RUN_TIME.date())
+        days[place].update(
+            average_to_date=math.fsum(speeds) / len(speeds) if speeds else None, last_updated=RUN_TIME.date()
+        )
     yield "agreed_speed", days
-    lines = named(no_wider(at_row(sheets["By line"], 5), 7), "service_date:d day_name line_no direction alternative slot speed:f")
+    lines = named(
+        no_wider(at_row(sheets["By line"], 5), 7), "service_date:d day_name line_no direction alternative slot speed:f"
+    )
     yield "line_speed", [row | {"direction": {"1": "הלוך", "2": "חזור"}.get(row["direction"])} for row in lines]
 
 
@@ -297,8 +330,9 @@ def _driver_absence(sheets):
         for row in rows:
             row[11] = row[11][:-1].rstrip() if row[11] and row[11].endswith("*") else row[11]
             row.append(None if None in row[3:5] else " ".join(row[3:5]))
-        columns = """service_date:d id_num personal_id first_name last_name sector_type sector zone_id zone_name driver_type
-            status_type status absence_type working_today remark assigned uncovered hours_limited significant full_name"""
+        columns = """service_date:d id_num personal_id first_name last_name sector_type sector zone_id zone_name
+            driver_type status_type status absence_type working_today remark assigned uncovered hours_limited
+            significant full_name"""
         yield "driver_absence", [row | {"last_updated": RUN_TIME.date()} for row in named(rows, columns)]
 
 
@@ -322,9 +356,21 @@ def _inputs_and_outputs(sheets):
     yield "validations", validations
     blocks = [
         (at_row(distance, 6), 1000, {"planned_km": 1, "actual_km": 3, "km_diff": 5}),
-        (below_phrase(distance, "Service distance"), 1000, {"service_planned_km": 1, "service_actual_km": 3, "service_diff": 5}),
-        (below_phrase(distance, "Depot distance"), 1000, {"depot_planned_km": 1, "depot_actual_km": 3, "depot_diff": 5}),
-        (below_phrase(distance, "Depot share"), 1, {"depot_share_planned": 1, "depot_share_actual": 3, "depot_share_diff": 5}),
+        (
+            below_phrase(distance, "Service distance"),
+            1000,
+            {"service_planned_km": 1, "service_actual_km": 3, "service_diff": 5},
+        ),
+        (
+            below_phrase(distance, "Depot distance"),
+            1000,
+            {"depot_planned_km": 1, "depot_actual_km": 3, "depot_diff": 5},
+        ),
+        (
+            below_phrase(distance, "Depot share"),
+            1,
+            {"depot_share_planned": 1, "depot_share_actual": 3, "depot_share_diff": 5},
+        ),
         (at_row(energy, 7), 1, {"electric_km": 1, "charge_capacity": 3, "ev_count": 5}),
         (below_phrase(energy, "Diesel use"), 1, {"fuel": 1, "fuel_total": 4}),
     ]
@@ -338,7 +384,9 @@ def _inputs_and_outputs(sheets):
         day = as_date(distance.get((1, 7)))
         year = day.year if day else as_whole(distance.get((1, 7)), 32)
     in_order = sorted(months, key=lambda text: text or "")
-    yield "distance_energy", [months[text] | {"report_year": year, "month_name": full_month(as_string(text))} for text in in_order]
+    yield "distance_energy", [
+        months[text] | {"report_year": year, "month_name": full_month(as_string(text))} for text in in_order
+    ]
 
 
 READERS = dict(
@@ -371,11 +419,20 @@ class File:
         found = [(target, rows) for target, rows in READERS[report](self.sheets) if rows] if self.report else []
         self.tables = [(target, rows) for target, rows in found if target != "fine_totals" or rows[0]["report_date"]]
         self.table_count = len(found)
-        reasons = {"unrouted": not self.report, "unreadable": sheets is None, "export_error": self.tables != found, "no_tables": not found}
+        reasons = {
+            "unrouted": not self.report,
+            "unreadable": sheets is None,
+            "export_error": self.tables != found,
+            "no_tables": not found,
+        }
         self.reason = next((reason for reason, applies in reasons.items() if applies), None)
 
     def outcome(self):
-        return {"status": "failed" if self.reason else "success", "reason": self.reason, "table_count": self.table_count}
+        return {
+            "status": "failed" if self.reason else "success",
+            "reason": self.reason,
+            "table_count": self.table_count,
+        }
 
 
 @cache

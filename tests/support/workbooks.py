@@ -7,11 +7,12 @@ from decimal import Decimal
 from xml.sax.saxutils import escape, quoteattr
 
 from sheetmill.operators.grids import Grids
-from sheetmill.runtime import settings_frame
+from sheetmill.runtime import local_frame
 from sheetmill.sources.tables import SCHEMAS
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+PACKAGE_LINKS = "http://schemas.openxmlformats.org/package/2006/relationships"
 STYLES = '<cellXfs><xf numFmtId="0"/><xf numFmtId="22"/></cellXfs>'
 UPLOADED = datetime(2024, 3, 1)
 
@@ -20,15 +21,22 @@ def package(sheet_xml, shared="", styles=STYLES, properties=""):
     """xlsx bytes from the raw XML inside each sheet's ``sheetData``."""
 
     def links(*targets):
-        items = (f'<Relationship Id="r{n}" Type="{LINKS}/{kind}" Target="{to}"/>' for n, (kind, to) in enumerate(targets))
-        return f'<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">{"".join(items)}</Relationships>'
+        items = (
+            f'<Relationship Id="r{n}" Type="{LINKS}/{kind}" Target="{to}"/>' for n, (kind, to) in enumerate(targets)
+        )
+        return f'<Relationships xmlns="{PACKAGE_LINKS}">{"".join(items)}</Relationships>'
 
-    names = "".join(f'<sheet name={quoteattr(name)} sheetId="{n + 1}" r:id="r{n}"/>' for n, name in enumerate(sheet_xml))
+    names = "".join(
+        f'<sheet name={quoteattr(name)} sheetId="{n + 1}" r:id="r{n}"/>' for n, name in enumerate(sheet_xml)
+    )
     sheets = [("worksheet", f"worksheets/s{n}.xml") for n in range(len(sheet_xml))]
+    contents = f"{properties}<sheets>{names}</sheets>"
     parts = {
         "_rels/.rels": links(("officeDocument", "xl/workbook.xml")),
-        "xl/workbook.xml": f'<workbook xmlns="{MAIN}" xmlns:r="{LINKS}">{properties}<sheets>{names}</sheets></workbook>',
-        "xl/_rels/workbook.xml.rels": links(*sheets, ("styles", "styles.xml"), ("sharedStrings", "/xl/sharedStrings.xml")),
+        "xl/workbook.xml": f'<workbook xmlns="{MAIN}" xmlns:r="{LINKS}">{contents}</workbook>',
+        "xl/_rels/workbook.xml.rels": links(
+            *sheets, ("styles", "styles.xml"), ("sharedStrings", "/xl/sharedStrings.xml")
+        ),
         "xl/styles.xml": f'<styleSheet xmlns="{MAIN}">{styles}</styleSheet>',
         "xl/sharedStrings.xml": f'<sst xmlns="{MAIN}">{shared}</sst>',
     }
@@ -96,12 +104,14 @@ def sheet_records(file_id, sheets):
 
 def table(spark, name, records):
     """Records as a frame with the schema of one of the input tables; what a record leaves out is null."""
-    return settings_frame(spark, records, SCHEMAS[name])
+    return local_frame(spark, records, SCHEMAS[name])
 
 
 def grids(spark, *workbooks):
     """Grids of the report ``R``, with file ids from 1."""
-    files = [{"file_id": n, "carrier_id": 1, "report": "R", "modified_at": UPLOADED} for n in range(1, len(workbooks) + 1)]
+    files = [
+        {"file_id": n, "carrier_id": 1, "report": "R", "modified_at": UPLOADED} for n in range(1, len(workbooks) + 1)
+    ]
     rows = [record for n, sheets in enumerate(workbooks, 1) for record in sheet_records(n, sheets)]
     return Grids(table(spark, "grid_files", files), table(spark, "sheet_rows", rows))
 

@@ -6,13 +6,28 @@ from os.path import splitext
 
 import pytest
 
-from sheetmill.queries import files, reports, streams, tracking
+from sheetmill.plans.warehouse import Warehouse
+from sheetmill.queries import files, reports, streams, tracking, trials
 from sheetmill.queries.tracking_sql import DATED_NOTICES
 from tests.support import model
 from tests.support.compare import assert_same_rows, run_sql, tuples_of
 from tests.support.workbooks import cell
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """Checks all twelve targets of the warehouse that the job under test creates."""
+    warehouses, create = [], Warehouse.__init__
+    monkeypatch.setattr(Warehouse, "__init__", lambda self, *rest: warehouses.append(self) or create(self, *rest))
+
+    def check(loaded_files, data_dir=None):
+        (warehouse,) = warehouses
+        for target in model.KEYS:
+            assert_same_rows(warehouse.targets[target].read(), model.target_rows(loaded_files, target, data_dir))
+
+    return check
+
+
 def test_workbook_scan(spark, data_dir):
     expected = [
         dict(zip(["kind", "cell_text", "num", "ts"], cell(value).values()))
@@ -25,13 +40,13 @@ def test_workbook_scan(spark, data_dir):
 
 
 @pytest.mark.parametrize("target", model.KEYS)
-def test_load(spark, data_dir, target):
-    assert model.offers(model.input_files(data_dir), target)
-    expected = model.target_rows(model.input_files(data_dir), target, data_dir)
-    assert_same_rows(getattr(reports, f"load_{target}")(spark, data_dir), expected)
+def test_load(spark, messy_dir, target):
+    assert model.offers(model.input_files(messy_dir), target)
+    expected = model.target_rows(model.input_files(messy_dir), target, messy_dir)
+    assert_same_rows(getattr(reports, f"load_{target}")(spark, messy_dir), expected)
 
 
-def test_ingest_reports(spark, data_dir):
+def test_ingest_reports(spark, data_dir, written):
     expected = [
         {"file_id": file.id, "carrier_id": file.carrier, "report": file.report}
         | file.outcome()
@@ -39,6 +54,7 @@ def test_ingest_reports(spark, data_dir):
         for file in model.input_files(data_dir)
     ]
     assert_same_rows(reports.ingest_reports(spark, data_dir), expected)
+    written(model.input_files(data_dir), data_dir)
 
 
 def test_export_rush_hour_speed(spark, data_dir):
@@ -56,7 +72,9 @@ def test_merge_partner_reports(spark, data_dir):
     for file, day in product(model.input_files(data_dir), ("today", "tomorrow")):
         if file.report == f"Task status {day}" and file.tables:
             rows = model.task_rows(file.sheets, day == "tomorrow")
-            newest[file.carrier, day] = [(row.pop("zone_name"), {f"{name}_{day}": row[name] for name in row}) for row in rows]
+            newest[file.carrier, day] = [
+                (row.pop("zone_name"), {f"{name}_{day}": row[name] for name in row}) for row in rows
+            ]
     expected = []
     for carrier in {carrier for carrier, day in newest if (carrier, "today") in newest and day == "tomorrow"}:
         sides = newest[carrier, "today"], newest[carrier, "tomorrow"]
@@ -87,7 +105,7 @@ def test_hours_reconciliation(spark, data_dir):
     assert_same_rows(result, [dict(zip(result.columns, row)) for row in expected])
 
 
-def test_rebuild_from_grids(spark, data_dir):
+def test_rebuild_from_grids(spark, data_dir, written):
     expected = []
     for target in model.KEYS:
         offers = model.offers(model.grid_files(data_dir), target)
@@ -104,12 +122,30 @@ def test_rebuild_from_grids(spark, data_dir):
                 }
             )
     assert_same_rows(reports.rebuild_from_grids(spark, data_dir), expected)
+    written(model.grid_files(data_dir))
 
 
-def test_resume_unfinished_files(spark, data_dir):
+@pytest.mark.parametrize(
+    ("job", "target"),
+    [
+        (trials.share_report_date, "fine_totals"),
+        (trials.zip_tables, "validations"),
+        (trials.multi_sheet_join, "distance_energy"),
+        (trials.union_to_target, "task_status"),
+    ],
+)
+def test_offered_rows(spark, messy_dir, job, target):
+    offers = model.offers(model.grid_files(messy_dir), target)
+    expected = [row | {"file_id": file.id, "modified_at": file.record["modified_at"]} for file, row in offers]
+    assert_same_rows(job(spark, messy_dir).drop("table_name", "pos"), expected)
+
+
+def test_resume_unfinished_files(spark, data_dir, written):
     candidates = model.input_files(data_dir)
     statuses = {file: [] for file in candidates}
-    for attempt in sorted(model.records(data_dir, "file_ledger"), key=lambda row: (row["created_at"], row["attempt_id"])):
+    for attempt in sorted(
+        model.records(data_dir, "file_ledger"), key=lambda row: (row["created_at"], row["attempt_id"])
+    ):
         if file := model.version_at(candidates, attempt["carrier_id"], attempt["object_key"], attempt["started_at"]):
             statuses[file].append(attempt["status"])
     expected = [
@@ -120,15 +156,17 @@ def test_resume_unfinished_files(spark, data_dir):
         if "success" not in earlier
     ]
     assert_same_rows(reports.resume_unfinished_files(spark, data_dir), expected)
+    written([file for file in candidates if "success" not in statuses[file]], data_dir)
 
 
-def test_incremental_ingest(spark, data_dir):
+def test_incremental_ingest(spark, data_dir, written):
     sizes = Counter(
         (target, row["carrier_id"])
         for target in model.KEYS
         for row in model.target_rows(model.input_files(data_dir), target, data_dir)
     )
     assert tuples_of(streams.incremental_ingest(spark, data_dir)) == sorted((*key, size) for key, size in sizes.items())
+    written(model.input_files(data_dir), data_dir)
 
 
 def announced_files(data_dir):
@@ -137,7 +175,7 @@ def announced_files(data_dir):
         yield notice, model.version_at(versions, notice["carrier_id"], notice["object_key"], notice["event_time"])
 
 
-def test_ingest_arrivals(spark, data_dir):
+def test_ingest_arrivals(spark, data_dir, written):
     expected = []
     for notice, file in announced_files(data_dir):
         row = {name: notice[name] for name in ("event_id", "carrier_id", "object_key")}
@@ -147,8 +185,12 @@ def test_ingest_arrivals(spark, data_dir):
             expected.append(row | outcome | {"file_id": file.id, "archive_path": path})
         else:
             reason = "not_found" if notice["object_key"] else "no_key"
-            expected.append(row | {"file_id": None, "status": "failed", "reason": reason, "table_count": 0, "archive_path": None})
+            expected.append(
+                row | {"file_id": None, "status": "failed", "reason": reason, "table_count": 0, "archive_path": None}
+            )
     assert_same_rows(streams.ingest_arrivals(spark, data_dir), expected)
+    fetched = {file for _, file in announced_files(data_dir)}
+    written([file for file in model.all_files(data_dir) if file in fetched], data_dir)
 
 
 def test_ledger_open(spark, data_dir):

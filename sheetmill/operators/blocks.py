@@ -1,0 +1,75 @@
+"""Cutting very large ordered groups into consecutive blocks of about equal size.
+
+As in Spark's own range partitioning, a sample of bounded size decides where the cuts go. No row is left out,
+and results computed block by block are exact wherever the cuts fall.
+"""
+
+from __future__ import annotations
+
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+
+from sheetmill.functions.sql import literal
+from sheetmill.runtime import task_count
+
+BLOCK_ROWS_SETTING = "spark.sheetmill.minBlockRows"
+DEFAULT_BLOCK_ROWS = 30_000
+MAX_BLOCKS = 8192
+
+_BLOCKS_PER_TASK = 8
+_SAMPLES_PER_BLOCK = 16
+_EXACT_JSON = literal(
+    {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"}
+)
+
+
+class Blocks(NamedTuple):
+    """Where the blocks start: at most ``2 * MAX_BLOCKS`` values of the SQL ``key``, in order, as JSON."""
+
+    key: str
+    key_type: str
+    starts: list[str]
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add ``_block``, which grows with the row order and is null in a group that is not cut."""
+        # A binary search, one projection per level: unlike a lambda, that stays inside generated code.
+        searching = rows.selectExpr("*", f"{self.key} AS _key", "0 AS _passed")
+        for level in reversed(range(len(self.starts).bit_length())):
+            pivots = self._as_array(self.starts[2**level - 1 :: 2 ** (level + 1)])
+            passed = f"2 * _passed + IF(get({pivots}, _passed) <= _key, 1, 0)"
+            searching = searching.selectExpr("* EXCEPT (_passed)", f"{passed} AS _passed")
+        block = f"IF(get({self._as_array(self.starts)}.grp, _passed - 1) = _key.grp, _passed, NULL)"
+        # Filters cannot move below explode(), where they would repeat the whole search.
+        return searching.selectExpr("* EXCEPT (_key, _passed)", f"explode(array({block})) AS _block")
+
+    def _as_array(self, keys: list[str]) -> str:
+        as_json, array_type = "[" + ",".join(keys) + "]", f"ARRAY<{self.key_type}>"
+        return f"from_json({literal(as_json)}, {literal(array_type)}, {_EXACT_JSON})"
+
+
+def find_blocks(rows: DataFrame, group: str, place: str) -> Blocks | None:
+    """Blocks for the groups that are too large for one task, or None if there is no such group.
+
+    ``group`` and ``place`` are SQL structs: a row's group, and a value that compares as the rows are ordered.
+    """
+    spark = rows.sparkSession
+    row_count = rows.count()
+    least_rows = int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
+    block_count = min(row_count // least_rows, _BLOCKS_PER_TASK * task_count(spark), MAX_BLOCKS)
+    if block_count < 2:
+        return None
+    key, step = f"struct({group} AS grp, {place} AS place)", _SAMPLES_PER_BLOCK
+    share = min(1.0, block_count * step / row_count)
+    sample = rows.sample(share, seed=0).selectExpr(f"{key} AS key").limit(2 * block_count * step)
+    ranked = sample.selectExpr(
+        "key",
+        "row_number() OVER (PARTITION BY key.grp ORDER BY key.place) - 1 AS rank",
+        "count(*) OVER (PARTITION BY key.grp) AS size",
+    )
+    firsts = ranked.where(f"size >= {2 * step} AND rank % {step} = 0 AND size - rank >= {step}")
+    # A null place sorts before every row, so a group's first block starts at its very beginning.
+    in_order = "sort_array(collect_list(struct(key.grp AS grp, IF(rank = 0, NULL, key.place) AS place)))"
+    (starts,) = firsts.selectExpr(f"transform({in_order}, start -> to_json(start, {_EXACT_JSON}))").first()
+    key_type = sample.schema.toNullable().toDDL().removeprefix("key ")
+    return Blocks(key, key_type, starts) if starts else None

@@ -139,7 +139,7 @@ def _apply(state: _State, run: list[Calculation], run_time: datetime) -> _State:
         # A split window reads its input twice, so a chain of them would double the work with every link.
         rows = materialize(rows)
     order = order.fit(rows)
-    return _State(order.measure(rows, wanted), order, order.block is not None)
+    return _State(order.measure(rows, wanted), order, order.blocks is not None)
 
 
 def _measure(calculation: Calculation, types: Mapping[str, str], run_time: datetime) -> Measure:

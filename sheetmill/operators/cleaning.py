@@ -13,7 +13,7 @@ from sheetmill.functions.values import cell_date, cell_number, nan_to_null
 from sheetmill.operators import measures
 from sheetmill.operators.cutting import PER_TABLE
 from sheetmill.operators.ordering import RowOrder
-from sheetmill.runtime import with_columns
+from sheetmill.runtime import aggregate, materialize, with_columns
 
 # One text like this, be it only "-" or ".", makes a column of unknown type numeric.
 NUMBER_LIKE = r"-?\d*\.?\d*"
@@ -60,18 +60,18 @@ def convert_date_columns(rows: DataFrame, columns: Sequence[str], order: RowOrde
     A column qualifies when most of its first ten values are ``dd/MM/yyyy`` days. Its values that are no date
     then become null. ``converted_columns`` counts such columns in the row's group.
     """
-    order = order.fit(rows)
     texts = dict(enumerate(map(quoted, columns)))
     counted = order.measure(rows, {f"_seen{n}": measures.running_count(text) for n, text in texts.items()})
-    ballots = {
-        f"_lead{n}": measures.group_total(
-            f"""CASE WHEN {text} IS NULL OR _seen{n} > {DATE_VOTERS} THEN 0
-                     WHEN {parse_date(text, [SLASHED_PADDED])} IS NULL THEN -1 ELSE 1 END"""
-        )
+    elections = {
+        f"_is_date{n}": f"""sum(CASE WHEN {text} IS NULL OR _seen{n} > {DATE_VOTERS} THEN 0
+                                     WHEN {parse_date(text, [SLASHED_PADDED])} IS NULL THEN -1 ELSE 1 END) > 0"""
         for n, text in texts.items()
     }
+    # Once written, the verdicts are broadcast if they are few, and otherwise join with a huge group split up.
+    verdicts = materialize(aggregate(counted, order.group, elections))
     output = {name: quoted(name) for name in rows.columns}
     for n, text in texts.items():
-        output[columns[n]] = f"IF(_lead{n} > 0, string({parse_date(text)}), {text}) AS {text}"
-    converted = " + ".join(["0", *(f"int({lead} > 0)" for lead in ballots)])
-    return order.measure(counted, ballots).selectExpr(*output.values(), f"{converted} AS converted_columns")
+        output[columns[n]] = f"IF(_is_date{n}, string({parse_date(text)}), {text}) AS {text}"
+    converted = " + ".join(f"int({verdict} IS TRUE)" for verdict in elections)
+    judged = rows.join(verdicts, list(order.group), "left")
+    return judged.selectExpr(*output.values(), f"{converted} AS converted_columns")

@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from sheetmill.functions.sql import literal
+from sheetmill.functions.sql import literal, quoted
 from sheetmill.functions.values import cell_as, is_numeric_type
 from sheetmill.runtime import with_columns
 
@@ -71,18 +71,24 @@ def reject(tables: DataFrame, condition: str, reason: str) -> DataFrame:
     return with_columns(tables, {"rejection": f"coalesce({earlier}, IF({condition}, {reason}, NULL))"})
 
 
-def typed_columns(columns: Sequence[TypedColumn], fill: bool = False) -> dict[str, str]:
-    """SQL per name that reads a cut table's cells by position; a position beyond the table is null.
+def typed_columns(columns: Sequence[TypedColumn], fill: bool = False, scale: float = 1) -> list[str]:
+    """Select-list SQL that reads a cut table's cells by position; a position beyond the table is null.
 
-    With ``fill``, missing numbers become 0 and blank texts become empty ones.
+    With ``fill``, missing numbers become 0 and blank texts empty ones. Doubles are multiplied by ``scale``.
     """
-    values = {}
+    selected = []
     for position, (name, data_type) in enumerate(columns):
+        if name == SKIPPED_COLUMN:
+            continue
         value = cell_as(f"get(cells, {position})", data_type)
-        filler = "0" if is_numeric_type(data_type) else "''" if data_type == "string" else None
-        if name != SKIPPED_COLUMN:
-            values[name] = f"coalesce({value}, CAST({filler} AS {data_type}))" if fill and filler else value
-    return values
+        if data_type == "double" and scale != 1:
+            value = f"({value} * {literal(scale)})"
+        if fill and is_numeric_type(data_type):
+            value = f"coalesce({value}, CAST(0 AS {data_type}))"
+        elif fill and data_type == "string":
+            value = f"coalesce({value}, '')"
+        selected.append(f"{value} AS {quoted(name)}")
+    return selected
 
 
 def _pick(tables: DataFrame, places: str) -> DataFrame:

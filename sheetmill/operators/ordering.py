@@ -2,7 +2,7 @@
 
 A plain window sorts each group in a single task. Here a group that is too large for that is cut into
 consecutive blocks. Every block is windowed on its own and then corrected by a one-row summary of the blocks
-before it. A sample decides only where the cuts go; the results are exact wherever they fall.
+before it.
 """
 
 from __future__ import annotations
@@ -13,20 +13,11 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sheetmill.functions.sql import literal, quoted, quoted_list
+from sheetmill.functions.sql import quoted, quoted_list
+from sheetmill.operators.blocks import Blocks, find_blocks
 from sheetmill.operators.measures import Fold, Measure, Span
 from sheetmill.runtime import aggregate, stack
 
-BLOCK_ROWS_SETTING = "spark.sheetmill.minBlockRows"
-DEFAULT_BLOCK_ROWS = 60_000
-MAX_BLOCKS = 8192
-
-_BLOCKS_PER_TASK = 4
-_SAMPLES_PER_BLOCK = 16
-_EXACT_JSON = literal(
-    {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"}
-)
-
 # Per fold function: its aggregate, and how the result for earlier rows combines with that for later ones.
 _AGGREGATE = {"sum": "try_sum({})", "min": "min({})", "max": "max({})", "last": "last({}, TRUE)"}
 _COMBINE = {"sum": "try_add({0}, {1})", "min": "least({0}, {1})", "max": "greatest({0}, {1})", "last": "nvl({1}, {0})"}
@@ -43,22 +34,18 @@ class RowOrder:
     group: Sequence[str]
     by: Sequence[str]
     fitted: bool = False
-    block: str | None = None
+    blocks: Blocks | None = None
 
     def led_by(self, column: str) -> RowOrder:
         """The order after a stable sort on one more column."""
-        return RowOrder(self.group, [column, *self.by], fitted=self.fitted and self.block is None)
+        return RowOrder(self.group, [column, *self.by], fitted=self.fitted and self.blocks is None)
 
     def fit(self, rows: DataFrame) -> RowOrder:
         """This order with cuts for the groups of ``rows`` that are too large for one task."""
         if self.fitted:
             return self
-        spark = rows.sparkSession
-        tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-        row_count = rows.count()
-        block_rows = int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
-        blocks = min(row_count / block_rows, _BLOCKS_PER_TASK * tasks, MAX_BLOCKS)
-        return replace(self, fitted=True, block=self._block_of_row(rows, row_count, blocks) if blocks > 1 else None)
+        group = f"struct({quoted_list(self.group) or 0})"
+        return replace(self, fitted=True, blocks=find_blocks(rows, group, self._place()))
 
     def measure(self, rows: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
         """Add or replace one column per measure, with a single shuffle of the rows."""
@@ -66,7 +53,7 @@ class RowOrder:
         folds = dict.fromkeys(fold for measure in measures.values() for fold in measure.folds)
         names = {fold: f"_fold{number}" for number, fold in enumerate(folds)}
         inputs = rows.selectExpr("*", *(f"{fold.value} AS {name}" for fold, name in names.items()))
-        folded, results = order._fold_blocks(inputs, names) if order.block else order._fold(inputs, names, self.group)
+        folded, results = order._fold_blocks(inputs, names) if order.blocks else order._fold(inputs, names, self.group)
         output = {column: quoted(column) for column in rows.columns}
         for name, measure in measures.items():
             output[name] = f"{measure.finish(*(results[fold] for fold in measure.folds))} AS {quoted(name)}"
@@ -80,13 +67,13 @@ class RowOrder:
         return rows.selectExpr("*", *windows), {fold: f"{name}_own" for fold, name in names.items()}
 
     def _fold_blocks(self, rows: DataFrame, names: dict[Fold, str]) -> tuple[DataFrame, dict]:
-        blocked = rows.selectExpr("*", f"{self.block} AS _block", "FALSE AS _borrowed")
+        blocked = self.blocks.assign(rows).selectExpr("*", "FALSE AS _borrowed")
         unbounded = {fold: name for fold, name in names.items() if isinstance(fold.span, Span)}
         trailing = {fold: name for fold, name in names.items() if fold not in unbounded and fold.span > 1}
         padded = stack([blocked, self._lead_in(blocked, trailing)]) if trailing else blocked
         folded, results = self._fold(padded, names, [*self.group, "_block"])
         if unbounded:
-            # One summary row per block, and fit() makes at most 2 * MAX_BLOCKS of them.
+            # One summary row per block, and Blocks bounds their number whatever the size of the data.
             folded = folded.join(F.broadcast(self._summaries(blocked, unbounded)), "_block", "left")
         for fold, name in unbounded.items():
             own, carried = f"{name}_own", f"{name}_carried"
@@ -123,29 +110,6 @@ class RowOrder:
             "TRUE AS _borrowed",
         )
 
-    def _block_of_row(self, rows: DataFrame, row_count: int, blocks: float) -> str | None:
-        """SQL for a row's block number, null in a group that is not cut. None if no group is."""
-        key = f"struct(struct({quoted_list(self.group) or 0}) AS grp, {self._place()} AS place)"
-        wanted = round(blocks * _SAMPLES_PER_BLOCK)
-        sample = rows.sample(min(1.0, wanted / row_count), seed=0).selectExpr(f"{key} AS key").limit(2 * wanted)
-        ranked = sample.selectExpr(
-            "key",
-            "row_number() OVER (PARTITION BY key.grp ORDER BY key.place) - 1 AS rank",
-            "count(*) OVER (PARTITION BY key.grp) AS size",
-        )
-        step = _SAMPLES_PER_BLOCK
-        starts = ranked.where(f"size >= {2 * step} AND rank % {step} = 0 AND size - rank >= {step}")
-        # A null place sorts before every row, so a group's first block starts at its very beginning.
-        start = "struct(key.grp AS grp, IF(rank = 0, NULL, key.place) AS place)"
-        count, as_json = starts.selectExpr("count(*)", f"to_json(collect_list({start}), {_EXACT_JSON})").first()
-        if count == 0:
-            return None
-        key_type = sample.schema.toDDL().removeprefix("key ").replace(" NOT NULL", "")
-        cuts = f"sort_array(from_json({literal(as_json)}, {literal(f'ARRAY<{key_type}>')}, {_EXACT_JSON}))"
-        strides = literal([1 << power for power in reversed(range(count.bit_length()))])
-        bisect = f"(_at, _stride) -> IF(get({cuts}, _at + _stride) <= {key}, _at + _stride, _at)"
-        return f"aggregate({strides}, -1, {bisect}, _at -> IF(get({cuts}, _at).grp = {key}.grp, _at, NULL))"
-
     def _place(self) -> str:
         """A struct that compares as the rows are ordered."""
         fields = (f"{name} IS NULL AS null{n}, {name} AS value{n}" for n, name in enumerate(map(quoted, self.by)))

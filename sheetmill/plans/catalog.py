@@ -53,6 +53,7 @@ class Part:
         first_header: Reject a table whose first column is headed otherwise.
         reject_wider: Reject a table with more columns than names, rather than ignore the surplus.
         fill: Turn missing numbers into 0 and blank texts into empty ones, and keep blank columns in place.
+        scale: A factor for all ``double`` columns, such as 1000 for a table that is given in thousands.
         skip_rows: How many leading body rows, such as a total, to leave out.
     """
 
@@ -73,6 +74,7 @@ class Part:
     first_header: str | None = None
     reject_wider: bool = False
     fill: bool = False
+    scale: float = 1
     skip_rows: int = 0
 
     def __post_init__(self) -> None:

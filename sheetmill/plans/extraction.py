@@ -23,6 +23,7 @@ from sheetmill.sources.workbooks import decode_workbooks, sheet_rows_of, sheets_
 
 FILE = ["file_id", "carrier_id", "modified_at"]
 
+_MAX_FILES_PER_TASK = 2
 _LAYOUT_SCHEMA = """
     table_id string, report string, sheet string, anchor string, title string, header_row int, col_count int,
     from_end boolean, header_offset int, start_row int, ignore_years boolean, min_filled int,
@@ -69,7 +70,7 @@ def extract_grids(grids: Grids, catalog: Catalog, scratch: Scratch) -> Extractio
     wanted_keys = [key for table in catalog.tables.values() for key in table.keys]
     parts, keys = concurrently(
         scratch.spark,
-        lambda: scratch.save(cut_parts(grids, catalog), partition_by=["table_id"]),
+        lambda: scratch.save(_gathered(cut_parts(grids, catalog), catalog), partition_by=["table_id"]),
         lambda: scratch.save(_key_cells(grids, wanted_keys)) if wanted_keys else None,
     )
     return Extraction(grids.files, grids.sheets().selectExpr("*", "string(NULL) AS error"), parts, keys)
@@ -85,6 +86,12 @@ def cut_parts(grids: Grids, catalog: Catalog) -> DataFrame:
     return parts.selectExpr(*FILE, "pos", "row_count", "header", "cells", "dropped_headers", "rejection", "table_id")
 
 
+def _gathered(parts: DataFrame, catalog: Catalog) -> DataFrame:
+    """With many parts, gather each one's rows into full-sized files rather than one small file per task and part."""
+    part_count = sum(len(table.parts) for table in catalog.tables.values())
+    return parts.hint("rebalance", "table_id") if part_count > _MAX_FILES_PER_TASK else parts
+
+
 def _layouts(spark: SparkSession, catalog: Catalog) -> DataFrame:
     records = [
         asdict(part)

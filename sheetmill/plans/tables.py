@@ -54,10 +54,7 @@ def cut_rows(extraction: Extraction, name: str, table: Table) -> DataFrame:
 
     Beside ``pos``, each row has its ``_place`` in working order and the table's ``_row_count``.
     """
-    values = [
-        [f"{sql} AS {quoted(column)}" for column, sql in typed_columns(part.columns, part.fill).items()]
-        for part in table.parts
-    ]
+    values = [typed_columns(part.columns, part.fill, part.scale) for part in table.parts]
     if len(table.parts) == 1 and not table.join_on:
         rows = _single_part(extraction, name, table).selectExpr(*FILE, "pos", "_place", "_row_count", *values[0])
     else:

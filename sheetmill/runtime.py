@@ -110,6 +110,11 @@ def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
         return [future.result() for future in futures]
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks a wide stage should have on this cluster."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has too few splits. A large input is left as it is."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

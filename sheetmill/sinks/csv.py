@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from sheetmill.functions.sql import literal, quoted
 from sheetmill.functions.text import table_name
-from sheetmill.runtime import escape_glob
+from sheetmill.runtime import escape_glob, task_count
 
 BYTE_ORDER_MARK = "\ufeff"
 
@@ -30,7 +30,7 @@ def export_csv(rows: DataFrame, folder: str, title: str, per: str | None = None,
     path = f"{folder}/{safe_name(rows.sparkSession, title)}"
     first = next(name for name in rows.columns if name != per)
     if per:
-        rows = rows.repartition(per).sortWithinPartitions(per, *order)
+        rows = _one_task_per_value(rows, per, order)
     writer = rows.withColumnRenamed(first, BYTE_ORDER_MARK + first).write.partitionBy([per] if per else [])
     writer.options(partitionOverwriteMode="static", **_DIALECT, **_UNTOUCHED).csv(path, mode="overwrite")
     return path
@@ -49,10 +49,15 @@ def export_with_own_headers(rows: DataFrame, path: str, per: str) -> None:
     head = f"(-1 AS pos, concat({literal(BYTE_ORDER_MARK)}, {_line('header')}) AS line)"
     body = f"(pos, {_line('texts')} AS line)"
     lines = rows.selectExpr(quoted(per), f"inline(IF(pos = 0, array({head}, {body}), array({body})))")
-    in_order = lines.repartition(per).sortWithinPartitions(per, "pos").drop("pos")
+    in_order = _one_task_per_value(lines, per, ["pos"]).drop("pos")
     in_order.write.partitionBy(per).option("partitionOverwriteMode", "dynamic").mode("overwrite").text(path)
 
 
+def _one_task_per_value(rows: DataFrame, per: str, order: Sequence[str]) -> DataFrame:
+    """The task count is fixed because creating many small files takes time that their bytes do not show."""
+    return rows.repartition(task_count(rows.sparkSession), per).sortWithinPartitions(per, *order)
+
+
 def _line(texts: str) -> str:
     needs_quotes = literal(r'[",\r\n]')
     field = f"""IF(text RLIKE {needs_quotes}, concat('"', replace(text, '"', '""'), '"'), text)"""

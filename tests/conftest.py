@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from sheetmill.operators.ordering import BLOCK_ROWS_SETTING
+from sheetmill.operators.blocks import BLOCK_ROWS_SETTING
 from sheetmill.runtime import build_session
 from tests.support.messy_data import write_messy_tables
 
@@ -13,6 +13,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # Thousands of tiny jobs end before the optimizing JIT compiler would pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),

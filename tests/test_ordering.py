@@ -51,17 +51,15 @@ def test_split_groups_give_the_results_of_whole_ones(spark, tiny_blocks, group,
     rows = skewed_rows(spark, 900)
     wanted = ALL_MEASURES | {"longer_than_a_block": measures.rolling_sum("id", 70)}
     split = RowOrder(group, by).fit(rows)
-    assert split.block is not None
+    assert split.blocks is not None
     assert_same_rows(split.measure(rows, wanted), rows_of(RowOrder(group, by, fitted=True).measure(rows, wanted)))
 
 
 def test_no_block_holds_much_of_a_hot_group(spark, tiny_blocks):
     rows = skewed_rows(spark, 60_000)
-    blocks = rows.selectExpr(
-        "g", f"{RowOrder(['g'], ['t', 'id']).fit(rows).block} AS block"
-    ).groupBy("g", "block").count()
+    blocks = RowOrder(["g"], ["t", "id"]).fit(rows).blocks.assign(rows).groupBy("g", "_block").count()
     assert blocks.selectExpr("max(count)").first()[0] < 60_000 / 12
 
 
 def test_small_groups_are_left_whole(spark):
-    assert RowOrder(["g"], ["id"]).fit(spark.range(300_000).selectExpr("id", "id % 1000 AS g")).block is None
+    assert RowOrder(["g"], ["id"]).fit(spark.range(300_000).selectExpr("id", "id % 1000 AS g")).blocks is None

@@ -45,3 +45,11 @@ def is_in(value: str, choices: Iterable[object]) -> str:
     """Whether the value is one of the constants; false when there are none."""
     listed = ", ".join(map(literal, choices))
     return f"({value} IN ({listed}))" if listed else "FALSE"
+
+
+def evaluated_once(value: str) -> str:
+    """The value as a select item that filters cannot be pushed through.
+
+    Spark pushes a filter down by copying into it the expressions behind its columns, however costly they are.
+    """
+    return f"explode(array({value}))"

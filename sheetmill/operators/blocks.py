@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from sheetmill.functions.sql import literal
+from sheetmill.functions.sql import evaluated_once, literal
 from sheetmill.runtime import task_count
 
 BLOCK_ROWS_SETTING = "spark.sheetmill.minBlockRows"
@@ -40,8 +40,7 @@ class Blocks(NamedTuple):
             passed = f"2 * _passed + IF(get({pivots}, _passed) <= _key, 1, 0)"
             searching = searching.selectExpr("* EXCEPT (_passed)", f"{passed} AS _passed")
         block = f"IF(get({self._as_array(self.starts)}.grp, _passed - 1) = _key.grp, _passed, NULL)"
-        # Filters cannot move below explode(), where they would repeat the whole search.
-        return searching.selectExpr("* EXCEPT (_key, _passed)", f"explode(array({block})) AS _block")
+        return searching.selectExpr("* EXCEPT (_key, _passed)", f"{evaluated_once(block)} AS _block")
 
     def _as_array(self, keys: list[str]) -> str:
         as_json, array_type = "[" + ",".join(keys) + "]", f"ARRAY<{self.key_type}>"

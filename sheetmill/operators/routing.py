@@ -8,7 +8,7 @@ from sheetmill.functions.file_names import base_name, report_name
 from sheetmill.functions.text import table_name
 from sheetmill.operators.cutting import TABLE, cut_regions, table_heads
 from sheetmill.operators.grids import Grids
-from sheetmill.runtime import aggregate
+from sheetmill.runtime import aggregate, as_settings
 
 
 def with_clean_names(objects: DataFrame) -> DataFrame:
@@ -19,7 +19,7 @@ def with_clean_names(objects: DataFrame) -> DataFrame:
 
 def route_files(objects: DataFrame, layouts: DataFrame) -> DataFrame:
     """Add the ``report`` that an object's clean name equals, or null, with its ``sheet_count`` and ``spec_count``."""
-    sizes = aggregate(layouts, ["report"], {"sheets": "count(DISTINCT sheet)", "specs": "count(*)"})
+    sizes = as_settings(aggregate(layouts, ["report"], {"sheets": "size(collect_set(sheet))", "specs": "count(*)"}))
     routed = with_clean_names(objects).join(sizes.selectExpr("*", "report AS clean_name"), "clean_name", "left")
     return routed.selectExpr(
         "* EXCEPT (sheets, specs)",

@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from sheetmill.functions.sql import is_in, literal, quoted, quoted_list
+from sheetmill.functions.sql import evaluated_once, is_in, literal, quoted, quoted_list
 from sheetmill.functions.text import strip
 from sheetmill.functions.values import text_as
 from sheetmill.operators.cleaning import clear_null_markers
@@ -54,7 +54,8 @@ def check_keys(source: DataFrame, keys: Sequence[str]) -> KeyCheck:
         raise ValueError("a keyed load needs at least one key column")
     if absent := [key for key in keys if key not in source.columns]:
         raise ValueError(f"the source lacks the key column(s) {', '.join(absent)}")
-    return KeyCheck(source.where(has_key(keys)), source.where(f"NOT {has_key(keys)}"))
+    checked = source.selectExpr("*", f"{evaluated_once(has_key(keys))} AS _has_key")
+    return KeyCheck(checked.where("_has_key").drop("_has_key"), checked.where("NOT _has_key").drop("_has_key"))
 
 
 def as_quarantine(rejected: DataFrame, source: str, target: str) -> DataFrame:
@@ -112,7 +113,8 @@ def _is_value(column: str, data_type: str) -> str:
 def newest_values(frames: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     """One row per key, where each column has its newest value among the frames that have that column.
 
-    Versions are kept, so the result can be merged again.
+    Versions are kept, so the result can be merged again. Between equal versions the later frame wins, which lets
+    a file that is loaded again under a corrected catalog replace its own earlier values.
     """
     columns_of = [frame.columns for frame in frames]
     columns = list(dict.fromkeys(name for names in columns_of for name in names))
@@ -120,7 +122,9 @@ def newest_values(frames: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame
     output = {name: quoted(name) for name in columns}
     for number, ((version, holders), names) in enumerate(_bundles(columns_of, keys).items()):
         members = [version, *names] if version else names
-        aggregates[f"_bundle{number}"] = f"max(IF({is_in('_frame', holders)}, struct({quoted_list(members)}), NULL))"
+        rank = f"{quoted(version)}, IF({quoted(version)} IS NULL, -_frame, _frame) AS _turn" if version else "_frame"
+        bundle = f"struct({rank}, {quoted_list(names)})"
+        aggregates[f"_bundle{number}"] = f"max(IF({is_in('_frame', holders)}, {bundle}, NULL))"
         # A bundle that every frame has also yields its version, whose own aggregate Spark then prunes.
         for name in members if len(holders) == len(frames) else names:
             output[name] = f"_bundle{number}.{quoted(name)}"
@@ -155,18 +159,17 @@ def upsert(
 
     The action is ``inserted``, ``updated`` or ``kept``. Source columns that the target lacks are dropped, and
     target columns that the source lacks are untouched. Rows with a null key are left out; :func:`check_keys`
-    returns them.
+    returns them. A target that has only key columns gains the unseen rows and is otherwise kept.
     """
     accepted = check_keys(clear_null_markers(conform(source, target, keep=order)), keys).accepted
+    if set(target.columns) == set(keys):
+        return _insert_if_absent(target, accepted)
     incoming = with_versions(accepted, keys, order, mode).selectExpr("*", "TRUE AS _incoming")
     merged = newest_values([target.selectExpr("*", "TRUE AS _stored"), incoming], keys)
     action = "CASE WHEN _stored IS NULL THEN 'inserted' WHEN _incoming THEN 'updated' ELSE 'kept' END"
     return merged.selectExpr(*map(quoted, target.columns), f"{action} AS action")
 
 
-def insert_if_absent(register: DataFrame, offers: DataFrame) -> DataFrame:
-    """A register whose columns are all key, with the unseen offers added. ``is_new`` marks those."""
-    keys = register.columns
-    accepted = check_keys(clear_null_markers(conform(offers, register)), keys).accepted
-    entries = stack([register.selectExpr("*", "FALSE AS is_new"), accepted.selectExpr("*", "TRUE AS is_new")])
-    return aggregate(entries, keys, {"is_new": "bool_and(is_new)"})
+def _insert_if_absent(register: DataFrame, offers: DataFrame) -> DataFrame:
+    entries = stack([register.selectExpr("*", "FALSE AS _new"), offers.selectExpr("*", "TRUE AS _new")])
+    return aggregate(entries, register.columns, {"action": "IF(bool_and(_new), 'inserted', 'kept')"})

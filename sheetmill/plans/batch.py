@@ -16,7 +16,7 @@ from sheetmill.plans.loading import Load, load
 from sheetmill.plans.results import file_outcomes
 from sheetmill.plans.warehouse import Warehouse
 from sheetmill.runtime import Scratch, aggregate, concurrently, hadoop_path, save, spread, stack, with_columns
-from sheetmill.sources.objects import batch_inputs, read_folder
+from sheetmill.sources.objects import batch_inputs, fetch, read_folder
 
 
 def load_workbooks(objects: DataFrame, warehouse: Warehouse, run_time: datetime, scratch: Scratch) -> Load:
@@ -66,7 +66,7 @@ def resume(objects: DataFrame, warehouse: Warehouse, run_time: datetime | None =
     with Scratch(warehouse.spark) as scratch:
         unfinished = unfinished_files(objects.drop("content"), warehouse.ledger.read())
         pending = scratch.save(unfinished.selectExpr("file_id", "earlier_attempts", "earlier_status"))
-        results = load_workbooks(spread(objects).join(pending, "file_id", "semi"), warehouse, run_time, scratch).results
+        results = load_workbooks(fetch(objects, pending), warehouse, run_time, scratch).results
         outcomes = save(with_archive_paths(file_outcomes(results)).join(pending, "file_id"), f"{run}/outcomes")
     attempts = outcomes.selectExpr(
         "* EXCEPT (size_bytes, finished_at)",
@@ -81,28 +81,30 @@ def resume(objects: DataFrame, warehouse: Warehouse, run_time: datetime | None =
 
 
 def rebuild(grids: Grids, warehouse: Warehouse, run_time: datetime | None = None) -> DataFrame:
-    """Load already decoded files, and account for the rows.
+    """Load already decoded files into a new warehouse, and account for the rows.
 
     Per keyed ``target`` and ``carrier_id`` the result tells how many rows were offered and by how many files,
     how many of them were quarantined, and how many rows the target has in the end.
     """
-    run_time = run_time or datetime.now()
+    catalog, run_time = warehouse.catalog, run_time or datetime.now()
+    if any(table.is_written() for table in warehouse.targets.values()):
+        raise FileExistsError(f"a rebuild needs a new warehouse, but {warehouse.root} has targets already")
     account = {
         "file_count": "count(DISTINCT file_id)",
         "offered_rows": "count(*)",
         "quarantined_rows": "count_if(NOT has_key)",
     }
     with Scratch(warehouse.spark) as scratch:
-        offered = load(extract_grids(grids, warehouse.catalog, scratch), warehouse, run_time, scratch).offered
+        offered = load(extract_grids(grids, catalog, scratch), warehouse, run_time, scratch).offered
         offers = stack(
-            offered[name].selectExpr(
-                f"{literal(table.target)} AS target",
+            rows.selectExpr(
+                f"{literal(catalog.tables[name].target)} AS target",
                 "carrier_id",
                 "file_id",
-                f"{has_key(warehouse.targets[table.target].keys)} AS has_key",
+                f"{has_key(catalog.key_of(name))} AS has_key",
             )
-            for name, table in warehouse.catalog.tables.items()
-            if warehouse.catalog.targets[table.target].key
+            for name, rows in offered.items()
+            if catalog.key_of(name)
         )
         per = ["target", "carrier_id"]
         accounts = aggregate(offers, per, account).join(warehouse.target_sizes(), per, "left")

@@ -253,6 +253,10 @@ class Catalog:
         """The names of the tables that feed a target."""
         return [name for name, table in self.tables.items() if table.target == target]
 
+    def key_of(self, table: str) -> Sequence[str]:
+        """The key of the target that a table feeds; empty if that is only a CSV export."""
+        return self.targets[self.tables[table].target].key
+
     def sheets_by_report(self) -> dict[str, list[str]]:
         """The sheets that must be decoded for each report."""
         sheets: dict[str, dict] = {}

@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sheetmill.functions.sql import is_in, literal
+from sheetmill.functions.sql import evaluated_once, literal
 from sheetmill.operators import columns
 from sheetmill.operators.cutting import cut_tables
 from sheetmill.operators.grids import Grids
@@ -54,12 +54,11 @@ def part_id(table: str, number: int) -> str:
 def extract_workbooks(objects: DataFrame, catalog: Catalog, scratch: Scratch) -> Extraction:
     """Route objects by name, and extract from those that fit a report. Only the catalog's sheets are decoded."""
     sheets = catalog.sheets_by_report()
-    named = with_clean_names(objects)
-    routed = named.selectExpr("* EXCEPT (clean_name)", f"IF({is_in('clean_name', sheets)}, clean_name, NULL) AS report")
-    to_decode = named.where(is_in("clean_name", sheets))
+    report = f"try_element_at({literal({name: name for name in sheets})}, clean_name)"
+    routed = with_clean_names(objects).selectExpr("* EXCEPT (clean_name)", f"{evaluated_once(report)} AS report")
     decoded, files = concurrently(
         scratch.spark,
-        lambda: scratch.save(decode_workbooks(to_decode, f"{literal(sheets)}[clean_name]")),
+        lambda: scratch.save(decode_workbooks(routed.where("report IS NOT NULL"), f"{literal(sheets)}[report]")),
         lambda: scratch.save(routed.drop("content")),
     )
     return extract_grids(Grids(files, sheet_rows_of(decoded)), catalog, scratch)._replace(sheets=sheets_of(decoded))

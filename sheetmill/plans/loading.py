@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from sheetmill.functions.sql import is_in
 from sheetmill.operators.calculations import Derived
 from sheetmill.operators.cleaning import clear_null_markers
 from sheetmill.operators.upsert import as_quarantine, check_keys
@@ -35,19 +36,18 @@ class Load(NamedTuple):
 def load(extraction: Extraction, warehouse: Warehouse, run_time: datetime, scratch: Scratch) -> Load:
     """Write an extraction's rows to their targets, its unloadable rows to quarantine, and its issues."""
     catalog = warehouse.catalog
+    targets = _targets_to_write(extraction, warehouse)
+    tables = [name for name, table in catalog.tables.items() if table.target in targets]
     results, *built = concurrently(
         warehouse.spark,
         lambda: scratch.save(file_results(extraction, catalog, run_time)),
-        *(partial(_build, extraction, warehouse, name, run_time, scratch) for name in catalog.tables),
+        *(partial(_build, extraction, warehouse, name, run_time, scratch) for name in tables),
     )
-    offered = {name: table.rows for name, table in zip(catalog.tables, built)}
-    skipped = {name: table.skipped for name, table in zip(catalog.tables, built)}
+    offered = {name: table.rows for name, table in zip(tables, built)}
+    skipped = {name: table.skipped for name, table in zip(tables, built)}
     concurrently(
         warehouse.spark,
-        *(
-            partial(_upsert if target.key else _export, warehouse, name, offered)
-            for name, target in catalog.targets.items()
-        ),
+        *(partial(_upsert if catalog.targets[name].key else _export, warehouse, name, offered) for name in targets),
         partial(_quarantine, warehouse, offered),
         lambda: warehouse.issues.add(issues_of(results, skipped)),
     )
@@ -60,9 +60,20 @@ def exported_rows(warehouse: Warehouse, target: str, offered: dict[str, DataFram
     return _stacked(warehouse, target, offered).join(newest, ["carrier_id", "file_id", "_table"], "semi")
 
 
+def _targets_to_write(extraction: Extraction, warehouse: Warehouse) -> list[str]:
+    """The targets that are new or that the files at hand feed, so that a single arrival costs only a few jobs."""
+    catalog = warehouse.catalog
+    wanted = {name for name, table in warehouse.targets.items() if not table.is_written()}
+    if wanted != set(catalog.targets):
+        routed = extraction.files.where(is_in("report", catalog.sheets_by_report()))
+        (reports,) = routed.selectExpr("collect_set(report)").first()
+        wanted |= {table.target for table in catalog.tables.values() if table.report in reports}
+    return [name for name in catalog.targets if name in wanted]
+
+
 def _build(extraction: Extraction, warehouse: Warehouse, name: str, run_time: datetime, scratch: Scratch) -> Derived:
     catalog = warehouse.catalog
-    if catalog.targets[catalog.tables[name].target].key:
+    if catalog.key_of(name):
         rows, skipped = build_table(extraction, catalog, name, run_time)
         return Derived(scratch.save(clear_null_markers(rows)), skipped)
     rows, skipped = build_text_table(extraction, catalog, name, run_time)
@@ -78,13 +89,11 @@ def _stacked(warehouse: Warehouse, target: str, offered: dict[str, DataFrame]) -
 def _upsert(warehouse: Warehouse, name: str, offered: dict[str, DataFrame]) -> None:
     target, table = warehouse.catalog.targets[name], warehouse.targets[name]
     rows = check_keys(_stacked(warehouse, name, offered), table.keys).accepted
-    if table.is_written() and rows.isEmpty():
-        return
     table.upsert(rows, _ORDER, target.mode)
     if target.csv:
         export_csv(table.read(), warehouse.exports, name)
     if warehouse.database:
-        touched = table.read().join(rows, table.keys, "semi")
+        touched = table.lookup(rows, table.keys)
         supplied = touched.drop(*(column for column in touched.columns if column not in rows.columns))
         warehouse.database.upsert(name, supplied, table.keys, mode=target.mode)
 
@@ -97,10 +106,11 @@ def _export(warehouse: Warehouse, name: str, offered: dict[str, DataFrame]) -> N
 
 
 def _quarantine(warehouse: Warehouse, offered: dict[str, DataFrame]) -> None:
+    catalog = warehouse.catalog
     rejected = [
-        as_quarantine(check_keys(offered[name], warehouse.targets[table.target].keys).rejected, name, table.target)
-        for name, table in warehouse.catalog.tables.items()
-        if warehouse.catalog.targets[table.target].key
+        as_quarantine(check_keys(rows, catalog.key_of(name)).rejected, name, catalog.tables[name].target)
+        for name, rows in offered.items()
+        if catalog.key_of(name)
     ]
     if rejected:
         warehouse.quarantine.add(stack(rejected))

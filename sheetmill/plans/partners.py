@@ -4,71 +4,80 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from sheetmill.functions.sql import literal
-from sheetmill.operators.calculations import derive
+from sheetmill.operators.calculations import Derived, Skipped, derive
 from sheetmill.operators.cleaning import clear_null_markers
 from sheetmill.operators.ordering import RowOrder
 from sheetmill.operators.reshaping import merge_outer
-from sheetmill.plans.extraction import extract_workbooks
+from sheetmill.plans.catalog import Merge, Table
+from sheetmill.plans.extraction import FILE, extract_workbooks
 from sheetmill.plans.results import issue
 from sheetmill.plans.tables import cut_rows
 from sheetmill.plans.warehouse import Warehouse
 from sheetmill.runtime import Scratch, aggregate, concurrently, save, stack
 from sheetmill.sinks.csv import safe_name
 
+_HAS_BOTH = "size(array_compact(file_ids)) = 2"
+
 
 def merge_partners(objects: DataFrame, warehouse: Warehouse, name: str, run_time: datetime | None = None) -> DataFrame:
-    """Run one of the catalog's merges over the objects, and return the written table.
+    """Run one of the catalog's merges over the objects, and return the table, which is written to a run folder.
 
     Columns that both tables have get the last word of their report's name as a suffix. A carrier that has only
-    one of the two tables gets an issue instead of rows.
+    one of the two tables gets an issue instead of rows. A warehouse's database receives the table too, keyed by
+    carrier and merge column.
     """
     spark, run_time = warehouse.spark, run_time or datetime.now()
     merge = warehouse.catalog.merges[name]
     tables = {side: warehouse.catalog.tables[side] for side in merge.tables}
-    suffixes = tuple(safe_name(spark, table.report.split()[-1]) for table in tables.values())
-    if suffixes[0] == suffixes[1]:
-        suffixes = tuple(tables)
+    suffixes = _suffixes(spark, tables)
+    places = [f"_place_{suffix}" for suffix in suffixes]
     title = safe_name(spark, f"merged {merge.title} {' '.join(suffixes)}")
     with Scratch(spark) as scratch:
         catalog = warehouse.catalog.only([table.target for table in tables.values()])
         extraction = extract_workbooks(objects, catalog, scratch)
         sides = [clear_null_markers(cut_rows(extraction, side, table)) for side, table in tables.items()]
         newest = scratch.save(_newest_files(sides))
-        paired = newest.where("size(array_compact(file_ids)) = 2")
-        chosen = [
-            side.join(paired.selectExpr(f"file_ids[{number}] AS file_id"), "file_id", "semi").drop(
-                "file_id", "modified_at", "pos", "_row_count"
-            )
-            for number, side in enumerate(sides)
-        ]
-        places = [f"_place_{suffix}" for suffix in suffixes]
-        order = RowOrder(["carrier_id"], [merge.on, *places])
-        merged, skipped = derive(
-            merge_outer(*chosen, ["carrier_id", merge.on], suffixes), merge.calculations, order, run_time
-        )
-        reports = literal([table.report for table in tables.values()])
-        lacking = f"concat('no usable partner report ', {reports}[int(file_ids[1] IS NULL)])"
-        issues = [_issues(newest.where("size(array_compact(file_ids)) < 2"), "missing_partner", title, lacking)]
-        issues += [_issues(paired, "skipped_calculation", title, literal(str(item))) for item in set(skipped)]
-        return concurrently(
+        merged, skipped = _merge_newest(sides, newest, merge, suffixes, run_time)
+        written, _ = concurrently(
             spark,
             lambda: save(merged.drop(*places), f"{warehouse.new_run_folder(run_time)}/{title}"),
-            lambda: warehouse.issues.add(stack(issues)),
-        )[0]
+            lambda: warehouse.issues.add(_issues(newest, title, tables, skipped)),
+        )
+        if warehouse.database:
+            warehouse.database.upsert(title, merged, ["carrier_id", merge.on], order=places)
+    return written
+
+
+def _suffixes(spark: SparkSession, tables: dict[str, Table]) -> tuple[str, ...]:
+    """The last words of the two reports' names, or the tables' names if those words are equal."""
+    words = tuple(safe_name(spark, table.report.split()[-1]) for table in tables.values())
+    return words if len(set(words)) == 2 else tuple(tables)
 
 
 def _newest_files(sides: list[DataFrame]) -> DataFrame:
     """Per carrier, ``file_ids``: its newest file of each side, null for a side that it lacks."""
-    files = stack(
-        side.selectExpr("carrier_id", "modified_at", "file_id", f"{n} AS side") for n, side in enumerate(sides)
-    )
-    newest = ", ".join(f"max(IF(side = {n}, (modified_at, file_id), NULL)).file_id" for n in range(len(sides)))
+    files = stack(side.selectExpr(*FILE, f"{number} AS side") for number, side in enumerate(sides))
+    newest = ", ".join(f"max(IF(side = {number}, (modified_at, file_id), NULL)).file_id" for number in (0, 1))
     return aggregate(files, ["carrier_id"], {"file_ids": f"array({newest})"})
 
 
-def _issues(carriers: DataFrame, kind: str, table: str, message: str) -> DataFrame:
-    finding = issue(kind, message, table=literal(table))
-    return carriers.selectExpr("array_compact(file_ids)[0] AS file_id", "carrier_id", f"inline(array({finding}))")
+def _merge_newest(
+    sides: list[DataFrame], newest: DataFrame, merge: Merge, suffixes: tuple[str, ...], run_time: datetime
+) -> Derived:
+    chosen = []
+    for number, side in enumerate(sides):
+        files = newest.where(_HAS_BOTH).selectExpr(f"file_ids[{number}] AS file_id")
+        chosen.append(side.join(files, "file_id", "semi").drop("file_id", "modified_at", "pos", "_row_count"))
+    order = RowOrder(["carrier_id"], [merge.on, *(f"_place_{suffix}" for suffix in suffixes)])
+    return derive(merge_outer(*chosen, ["carrier_id", merge.on], suffixes), merge.calculations, order, run_time)
+
+
+def _issues(newest: DataFrame, title: str, tables: dict[str, Table], skipped: list[Skipped]) -> DataFrame:
+    first, second = (literal(f"no usable partner report {table.report}") for table in tables.values())
+    lacking = issue("missing_partner", f"IF(file_ids[0] IS NULL, {first}, {second})", table=literal(title))
+    notes = ", ".join(issue("skipped_calculation", literal(str(item)), table=literal(title)) for item in set(skipped))
+    findings = f"inline(IF({_HAS_BOTH}, array({notes}), array({lacking})))"
+    return newest.selectExpr("array_compact(file_ids)[0] AS file_id", "carrier_id", findings)

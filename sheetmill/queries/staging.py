@@ -7,12 +7,12 @@ from contextlib import nullcontext
 from pyspark.sql import DataFrame, SparkSession
 
 from sheetmill.functions.values import parse_number
-from sheetmill.operators import upsert
 from sheetmill.operators.cleaning import clear_null_markers, convert_date_columns
 from sheetmill.operators.profiling import estimate_cardinalities, estimate_quantiles
+from sheetmill.operators.upsert import LOAD_ORDER
 from sheetmill.plans.staged import DAILY_MILEAGE, LINE_DAYS, LINE_SPEEDS, StagedLoad, audit_changes
 from sheetmill.queries.series import FILE_ORDER
-from sheetmill.runtime import concurrently, materialize, new_folder, save
+from sheetmill.runtime import new_folder, save
 from sheetmill.sinks.csv import export_csv, read_csv
 from sheetmill.sinks.database import Database, in_memory_database
 from sheetmill.sources.tables import read_table
@@ -66,41 +66,23 @@ def conform_to_target(spark: SparkSession, data_dir: str) -> DataFrame:
     return LINE_SPEEDS.typed(staged, store, keep=["file_id", "pos"])
 
 
-def _merge_and_write(load: StagedLoad, target: DataFrame, staged: DataFrame, folder: str) -> DataFrame:
-    """Write the merged target and the quarantine. Returns the target with each row's ``action``."""
-    accepted, rejected = load.check(staged, target)
-    merged, _ = concurrently(
-        target.sparkSession,
-        lambda: materialize(upsert.upsert(target, accepted, load.keys, load.mode)),
-        lambda: save(rejected, f"{folder}/quarantine"),
-    )
-    save(merged.drop("action"), f"{folder}/target")
-    return merged
-
-
 def upsert_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line-speed table after staged speeds overwrote it, with what happened to each row."""
     store, staged = (read_table(spark, data_dir, name) for name in ("speed_store", "speed_rows"))
-    return _merge_and_write(LINE_SPEEDS, store, staged, new_folder(spark, "upsert_overwrite"))
+    return LINE_SPEEDS.run(staged, store, new_folder(spark, "upsert_overwrite"))
 
 
 def upsert_keep_existing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily mileage history after staged rows were merged in without erasing any known value."""
     store, staged = (read_table(spark, data_dir, name) for name in ("mileage_store", "mileage_rows"))
-    merged = _merge_and_write(DAILY_MILEAGE, store, staged, new_folder(spark, "upsert_keep_existing"))
-    return merged.selectExpr(*MILEAGE_OVERVIEW)
+    return DAILY_MILEAGE.run(staged, store, new_folder(spark, "upsert_keep_existing")).selectExpr(*MILEAGE_OVERVIEW)
 
 
 def insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The register of the days on which each line ran, with the unseen staged entries added."""
-    folder = new_folder(spark, "insert_if_absent")
     register = read_table(spark, data_dir, "speed_store").selectExpr(*LINE_DAYS.keys)
-    accepted, rejected = LINE_DAYS.check(read_table(spark, data_dir, "speed_rows"), register)
-    return concurrently(
-        spark,
-        lambda: save(upsert.insert_if_absent(register, accepted), f"{folder}/register"),
-        lambda: save(rejected, f"{folder}/quarantine"),
-    )[0]
+    merged = LINE_DAYS.run(read_table(spark, data_dir, "speed_rows"), register, new_folder(spark, "insert_if_absent"))
+    return merged.selectExpr(*LINE_DAYS.keys, "action = 'inserted' AS is_new")
 
 
 def upsert_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +105,7 @@ def database_load(spark: SparkSession, data_dir: str, url: str | None = None) ->
     save(rejected, f"{folder}/quarantine")
     with nullcontext(Database(spark, url)) if url else in_memory_database(spark) as database:
         database.upsert("daily_mileage", stored, keys)
-        database.upsert("daily_mileage", accepted, keys, upsert.LOAD_ORDER)
+        database.upsert("daily_mileage", accepted, keys, LOAD_ORDER)
         return save(database.read("daily_mileage", split_on="service_date"), f"{folder}/read_back")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from sheetmill.functions.sql import literal, quoted
 from sheetmill.functions.text import table_name
-from sheetmill.runtime import escape_glob, task_count
+from sheetmill.runtime import escape_glob, hadoop_path, task_count
 
 BYTE_ORDER_MARK = "\ufeff"
 
@@ -28,6 +28,7 @@ def export_csv(rows: DataFrame, folder: str, title: str, per: str | None = None,
     With ``per``, each value of that column, such as a source file, gets one CSV file of its own, in ``order``.
     """
     path = f"{folder}/{safe_name(rows.sparkSession, title)}"
+    _claim(rows.sparkSession, path)
     first = next(name for name in rows.columns if name != per)
     if per:
         rows = _one_task_per_value(rows, per, order)
@@ -46,6 +47,7 @@ def export_with_own_headers(rows: DataFrame, path: str, per: str) -> None:
 
     Each file has its own header line. It replaces the earlier file of its value; other values keep theirs.
     """
+    _claim(rows.sparkSession, path)
     head = f"(-1 AS pos, concat({literal(BYTE_ORDER_MARK)}, {_line('header')}) AS line)"
     body = f"(pos, {_line('texts')} AS line)"
     lines = rows.selectExpr(quoted(per), f"inline(IF(pos = 0, array({head}, {body}), array({body})))")
@@ -53,6 +55,17 @@ def export_with_own_headers(rows: DataFrame, path: str, per: str) -> None:
     in_order.write.partitionBy(per).option("partitionOverwriteMode", "dynamic").mode("overwrite").text(path)
 
 
+def _claim(spark: SparkSession, path: str) -> None:
+    """Mark the path as an export's, by a hidden file beside it. Anything else that lies there is never replaced."""
+    folder, _, name = path.rpartition("/")
+    file_system, export = hadoop_path(spark, path)
+    _, marker = hadoop_path(spark, f"{folder or '.'}/.{name}.export")
+    if not file_system.exists(marker):
+        if file_system.exists(export):
+            raise FileExistsError(f"{path} exists and is not an earlier export")
+        file_system.createNewFile(marker)
+
+
 def _one_task_per_value(rows: DataFrame, per: str, order: Sequence[str]) -> DataFrame:
     """The task count is fixed because creating many small files takes time that their bytes do not show."""
     return rows.repartition(task_count(rows.sparkSession), per).sortWithinPartitions(per, *order)

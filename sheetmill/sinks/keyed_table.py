@@ -12,11 +12,14 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sheetmill.operators.upsert import LOAD_ORDER, Mode, conform, newest_values, with_versions, without_versions
-from sheetmill.runtime import escape_glob, hadoop_path, save
+from sheetmill.runtime import escape_glob, hadoop_path, save, stack
 
-SNAPSHOT_EVERY = 16
+# Every n-th load writes a snapshot. A greater n makes loads cheaper and reads dearer.
+SNAPSHOT_EVERY_SETTING = "spark.sheetmill.snapshotEvery"
+DEFAULT_SNAPSHOT_EVERY = 32
 
 
 class KeyedTable:
@@ -27,6 +30,7 @@ class KeyedTable:
         self.keys = list(keys)
         self._spark = spark
         self._initial = initial
+        self._snapshot_every = int(spark.conf.get(SNAPSHOT_EVERY_SETTING, str(DEFAULT_SNAPSHOT_EVERY)))
         self._opened: dict[str, DataFrame] = {}
 
     def is_written(self) -> bool:
@@ -35,17 +39,22 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The table as it stands now. Later loads do not change the returned frame."""
-        parts = self._parts(self._current_folders())
-        if not parts:
-            raise FileNotFoundError(f"nothing has been loaded into {self.path}")
-        return without_versions(parts[0] if len(parts) == 1 else newest_values(parts, self.keys))
+        return self._merged(self._current_parts())
+
+    def lookup(self, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+        """The rows that match ``wanted`` on columns that never change within a key. Only those rows are merged."""
+        return self._merged([part.join(wanted.select(*on), list(on), "semi") for part in self._current_parts()])
+
+    def greatest(self, key: str) -> object:
+        """The greatest value of a key column, or None. It takes a scan of that column and no merge."""
+        return stack(part.select(key) for part in self._current_parts()).agg(F.max(key)).first()[0]
 
     def upsert(self, rows: DataFrame, order: Sequence[str] = LOAD_ORDER, mode: Mode = Mode.OVERWRITE) -> None:
         """Apply rows as if all rows ever loaded had come in ``order``. Columns that the table lacks are dropped."""
         folders = self._current_folders()
         parts = self._parts(folders)
         changes = with_versions(conform(rows, parts[0], keep=order) if parts else rows, self.keys, order, mode)
-        if 0 < len(folders) < SNAPSHOT_EVERY:
+        if 0 < len(folders) < self._snapshot_every:
             self._write(newest_values([changes], self.keys), "changes", folders)
         else:
             self._write(newest_values([*parts, changes], self.keys), "snapshot", folders)
@@ -57,7 +66,7 @@ class KeyedTable:
             self._write(rows, "changes" if folders else "snapshot", folders)
         else:
             self._write(newest_values([self._initial, rows], self.keys), "snapshot", folders)
-        if len(folders) >= SNAPSHOT_EVERY:
+        if len(folders) >= self._snapshot_every:
             self.snapshot()
 
     def snapshot(self) -> str:
@@ -67,6 +76,14 @@ class KeyedTable:
             self._write(newest_values(self._parts(folders), self.keys), "snapshot", folders)
         return f"{self.path}/{self._current_folders()[0]}"
 
+    def _merged(self, parts: list[DataFrame]) -> DataFrame:
+        return without_versions(parts[0] if len(parts) == 1 else newest_values(parts, self.keys))
+
+    def _current_parts(self) -> list[DataFrame]:
+        if parts := self._parts(self._current_folders()):
+            return parts
+        raise FileNotFoundError(f"nothing has been loaded into {self.path}")
+
     def _current_folders(self) -> list[str]:
         """The names of the newest complete snapshot and of the complete changes after it."""
         file_system, pattern = hadoop_path(self._spark, f"{escape_glob(self.path)}/*/_SUCCESS")

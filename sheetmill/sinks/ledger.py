@@ -31,9 +31,9 @@ class Ledger:
         Arrivals bring ledger columns, ``started_at`` among them, and are told apart by the column ``once_per``.
         So a replay appends nothing, and gets back exactly the work that an interrupted run left undone.
         """
-        unseen = arrivals.join(self.read().where(f"{once_per} IS NOT NULL"), once_per, "anti")
+        unseen = arrivals.join(self._table.lookup(arrivals, [once_per]), once_per, "anti")
         self.append(with_columns(unseen, {"status": "'processing'"}))
-        return self.read().where("status = 'processing'").join(arrivals, once_per, "semi")
+        return self._table.lookup(arrivals, [once_per]).where("status = 'processing'")
 
     def close(self, attempts: DataFrame, outcomes: DataFrame, on: str) -> None:
         """Close attempts with their outcomes' ``status``, ``error_message``, ``archive_path`` and ``ended_at``."""
@@ -43,7 +43,7 @@ class Ledger:
 
     def append(self, attempts: DataFrame) -> None:
         """Store new attempts under unused ids."""
-        last_id = self.read().selectExpr("coalesce(max(attempt_id), 0)").first()[0]
+        last_id = self._table.greatest("attempt_id") or 0
         # Ids are dealt in interleaved lanes, which keeps them compact without numbering all rows in one task.
         lane = f"pmod(xxhash64(event_id, file_id), {_ID_LANES})"
         turn = f"(row_number() OVER (PARTITION BY {lane} ORDER BY event_id, file_id) - 1L)"

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sheetmill.functions.file_names import base_name, spreadsheet_extension
 from sheetmill.functions.sql import literal
-from sheetmill.runtime import escape_glob, with_columns
+from sheetmill.runtime import escape_glob, spread, with_columns
 
 INPUT_PREFIX = "input/"
 
@@ -69,6 +69,13 @@ def batch_inputs(objects: DataFrame, prefix: str = INPUT_PREFIX) -> DataFrame:
     return list_spreadsheets(objects, prefix).where("batch_eligible").selectExpr(*objects.columns)
 
 
+def fetch(objects: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The objects whose ``file_id`` is wanted. The range of those ids reaches the scan, which can then skip content."""
+    low, high = wanted.selectExpr("min(file_id)", "max(file_id)").first()
+    in_range = objects.where(f"file_id BETWEEN {literal(low)} AND {literal(high)}")
+    return spread(in_range).join(wanted, "file_id", "semi")
+
+
 def check_downloads(objects: DataFrame) -> DataFrame:
     """Add ``fetched_bytes``, an MD5 ``fingerprint`` and a ``status`` of ok, incomplete or failed."""
     return with_columns(

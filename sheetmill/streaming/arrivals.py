@@ -9,13 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from sheetmill.functions.file_names import archive_path
-from sheetmill.operators.attempts import attempts_for
+from sheetmill.functions.sql import literal
+from sheetmill.operators.attempts import OBJECT, attempts_for
 from sheetmill.plans.batch import load_workbooks
 from sheetmill.plans.results import file_outcomes
 from sheetmill.plans.warehouse import Warehouse
-from sheetmill.runtime import Scratch, concurrently, local_frame, spread, stack
+from sheetmill.runtime import Scratch, concurrently, local_frame, stack
 from sheetmill.sinks.keyed_table import KeyedTable
 from sheetmill.sources.events import decode_events
+from sheetmill.sources.objects import fetch
 from sheetmill.streaming.runner import start
 
 _OUTCOME_SCHEMA = """event_id bigint, carrier_id bigint, object_key string, file_id bigint, status string,
@@ -58,17 +60,21 @@ def handle_events(events: DataFrame, objects: DataFrame, warehouse: Warehouse, r
         keyless = notices.where("object_key IS NULL")
         attempts, _ = concurrently(
             warehouse.spark,
-            lambda: scratch.save(warehouse.ledger.open(scratch.save(attempts_for(notices, objects)), "event_id")),
+            lambda: _open_attempts(notices, objects, warehouse, scratch),
             lambda: rejected_events(warehouse).add(events.join(keyless, "event_id", "semi").distinct()),
         )
-        fetched = spread(objects).join(attempts, "file_id", "semi")
-        files = file_outcomes(load_workbooks(fetched, warehouse, run_time, scratch).results)
-        outcomes = _outcomes(stack([attempts.drop("status", "error_message"), keyless]), files)
+        files = file_outcomes(load_workbooks(fetch(objects, attempts), warehouse, run_time, scratch).results)
+        outcomes = _outcomes(stack([attempts.drop("status", "error_message"), keyless]), files, run_time)
         event_outcomes(warehouse).add(outcomes.drop("error_message", "ended_at"))
         warehouse.ledger.close(attempts, outcomes, "event_id")
 
 
-def _outcomes(events: DataFrame, files: DataFrame) -> DataFrame:
+def _open_attempts(notices: DataFrame, objects: DataFrame, warehouse: Warehouse, scratch: Scratch) -> DataFrame:
+    announced = objects.join(notices, OBJECT, "semi")
+    return scratch.save(warehouse.ledger.open(scratch.save(attempts_for(notices, announced)), once_per="event_id"))
+
+
+def _outcomes(events: DataFrame, files: DataFrame, run_time: datetime) -> DataFrame:
     judged = events.join(
         files.selectExpr("file_id", "status", "reason", "table_count", "error_message"), "file_id", "left"
     )
@@ -83,5 +89,5 @@ def _outcomes(events: DataFrame, files: DataFrame) -> DataFrame:
         "coalesce(table_count, 0) AS table_count",
         f"IF(file_id IS NULL, NULL, {archive_path('file_name', status, 'started_at')}) AS archive_path",
         "IF(file_id IS NULL, 'The announced object does not exist', error_message) AS error_message",
-        "started_at AS ended_at",
+        f"greatest(started_at, {literal(run_time)}) AS ended_at",
     )

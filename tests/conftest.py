@@ -6,6 +6,7 @@ import pytest
 from sheetmill.operators.blocks import BLOCK_ROWS_SETTING
 from sheetmill.runtime import build_session
 from tests.support.messy_data import write_messy_tables
+from tests.support.running import setting
 
 
 @pytest.fixture(scope="session")
@@ -45,6 +46,5 @@ def data_dir(request):
 @pytest.fixture
 def tiny_blocks(spark):
     """Make ordered calculations split even the small groups of a test."""
-    spark.conf.set(BLOCK_ROWS_SETTING, "1")
-    yield
-    spark.conf.unset(BLOCK_ROWS_SETTING)
+    with setting(spark, BLOCK_ROWS_SETTING, "1"):
+        yield

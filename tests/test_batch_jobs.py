@@ -13,7 +13,7 @@ from sheetmill.plans.partners import merge_partners
 from sheetmill.plans.warehouse import Warehouse
 from sheetmill.sinks.database import in_memory_database
 from tests.support import garage
-from tests.support.compare import rows_of, tuples_of
+from tests.support.compare import assert_same_rows, rows_of, tuples_of
 from tests.support.workbooks import table, upload, xlsx
 
 RUN_TIME = datetime(2024, 6, 15, 6)
@@ -156,8 +156,10 @@ def test_a_carrier_without_its_partner_report_gets_an_issue(spark, tmp_path):
         upload(2, "Task status tomorrow.xlsx", sheets),
         upload(3, "Task status today.xlsx", sheets, carrier_id=2),
     ]
-    warehouse = Warehouse(spark, str(tmp_path), bundled_catalog())
-    merged = merge_partners(table(spark, "workbooks", uploads), warehouse, "task_status", RUN_TIME)
+    with in_memory_database(spark) as database:
+        warehouse = Warehouse(spark, str(tmp_path), bundled_catalog(), database=database)
+        merged = merge_partners(table(spark, "workbooks", uploads), warehouse, "task_status", RUN_TIME)
+        assert_same_rows(database.read("merged_task_status_today_tomorrow", "carrier_id"), rows_of(merged))
     assert tuples_of(merged, "carrier_id", "open_count_today", "open_count_tomorrow") == [(1, None, 0)]
     assert [path.name for path in tmp_path.glob("runs/*/*")] == ["merged_task_status_today_tomorrow"]
     assert tuples_of(warehouse.issues.read(), "carrier_id", "message") == [

@@ -3,6 +3,8 @@
 import csv
 from pathlib import Path
 
+import pytest
+
 from sheetmill.runtime import local_frame
 from sheetmill.sinks.csv import export_csv, export_with_own_headers, read_csv
 from tests.support.compare import tuples_of
@@ -36,6 +38,14 @@ def test_a_new_export_replaces_the_earlier_one(spark, tmp_path):
     assert read_csv(spark, export_csv(rows.where("pos = 3"), str(tmp_path), "T"), rows.schema).count() == 1
 
 
+def test_a_folder_that_is_no_export_is_left_alone(spark, tmp_path):
+    (tmp_path / "t").mkdir()
+    (tmp_path / "t" / "thesis.txt").write_text("mine")
+    with pytest.raises(FileExistsError):
+        export_csv(awkward_rows(spark), str(tmp_path), "T")
+    assert (tmp_path / "t" / "thesis.txt").read_text() == "mine"
+
+
 def test_one_export_per_source_file(spark, tmp_path):
     rows = awkward_rows(spark)
     path = export_csv(rows, str(tmp_path), "T", per="file_id", order=["pos"])
@@ -52,11 +62,11 @@ def test_exports_with_own_headers_replace_only_their_own_file(spark, tmp_path):
             for pos, texts in reversed(list(enumerate(lines)))
         ]
         rows = local_frame(spark, records, "owner int, pos int, header array<string>, texts array<string>")
-        export_with_own_headers(rows, str(tmp_path), "owner")
+        export_with_own_headers(rows, str(tmp_path / "export"), "owner")
 
     export((1, ["old"], [["x"]]), (2, ["kept", None], [["y", None]]))
     export((1, ["a,b", "n"], [[text, "1"] for text in AWKWARD]))
-    assert {file.parent.name: parse(file) for file in tmp_path.glob("*/part-*")} == {
+    assert {file.parent.name: parse(file) for file in tmp_path.glob("export/*/part-*")} == {
         "owner=1": [["a,b", "n"], *([text, "1"] for text in AWKWARD)],
         "owner=2": [["kept", ""], ["y", ""]],
     }

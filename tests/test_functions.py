@@ -11,6 +11,7 @@ from sheetmill.functions.sql import literal, quoted
 from sheetmill.runtime import local_frame
 from sheetmill.sources.tables import CELL
 from tests.support import model
+from tests.support.running import setting
 from tests.support.workbooks import cell
 
 
@@ -125,11 +126,8 @@ def test_report_names(spark):
 
 def test_archive_paths_do_not_depend_on_the_time_zone(spark):
     in_the_spring_gap = literal(datetime(2024, 3, 29, 2, 30, 5))
-    spark.conf.set("spark.sql.session.timeZone", "Asia/Jerusalem")
-    try:
+    with setting(spark, "spark.sql.session.timeZone", "Asia/Jerusalem"):
         paths = evaluate(spark, file_names.archive_path("x", "'failed'", in_the_spring_gap), ["a.b.xlsx", ".hidden"])
-    finally:
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert paths == [
         "archive/20240329/failed/a.b_20240329_023005.xlsx",
         "archive/20240329/failed/.hidden_20240329_023005",

@@ -12,6 +12,7 @@ from sheetmill.plans.staged import LINE_SPEEDS
 from sheetmill.queries import files, series, sheets
 from sheetmill.runtime import new_folder, spread
 from sheetmill.sources.tables import read_table
+from tests.support.running import setting
 
 
 def plan_of(frame):
@@ -28,9 +29,8 @@ def steps(plan, name):
 @pytest.fixture
 def no_broadcasts(spark):
     """Plan as for inputs too large to broadcast."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        yield
 
 
 @pytest.mark.parametrize("job", [files.file_discovery, files.route_files, files.normalize_file_name])

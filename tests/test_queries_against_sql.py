@@ -1,11 +1,14 @@
 """Each job that SQL can state must give the rows and column types that DuckDB gives."""
 
+from functools import partial
 from importlib import import_module
 
 import pytest
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from sheetmill.operators.blocks import BLOCK_ROWS_SETTING
 from tests.support.compare import assert_same_rows, run_sql
+from tests.support.running import setting, side_by_side
 
 MODULES = ["files", "sheets", "series", "staging", "tracking", "streams"]
 STATED = {
@@ -41,11 +44,22 @@ def check(spark, data_dir, name):
     assert_same_rows(result, expected.to_pylist())
 
 
+@pytest.fixture(scope="module")
+def checks(request, spark, data_dir):
+    return side_by_side(request, partial(check, spark, data_dir))
+
+
+@pytest.fixture(scope="module")
+def split_checks(request, spark, messy_dir):
+    with setting(spark, BLOCK_ROWS_SETTING, "1"):
+        return side_by_side(request, partial(check, spark, messy_dir))
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_job_equals_its_sql(spark, data_dir, name):
-    check(spark, data_dir, name)
+def test_job_equals_its_sql(checks, name):
+    checks[name].result()
 
 
 @pytest.mark.parametrize("name", ORDERED)
-def test_job_equals_its_sql_when_large_groups_are_split(spark, messy_dir, tiny_blocks, name):
-    check(spark, messy_dir, name)
+def test_job_equals_its_sql_when_large_groups_are_split(split_checks, name):
+    split_checks[name].result()

@@ -11,6 +11,7 @@ from sheetmill.queries import files, reports, streams, tracking, trials
 from sheetmill.queries.tracking_sql import DATED_NOTICES
 from tests.support import model
 from tests.support.compare import assert_same_rows, run_sql, tuples_of
+from tests.support.running import side_by_side
 from tests.support.workbooks import cell
 
 
@@ -39,11 +40,21 @@ def test_workbook_scan(spark, data_dir):
     assert_same_rows(files.workbook_scan(spark, data_dir), expected)
 
 
-@pytest.mark.parametrize("target", model.KEYS)
-def test_load(spark, messy_dir, target):
-    assert model.offers(model.input_files(messy_dir), target)
-    expected = model.target_rows(model.input_files(messy_dir), target, messy_dir)
-    assert_same_rows(getattr(reports, f"load_{target}")(spark, messy_dir), expected)
+@pytest.fixture(scope="module")
+def single_loads(request, spark, messy_dir):
+    uploads = model.input_files(messy_dir)
+
+    def check(target):
+        assert model.offers(uploads, target)
+        loaded = getattr(reports, f"load_{target}")(spark, messy_dir)
+        assert_same_rows(loaded, model.target_rows(uploads, target, messy_dir))
+
+    return side_by_side(request, check)
+
+
+@pytest.mark.parametrize("name", model.KEYS)
+def test_load(single_loads, name):
+    single_loads[name].result()
 
 
 def test_ingest_reports(spark, data_dir, written):

@@ -33,22 +33,23 @@ _TIME = r"(?: (?:[01]?\d|2[0-3]):[0-5]?\d:[0-5]?\d)?"
 
 
 class DateForm(NamedTuple):
-    """One way to write a day: its pattern, and the replacement that puts its groups in ISO order."""
+    """One way to write a day: its pattern, what the pattern's three groups hold, and the century if it has none."""
 
     pattern: str
-    iso: str
+    groups: str = "dmy"
+    century: str = ""
 
     def with_optional_time(self) -> DateForm:
-        return DateForm(self.pattern + _TIME, self.iso)
+        return self._replace(pattern=self.pattern + _TIME)
 
 
-SLASHED = DateForm(f"{_PART}/{_PART}/{_YEAR}", "$3-$2-$1")
-SLASHED_PADDED = DateForm(rf"(\d\d)/(\d\d)/{_YEAR}", "$3-$2-$1")
-YEAR_FIRST = DateForm(f"{_YEAR}-{_PART}-{_PART}", "$1-$2-$3")
-DOTTED = DateForm(rf"{_PART}\.{_PART}\.{_YEAR}", "$3-$2-$1")
-HYPHENATED = DateForm(f"{_PART}-{_PART}-{_YEAR}", "$3-$2-$1")
-DOTTED_20YY = DateForm(rf"{_PART}\.{_PART}\.([0-5]\d|6[0-8])", "20$3-$2-$1")
-DOTTED_19YY = DateForm(rf"{_PART}\.{_PART}\.(69|[7-9]\d)", "19$3-$2-$1")
+SLASHED = DateForm(f"{_PART}/{_PART}/{_YEAR}")
+SLASHED_PADDED = DateForm(rf"(\d\d)/(\d\d)/{_YEAR}")
+YEAR_FIRST = DateForm(f"{_YEAR}-{_PART}-{_PART}", groups="ymd")
+DOTTED = DateForm(rf"{_PART}\.{_PART}\.{_YEAR}")
+HYPHENATED = DateForm(f"{_PART}-{_PART}-{_YEAR}")
+DOTTED_20YY = DateForm(rf"{_PART}\.{_PART}\.([0-5]\d|6[0-8])", century="20")
+DOTTED_19YY = DateForm(rf"{_PART}\.{_PART}\.(69|[7-9]\d)", century="19")
 
 DAY_ONLY_FORMS = (SLASHED, YEAR_FIRST, DOTTED, HYPHENATED, DOTTED_20YY, DOTTED_19YY)
 TIMED_FORMS = tuple(form.with_optional_time() for form in (SLASHED, YEAR_FIRST, DOTTED))
@@ -62,14 +63,20 @@ def _padded(pattern: str) -> str:
 def parse_date(text: str, forms: Sequence[DateForm] = ALL_FORMS) -> str:
     """The real day that the text spells in one of the forms, else null.
 
-    The form is picked by pattern and cast once. Trying ``try_to_timestamp`` form by form would cost a
-    JVM exception for every miss.
+    One regular expression rewrites all forms with a full year as ISO text, which is then cast. Trying
+    ``try_to_timestamp`` form by form would cost a JVM exception for every miss.
     """
-    branches = " ".join(
-        f"WHEN {matches(text, _padded(pattern))} THEN {substitute(text, whole(_padded(pattern)), iso)}"
-        for pattern, iso in forms
-    )
-    return f"try_cast(CASE {branches} END AS DATE)"
+    centuries = dict.fromkeys(form.century for form in forms)
+    readings = (_as_iso(text, [form for form in forms if form.century == century]) for century in centuries)
+    return f"coalesce({', '.join(f'try_cast({reading} AS DATE)' for reading in readings)})"
+
+
+def _as_iso(text: str, forms: Sequence[DateForm]) -> str:
+    """The groups of the forms that do not match are empty, so text in none of the forms leaves only hyphens."""
+    groups = list(enumerate("".join(form.groups for form in forms), start=1))
+    year, month, day = ("".join(f"${number}" for number, holds in groups if holds == part) for part in "ymd")
+    any_form = _padded("|".join(form.pattern for form in forms))
+    return substitute(text, whole(f"{any_form}|(?s:.*)"), f"{forms[0].century}{year}-{month}-{day}")
 
 
 def parse_month_label(text: str) -> str:

@@ -1,46 +1,81 @@
-"""Command line: ``python -m sheetmill {ingest,resume,watch} SOURCE WAREHOUSE``."""
+"""Command line: ``python -m sheetmill --help``."""
 
 from __future__ import annotations
 
 import argparse
+import json
 import sys
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame
+
+from sheetmill.plans import trial
 from sheetmill.plans.batch import ingest, resume
-from sheetmill.plans.catalog import bundled_catalog, read_catalog
+from sheetmill.plans.catalog import Catalog, bundled_catalog, read_catalog
 from sheetmill.plans.warehouse import Warehouse
 from sheetmill.runtime import build_session
 from sheetmill.sinks.database import Database
 from sheetmill.sources.objects import batch_inputs, read_folder, stream_folder
 from sheetmill.streaming.workbooks import watch_workbooks
 
-_JOBS = "ingest: load every workbook; resume: load those that have not succeeded yet; watch: load new ones as a stream"
-
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job. The exit status of a batch job is 1 if any file failed."""
+    """Run one job. The exit status of a batch load is 1 if any file failed."""
+    options = _parser().parse_args(arguments)
+    return options.run(options, read_catalog(options.catalog) if options.catalog else bundled_catalog())
+
+
+def _parser() -> argparse.ArgumentParser:
+    reading = argparse.ArgumentParser(add_help=False)
+    reading.add_argument("source", help="a folder of workbooks, or one workbook")
+    reading.add_argument("--catalog", help="a TOML catalog (default: the bundled transit reports)")
+    reading.add_argument("--carrier", type=int, default=0, help="the carrier of files outside carrier_id=<n> folders")
+    loading = argparse.ArgumentParser(add_help=False, parents=[reading])
+    loading.add_argument("warehouse", help="the folder that receives the targets and reports")
+    loading.add_argument("--database", help="a JDBC address that also receives the keyed targets")
+
     parser = argparse.ArgumentParser(prog="sheetmill", description="Load spreadsheet reports into keyed tables.")
-    parser.add_argument("job", choices=["ingest", "resume", "watch"], help=_JOBS)
-    parser.add_argument("source", help="a folder of workbooks, or one workbook")
-    parser.add_argument("warehouse", help="the folder that receives the targets and reports")
-    parser.add_argument("--catalog", help="a TOML catalog (default: the bundled transit reports)")
-    parser.add_argument("--carrier", type=int, default=0, help="the carrier of files outside carrier_id=<n> folders")
-    parser.add_argument("--database", help="a JDBC address that also receives the keyed targets")
-    parser.add_argument("--every", help="keep watching at this interval, such as '1 minute' (default: stop when done)")
-    options = parser.parse_args(arguments)
-
-    catalog = read_catalog(options.catalog) if options.catalog else bundled_catalog()
+    jobs = parser.add_subparsers(required=True)
+    jobs.add_parser("ingest", parents=[loading], help="load every workbook").set_defaults(run=_ingest)
+    jobs.add_parser("resume", parents=[loading], help="load those that have not succeeded").set_defaults(run=_resume)
+    jobs.add_parser("draft", parents=[reading], help="propose missing column lists").set_defaults(run=_draft)
+    watch = jobs.add_parser("watch", parents=[loading], help="load new workbooks as a stream")
+    watch.add_argument("--every", help="keep watching at this interval, such as '1 minute' (default: stop when done)")
+    watch.set_defaults(run=_watch)
+    return parser
+
+
+def _ingest(options: argparse.Namespace, catalog: Catalog) -> int:
+    return _report(ingest(options.source, _warehouse(options, catalog), carrier_id=options.carrier))
+
+
+def _resume(options: argparse.Namespace, catalog: Catalog) -> int:
+    return _report(resume(_workbooks(options), _warehouse(options, catalog)))
+
+
+def _watch(options: argparse.Namespace, catalog: Catalog) -> int:
+    arriving = batch_inputs(stream_folder(build_session(), options.source, options.carrier), prefix="")
+    watch_workbooks(arriving, _warehouse(options, catalog), every=options.every).awaitTermination()
+    return 0
+
+
+def _draft(options: argparse.Namespace, catalog: Catalog) -> int:
+    for table, columns in trial.propose_columns(_workbooks(options), catalog).items():
+        print(f"[tables.{table}]\ncolumns = {json.dumps(columns, ensure_ascii=False)}")
+    return 0
+
+
+def _workbooks(options: argparse.Namespace) -> DataFrame:
+    return batch_inputs(read_folder(build_session(), options.source, options.carrier), prefix="")
+
+
+def _warehouse(options: argparse.Namespace, catalog: Catalog) -> Warehouse:
     spark = build_session()
     database = Database(spark, options.database) if options.database else None
-    warehouse = Warehouse(spark, options.warehouse, catalog, database=database)
-    if options.job == "watch":
-        arriving = batch_inputs(stream_folder(spark, options.source, options.carrier), prefix="")
-        watch_workbooks(arriving, warehouse, every=options.every).awaitTermination()
-        return 0
-    if options.job == "ingest":
-        outcomes = ingest(options.source, warehouse, carrier_id=options.carrier)
-    else:
-        outcomes = resume(batch_inputs(read_folder(spark, options.source, options.carrier), prefix=""), warehouse)
+    return Warehouse(spark, options.warehouse, catalog, database=database)
+
+
+def _report(outcomes: DataFrame) -> int:
     files_by_status = dict(outcomes.groupBy("status").count().collect())
     print(", ".join(f"{count} {status}" for status, count in sorted(files_by_status.items())) or "no files")
     return int("failed" in files_by_status)

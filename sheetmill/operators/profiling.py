@@ -10,7 +10,7 @@ from sheetmill.functions.sql import literal, quoted, quoted_list
 from sheetmill.functions.text import column_name, dash_to_null, has_content
 from sheetmill.functions.values import cell_as, cell_date
 from sheetmill.operators.cutting import table_heads
-from sheetmill.runtime import aggregate, materialize
+from sheetmill.runtime import aggregate, as_settings, materialize
 
 # Text columns get some room to grow, within limits; one without values gets a middling width.
 TEXT_HEADROOM = 100
@@ -83,7 +83,8 @@ def header_layouts(tables: DataFrame) -> DataFrame:
     }
     signatures = materialize(aggregate(heads, ["table_id", "signature"], usage))
     usual = aggregate(signatures, ["table_id"], {"_usual": "min((-file_count, signature)).signature"})
-    return signatures.join(usual, "table_id").selectExpr("* EXCEPT (_usual)", "signature = _usual AS is_usual")
+    compared = signatures.join(as_settings(usual), "table_id")
+    return compared.selectExpr("* EXCEPT (_usual)", "signature = _usual AS is_usual")
 
 
 def estimate_cardinalities(rows: DataFrame, column_sets: Mapping[str, Sequence[str]]) -> DataFrame:

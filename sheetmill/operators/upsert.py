@@ -94,7 +94,7 @@ def with_versions(source: DataFrame, keys: Sequence[str], order: Sequence[str],
     """Replace the ``order`` columns by a version: one per row to overwrite, one per value to keep existing ones."""
     version = f"struct({quoted_list(order)})"
     values = {name: kind for name, kind in source.dtypes if name not in keys and name not in order}
-    if mode is Mode.OVERWRITE:
+    if Mode(mode) is Mode.OVERWRITE:
         return source.selectExpr(*map(quoted, [*keys, *values]), f"{version} AS {VERSION}")
     columns = list(map(quoted, keys))
     for name, kind in values.items():

@@ -87,6 +87,8 @@ def rebuild(grids: Grids, warehouse: Warehouse, run_time: datetime | None = None
     how many of them were quarantined, and how many rows the target has in the end.
     """
     catalog, run_time = warehouse.catalog, run_time or datetime.now()
+    if not any(target.key for target in catalog.targets.values()):
+        raise ValueError("the catalog has no keyed target to rebuild")
     if any(table.is_written() for table in warehouse.targets.values()):
         raise FileExistsError(f"a rebuild needs a new warehouse, but {warehouse.root} has targets already")
     account = {

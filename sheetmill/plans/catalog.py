@@ -225,29 +225,31 @@ class Catalog:
 
     def __post_init__(self) -> None:
         _require(self.tables, "a catalog needs at least one table")
-        earlier = {}
-        for name, table in self.tables.items():
-            _require(table.target in self.targets, f"table {name}: there is no target {table.target}")
-            absent = [column for column in self.targets[table.target].key if column not in table.column_names]
-            _require(not absent, f"table {name} lacks the key column(s) {', '.join(absent)}")
-            _require(
-                table.is_named or not self.targets[table.target].key, f"table {name}: a keyed target needs columns"
-            )
-            for item in table.borrowed:
-                lender = earlier.get((table.report, item.table))
-                _require(
-                    lender and item.column in lender.column_names, f"table {name}: nothing to borrow as {item.name}"
-                )
-            earlier[table.report, name] = table
+        for place, name in enumerate(self.tables):
+            self._check_table(name, earlier=list(self.tables)[:place])
         for name in self.targets:
             _require(name.isidentifier(), f"target {name!r}: use letters, digits and underscores")
             _require(self.tables_of(name), f"no table feeds the target {name}")
         for name, merge in self.merges.items():
-            sides = [self.tables[side].column_names for side in merge.tables if side in self.tables]
-            _require(
-                len(merge.tables) == sum(merge.on in side for side in sides) == 2,
-                f"merge {name} needs two tables with {merge.on}",
-            )
+            known = set(merge.tables) & set(self.tables)
+            _require(len(known) == len(merge.tables) == 2, f"merge {name} needs two tables")
+            for side in merge.tables:
+                _require(merge.on in self.tables[side].column_names, f"merge {name}: table {side} lacks {merge.on}")
+
+    def _check_table(self, name: str, earlier: list[str]) -> None:
+        table = self.tables[name]
+        _require(table.target in self.targets, f"table {name}: there is no target {table.target}")
+        _require(table.is_named or not self.key_of(name), f"table {name}: a keyed target needs columns")
+        absent = [column for column in self.key_of(name) if column not in table.column_names]
+        _require(not absent, f"table {name} lacks the key column(s) {', '.join(absent)}")
+        lenders = {other: self.tables[other] for other in earlier if self.tables[other].report == table.report}
+        for item in table.borrowed:
+            can_lend = item.table in lenders and item.column in lenders[item.table].column_names
+            _require(can_lend, f"table {name}: nothing to borrow as {item.name}")
+
+    def parts(self) -> list[Part]:
+        """The parts of all tables."""
+        return [part for table in self.tables.values() for part in table.parts]
 
     def tables_of(self, target: str) -> list[str]:
         """The names of the tables that feed a target."""

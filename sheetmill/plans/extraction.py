@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sheetmill.functions.sql import evaluated_once, literal
 from sheetmill.operators import columns
-from sheetmill.operators.cutting import cut_tables
+from sheetmill.operators.cutting import cut_regions, cut_tables
 from sheetmill.operators.grids import Grids
 from sheetmill.operators.keys import read_key_cells
 from sheetmill.operators.routing import with_clean_names
@@ -76,19 +76,27 @@ def extract_grids(grids: Grids, catalog: Catalog, scratch: Scratch) -> Extractio
 
 
 def cut_parts(grids: Grids, catalog: Catalog) -> DataFrame:
-    """The cut table of every part of the catalog, narrowed to its wanted columns and checked against its layout."""
-    parts = cut_tables(grids, _layouts(grids.rows.sparkSession, catalog))
+    """The cut table of every part of the catalog, narrowed to its wanted columns and checked against its layout.
+
+    Steps that rebuild every row are left out unless some part needs them.
+    """
+    layouts = _layouts(grids.rows.sparkSession, catalog)
+    if any(part.anchor == "title" for part in catalog.parts()):
+        parts = cut_tables(grids, layouts)
+    else:
+        parts = cut_regions(grids, layouts).selectExpr("*", "CAST(array() AS ARRAY<STRING>) AS dropped_headers")
     parts = columns.require_first_header(parts, "first_header")
-    parts = columns.exclude_columns(parts, "excluded")
-    parts = columns.select_columns(parts, "selected")
+    if any(part.exclude for part in catalog.parts()):
+        parts = columns.exclude_columns(parts, "excluded")
+    if any(part.select for part in catalog.parts()):
+        parts = columns.select_columns(parts, "selected")
     parts = columns.reject_wider_than(parts, "max_width")
     return parts.selectExpr(*FILE, "pos", "row_count", "header", "cells", "dropped_headers", "rejection", "table_id")
 
 
 def _gathered(parts: DataFrame, catalog: Catalog) -> DataFrame:
     """With many parts, gather each one's rows into full-sized files rather than one small file per task and part."""
-    part_count = sum(len(table.parts) for table in catalog.tables.values())
-    return parts.hint("rebalance", "table_id") if part_count > _MAX_FILES_PER_TASK else parts
+    return parts.hint("rebalance", "table_id") if len(catalog.parts()) > _MAX_FILES_PER_TASK else parts
 
 
 def _layouts(spark: SparkSession, catalog: Catalog) -> DataFrame:

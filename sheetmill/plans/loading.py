@@ -6,6 +6,7 @@ in order of upload time.
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
 from functools import partial
 from typing import NamedTuple
@@ -23,6 +24,7 @@ from sheetmill.plans.warehouse import Warehouse
 from sheetmill.runtime import Scratch, concurrently, stack
 from sheetmill.sinks.csv import export_csv, export_with_own_headers
 
+_LOG = logging.getLogger(__name__)
 _ORDER = ("modified_at", "file_id", "_table", "pos")
 
 
@@ -90,6 +92,8 @@ def _upsert(warehouse: Warehouse, name: str, offered: dict[str, DataFrame]) -> N
     target, table = warehouse.catalog.targets[name], warehouse.targets[name]
     rows = check_keys(_stacked(warehouse, name, offered), table.keys).accepted
     table.upsert(rows, _ORDER, target.mode)
+    if unknown := [column for column in rows.columns if column not in [*table.columns(), *_ORDER]]:
+        _LOG.warning("target %s was created without the column(s) %s; rebuild it to load them", name, unknown)
     if target.csv:
         export_csv(table.read(), warehouse.exports, name)
     if warehouse.database:

@@ -6,15 +6,16 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from sheetmill.functions.sql import literal
+from sheetmill.functions.sql import is_in, literal
 from sheetmill.functions.text import dash_to_null, has_content
 from sheetmill.functions.values import cell_as
 from sheetmill.operators.cleaning import clear_null_markers
 from sheetmill.operators.columns import SKIPPED_COLUMN
 from sheetmill.operators.cutting import table_cells
 from sheetmill.operators.grids import Grids
+from sheetmill.operators.profiling import draft_columns
 from sheetmill.plans.catalog import Catalog
-from sheetmill.plans.extraction import cut_parts, extract_grids, part_id
+from sheetmill.plans.extraction import cut_parts, extract_grids, extract_workbooks, part_id
 from sheetmill.plans.tables import build_table
 from sheetmill.runtime import Scratch, aggregate, materialize, settings_frame, stack
 
@@ -34,6 +35,17 @@ def offered_rows(grids: Grids, catalog: Catalog, target: str, run_time: datetime
         return materialize(clear_null_markers(stack(tables)))
 
 
+def propose_columns(objects: DataFrame, catalog: Catalog) -> dict[str, list[str]]:
+    """A ``columns`` setting for each table that has none, from the headers and values in the workbooks."""
+    unnamed = {part_id(name, 0): name for name, table in catalog.tables.items() if not table.is_named}
+    with Scratch(objects.sparkSession) as scratch:
+        parts = extract_workbooks(objects, catalog, scratch).parts
+        drafts = draft_columns(table_cells(parts.where(f"{is_in('table_id', unnamed)} AND rejection IS NULL")))
+        column = f"coalesce(concat(column_name, ' ', column_type), {literal(SKIPPED_COLUMN)})"
+        in_order = {"columns": f"sort_array(collect_list((col_pos, {column} AS text))).text"}
+        return {unnamed[part]: columns for part, columns in sorted(aggregate(drafts, ["table_id"], in_order).collect())}
+
+
 def unreadable_values(grids: Grids, catalog: Catalog) -> DataFrame:
     """The values that a load would lose because they do not fit their column's type, such as ``1,204`` or ``tbd``.
 

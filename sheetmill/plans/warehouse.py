@@ -13,7 +13,7 @@ from sheetmill.functions.sql import literal
 from sheetmill.operators.upsert import QUARANTINE_KEY
 from sheetmill.plans.catalog import Catalog
 from sheetmill.plans.results import ISSUE_COLUMNS
-from sheetmill.runtime import aggregate, stack
+from sheetmill.runtime import aggregate, local_frame, stack
 from sheetmill.sinks.database import Database
 from sheetmill.sinks.keyed_table import KeyedTable
 from sheetmill.sinks.ledger import Ledger
@@ -71,9 +71,11 @@ class Warehouse:
 
     def target_sizes(self) -> DataFrame:
         """``target, carrier_id, row_count`` over all keyed targets."""
-        rows = stack(
-            table.read().selectExpr(f"{literal(name)} AS target", "carrier_id")
-            for name, table in self.targets.items()
-            if self.catalog.targets[name].key
+        keyed = (name for name, target in self.catalog.targets.items() if target.key)
+        filled = (
+            self.targets[name].read().selectExpr(f"{literal(name)} AS target", "carrier_id")
+            for name in keyed
+            if self.targets[name].is_readable()
         )
+        rows = stack([local_frame(self.spark, [], "target string, carrier_id bigint"), *filled])
         return aggregate(rows, ["target", "carrier_id"], {"row_count": "count(*)"})

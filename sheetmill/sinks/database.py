@@ -64,24 +64,21 @@ class Database:
         Rows that share a key are applied in ``order``; without one, keys must be unique. Rows with a null key
         are left out, and so are columns that an existing table lacks.
         """
-        rows = check_keys(clear_null_markers(rows), keys).accepted
-        if order:
-            rows = without_versions(newest_values([with_versions(rows, keys, order, mode)], keys))
         with Scratch(self._spark) as scratch, closing(self._connect()) as connection:
-            widths = _column_widths(connection, table)
-            if widths:
-                rows = check_keys(
-                    rows.select(*(quoted(name) for name in rows.columns if name in widths)), keys
-                ).accepted
+            existing = _column_widths(connection, table)
+            unknown = [name for name in rows.columns if existing and name not in [*existing, *order]]
+            rows = check_keys(clear_null_markers(rows.drop(*unknown)), keys).accepted
+            if order:
+                rows = without_versions(newest_values([with_versions(rows, keys, order, mode)], keys))
             rows = scratch.save(rows)
-            profile = _profile(rows)
-            types = {name: self._sql_type(kind, profile.text_widths.get(name)) for name, kind in rows.dtypes}
-            if widths:
-                outgrown = [name for name, width in profile.text_widths.items() if width > (widths[name] or width)]
+            row_count, needed = _profile(rows)
+            types = {name: self._sql_type(kind, needed.get(name)) for name, kind in rows.dtypes}
+            if existing:
+                outgrown = [name for name, width in needed.items() if existing[name] and width > existing[name]]
                 prepare = [statement for name in outgrown for statement in _widen(table, name, types[name])]
             else:
                 prepare = [_create(table, types, f"PRIMARY KEY ({_names(keys)})")]
-            with self._staged(connection, rows, keys, types, profile.row_count) as staging:
+            with self._staged(connection, rows, keys, types, row_count) as staging:
                 _transact(connection, *prepare, _merge(table, staging, types, keys, mode))
 
     def read(self, table: str, split_on: str) -> DataFrame:
@@ -181,7 +178,7 @@ def _merge(table: str, staging: str, types: Mapping[str, str], keys: Sequence[st
         name: f"NULLIF(s.{_name(name)}, '{_NULL_MARKER}')" if sql_type.startswith("VARCHAR") else f"s.{_name(name)}"
         for name, sql_type in types.items()
     }
-    assignment = "{column} = {value}" if mode is Mode.OVERWRITE else "{column} = COALESCE({value}, t.{column})"
+    assignment = "{column} = {value}" if mode == Mode.OVERWRITE else "{column} = COALESCE({value}, t.{column})"
     updates = [assignment.format(column=_name(name), value=value) for name, value in values.items() if name not in keys]
     same_key = " AND ".join(f"t.{key} = s.{key}" for key in map(_name, keys))
     return (

@@ -37,6 +37,14 @@ class KeyedTable:
         """Whether any load has completed."""
         return bool(self._current_folders())
 
+    def is_readable(self) -> bool:
+        """Whether the table has columns yet, from initial rows or from a load."""
+        return self._initial is not None or self.is_written()
+
+    def columns(self) -> list[str]:
+        """The table's columns, which its initial rows or else its first load settle."""
+        return without_versions(self._current_parts()[0]).columns
+
     def read(self) -> DataFrame:
         """The table as it stands now. Later loads do not change the returned frame."""
         return self._merged(self._current_parts())

@@ -37,6 +37,11 @@ MAX_COLUMNS = 16_384
 _ARCHIVE_ERRORS = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFError, OSError, RuntimeError)
 _DAMAGE = (*_ARCHIVE_ERRORS, ElementTree.ParseError, LookupError, ValueError, OverflowError)
 
+# In a number format, quoted or escaped text, colours and locales say nothing about the value.
+_FORMAT_DECORATION = re.compile(r'"[^"]*"|[\\_*].|\[(?![hms]+\])[^\]]*\]')
+# An m is a month only where no hour or second makes it a minute.
+_DATE_PLACEHOLDER = re.compile(r"[dy]|^[^hs\[]*m[^hs]*$")
+
 _CHUNK_BYTES = 1 << 18
 _BATCH_ROWS = 4096
 _CELL = pa.struct({"kind": pa.string(), "text": pa.string(), "num": pa.float64(), "ts": pa.timestamp("us")})
@@ -191,8 +196,8 @@ def _date_styles(styles: Element) -> set[str]:
     """The cell styles whose number format shows a day, month or year."""
     shows_date = dict.fromkeys(BUILT_IN_DATE_FORMATS, True)
     for custom in styles.iterfind("{*}numFmts/{*}numFmt"):
-        code = re.sub(r'"[^"]*"|[\\_*].|\[(?![hms]+\])[^\]]*\]', "", custom.get("formatCode", "").lower())
-        shows_date[custom.get("numFmtId")] = bool(re.search(r"[dy]|^[^hs\[]*m[^hs]*$", code))
+        code = _FORMAT_DECORATION.sub("", custom.get("formatCode", "").lower())
+        shows_date[custom.get("numFmtId")] = bool(_DATE_PLACEHOLDER.search(code))
     formats = styles.iterfind("{*}cellXfs/{*}xf")
     return {str(index) for index, style in enumerate(formats) if shows_date.get(style.get("numFmtId"))}
 

@@ -149,6 +149,15 @@ def test_the_command_line_takes_a_folder_or_one_file(spark, tmp_path, capsys):
     assert tuples_of(warehouse.ledger.read(), "status") == [("failed",), *[("success",)] * 3]
 
 
+def test_columns_are_proposed_for_a_table_without(spark, tmp_path, capsys):
+    (tmp_path / "garage.toml").write_text(garage.CATALOG_TEXT)
+    notes = [["Notes"], [None, "Seen-On", "Who", "Bus count", "Km"], [1, "5.3.24", "Ada", "-", 1], [2, None, 7, 3, 2.5]]
+    (tmp_path / "Garage stock.xlsx").write_bytes(xlsx({"Cover": notes}))
+    assert main(["draft", str(tmp_path), "--catalog", str(tmp_path / "garage.toml")]) == 0
+    columns = '["_", "seen_on date", "who string", "bus_count bigint", "km double"]'
+    assert capsys.readouterr().out == f"[tables.notes]\ncolumns = {columns}\n"
+
+
 def test_a_carrier_without_its_partner_report_gets_an_issue(spark, tmp_path):
     sheets = {"Sheet1": [[]] * 6 + [["Zone", "Tasks"], ["North", 5]]}
     uploads = [

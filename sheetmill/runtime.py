@@ -24,10 +24,12 @@ T = TypeVar("T")
 MAX_CONCURRENT_JOBS = 16
 MAX_SETTINGS_ROWS = 10_000
 MAX_SETTINGS_BYTES = 8 << 20
+MAX_BROADCAST_ROWS = 200_000
 
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sheet rows compress very well but cost much CPU, so a small shuffle is still worth several tasks.
@@ -50,8 +52,8 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.split("[")[0] == "local"
 
 
-def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder that ``spark.checkpoint.dir`` names."""
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that ``spark.checkpoint.dir`` names. Only a single-machine session may leave it unset."""
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
@@ -59,7 +61,23 @@ def new_folder(spark: SparkSession, label: str) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="sheetmill-"))
         shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    return shared.rstrip("/")
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """An unused path in the shared folder."""
+    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute rows once into the shared folder, where they outlive any executor.
+
+    With ``spark.cleaner.referenceTracking.cleanCheckpoints``, Spark removes the files once nothing refers to them.
+    """
+    context = rows.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_folder(rows.sparkSession))
+    return rows.checkpoint()
 
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -154,3 +172,9 @@ def as_settings(table: DataFrame) -> DataFrame:
     if head.num_rows > MAX_SETTINGS_ROWS or head.nbytes > MAX_SETTINGS_BYTES:
         return table
     return F.broadcast(table.sparkSession.createDataFrame(head, table.schema))
+
+
+def broadcast_if_few(narrow_rows: DataFrame) -> DataFrame:
+    """Rows of a few short columns, to be broadcast if a count shows them to be few. More are joined by shuffle."""
+    few = narrow_rows.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS
+    return F.broadcast(narrow_rows) if few else narrow_rows

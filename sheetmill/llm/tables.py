@@ -1,0 +1,27 @@
+"""The text and vector tables of a data folder, and the vocabulary files that go with them."""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+
+from sheetmill.runtime import escape_glob, hadoop_path
+
+# Parquet's usual row group size. A file below it is read by a single task.
+_UNSPLIT_BYTES = 128 << 20
+
+
+def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table ``<data_dir>/<name>.parquet``. A single small file is dealt out, so that every core gets a share."""
+    path = f"{data_dir}/{name}.parquet"
+    table = spark.read.parquet(escape_glob(path))
+    file_system, located = hadoop_path(spark, path)
+    status = file_system.getFileStatus(located)
+    unsplit = status.isFile() and status.getLen() < _UNSPLIT_BYTES
+    return table.repartition(spark.sparkContext.defaultParallelism, table.columns[0]) if unsplit else table
+
+
+def vocabulary_file(name: str, folder: str | None = None) -> str:
+    """The path of a tokenizer's file in a folder, by default the one that ``TOKENIZER_DIR`` names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

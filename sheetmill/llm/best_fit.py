@@ -1,0 +1,78 @@
+"""Best-fit decreasing bin packing, worked out from the number of items of each length.
+
+Items of equal length are interchangeable, and so are bins with equal room. One step can therefore fill a whole run
+of bins, and the packing of any number of items is described by a plan whose size depends on the capacity alone.
+"""
+
+from __future__ import annotations
+
+from collections import defaultdict
+from collections.abc import Mapping
+from typing import NamedTuple
+
+
+class Placement(NamedTuple):
+    """The items of a length ranked from ``first_rank`` to before ``end_rank`` go, in turn, into consecutive bins."""
+
+    length: int
+    first_rank: int
+    end_rank: int
+    first_bin: int
+    per_bin: int
+    first_offset: int
+
+
+class OpenBins:
+    """Runs of bins by their remaining capacity, under a segment tree that holds the largest capacity of each range."""
+
+    def __init__(self, capacity: int):
+        self._leaves = 1 << capacity.bit_length()
+        self._largest = [0] * (2 * self._leaves)
+        self._runs: dict[int, list[range]] = defaultdict(list)
+
+    def add(self, room: int, bins: range) -> None:
+        if room and bins:
+            self._runs[room].append(bins)
+            self._refresh(room)
+
+    def take_tightest(self, length: int) -> tuple[int, range]:
+        """Remove a run of the bins with the least room that is enough for the length. There must be such a bin."""
+        node = 1
+        while node < self._leaves:
+            node = 2 * node if self._largest[2 * node] >= length else 2 * node + 1
+        room = node - self._leaves
+        bins = self._runs[room].pop()
+        self._refresh(room)
+        return room, bins
+
+    def _refresh(self, room: int) -> None:
+        node = self._leaves + room
+        self._largest[node] = room if self._runs[room] else 0
+        while node := node // 2:
+            self._largest[node] = max(self._largest[2 * node], self._largest[2 * node + 1])
+
+
+def plan_best_fit(counts: Mapping[int, int], capacity: int) -> list[Placement]:
+    """The placements that best-fit decreasing makes, given how many items there are of each length.
+
+    Each length splits at most two runs of bins, and a bin holds fewer than ``sqrt(2 * capacity)`` different lengths.
+    So there are fewer than ``(2 * capacity) ** 1.5`` placements, and usually about ``3 * capacity``.
+    """
+    if not all(0 < length <= capacity for length in counts):
+        raise ValueError(f"lengths must lie between 1 and {capacity}")
+    open_bins = OpenBins(capacity)
+    open_bins.add(capacity, range(sum(counts.values())))
+    plan = []
+    for length in sorted(counts, reverse=True):
+        placed = 0
+        while waiting := counts[length] - placed:
+            room, bins = open_bins.take_tightest(length)
+            # A bin that has taken an item stays the tightest for as long as another one fits.
+            per_bin = min(room // length, waiting)
+            filled = bins[: waiting // per_bin]
+            end_rank = placed + per_bin * len(filled)
+            plan.append(Placement(length, placed, end_rank, filled.start, per_bin, capacity - room))
+            open_bins.add(room - per_bin * length, filled)
+            open_bins.add(room, bins[len(filled) :])
+            placed = end_rank
+    return plan

@@ -1,0 +1,103 @@
+"""Token ids from a ``tokenizers`` vocabulary, asking the library only once for each distinct word."""
+
+from __future__ import annotations
+
+from itertools import chain, islice
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
+
+from sheetmill.llm.arrays import bounds_of, bytes_of, cut_bytes, slices_of
+
+ID_TYPE = np.dtype("<u4")
+
+_REMEMBERED_WORDS = 500_000
+_REMEMBERED_WORD_BYTES = 64
+_WORDS_PER_CALL = 128
+_BYTES_PER_BATCH = 1 << 13
+# In UTF-8, all white space starts with a byte up to 0x20 or with one of these four.
+_STARTS_NO_SPACE = np.array([byte > 0x20 and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256)])
+_IS_ASCII_LETTER = np.array([byte < 128 and chr(byte).isalpha() for byte in range(256)])
+
+
+class WordEncoder:
+    """Gives exactly the ids of ``tokenizer.encode(text, add_special_tokens=False)``, several times faster.
+
+    A byte-level vocabulary never merges across the start of a word, so texts are cut there and repeated words are
+    looked up. With any other kind of vocabulary, and around special tokens, whole texts go to the library.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        splitter = tokenizer.pre_tokenizer
+        self._tokenizer = tokenizer
+        self._special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        self._by_word = (
+            tokenizer.normalizer is None
+            and isinstance(splitter, ByteLevel)
+            and splitter.use_regex
+            and not splitter.add_prefix_space
+            and not any(" " in token for token in self._special)
+        )
+        tokens = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
+        self._token_bytes = np.array([len(token or "") for token in tokens])
+        self._known: dict[bytes, bytes] = {}
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts end to end, and the bounds of each text in them."""
+        data, text_bounds = bytes_of(texts)
+        word_bounds = self._word_bounds(texts, data, text_bounds)
+        words = cut_bytes(data, word_bounds).dictionary_encode()
+        ids, id_bounds = bytes_of(self._ids_of(words.dictionary).take(words.indices))
+        return ids.view(ID_TYPE), id_bounds[np.searchsorted(word_bounds, text_bounds)] // ID_TYPE.itemsize
+
+    def _word_bounds(self, texts: pa.Array, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+        cuts = np.zeros(len(data) + 1, bool)
+        before, after = data[:-1], data[1:]
+        spaces = np.flatnonzero((before == ord(" ")) | (before == ord("\n")))
+        cuts[spaces[_STARTS_NO_SPACE[after[spaces]]]] = True
+        stops = np.flatnonzero((after == ord(".")) | (after == ord(",")))
+        cuts[stops[_IS_ASCII_LETTER[before[stops]]] + 1] = True
+        for row in np.flatnonzero(~self._divisible(texts)):
+            cuts[text_bounds[row] : text_bounds[row + 1]] = False
+        cuts[text_bounds] = True
+        return np.flatnonzero(cuts)
+
+    def _divisible(self, texts: pa.Array) -> np.ndarray:
+        """Which texts have the ids of their words, one after the other."""
+        divisible = np.full(len(texts), self._by_word)
+        for token in self._special:
+            divisible[pc.indices_nonzero(pc.match_substring(texts, token))] = False
+        return divisible
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of each word as one binary value."""
+        ids = pa.array(list(map(self._known.get, words.to_numpy(zero_copy_only=False))), pa.large_binary())
+        new_words = words.filter(ids.is_null())
+        spaced = pc.match_substring_regex(new_words.cast(pa.large_string()), r"^ [\pL\pN]")
+        spaced = pc.and_(spaced, self._divisible(new_words))
+        new_ids = pa.nulls(len(new_words), pa.large_binary())
+        for chosen, ask in ((spaced, self._ask_together), (pc.invert(spaced), self._ask)):
+            new_ids = pc.replace_with_mask(new_ids, chosen, ask(new_words.filter(chosen)))
+        short = pc.less_equal(pc.binary_length(new_words), _REMEMBERED_WORD_BYTES)
+        learned = zip(*(values.filter(short).to_numpy(zero_copy_only=False) for values in (new_words, new_ids)))
+        self._known.update(islice(learned, _REMEMBERED_WORDS - len(self._known)))
+        return pc.replace_with_mask(ids, ids.is_null(), new_ids)
+
+    def _ask_together(self, words: pa.Array) -> pa.Array:
+        """Encode words that start with a space as running text, and part the ids by the bytes that they spell."""
+        data, bounds = bytes_of(words)
+        running_texts = cut_bytes(data, np.append(bounds[:-1:_WORDS_PER_CALL], bounds[-1]))
+        ids = bytes_of(self._ask(running_texts))[0].view(ID_TYPE)
+        return cut_bytes(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds) * ID_TYPE.itemsize)
+
+    def _ask(self, texts: pa.Array) -> pa.Array:
+        parts = [pa.array([], pa.large_binary())]
+        for part in slices_of(texts, _BYTES_PER_BATCH):
+            strings = texts[part].cast(pa.large_string()).to_pylist()
+            ids = [encoded.ids for encoded in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
+            flat = np.fromiter(chain.from_iterable(ids), ID_TYPE)
+            parts.append(cut_bytes(flat, bounds_of(list(map(len, ids))) * ID_TYPE.itemsize))
+        return pa.concat_arrays(parts)

@@ -1,0 +1,90 @@
+"""A hierarchical index over 64-bit fingerprints in Gray order, for Hamming joins inside a task.
+
+Neighbours in Gray order share many bits. Every node stands for a run of them and records, as a mask and a pattern,
+the bits on which they all agree. A child only adds to its parent's bits, so the differences between two nodes
+accumulate on the way down, and once they pass the limit nothing below the two can match (Tang et al., "Efficient
+Processing of Hamming-Distance-Based Similarity-Search Queries Over MapReduce", 2015).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+
+GRAY_SHIFTS = (1, 2, 4, 8, 16, 32)
+
+_LEAF_SIZE = 8
+_PAIRS_AT_ONCE = 1 << 14
+
+
+def gray_ranks(fingerprints: np.ndarray) -> np.ndarray:
+    """The place of each unsigned fingerprint in the reflected Gray code."""
+    ranks = fingerprints.copy()
+    for shift in GRAY_SHIFTS:
+        ranks ^= ranks >> shift
+    return ranks
+
+
+class GrayTree:
+    """The index of distinct unsigned fingerprints that are sorted by Gray rank. Node 0 is the root."""
+
+    def __init__(self, fingerprints: np.ndarray):
+        self.fingerprints = fingerprints
+        levels = list(_levels(gray_ranks(fingerprints)))
+        self.starts, self.ends = map(np.concatenate, zip(*levels))
+        self.is_leaf = self.ends - self.starts <= _LEAF_SIZE
+        # A leaf is its own only child, so that it can wait while the other tree is still descending.
+        self.children = np.column_stack([np.arange(len(self.starts)), np.full(len(self.starts), -1)])
+        self.children[~self.is_leaf] = np.arange(1, len(self.starts)).reshape(-1, 2)
+        padded = np.append(fingerprints, fingerprints[-1])
+        runs = [np.column_stack(level).ravel() for level in levels]
+        self.patterns = np.concatenate([np.bitwise_and.reduceat(padded, bounds)[::2] for bounds in runs])
+        self.masks = self.patterns | ~np.concatenate([np.bitwise_or.reduceat(padded, bounds)[::2] for bounds in runs])
+        self.members = fingerprints[np.minimum(self.starts[:, None] + np.arange(_LEAF_SIZE), self.ends[:, None] - 1)]
+
+    def near_pairs(self, other: GrayTree, max_distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The indices in both trees of all fingerprints within the distance, in batches of bounded size.
+
+        A pair may come more than once. Within one tree it comes in at least one of its two orders.
+        """
+        pending = [(np.zeros(1, np.intp), np.zeros(1, np.intp))]
+        while pending:
+            left, right = pending.pop()
+            differences = (self.patterns[left] ^ other.patterns[right]) & self.masks[left] & other.masks[right]
+            alive = np.bitwise_count(differences) <= max_distance
+            left, right = left[alive], right[alive]
+            arrived = self.is_leaf[left] & other.is_leaf[right]
+            yield self._compare_leaves(other, left[arrived], right[arrived], max_distance)
+            left = np.repeat(self.children[left[~arrived]], 2)
+            right = np.tile(other.children[right[~arrived]], 2).ravel()
+            wanted = (left >= 0) & (right >= 0)
+            if other is self:
+                wanted &= self.starts[left] <= self.starts[right]
+            left, right = left[wanted], right[wanted]
+            for first in range(0, len(left), _PAIRS_AT_ONCE):
+                pending.append((left[first : first + _PAIRS_AT_ONCE], right[first : first + _PAIRS_AT_ONCE]))
+
+    def _compare_leaves(
+        self, other: GrayTree, left: np.ndarray, right: np.ndarray, max_distance: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        near = np.bitwise_count(self.members[left][:, :, None] ^ other.members[right][:, None, :]) <= max_distance
+        pair, mine, theirs = np.unravel_index(np.flatnonzero(near), near.shape)
+        return self._index(left[pair], mine), other._index(right[pair], theirs)
+
+    def _index(self, leaves: np.ndarray, places: np.ndarray) -> np.ndarray:
+        return np.minimum(self.starts[leaves] + places, self.ends[leaves] - 1)
+
+
+def _levels(ranks: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The starts and ends of the nodes, level by level. A node splits at the first bit on which its ranks differ."""
+    starts, ends = np.array([0]), np.array([len(ranks)])
+    while len(starts):
+        yield starts, ends
+        inner = ends - starts > _LEAF_SIZE
+        starts, ends = starts[inner], ends[inner]
+        varying = ranks[starts] ^ ranks[ends - 1]
+        for shift in GRAY_SHIFTS:
+            varying |= varying >> shift
+        middles = np.searchsorted(ranks, ranks[ends - 1] & ~(varying >> 1))
+        starts, ends = np.column_stack([starts, middles]).ravel(), np.column_stack([middles, ends]).ravel()

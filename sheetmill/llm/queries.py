@@ -1,0 +1,90 @@
+"""Ready-made jobs that apply each operator, with production settings, to a whole table of a data folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from sheetmill.llm.chat import format_conversations
+from sheetmill.llm.embedding_dedup import group_by_cosine
+from sheetmill.llm.line_dedup import remove_repeated_lines
+from sheetmill.llm.mixing import Mix, measure, plan_mix, repeating_weights
+from sheetmill.llm.packing import cut_into_pieces, pack_pieces
+from sheetmill.llm.simhash_dedup import group_by_simhash
+from sheetmill.llm.tables import read_corpus_table, vocabulary_file
+from sheetmill.llm.token_counts import count_tokens
+from sheetmill.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from sheetmill.llm.url_filter import declared_aliases, judge_urls, rule_table
+
+HELD_OUT = "crc32(CAST(doc_id AS STRING)) % 4 = 2"
+BLOCKED_URLS = ("net/", "example.com/de/")
+ALLOWED_URLS = ("example.net/en/", "org/fr/")
+SOURCE_WEIGHTS = (5, 2, 1)
+TOKEN_LIMIT = 4096
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model learnt from the labelled documents, a quarter of which is held out for judging it."""
+    labels = read_corpus_table(spark, data_dir, "labels").where(f"NOT {HELD_OUT}")
+    return fit_toxicity(read_corpus_table(spark, data_dir, "documents"), labels)
+
+
+def weighted_mix(docs: DataFrame) -> Mix:
+    """A mix as large as the documents, in which the sources weigh 5, 2 and 1 in turn and repeat up to three times."""
+    sizes = measure(docs)
+    return plan_mix(sizes, repeating_weights(sizes, SOURCE_WEIGHTS))
+
+
+def checksummed_pieces(docs: DataFrame) -> DataFrame:
+    """The documents as pieces of byte-level tokens, each with the CRC-32 of its ids."""
+    return cut_into_pieces(docs, vocabulary_file("byte_bpe_50k.json")).withColumn("ids_crc32", F.crc32("token_ids"))
+
+
+def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2048 tokens, with a checksum in place of its ids."""
+    return pack_pieces(checksummed_pieces(read_corpus_table(spark, data_dir, "documents")).drop("token_ids"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, the sentences that cause it, and whether its label was held out of training."""
+    scored = score_toxicity(read_corpus_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
+    return scored.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "score", "predicted", "offending")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page may be used, by the rule for its URL or else by those for the aliases that pages declare."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    return judge_urls(pages, rule_table(spark, BLOCKED_URLS, ALLOWED_URLS), declared_aliases(pages))
+
+
+def fuzzy_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that repeat, or nearly repeat, an earlier one."""
+    return remove_repeated_lines(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words the weighted mix takes from each document, beside its source's size and target."""
+    return weighted_mix(read_corpus_table(spark, data_dir, "documents")).usage()
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bytes and SentencePiece tokens of each document, and whether it is too long for a context of 4096."""
+    counted = count_tokens(read_corpus_table(spark, data_dir, "documents"), vocabulary_file("piece_bpe_32k.model"))
+    n_bytes = "CAST(coalesce(octet_length(text), 0) AS BIGINT)"
+    return counted.selectExpr("doc_id", f"{n_bytes} AS n_bytes", "n_tokens", f"n_tokens > {TOKEN_LIMIT} AS over_limit")
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash in hexadecimal, and the smallest id in its group of near duplicates."""
+    groups = group_by_simhash(read_corpus_table(spark, data_dir, "documents"))
+    return groups.selectExpr("doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "component_id")
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.93 or more within its label, its group, and whether it is the one kept."""
+    return group_by_cosine(read_corpus_table(spark, data_dir, "embeddings"))
+
+
+def maximal_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conversations that no longer one continues, in ChatML, with the spans of the assistant's turns."""
+    return format_conversations(read_corpus_table(spark, data_dir, "conversations"))

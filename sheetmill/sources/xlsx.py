@@ -16,7 +16,7 @@ import zlib
 from collections.abc import Iterable, Iterator
 from datetime import datetime, timedelta
 from decimal import Decimal
-from itertools import chain, islice
+from itertools import batched, chain
 from typing import IO
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
@@ -28,8 +28,9 @@ MISSING_VALUE_TEXTS = frozenset(
     ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN"]
     + ["<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null"]
 )
-# The built-in number formats that show a day, and the size of a sheet (ECMA-376).
-BUILT_IN_DATE_FORMATS = frozenset(["14", "15", "16", "17", "22"])
+# The built-in number formats that show a day or a time, the one for a duration, and the size of a sheet (ECMA-376).
+BUILT_IN_MOMENT_FORMATS = ["14", "15", "16", "17", "18", "19", "20", "21", "22", "45", "47"]
+BUILT_IN_DURATION_FORMAT = "46"
 MAX_ROWS = 1_048_576
 MAX_COLUMNS = 16_384
 
@@ -39,11 +40,13 @@ _DAMAGE = (*_ARCHIVE_ERRORS, ElementTree.ParseError, LookupError, ValueError, Ov
 
 # In a number format, quoted or escaped text, colours and locales say nothing about the value.
 _FORMAT_DECORATION = re.compile(r'"[^"]*"|[\\_*].|\[(?![hms]+\])[^\]]*\]')
-# An m is a month only where no hour or second makes it a minute.
-_DATE_PLACEHOLDER = re.compile(r"[dy]|^[^hs\[]*m[^hs]*$")
+_MOMENT_PLACEHOLDER = re.compile(r"[dmyhs]")
+_DURATION_PLACEHOLDER = re.compile(r"\[[hms]+\]")
 
 _CHUNK_BYTES = 1 << 18
 _BATCH_ROWS = 4096
+_HELD_BYTES = 32 << 20
+_DAY_SECONDS = 86_400
 _CELL = pa.struct({"kind": pa.string(), "text": pa.string(), "num": pa.float64(), "ts": pa.timestamp("us")})
 _ROW = pa.struct(
     {"file_id": pa.int64(), "sheet": pa.string(), "row_idx": pa.int32(), "cells": pa.list_(_CELL), "error": pa.string()}
@@ -69,19 +72,28 @@ def _decode(file_id: int, content: bytes | None, wanted: list[str] | None) -> It
         return
     for sheet in workbook.sheets:
         if wanted is None or sheet in wanted:
-            rows = ((file_id, sheet, index, cells, None) for index, cells in workbook.rows(sheet))
-            try:
-                batches = _to_batches(chain([(file_id, sheet, None, None, None)], rows))
-            except _DAMAGE as error:
-                batches = _to_batches([(file_id, sheet, None, None, f"malformed sheet: {error}")])
-            yield from batches
+            yield from _decode_sheet(file_id, workbook, sheet)
 
 
-def _to_batches(rows: Iterable[tuple]) -> list[pa.RecordBatch]:
-    """All rows at once, because a sheet that turns out to be malformed must give none."""
-    rows = iter(rows)
-    chunks = iter(lambda: list(islice(rows, _BATCH_ROWS)), [])
-    return [pa.RecordBatch.from_struct_array(pa.array(chunk, _ROW)) for chunk in chunks]
+def _decode_sheet(file_id: int, workbook: _Workbook, sheet: str) -> Iterable[pa.RecordBatch]:
+    """A malformed sheet must give no rows. So a small sheet is held until its end, and a large one is read twice."""
+
+    def batches() -> Iterator[pa.RecordBatch]:
+        rows = ((file_id, sheet, index, cells, None) for index, cells in workbook.rows(sheet))
+        return _to_batches(chain([(file_id, sheet, None, None, None)], rows))
+
+    held, size = [], 0
+    try:
+        for batch in batches():
+            size += batch.nbytes
+            held = [*held, batch] if size <= _HELD_BYTES else []
+    except _DAMAGE as error:
+        return _to_batches([(file_id, sheet, None, None, f"malformed sheet: {error}")])
+    return held or batches()
+
+
+def _to_batches(rows: Iterable[tuple]) -> Iterator[pa.RecordBatch]:
+    return (pa.RecordBatch.from_struct_array(pa.array(chunk, _ROW)) for chunk in batched(rows, _BATCH_ROWS))
 
 
 class _Workbook:
@@ -102,13 +114,14 @@ class _Workbook:
         }
         self._from_1904 = any(item.get("date1904") in ("1", "true") for item in root.iter(f"{self._ns}workbookPr"))
         by_type = dict(self._parts.values())
-        self._shared = [self._string_cell(item) for item in self._optional(by_type.get("sharedStrings"))]
-        self._date_styles = _date_styles(self._optional(by_type.get("styles")))
+        strings, styles = (self._optional(by_type.get(name)) for name in ("sharedStrings", "styles"))
+        self._shared = [self._string_cell(item) for item in _stream_children(strings, "*")]
+        self._time_styles = _time_styles(ElementTree.parse(styles).getroot())
 
     def rows(self, sheet: str) -> Iterator[tuple[int, list[Cell | None]]]:
         """The index and cells of each row of the sheet that holds a value."""
         number = 0
-        for row in _stream_rows(self._package.open(self._parts[self.sheets[sheet]][1])):
+        for row in _stream_children(self._package.open(self._parts[self.sheets[sheet]][1]), "*/{*}sheetData"):
             previous, number = number, int(row.get("r", number + 1))
             if not previous < number <= MAX_ROWS:
                 raise ValueError(f"row {number} is out of place")
@@ -127,8 +140,8 @@ class _Workbook:
             elif kind == "s":
                 cell = self._shared[int(value)]
             elif kind == "n":
-                is_date = element.get("s", "0") in self._date_styles
-                cell = (is_date and self._serial_cell(float(value))) or _number_cell(float(value))
+                shown_as = self._time_styles.get(element.get("s", "0"))
+                cell = (shown_as and self._time_cell(float(value), shown_as)) or _number_cell(float(value))
             elif kind == "b":
                 cell = "bool", str(value in ("1", "true")), None, None
             else:
@@ -140,11 +153,17 @@ class _Workbook:
                 cells[column] = cell
         return cells
 
-    def _serial_cell(self, days: float) -> Cell | None:
-        # The 1900 system counts a 29 February 1900 that never was.
-        epoch = datetime(1904, 1, 1) if self._from_1904 else datetime(1899, 12, 31 if 0 < days < 60 else 30)
+    def _time_cell(self, days: float, shown_as: str) -> Cell | None:
+        """A datetime, or text for a duration or a mere time of day. None if the number cannot be any of them."""
         try:
-            return _datetime_cell(epoch + timedelta(days=days))
+            seconds = math.floor(days * _DAY_SECONDS + 0.5)
+            if shown_as == "duration" or 0 <= seconds < _DAY_SECONDS:
+                minutes, rest = divmod(abs(seconds), 60)
+                return _text_cell(f"{'-' * (seconds < 0)}{minutes // 60:02}:{minutes % 60:02}:{rest:02}")
+            # The 1900 system counts a 29 February 1900 that never was.
+            is_early = 0 < seconds < 60 * _DAY_SECONDS
+            epoch = datetime(1904, 1, 1) if self._from_1904 else datetime(1899, 12, 31 if is_early else 30)
+            return _datetime_cell(epoch + timedelta(seconds=seconds))
         except (OverflowError, ValueError):
             return None
 
@@ -171,35 +190,37 @@ class _Workbook:
     def _xml(self, part: str) -> Element:
         return ElementTree.fromstring(self._package.read(part))
 
-    def _optional(self, part: str | None) -> Element:
-        return self._xml(part) if part in self._package.namelist() else Element("absent")
+    def _optional(self, part: str | None) -> IO[bytes]:
+        return self._package.open(part) if part in self._package.namelist() else io.BytesIO(b"<absent/>")
 
 
-def _stream_rows(part: IO[bytes]) -> Iterator[Element]:
-    """The row elements of a sheet part, holding only a chunk's worth of the XML tree at a time."""
+def _stream_children(part: IO[bytes], parent_path: str) -> Iterator[Element]:
+    """The children of one element of a part, holding only a chunk's worth of the XML tree at a time."""
     builder = ElementTree.TreeBuilder()
     holder = builder.start("holder", {})
     parser = ElementTree.XMLParser(target=builder)
-    rows = None
+    parent = None
     while chunk := part.read(_CHUNK_BYTES):
         parser.feed(chunk)
-        rows = holder.find("*/{*}sheetData")
-        if rows is not None:
-            yield from rows[:-1]
-            del rows[:-1]
+        parent = holder.find(parent_path)
+        if parent is not None:
+            yield from parent[:-1]
+            del parent[:-1]
     parser.close()
-    if rows is not None:
-        yield from rows
+    if parent is not None:
+        yield from parent
 
 
-def _date_styles(styles: Element) -> set[str]:
-    """The cell styles whose number format shows a day, month or year."""
-    shows_date = dict.fromkeys(BUILT_IN_DATE_FORMATS, True)
+def _time_styles(styles: Element) -> dict[str, str | None]:
+    """Whether each cell style shows its number as a ``moment``, as a ``duration``, or as neither."""
+    shown_as: dict[str, str | None] = dict.fromkeys(BUILT_IN_MOMENT_FORMATS, "moment")
+    shown_as[BUILT_IN_DURATION_FORMAT] = "duration"
     for custom in styles.iterfind("{*}numFmts/{*}numFmt"):
         code = _FORMAT_DECORATION.sub("", custom.get("formatCode", "").lower())
-        shows_date[custom.get("numFmtId")] = bool(_DATE_PLACEHOLDER.search(code))
+        moment = "moment" if _MOMENT_PLACEHOLDER.search(code) else None
+        shown_as[custom.get("numFmtId")] = "duration" if _DURATION_PLACEHOLDER.search(code) else moment
     formats = styles.iterfind("{*}cellXfs/{*}xf")
-    return {str(index) for index, style in enumerate(formats) if shows_date.get(style.get("numFmtId"))}
+    return {str(index): shown_as.get(style.get("numFmtId")) for index, style in enumerate(formats)}
 
 
 class _ColumnIndexes(dict):

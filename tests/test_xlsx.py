@@ -57,6 +57,8 @@ def test_cell_references_leave_gaps():
     ("serial", "properties", "expected"),
     [
         ("45352.999999", "", ("datetime", "2024-03-02 00:00:00")),
+        ("0.34375", "", ("text", "08:15:00")),
+        ("0", '<workbookPr date1904="1"/>', ("text", "00:00:00")),
         ("59", "", ("datetime", "1900-02-28 00:00:00")),
         ("61", "", ("datetime", "1900-03-01 00:00:00")),
         ("43890.5", '<workbookPr date1904="1"/>', ("datetime", "2024-03-01 12:00:00")),
@@ -75,7 +77,8 @@ def test_date_systems(serial, properties, expected):
         ("0.0 &quot;days&quot;", "number"),
         ("[Red]0.00", "number"),
         ("0\\k\\m", "number"),
-        ("[h]:mm", "number"),
+        ("[h]:mm", "text"),
+        ("h:mm AM/PM", "datetime"),
         ("General", "number"),
     ],
 )
@@ -89,7 +92,17 @@ def test_only_wanted_sheets_are_read():
     assert {row["sheet"] for row in rows} == {"A"}
 
 
-def test_a_long_sheet_is_read_whole():
+@pytest.fixture(params=[1 << 30, 1000], ids=["held", "read_twice"])
+def any_sheet_size(request, monkeypatch):
+    monkeypatch.setattr("sheetmill.sources.xlsx._HELD_BYTES", request.param)
+
+
+def test_many_shared_strings_are_read_whole():
+    shared = "".join(f"<si><t>text {n}</t></si>" for n in range(50_000))
+    assert first_row('<c t="s"><v>49999</v></c>', shared=shared) == [("text", "text 49999")]
+
+
+def test_a_long_sheet_is_read_whole(any_sheet_size):
     rows = decode(xlsx({"S": [[n, f"row {n}", datetime(2024, 3, 1)] for n in range(20_000)]}))[1:]
     assert [(row["row_idx"], row["cells"][0]["num"]) for row in rows] == [(n, n) for n in range(20_000)]
 
@@ -97,7 +110,7 @@ def test_a_long_sheet_is_read_whole():
 @pytest.mark.parametrize(
     "ending", ["<row><c>", '<row><c t="s"><v>9</v></c></row>', '<row r="1"/>', '<row><c r="ZZZZ9"/></row>']
 )
-def test_a_malformed_sheet_gives_no_rows_and_spares_the_others(ending):
+def test_a_malformed_sheet_gives_no_rows_and_spares_the_others(any_sheet_size, ending):
     rows = decode(xlsx({"Bad": "<row><c><v>1</v></c></row>" * 20_000 + ending, "Good": [[1]]}))
     assert errors(rows) == {"Bad"}
     assert [row["sheet"] for row in rows if row["cells"]] == ["Good"]

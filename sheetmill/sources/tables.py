@@ -10,6 +10,9 @@ from sheetmill.runtime import as_settings, escape_glob
 CELL = "struct<kind string, text string, num double, ts timestamp_ntz>"
 STEP = "struct<sheet string, title string, outcome string, row_count bigint, message string>"
 
+# By default a stream ignores files dated a week before its newest one, as copied or restored files often are.
+_ANY_AGE = "36500d"
+
 SCHEMAS = {
     "workbooks": """file_id bigint, carrier_id bigint, object_key string, modified_at timestamp_ntz,
         size_bytes bigint, content_type string, content binary""",
@@ -57,8 +60,8 @@ def read_settings(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:
-    """The same table as a stream of its files, present and future."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    """The same table as a stream of its files, present and future, however old their timestamps."""
+    reader = spark.readStream.schema(SCHEMAS[name]).options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
     # A file stream refuses the path of a single file, but takes a pattern that matches a file or a folder.
     return _without_nan(reader.parquet(f"{escape_glob(data_dir)}/{{{name}.parquet}}"))
 

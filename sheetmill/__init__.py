@@ -7,7 +7,7 @@ from sheetmill.plans.warehouse import Warehouse
 from sheetmill.runtime import build_session
 from sheetmill.sinks.database import Database
 from sheetmill.streaming.arrivals import watch_arrivals
-from sheetmill.streaming.workbooks import watch_workbooks
+from sheetmill.streaming.workbooks import watch_folder, watch_workbooks
 
 __all__ = [
     "Catalog",
@@ -23,5 +23,6 @@ __all__ = [
     "rebuild",
     "resume",
     "watch_arrivals",
+    "watch_folder",
     "watch_workbooks",
 ]

@@ -15,8 +15,9 @@ from sheetmill.plans.catalog import Catalog, bundled_catalog, read_catalog
 from sheetmill.plans.warehouse import Warehouse
 from sheetmill.runtime import build_session
 from sheetmill.sinks.database import Database
-from sheetmill.sources.objects import batch_inputs, read_folder, stream_folder
-from sheetmill.streaming.workbooks import watch_workbooks
+from sheetmill.sources.folders import read_folder
+from sheetmill.sources.objects import batch_inputs
+from sheetmill.streaming.workbooks import watch_folder
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -54,8 +55,7 @@ def _resume(options: argparse.Namespace, catalog: Catalog) -> int:
 
 
 def _watch(options: argparse.Namespace, catalog: Catalog) -> int:
-    arriving = batch_inputs(stream_folder(build_session(), options.source, options.carrier), prefix="")
-    watch_workbooks(arriving, _warehouse(options, catalog), every=options.every).awaitTermination()
+    watch_folder(options.source, _warehouse(options, catalog), options.carrier, every=options.every).awaitTermination()
     return 0
 
 

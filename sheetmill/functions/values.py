@@ -15,6 +15,7 @@ from sheetmill.functions.text import SPACE, whole
 _NUMBER = whole(rf"{SPACE}*(-?\d+(?:\.\d+)?){SPACE}*")
 _WHOLE_NUMBER = whole(rf"{SPACE}*(-?\d+)(?:\.0+)?{SPACE}*")
 _WHOLE_TYPES = ("int", "bigint")
+_PLAIN_DECIMAL = "0." + "#" * 40
 
 
 def is_numeric_type(data_type: str) -> bool:
@@ -85,5 +86,18 @@ def cell_as(cell: str, data_type: str) -> str:
     return _CELL_READERS[data_type](cell)
 
 
+def as_cell(value: str, data_type: str) -> str:
+    """A value of a catalog type or Spark type as a cell; null for a null."""
+    kind, text, number, moment = "text", f"string({value})", "NULL", "NULL"
+    if is_numeric_type(data_type) or data_type == "year":
+        kind, text, number = "number", f"format_number({value} + 0, '{_PLAIN_DECIMAL}')", value
+    elif data_type in ("date", "month", "timestamp", "timestamp_ntz"):
+        kind, moment = "datetime", value
+    elif data_type == "boolean":
+        kind, text = "bool", f"initcap({text})"
+    cell = f"('{kind}' AS kind, {text} AS text, double({number}) AS num, CAST({moment} AS TIMESTAMP_NTZ) AS ts)"
+    return f"IF({value} IS NULL, NULL, {cell})"
+
+
 def _by_kind(cell: str, kind: str, stored: str, parsed: str) -> str:
     return f"CASE WHEN {cell}.text IS NULL THEN NULL WHEN {cell}.kind = '{kind}' THEN {stored} ELSE {parsed} END"

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from sheetmill.functions.sql import quoted_list
+from sheetmill.functions.file_names import base_name
+from sheetmill.functions.sql import literal, quoted_list
 from sheetmill.operators import measures
 from sheetmill.operators.ordering import RowOrder
-from sheetmill.runtime import aggregate, materialize, stack, with_columns
+from sheetmill.runtime import aggregate, checkpointed, stack, with_columns
 
 OBJECT = ["carrier_id", "object_key"]
 FILE_NAME = ["carrier_id", "file_name"]
@@ -53,6 +55,20 @@ def attempts_for(notices: DataFrame, objects: DataFrame) -> DataFrame:
     )
 
 
+def attempts_at(objects: DataFrame, started_at: datetime, job_name: str, job_run: str | None = None) -> DataFrame:
+    """The attempt to open for each object that a job takes up by itself."""
+    return objects.selectExpr(
+        "file_id",
+        *OBJECT,
+        f"{base_name('object_key')} AS file_name",
+        "'processing' AS status",
+        f"string({literal(job_run)}) AS job_run",
+        f"{literal(job_name)} AS job_name",
+        "size_bytes AS file_size_bytes",
+        f"{literal(started_at)} AS started_at",
+    )
+
+
 def newest_attempts(ledger: DataFrame, per: Sequence[str] = FILE_NAME) -> DataFrame:
     """The most recently created attempt of each file name, or of whatever ``per`` names."""
     others = quoted_list(name for name in ledger.columns if name not in per)
@@ -75,7 +91,7 @@ def close_newest_attempts(ledger: DataFrame, results: DataFrame) -> Closing:
         ledger.where("status = 'processing'").selectExpr(*FILE_NAME, *CREATION_ORDER),
         {"_turn": measures.position_from_end()},
     )
-    pairs = materialize(queue.join(waiting, [*FILE_NAME, "_turn"], "left").drop("_turn", "created_at"))
+    pairs = checkpointed(queue.join(waiting, [*FILE_NAME, "_turn"], "left").drop("_turn", "created_at"))
     closers = pairs.where("attempt_id IS NOT NULL").selectExpr("attempt_id", f"struct({quoted_list(outcome)}) AS _by")
     taken_from = {name: name for name in ("status", "error_message", "archive_path")}
     taken_from |= {"ended_at": "finished_at", "updated_at": "finished_at"}
@@ -122,3 +138,38 @@ def reconcile_arrivals(objects: DataFrame, notices: DataFrame, ledger: DataFrame
                          WHEN max(event_time) >= max(modified_at) THEN 'waiting' ELSE 'unannounced' END""",
     }
     return aggregate(facts, OBJECT, summary).where("version_count + event_count > 0")
+
+
+def daily_health(ledger: DataFrame) -> DataFrame:
+    """Per carrier and ``start_day``: outcomes, retries, abandoned attempts, processing times and the commonest error.
+
+    A retry directly follows an unsuccessful attempt at the same file name, and an attempt is abandoned if it is still
+    open although another has followed. An attempt that has not ended, or ended before it started, has no duration.
+    """
+    attempts = ledger.selectExpr(
+        *FILE_NAME,
+        *CREATION_ORDER,
+        "status",
+        "date(started_at) AS start_day",
+        "IF(status = 'failed', error_message, NULL) AS error",
+        "IF(ended_at >= started_at, double(CAST(ended_at - started_at AS DECIMAL(20, 6))), NULL) AS seconds",
+    )
+    neighbours = {"before": measures.previous_value("status"), "later": measures.position_from_end()}
+    counts = {
+        "attempt_count": "count(*)",
+        "success_count": "count_if(status = 'success')",
+        "failed_count": "count_if(status = 'failed')",
+        "open_count": "count_if(status = 'processing')",
+        "retry_count": "count_if(before != 'success')",
+        "abandoned_count": "count_if(status = 'processing' AND later > 0)",
+    }
+    times = {"timed": "count(seconds)", "total_seconds": "sum(seconds)", "longest": "max(seconds)"}
+    day = ["carrier_id", "start_day"]
+    in_turn = RowOrder(FILE_NAME, CREATION_ORDER).measure(attempts, neighbours)
+    summary = {
+        **{name: f"sum({name})" for name in counts},
+        "mean_seconds": "try_divide(sum(total_seconds), sum(timed))",
+        "max_seconds": "max(longest)",
+        "top_error": "min(nvl2(error, (-failed_count, error), NULL)).error",
+    }
+    return aggregate(aggregate(in_turn, [*day, "error"], counts | times), day, summary)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from sheetmill.functions.sql import evaluated_once, literal
 from sheetmill.runtime import task_count
@@ -47,6 +47,11 @@ class Blocks(NamedTuple):
         return f"from_json({literal(as_json)}, {literal(array_type)}, {_EXACT_JSON})"
 
 
+def block_rows(spark: SparkSession) -> int:
+    """The number of rows up to which a group is not worth splitting."""
+    return int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
+
+
 def find_blocks(rows: DataFrame, group: str, place: str) -> Blocks | None:
     """Blocks for the groups that are too large for one task, or None if there is no such group.
 
@@ -54,8 +59,7 @@ def find_blocks(rows: DataFrame, group: str, place: str) -> Blocks | None:
     """
     spark = rows.sparkSession
     row_count = rows.count()
-    least_rows = int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
-    block_count = min(row_count // least_rows, _BLOCKS_PER_TASK * task_count(spark), MAX_BLOCKS)
+    block_count = min(row_count // block_rows(spark), _BLOCKS_PER_TASK * task_count(spark), MAX_BLOCKS)
     if block_count < 2:
         return None
     key, step = f"struct({group} AS grp, {place} AS place)", _SAMPLES_PER_BLOCK

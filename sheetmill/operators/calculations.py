@@ -18,7 +18,7 @@ from sheetmill.functions.values import nan_to_null, parse_number
 from sheetmill.operators import measures
 from sheetmill.operators.measures import Measure
 from sheetmill.operators.ordering import RowOrder
-from sheetmill.runtime import materialize, with_columns
+from sheetmill.runtime import checkpointed, lenient_session, moved_to, with_columns
 
 _TEXT_TYPES = {"month_name": expand_month_name, "strip_marker": strip_marker}
 _ROLLING_TYPES = {"rolling_average": measures.rolling_average, "rolling_sum": measures.rolling_sum}
@@ -45,7 +45,7 @@ class Calculation:
         name: The column to set.
         type: One of ``CALCULATION_TYPES``.
         source: The column that a running, rolling, percentage or text calculation reads.
-        formula: Spark SQL over the table's columns. Use ``try_divide`` and the like where a value may be bad.
+        formula: Spark SQL over the table's columns. A division by zero or a bad cast gives null.
         order_by: A column to sort by first, if the table has it. Later calculations keep that order.
         window: The number of rows in a rolling window.
         condition: A comparison such as ``> 1.0`` that ``cumulative_count`` counts instead of filled values.
@@ -91,7 +91,17 @@ def apply_formulas(rows: DataFrame, formulas: Mapping[str, str]) -> DataFrame:
 
 
 def derive(rows: DataFrame, calculations: Sequence[Calculation], order: RowOrder, run_time: datetime) -> Derived:
-    """Apply calculations in order to every group. A faulty one changes nothing and the rest go on."""
+    """Apply calculations in order to every group. A faulty one changes nothing and the rest go on.
+
+    A value that a formula cannot take gives null, whatever the session's ANSI setting, so that it fails no other row.
+    """
+    if not any(calculation.formula or calculation.condition for calculation in calculations):
+        return _derive(rows, calculations, order, run_time)
+    derived, skipped = _derive(moved_to(lenient_session(rows.sparkSession), rows), calculations, order, run_time)
+    return Derived(moved_to(rows.sparkSession, derived), skipped)
+
+
+def _derive(rows: DataFrame, calculations: Sequence[Calculation], order: RowOrder, run_time: datetime) -> Derived:
     skipped = []
     state = _State(rows, order)
     waiting = deque(_independent_runs(calculations))
@@ -137,7 +147,7 @@ def _apply(state: _State, run: list[Calculation], run_time: datetime) -> _State:
         return _State(with_columns(rows, per_row), order, has_split_window)
     if has_split_window:
         # A split window reads its input twice, so a chain of them would double the work with every link.
-        rows = materialize(rows)
+        rows = checkpointed(rows)
     order = order.fit(rows)
     return _State(order.measure(rows, wanted), order, order.blocks is not None)
 

@@ -7,13 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from sheetmill.functions.dates import SLASHED_PADDED, parse_date
-from sheetmill.functions.sql import quoted
+from sheetmill.functions.sql import quoted, quoted_list
 from sheetmill.functions.text import dash_to_null, matches
-from sheetmill.functions.values import cell_date, cell_number, nan_to_null
+from sheetmill.functions.values import as_cell, cell_date, cell_number, nan_to_null
 from sheetmill.operators import measures
-from sheetmill.operators.cutting import PER_TABLE
+from sheetmill.operators.cutting import BY_STRIPE, TABLE
+from sheetmill.operators.hot_keys import salted_join, with_group_totals
 from sheetmill.operators.ordering import RowOrder
-from sheetmill.runtime import aggregate, materialize, with_columns
+from sheetmill.runtime import aggregate, checkpointed, with_columns
 
 # One text like this, be it only "-" or ".", makes a column of unknown type numeric.
 NUMBER_LIKE = r"-?\d*\.?\d*"
@@ -34,24 +35,40 @@ def fill_missing(cells: DataFrame) -> DataFrame:
     A column ``is_numeric`` if it is all blank or any of its texts looks like a number. Its cells then get
     ``num``, with 0 for whatever is no number. Cells of other columns get ``filled_text``, empty for a blank.
     """
-    vote = f"bool_or({matches('cell.text', NUMBER_LIKE)}) OVER ({PER_TABLE}, col_pos)"
-    return cells.selectExpr("*", f"coalesce({vote}, TRUE) AS is_numeric").selectExpr(
+    vote = {"is_numeric": f"coalesce(bool_or({matches('cell.text', NUMBER_LIKE)}), TRUE)"}
+    return with_group_totals(cells, [*TABLE, "col_pos"], vote, BY_STRIPE).selectExpr(
         "*",
         f"IF(is_numeric, coalesce({cell_number('cell')}, 0D), NULL) AS num",
         "IF(is_numeric, NULL, coalesce(cell.text, '')) AS filled_text",
     )
 
 
-def sort_by_first_date(tables: DataFrame) -> DataFrame:
+def sort_by_first_date(tables: DataFrame, all_short: bool = False) -> DataFrame:
     """Put the cut tables whose first column is mostly dates in date order, undated rows last.
 
-    Adds ``was_sorted``, each row's ``first_date`` (null throughout in an unsorted table) and its ``new_pos``.
+    Adds ``was_sorted``, each row's ``first_date`` (null throughout in an unsorted table) and its ``new_pos``. Long
+    tables are looked for and split, unless the tables are known to be ``all_short``.
     """
-    voted = tables.selectExpr("*", f"{cell_date('get(cells, 0)')} AS _date").selectExpr(
-        "*", f"2 * count(_date) OVER ({PER_TABLE}) > row_count AS was_sorted"
+    read = tables.selectExpr("*", f"{cell_date('get(cells, 0)')} AS _date")
+    dates = {"_dates": measures.group_total("nvl2(_date, 1, 0)")}
+    voted = RowOrder(TABLE, ["pos"], all_short).measure(read if all_short else checkpointed(read), dates)
+    dated = voted.selectExpr(
+        "* EXCEPT (_date, _dates)",
+        "2 * _dates > row_count AS was_sorted",
+        "IF(2 * _dates > row_count, _date, NULL) AS first_date",
     )
-    dated = voted.selectExpr("* EXCEPT (_date)", "IF(was_sorted, _date, NULL) AS first_date")
-    return dated.selectExpr("*", f"row_number() OVER ({PER_TABLE} ORDER BY first_date NULLS LAST, pos) - 1 AS new_pos")
+    in_order = RowOrder(TABLE, ["first_date", "pos"], all_short)
+    placed = in_order.measure(dated if all_short else checkpointed(dated), {"new_pos": measures.position()})
+    return with_columns(placed, {"new_pos": "int(new_pos)"})
+
+
+def convert_date_cells(cells: DataFrame, all_short: bool = False) -> DataFrame:
+    """:func:`convert_date_columns` for table cells, judging each column of each table on its own."""
+    order = RowOrder([*TABLE, "col_pos"], ["pos"], all_short).fit(cells)
+    counted = order.measure(cells, {"_seen": measures.running_count("cell.text")})
+    voted = order.measure(counted, {"_votes": measures.group_total(_date_vote("cell.text", "_seen"))})
+    converted = f"IF(_votes > 0, {as_cell(cell_date('cell'), 'date')}, cell)"
+    return with_columns(voted, {"cell": converted}).drop("_seen", "_votes")
 
 
 def convert_date_columns(rows: DataFrame, columns: Sequence[str], order: RowOrder) -> DataFrame:
@@ -62,16 +79,16 @@ def convert_date_columns(rows: DataFrame, columns: Sequence[str], order: RowOrde
     """
     texts = dict(enumerate(map(quoted, columns)))
     counted = order.measure(rows, {f"_seen{n}": measures.running_count(text) for n, text in texts.items()})
-    elections = {
-        f"_is_date{n}": f"""sum(CASE WHEN {text} IS NULL OR _seen{n} > {DATE_VOTERS} THEN 0
-                                     WHEN {parse_date(text, [SLASHED_PADDED])} IS NULL THEN -1 ELSE 1 END) > 0"""
-        for n, text in texts.items()
-    }
-    # Once written, the verdicts are broadcast if they are few, and otherwise join with a huge group split up.
-    verdicts = materialize(aggregate(counted, order.group, elections))
+    elections = {f"_is_date{n}": f"sum({_date_vote(text, f'_seen{n}')}) > 0" for n, text in texts.items()}
+    verdicts = aggregate(counted, order.group, elections)
     output = {name: quoted(name) for name in rows.columns}
     for n, text in texts.items():
         output[columns[n]] = f"IF(_is_date{n}, string({parse_date(text)}), {text}) AS {text}"
     converted = " + ".join(f"int({verdict} IS TRUE)" for verdict in elections)
-    judged = rows.join(verdicts, list(order.group), "left")
+    judged = salted_join(rows, verdicts, order.group, quoted_list(order.by))
     return judged.selectExpr(*output.values(), f"{converted} AS converted_columns")
+
+
+def _date_vote(text: str, values_seen: str) -> str:
+    return f"""CASE WHEN {text} IS NULL OR {values_seen} > {DATE_VOTERS} THEN 0
+                    WHEN {parse_date(text, [SLASHED_PADDED])} IS NULL THEN -1 ELSE 1 END"""

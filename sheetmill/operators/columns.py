@@ -1,7 +1,8 @@
 """Choosing and naming the columns of cut tables, whose layouts differ from file to file.
 
 Lists of names are given as SQL, so they may be constants or columns of the tables' layouts; a null list
-changes nothing. A step that finds a table unfit says why in the column ``rejection``.
+changes nothing. A step that finds a table unfit says why in the column ``rejection``. The steps also work on the
+heads of located tables, where they cost one row per table.
 """
 
 from __future__ import annotations
@@ -12,10 +13,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from sheetmill.functions.sql import literal, quoted
+from sheetmill.functions.text import column_name, strip
 from sheetmill.functions.values import cell_as, is_numeric_type
 from sheetmill.runtime import with_columns
 
 SKIPPED_COLUMN = "_"
+RESERVED_NAMES = frozenset(["file_id", "carrier_id", "modified_at", "pos"])
 
 _WIDTH = "greatest(size(header), size(cells))"
 _PLACES = f"sequence(0, {_WIDTH} - 1)"
@@ -42,10 +45,10 @@ def select_columns(tables: DataFrame, headers: str) -> DataFrame:
     return _pick(tables, f"IF(arrays_overlap({headers}, header), {kept}, NULL)")
 
 
-def rename_by_map(tables: DataFrame, new_names: Mapping[str, str]) -> DataFrame:
-    """Replace the headers that the mapping knows."""
+def rename_by_map(tables: DataFrame, new_names: Mapping[str, str], condition: str = "TRUE") -> DataFrame:
+    """Replace the headers that the mapping knows, in the tables that meet the condition."""
     renamed = f"transform(header, name -> coalesce(try_element_at({literal(new_names)}, name), name))"
-    return with_columns(tables, {"header": renamed}) if new_names else tables
+    return with_columns(tables, {"header": f"IF({condition}, {renamed}, header)"}) if new_names else tables
 
 
 def rename_by_position(tables: DataFrame, names: str) -> DataFrame:
@@ -65,6 +68,15 @@ def require_first_header(tables: DataFrame, header: str) -> DataFrame:
     return reject(tables, differs, f"concat('the first column is not headed ', {header})")
 
 
+def require_names(tables: DataFrame, needed: str) -> DataFrame:
+    """Reject tables whose headers cannot name a target's columns: one is blank, repeated, or needed but absent."""
+    names = f"transform(header, text -> {column_name(strip('text'))})"
+    unusable = f"{needed} IS NOT NULL AND size(array_remove(array_distinct(array_compact({names})), '')) < size(header)"
+    absent = f"array_except({needed}, {names})"
+    checked = reject(tables, unusable, "'a header is blank or repeated'")
+    return reject(checked, f"array_size({absent}) > 0", f"concat('no column ', array_join({absent}, ', '))")
+
+
 def reject(tables: DataFrame, condition: str, reason: str) -> DataFrame:
     """Set ``rejection`` where the condition holds, unless the table is rejected already."""
     earlier = "rejection" if "rejection" in tables.columns else "NULL"

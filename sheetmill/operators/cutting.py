@@ -11,24 +11,23 @@ A *layout* row says where a table lies in the workbooks of a ``report``:
 ``from_end``        Take the last ``col_count`` columns instead of the first.
 ==================  =====================================================================================
 
-``LAYOUT_DEFAULTS`` lists further, optional columns. A *cut table* has one row per body row, with the file's
-and the layout's columns, ``pos`` from 0, the table's ``row_count``, its ``header`` texts and the row's
-``cells``. Columns stay in arrays because every file may have different ones. ``cells`` may be shorter than
-``header``; the rest is blank.
+``LAYOUT_DEFAULTS`` lists further, optional columns. A table is first *located*: aggregates over its sheet give one
+row, its *head*, that says where it starts and ends and which columns it has. Joining the head to the sheet then gives
+the *cut table*: the head's columns on every body row, with ``pos`` from 0 and the row's ``cells``. Columns stay in
+arrays because every file may have different ones. ``cells`` may be shorter than ``header``; the rest is blank.
 
-Sheet rows are shuffled once, by file. Every later step is a window over one table of one sheet, which the
-xlsx format bounds at 1,048,576 rows, and reuses that partitioning.
+Sheets are worked on in stripes of rows, so even one huge sheet is shared by many tasks.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from sheetmill.functions.sql import literal
+from sheetmill.functions.sql import evaluated_once, literal
 from sheetmill.functions.text import has_content, strip
 from sheetmill.operators.anchors import mentions, title_column
 from sheetmill.operators.grids import Grids
-from sheetmill.runtime import with_columns
+from sheetmill.runtime import aggregate, checkpointed, with_columns
 
 LAYOUT_DEFAULTS = {
     "header_offset": 1,
@@ -37,58 +36,98 @@ LAYOUT_DEFAULTS = {
     "min_filled": 2,
     "keep_blank_columns": False,
 }
-
+STRIPE_ROWS = 4096
 TABLE = ["file_id", "table_id"]
-PER_TABLE = "PARTITION BY file_id, table_id"
+# What to spread the rows of one cut table by.
+BY_STRIPE = f"pos DIV {STRIPE_ROWS}"
 
-_DOWN = f"{PER_TABLE} ORDER BY row_idx"
-_SO_FAR = f"{_DOWN} ROWS UNBOUNDED PRECEDING"
+_STRIPE = ["file_id", "sheet", "_stripe"]
 
 
 def cut_tables(grids: Grids, layouts: DataFrame) -> DataFrame:
-    """The cut table of every layout in every file that has it.
-
-    Titled tables lose their blank columns, whose headers are listed in ``dropped_headers``.
+    """The cut table of every layout in every file that has it."""
+    return cut_bodies(grids.rows.join(layouts, "sheet", "semi"), checkpointed(locate_tables(grids, layouts)))
+
+
+def locate_tables(grids: Grids, layouts: DataFrame) -> DataFrame:
+    """The head of every layout's table in every file that has it. Beside the file's and layout's columns it has:
+
+    ====================  ===================================================================================
+    ``first_row``         The sheet row in which the body starts.
+    ``row_count``         The length of the body, which ends before the first row with too few filled cells.
+    ``ended_by``          ``sparse_row`` such as a footnote, ``blank_row``, or ``end_of_data``.
+    ``rows_left_out``     How many rows further down have enough filled cells in the table's columns.
+    ``cells``             The sheet column of each of the table's columns.
+    ``header``            Their header texts.
+    ``dropped_headers``   A titled table loses its blank columns; these are the headers among them.
+    ====================  ===================================================================================
     """
-    return drop_blank_columns(cut_regions(grids, layouts), "anchor = 'title' AND NOT keep_blank_columns")
-
-
-def cut_regions(grids: Grids, layouts: DataFrame) -> DataFrame:
-    """:func:`cut_tables` with blank columns left in place."""
     unset = {name: literal(value) for name, value in LAYOUT_DEFAULTS.items() if name not in layouts.columns}
-    rows = (
-        grids.rows.join(layouts, "sheet", "semi")
-        .repartition("file_id")
-        .join(grids.files, "file_id")
-        .join(with_columns(layouts, unset), ["report", "sheet"])
+    layouts = with_columns(layouts, unset)
+    rows = grids.rows.join(layouts, "sheet", "semi")
+    texts = _striped(rows.selectExpr("file_id", "sheet", "row_idx", "cells.text AS _texts"))
+    anchored = grids.expecting(layouts).join(_anchors(texts, layouts), TABLE)
+    return _with_columns(_with_bodies(texts, _with_spans(texts, anchored)))
+
+
+def cut_bodies(sheet_rows: DataFrame, heads: DataFrame) -> DataFrame:
+    """The body rows of located tables, each with its ``row_idx`` and ``pos``, and with its ``cells`` filled in."""
+    adjacent = "forall(transform(cells, (col, place) -> col - place), shift -> shift = cells[0]) AND size(cells) > 0"
+    heads = heads.selectExpr("* EXCEPT (cells)", "cells AS _columns", f"{adjacent} AS _adjacent")
+    cells = "IF(_adjacent, slice(cells, _columns[0] + 1, size(_columns)), transform(_columns, col -> get(cells, col)))"
+    return _rows_between(_striped(sheet_rows), heads, "first_row", "first_row - 1L + row_count").selectExpr(
+        "* EXCEPT (cells, _columns, _adjacent, _stripe)", "row_idx - first_row AS pos", f"{cells} AS cells"
     )
-    return _until_end_of_body(_in_table_columns(_below_header(rows)))
 
 
-def _below_header(rows: DataFrame) -> DataFrame:
-    """The rows below the header, each with its ``pos``, the ``_title_col`` and the texts ``_above`` it."""
-    mentioned = f"IF(ignore_years, {mentions('cells.text', 'title', True)}, {mentions('cells.text', 'title', False)})"
+def table_cells(tables: DataFrame) -> DataFrame:
+    """Cut tables with one row per cell, blanks included: ``col_pos``, that column's ``header``, and ``cell``."""
+    pairs = tables.selectExpr("* EXCEPT (header, cells)", "posexplode(arrays_zip(header, cells)) AS (col_pos, _pair)")
+    return pairs.selectExpr("* EXCEPT (_pair)", "_pair.header AS header", "_pair.cells AS cell")
+
+
+def _striped(sheet_rows: DataFrame) -> DataFrame:
+    # Stating what every join needs keeps their inputs alike, so that they share one shuffle.
+    placed = sheet_rows.where("file_id IS NOT NULL AND sheet IS NOT NULL AND row_idx IS NOT NULL")
+    return placed.selectExpr("*", f"coalesce(row_idx DIV {STRIPE_ROWS}, 0) AS _stripe").repartition(*_STRIPE)
+
+
+def _rows_between(striped: DataFrame, tables: DataFrame, first: str, last: str) -> DataFrame:
+    """Each table with the rows of its sheet in a range."""
+    touched = f"sequence(({first}) DIV {STRIPE_ROWS}, ({last}) DIV {STRIPE_ROWS})"
+    stripes = tables.selectExpr("*", f"explode({touched}) AS _stripe")
+    return striped.join(stripes.hint("shuffle_hash"), _STRIPE).where(f"row_idx >= {first} AND row_idx <= {last}")
+
+
+def _anchors(texts: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Per file and layout of one of its sheets: the first ``_title_row, _title_col``, and the sheet's ``_last_row``."""
+    mentioned = f"IF(ignore_years, {mentions('_texts', 'title', True)}, {mentions('_texts', 'title', False)})"
     hit = f"""CASE WHEN row_idx < start_row THEN NULL
-                   WHEN anchor = 'title' THEN {title_column("cells.text", "title")}
+                   WHEN anchor = 'title' THEN {title_column("_texts", "title")}
                    WHEN anchor = 'search' AND {mentioned} THEN 0 END"""
-    anchored = rows.selectExpr("*", f"{hit} AS _hit").selectExpr(
-        "* EXCEPT (_hit)",
-        f"first(_hit, TRUE) OVER ({_SO_FAR}) AS _title_col",
-        f"min(IF(_hit IS NULL, NULL, row_idx)) OVER ({_SO_FAR}) AS _title_row",
-        f"IF(lag(row_idx) OVER ({_DOWN}) + 1 = row_idx, lag(cells.text) OVER ({_DOWN}), array()) AS _above",
-    )
-    header_row = "IF(anchor = 'offset', header_row, bigint(_title_row) + header_offset)"
-    below = anchored.where(f"{header_row} BETWEEN 0 AND row_idx - 1L")
-    return below.selectExpr("* EXCEPT (_title_row)", f"int(row_idx - {header_row} - 1) AS pos")
+    found = {
+        "_title_row": "min(nvl2(_hit, row_idx, NULL))",
+        "_title_col": "min_by(_hit, nvl2(_hit, row_idx, NULL))",
+        "_last_row": "max(row_idx)",
+    }
+    return aggregate(texts.join(layouts, "sheet").selectExpr(*TABLE, "row_idx", f"{hit} AS _hit"), TABLE, found)
 
 
-def _in_table_columns(rows: DataFrame) -> DataFrame:
-    """The unbroken run of rows from ``pos`` 0, narrowed to the table's columns, with the ``header``.
+def _with_spans(texts: DataFrame, anchored: DataFrame) -> DataFrame:
+    """Read the header row and the one below it, for the texts ``_above`` the body and the ``_span`` of its columns.
 
-    The columns are worked out on the first body row alone, and a window hands them down to the others.
+    A span has a width, or else takes all columns except its spacers, whose header is only white space.
     """
-    is_headed = f"IF(pos = 0, transform(_above, text -> {has_content('text')}), NULL)"
-    is_used = f"zip_with(_headed, cells, (headed, cell) -> headed OR {has_content('cell.text')})"
+    first_row = "try_cast(IF(anchor = 'offset', header_row, bigint(_title_row) + header_offset) + 1L AS INT)"
+    placed = anchored.selectExpr("* EXCEPT (_title_row)", f"{first_row} AS first_row")
+    placed = placed.where("first_row > 0 AND first_row <= _last_row")
+    tops = _rows_between(texts, _bundled(placed, "first_row"), "first_row - 1", "first_row")
+    rows = {
+        "_table": "first(_table)",
+        "_above": "coalesce(max(IF(row_idx < first_row, _texts, NULL)), array())",
+        "_below": "max(IF(row_idx = first_row, _texts, NULL))",
+    }
+    is_used = f"zip_with(_headed, _below, (headed, text) -> headed OR {has_content('text')})"
     left = f"""CASE WHEN anchor != 'title' THEN array_position({is_used}, TRUE) - 1
                     WHEN col_count IS NULL THEN 0
                     WHEN from_end THEN bigint(_title_col) + array_size(array_remove(_headed, FALSE)) - col_count
@@ -96,68 +135,76 @@ def _in_table_columns(rows: DataFrame) -> DataFrame:
     up_to_gap = "array_position(array_append(slice(_headed, _left + 2, size(_above)), FALSE), FALSE)"
     width = f"IF(anchor = 'title', col_count, int({up_to_gap}))"
     spacers = "array_compact(transform(_headed, (headed, col) -> IF(headed OR _above[col] IS NULL, NULL, col)))"
-    span = f"struct(_left AS left, {width} AS width, {spacers} AS spacers)"
-    header = f"transform({_within_span('_above')}, text -> IF(anchor = 'title', text, nullif({strip('text')}, '')))"
-    handed_down = (
-        rows.selectExpr("*", f"{is_headed} AS _headed")
+    span = f"IF(_left >= 0, (_left AS left, {width} AS width, nvl2({width}, array(), {spacers}) AS spacers), NULL)"
+    return (
+        aggregate(tops, TABLE, rows)
+        .selectExpr("_table.*", "_above", "_below", f"transform(_above, text -> {has_content('text')}) AS _headed")
         .selectExpr("*", f"try_cast({left} AS INT) AS _left")
-        .selectExpr("*", f"IF(pos = 0 AND _left >= 0, {span}, NULL) AS _span")
-        .selectExpr(
-            "* EXCEPT (_title_col, _above, _headed, _left, _span)",
-            f"first(_span) OVER ({_SO_FAR}) AS _span",
-            f"first(IF(_span IS NULL, NULL, {header})) OVER ({_SO_FAR}) AS header",
-            f"row_number() OVER ({_DOWN}) - 1 = pos AS _unbroken",
-        )
-    )
-    return handed_down.where("_unbroken AND _span IS NOT NULL").selectExpr(
-        "* EXCEPT (cells, _span, _unbroken)", f"{_within_span('cells')} AS cells"
+        .selectExpr("* EXCEPT (_title_col, _below, _headed, _left)", f"{evaluated_once(span)} AS _span")
+        .where("_span IS NOT NULL")
     )
 
 
-def _within_span(items: str) -> str:
-    """A span has a width, or else takes all columns except its spacers, whose header is only white space."""
-    return f"""CASE WHEN _span.width IS NOT NULL THEN slice({items}, _span.left + 1, greatest(_span.width, 0))
-                    WHEN size(_span.spacers) = 0 THEN {items}
-                    ELSE filter({items}, (item, col) -> NOT array_contains(_span.spacers, col)) END"""
-
-
-def _until_end_of_body(rows: DataFrame) -> DataFrame:
-    """The rows before the first that has too few filled cells, such as a gap or a footnote."""
-    ends_body = "size(array_compact(cells.text)) < min_filled"
-    row_count = f"coalesce(min(IF({ends_body}, pos, NULL)) OVER ({PER_TABLE}), max(pos) OVER ({PER_TABLE}) + 1)"
-    return rows.selectExpr("*", f"{row_count} AS row_count").where("pos < row_count")
-
-
-def drop_blank_columns(tables: DataFrame, condition: str = "TRUE") -> DataFrame:
-    """Drop the columns that are blank in every row, from the tables that meet the condition.
-
-    ``dropped_headers`` lists the headed ones among them, since losing those shifts positional names.
-    """
-    filled = "array_compact(transform(cells, (cell, col) -> IF(cell.text IS NULL, NULL, col)))"
-    new_here = f"array_except(_filled, coalesce(lag(_filled) OVER ({_DOWN}), array()))"
-    # A column that a row fills and the row before does not becomes an extra row. A window over those
-    # gathers a set no wider than the sheet, and the tables need not be cut a second time for a join.
-    probed = (
-        tables.selectExpr("*", f"IF({condition}, {filled}, array()) AS _filled")
-        .selectExpr("* EXCEPT (_filled)", f"{new_here} AS _new")
-        .selectExpr("* EXCEPT (_new)", "explode(array_append(_new, NULL)) AS _col")
-        .selectExpr("*", f"sort_array(collect_set(_col) OVER ({PER_TABLE})) AS _used")
+def _with_bodies(texts: DataFrame, spanned: DataFrame) -> DataFrame:
+    """Add the length of each body and the columns ``_used`` in it, from the first unbroken run of each stripe."""
+    tables = _bundled(spanned, "first_row", "_last_row", "_span", "min_filled")
+    within = """CASE WHEN _span.width IS NOT NULL THEN slice(_texts, _span.left + 1, greatest(_span.width, 0))
+                     WHEN size(_span.spacers) = 0 THEN _texts
+                     ELSE transform(_texts, (text, col) -> IF(array_contains(_span.spacers, col), NULL, text)) END"""
+    filled = f"array_compact(transform({within}, (text, col) -> IF(text IS NULL, NULL, _span.left + col)))"
+    rows = _rows_between(texts, tables, "first_row", "_last_row").selectExpr(
+        "* EXCEPT (_table)",
+        "row_idx - first_row AS pos",
+        f"{filled} AS filled",
+        "IF(row_idx = first_row, _table, NULL) AS _table",
     )
-    is_lost = f"NOT array_contains(_used, col) AND {has_content('text')}"
-    return probed.where("_col IS NULL").selectExpr(
-        "* EXCEPT (header, cells, _col, _used)",
-        f"IF({condition}, transform(_used, col -> get(header, col)), header) AS header",
-        f"IF({condition}, transform(_used, col -> get(cells, col)), cells) AS cells",
-        f"IF({condition}, filter(header, (text, col) -> {is_lost}), array()) AS dropped_headers",
+    per_stripe = {
+        "_table": "first(_table, TRUE)",
+        "full_rows": "sort_array(collect_list(IF(size(filled) >= min_filled, (pos, filled), NULL)))",
+        "first_sparse": "min(IF(size(filled) > 0 AND size(filled) < min_filled, pos, NULL))",
+        "last_filled": "max(IF(size(filled) > 0, pos, NULL))",
+    }
+    stripes = aggregate(rows, [*_STRIPE, "table_id"], per_stripe).selectExpr(
+        "*", "filter(full_rows, (row, place) -> row.pos - place = full_rows[0].pos) AS unbroken"
+    )
+    run = "(get(unbroken, 0).pos AS start, size(unbroken) AS size, array_distinct(flatten(unbroken.filled)) AS used)"
+    per_table = {
+        "_table": "first(_table, TRUE)",
+        "runs": f"sort_array(collect_list({run}))",
+        "full_count": "sum(size(full_rows))",
+        "first_sparse": "min(first_sparse)",
+        "last_filled": "max(last_filled)",
+    }
+    row_count = "aggregate(runs, 0, (so_far, run) -> IF(run.start = so_far, so_far + run.size, so_far))"
+    bodies = aggregate(stripes, TABLE, per_table).selectExpr("*", f"{row_count} AS row_count")
+    return bodies.where("row_count > 0").selectExpr(
+        "_table.*",
+        "row_count",
+        """CASE WHEN first_sparse = row_count THEN 'sparse_row' WHEN last_filled > row_count THEN 'blank_row'
+                ELSE 'end_of_data' END AS ended_by""",
+        "int(full_count - row_count) AS rows_left_out",
+        "array_distinct(flatten(filter(runs, run -> run.start < row_count).used)) AS _used",
     )
 
 
-def table_cells(tables: DataFrame) -> DataFrame:
-    """Cut tables with one row per cell, blanks included: ``col_pos``, that column's ``header``, and ``cell``."""
-    pairs = tables.selectExpr("* EXCEPT (header, cells)", "posexplode(arrays_zip(header, cells)) AS (col_pos, _pair)")
-    return pairs.selectExpr("* EXCEPT (_pair)", "_pair.header AS header", "_pair.cells AS cell")
+def _with_columns(tables: DataFrame) -> DataFrame:
+    reach = "greatest(size(_above), array_max(_used) + 1) - _span.left"
+    width = f"greatest(IF(keep_blank_columns, coalesce(_span.width, {reach}), least(_span.width, {reach})), 1)"
+    spanned = f"array_except(sequence(_span.left, _span.left + {width} - 1), _span.spacers)"
+    kept = "IF(anchor = 'title' AND NOT keep_blank_columns, sort_array(_used), _spanned)"
+    text = "get(_above, col)"
+    lost = f"transform(array_except(_spanned, cells), col -> {text})"
+    return (
+        tables.selectExpr("*", f"{spanned} AS _spanned")
+        .selectExpr("*", f"{kept} AS cells")
+        .selectExpr(
+            "* EXCEPT (_last_row, _above, _span, _used, _spanned)",
+            f"transform(cells, col -> IF(anchor = 'title', {text}, nullif({strip(text)}, ''))) AS header",
+            f"filter({lost}, text -> {has_content('text')}) AS dropped_headers",
+        )
+    )
 
 
-def table_heads(tables: DataFrame) -> DataFrame:
-    """One row per cut table, for what all its rows share: the header, the row count, the layout."""
-    return tables.where("pos = 0")
+def _bundled(tables: DataFrame, *needed: str) -> DataFrame:
+    """The columns that a join with sheet rows needs, and all of them as ``_table`` to carry through an aggregate."""
+    return tables.selectExpr(*TABLE, "sheet", *needed, "struct(*) AS _table")

@@ -6,7 +6,8 @@ from itertools import count
 
 from pyspark.sql import DataFrame
 
-from sheetmill.runtime import Scratch, aggregate, materialize
+from sheetmill.operators.hot_keys import with_group_totals
+from sheetmill.runtime import Scratch, aggregate, checkpointed
 
 _SALTS = 4096
 
@@ -29,7 +30,7 @@ def upload_families(objects: DataFrame) -> DataFrame:
             )
         )
         placed = uploads.join(connected_components(_content_links(uploads), scratch), "node", "left")
-        members = materialize(
+        members = checkpointed(
             placed.selectExpr("* EXCEPT (node, digest, component)", "nvl(component, node) AS component")
         )
     summary = {
@@ -37,9 +38,7 @@ def upload_families(objects: DataFrame) -> DataFrame:
         "family_size": "count(*)",
         "current_file_id": "max((modified_at, file_id)).file_id",
     }
-    # With both sides written, adaptive execution can split the join's partition for a huge family.
-    families = materialize(aggregate(members, ["component"], summary))
-    return members.join(families, "component").selectExpr("file_id", "carrier_id", *summary)
+    return with_group_totals(members, ["component"], summary, "file_id").selectExpr("file_id", "carrier_id", *summary)
 
 
 def _content_links(uploads: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Looking along a carrier's reporting history: one upload against the one before, and days that are missing."""
+"""Looking along a carrier's reporting history: upload against upload, changed figures, and missing days."""
 
 from __future__ import annotations
 
@@ -6,11 +6,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from sheetmill.functions.sql import quoted, quoted_list
+from sheetmill.functions.sql import literal, quoted, quoted_list
 from sheetmill.operators import measures
+from sheetmill.operators.cutting import BY_STRIPE
+from sheetmill.operators.hot_keys import salted_join
 from sheetmill.operators.ordering import RowOrder
 from sheetmill.operators.reshaping import merge_outer
-from sheetmill.runtime import materialize
+from sheetmill.operators.upsert import LOAD_ORDER, has_key
+from sheetmill.runtime import checkpointed, stack
 
 _UPLOAD = ["carrier_id", "modified_at", "file_id"]
 
@@ -20,21 +23,52 @@ def beside_previous_upload(rows: DataFrame, on: str, values: Sequence[str]) -> D
 
     ``file_id`` and the ``values`` appear once per side, with the suffixes ``_old`` and ``_new``.
     """
-    uploads = materialize(rows.selectExpr(*_UPLOAD).distinct())
+    uploads = checkpointed(rows.selectExpr(*_UPLOAD).distinct())
     this = "(modified_at, file_id)"
     chained = RowOrder(_UPLOAD[:1], _UPLOAD[1:]).measure(uploads, {"old": measures.previous_value(this)})
-    pairs = materialize(chained.where("old IS NOT NULL").selectExpr("carrier_id", "old", f"{this} AS new"))
+    pairs = checkpointed(chained.where("old IS NOT NULL").selectExpr("carrier_id", "old", f"{this} AS new"))
     pair = ["old.file_id AS file_id_old", "new.file_id AS file_id_new", "new.modified_at AS _at"]
     shared = ["carrier_id", "file_id_old", "file_id_new", "_at", on]
-    old, new = (
-        rows.join(
-            pairs.selectExpr("carrier_id", f"{side}.*", *pair), _UPLOAD
-        ).selectExpr(*map(quoted, [*shared, *values]))
-        for side in ("old", "new")
-    )
+    roles = stack(pairs.selectExpr("carrier_id", f"{side}.*", *pair, f"'{side}' AS _role") for side in ("old", "new"))
+    in_roles = salted_join(rows, roles, _UPLOAD, BY_STRIPE, "inner")
+    in_roles = checkpointed(in_roles.select(*map(quoted, [*shared, *values]), "_role"))
+    old, new = (in_roles.where(f"_role = '{side}'").drop("_role") for side in ("old", "new"))
     return merge_outer(old, new, shared, ("old", "new")).drop("_at")
 
 
+def figure_versions(stored: DataFrame, incoming: DataFrame, keys: Sequence[str], figures: Sequence[str]) -> DataFrame:
+    """Every value that each figure of each key has held, as incoming rows are applied to stored ones in load order.
+
+    Gives ``column_name``, a ``version`` from 1, its ``value``, the ``source_file_id`` and ``source_pos`` that supplied
+    it, and ``valid_from`` and ``valid_to``. A stored value has no source and no start, and the last has no end. Nulls
+    and repetitions of the current value change nothing, but a value that comes back is a new version.
+    """
+
+    def values_of(rows: DataFrame, *origin: str) -> DataFrame:
+        # Large whole numbers can differ although their doubles are equal, so they are also compared as they are.
+        exact = {name: quoted(name) if kind == "bigint" else "0L" for name, kind in rows.dtypes}
+        held = {name: f"(double({quoted(name)}) AS value, {exact[name]} AS exact)" for name in figures}
+        entries = ", ".join(f"({literal(name)} AS column_name, {held[name]} AS held)" for name in figures)
+        unpivoted = f"inline(array({entries}))"
+        return rows.where(has_key(keys)).selectExpr(*keys, *origin, unpivoted).where("held.value IS NOT NULL")
+
+    figure = [*keys, "column_name"]
+    offers = stack([values_of(stored, "FALSE AS incoming"), values_of(incoming, "TRUE AS incoming", *LOAD_ORDER)])
+    order = RowOrder(figure, ["incoming", *LOAD_ORDER]).fit(offers)
+    changes = order.measure(offers, {"before": measures.previous_value("held")}).where("NOT held <=> before")
+    versions = checkpointed(order.measure(changes.drop("before"), {"earlier": measures.position()}))
+    successors = versions.where("earlier > 0").selectExpr(*figure, "earlier - 1 AS earlier", "modified_at AS valid_to")
+    return versions.join(successors, [*figure, "earlier"], "left").selectExpr(
+        *figure,
+        "int(earlier + 1) AS version",
+        "held.value",
+        "file_id AS source_file_id",
+        "pos AS source_pos",
+        "modified_at AS valid_from",
+        "valid_to",
+    )
+
+
 def gaps_between_days(rows: DataFrame, group: Sequence[str], day: str) -> DataFrame:
     """``gap_start, gap_end, missing_days`` for each run of days that a group lacks between two that it has."""
     days = rows.selectExpr(*group, f"{quoted(day)} AS day").where("day IS NOT NULL").distinct()

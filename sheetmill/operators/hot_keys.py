@@ -63,8 +63,8 @@ def with_sums_before(
     return with_columns(shifted, sums).drop("_stripe", "_shift")
 
 
-def selective_join(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """An inner join that finds few of the rows, and therefore discards most of the others before the shuffle.
+def selective_join(rows: DataFrame, wanted: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """An inner or semi join that finds few of the rows, and so discards most of the others before the shuffle.
 
     The wanted keys are hashed into a bitmap of a fixed 8 MiB, which is broadcast. The fuller it is, the more rows
     reach the exact join behind it.
@@ -73,7 +73,7 @@ def selective_join(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     bit = f"shiftleft(1L, CAST(xxhash64({key}) & 63 AS INT))"
     bitmap = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
     likely = rows.join(F.broadcast(bitmap), F.expr(f"{word} = _word AND (_bits & {bit}) != 0"), "left_semi")
-    return likely.join(wanted, key)
+    return likely.join(wanted, key, how)
 
 
 def _salted(rows: DataFrame, spread_by: str) -> DataFrame:

@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame
 from sheetmill.functions.dates import DAY_ONLY_FORMS
 from sheetmill.functions.sql import is_in, literal
 from sheetmill.functions.values import cell_date, cell_month
+from sheetmill.operators.cutting import BY_STRIPE
 from sheetmill.operators.grids import Grids
-from sheetmill.runtime import aggregate
+from sheetmill.operators.hot_keys import salted_join
+from sheetmill.runtime import aggregate, with_columns
 
 # How each out_format writes a key's date.
 KEY_FORMATS = {"day": "dd/MM/yyyy", "month": "yyyy-MM-dd", "year": "yyyy"}
@@ -68,16 +70,19 @@ def is_placed(placement: str, pos: str = "pos", row_count: str = "row_count") ->
                                 ELSE {pos} = {row_count} - 1 END"""
 
 
-def last_spec_per_name(key_specs: DataFrame) -> DataFrame:
-    """Of the specs that give one sheet the same key name twice, only the later."""
-    latest = "max(spec_id) OVER (PARTITION BY report, sheet, key_name)"
-    return key_specs.selectExpr("*", f"{latest} AS _latest").where("spec_id = _latest").drop("_latest")
+def one_spec_per_name(key_specs: DataFrame) -> DataFrame:
+    """Specs that give one sheet the same key name as one: the last says where the cell is, the first how to add it."""
+    same_name = "PARTITION BY report, sheet, key_name"
+    settings = {name: f"first({name}) OVER ({same_name} ORDER BY spec_id)" for name in ("add_to_table", "placement")}
+    merged = with_columns(key_specs, {**settings, "_latest": f"max(spec_id) OVER ({same_name})"})
+    return merged.where("spec_id = _latest").drop("_latest")
 
 
 def attach_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """One row per row of a cut table and key of its sheet that is placed on it, with ``key_name`` and ``value``."""
     placed = keys.selectExpr("file_id", "sheet", "key_name", "cell.text AS value", "placement")
-    return rows.join(placed, ["file_id", "sheet"]).where(is_placed("placement")).drop("placement")
+    joined = salted_join(rows, placed, ["file_id", "sheet"], BY_STRIPE, "inner")
+    return joined.where(is_placed("placement")).drop("placement")
 
 
 def resolve_names(tables: DataFrame, keys: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -94,6 +99,6 @@ def resolve_names(tables: DataFrame, keys: DataFrame, names: Sequence[str]) -> D
         "* EXCEPT (header, cells)",
         f"IF(array_contains(header, formula), ('column' AS source, {text} AS value), NULL) AS by_column",
     )
-    offers = by_column.join(by_key, ["file_id", "sheet", "formula"], "left")
+    offers = salted_join(by_column, by_key, ["file_id", "sheet", "formula"], BY_STRIPE)
     resolved = offers.selectExpr("*", "coalesce(by_key, by_column) AS found").where("found IS NOT NULL")
     return resolved.selectExpr("file_id", "table_id", "pos", "formula", "found.*")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from sheetmill.functions.sql import quoted, quoted_list
 from sheetmill.operators.blocks import Blocks, find_blocks
 from sheetmill.operators.measures import Fold, Measure, Span
-from sheetmill.runtime import aggregate, stack
+from sheetmill.runtime import aggregate, stack, with_columns
 
 # Per fold function: its aggregate, and how the result for earlier rows combines with that for later ones.
 _AGGREGATE = {"sum": "try_sum({})", "min": "min({})", "max": "max({})", "last": "last({}, TRUE)"}
@@ -27,7 +27,7 @@ _COMBINE = {"sum": "try_add({0}, {1})", "min": "least({0}, {1})", "max": "greate
 class RowOrder:
     """Groups of rows, each ordered by the columns ``by``: ascending, nulls last, and free of ties.
 
-    Set ``fitted`` when every group is known to be small, such as a table from one sheet or a series with one
+    Set ``fitted`` when every group is known to be small, such as a short table or a series with one
     row per day. Otherwise the first :meth:`measure` looks for large groups, which takes two narrow scans.
     """
 
@@ -53,7 +53,12 @@ class RowOrder:
         folds = dict.fromkeys(fold for measure in measures.values() for fold in measure.folds)
         names = {fold: f"_fold{number}" for number, fold in enumerate(folds)}
         inputs = rows.selectExpr("*", *(f"{fold.value} AS {name}" for fold, name in names.items()))
+        # Summed in a wider type, a bigint total is null just where it does not fit, however the group is split.
+        types = dict(inputs.dtypes)
+        wide = {fold: name for fold, name in names.items() if fold.function == "sum" and types[name] == "bigint"}
+        inputs = with_columns(inputs, {name: f"CAST({name} AS DECIMAL(20))" for name in wide.values()})
         folded, results = order._fold_blocks(inputs, names) if order.blocks else order._fold(inputs, names, self.group)
+        results |= {fold: f"try_cast({results[fold]} AS BIGINT)" for fold in wide}
         output = {column: quoted(column) for column in rows.columns}
         for name, measure in measures.items():
             output[name] = f"{measure.finish(*(results[fold] for fold in measure.folds))} AS {quoted(name)}"

@@ -6,11 +6,11 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from sheetmill.functions.sql import literal, quoted, quoted_list
-from sheetmill.functions.text import column_name, dash_to_null, has_content
+from sheetmill.functions.sql import is_in, literal, quoted, quoted_list
+from sheetmill.functions.text import SPACE, column_name, dash_to_null, has_content, substitute
 from sheetmill.functions.values import cell_as, cell_date
-from sheetmill.operators.cutting import table_heads
-from sheetmill.runtime import aggregate, as_settings, materialize
+from sheetmill.operators.columns import RESERVED_NAMES
+from sheetmill.runtime import aggregate, as_settings, checkpointed, with_columns
 
 # Text columns get some room to grow, within limits; one without values gets a middling width.
 TEXT_HEADROOM = 100
@@ -50,7 +50,8 @@ def draft_columns(cells: DataFrame) -> DataFrame:
     """A first draft of each layout's ``columns`` for a catalog, from the cells of all files.
 
     Per ``table_id`` and ``col_pos``: the commonest header as a ``column_name``, the narrowest ``column_type`` that
-    nine in ten values fit, and the ``file_count`` of tables that reach this far.
+    nine in ten values fit, and the ``file_count`` of tables that reach this far. A name that a catalog would refuse,
+    being taken or reserved, gets its ``col_pos`` as a suffix.
     """
     readable = {kind: f"count({cell_as('cell', kind)})" for kind in ("bigint", "double", "date")}
     per_header = {
@@ -63,25 +64,30 @@ def draft_columns(cells: DataFrame) -> DataFrame:
     column_type = f"""CASE WHEN sum(filled) = 0 THEN 'string' WHEN {fits["date"]} THEN 'date'
                            WHEN {fits["double"]} THEN IF(sum(as_bigint) = sum(as_double), 'bigint', 'double')
                            ELSE 'string' END"""
+    commonest = column_name("min_by(header, nvl2(header, (-files, header), NULL))")
     draft = {
-        "column_name": column_name("min_by(header, nvl2(header, (-files, header), NULL))"),
+        "column_name": f"nullif(btrim({substitute(commonest, SPACE, '_')}, '_'), '')",
         "column_type": column_type,
         "file_count": "sum(files)",
     }
-    return aggregate(aggregate(cells, ["table_id", "col_pos", "header"], per_header), ["table_id", "col_pos"], draft)
+    drafts = aggregate(aggregate(cells, ["table_id", "col_pos", "header"], per_header), ["table_id", "col_pos"], draft)
+    numbered = "concat(column_name, '_', col_pos)"
+    is_taken = f"""{is_in("column_name", sorted(RESERVED_NAMES))}
+        OR col_pos > min(col_pos) OVER (PARTITION BY table_id, column_name)
+        OR array_contains(collect_list({numbered}) OVER (PARTITION BY table_id), column_name)"""
+    return with_columns(drafts, {"column_name": f"IF({is_taken}, {numbered}, column_name)"})
 
 
-def header_layouts(tables: DataFrame) -> DataFrame:
-    """Each distinct header ``signature`` of each layout: who sent it, when, and whether it ``is_usual``."""
-    padded = "transform(arrays_zip(header, cells), pair -> pair.header)"
-    heads = table_heads(tables).selectExpr("*", f"array_join({padded}, '|', '') AS signature")
+def header_layouts(heads: DataFrame) -> DataFrame:
+    """Each distinct header ``signature`` of the located tables: who sent it, when, and whether it ``is_usual``."""
+    heads = heads.selectExpr("*", "array_join(header, '|', '') AS signature")
     usage = {
         "file_count": "count(*)",
         "carrier_count": "count(DISTINCT carrier_id)",
         "first_seen": "min(modified_at)",
         "last_seen": "max(modified_at)",
     }
-    signatures = materialize(aggregate(heads, ["table_id", "signature"], usage))
+    signatures = checkpointed(aggregate(heads, ["table_id", "signature"], usage))
     usual = aggregate(signatures, ["table_id"], {"_usual": "min((-file_count, signature)).signature"})
     compared = signatures.join(as_settings(usual), "table_id")
     return compared.selectExpr("* EXCEPT (_usual)", "signature = _usual AS is_usual")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
@@ -10,11 +11,17 @@ from pyspark.sql import functions as F
 
 from sheetmill.functions.sql import literal, quoted, quoted_list
 from sheetmill.functions.text import strip
-from sheetmill.operators.cutting import PER_TABLE, TABLE, table_cells
-from sheetmill.runtime import aggregate, stack
+from sheetmill.operators import measures
+from sheetmill.operators.blocks import block_rows
+from sheetmill.operators.cutting import STRIPE_ROWS, TABLE, table_cells
+from sheetmill.operators.hot_keys import join_with_nulls, with_sums_before
+from sheetmill.operators.ordering import RowOrder
+from sheetmill.runtime import aggregate, broadcast_if_few, checkpointed, stack, with_columns
 
 BLANK_LABEL = "nan"
 
+_BLOCKS_PER_CROSSING = 8
+
 
 def flatten_to_names(tables: DataFrame) -> DataFrame:
     """Flatten cut tables whose labels are not known beforehand, to one row per ``<metric>_<label>``.
@@ -26,7 +33,8 @@ def flatten_to_names(tables: DataFrame) -> DataFrame:
     cells = table_cells(labelled).where("col_pos > 0")
     named = cells.selectExpr("*", "concat_ws('_', header, label) AS flat_name", "(pos, col_pos) AS place")
     flat = aggregate(named, [*TABLE, "flat_name"], {"_first": "min(place)", "value": "max_by(cell.text, place)"})
-    return flat.selectExpr("* EXCEPT (_first)", f"row_number() OVER ({PER_TABLE} ORDER BY _first) AS flat_pos")
+    ranked = with_sums_before(checkpointed(flat), TABLE, "_first", f"_first.pos DIV {STRIPE_ROWS}", {"_earlier": "1"})
+    return ranked.selectExpr("* EXCEPT (_first, _earlier)", "int(_earlier + 1) AS flat_pos")
 
 
 def flatten_to_columns(
@@ -51,32 +59,34 @@ class Side(NamedTuple):
     skip_rows: int = 0
 
 
-def zip_tables(sides: Sequence[Side], group: Sequence[str]) -> DataFrame:
-    """Pair tables row by row within each group that has them all. Shorter ones are padded with nulls."""
-    stacked, columns = _stack_sides([side.rows for side in sides], [*group, "pos"], group)
+def zip_tables(sides: Sequence[Side], group: Sequence[str], all_short: bool = False) -> DataFrame:
+    """Pair tables row by row within each group that has them all. Shorter ones are padded with nulls.
+
+    Long tables are looked for and split, unless the tables are known to be ``all_short``.
+    """
+    stacked, columns = _stack_sides([side.rows for side in sides], [*group, "pos"])
     skipped = f"{literal([side.skip_rows for side in sides])}[_side]"
-    shifted = stacked.selectExpr(
-        "* EXCEPT (pos)",
-        f"pos - {skipped} AS pos",
-        f"size(collect_set(_side) OVER (PARTITION BY {quoted_list(group)})) AS _sides",
-    )
+    shifted = stacked.selectExpr("* EXCEPT (pos)", "pos = 0 AS _starts", f"pos - {skipped} AS pos")
     values = {name: f"max({quoted(name)})" for name in columns}
-    return aggregate(shifted.where(f"_sides = {len(sides)} AND pos >= 0"), [*group, "pos"], values)
+    paired = aggregate(shifted, [*group, "pos"], {**values, "_starts": "int(count_if(_starts))"})
+    counted = RowOrder(group, ["pos"], all_short).measure(paired, {"_starts": measures.group_total("_starts")})
+    return counted.where(f"_starts = {len(sides)} AND pos >= 0").drop("_starts")
 
 
-def join_tables(sides: Sequence[DataFrame], group: Sequence[str], key: str) -> DataFrame:
-    """Full outer join of any number of tables on one column within each group, in a single shuffle.
+def join_tables(sides: Sequence[DataFrame], group: Sequence[str], key: str, all_short: bool = False) -> DataFrame:
+    """Full outer join of any number of tables on one column within each group, as a single aggregation.
 
     Null matches null, a key that a table repeats takes that table's last row by ``pos``, and a table that a
     group lacks gives nulls. The result's ``pos`` follows the key.
     """
-    stacked, columns = _stack_sides(sides, [*group, "pos", key], group)
+    stacked, columns = _stack_sides(sides, [*group, "pos", key])
     values = {name: f"max_by({quoted(name)}, IF(_side = {side}, pos, NULL))" for name, side in columns.items()}
-    in_key_order = f"row_number() OVER (PARTITION BY {quoted_list(group)} ORDER BY {quoted(key)} NULLS LAST)"
-    return aggregate(stacked, [*group, key], values).selectExpr("*", f"{in_key_order} - 1 AS pos")
+    joined = aggregate(stacked, [*group, key], values)
+    placed = RowOrder(group, [key], all_short).measure(joined, {"pos": measures.position()})
+    return with_columns(placed, {"pos": "int(pos)"})
 
 
-def _stack_sides(sides: Sequence[DataFrame], shared: Sequence[str], group: Sequence[str]) -> tuple[DataFrame, dict]:
+def _stack_sides(sides: Sequence[DataFrame], shared: Sequence[str]) -> tuple[DataFrame, dict]:
     """All sides' rows tagged ``_side``, and the side of each value column. A taken name gets ``_table<n>``."""
     tagged, side_of = [], {}
     for number, side in enumerate(sides):
@@ -85,11 +95,15 @@ def _stack_sides(sides: Sequence[DataFrame], shared: Sequence[str], group: Seque
         side_of |= dict.fromkeys(names.values(), number)
         renamed = (f"{quoted(old)} AS {quoted(new)}" for old, new in names.items())
         tagged.append(side.selectExpr(*map(quoted, shared), *renamed, f"{number} AS _side"))
-    return stack(tagged).repartition(group[0]), side_of
+    return stack(tagged), side_of
 
 
 def merge_outer(left: DataFrame, right: DataFrame, on: Sequence[str], suffixes: tuple[str, str]) -> DataFrame:
-    """Full outer join in which null matches null. Other columns that both sides have get their side's suffix."""
+    """Full outer join in which null matches null. Other columns that both sides have get their side's suffix.
+
+    The pairings of a frequent key form a grid: each side's rows are dealt into strips, and every crossing of two strips
+    is joined on its own. That bounds the pairings per task, which adaptive execution does not do for outer joins.
+    """
     if absent := [name for name in on if name not in left.columns or name not in right.columns]:
         raise ValueError(f"both tables need the merge column(s) {', '.join(absent)}")
     clashing = set(left.columns) & set(right.columns)
@@ -100,8 +114,31 @@ def merge_outer(left: DataFrame, right: DataFrame, on: Sequence[str], suffixes:
         for name in side.columns
         if name not in on
     ]
-    same_key = F.expr(" AND ".join(f"l.{key} <=> r.{key}" for key in map(quoted, on)))
-    return left.alias("l").join(right.alias("r"), same_key, "full").selectExpr(*keys, *values)
+    frequent = _frequent_keys(left, right, on)
+    left, right = (_on_grid(side, number, frequent, on) for number, side in enumerate((left, right)))
+    same_place = F.expr(" AND ".join(f"l.{key} <=> r.{key}" for key in [*map(quoted, on), "_crossing"]))
+    # Strips are dealt by a hash, so one may be empty; a row that meets it has its partners in the others.
+    is_real = "l._crossing IS NOT NULL AND r._crossing IS NOT NULL OR NOT coalesce(l._paired, r._paired)"
+    return left.alias("l").join(right.alias("r"), same_place, "full").where(is_real).selectExpr(*keys, *values)
+
+
+def _frequent_keys(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The keys that need several ``_strips`` on either side, with the numbers for both."""
+    strip_rows = math.isqrt(_BLOCKS_PER_CROSSING * block_rows(left.sparkSession))
+    tagged = stack(side.selectExpr(*map(quoted, on), f"{number} AS _side") for number, side in enumerate((left, right)))
+    strips = ", ".join(f"ceil(count_if(_side = {number}) / {strip_rows})" for number in (0, 1))
+    counted = aggregate(tagged, list(map(quoted, on)), {"_strips": f"array({strips})"})
+    return broadcast_if_few(checkpointed(counted.where("array_max(_strips) > 1")))
+
+
+def _on_grid(side: DataFrame, number: int, frequent: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Each row once for every ``_crossing`` of its own strip with one of the other side."""
+    own, other = (f"greatest(_strips[{place}], 1)" for place in (number, 1 - number))
+    copies = join_with_nulls(side, frequent, on, "left").selectExpr("*", f"explode(sequence(0, {other} - 1)) AS _other")
+    strips = [f"pmod(xxhash64({quoted_list(side.columns)}), {own})", "_other"]
+    crossing = f"shiftleft({strips[number]}, 32) + {strips[1 - number]}"
+    paired = f"coalesce(_strips[{1 - number}], 0) > 0"
+    return copies.selectExpr(*map(quoted, side.columns), f"{crossing} AS _crossing", f"{paired} AS _paired")
 
 
 def first_row_values(rows: DataFrame, group: Sequence[str], columns: Mapping[str, str]) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from sheetmill.functions.file_names import base_name, report_name
 from sheetmill.functions.text import table_name
-from sheetmill.operators.cutting import TABLE, cut_regions, table_heads
+from sheetmill.operators.cutting import TABLE, locate_tables
 from sheetmill.operators.grids import Grids
 from sheetmill.runtime import aggregate, as_settings
 
@@ -31,7 +31,7 @@ def route_files(objects: DataFrame, layouts: DataFrame) -> DataFrame:
 
 def expected_tables(grids: Grids, layouts: DataFrame) -> DataFrame:
     """Each file with each layout of its report and the ``row_count`` of that table, 0 if it is not found."""
-    found = table_heads(cut_regions(grids.text_only(), layouts)).selectExpr(*TABLE, "row_count")
+    found = locate_tables(grids, layouts).selectExpr(*TABLE, "row_count")
     return grids.expecting(layouts).join(found, TABLE, "left").fillna({"row_count": 0})
 
 

@@ -12,12 +12,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from sheetmill.functions.sql import literal
+from sheetmill.functions.sql import evaluated_once, literal
 from sheetmill.functions.text import strip, substitute
 from sheetmill.operators.grids import Grids
-from sheetmill.runtime import Scratch, aggregate, materialize, with_columns
-
-MAX_REPORT_TYPES = 250
+from sheetmill.operators.hot_keys import salted_join
+from sheetmill.runtime import Scratch, aggregate, broadcast_if_few, checkpointed, stack
 
 _EXACT_ROWS = 16
 # Votes are summed as integers, so that the order of summing cannot change a suggestion.
@@ -33,12 +32,10 @@ def suggest_reports(grids: Grids) -> DataFrame:
         labels = grids.files.selectExpr("file_id", "report AS known_report")
         features = scratch.save(_features(grids.rows).join(labels, "file_id"))
         files = features.selectExpr("file_id", "known_report").distinct()
-        if sizes := _report_sizes(files):
-            per_report = ", ".join(f"count_if(known_report = {literal(report)})" for report in sizes)
-            # With both sides written, adaptive execution can split the join for features that most files have.
-            model = scratch.save(aggregate(features, ["feature"], {"seen_in": f"array({per_report})"}))
-            return materialize(_best_reports(features.join(model, "feature"), sizes))
-        return materialize(files.selectExpr("*", "string(NULL) AS suggested_report", "double(NULL) AS confidence"))
+        sizes = scratch.save(aggregate(files.where("known_report IS NOT NULL"), ["known_report"], {"size": "count(*)"}))
+        ballots = scratch.save(_ballots(features, broadcast_if_few(sizes)))
+        votes = salted_join(features, ballots, ["feature", "known_report"], "file_id", "inner")
+        return checkpointed(_winners(stack([votes, _default_ballots(files, sizes)])))
 
 
 def accuracy_by_report(suggestions: DataFrame) -> DataFrame:
@@ -59,27 +56,35 @@ def _features(sheet_rows: DataFrame) -> DataFrame:
     return cells.selectExpr("file_id", f"explode({features}) AS feature").where("feature IS NOT NULL").distinct()
 
 
-def _report_sizes(files: DataFrame) -> dict[str, int]:
-    counted = files.where("known_report IS NOT NULL").groupBy("known_report").count()
-    sizes = dict(sorted(counted.limit(MAX_REPORT_TYPES + 1).collect()))
-    if len(sizes) > MAX_REPORT_TYPES:
-        raise ValueError(f"more than {MAX_REPORT_TYPES} report types: 'report' should hold a catalog's report names")
-    return sizes
-
-
-def _best_reports(features: DataFrame, sizes: dict[str, int]) -> DataFrame:
-    rates, tallies = {}, []
-    for place, (report, size) in enumerate(sizes.items()):
-        own, rate = f"int(known_report <=> {literal(report)})", f"rate{place}"
-        rates[rate] = f"(seen_in[{place}] - {own}) / ({size} - {own} + 1)"
-        votes = f"sum(IF({rate} > 0, bigint(pow({rate}, 2) * pow({rate} / all_rates, 4) * {_VOTE_UNITS}), 0))"
-        tallies.append(f"({votes} AS votes, {size} - {own} AS files, {literal(report)} AS report)")
-    rated = with_columns(features, rates).selectExpr("*", f"{' + '.join(rates)} AS all_rates")
-    candidates = f"filter(array({', '.join(tallies)}), tally -> tally.files > 0)"
-    all_votes = "aggregate(tallies.votes, 0L, (total, votes) -> total + votes)"
-    return aggregate(rated, ["file_id", "known_report"], {"tallies": candidates}).selectExpr(
-        "file_id",
-        "known_report",
-        "array_max(tallies).report AS suggested_report",
-        f"array_max(tallies).votes / greatest({all_votes}, 1) AS confidence",
+def _ballots(features: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The ``votes`` of each feature for the reports that have it, once for every label that is to be held out."""
+    counts = aggregate(features, ["feature", "known_report"], {"seen": "count(*)"}).join(sizes, "known_report", "left")
+    model = aggregate(counts, ["feature"], {"counts": "sort_array(collect_list((known_report AS report, seen, size)))"})
+    own = "int(it.report <=> known_report)"
+    rate = f"(it.report, it.size - {own} AS files, (it.seen - {own}) / (it.size - {own} + 1) AS rate)"
+    vote = f"(it.report, it.files, bigint(pow(it.rate, 2) * pow(it.rate / all_rates, 4) * {_VOTE_UNITS}) AS weight)"
+    return (
+        model.selectExpr("*", "explode(counts.report) AS known_report")
+        .selectExpr("*", f"filter(transform(counts, it -> {rate}), it -> it.rate > 0) AS rates")
+        .selectExpr("*", f"{evaluated_once('aggregate(rates.rate, 0D, (total, rate) -> total + rate)')} AS all_rates")
+        .selectExpr("feature", "known_report", f"transform(rates, it -> {vote}) AS votes")
+    )
+
+
+def _default_ballots(files: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Without any evidence the commonest report wins. Holding one file out can only make that the second commonest."""
+    commonest = sizes.orderBy("size", "known_report", ascending=False).limit(2).collect()
+    candidates = [(literal(report), size) for report, size in commonest] or [("string(NULL)", 0)]
+    votes = (
+        f"({report} AS report, {size}L - int(known_report <=> {report}) AS files, 0L AS weight)"
+        for report, size in candidates
     )
+    return files.selectExpr("*", f"array({', '.join(votes)}) AS votes")
+
+
+def _winners(ballots: DataFrame) -> DataFrame:
+    file = ["file_id", "known_report"]
+    votes = ballots.selectExpr(*file, "inline(votes)")
+    best = "max(IF(files > 0, (votes, files, report), NULL))"
+    winner = {"suggested_report": f"{best}.report", "confidence": f"{best}.votes / greatest(sum(votes), 1)"}
+    return aggregate(aggregate(votes, [*file, "report", "files"], {"votes": "sum(weight)"}), file, winner)

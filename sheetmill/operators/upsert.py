@@ -24,6 +24,8 @@ from sheetmill.runtime import aggregate, stack
 LOAD_ORDER = ("modified_at", "file_id", "pos")
 QUARANTINE_KEY = ("source", "file_id", "pos")
 VERSION = "_version"
+# An optional column of incoming rows: the names of the columns that each row supplies. Without it, a row supplies all.
+SUPPLIED = "_supplied"
 
 
 class Mode(StrEnum):
@@ -48,25 +50,35 @@ def has_key(keys: Sequence[str]) -> str:
     return "(" + " AND ".join(f"{quoted(key)} IS NOT NULL" for key in keys) + ")"
 
 
-def check_keys(source: DataFrame, keys: Sequence[str]) -> KeyCheck:
-    """Split off the rows with a null key. A source that lacks a key column is refused."""
+def require_keys(source: DataFrame, keys: Sequence[str]) -> None:
+    """Refuse a source that lacks a key column."""
     if not keys:
         raise ValueError("a keyed load needs at least one key column")
     if absent := [key for key in keys if key not in source.columns]:
         raise ValueError(f"the source lacks the key column(s) {', '.join(absent)}")
+
+
+def check_keys(source: DataFrame, keys: Sequence[str]) -> KeyCheck:
+    """Split off the rows with a null key."""
+    require_keys(source, keys)
     checked = source.selectExpr("*", f"{evaluated_once(has_key(keys))} AS _has_key")
     return KeyCheck(checked.where("_has_key").drop("_has_key"), checked.where("NOT _has_key").drop("_has_key"))
 
 
-def as_quarantine(rejected: DataFrame, source: str, target: str) -> DataFrame:
-    """Rejected rows of any table in one shape: where each came from, where it was bound, and its values as JSON."""
-    values = quoted_list(name for name in rejected.columns if name not in (*LOAD_ORDER, "carrier_id"))
+def as_quarantine(rejected: DataFrame, source: str, target: str, keys: Sequence[str], sheet: str | None) -> DataFrame:
+    """Rejected rows of any table in one shape: their origin and target, their first null key, and all as JSON."""
+    origin = (*LOAD_ORDER, "carrier_id", "_row_idx", SUPPLIED)
+    values = quoted_list(name for name in rejected.columns if name not in origin)
+    null_keys = " ".join(f"WHEN {quoted(key)} IS NULL THEN {literal(key)}" for key in keys)
     return rejected.selectExpr(
         f"{literal(source)} AS source",
         "file_id",
         "int(pos) AS pos",
         "carrier_id",
         f"{literal(target)} AS target",
+        f"string({literal(sheet)}) AS sheet",
+        "_row_idx AS row_idx",
+        f"CASE {null_keys} END AS null_key",
         f"to_json(struct({values}), map('ignoreNullFields', 'false')) AS row",
     )
 
@@ -91,16 +103,17 @@ def _convert(column: str, found: str, wanted: str) -> str:
 
 
 def with_versions(source: DataFrame, keys: Sequence[str], order: Sequence[str], mode: Mode) -> DataFrame:
-    """Replace the ``order`` columns by a version: one per row to overwrite, one per value to keep existing ones."""
+    """Replace the ``order`` columns by a version: one per row if rows set all their columns, else one per value."""
     version = f"struct({quoted_list(order)})"
-    values = {name: kind for name, kind in source.dtypes if name not in keys and name not in order}
-    if Mode(mode) is Mode.OVERWRITE:
+    values = {name: kind for name, kind in source.dtypes if name not in [*keys, *order, SUPPLIED]}
+    overwrites = Mode(mode) is Mode.OVERWRITE
+    if overwrites and SUPPLIED not in source.columns:
         return source.selectExpr(*map(quoted, [*keys, *values]), f"{version} AS {VERSION}")
     columns = list(map(quoted, keys))
     for name, kind in values.items():
-        is_value = _is_value(quoted(name), kind)
-        columns.append(f"IF({is_value}, {quoted(name)}, NULL) AS {quoted(name)}")
-        columns.append(f"IF({is_value}, {version}, NULL) AS {quoted(f'{VERSION}_{name}')}")
+        is_set = f"array_contains({SUPPLIED}, {literal(name)})" if overwrites else _is_value(quoted(name), kind)
+        columns.append(f"IF({is_set}, {quoted(name)}, NULL) AS {quoted(name)}")
+        columns.append(f"IF({is_set}, {version}, NULL) AS {quoted(f'{VERSION}_{name}')}")
     return source.selectExpr(*columns)
 
 

@@ -3,20 +3,23 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from sheetmill.functions.sql import literal
-from sheetmill.operators.attempts import unfinished_files
+from sheetmill.operators.attempts import OBJECT, attempts_at, unfinished_files
 from sheetmill.operators.grids import Grids
 from sheetmill.operators.outcomes import count_runs, with_archive_paths
 from sheetmill.operators.upsert import has_key
 from sheetmill.plans.extraction import extract_grids, extract_workbooks
 from sheetmill.plans.loading import Load, load
+from sheetmill.plans.partners import Merged, merge_extracted
 from sheetmill.plans.results import file_outcomes
 from sheetmill.plans.warehouse import Warehouse
-from sheetmill.runtime import Scratch, aggregate, concurrently, hadoop_path, save, spread, stack, with_columns
-from sheetmill.sources.objects import batch_inputs, fetch, read_folder
+from sheetmill.runtime import Scratch, aggregate, concurrently, save, spread, stack, with_columns
+from sheetmill.sources.folders import is_file, read_folder
+from sheetmill.sources.objects import batch_inputs, fetch
 
 
 def load_workbooks(objects: DataFrame, warehouse: Warehouse, run_time: datetime, scratch: Scratch) -> Load:
@@ -30,32 +33,53 @@ def ingest(
     """Load the xlsx and xls files of a source, and return each file's outcome.
 
     The source is an objects table, of which the keys under ``input/`` are taken, or the path of a folder or of
-    one file (see :func:`sheetmill.sources.objects.read_folder` for ``carrier_id``). A file whose name fits no
-    report is ``skipped``, unless it was asked for by name; then it has ``failed``. The run's folder receives
-    the ``outcomes``, an archive ``manifest`` of the successful files, and the run's ``counters``.
+    one file (see :func:`sheetmill.sources.folders.read_folder` for ``carrier_id``). A file whose name fits no
+    report is ``skipped``, unless it was asked for by name; then it has ``failed``.
+
+    Every file gets a ledger attempt, opened before anything is loaded and closed last; there a skipped file counts as
+    failed. The run's folder receives the catalog's merged tables, the ``outcomes``, an archive ``manifest`` of the
+    successful files, and the run's ``counters``.
     """
     spark, run_time = warehouse.spark, run_time or datetime.now()
-    unrouted_status = "skipped"
     if isinstance(source, DataFrame):
-        objects = batch_inputs(spread(source))
+        objects, unrouted_status = batch_inputs(spread(source)), "skipped"
     else:
         objects = batch_inputs(read_folder(spark, source, carrier_id), prefix="")
-        file_system, path = hadoop_path(spark, source)
-        unrouted_status = "failed" if file_system.getFileStatus(path).isFile() else "skipped"
+        unrouted_status = "failed" if is_file(source) else "skipped"
     run = warehouse.new_run_folder(run_time)
     with Scratch(spark) as scratch:
-        results = load_workbooks(objects, warehouse, run_time, scratch).results
-        outcomes = with_columns(file_outcomes(results), {"status": f"IF(recognized, status, '{unrouted_status}')"})
-        archived = with_archive_paths(outcomes.where("status = 'success'"))
-        manifest = archived.selectExpr("file_id", "carrier_id", "object_key", "archive_path", "batch_path")
+        attempts, extraction = concurrently(
+            spark,
+            lambda: warehouse.ledger.append(attempts_at(objects, run_time, "ingest", run.rpartition("/")[2])),
+            lambda: extract_workbooks(objects, warehouse.catalog, scratch),
+        )
+        merge = partial(merge_extracted, extraction, warehouse, run_time=run_time, folder=run, scratch=scratch)
+        results, *merges = concurrently(
+            spark,
+            lambda: load(extraction, warehouse, run_time, scratch).results,
+            *(partial(merge, name) for name in warehouse.catalog.merges),
+        )
+        judged = with_archive_paths(file_outcomes(results))
+        outcomes = with_columns(judged, {"status": f"IF(recognized, status, '{unrouted_status}')"})
+        outcomes = _with_merged_rows(outcomes, merges).join(attempts.select("file_id", "attempt_id"), "file_id")
+        manifest = judged.where("status = 'success'").select("file_id", *OBJECT, "archive_path", "batch_path")
         return concurrently(
             spark,
             lambda: save(outcomes, f"{run}/outcomes"),
             lambda: save(manifest, f"{run}/manifest"),
             lambda: save(count_runs(results, [], "file_id"), f"{run}/counters"),
+            lambda: warehouse.issues.add(stack(merged.issues for merged in merges)) if merges else None,
+            lambda: warehouse.ledger.close(attempts, judged.selectExpr("*", "finished_at AS ended_at"), "file_id"),
         )[0]
 
 
+def _with_merged_rows(outcomes: DataFrame, merges: list[Merged]) -> DataFrame:
+    if not merges:
+        return outcomes.selectExpr("*", "bigint(NULL) AS merged_rows")
+    sizes = aggregate(stack(merged.files for merged in merges), ["file_id"], {"merged_rows": "sum(merged_rows)"})
+    return outcomes.join(sizes, "file_id", "left")
+
+
 def resume(objects: DataFrame, warehouse: Warehouse, run_time: datetime | None = None) -> DataFrame:
     """Load only the objects that have no successful attempt in the warehouse's ledger.
 

@@ -15,11 +15,10 @@ from typing import Any
 
 from sheetmill.functions.values import cell_as
 from sheetmill.operators.calculations import Calculation
-from sheetmill.operators.columns import SKIPPED_COLUMN, TypedColumn
+from sheetmill.operators.columns import RESERVED_NAMES, SKIPPED_COLUMN, TypedColumn
 from sheetmill.operators.upsert import Mode
 
 PLACEMENTS = ("all_rows", "first_row", "last_row")
-RESERVED_NAMES = frozenset(["file_id", "carrier_id", "modified_at", "pos"])
 
 
 class CatalogError(ValueError):
@@ -40,7 +39,10 @@ class Part:
         title: The whole text of the cell above the header.
         search: A phrase in the row above the header.
         header_row: The row of the header, from 0.
-        columns: Names and types by position, written ``"name type"``. Without them the sheet's headers stay.
+        columns: Names and types by position, written ``"name type"``. Without them the sheet's headers name the
+            columns, and the values in all files decide their types.
+        types: Types for some of the columns of a part without ``columns``, by name.
+        label: What issues call this part of a table of several; by default its number.
         col_count: The width of a titled table, counted from the title's column.
         from_end: Take the last ``col_count`` columns instead.
         header_offset: How many rows below the title or phrase the header is.
@@ -62,6 +64,8 @@ class Part:
     search: str | None = None
     header_row: int | None = None
     columns: Sequence[TypedColumn] = ()
+    types: Mapping[str, str] = field(default_factory=dict)
+    label: str | None = None
     col_count: int | None = None
     from_end: bool = False
     header_offset: int = 1
@@ -85,8 +89,9 @@ class Part:
         _require(self.columns or not self.reject_wider, "reject_wider needs columns")
         names = [column.name for column in self.columns if column.name != SKIPPED_COLUMN]
         _require(len(names) == len(set(names)), "a column is named twice")
-        for column in self.columns:
-            cell_as("cell", column.type)
+        _require(not (self.columns and self.types), "give types within columns")
+        for _, data_type in [*self.columns, *self.types.items()]:
+            cell_as("cell", data_type)
 
     @property
     def anchor(self) -> str:
@@ -110,6 +115,7 @@ class Key:
         cell: Row and column, from 0.
         type: A column type, or ``month`` (a label or date, as the month's first day) or ``year``.
         add_days: Days to add to a date.
+        format: A Spark date pattern such as ``MM/yyyy``. The key is then text, and left as it is if it is no date.
         placement: Which rows get the value: ``all_rows``, ``first_row`` or ``last_row``.
         required: Without a value the table loads nothing and its file fails with an export error.
     """
@@ -119,6 +125,7 @@ class Key:
     cell: Sequence[int]
     type: str = "string"
     add_days: int = 0
+    format: str | None = None
     placement: str = "all_rows"
     required: bool = False
 
@@ -126,6 +133,8 @@ class Key:
         _require(len(self.cell) == 2, f"key {self.name}: a cell is [row, column]")
         _require(self.placement in PLACEMENTS, f"key {self.name}: placement is one of {', '.join(PLACEMENTS)}")
         _require(self.type == "date" or not self.add_days, f"key {self.name}: add_days needs the type date")
+        is_dated = self.type in ("date", "month", "timestamp")
+        _require(is_dated or not self.format, f"key {self.name}: format needs a date, month or timestamp")
         cell_as("cell", self.type)
 
     @property
@@ -171,8 +180,8 @@ class Table:
     def __post_init__(self) -> None:
         _require(self.parts, "a table needs at least one part")
         _require(len(self.parts) == 1 or not self.sort_by_date, "sort_by_date needs a table of one part")
-        if len(self.parts) > 1 or self.join_on or self.flatten or self.borrowed or self.calculations:
-            _require(self.is_named, "combining, flattening and calculating need columns in every part")
+        if len(self.parts) > 1 or self.join_on or self.flatten or self.borrowed:
+            _require(self.is_named, "combining, flattening and borrowing need columns in every part")
         for part in self.parts if self.join_on else ():
             _require(self.join_on in dict(part.columns), f"every part needs the column {self.join_on}")
         taken = sorted(RESERVED_NAMES & self.column_names)
@@ -234,15 +243,18 @@ class Catalog:
             known = set(merge.tables) & set(self.tables)
             _require(len(known) == len(merge.tables) == 2, f"merge {name} needs two tables")
             for side in merge.tables:
+                _require(self.tables[side].is_named, f"merge {name}: table {side} needs columns")
                 _require(merge.on in self.tables[side].column_names, f"merge {name}: table {side} lacks {merge.on}")
 
     def _check_table(self, name: str, earlier: list[str]) -> None:
         table = self.tables[name]
         _require(table.target in self.targets, f"table {name}: there is no target {table.target}")
-        _require(table.is_named or not self.key_of(name), f"table {name}: a keyed target needs columns")
-        absent = [column for column in self.key_of(name) if column not in table.column_names]
+        shares_key = self.key_of(name) and len(self.tables_of(table.target)) > 1
+        _require(table.is_named or not shares_key, f"table {name}: tables that share a keyed target need columns")
+        absent = [column for column in self.key_of(name) if table.is_named and column not in table.column_names]
         _require(not absent, f"table {name} lacks the key column(s) {', '.join(absent)}")
-        lenders = {other: self.tables[other] for other in earlier if self.tables[other].report == table.report}
+        named = {other: self.tables[other] for other in earlier if self.tables[other].is_named}
+        lenders = {other: lender for other, lender in named.items() if lender.report == table.report}
         for item in table.borrowed:
             can_lend = item.table in lenders and item.column in lenders[item.table].column_names
             _require(can_lend, f"table {name}: nothing to borrow as {item.name}")

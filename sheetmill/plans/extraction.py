@@ -11,9 +11,10 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sheetmill.functions.sql import evaluated_once, literal
+from sheetmill.functions.sql import evaluated_once, is_in, literal
 from sheetmill.operators import columns
-from sheetmill.operators.cutting import cut_regions, cut_tables
+from sheetmill.operators.blocks import block_rows
+from sheetmill.operators.cutting import cut_bodies, locate_tables
 from sheetmill.operators.grids import Grids
 from sheetmill.operators.keys import read_key_cells
 from sheetmill.operators.routing import with_clean_names
@@ -23,11 +24,13 @@ from sheetmill.sources.workbooks import decode_workbooks, sheet_rows_of, sheets_
 
 FILE = ["file_id", "carrier_id", "modified_at"]
 
+_BODY = [*FILE, "table_id", "sheet", "first_row", "row_count", "cells"]
 _MAX_FILES_PER_TASK = 2
 _LAYOUT_SCHEMA = """
     table_id string, report string, sheet string, anchor string, title string, header_row int, col_count int,
     from_end boolean, header_offset int, start_row int, ignore_years boolean, min_filled int,
-    keep_blank_columns boolean, excluded array<string>, selected array<string>, first_header string, max_width int"""
+    keep_blank_columns boolean, excluded array<string>, selected array<string>, first_header string, max_width int,
+    key_names array<string>"""
 
 
 class Extraction(NamedTuple):
@@ -36,14 +39,18 @@ class Extraction(NamedTuple):
     Attributes:
         files: One row per file, with its ``report``; null if the catalog has none for it.
         sheets: ``file_id, sheet, error`` per sheet met. A null sheet stands for an unreadable workbook.
-        parts: The cut table of each part, with its ``rejection`` if it is unfit.
+        heads: One row for each part that was found, with its ``rejection`` if it is unfit.
+        parts: The cut table of each part that is fit. It has a ``header`` only if the catalog names no columns.
         keys: ``file_id`` and ``_keys``, a map from the catalog's cell addresses to cells. None if it has none.
+        all_short: Whether every cut table is short enough for a single task.
     """
 
     files: DataFrame
     sheets: DataFrame
+    heads: DataFrame
     parts: DataFrame
     keys: DataFrame | None
+    all_short: bool
 
 
 def part_id(table: str, number: int) -> str:
@@ -67,31 +74,41 @@ def extract_workbooks(objects: DataFrame, catalog: Catalog, scratch: Scratch) ->
 def extract_grids(grids: Grids, catalog: Catalog, scratch: Scratch) -> Extraction:
     """Extract from files that are already routed and decoded."""
     wanted_keys = [key for table in catalog.tables.values() for key in table.keys]
-    parts, keys = concurrently(
+    heads, keys = concurrently(
         scratch.spark,
-        lambda: scratch.save(_gathered(cut_parts(grids, catalog), catalog), partition_by=["table_id"]),
+        lambda: scratch.save(_located_parts(grids, catalog)),
         lambda: scratch.save(_key_cells(grids, wanted_keys)) if wanted_keys else None,
     )
-    return Extraction(grids.files, grids.sheets().selectExpr("*", "string(NULL) AS error"), parts, keys)
-
+    parts, all_short = concurrently(
+        scratch.spark,
+        lambda: scratch.save(_gathered(_cut_parts(grids, heads, catalog), catalog), partition_by=["table_id"]),
+        lambda: heads.where(f"row_count > {block_rows(scratch.spark)}").count() == 0,
+    )
+    sheets = grids.sheets().selectExpr("*", "string(NULL) AS error")
+    return Extraction(grids.files, sheets, heads, parts, keys, all_short)
 
-def cut_parts(grids: Grids, catalog: Catalog) -> DataFrame:
-    """The cut table of every part of the catalog, narrowed to its wanted columns and checked against its layout.
 
-    Steps that rebuild every row are left out unless some part needs them.
-    """
-    layouts = _layouts(grids.rows.sparkSession, catalog)
-    if any(part.anchor == "title" for part in catalog.parts()):
-        parts = cut_tables(grids, layouts)
-    else:
-        parts = cut_regions(grids, layouts).selectExpr("*", "CAST(array() AS ARRAY<STRING>) AS dropped_headers")
-    parts = columns.require_first_header(parts, "first_header")
+def _located_parts(grids: Grids, catalog: Catalog) -> DataFrame:
+    """The head of every part of the catalog, narrowed to its wanted columns and checked against its layout."""
+    heads = locate_tables(grids, _layouts(grids.rows.sparkSession, catalog))
+    heads = columns.require_first_header(heads, "first_header")
     if any(part.exclude for part in catalog.parts()):
-        parts = columns.exclude_columns(parts, "excluded")
+        heads = columns.exclude_columns(heads, "excluded")
     if any(part.select for part in catalog.parts()):
-        parts = columns.select_columns(parts, "selected")
-    parts = columns.reject_wider_than(parts, "max_width")
-    return parts.selectExpr(*FILE, "pos", "row_count", "header", "cells", "dropped_headers", "rejection", "table_id")
+        heads = columns.select_columns(heads, "selected")
+    for name, table in catalog.tables.items():
+        heads = columns.rename_by_map(heads, table.parts[0].rename, f"table_id = {literal(part_id(name, 0))}")
+    if any(catalog.key_of(name) and not table.is_named for name, table in catalog.tables.items()):
+        heads = columns.require_names(heads, "key_names")
+    heads = columns.reject_wider_than(heads, "max_width")
+    return heads.select(*_BODY, "header", "dropped_headers", "rejection")
+
+
+def _cut_parts(grids: Grids, heads: DataFrame, catalog: Catalog) -> DataFrame:
+    unnamed = is_in("table_id", [part_id(name, 0) for name, table in catalog.tables.items() if not table.is_named])
+    fit = heads.where("rejection IS NULL").selectExpr(*_BODY, f"IF({unnamed}, header, NULL) AS header")
+    rows = grids.rows.where(is_in("sheet", sorted({part.sheet for part in catalog.parts()})))
+    return cut_bodies(rows, fit).drop("sheet", "first_row")
 
 
 def _gathered(parts: DataFrame, catalog: Catalog) -> DataFrame:
@@ -111,6 +128,7 @@ def _layouts(spark: SparkSession, catalog: Catalog) -> DataFrame:
             "excluded": part.exclude,
             "selected": part.select,
             "max_width": len(part.columns) if part.reject_wider else None,
+            "key_names": None if table.is_named else catalog.key_of(name) or None,
         }
         for name, table in catalog.tables.items()
         for number, part in enumerate(table.parts)

@@ -1,0 +1,32 @@
+"""What a load could not take: the form of its issues, and one report of those and the quarantined rows."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from sheetmill.functions.sql import literal
+from sheetmill.plans.catalog import Catalog
+from sheetmill.runtime import stack, with_columns
+
+ISSUE_COLUMNS = ["file_id", "carrier_id", "kind", "sheet", "table_name", "item", "message"]
+
+_FINDING_COLUMNS = ["file_id", "carrier_id", "kind", "target", "sheet", "item", "row_idx", "message"]
+_REPORTED_AS = {"unreadable": "unreadable_file", "malformed_sheet": "missing_sheet"}
+
+
+def issue(kind: str, message: str, sheet: str = "NULL", table: str = "NULL", item: str = "NULL") -> str:
+    """SQL for one issue of a file; ``item`` is the part or column concerned. All arguments but the kind are SQL."""
+    place = f"string({sheet}) AS sheet, string({table}) AS table_name, string({item}) AS item"
+    return f"struct('{kind}' AS kind, {place}, {message} AS message)"
+
+
+def all_findings(issues: DataFrame, quarantine: DataFrame, catalog: Catalog) -> DataFrame:
+    """One row per issue and per quarantined row, with its ``kind``, its ``target``, where it lies, and a ``message``.
+
+    A malformed sheet counts as missing here. A quarantined row has the kind ``null_key`` and names, as its ``item``,
+    the first key column that it lacks.
+    """
+    targets = literal({name: table.target for name, table in catalog.tables.items()})
+    of_files = issues.replace(_REPORTED_AS, subset="kind").selectExpr("*", f"{targets}[table_name] AS target")
+    of_rows = with_columns(quarantine, {"kind": "'null_key'", "item": "null_key", "message": "'no ' || null_key"})
+    return stack([of_files, of_rows]).select(*_FINDING_COLUMNS)

@@ -7,19 +7,23 @@ in order of upload time.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from sheetmill.functions.sql import is_in
-from sheetmill.operators.calculations import Derived
+from sheetmill.functions.sql import is_in, literal
+from sheetmill.operators.calculations import Skipped
 from sheetmill.operators.cleaning import clear_null_markers
-from sheetmill.operators.upsert import as_quarantine, check_keys
+from sheetmill.operators.upsert import SUPPLIED, as_quarantine, check_keys
+from sheetmill.plans import sheet_headers
 from sheetmill.plans.extraction import Extraction
+from sheetmill.plans.issues import issue
 from sheetmill.plans.results import file_results, issues_of
-from sheetmill.plans.tables import build_table, build_text_table
+from sheetmill.plans.sheet_headers import FoundColumn
+from sheetmill.plans.tables import build_table, build_text_table, headed_rows, working_order
 from sheetmill.plans.warehouse import Warehouse
 from sheetmill.runtime import Scratch, concurrently, stack
 from sheetmill.sinks.csv import export_csv, export_with_own_headers
@@ -29,10 +33,24 @@ _ORDER = ("modified_at", "file_id", "_table", "pos")
 
 
 class Load(NamedTuple):
-    """Each file's result, and by table name the rows offered to its target. Both live in the load's scratch."""
+    """What a load worked out. The frames live in its scratch.
+
+    Attributes:
+        results: Each file's result.
+        offered: By table name, the rows offered to its target.
+        found_columns: For each table that leaves it to the sheets, the columns that they name for a keyed target.
+    """
 
     results: DataFrame
     offered: dict[str, DataFrame]
+    found_columns: dict[str, Sequence[FoundColumn]]
+
+
+class _Built(NamedTuple):
+    rows: DataFrame
+    skipped: Sequence[Skipped]
+    issues: Sequence[DataFrame] = ()
+    found_columns: Sequence[FoundColumn] | None = None
 
 
 def load(extraction: Extraction, warehouse: Warehouse, run_time: datetime, scratch: Scratch) -> Load:
@@ -47,13 +65,18 @@ def load(extraction: Extraction, warehouse: Warehouse, run_time: datetime, scrat
     )
     offered = {name: table.rows for name, table in zip(tables, built)}
     skipped = {name: table.skipped for name, table in zip(tables, built)}
+    issues = stack([issues_of(results, skipped), *(found for table in built for found in table.issues)])
+    found = {name: table.found_columns for name, table in zip(tables, built) if table.found_columns is not None}
+    # The first load settles a target's columns, so one that sheets have to name waits for its first sheet.
+    waiting = {catalog.tables[name].target for name, columns in found.items() if not columns}
+    ready = [name for name in targets if name not in waiting]
     concurrently(
         warehouse.spark,
-        *(partial(_upsert if catalog.targets[name].key else _export, warehouse, name, offered) for name in targets),
+        *(partial(_upsert if catalog.targets[name].key else _export, warehouse, name, offered) for name in ready),
         partial(_quarantine, warehouse, offered),
-        lambda: warehouse.issues.add(issues_of(results, skipped)),
+        lambda: warehouse.issues.add(issues),
     )
-    return Load(results, offered)
+    return Load(results, offered, found)
 
 
 def exported_rows(warehouse: Warehouse, target: str, offered: dict[str, DataFrame]) -> DataFrame:
@@ -73,26 +96,49 @@ def _targets_to_write(extraction: Extraction, warehouse: Warehouse) -> list[str]
     return [name for name in catalog.targets if name in wanted]
 
 
-def _build(extraction: Extraction, warehouse: Warehouse, name: str, run_time: datetime, scratch: Scratch) -> Derived:
+def _build(extraction: Extraction, warehouse: Warehouse, name: str, run_time: datetime, scratch: Scratch) -> _Built:
     catalog = warehouse.catalog
-    if catalog.key_of(name):
-        rows, skipped = build_table(extraction, catalog, name, run_time)
-        return Derived(scratch.save(clear_null_markers(rows)), skipped)
-    rows, skipped = build_text_table(extraction, catalog, name, run_time)
-    return Derived(scratch.save(rows), skipped)
+    table, key = catalog.tables[name], catalog.key_of(name)
+    if not table.is_named and (key or table.calculations or table.parts[0].fill or table.parts[0].types):
+        return _build_by_headers(extraction, warehouse, name, run_time, scratch)
+    rows, skipped = (build_table if key else build_text_table)(extraction, catalog, name, run_time)
+    return _Built(scratch.save(clear_null_markers(rows) if key else rows), skipped)
+
+
+def _build_by_headers(
+    extraction: Extraction, warehouse: Warehouse, name: str, run_time: datetime, scratch: Scratch
+) -> _Built:
+    table, key = warehouse.catalog.tables[name], warehouse.catalog.key_of(name)
+    rows, order = headed_rows(extraction, name, table), working_order(extraction)
+    cells, skipped, complaints = sheet_headers.finish_cells(rows, table, order, run_time, scratch)
+    finding = f"inline(array({issue('skipped_calculation', 'message', table=literal(name))}))"
+    issues = [files.selectExpr("file_id", "carrier_id", finding) for files in complaints]
+    if not key:
+        return _Built(scratch.save(sheet_headers.as_text_rows(cells)), skipped, issues)
+    found, target = sheet_headers.find_columns(cells), warehouse.targets[table.target]
+    stored = dict(target.read().dtypes) if target.is_readable() else {}
+    # A column that is stored as text keeps each cell's own wording, also in a load that has only numbers for it.
+    types = {column.stored_name: "string" for column in found if stored.get(column.stored_name) == "string"}
+    types |= {column: "string" for column in key if column not in dict(found)} | table.parts[0].types
+    return _Built(scratch.save(sheet_headers.as_typed_rows(cells, found, types)), skipped, issues, found)
 
 
 def _stacked(warehouse: Warehouse, target: str, offered: dict[str, DataFrame]) -> DataFrame:
-    """The rows of all tables that feed a target. ``_table`` makes a file's later table win over an earlier one."""
-    names = warehouse.catalog.tables_of(target)
-    return stack(offered[name].selectExpr("*", f"{number} AS _table") for number, name in enumerate(names))
+    """The rows of all tables that feed a target. ``_table`` makes a file's later table win over an earlier one.
+
+    Where the tables differ in their columns, each row says which ones it supplies, so that it erases no others.
+    """
+    tables = [offered[name].drop("_row_idx") for name in warehouse.catalog.tables_of(target)]
+    if len({frozenset(rows.columns) for rows in tables}) > 1:
+        tables = [rows.selectExpr("*", f"{literal(rows.columns)} AS {SUPPLIED}") for rows in tables]
+    return stack(rows.selectExpr("*", f"{number} AS _table") for number, rows in enumerate(tables))
 
 
 def _upsert(warehouse: Warehouse, name: str, offered: dict[str, DataFrame]) -> None:
     target, table = warehouse.catalog.targets[name], warehouse.targets[name]
     rows = check_keys(_stacked(warehouse, name, offered), table.keys).accepted
     table.upsert(rows, _ORDER, target.mode)
-    if unknown := [column for column in rows.columns if column not in [*table.columns(), *_ORDER]]:
+    if unknown := sorted(set(rows.columns) - {*table.columns(), *_ORDER, SUPPLIED}):
         _LOG.warning("target %s was created without the column(s) %s; rebuild it to load them", name, unknown)
     if target.csv:
         export_csv(table.read(), warehouse.exports, name)
@@ -110,11 +156,12 @@ def _export(warehouse: Warehouse, name: str, offered: dict[str, DataFrame]) -> N
 
 
 def _quarantine(warehouse: Warehouse, offered: dict[str, DataFrame]) -> None:
-    catalog = warehouse.catalog
-    rejected = [
-        as_quarantine(check_keys(rows, catalog.key_of(name)).rejected, name, catalog.tables[name].target)
-        for name, rows in offered.items()
-        if catalog.key_of(name)
-    ]
+    rejected = []
+    for name, rows in offered.items():
+        table, key = warehouse.catalog.tables[name], warehouse.catalog.key_of(name)
+        sheet, *other_sheets = {part.sheet for part in table.parts}
+        if key:
+            keyless = check_keys(rows, key).rejected
+            rejected.append(as_quarantine(keyless, name, table.target, key, None if other_sheets else sheet))
     if rejected:
         warehouse.quarantine.add(stack(rejected))

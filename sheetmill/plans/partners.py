@@ -3,52 +3,68 @@
 from __future__ import annotations
 
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sheetmill.functions.sql import literal
-from sheetmill.operators.calculations import Derived, Skipped, derive
+from sheetmill.operators.calculations import Calculation, Derived, Skipped, derive
 from sheetmill.operators.cleaning import clear_null_markers
 from sheetmill.operators.ordering import RowOrder
 from sheetmill.operators.reshaping import merge_outer
 from sheetmill.plans.catalog import Merge, Table
-from sheetmill.plans.extraction import FILE, extract_workbooks
-from sheetmill.plans.results import issue
+from sheetmill.plans.extraction import FILE, Extraction, extract_workbooks
+from sheetmill.plans.issues import issue
 from sheetmill.plans.tables import cut_rows
 from sheetmill.plans.warehouse import Warehouse
-from sheetmill.runtime import Scratch, aggregate, concurrently, save, stack
+from sheetmill.runtime import Scratch, aggregate, checkpointed, save, stack
 from sheetmill.sinks.csv import safe_name
 
 _HAS_BOTH = "size(array_compact(file_ids)) = 2"
 
 
-def merge_partners(objects: DataFrame, warehouse: Warehouse, name: str, run_time: datetime | None = None) -> DataFrame:
-    """Run one of the catalog's merges over the objects, and return the table, which is written to a run folder.
+class Merged(NamedTuple):
+    """A written merged table, the ``merged_rows`` that each ``file_id`` it chose has led to, and its issues."""
+
+    rows: DataFrame
+    files: DataFrame
+    issues: DataFrame
+
 
-    Columns that both tables have get the last word of their report's name as a suffix. A carrier that has only
-    one of the two tables gets an issue instead of rows. A warehouse's database receives the table too, keyed by
-    carrier and merge column.
+def merge_partners(objects: DataFrame, warehouse: Warehouse, name: str, run_time: datetime | None = None) -> DataFrame:
+    """Run just one of the catalog's merges over the objects, and return the table, which is written to a run folder."""
+    run_time, catalog = run_time or datetime.now(), warehouse.catalog
+    with Scratch(warehouse.spark) as scratch:
+        needed = catalog.only([catalog.tables[side].target for side in catalog.merges[name].tables])
+        extraction = extract_workbooks(objects, needed, scratch)
+        merged = merge_extracted(extraction, warehouse, name, run_time, warehouse.new_run_folder(run_time), scratch)
+        warehouse.issues.add(merged.issues)
+    return merged.rows
+
+
+def merge_extracted(
+    extraction: Extraction, warehouse: Warehouse, name: str, run_time: datetime, folder: str, scratch: Scratch
+) -> Merged:
+    """Write one of the catalog's merges into a folder.
+
+    Columns that both tables have get the last word of their report's name as a suffix, and ``pairing`` numbers each
+    carrier's rows. A carrier that has only one of the two tables gets an issue instead of rows. In a warehouse's
+    database, a carrier's rows take the place of those from earlier runs.
     """
-    spark, run_time = warehouse.spark, run_time or datetime.now()
-    merge = warehouse.catalog.merges[name]
+    spark, merge = warehouse.spark, warehouse.catalog.merges[name]
     tables = {side: warehouse.catalog.tables[side] for side in merge.tables}
     suffixes = _suffixes(spark, tables)
-    places = [f"_place_{suffix}" for suffix in suffixes]
     title = safe_name(spark, f"merged {merge.title} {' '.join(suffixes)}")
-    with Scratch(spark) as scratch:
-        catalog = warehouse.catalog.only([table.target for table in tables.values()])
-        extraction = extract_workbooks(objects, catalog, scratch)
-        sides = [clear_null_markers(cut_rows(extraction, side, table)) for side, table in tables.items()]
-        newest = scratch.save(_newest_files(sides))
-        merged, skipped = _merge_newest(sides, newest, merge, suffixes, run_time)
-        written, _ = concurrently(
-            spark,
-            lambda: save(merged.drop(*places), f"{warehouse.new_run_folder(run_time)}/{title}"),
-            lambda: warehouse.issues.add(_issues(newest, title, tables, skipped)),
-        )
-        if warehouse.database:
-            warehouse.database.upsert(title, merged, ["carrier_id", merge.on], order=places)
-    return written
+    sides = [clear_null_markers(cut_rows(extraction, side, table)) for side, table in tables.items()]
+    newest = scratch.save(_newest_files(sides))
+    merged, skipped = _merge_newest(sides, newest, merge, suffixes, run_time)
+    written = save(merged, f"{folder}/{title}")
+    if warehouse.database:
+        warehouse.database.upsert(title, written, ["carrier_id", "pairing"], replacing="carrier_id")
+    files = newest.join(written.groupBy("carrier_id").count(), "carrier_id", "left").selectExpr(
+        "explode(array_compact(file_ids)) AS file_id", "coalesce(count, 0) AS merged_rows"
+    )
+    return Merged(written, files, _issues(newest, title, tables, skipped))
 
 
 def _suffixes(spark: SparkSession, tables: dict[str, Table]) -> tuple[str, ...]:
@@ -70,9 +86,13 @@ def _merge_newest(
     chosen = []
     for number, side in enumerate(sides):
         files = newest.where(_HAS_BOTH).selectExpr(f"file_ids[{number}] AS file_id")
-        chosen.append(side.join(files, "file_id", "semi").drop("file_id", "modified_at", "pos", "_row_count"))
-    order = RowOrder(["carrier_id"], [merge.on, *(f"_place_{suffix}" for suffix in suffixes)])
-    return derive(merge_outer(*chosen, ["carrier_id", merge.on], suffixes), merge.calculations, order, run_time)
+        rows = side.join(files, "file_id", "semi")
+        chosen.append(rows.drop("file_id", "modified_at", "pos", "_row_count", "_row_idx"))
+    places = [f"_place_{suffix}" for suffix in suffixes]
+    paired = checkpointed(merge_outer(*chosen, ["carrier_id", merge.on], suffixes))
+    calculations = [Calculation("pairing", "position"), *merge.calculations]
+    rows, skipped = derive(paired, calculations, RowOrder(["carrier_id"], [merge.on, *places]), run_time)
+    return Derived(rows.drop(*places), skipped)
 
 
 def _issues(newest: DataFrame, title: str, tables: dict[str, Table], skipped: list[Skipped]) -> DataFrame:

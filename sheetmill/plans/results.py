@@ -12,25 +12,23 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from sheetmill.functions.sql import literal
+from sheetmill.functions.text import strip
 from sheetmill.operators.calculations import Skipped
-from sheetmill.operators.cutting import TABLE, table_heads
+from sheetmill.operators.cutting import TABLE
 from sheetmill.operators.outcomes import judge_files
 from sheetmill.plans.catalog import Catalog, Table
 from sheetmill.plans.extraction import Extraction, part_id
+from sheetmill.plans.issues import issue
 from sheetmill.plans.tables import key_value
 from sheetmill.runtime import aggregate, stack
 
-ISSUE_COLUMNS = ["file_id", "carrier_id", "kind", "sheet", "table_name", "message"]
 
+def _part_issue(kind: str, message: str, item: str = "p.label") -> str:
+    return issue(kind, message, "p.sheet", "t.name", item)
 
-def issue(kind: str, message: str, sheet: str = "NULL", table: str = "NULL") -> str:
-    """SQL for one issue of a file. All arguments but the kind are SQL themselves."""
-    return f"struct('{kind}' AS kind, string({sheet}) AS sheet, string({table}) AS table_name, {message} AS message)"
-
-
-def _part_issue(kind: str, message: str) -> str:
-    return issue(kind, message, "p.sheet", "t.name")
 
+_REPEAT = "IF(array_position(_heads[p.id].dropped_headers, header) > n, '', concat(' (', n + 1, ')'))"
+_DROPPED_COLUMN = _part_issue("dropped_column", f"'blank column dropped: ' || header || {_REPEAT}", strip("header"))
 
 _PART_FINDINGS = f"""struct(
     CASE WHEN NOT map_contains_key(_sheets, p.sheet) THEN {issue("missing_sheet", "'the sheet is missing'", "p.sheet")}
@@ -39,8 +37,7 @@ _PART_FINDINGS = f"""struct(
          WHEN _heads[p.id].rejection IS NOT NULL THEN {_part_issue("rejected_table", "_heads[p.id].rejection")}
     END AS problem,
     IF(_heads[p.id].rejection IS NULL, coalesce(_heads[p.id].row_count, 0), 0) AS row_count,
-    transform(coalesce(_heads[p.id].dropped_headers, array()),
-              header -> {_part_issue("dropped_column", "'blank column dropped: ' || header")}) AS warnings)"""
+    transform(coalesce(_heads[p.id].dropped_headers, array()), (header, n) -> {_DROPPED_COLUMN}) AS warnings)"""
 
 _IS_FOUND = "size(array_compact(t.parts.problem)) <= t.expected.may_lack"
 _TABLE_FINDINGS = f"""struct(
@@ -113,7 +110,7 @@ def _facts(extraction: Extraction) -> DataFrame:
     sources = [
         extraction.files.selectExpr("file_id", "struct(*) AS file"),
         extraction.sheets,
-        table_heads(extraction.parts).selectExpr(*TABLE, "(row_count, rejection, dropped_headers) AS head"),
+        extraction.heads.selectExpr(*TABLE, "(row_count, rejection, dropped_headers) AS head"),
     ]
     facts = {
         "_file": "first(file, TRUE)",
@@ -138,8 +135,10 @@ def _expected_tables(catalog: Catalog) -> str:
 
 def _expected_table(name: str, table: Table) -> str:
     """A table's parts, how many of them it ``may_lack``, and a complaint if the file is ``lacking_key`` for it."""
+    labels = [part.label or str(number) for number, part in enumerate(table.parts, 1)] if table.parts[1:] else [None]
     parts = ", ".join(
-        f"({literal(part_id(name, number))} AS id, {literal(part.sheet)} AS sheet, {literal(part.place)} AS place)"
+        f"""({literal(part_id(name, number))} AS id, {literal(part.sheet)} AS sheet, {literal(part.place)} AS place,
+             string({literal(labels[number])}) AS label)"""
         for number, part in enumerate(table.parts)
     )
     lacking = [f"IF({key_value(key)} IS NULL, {literal(f'no {key.name}')}, NULL)" for key in table.keys if key.required]

@@ -9,24 +9,35 @@ from pyspark.sql import DataFrame
 
 from sheetmill.functions.sql import literal, quoted
 from sheetmill.functions.values import cell_as
-from sheetmill.operators import reshaping
+from sheetmill.operators import measures, reshaping
 from sheetmill.operators.calculations import Derived, derive
 from sheetmill.operators.cleaning import sort_by_first_date
-from sheetmill.operators.columns import rename_by_map, typed_columns
+from sheetmill.operators.columns import typed_columns
+from sheetmill.operators.cutting import BY_STRIPE
+from sheetmill.operators.hot_keys import salted_join
 from sheetmill.operators.keys import is_placed
 from sheetmill.operators.ordering import RowOrder
 from sheetmill.plans.catalog import Catalog, Key, Table
 from sheetmill.plans.extraction import FILE, Extraction, part_id
-from sheetmill.runtime import with_columns
+from sheetmill.runtime import checkpointed, with_columns
 
-# One file's rows of one table come from a sheet, which is small enough for a task.
-_WORKING_ORDER = RowOrder(["file_id"], ["_place"], fitted=True)
+_PLACES = ["pos", "_place", "_row_count", "_row_idx"]
 
 
 def build_table(extraction: Extraction, catalog: Catalog, name: str, run_time: datetime) -> Derived:
-    """A named table's rows: the file's columns, ``pos`` in sheet order, and the table's own columns."""
+    """A named table's rows: the file's columns, ``pos`` in sheet order, the ``_row_idx`` there, and its own columns."""
     rows, skipped = _derived_rows(extraction, catalog, name, run_time)
-    return Derived(rows.drop(*_helpers(rows)), skipped)
+    return Derived(rows.drop(*(column for column in _helpers(rows) if column != "_row_idx")), skipped)
+
+
+def working_order(extraction: Extraction) -> RowOrder:
+    """The order of each file's rows of one table."""
+    return RowOrder(["file_id"], ["_place"], fitted=extraction.all_short)
+
+
+def headed_rows(extraction: Extraction, name: str, table: Table) -> DataFrame:
+    """The cut table of a table without ``columns``, with its keys."""
+    return _with_keys(_single_part(extraction, name, table), extraction, table)
 
 
 def build_text_table(extraction: Extraction, catalog: Catalog, name: str, run_time: datetime) -> Derived:
@@ -37,8 +48,8 @@ def build_text_table(extraction: Extraction, catalog: Catalog, name: str, run_ti
         header = texts = "array()"
         added = [column for column in rows.columns if column not in [*FILE, "pos", *_helpers(rows)]]
     else:
-        rows, skipped = _with_keys(_sheet_headed_rows(extraction, name, table), extraction, table), []
-        header, texts, added = "_header", "_texts", [key.name for key in table.keys]
+        rows, skipped = headed_rows(extraction, name, table), []
+        header, texts, added = "header", _sheet_texts(table), [key.name for key in table.keys]
     added_texts = ", ".join(f"string({quoted(column)})" for column in added)
     lines = rows.selectExpr(
         *FILE,
@@ -52,27 +63,36 @@ def build_text_table(extraction: Extraction, catalog: Catalog, name: str, run_ti
 def cut_rows(extraction: Extraction, name: str, table: Table) -> DataFrame:
     """A named table as cut, typed, combined and flattened, before anything is added to it.
 
-    Beside ``pos``, each row has its ``_place`` in working order and the table's ``_row_count``.
+    Beside ``pos``, each row has its ``_place`` in working order, the table's ``_row_count``, and its ``_row_idx`` in
+    the sheet unless it was joined or flattened from several.
     """
     values = [typed_columns(part.columns, part.fill, part.scale) for part in table.parts]
     if len(table.parts) == 1 and not table.join_on:
-        rows = _single_part(extraction, name, table).selectExpr(*FILE, "pos", "_place", "_row_count", *values[0])
+        rows = _single_part(extraction, name, table).selectExpr(*FILE, *_PLACES, *values[0])
     else:
-        sides = [_part(extraction, name, n).selectExpr(*FILE, "pos", *columns) for n, columns in enumerate(values)]
-        rows = _combine(sides, table).selectExpr(
-            "*", "pos AS _place", "count(*) OVER (PARTITION BY file_id) AS _row_count"
-        )
+        sides = [
+            _part(extraction, name, number).selectExpr(*FILE, "pos", f"row_idx AS _row{number}", *columns)
+            for number, columns in enumerate(values)
+        ]
+        combined = _combine(sides, table, extraction.all_short)
+        rows = working_order(extraction).measure(combined, {"_row_count": measures.group_total("1")})
     if table.flatten:
-        label, *metrics = (column for column in rows.columns if column not in [*FILE, "pos", "_place", "_row_count"])
+        label, *metrics = (column for column in rows.columns if column not in [*FILE, *_PLACES])
         flat = reshaping.flatten_to_columns(rows, FILE, label, metrics, table.flatten)
-        rows = flat.selectExpr("*", "0 AS pos", "0 AS _place", "1 AS _row_count")
+        rows = flat.selectExpr("*", "0 AS pos", "0 AS _place", "1 AS _row_count", "int(NULL) AS _row_idx")
     return rows
 
 
+def key_cell(key: Key) -> str:
+    """SQL for a key's cell, in a row that has its file's ``_keys``."""
+    return f"_keys[{literal(key.address)}]"
+
+
 def key_value(key: Key) -> str:
     """SQL for a key's value, in a row that has its file's ``_keys``."""
-    value = cell_as(f"_keys[{literal(key.address)}]", key.type)
-    return f"date_add({value}, {key.add_days})" if key.add_days else value
+    value = cell_as(key_cell(key), key.type)
+    shifted = f"date_add({value}, {key.add_days})" if key.add_days else value
+    return f"coalesce(date_format({shifted}, {literal(key.format)}), {key_cell(key)}.text)" if key.format else shifted
 
 
 def _derived_rows(extraction: Extraction, catalog: Catalog, name: str, run_time: datetime) -> Derived:
@@ -80,15 +100,15 @@ def _derived_rows(extraction: Extraction, catalog: Catalog, name: str, run_time:
     rows = _with_keys(cut_rows(extraction, name, table), extraction, table)
     for item in table.borrowed:
         lender = build_table(extraction, catalog, item.table, run_time).rows
-        rows = rows.join(reshaping.first_row_values(lender, ["file_id"], {item.name: item.column}), "file_id", "left")
+        rows = _per_file(rows, reshaping.first_row_values(lender, ["file_id"], {item.name: item.column}), extraction)
     # A formula that is just a key's name gives that key on every row, wherever the key itself is placed.
     keys = {key.name: key_value(key) for key in table.keys}
     calculations = [replace(item, formula=keys.get(item.formula, item.formula)) for item in table.calculations]
-    return derive(rows, calculations, _WORKING_ORDER, run_time)
+    return derive(rows, calculations, working_order(extraction), run_time)
 
 
 def _part(extraction: Extraction, name: str, number: int) -> DataFrame:
-    return extraction.parts.where(f"table_id = {literal(part_id(name, number))} AND rejection IS NULL")
+    return extraction.parts.where(f"table_id = {literal(part_id(name, number))}")
 
 
 def _single_part(extraction: Extraction, name: str, table: Table) -> DataFrame:
@@ -96,26 +116,29 @@ def _single_part(extraction: Extraction, name: str, table: Table) -> DataFrame:
     if skipped := table.parts[0].skip_rows:
         shifted = {"pos": f"pos - {skipped}", "row_count": f"row_count - {skipped}"}
         rows = with_columns(rows.where(f"pos >= {skipped}"), shifted)
-    if table.sort_by_date:
-        return sort_by_first_date(rows).selectExpr("*", "new_pos AS _place", "row_count AS _row_count")
-    return rows.selectExpr("*", "pos AS _place", "row_count AS _row_count")
+    rows, place = (sort_by_first_date(rows, extraction.all_short), "new_pos") if table.sort_by_date else (rows, "pos")
+    return rows.selectExpr("*", f"{place} AS _place", "row_count AS _row_count", "row_idx AS _row_idx")
 
 
-def _combine(sides: list[DataFrame], table: Table) -> DataFrame:
+def _combine(sides: list[DataFrame], table: Table, all_short: bool) -> DataFrame:
     skips = [part.skip_rows for part in table.parts]
     if table.join_on:
         kept = [side.where(f"pos >= {skip}") if skip else side for side, skip in zip(sides, skips)]
-        return reshaping.join_tables(kept, FILE, table.join_on)
-    return reshaping.zip_tables([reshaping.Side(*pair) for pair in zip(sides, skips)], FILE)
+        rows = reshaping.join_tables(kept, FILE, table.join_on, all_short)
+    else:
+        rows = reshaping.zip_tables([reshaping.Side(*pair) for pair in zip(sides, skips)], FILE, all_short)
+    sheet_rows = ", ".join(f"_row{number}" for number in range(len(sides)))
+    row_idx = "int(NULL)" if table.join_on else f"coalesce({sheet_rows})"
+    rows = rows.selectExpr(f"* EXCEPT ({sheet_rows})", "pos AS _place", f"{row_idx} AS _row_idx")
+    # Every split window reads its input several times, so a chain of them is cut here.
+    return rows if all_short else checkpointed(rows)
 
 
-def _sheet_headed_rows(extraction: Extraction, name: str, table: Table) -> DataFrame:
+def _sheet_texts(table: Table) -> str:
     text = "get(cells, col).text"
     if table.sort_by_date:
         text = f"IF(was_sorted AND col = 0, string(first_date), {text})"
-    return rename_by_map(_single_part(extraction, name, table), table.parts[0].rename).selectExpr(
-        *FILE, "_place", "_row_count", "header AS _header", f"transform(header, (name, col) -> {text}) AS _texts"
-    )
+    return f"transform(header, (name, col) -> {text})"
 
 
 def _with_keys(rows: DataFrame, extraction: Extraction, table: Table) -> DataFrame:
@@ -126,7 +149,14 @@ def _with_keys(rows: DataFrame, extraction: Extraction, table: Table) -> DataFra
         for key in table.keys
     }
     has_required = " AND ".join(["TRUE", *(f"{key_value(key)} IS NOT NULL" for key in table.keys if key.required)])
-    return with_columns(rows.join(extraction.keys, "file_id", "left").where(has_required), values)
+    return with_columns(_per_file(rows, extraction.keys, extraction).where(has_required), values)
+
+
+def _per_file(rows: DataFrame, values: DataFrame, extraction: Extraction) -> DataFrame:
+    """Each row with the values of its file."""
+    if extraction.all_short:
+        return rows.join(values, "file_id", "left")
+    return salted_join(rows, values, ["file_id"], BY_STRIPE)
 
 
 def _helpers(rows: DataFrame) -> list[str]:

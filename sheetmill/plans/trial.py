@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -15,24 +16,29 @@ from sheetmill.operators.cutting import table_cells
 from sheetmill.operators.grids import Grids
 from sheetmill.operators.profiling import draft_columns
 from sheetmill.plans.catalog import Catalog
-from sheetmill.plans.extraction import cut_parts, extract_grids, extract_workbooks, part_id
-from sheetmill.plans.tables import build_table
-from sheetmill.runtime import Scratch, aggregate, materialize, settings_frame, stack
+from sheetmill.plans.extraction import Extraction, extract_grids, extract_workbooks, part_id
+from sheetmill.plans.results import file_results, issues_of
+from sheetmill.plans.tables import build_table, key_cell
+from sheetmill.runtime import Scratch, aggregate, checkpointed, concurrently, save, settings_frame, stack
 
 
-def offered_rows(grids: Grids, catalog: Catalog, target: str, run_time: datetime) -> DataFrame:
+def offered_rows(grids: Grids, catalog: Catalog, target: str, run_time: datetime, folder: str) -> DataFrame:
     """Every row that each file would offer to a keyed target, before null keys and repeated keys are dealt with.
 
-    ``file_id``, ``table_name`` and ``pos`` tell where a row comes from.
+    ``file_id``, ``table_name`` and ``pos`` tell where a row comes from. The new folder receives these ``rows``, and the
+    ``issues`` that say why a file offers none.
     """
-    catalog = catalog.only([target])
-    with Scratch(grids.rows.sparkSession) as scratch:
+    catalog, spark = catalog.only([target]), grids.rows.sparkSession
+    with Scratch(spark) as scratch:
         extraction = extract_grids(grids, catalog, scratch)
-        tables = (
-            build_table(extraction, catalog, name, run_time).rows.selectExpr(f"{literal(name)} AS table_name", "*")
-            for name in catalog.tables_of(target)
-        )
-        return materialize(clear_null_markers(stack(tables)))
+        built = {name: build_table(extraction, catalog, name, run_time) for name in catalog.tables_of(target)}
+        rows = stack(table.rows.selectExpr(f"{literal(name)} AS table_name", "*") for name, table in built.items())
+        skipped = {name: table.skipped for name, table in built.items()}
+        return concurrently(
+            spark,
+            lambda: save(clear_null_markers(rows.drop("_row_idx")), f"{folder}/rows"),
+            lambda: save(issues_of(file_results(extraction, catalog, run_time), skipped), f"{folder}/issues"),
+        )[0]
 
 
 def propose_columns(objects: DataFrame, catalog: Catalog) -> dict[str, list[str]]:
@@ -40,7 +46,7 @@ def propose_columns(objects: DataFrame, catalog: Catalog) -> dict[str, list[str]
     unnamed = {part_id(name, 0): name for name, table in catalog.tables.items() if not table.is_named}
     with Scratch(objects.sparkSession) as scratch:
         parts = extract_workbooks(objects, catalog, scratch).parts
-        drafts = draft_columns(table_cells(parts.where(f"{is_in('table_id', unnamed)} AND rejection IS NULL")))
+        drafts = draft_columns(table_cells(parts.where(is_in("table_id", unnamed))))
         column = f"coalesce(concat(column_name, ' ', column_type), {literal(SKIPPED_COLUMN)})"
         in_order = {"columns": f"sort_array(collect_list((col_pos, {column} AS text))).text"}
         return {unnamed[part]: columns for part, columns in sorted(aggregate(drafts, ["table_id"], in_order).collect())}
@@ -50,27 +56,47 @@ def unreadable_values(grids: Grids, catalog: Catalog) -> DataFrame:
     """The values that a load would lose because they do not fit their column's type, such as ``1,204`` or ``tbd``.
 
     Per ``table_name`` and ``column_name`` with any: the ``value_count`` of cells that are neither empty nor a
-    dash, the ``unreadable_count`` among them, and an ``example`` with its ``example_file_id``.
+    dash, the ``unreadable_count`` among them, and an ``example`` with its ``example_file_id``. A key cell counts once
+    for each file that has the table, and rows that the table skips do not count.
     """
-    columns = [
-        {"table_id": part_id(name, number), "col_pos": place, "table_name": name, "column_name": column, "type": kind}
-        for name, table in catalog.tables.items()
-        for number, part in enumerate(table.parts)
-        for place, (column, kind) in enumerate(part.columns)
-        if column != SKIPPED_COLUMN and kind != "string"
-    ]
-    schema = "table_id string, col_pos int, table_name string, column_name string, type string"
-    cells = table_cells(cut_parts(grids, catalog).where("rejection IS NULL"))
-    values = cells.join(settings_frame(grids.rows.sparkSession, columns, schema), ["table_id", "col_pos"])
-    kinds = sorted({column["type"] for column in columns})
-    is_lost = " OR ".join(["FALSE", *(f"type = {literal(kind)} AND {cell_as('cell', kind)} IS NULL" for kind in kinds)])
-    judged = values.where(has_content(dash_to_null("cell.text"))).selectExpr(
-        "*", f"IF({is_lost}, (cell.text AS text, file_id), NULL) AS lost"
-    )
+    kinds = {item.type for part in catalog.parts() for item in part.columns}
+    kinds |= {key.type for table in catalog.tables.values() for key in table.keys}
+    is_lost = [f"type = {literal(kind)} AND {cell_as('cell', kind)} IS NULL" for kind in sorted(kinds)]
     summary = {
         "value_count": "count(*)",
         "unreadable_count": "count(lost)",
         "example": "min(lost).text",
         "example_file_id": "min(lost).file_id",
     }
-    return aggregate(judged, ["table_name", "column_name"], summary).where("unreadable_count > 0")
+    with Scratch(grids.rows.sparkSession) as scratch:
+        extraction = extract_grids(grids, catalog, scratch)
+        values = stack([_typed_cells(extraction, catalog), *_typed_keys(extraction, catalog)])
+        judged = values.where(has_content(dash_to_null("cell.text"))).selectExpr(
+            "*", f"IF({' OR '.join(['FALSE', *is_lost])}, (cell.text AS text, file_id), NULL) AS lost"
+        )
+        return checkpointed(aggregate(judged, ["table_name", "column_name"], summary).where("unreadable_count > 0"))
+
+
+def _typed_cells(extraction: Extraction, catalog: Catalog) -> DataFrame:
+    columns = [
+        {"table_id": part_id(name, number), "col_pos": place, "skip_rows": part.skip_rows}
+        | {"table_name": name, "column_name": column, "type": kind}
+        for name, table in catalog.tables.items()
+        for number, part in enumerate(table.parts)
+        for place, (column, kind) in enumerate(part.columns)
+        if column != SKIPPED_COLUMN and kind != "string"
+    ]
+    schema = "table_id string, col_pos int, skip_rows int, table_name string, column_name string, type string"
+    typed = settings_frame(extraction.parts.sparkSession, columns, schema)
+    cells = extraction.parts.selectExpr("file_id", "table_id", "pos", "posexplode(cells) AS (col_pos, cell)")
+    return cells.join(typed, ["table_id", "col_pos"]).where("pos >= skip_rows")
+
+
+def _typed_keys(extraction: Extraction, catalog: Catalog) -> Iterator[DataFrame]:
+    for name, table in catalog.tables.items():
+        if keys := [key for key in table.keys if not key.format]:
+            parts = is_in("table_id", [part_id(name, number) for number in range(len(table.parts))])
+            files = extraction.keys.join(extraction.heads.where(f"{parts} AND rejection IS NULL"), "file_id", "semi")
+            cells = ", ".join(f"{literal(key.name)}, {literal(key.type)}, {key_cell(key)}" for key in keys)
+            listed = f"stack({len(keys)}, {cells}) AS (column_name, type, cell)"
+            yield files.selectExpr("file_id", f"{literal(name)} AS table_name", listed)

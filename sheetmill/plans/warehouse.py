@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sheetmill.functions.sql import literal
 from sheetmill.operators.upsert import QUARANTINE_KEY
 from sheetmill.plans.catalog import Catalog
-from sheetmill.plans.results import ISSUE_COLUMNS
+from sheetmill.plans.issues import ISSUE_COLUMNS
 from sheetmill.runtime import aggregate, local_frame, stack
 from sheetmill.sinks.database import Database
 from sheetmill.sinks.keyed_table import KeyedTable
@@ -28,7 +28,7 @@ class Warehouse:
     ``issues``           Unreadable files, missing sheets, missing and rejected tables.
     ``quarantine``       Rows that could not be loaded because their key is incomplete.
     ``ledger``           Processing attempts, starting with those of ``earlier_attempts``.
-    ``runs/<run>``       The outcomes, archive manifest and counters of each batch run.
+    ``runs/<run>``       The outcomes, archive manifest, counters and merged tables of a batch run.
     ``streams/<name>``   The progress of streaming jobs.
     ===================  ==========================================================================
 

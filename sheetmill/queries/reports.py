@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sheetmill.functions.sql import literal, quoted
 from sheetmill.operators.reconciliation import reconcile_totals
 from sheetmill.plans import batch
 from sheetmill.plans.catalog import Catalog, bundled_catalog, read_catalog
+from sheetmill.plans.issues import all_findings
 from sheetmill.plans.loading import exported_rows
 from sheetmill.plans.partners import merge_partners
 from sheetmill.plans.warehouse import Warehouse
 from sheetmill.queries import RUN_TIME
 from sheetmill.queries.sheets import read_grids
-from sheetmill.runtime import Scratch, materialize, new_folder, spread
+from sheetmill.runtime import Scratch, checkpointed, local_frame, new_folder, spread, stack
 from sheetmill.sources.objects import batch_inputs
 from sheetmill.sources.tables import read_table
 
@@ -54,6 +56,44 @@ def ingest_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.selectExpr("file_id", "carrier_id", "report", *_OUTCOME)
 
 
+def tracked_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load and merge all waiting workbooks on the record, and return the attempts that this adds to the ledger."""
+    ledger = read_table(spark, data_dir, "file_ledger")
+    warehouse = new_warehouse(spark, data_dir, "tracked_batch_run", earlier_attempts=ledger)
+    outcomes = batch.ingest(read_table(spark, data_dir, "workbooks"), warehouse, RUN_TIME)
+    attempts = warehouse.ledger.read().join(outcomes.select("attempt_id", "reason", "merged_rows"), "attempt_id")
+    upload = ["carrier_id", "object_key", "file_name", "file_size_bytes"]
+    result = ["status", "reason", "error_message", "archive_path", "merged_rows"]
+    return attempts.select("file_id", "attempt_id", *upload, *result)
+
+
+def ingest_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all waiting workbooks, and list all that could not be taken, from unreadable files down to single rows."""
+    warehouse = Warehouse(spark, new_folder(spark, "ingest_issues"), bundled_catalog())
+    with Scratch(spark) as scratch:
+        batch.load_workbooks(_inputs(spark, data_dir), warehouse, RUN_TIME, scratch)
+    return all_findings(warehouse.issues.read(), warehouse.quarantine.read(), warehouse.catalog).drop("message")
+
+
+def load_by_sheet_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the rush-hour speeds under the sheets' own headers, and return one row per day and column, with its type."""
+    name = "rush_hour_history"
+    warehouse = Warehouse(spark, new_folder(spark, "load_by_sheet_headers"), bundled_catalog(name))
+    with Scratch(spark) as scratch:
+        found = batch.load_workbooks(_inputs(spark, data_dir), warehouse, RUN_TIME, scratch).found_columns[name]
+    entries = []
+    for column in found:
+        value = quoted(column.stored_name)
+        shown = f"{value}, string(NULL)" if column.stored_type == "double" else f"double(NULL), string({value})"
+        if column.name != "date":
+            entries.append(f"{literal(column.name)}, {literal(column.sql_type)}, {shown}")
+    if not entries:
+        schema = "carrier_id bigint, date date, column_name string, sql_type string, num double, value string"
+        return local_frame(spark, [], schema)
+    listed = f"stack({len(entries)}, {', '.join(entries)}) AS (column_name, sql_type, num, value)"
+    return warehouse.targets[name].read().selectExpr("carrier_id", "date", listed)
+
+
 def resume_unfinished_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load only the workbooks for which the ledger shows no success, and return their outcomes."""
     ledger = read_table(spark, data_dir, "file_ledger")
@@ -69,20 +109,21 @@ def rebuild_from_grids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_user_spec(spark: SparkSession, data_dir: str, catalog_path: str | None = None) -> DataFrame:
-    """Load the workbooks by a user's own catalog file, and return its first target.
+    """Load the workbooks by a user's own catalog file, and return all rows of its keyed targets, by ``target``.
 
-    Without a file this runs the bundled example, which loads the trip summary at the top of the mileage sheet.
+    Without a file this runs the bundled example, which loads the trip summary and a ride trend from the mileage sheet.
     """
     catalog = read_catalog(catalog_path) if catalog_path else bundled_catalog("trip_summary")
     warehouse = Warehouse(spark, new_folder(spark, "ingest_user_spec"), catalog)
     batch.ingest(read_table(spark, data_dir, "workbooks"), warehouse, RUN_TIME)
-    return next(iter(warehouse.targets.values())).read()
+    keyed = (name for name, target in catalog.targets.items() if target.key and warehouse.targets[name].is_readable())
+    return stack(warehouse.targets[name].read().selectExpr(f"{literal(name)} AS target", "*") for name in keyed)
 
 
 def merge_partner_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each carrier's newest today and tomorrow task reports side by side, zone by zone."""
     warehouse = Warehouse(spark, new_folder(spark, "merge_partner_reports"), bundled_catalog())
-    return merge_partners(_inputs(spark, data_dir), warehouse, "task_status", RUN_TIME)
+    return merge_partners(_inputs(spark, data_dir), warehouse, "task_status", RUN_TIME).drop("pairing")
 
 
 def export_rush_hour_speed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +132,7 @@ def export_rush_hour_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = new_warehouse(spark, data_dir, "export_rush_hour_speed", bundled_catalog().only([target]))
     with Scratch(spark) as scratch:
         offered = batch.load_workbooks(_inputs(spark, data_dir), warehouse, RUN_TIME, scratch).offered
-        rows = materialize(exported_rows(warehouse, target, offered))
+        rows = checkpointed(exported_rows(warehouse, target, offered))
     cells = rows.selectExpr("*", "posexplode(arrays_zip(header, texts)) AS (col_pos, cell)")
     return cells.selectExpr("carrier_id", "file_id", "pos", "col_pos", "cell.header", "cell.texts AS value")
 

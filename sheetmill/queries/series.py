@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sheetmill.functions.values import parse_number
 from sheetmill.operators import measures
 from sheetmill.operators.calculations import Calculation, apply_formulas, derive
-from sheetmill.operators.history import beside_previous_upload, gaps_between_days
+from sheetmill.operators.history import beside_previous_upload, figure_versions, gaps_between_days
 from sheetmill.operators.ordering import RowOrder
 from sheetmill.operators.upsert import LOAD_ORDER, upsert
 from sheetmill.plans.staged import DAILY_MILEAGE, LINE_SPEEDS
@@ -171,6 +171,13 @@ def merge_outer(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def value_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each value that a figure of the daily mileage has held, from when to when, and which upload supplied it."""
+    store, staged = (read_table(spark, data_dir, name) for name in ("mileage_store", "mileage_rows"))
+    figures = ["planned_rides", "made_rides", "missed_rides", "missed_rate", "total_km"]
+    return figure_versions(store, staged, DAILY_MILEAGE.keys, [*figures, "made_km_to_date", "extra_km_to_date"])
+
+
 def missing_report_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of days that no mileage report of a carrier has covered."""
     covered = stack(read_table(spark, data_dir, name) for name in ("mileage_store", "mileage_rows"))

@@ -130,3 +130,22 @@ SELECT carrier_id, service_date + 1 AS gap_start,
 FROM (SELECT carrier_id, service_date FROM mileage_store UNION SELECT carrier_id, service_date FROM mileage_rows)
 QUALIFY missing_days > 0
 """
+
+_FIGURES = "planned_rides made_rides missed_rides missed_rate total_km made_km_to_date extra_km_to_date".split()
+
+VALUE_HISTORY = f"""
+WITH offers AS (
+    SELECT carrier_id, service_date, file_id, pos, modified_at, unnest({_FIGURES}) AS column_name,
+           unnest([{", ".join(_FIGURES)}]::DOUBLE[]) AS value
+    FROM (FROM mileage_store UNION ALL BY NAME FROM mileage_rows) WHERE service_date IS NOT NULL
+), changes AS (
+    SELECT * FROM offers WHERE NOT isnan(value)
+    QUALIFY value IS DISTINCT FROM lag(value) OVER (PARTITION BY carrier_id, service_date, column_name
+                                                    ORDER BY modified_at NULLS FIRST, file_id, pos)
+)
+SELECT carrier_id, service_date, column_name, (row_number() OVER figure)::INT AS version, value,
+       file_id AS source_file_id, pos AS source_pos, modified_at AS valid_from,
+       lead(modified_at) OVER figure AS valid_to
+FROM changes
+WINDOW figure AS (PARTITION BY carrier_id, service_date, column_name ORDER BY modified_at NULLS FIRST, file_id, pos)
+"""

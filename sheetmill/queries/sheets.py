@@ -10,15 +10,16 @@ from sheetmill.functions.text import column_name, table_name
 from sheetmill.functions.values import cell_date
 from sheetmill.operators import cleaning, columns, keys, profiling, reshaping, routing
 from sheetmill.operators.anchors import Search, find_phrases, find_titles
-from sheetmill.operators.cutting import TABLE, cut_regions, cut_tables, table_cells, table_heads
+from sheetmill.operators.cutting import TABLE, cut_bodies, cut_tables, locate_tables, table_cells
 from sheetmill.operators.grids import Grids
 from sheetmill.operators.suggestions import accuracy_by_report, suggest_reports
 from sheetmill.queries import RUN_TIME
-from sheetmill.runtime import new_folder, save
+from sheetmill.runtime import as_settings, checkpointed, new_folder, save
 from sheetmill.sources.tables import read_settings, read_table
 
 _ROW = [*TABLE, "pos"]
 _CELL = [*_ROW, "col_pos"]
+_OFFSET = "anchor = 'offset'"
 
 
 def read_grids(spark: SparkSession, data_dir: str) -> Grids:
@@ -35,18 +36,33 @@ def _keys(spark: SparkSession, data_dir: str, condition: str = "TRUE") -> DataFr
 
 
 def _named_keys(spark: SparkSession, data_dir: str, condition: str = "TRUE") -> DataFrame:
-    specs = keys.last_spec_per_name(read_settings(spark, data_dir, "key_specs").where(condition))
+    specs = keys.one_spec_per_name(read_settings(spark, data_dir, "key_specs")).where(condition)
     return keys.lookup_keys(read_grids(spark, data_dir).text_only(), specs)
 
 
-def _text_tables(spark: SparkSession, data_dir: str, condition: str = "TRUE") -> DataFrame:
-    return cut_tables(read_grids(spark, data_dir).text_only(), _layouts(spark, data_dir, condition))
+def _heads(spark: SparkSession, data_dir: str, condition: str = "TRUE") -> DataFrame:
+    return locate_tables(read_grids(spark, data_dir), _layouts(spark, data_dir, condition))
 
 
-def _offset_tables(spark: SparkSession, data_dir: str, condition: str = "TRUE", typed: bool = False) -> DataFrame:
+def _tables(spark: SparkSession, data_dir: str, condition: str = "TRUE", typed: bool = False) -> DataFrame:
     grids = read_grids(spark, data_dir)
-    layouts = _layouts(spark, data_dir, f"anchor = 'offset' AND {condition}")
-    return cut_regions(grids if typed else grids.text_only(), layouts)
+    return cut_tables(grids if typed else grids.text_only(), _layouts(spark, data_dir, condition))
+
+
+def _offset_tables(spark: SparkSession, data_dir: str, condition: str = "TRUE", typed: bool = False) -> DataFrame:
+    return _tables(spark, data_dir, f"{_OFFSET} AND {condition}", typed)
+
+
+def _bodies(spark: SparkSession, data_dir: str, heads: DataFrame) -> DataFrame:
+    sheets = as_settings(heads.select("sheet").distinct())
+    return cut_bodies(read_grids(spark, data_dir).text_only().rows.join(sheets, "sheet", "semi"), heads)
+
+
+def _accepted_tables(spark: SparkSession, data_dir: str, job: str, checked_heads: DataFrame) -> DataFrame:
+    """Write the rejected tables as issues, and cut the others."""
+    heads = checkpointed(checked_heads)
+    save(heads.where("rejection IS NOT NULL").select(*TABLE, "sheet", "rejection"), f"{new_folder(spark, job)}/issues")
+    return _bodies(spark, data_dir, heads.where("rejection IS NULL"))
 
 
 def _as_cells(tables: DataFrame, header: str = "header") -> DataFrame:
@@ -99,24 +115,20 @@ def text_search_anchor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def titled_table_auto(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of titled tables of unknown width. Each headed column dropped as blank is written as an issue."""
-    folder = new_folder(spark, "titled_table_auto")
-    cut = _text_tables(spark, data_dir, "anchor = 'title' AND col_count IS NULL")
-    tables = save(cut.selectExpr(*_ROW, "sheet", "header", "cells", "dropped_headers"), f"{folder}/tables")
-    save(
-        table_heads(tables).selectExpr(*TABLE, "sheet", "explode(dropped_headers) AS dropped_header"),
-        f"{folder}/issues",
-    )
-    return _as_cells(tables)
+    heads = checkpointed(_heads(spark, data_dir, "anchor = 'title' AND col_count IS NULL"))
+    dropped = heads.selectExpr(*TABLE, "sheet", "explode(dropped_headers) AS dropped_header")
+    save(dropped, f"{new_folder(spark, 'titled_table_auto')}/issues")
+    return _as_cells(_bodies(spark, data_dir, heads))
 
 
 def titled_table_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of titled tables of a fixed width, which may stand side by side."""
-    return _as_cells(_text_tables(spark, data_dir, "anchor = 'title' AND col_count IS NOT NULL AND NOT from_end"))
+    return _as_cells(_tables(spark, data_dir, "anchor = 'title' AND col_count IS NOT NULL AND NOT from_end"))
 
 
 def titled_table_from_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells in the last columns of titled tables whose leading columns vary."""
-    return _as_cells(_text_tables(spark, data_dir, "anchor = 'title' AND col_count IS NOT NULL AND from_end"))
+    return _as_cells(_tables(spark, data_dir, "anchor = 'title' AND col_count IS NOT NULL AND from_end"))
 
 
 def offset_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,29 +137,29 @@ def offset_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_body_cut(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sheet rows in which each table's body starts and ends, which shows tables cut short by a gap."""
-    heads = table_heads(cut_regions(read_grids(spark, data_dir).text_only(), _layouts(spark, data_dir)))
-    return heads.selectExpr(*TABLE, "sheet", "row_idx AS first_row", "row_idx + row_count - 1 AS last_row", "row_count")
+    """Where each table's body starts and ends, why it ends, and how many filled rows a gap has cut off."""
+    extent = ["first_row", "first_row + (row_count - 1) AS last_row", "row_count"]
+    return _heads(spark, data_dir).selectExpr(*TABLE, "sheet", *extent, "ended_by", "rows_left_out")
 
 
 def drop_empty_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many columns each titled table keeps, and the headers of those that it loses for being blank."""
-    heads = table_heads(_text_tables(spark, data_dir, "anchor = 'title'"))
-    return heads.selectExpr(
+    return _heads(spark, data_dir, "anchor = 'title'").selectExpr(
         *TABLE, "size(cells) AS kept_columns", "array_join(dropped_headers, '|') AS dropped_headers"
     )
 
 
 def exclude_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cells of the absence tables without their two technical columns. A table that lacks one is rejected."""
-    tables = _offset_tables(spark, data_dir, "table_id = 'driver_absence'")
-    return _as_cells(columns.exclude_columns(tables, literal(["Run time", "Counter"])).where("rejection IS NULL"))
+    """The cells of the absence tables without their two technical columns. A table that lacks one gets an issue."""
+    heads = _heads(spark, data_dir, f"{_OFFSET} AND table_id = 'driver_absence'")
+    narrowed = columns.exclude_columns(heads, literal(["Run time", "Counter"]))
+    return _as_cells(_accepted_tables(spark, data_dir, "exclude_columns", narrowed))
 
 
 def apply_headers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cells of untitled tables under their configured names. A table with more columns than names is rejected."""
-    tables = _offset_tables(spark, data_dir, "array_size(column_names) > 0")
-    fitting = columns.reject_wider_than(tables, "size(column_names)").where("rejection IS NULL")
+    """The cells of untitled tables under their configured names. A table with more columns than names gets an issue."""
+    heads = _heads(spark, data_dir, f"{_OFFSET} AND array_size(column_names) > 0")
+    fitting = _accepted_tables(spark, data_dir, "apply_headers", columns.reject_wider_than(heads, "size(column_names)"))
     return _as_cells(columns.rename_by_position(fitting, "column_names"), "column_name")
 
 
@@ -165,7 +177,7 @@ def export_routing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sheet's headline values on the first, last or all rows of that sheet's tables."""
-    rows = _text_tables(spark, data_dir).selectExpr(*_ROW, "sheet", "row_count", "get(cells, 0).text AS row_label")
+    rows = _tables(spark, data_dir).selectExpr(*_ROW, "sheet", "row_count", "get(cells, 0).text AS row_label")
     attached = keys.attach_keys(rows, _named_keys(spark, data_dir, "add_to_table"))
     return attached.selectExpr(*_ROW, "key_name", "value", "row_label")
 
@@ -194,7 +206,7 @@ def select_and_rename_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rename_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of all configured tables under their configured column names, however wide each table is."""
-    return _as_cells(columns.rename_by_position(_text_tables(spark, data_dir), "column_names"), "column_name")
+    return _as_cells(columns.rename_by_position(_tables(spark, data_dir), "column_names"), "column_name")
 
 
 def fill_missing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,7 +217,8 @@ def fill_missing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def auto_date_sort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's place once the tables that start with a date column are in date order."""
-    ordered = cleaning.sort_by_first_date(_offset_tables(spark, data_dir, typed=True))
+    tables = _offset_tables(spark, data_dir, typed=True)
+    ordered = cleaning.sort_by_first_date(tables.selectExpr(*_ROW, "row_count", "slice(cells, 1, 1) AS cells"))
     return ordered.selectExpr(*_ROW, "new_pos", "first_date", "was_sorted")
 
 
@@ -215,7 +228,7 @@ def normalize_names(spark: SparkSession, data_dir: str) -> DataFrame:
         "'table' AS kind", "explode(steps.title) AS original"
     )
     configured = _layouts(spark, data_dir).selectExpr("'table'", "title")
-    headers = table_heads(_offset_tables(spark, data_dir)).selectExpr("'column'", "explode(header)")
+    headers = _heads(spark, data_dir, _OFFSET).selectExpr("'column'", "explode(header)")
     names = reported.union(configured).union(headers).where("original IS NOT NULL").distinct()
     return names.selectExpr(
         "*", f"IF(kind = 'table', {table_name('original')}, {column_name('original')}) AS normalized"
@@ -228,13 +241,13 @@ def profile_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def draft_catalog_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A proposed name and type for each column of each untitled table, as a start for a catalog entry."""
-    return profiling.draft_columns(table_cells(_offset_tables(spark, data_dir, typed=True)))
+    """A proposed name and type for each column of each table, as a start for a catalog entry."""
+    return profiling.draft_columns(table_cells(_tables(spark, data_dir, typed=True)))
 
 
 def layout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The header layouts seen for each table, so that the unusual ones can be checked before they are mislabelled."""
-    return profiling.header_layouts(_offset_tables(spark, data_dir))
+    return profiling.header_layouts(_heads(spark, data_dir, _OFFSET))
 
 
 def suggest_report_type(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 Unlike the Spark jobs, these work cell by cell with joins, so that the two share no logic.
 """
 
-from sheetmill.queries.values_sql import MONTH_NAMES, cell_day, cell_number, not_nan, strip, table_name, undashed
+from sheetmill.queries.values_sql import MONTH_NAMES, SPACE, cell_day, cell_number, not_nan, strip, table_name, undashed
 
 
 def _without_years(text: str) -> str:
@@ -133,9 +133,19 @@ TITLED_TABLE_FROM_END = f"{CUT} {_CELLS} FROM cut WHERE has_title AND col_count
 
 OFFSET_TABLE = f"{CUT} {_CELLS} FROM offsets"
 
-TABLE_BODY_CUT = f"""{CUT}
-SELECT file_id, table_id, sheet, min(row_idx) AS first_row, max(row_idx) AS last_row, count(*)::INT AS row_count
-FROM body JOIN table_specs USING (table_id) GROUP BY ALL
+TABLE_BODY_CUT = f"""{CUT}, extents AS (
+    SELECT file_id, table_id, sheet, min(row_idx) AS first_row, max(row_idx) AS last_row, count(*)::INT AS row_count
+    FROM body JOIN table_specs USING (table_id) GROUP BY ALL
+), below AS (
+    SELECT file_id, table_id, row_idx, count(*) AS filled_cells
+    FROM extents JOIN table_cols USING (file_id, table_id, sheet) JOIN filled USING (file_id, sheet, col)
+    WHERE row_idx > last_row GROUP BY ALL
+)
+SELECT extents.*,
+       CASE WHEN min(row_idx - last_row) = 1 THEN 'sparse_row' WHEN count(row_idx) > 0 THEN 'blank_row'
+            ELSE 'end_of_data' END AS ended_by,
+       count(*) FILTER (filled_cells >= 2)::INT AS rows_left_out
+FROM extents LEFT JOIN below USING (file_id, table_id) GROUP BY ALL
 """
 
 DROP_EMPTY_COLUMNS = f"""{CUT}
@@ -180,8 +190,8 @@ FROM checked
 ATTACH_KEYS = f"""{CUT}, labelled AS (
     SELECT *, max(pos) OVER (PARTITION BY file_id, table_id) AS last_pos FROM cut WHERE col_pos = 0
 ), added AS (
-    SELECT * FROM key_cells WHERE add_to_table
-    QUALIFY spec_id = max(spec_id) OVER (PARTITION BY file_id, sheet, key_name)
+    SELECT file_id, sheet, key_name, last(text ORDER BY spec_id) AS text, first(placement ORDER BY spec_id) AS placement
+    FROM key_cells GROUP BY file_id, sheet, key_name HAVING first(add_to_table ORDER BY spec_id)
 )
 SELECT file_id, table_id, pos, key_name, added.text AS value, labelled.value AS row_label
 FROM labelled JOIN added USING (file_id, sheet)
@@ -280,21 +290,29 @@ FROM (SELECT *, {undashed("value")} AS kept FROM offsets) GROUP BY file_id, tabl
 """
 
 DRAFT_CATALOG_COLUMNS = f"""{CUT}, usual AS (
-    SELECT table_id, col_pos, header FROM offsets WHERE pos = 0 AND header IS NOT NULL
+    SELECT table_id, col_pos, nullif(trim(regexp_replace(lower(header), '{SPACE}|-', '_', 'g'), '_'), '') AS name
+    FROM cut WHERE pos = 0 AND header IS NOT NULL
     GROUP BY table_id, col_pos, header
     QUALIFY row_number() OVER (PARTITION BY table_id, col_pos ORDER BY count(*) DESC, header) = 1
+), unique_names AS (
+    SELECT own.table_id, own.col_pos,
+           CASE WHEN own.name IN ('file_id', 'carrier_id', 'modified_at', 'pos')
+                     OR bool_or(own.name = other.name AND own.col_pos > other.col_pos)
+                     OR bool_or(own.name = other.name || '_' || other.col_pos)
+                THEN own.name || '_' || own.col_pos ELSE own.name END AS column_name
+    FROM usual own JOIN usual other USING (table_id) GROUP BY own.table_id, own.col_pos, own.name
 ), tallies AS (
     SELECT table_id, col_pos, count(DISTINCT file_id) AS file_count,
            count(*) FILTER ({strip("value")} NOT IN ('', '-')) AS filled_count, count({cell_day("cell")}) AS dates,
            count({cell_number("cell")}) AS numbers, bool_and({cell_number("cell")} % 1 = 0) AS all_whole
-    FROM offsets GROUP BY table_id, col_pos
+    FROM cut GROUP BY table_id, col_pos
 )
-SELECT table_id, col_pos, replace(replace(lower(header), ' ', '_'), '-', '_') AS column_name,
+SELECT table_id, col_pos, column_name,
        CASE WHEN filled_count = 0 THEN 'string' WHEN 10 * dates >= 9 * filled_count THEN 'date'
             WHEN 10 * numbers < 9 * filled_count THEN 'string' WHEN all_whole THEN 'bigint' ELSE 'double'
        END AS column_type,
        file_count
-FROM tallies LEFT JOIN usual USING (table_id, col_pos)
+FROM tallies LEFT JOIN unique_names USING (table_id, col_pos)
 """
 
 LAYOUT_DRIFT = f"""{CUT}

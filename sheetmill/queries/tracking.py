@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sheetmill.operators import attempts
 from sheetmill.operators.outcomes import count_runs, judge_files, with_archive_paths
-from sheetmill.runtime import concurrently, materialize, new_folder, save
+from sheetmill.runtime import checkpointed, concurrently, new_folder, save
 from sheetmill.sinks.ledger import Ledger
 from sheetmill.sources.events import decode_events
 from sheetmill.sources.tables import read_table
@@ -16,8 +16,8 @@ _RESULT = ["result_id", "carrier_id", "file_name", "status"]
 
 def ledger_open(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the ledger with an open attempt added for each arrival, and return the added rows."""
-    notices = materialize(decode_events(read_table(spark, data_dir, "arrival_events")).distinct())
-    arrivals = materialize(attempts.attempts_for(notices, read_table(spark, data_dir, "workbooks")))
+    notices = checkpointed(decode_events(read_table(spark, data_dir, "arrival_events")).distinct())
+    arrivals = checkpointed(attempts.attempts_for(notices, read_table(spark, data_dir, "workbooks")))
     ledger = Ledger(spark, f"{new_folder(spark, 'ledger_open')}/ledger", read_table(spark, data_dir, "file_ledger"))
     return ledger.open(arrivals, once_per="event_id").selectExpr(
         "event_id",
@@ -63,6 +63,11 @@ def latest_file_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return attempts.newest_attempts(ledger.selectExpr(*attempts.FILE_NAME, *shown, *times))
 
 
+def ledger_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily operations report of each carrier: outcomes, retries, processing times and the commonest error."""
+    return attempts.daily_health(read_table(spark, data_dir, "file_ledger"))
+
+
 def file_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     """Success or failure of each processed file, with one message that explains a failure."""
     judged = judge_files(read_table(spark, data_dir, "run_results"))

@@ -92,3 +92,22 @@ SELECT carrier_id, object_key, version_count, event_count, count(attempt_id) AS
 FROM announced LEFT JOIN file_ledger USING (carrier_id, object_key)
 GROUP BY carrier_id, object_key, version_count, event_count, last_modified, is_announced
 """
+
+LEDGER_HEALTH = """
+WITH attempts AS (
+    SELECT *, started_at::DATE AS start_day, lag(status) OVER same_name AS status_before,
+           lead(attempt_id) OVER same_name AS next_attempt,
+           CASE WHEN ended_at >= started_at THEN date_diff('microsecond', started_at, ended_at) / 1e6 END AS duration
+    FROM file_ledger WINDOW same_name AS (PARTITION BY carrier_id, file_name ORDER BY created_at, attempt_id)
+), errors AS (
+    SELECT carrier_id, start_day, error_message AS top_error FROM attempts
+    WHERE status = 'failed' AND error_message IS NOT NULL GROUP BY carrier_id, start_day, error_message
+    QUALIFY row_number() OVER (PARTITION BY carrier_id, start_day ORDER BY count(*) DESC, error_message) = 1
+)
+SELECT carrier_id, start_day, count(*) AS attempt_count, count(*) FILTER (status = 'success') AS success_count,
+       count(*) FILTER (status = 'failed') AS failed_count, count(*) FILTER (status = 'processing') AS open_count,
+       count(*) FILTER (status_before <> 'success') AS retry_count,
+       count(next_attempt) FILTER (status = 'processing') AS abandoned_count,
+       avg(duration) AS mean_seconds, max(duration) AS max_seconds, top_error
+FROM attempts LEFT JOIN errors USING (carrier_id, start_day) GROUP BY ALL
+"""

@@ -8,14 +8,16 @@ from sheetmill.plans import trial
 from sheetmill.plans.catalog import bundled_catalog
 from sheetmill.queries import RUN_TIME
 from sheetmill.queries.sheets import read_grids
+from sheetmill.runtime import new_folder
 
 
 def _offered(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
-    return trial.offered_rows(read_grids(spark, data_dir), bundled_catalog(), target, RUN_TIME)
+    folder = new_folder(spark, f"trial_{target}")
+    return trial.offered_rows(read_grids(spark, data_dir), bundled_catalog(), target, RUN_TIME, folder)
 
 
 def share_report_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each file's fine totals with the report date that stands on another of its sheets."""
+    """Each file's fine totals with the report date from another of its sheets. An undated file gets an issue."""
     return _offered(spark, data_dir, "fine_totals")
 
 

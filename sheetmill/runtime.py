@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from sheetmill.functions.sql import quoted
+from sheetmill.functions.sql import is_in, literal, quoted
 
 T = TypeVar("T")
 
@@ -25,6 +25,8 @@ MAX_CONCURRENT_JOBS = 16
 MAX_SETTINGS_ROWS = 10_000
 MAX_SETTINGS_BYTES = 8 << 20
 MAX_BROADCAST_ROWS = 200_000
+# Of a longer list, Spark tells Parquet only the range.
+MAX_PUSHED_VALUES = 10
 
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -91,18 +93,19 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def save(rows: DataFrame, path: str, partition_by: Sequence[str] = (), spark: SparkSession | None = None) -> DataFrame:
+def save(
+    rows: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    spark: SparkSession | None = None,
+    options: Mapping[str, bool] | None = None,
+) -> DataFrame:
     """Write rows as a new Parquet table, marked complete, and return that table. An existing path is an error."""
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-    writer.partitionBy(*partition_by).parquet(path)
+    writer.options(**(options or {})).partitionBy(*partition_by).parquet(path)
     return (spark or rows.sparkSession).read.schema(rows.schema).parquet(escape_glob(path))
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into the shared folder, where they outlive any executor."""
-    return save(rows, new_folder(rows.sparkSession, "rows"))
-
-
 class Scratch:
     """Intermediate tables of one job, in a folder of their own that is removed when the job ends."""
 
@@ -178,3 +181,35 @@ def broadcast_if_few(narrow_rows: DataFrame) -> DataFrame:
     """Rows of a few short columns, to be broadcast if a count shows them to be few. More are joined by shuffle."""
     few = narrow_rows.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS
     return F.broadcast(narrow_rows) if few else narrow_rows
+
+
+def scan_filter(wanted: DataFrame, columns: Sequence[str]) -> str:
+    """SQL that holds wherever rows match ``wanted``, for Parquet to skip the rest by its statistics and Bloom filters.
+
+    It lists the wanted numbers and texts if they are few, and otherwise gives their range. An exact join must follow.
+    """
+    plain = [quoted(name) for name, kind in wanted.dtypes if name in columns and kind in ("int", "bigint", "string")]
+    found = wanted.select(*plain).limit(MAX_PUSHED_VALUES + 1).collect()
+    if len(found) <= MAX_PUSHED_VALUES:
+        tests = [is_in(name, {row[place] for row in found} - {None}) for place, name in enumerate(plain)]
+    else:
+        ranges = wanted.selectExpr(*(f"array(min({name}), max({name}))" for name in plain)).first()
+        tests = [f"{name} BETWEEN {literal(low)} AND {literal(high)}" for name, (low, high) in zip(plain, ranges)]
+    return " AND ".join(["TRUE", *tests])
+
+
+def lenient_session(spark: SparkSession) -> SparkSession:
+    """A copy of the session in which a division by zero or a bad cast gives null rather than an error."""
+    lenient = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    lenient.conf.set("spark.sql.ansi.enabled", False)
+    return lenient
+
+
+def moved_to(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """The rows as a frame of another session. Their expressions keep the rules under which they were written."""
+    view = f"sheetmill_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)

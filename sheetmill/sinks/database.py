@@ -57,12 +57,19 @@ class Database:
         self._long_text = "CLOB" if url.startswith("jdbc:derby:") else "TEXT"
 
     def upsert(
-        self, table: str, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (), mode: Mode = Mode.OVERWRITE
+        self,
+        table: str,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str] = (),
+        mode: Mode = Mode.OVERWRITE,
+        replacing: str | None = None,
     ) -> None:
         """Apply rows to a table, which is created if absent and widened if a text would not fit.
 
         Rows that share a key are applied in ``order``; without one, keys must be unique. Rows with a null key
-        are left out, and so are columns that an existing table lacks.
+        are left out, and so are columns that an existing table lacks. With ``replacing``, the rows take the place of
+        all earlier ones that share their values of that column.
         """
         with Scratch(self._spark) as scratch, closing(self._connect()) as connection:
             existing = _column_widths(connection, table)
@@ -79,6 +86,9 @@ class Database:
             else:
                 prepare = [_create(table, types, f"PRIMARY KEY ({_names(keys)})")]
             with self._staged(connection, rows, keys, types, row_count) as staging:
+                if replacing:
+                    replaced = f"{_name(replacing)} IN (SELECT {_name(replacing)} FROM {_name(staging)})"
+                    prepare.append(f"DELETE FROM {_name(table)} WHERE {replaced}")
                 _transact(connection, *prepare, _merge(table, staging, types, keys, mode))
 
     def read(self, table: str, split_on: str) -> DataFrame:

@@ -1,8 +1,11 @@
 """A keyed table kept as plain Parquet folders.
 
-Parquet cannot be updated in place, so every load writes one new, numbered folder: a ``snapshot`` of the whole
-table, or only its own ``changes``. Reading merges the newest snapshot with the changes after it. A folder
-counts once Spark has marked it complete, and nothing is ever overwritten or deleted, so a load that dies
+Parquet cannot be updated in place, so every load writes one new, numbered folder with only its own ``changes``, and
+reading merges the ``snapshot`` with the changes after it. When folders pile up, a load also takes in the newest of
+them, as far back as they are of similar size. So the cost of loading follows the size of the loads, and the snapshot is
+written again only once as much has changed as it holds.
+
+A folder counts once Spark has marked it complete, and nothing is ever overwritten or deleted, so a load that dies
 half-way leaves the table as it was. One job at a time may write to a table.
 """
 
@@ -10,29 +13,67 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetmill.operators.upsert import LOAD_ORDER, Mode, conform, newest_values, with_versions, without_versions
-from sheetmill.runtime import escape_glob, hadoop_path, save, stack
+from sheetmill.operators.upsert import (
+    LOAD_ORDER,
+    SUPPLIED,
+    Mode,
+    conform,
+    newest_values,
+    with_versions,
+    without_versions,
+)
+from sheetmill.runtime import escape_glob, hadoop_path, save, scan_filter, stack
 
-# Every n-th load writes a snapshot. A greater n makes loads cheaper and reads dearer.
-SNAPSHOT_EVERY_SETTING = "spark.sheetmill.snapshotEvery"
-DEFAULT_SNAPSHOT_EVERY = 32
+# How many folders a read may have to merge. More make loads cheaper and reads dearer.
+MAX_FOLDERS_SETTING = "spark.sheetmill.maxTableFolders"
+DEFAULT_MAX_FOLDERS = 32
 
 
-class KeyedTable:
-    """The table at ``path``, with one row per value of ``keys``. It starts as ``initial``, or empty."""
+class _Folder(NamedTuple):
+    """The rows of the loads from number ``first`` to number ``last``."""
+
+    name: str
+    first: int
+    last: int
+
+    @classmethod
+    def named(cls, name: str) -> _Folder:
+        last, kind, _, *since = name.split("-")
+        return cls(name, 1 if kind == "snapshot" else int(since[-1] if since else last), int(last))
+
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], initial: DataFrame | None = None):
+class KeyedTable:
+    """The table at ``path``, with one row per value of ``keys``. It starts as ``initial``, or empty.
+
+    The columns ``looked_up_by`` get Bloom filters, by which a small :meth:`lookup` skips nearly all rows.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        initial: DataFrame | None = None,
+        looked_up_by: Sequence[str] = (),
+    ):
         self.path = path
         self.keys = list(keys)
         self._spark = spark
         self._initial = initial
-        self._snapshot_every = int(spark.conf.get(SNAPSHOT_EVERY_SETTING, str(DEFAULT_SNAPSHOT_EVERY)))
+        self._max_folders = int(spark.conf.get(MAX_FOLDERS_SETTING, str(DEFAULT_MAX_FOLDERS)))
+        self._write_options = {f"parquet.bloom.filter.enabled#{name}": True for name in looked_up_by}
+        self._write_options["parquet.bloom.filter.adaptive.enabled"] = True
         self._opened: dict[str, DataFrame] = {}
 
+    def last_load(self) -> int:
+        """The number of the last completed load; 0 before the first."""
+        return max((folder.last for folder in self._current_folders()), default=0)
+
     def is_written(self) -> bool:
         """Whether any load has completed."""
         return bool(self._current_folders())
@@ -51,7 +92,8 @@ class KeyedTable:
 
     def lookup(self, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
         """The rows that match ``wanted`` on columns that never change within a key. Only those rows are merged."""
-        return self._merged([part.join(wanted.select(*on), list(on), "semi") for part in self._current_parts()])
+        possible, keys = scan_filter(wanted, on), wanted.select(*on)
+        return self._merged([part.where(possible).join(keys, list(on), "semi") for part in self._current_parts()])
 
     def greatest(self, key: str) -> object:
         """The greatest value of a key column, or None. It takes a scan of that column and no merge."""
@@ -60,29 +102,32 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, order: Sequence[str] = LOAD_ORDER, mode: Mode = Mode.OVERWRITE) -> None:
         """Apply rows as if all rows ever loaded had come in ``order``. Columns that the table lacks are dropped."""
         folders = self._current_folders()
-        parts = self._parts(folders)
-        changes = with_versions(conform(rows, parts[0], keep=order) if parts else rows, self.keys, order, mode)
-        if 0 < len(folders) < self._snapshot_every:
-            self._write(newest_values([changes], self.keys), "changes", folders)
-        else:
-            self._write(newest_values([*parts, changes], self.keys), "snapshot", folders)
+        if parts := self._parts(folders[:1]):
+            rows = conform(rows, parts[0], keep=[*order, *({SUPPLIED} & set(rows.columns))])
+        self._apply(with_versions(rows, self.keys, order, mode), folders, is_merged=False)
 
     def add(self, rows: DataFrame) -> None:
         """Add rows that are one per key and never change, such as findings. Adding them again adds nothing."""
-        folders = self._current_folders()
-        if folders or self._initial is None:
-            self._write(rows, "changes" if folders else "snapshot", folders)
-        else:
-            self._write(newest_values([self._initial, rows], self.keys), "snapshot", folders)
-        if len(folders) >= self._snapshot_every:
-            self.snapshot()
+        self._apply(rows, self._current_folders(), is_merged=True)
 
     def snapshot(self) -> str:
         """The path of a folder that holds the whole table, for readers of plain Parquet. Writes one if needed."""
         folders = self._current_folders()
         if len(folders) != 1:
-            self._write(newest_values(self._parts(folders), self.keys), "snapshot", folders)
-        return f"{self.path}/{self._current_folders()[0]}"
+            self._write(newest_values(self._parts(folders), self.keys), folders, kept=0)
+        return f"{self.path}/{self._current_folders()[0].name}"
+
+    def _apply(self, changes: DataFrame, folders: list[_Folder], is_merged: bool) -> None:
+        kept = len(folders) if len(folders) < self._max_folders else self._larger_than_the_rest(folders)
+        taken_in = list(map(self._open, folders[kept:])) if kept else self._parts(folders)
+        rows = changes if is_merged and not taken_in else newest_values([*taken_in, changes], self.keys)
+        self._write(rows, folders, kept)
+
+    def _larger_than_the_rest(self, folders: list[_Folder]) -> int:
+        """How many of the oldest folders are each larger than all newer ones together."""
+        located = (hadoop_path(self._spark, f"{self.path}/{folder.name}") for folder in folders)
+        sizes = [file_system.getContentSummary(path).getLength() for file_system, path in located]
+        return next((place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :])), len(sizes) - 1)
 
     def _merged(self, parts: list[DataFrame]) -> DataFrame:
         return without_versions(parts[0] if len(parts) == 1 else newest_values(parts, self.keys))
@@ -92,28 +137,32 @@ class KeyedTable:
             return parts
         raise FileNotFoundError(f"nothing has been loaded into {self.path}")
 
-    def _current_folders(self) -> list[str]:
-        """The names of the newest complete snapshot and of the complete changes after it."""
-        file_system, pattern = hadoop_path(self._spark, f"{escape_glob(self.path)}/*/_SUCCESS")
-        folders = []
-        for marker in reversed(file_system.globStatus(pattern)):
-            folders.insert(0, marker.getPath().getParent().getName())
-            if "-snapshot-" in folders[0]:
-                break
+    def _current_folders(self) -> list[_Folder]:
+        """The newest complete folders that together hold all loads, oldest first."""
+        file_system, pattern = hadoop_path(self._spark, f"{escape_glob(self.path)}/[0-9]*-*-*")
+        folders: list[_Folder] = []
+        for entry in reversed(file_system.globStatus(pattern)):
+            folder = _Folder.named(entry.getPath().getName())
+            is_taken_in = bool(folders) and folder.last >= folders[0].first
+            if not is_taken_in and file_system.exists(entry.getPath().suffix("/_SUCCESS")):
+                folders.insert(0, folder)
+                if folder.first == 1:
+                    break
         return folders
 
-    def _parts(self, folders: list[str]) -> list[DataFrame]:
-        if not folders:
-            return [] if self._initial is None else [self._initial]
-        self._opened = {name: self._open(name) for name in folders}
-        return list(self._opened.values())
-
-    def _open(self, name: str) -> DataFrame:
-        if name in self._opened:
-            return self._opened[name]
-        return self._spark.read.parquet(escape_glob(f"{self.path}/{name}"))
-
-    def _write(self, rows: DataFrame, kind: str, folders: list[str]) -> None:
-        number = int(folders[-1].partition("-")[0]) + 1 if folders else 1
-        name = f"{number:010d}-{kind}-{uuid.uuid4().hex[:8]}"
-        self._opened[name] = save(rows, f"{self.path}/{name}", spark=self._spark)
+    def _parts(self, folders: list[_Folder]) -> list[DataFrame]:
+        return list(map(self._open, folders)) if folders or self._initial is None else [self._initial]
+
+    def _open(self, folder: _Folder) -> DataFrame:
+        if folder.name not in self._opened:
+            self._opened[folder.name] = self._spark.read.parquet(escape_glob(f"{self.path}/{folder.name}"))
+        return self._opened[folder.name]
+
+    def _write(self, rows: DataFrame, folders: list[_Folder], kept: int) -> None:
+        """Write the folder that takes the place of all but the first ``kept`` ones."""
+        number, tag = folders[-1].last + 1 if folders else 1, uuid.uuid4().hex[:8]
+        content = f"changes-{tag}-from-{folders[kept - 1].last + 1}" if kept else f"snapshot-{tag}"
+        name = f"{number:010d}-{content}"
+        self._opened[name] = save(rows, f"{self.path}/{name}", spark=self._spark, options=self._write_options)
+        for folder in folders[kept:]:
+            self._opened.pop(folder.name, None)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sheetmill.runtime import local_frame, stack, with_columns
+from sheetmill.runtime import checkpointed, local_frame, stack, with_columns
 from sheetmill.sinks.keyed_table import KeyedTable
 from sheetmill.sources.tables import SCHEMAS
 
@@ -19,7 +19,9 @@ class Ledger:
     def __init__(self, spark: SparkSession, path: str, initial: DataFrame | None = None):
         self._blank = local_frame(spark, [], LEDGER_SCHEMA)
         start = self._blank if initial is None else stack([self._blank, initial])
-        self._table = KeyedTable(spark, path, ["attempt_id"], start)
+        self._table = KeyedTable(spark, path, ["attempt_id"], start, looked_up_by=["event_id", "file_id"])
+        self._last_id = 0
+        self._last_seen_load: int | None = None
 
     def read(self) -> DataFrame:
         """All attempts as they stand now."""
@@ -31,9 +33,9 @@ class Ledger:
         Arrivals bring ledger columns, ``started_at`` among them, and are told apart by the column ``once_per``.
         So a replay appends nothing, and gets back exactly the work that an interrupted run left undone.
         """
-        unseen = arrivals.join(self._table.lookup(arrivals, [once_per]), once_per, "anti")
-        self.append(with_columns(unseen, {"status": "'processing'"}))
-        return self._table.lookup(arrivals, [once_per]).where("status = 'processing'")
+        known = checkpointed(self._table.lookup(arrivals, [once_per]))
+        unseen = with_columns(arrivals.join(known, once_per, "anti"), {"status": "'processing'"})
+        return stack([known.where("status = 'processing'"), self.append(unseen)])
 
     def close(self, attempts: DataFrame, outcomes: DataFrame, on: str) -> None:
         """Close attempts with their outcomes' ``status``, ``error_message``, ``archive_path`` and ``ended_at``."""
@@ -41,18 +43,26 @@ class Ledger:
         closings = outcomes.selectExpr(on, *entered, "ended_at AS updated_at")
         self._store(attempts.drop(*entered, "updated_at").join(closings, on))
 
-    def append(self, attempts: DataFrame) -> None:
-        """Store new attempts under unused ids."""
-        last_id = self._table.greatest("attempt_id") or 0
+    def append(self, attempts: DataFrame) -> DataFrame:
+        """Store new attempts under unused ids, and return them. Ids are scanned only if another job has written."""
+        if self._last_seen_load != (load := self._table.last_load()):
+            self._last_id, self._last_seen_load = self._table.greatest("attempt_id") or 0, load
         # Ids are dealt in interleaved lanes, which keeps them compact without numbering all rows in one task.
         lane = f"pmod(xxhash64(event_id, file_id), {_ID_LANES})"
         turn = f"(row_number() OVER (PARTITION BY {lane} ORDER BY event_id, file_id) - 1L)"
         new_columns = {
-            "attempt_id": f"{last_id} + 1L + {turn} * {_ID_LANES} + {lane}",
+            "attempt_id": f"{self._last_id} + 1L + {turn} * {_ID_LANES} + {lane}",
             "created_at": "started_at",
             "updated_at": "coalesce(ended_at, started_at)",
         }
-        self._store(with_columns(stack([self._blank, attempts]), new_columns))
+        numbered = checkpointed(with_columns(stack([self._blank, attempts]), new_columns).select(self._blank.columns))
+        (last_id,) = numbered.selectExpr(f"coalesce(max(attempt_id), {self._last_id})").first()
+        if last_id != self._last_id or not self._table.is_written():
+            self._last_id = last_id
+            self._store(numbered)
+        return numbered
 
     def _store(self, attempts: DataFrame) -> None:
         self._table.upsert(attempts.selectExpr("*", "status != 'processing' AS closed"), order=["closed"])
+        if self._last_seen_load is not None:
+            self._last_seen_load += 1

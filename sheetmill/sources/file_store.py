@@ -1,0 +1,51 @@
+"""What a task does on a file store: list one folder, or read files.
+
+Executors receive this module by value, so it imports nothing from the rest of the package.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
+from pyarrow import fs
+
+_ENTRY = pa.struct(
+    {"path": pa.string(), "is_folder": pa.bool_(), "size_bytes": pa.int64(), "modified_millis": pa.int64()}
+)
+
+
+def open_store(location: str) -> tuple[fs.FileSystem, str]:
+    """The store that holds a path or URI, and the path within it."""
+    if re.match(r"(?!file:)\w+://", location):
+        return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", location))
+    return fs.LocalFileSystem(), re.sub("^file:(//)?", "", location)
+
+
+def entries(found: list[fs.FileInfo]) -> pa.RecordBatch:
+    """Files and folders as rows of ``path, is_folder, size_bytes, modified_millis``."""
+    real = [item for item in found if item.type in (fs.FileType.File, fs.FileType.Directory)]
+    rows = [(item.path, not item.is_file, item.size, (item.mtime_ns or 0) // 10**6) for item in real]
+    return pa.RecordBatch.from_struct_array(pa.array(rows, _ENTRY))
+
+
+def list_folders(location: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What lies directly in each folder ``path``."""
+    store, _ = open_store(location)
+    for batch in batches:
+        for path in batch["path"].to_pylist():
+            yield entries(store.get_file_info(fs.FileSelector(path)))
+
+
+def read_files(location: str, batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
+    """The bytes of each file, one at a time; null if it is gone or barred. Other failures let the task be retried."""
+    store, _ = open_store(location)
+    for paths in batches:
+        for path in paths.to_pylist():
+            try:
+                with store.open_input_file(path) as file:
+                    content = file.read()
+            except (FileNotFoundError, PermissionError):
+                content = None
+            yield pa.array([content], pa.binary())

@@ -1,4 +1,4 @@
-"""Uploaded objects: listing, fetching, and reading them from a folder.
+"""Uploaded objects: listing and fetching them.
 
 An objects table has one row per uploaded version:
 ``file_id, carrier_id, object_key, modified_at, size_bytes, content_type, content``.
@@ -6,52 +6,15 @@ An objects table has one row per uploaded version:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from sheetmill.functions.file_names import base_name, spreadsheet_extension
 from sheetmill.functions.sql import literal
-from sheetmill.runtime import escape_glob, spread, with_columns
+from sheetmill.operators.hot_keys import selective_join
+from sheetmill.runtime import scan_filter, spread, with_columns
 
 INPUT_PREFIX = "input/"
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_FOLDER_OPTIONS = {
-    "recursiveFileLookup": "true",
-    # The checksumming local file system cannot open a name with a colon, as in "report 08:15:00.xlsx".
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
-
-
-def read_folder(spark: SparkSession, path: str, carrier_id: int = 0) -> DataFrame:
-    """Every file below a folder, or one named file, as an objects table.
-
-    A path segment ``carrier_id=<n>`` names a file's carrier; other files belong to ``carrier_id``.
-    Spark's file listing passes over empty files and names that start with ``_`` or a dot.
-    """
-    files = spark.read.format("binaryFile").options(**_FOLDER_OPTIONS).load(escape_glob(path))
-    return _as_objects(files, carrier_id)
-
-
-def stream_folder(spark: SparkSession, path: str, carrier_id: int = 0, files_per_batch: int = 100_000) -> DataFrame:
-    """:func:`read_folder` as a stream. A path is delivered once, so a re-upload needs a new name."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    files = reader.options(maxFilesPerTrigger=files_per_batch, **_FOLDER_OPTIONS).load(escape_glob(path))
-    return _as_objects(files, carrier_id)
-
-
-def _as_objects(files: DataFrame, carrier_id: int) -> DataFrame:
-    named_carrier = "try_cast(regexp_extract(path, '/carrier_id=([0-9]+)/', 1) AS BIGINT)"
-    return files.selectExpr(
-        "xxhash64(path, modificationTime) AS file_id",
-        f"coalesce({named_carrier}, {literal(carrier_id)}) AS carrier_id",
-        "path AS object_key",
-        "CAST(modificationTime AS TIMESTAMP_NTZ) AS modified_at",
-        "length AS size_bytes",
-        "CAST(NULL AS STRING) AS content_type",
-        "content",
-    )
-
 
 def list_spreadsheets(objects: DataFrame, prefix: str = INPUT_PREFIX) -> DataFrame:
     """The objects under a prefix that are spreadsheets by name.
@@ -70,10 +33,9 @@ def batch_inputs(objects: DataFrame, prefix: str = INPUT_PREFIX) -> DataFrame:
 
 
 def fetch(objects: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The objects whose ``file_id`` is wanted. The range of those ids reaches the scan, which can then skip content."""
-    low, high = wanted.selectExpr("min(file_id)", "max(file_id)").first()
-    in_range = objects.where(f"file_id BETWEEN {literal(low)} AND {literal(high)}")
-    return spread(in_range).join(wanted, "file_id", "semi")
+    """The objects whose ``file_id`` is wanted. The content of the others is skipped, or at least not shuffled."""
+    candidates = spread(objects.where(scan_filter(wanted, ["file_id"])))
+    return selective_join(candidates, wanted.select("file_id"), "file_id", "semi")
 
 
 def check_downloads(objects: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from sheetmill.operators.attempts import OBJECT, attempts_for
 from sheetmill.plans.batch import load_workbooks
 from sheetmill.plans.results import file_outcomes
 from sheetmill.plans.warehouse import Warehouse
-from sheetmill.runtime import Scratch, concurrently, local_frame, stack
+from sheetmill.runtime import Scratch, concurrently, local_frame, scan_filter, stack
 from sheetmill.sinks.keyed_table import KeyedTable
 from sheetmill.sources.events import decode_events
 from sheetmill.sources.objects import fetch
@@ -70,8 +70,8 @@ def handle_events(events: DataFrame, objects: DataFrame, warehouse: Warehouse, r
 
 
 def _open_attempts(notices: DataFrame, objects: DataFrame, warehouse: Warehouse, scratch: Scratch) -> DataFrame:
-    announced = objects.join(notices, OBJECT, "semi")
-    return scratch.save(warehouse.ledger.open(scratch.save(attempts_for(notices, announced)), once_per="event_id"))
+    announced = objects.where(scan_filter(notices, OBJECT)).join(notices, OBJECT, "semi")
+    return warehouse.ledger.open(scratch.save(attempts_for(notices, announced)), once_per="event_id")
 
 
 def _outcomes(events: DataFrame, files: DataFrame, run_time: datetime) -> DataFrame:

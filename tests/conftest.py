@@ -43,6 +43,14 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def outputs(spark, tmp_path):
+    """Gives the jobs of a test a shared folder of their own, and reads back a table that one has written there."""
+    with setting(spark, "spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false"):
+        with setting(spark, "spark.checkpoint.dir", str(tmp_path / "shared")):
+            yield lambda job, name: spark.read.parquet(f"{tmp_path}/shared/{job}-*/{name}")
+
+
 @pytest.fixture
 def tiny_blocks(spark):
     """Make ordered calculations split even the small groups of a test."""

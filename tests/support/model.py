@@ -489,3 +489,36 @@ def target_rows(files, target, data_dir=None):
 def newest_rush_hour_tables(files):
     """Per carrier, (file, rows) of its newest table."""
     return {file.carrier: (file, rows) for file in files for target, rows in file.tables if target == "rush_hour_speed"}
+
+
+def rush_hour_columns(file):
+    """The finished values of a file's rush-hour table by normalised header; nothing if there is no usable table."""
+    header, rows = at_row(file.sheets["Sheet1"], 9) if file.report == "Rush hour speed" else ([], [])
+    names = [name and re.sub("[ -]", "_", name.lower()) for name in header]
+    if not rows or None in names or len(set(names)) < len(names) or "date" not in names:
+        return {}
+    columns = {name: _finished(name, cells) for name, cells in zip(names, zip(*rows))}
+    if {"morning_peak", "all_day"} <= set(names):
+        operands = zip(columns["morning_peak"], columns["all_day"])
+        columns["peak_ratio"] = [a / b if {type(a), type(b)} == {float} and b else None for a, b in operands]
+    return columns
+
+
+def _finished(name, cells):
+    if name == "date":
+        return list(map(as_date, cells))
+    texts = [text_of(value) or "" for value in cells]
+    if not any(texts) or any(text and re.fullmatch(r"-?[0-9]*\.?[0-9]*", text) for text in texts):
+        return [as_double(value) or 0.0 for value in cells]
+    votes = [bool(re.fullmatch(r"\d\d/\d\d/\d{4}", text.strip()) and as_date(text)) for text in texts[:10]]
+    if 2 * sum(votes) > len(votes):
+        return [as_date(text) and as_date(text).isoformat() for text in texts]
+    return list(map(as_string, texts))
+
+
+def sql_type(values):
+    if values and all(isinstance(value, float) for value in values):
+        return "INTEGER" if all(value.is_integer() for value in values) else "DECIMAL(10,2)"
+    if values and all(map(as_date, values)):
+        return "DATE"
+    return f"VARCHAR({min(1000, max(200, max((len(text_of(value)) + 100 for value in values), default=500)))})"

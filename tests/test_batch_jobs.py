@@ -12,6 +12,7 @@ from sheetmill.plans.catalog import bundled_catalog
 from sheetmill.plans.partners import merge_partners
 from sheetmill.plans.warehouse import Warehouse
 from sheetmill.sinks.database import in_memory_database
+from sheetmill.sources.folders import read_folder
 from tests.support import garage
 from tests.support.compare import assert_same_rows, rows_of, tuples_of
 from tests.support.workbooks import table, upload, xlsx
@@ -146,7 +147,33 @@ def test_the_command_line_takes_a_folder_or_one_file(spark, tmp_path, capsys):
     assert capsys.readouterr().out.splitlines() == ["1 skipped, 3 success", "1 failed"]
     warehouse = Warehouse(spark, options[0], garage.CATALOG)
     assert tuples_of(warehouse.targets["stock"].read()) == [(5, MARCH_1, "nut", 3), (7, MARCH_1, "bolt", 1)]
-    assert tuples_of(warehouse.ledger.read(), "status") == [("failed",), *[("success",)] * 3]
+    assert tuples_of(warehouse.ledger.read(), "status") == [("failed",)] * 2 + [("success",)] * 3
+
+
+def test_empty_and_hidden_workbooks_get_outcomes_and_only_failures_are_resumed(spark, tmp_path):
+    folder, good = tmp_path / "in", xlsx(garage.report(["bolt", 1]))
+    (folder / "_late").mkdir(parents=True)
+    for name, content in {"_late/Garage stock.xlsx": good, "Garage stock 2.xlsx": b"", "_copy.xlsx": good}.items():
+        (folder / name).write_bytes(content)
+    warehouse = Warehouse(spark, str(tmp_path / "out"), garage.CATALOG.only(["stock"]))
+
+    assert tuples_of(ingest(str(folder), warehouse, RUN_TIME), "file_name", "status", "reason") == [
+        ("Garage stock 2.xlsx", "failed", "unreadable"),
+        ("Garage stock.xlsx", "success", None),
+        ("_copy.xlsx", "skipped", "unrouted"),
+    ]
+    counters = spark.read.parquet(str(tmp_path / "out/runs/*/counters"))
+    assert tuples_of(counters, "files_scanned", "errors", "succeeded") == [(3, 1, False)]
+    resumed = resume(read_folder(spark, str(folder)), warehouse, RUN_TIME)
+    assert tuples_of(resumed, "file_name", "earlier_attempts") == [("Garage stock 2.xlsx", 1), ("_copy.xlsx", 1)]
+
+
+def test_attempts_are_open_while_their_files_are_loaded(spark, tmp_path, monkeypatch):
+    warehouse = Warehouse(spark, str(tmp_path), garage.CATALOG.only(["stock"]))
+    monkeypatch.setattr("sheetmill.plans.batch.load", lambda *arguments: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        ingest(table(spark, "workbooks", UPLOADS[:1]), warehouse, RUN_TIME)
+    assert tuples_of(warehouse.ledger.read(), "file_id", "status", "job_name") == [(1, "processing", "ingest")]
 
 
 def test_columns_are_proposed_for_a_table_without(spark, tmp_path, capsys):
@@ -154,7 +181,7 @@ def test_columns_are_proposed_for_a_table_without(spark, tmp_path, capsys):
     notes = [["Notes"], [None, "Seen-On", "Who", "Bus count", "Km"], [1, "5.3.24", "Ada", "-", 1], [2, None, 7, 3, 2.5]]
     (tmp_path / "Garage stock.xlsx").write_bytes(xlsx({"Cover": notes}))
     assert main(["draft", str(tmp_path), "--catalog", str(tmp_path / "garage.toml")]) == 0
-    columns = '["_", "seen_on date", "who string", "bus_count bigint", "km double"]'
+    columns = '["_", "seen_on date", "author string", "bus_count bigint", "km double"]'
     assert capsys.readouterr().out == f"[tables.notes]\ncolumns = {columns}\n"
 
 
@@ -174,3 +201,18 @@ def test_a_carrier_without_its_partner_report_gets_an_issue(spark, tmp_path):
     assert tuples_of(warehouse.issues.read(), "carrier_id", "message") == [
         (2, "no usable partner report Task status tomorrow")
     ]
+
+
+def test_the_database_has_all_pairings_of_each_carriers_newest_merge(spark, tmp_path):
+    def merge(*zones, carrier_id=1):
+        sheets = {"Sheet1": [[]] * 6 + [["Zone", "Tasks", "Open"], *([zone, 1, 2] for zone in zones)]}
+        days = enumerate(["today", "tomorrow"])
+        uploads = [upload(number, f"Task status {day}.xlsx", sheets, carrier_id=carrier_id) for number, day in days]
+        return rows_of(merge_partners(table(spark, "workbooks", uploads), warehouse, "task_status", RUN_TIME))
+
+    with in_memory_database(spark) as database:
+        warehouse = Warehouse(spark, str(tmp_path), bundled_catalog(), database=database)
+        merge(*"abcdefg")
+        current = merge("North", carrier_id=2) + merge("North", "North", None)
+        assert len(current) == 7
+        assert_same_rows(database.read("merged_task_status_today_tomorrow", "carrier_id"), current)

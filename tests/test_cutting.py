@@ -1,10 +1,13 @@
 """Layout rules, each on a sheet small enough to read."""
 
+import pytest
+
 from sheetmill.functions.sql import literal
 from sheetmill.operators import columns, reshaping
-from sheetmill.operators.cutting import cut_tables
+from sheetmill.operators.cutting import STRIPE_ROWS, cut_tables
 from sheetmill.runtime import local_frame, with_columns
 from tests.support.compare import rows_of, tuples_of
+from tests.support.running import setting
 from tests.support.workbooks import grids, table
 
 
@@ -69,6 +72,29 @@ def test_search_options(spark):
     assert search(header_offset=2, start_row=1, min_filled=1) == [["c", "d"], ["3", "4"], ["5"]]
 
 
+def test_the_end_of_a_body_is_explained(spark):
+    head = [["a", "b"], [1, 2]]
+    sheets = [*head, ["note"], [3, 4]], [*head, None, [3, 4], [5, 6]], [*head, [], [None, None, "beside"]]
+    assert tuples_of(cut(spark, *sheets, anchor="offset", header_row=0), "file_id", "ended_by", "rows_left_out") == [
+        (1, "sparse_row", 1),
+        (2, "blank_row", 2),
+        (3, "end_of_data", 0),
+    ]
+
+
+@pytest.mark.parametrize("gap_row", [3 * STRIPE_ROWS - 1, 3 * STRIPE_ROWS, 3 * STRIPE_ROWS + 5])
+def test_a_long_table_is_cut_by_several_tasks(spark, gap_row):
+    sheet = [None] * (STRIPE_ROWS - 2) + [["T"], ["a", "late", "too late", "b"]]
+    sheet += [[row, None, None, "x"] for row in range(STRIPE_ROWS, 5 * STRIPE_ROWS)]
+    sheet[gap_row - 1][1], sheet[gap_row], sheet[gap_row + 1][2] = "used", None, "below the gap"
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        rows = rows_of(cut(spark, sheet, anchor="title", title="T").selectExpr("*", "spark_partition_id() AS task"))
+    numbered = sorted((row["pos"], row["cells"][0]["num"]) for row in rows)
+    assert numbered == list(enumerate(range(STRIPE_ROWS, gap_row)))
+    assert (rows[0]["header"], rows[0]["dropped_headers"]) == (["a", "late", "b"], ["too late"])
+    assert len({row["task"] for row in rows}) > 1
+
+
 def test_the_first_rejection_stands(spark):
     tables = cut(spark, [["a", "x", "b"], [1, 2, 3]], [["a", "b", "c"], [1, 2, 3]], anchor="offset", header_row=0)
     checked = columns.reject_wider_than(columns.exclude_columns(tables, literal(["x"])), "2")
@@ -109,3 +135,11 @@ def test_join_matches_nulls_and_takes_the_last_of_a_repeated_key(spark):
         (1, 3, None, "n", "m"),
         (2, 0, 1, None, "other file"),
     ]
+
+
+def test_a_frequent_merge_key_gives_every_pairing_once(spark, tiny_blocks):
+    left = side(spark, *[(1, n, None, "l") for n in range(9)], *[(1, 0, 1, "same")] * 7, *[(1, 0, 2, "alone")] * 5)
+    right = side(spark, *[(1, n, key, "r") for n in range(6) for key in (None, 1, 3)])
+    merged = reshaping.merge_outer(left, right, ["file_id", "k"], ("a", "b"))
+    plain = left.alias("a").join(right.alias("b"), left.k.eqNullSafe(right.k), "full")
+    assert tuples_of(merged, "k", "pos_a", "pos_b") == tuples_of(plain, "nvl(a.k, b.k)", "a.pos AS x", "b.pos AS y")

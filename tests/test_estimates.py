@@ -70,3 +70,9 @@ def test_no_suggestion_without_anything_to_learn_from(spark):
 
     assert suggested("string(NULL)") == [(1, None, None), (2, None, None)]
     assert suggested("IF(file_id = 1, 'R', NULL)") == [(1, None, None), (2, "R", 1.0)]
+
+
+def test_hundreds_of_report_types_are_told_apart(spark):
+    many = grids(spark, *({f"Sheet of type {number // 2}": [["shared"]]} for number in range(600)))
+    labelled = many._replace(files=with_columns(many.files, {"report": "concat('R', (file_id - 1) DIV 2)"}))
+    assert tuples_of(suggest_reports(labelled), "suggested_report = known_report") == [(True,)] * 600

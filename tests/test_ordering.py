@@ -63,3 +63,11 @@ def test_no_block_holds_much_of_a_hot_group(spark, tiny_blocks):
 
 def test_small_groups_are_left_whole(spark):
     assert RowOrder(["g"], ["id"]).fit(spark.range(300_000).selectExpr("id", "id % 1000 AS g")).blocks is None
+
+
+@pytest.mark.parametrize("fitted", [True, False])
+def test_a_running_sum_is_null_only_where_it_does_not_fit(spark, tiny_blocks, fitted):
+    rows = spark.range(200).selectExpr("id", f"IF(id IN (10, 50), 1, IF(id = 120, -1, 0)) * {2**62} AS x")
+    summed = RowOrder([], ["id"], fitted).measure(rows, {"total": measures.running_sum("x")})
+    totals = {row["id"]: row["total"] for row in rows_of(summed)}
+    assert totals == {n: 0 if n < 10 else None if 50 <= n < 120 else 2**62 for n in range(200)}

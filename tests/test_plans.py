@@ -43,12 +43,20 @@ def test_the_input_prefix_reaches_the_scan(spark, sample_dir):
 
 
 @pytest.mark.parametrize("job", [sheets.offset_table, sheets.rename_by_position, sheets.profile_schema])
-def test_cutting_scans_and_shuffles_the_sheets_once(spark, sample_dir, no_broadcasts, job):
+def test_cutting_shuffles_the_cells_once_and_by_stripe(spark, sample_dir, no_broadcasts, job):
     plan = plan_of(job(spark, sample_dir))
     assert sum("cells:array" in scan for scan in steps(plan, "Scan parquet")) == 1
     (shuffle,) = (step for step in steps(plan, "Exchange") if "cells#" in step)
-    assert re.search(r"hashpartitioning\(file_id#\w+, \d+\)", shuffle)
-    assert "Python" not in plan and "Arrow" not in plan
+    assert re.search(r"hashpartitioning\(file_id#\w+, sheet#\w+, _stripe#\w+, \d+\)", shuffle)
+    assert not steps(plan, "Window") and "Python" not in plan and "Arrow" not in plan
+
+
+def test_locating_scans_the_sheets_once_and_needs_no_window(spark, sample_dir, no_broadcasts):
+    heads = sheets.table_body_cut(spark, sample_dir)
+    heads.collect()
+    final_plan = heads._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan")[0]
+    assert len(re.findall(r"FileScan parquet \[[^]]*cells#", final_plan)) == 1
+    assert "Window" not in final_plan
 
 
 @pytest.mark.parametrize("job", [sheets.title_anchor, sheets.text_search_anchor, sheets.key_cell_lookup])

@@ -18,6 +18,7 @@ STATED = {
     if callable(job) and hasattr(import_module(f"sheetmill.queries.{module}_sql"), name.upper())
 }
 ORDERED = [
+    "auto_date_sort",
     "cumulative_average",
     "cumulative_count",
     "cumulative_count_if",
@@ -27,12 +28,14 @@ ORDERED = [
     "date_column_detect",
     "derive_columns",
     "ledger_close",
+    "ledger_health",
     "merge_outer",
     "order_for_calculation",
     "percent_change",
     "percent_of_total",
     "rolling_sum",
     "upsert_change_audit",
+    "value_history",
 ]
 
 

@@ -1,6 +1,6 @@
 """The jobs that start from workbooks must agree with a file-by-file, row-by-row model."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import product
 from os.path import splitext
 
@@ -12,7 +12,7 @@ from sheetmill.queries.tracking_sql import DATED_NOTICES
 from tests.support import model
 from tests.support.compare import assert_same_rows, run_sql, tuples_of
 from tests.support.running import side_by_side
-from tests.support.workbooks import cell
+from tests.support.workbooks import cell, text_of
 
 
 @pytest.fixture
@@ -25,6 +25,7 @@ def written(monkeypatch):
         (warehouse,) = warehouses
         for target in model.KEYS:
             assert_same_rows(warehouse.targets[target].read(), model.target_rows(loaded_files, target, data_dir))
+        return warehouse
 
     return check
 
@@ -57,6 +58,12 @@ def test_load(single_loads, name):
     single_loads[name].result()
 
 
+@pytest.mark.parametrize("target", ["agreed_speed", "distance_energy"])
+def test_a_load_is_the_same_when_long_tables_are_split(spark, messy_dir, tiny_blocks, target):
+    loaded = getattr(reports, f"load_{target}")(spark, messy_dir)
+    assert_same_rows(loaded, model.target_rows(model.input_files(messy_dir), target))
+
+
 def test_ingest_reports(spark, data_dir, written):
     expected = [
         {"file_id": file.id, "carrier_id": file.carrier, "report": file.report}
@@ -78,7 +85,7 @@ def test_export_rush_hour_speed(spark, data_dir):
     assert_same_rows(reports.export_rush_hour_speed(spark, data_dir), expected)
 
 
-def test_merge_partner_reports(spark, data_dir):
+def merged_tasks(data_dir):
     newest = {}
     for file, day in product(model.input_files(data_dir), ("today", "tomorrow")):
         if file.report == f"Task status {day}" and file.tables:
@@ -94,7 +101,65 @@ def test_merge_partner_reports(spark, data_dir):
             shared = {"carrier_id": carrier, "zone_name": zone, "last_updated": model.RUN_TIME}
             expected += [shared | today | tomorrow for today, tomorrow in product(*matches)]
     assert expected
-    assert_same_rows(reports.merge_partner_reports(spark, data_dir), expected)
+    return expected
+
+
+def test_merge_partner_reports(spark, data_dir):
+    assert_same_rows(reports.merge_partner_reports(spark, data_dir), merged_tasks(data_dir))
+
+
+def test_tracked_batch_run(spark, messy_dir, written, outputs):
+    uploads, merged = model.input_files(messy_dir), Counter(row["carrier_id"] for row in merged_tasks(messy_dir))
+    partners = {(file.carrier, file.report): file for file in uploads if "Task" in str(file.report) and file.tables}
+    expected = []
+    for file in uploads:
+        key, status = file.record["object_key"], file.outcome()["status"]
+        stem, extension = splitext(key.rpartition("/")[2])
+        path = f"archive/20240615/{status}/{stem}_20240615_060000{extension}"
+        rows = merged[file.carrier] if file in partners.values() else None
+        expected.append((file.id, key, stem + extension, file.record["size_bytes"], status, file.reason, path, rows))
+    attempts = reports.tracked_batch_run(spark, messy_dir)
+    assert tuples_of(attempts.drop("attempt_id", "carrier_id", "error_message")) == sorted(expected)
+    assert attempts.where("(error_message IS NULL) != (status = 'success')").count() == 0
+
+    warehouse = written(uploads, messy_dir)
+    earlier = warehouse.ledger.read().join(attempts, "attempt_id", "anti").drop("event_id", "file_id")
+    assert_same_rows(earlier, model.records(messy_dir, "file_ledger"))
+    assert_same_rows(outputs("tracked_batch_run", "runs/*/merged_*").drop("pairing"), merged_tasks(messy_dir))
+    alone = sorted({(carrier,) for carrier, _ in partners if not merged[carrier]})
+    assert tuples_of(warehouse.issues.read().where("kind = 'missing_partner'"), "carrier_id") == alone
+
+
+def test_ingest_issues_name_every_unreadable_file_and_keyless_row(spark, data_dir):
+    uploads = model.input_files(data_dir)
+    expected = [(file.id, "unreadable_file", None, None) for file in uploads if file.reason == "unreadable"]
+    expected += [(file.id, "export_error", "fine_totals", None) for file in uploads if file.reason == "export_error"]
+    for target, key in model.KEYS.items():
+        for file, row in model.offers(uploads, target):
+            expected += [(file.id, "null_key", target, name) for name in key.split() if row[name] is None][:1]
+    found = reports.ingest_issues(spark, data_dir).where("kind IN ('unreadable_file', 'export_error', 'null_key')")
+    assert Counter(tuples_of(found, "file_id", "kind", "target", "item")) == Counter(expected)
+
+
+def test_load_by_sheet_headers(spark, sample_dir):
+    tables = [(file, model.rush_hour_columns(file)) for file in model.input_files(sample_dir)]
+    values, days = defaultdict(list), defaultdict(dict)
+    for file, columns in tables:
+        for name, column in columns.items():
+            values[name] += [value for value in column if value is not None]
+            for day, value in zip(columns["date"], column):
+                days[file.carrier, day][name] = value
+    expected = []
+    for ((carrier, day), row), name in product(days.items(), set(values) - {"date"}):
+        sql_type, value = model.sql_type(values[name]), row.get(name)
+        if sql_type in ("INTEGER", "DECIMAL(10,2)"):
+            shown = value, None
+        else:
+            shown = None, str(model.as_date(value)) if value and sql_type == "DATE" else text_of(value)
+        expected += [(carrier, day, name, sql_type, *shown)] * (day is not None)
+    result = reports.load_by_sheet_headers(spark, sample_dir)
+    assert expected
+    assert_same_rows(result, [dict(zip(result.columns, row)) for row in expected])
 
 
 def test_hours_reconciliation(spark, data_dir):

@@ -1,4 +1,4 @@
-"""SimHash in plain SQL, written so that Spark compiles all of it.
+"""SimHash in plain SQL, written so that Spark compiles the counting.
 
 Spark interprets lambdas over arrays, at many times the cost of generated code, and a row for each feature is too many
 rows. So features are taken 15 to a row. Their bits are added in 4-bit counters, sixteen to a ``bigint``, which are then
@@ -17,28 +17,29 @@ _CHUNK = 15
 _EVERY_4TH_BIT, _EVERY_32ND_BIT, _LOW_NIBBLES = 0x1111111111111111, 0x0000000100000001, 0x0000000F0000000F
 
 
-def simhash(rows: DataFrame, keys: Sequence[str], count: str, feature: Callable[[str], str]) -> DataFrame:
-    """The keys, which must identify a row, and its ``fingerprint``: the bits set in over half of its features' hashes.
+def simhash(rows: DataFrame, keys: Sequence[str], count: str, hash_at: Callable[[str], str]) -> DataFrame:
+    """The distinct keys, their number of ``copies``, and the ``fingerprint``: the bits set in over half of the hashes.
 
-    ``count`` is SQL for the number of features, and ``feature`` gives SQL for the one at an index. The hash is XXH64
-    with seed 42. A row without features has the fingerprint 0.
+    ``count`` is SQL for a row's number of features, and ``hash_at`` gives SQL for the 64-bit hash of the one at an
+    index. Without features the fingerprint is 0, and repeating a row does not change it.
     """
     chunks = rows.selectExpr("*", f"{count} AS _count").selectExpr(
         "*", f"explode(sequence(0, greatest(_count - 1, 0), {_CHUNK})) AS _first"
     )
     indexes = (f"_first + {place}" for place in range(_CHUNK))
-    hashes = [f"IF({index} < _count, xxhash64({feature(index)}), 0) AS _hash{n}" for n, index in enumerate(indexes)]
-    packed = [f"{_count_in_nibbles(bit)} AS _narrow{bit}" for bit in range(4)]
+    hashes = (f"IF({index} < _count, {hash_at(index)}, 0) AS _hash{n}" for n, index in enumerate(indexes))
+    hashed = chunks.selectExpr(*keys, "_first", f"least(_count - _first, {_CHUNK}) AS _size", *hashes)
+    narrow = hashed.selectExpr(*keys, "_first", "_size", *map(_narrow_counters, range(4)))
+    totals = {f"_wide{bit}": f"sum(shiftright(_narrow{bit % 4}, {bit & ~3}) & {_LOW_NIBBLES}L)" for bit in range(32)}
     # With this added to both of its counters, a count passes half of the features just when its bit 30 turns on.
-    head_start = f"({2**30 - 1} - shiftright(_count, 1)) * {_EVERY_32ND_BIT}L AS _head_start"
-    counted = chunks.selectExpr(*keys, head_start, *hashes).selectExpr(*keys, "_head_start", *packed)
-    wide = {f"_wide{bit}": f"sum(shiftright(_narrow{bit % 4}, {bit & ~3}) & {_LOW_NIBBLES}L)" for bit in range(32)}
+    totals["_head_start"] = f"({2**30 - 1} - shiftright(sum(_size), 1)) * {_EVERY_32ND_BIT}L"
+    totals["copies"] = "count_if(_first = 0)"
     bits = (f"shiftleft(shiftright(_wide{bit} + _head_start, 30) & {_EVERY_32ND_BIT}L, {bit})" for bit in range(32))
-    return aggregate(counted, [*keys, "_head_start"], wide).selectExpr(*keys, f"{' | '.join(bits)} AS fingerprint")
+    return aggregate(narrow, keys, totals).selectExpr(*keys, "copies", f"{' | '.join(bits)} AS fingerprint")
 
 
-def _count_in_nibbles(bit: int) -> str:
+def _narrow_counters(bit: int) -> str:
     """The top counter reaches into the sign bit. Keeping that inverted while adding avoids an overflow."""
     first, *others = (f"(shiftright(_hash{n}, {bit}) & {_EVERY_4TH_BIT}L)" for n in range(_CHUNK))
     sign = f"{-(2**63)}L"
-    return f"(({first} ^ {sign}) + {' + '.join(others)}) ^ {sign}"
+    return f"(({first} ^ {sign}) + {' + '.join(others)}) ^ {sign} AS _narrow{bit}"

@@ -25,10 +25,10 @@ from sheetmill.runtime import local_frame
 MAX_FEATURES = 50_000
 
 _VERDICT = "struct<score double, offending array<struct<start bigint, end bigint, score double>>>"
-_STEM_LETTERS = 5
+_STEM_LETTERS = (4, 5, 6)
 _PRIOR_LOGIT = -6.0
 # How much likelier a feature's labels must be under its own toxic rate than under the overall one, in nats.
-_MIN_EVIDENCE = 5.0
+_MIN_EVIDENCE = 1.5
 _SPARSITY = 0.1
 _STEPS, _STEP_SIZE = 400, 0.1
 
@@ -37,7 +37,7 @@ class Sentences(NamedTuple):
     """The sentences of some texts, and which terms occur in them.
 
     ``bounds`` parts the texts' joined bytes into sentences, and ``of_text`` the sentences into texts. Sentence
-    ``sentence[i]`` holds term ``term[i]``, whose two features are in that row of ``features``.
+    ``sentence[i]`` holds term ``term[i]``, whose features are in that row of ``features``.
     """
 
     bounds: np.ndarray
@@ -57,7 +57,7 @@ class ToxicityModel:
     def hazards(self, sentences: Sentences) -> np.ndarray:
         """``-ln(1 - score)`` of each sentence. These add up to the same measure of their document."""
         known = pc.index_in(sentences.features.ravel(), pa.array(self.features)).fill_null(-1).to_numpy()
-        term_weights = np.append(self.weights, 0)[known].reshape(-1, 2).sum(axis=1)
+        term_weights = np.append(self.weights, 0)[known].reshape(sentences.features.shape).sum(axis=1)
         return _hazard(np.bincount(sentences.sentence, term_weights[sentences.term], len(sentences.bounds) - 1))
 
 
@@ -113,8 +113,7 @@ def split_sentences(texts: pa.Array) -> Sentences:
     words = words_of(data, text_bounds)
     held = np.sort(run_numbers(np.searchsorted(words.starts, bounds)) << 32 | words.indices)
     held = held[run_starts(held)]
-    stems = pc.utf8_slice_codeunits(words.terms, 0, _STEM_LETTERS).dictionary_encode()
-    features = np.column_stack([hash_terms(words.terms), hash_terms(stems.dictionary, 1)[stems.indices.to_numpy()]])
+    features = np.column_stack([hash_terms(words.terms), *(_hash_stems(words.terms, size) for size in _STEM_LETTERS)])
     return Sentences(bounds, np.searchsorted(bounds, text_bounds), held >> 32, held & 0xFFFFFFFF, features)
 
 
@@ -142,7 +141,7 @@ def train(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
     parts = [split_sentences(texts[part]) for part in slices_of(texts)]
     text_of = run_numbers(bounds_of(np.concatenate([np.diff(part.of_text) for part in parts])))
     firsts = bounds_of([len(part.bounds) - 1 for part in parts])
-    features, strength = _telling_features(parts, [text_of[first:] for first in firsts], toxic)
+    features = _telling_features(parts, [text_of[first:] for first in firsts], toxic)
     held = []
     for part, first in zip(parts, firsts):
         for hashes in part.features.T:
@@ -150,14 +149,17 @@ def train(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
             held.append(((first + part.sentence) << 32 | feature)[feature >= 0])
     held = np.unique(np.concatenate(held))
     active, sentence = np.unique(held >> 32, return_inverse=True)
-    weights = _maximise_likelihood(sentence, held & 0xFFFFFFFF, text_of[active], toxic, strength)
+    weights = _maximise_likelihood(sentence, held & 0xFFFFFFFF, text_of[active], toxic, len(features))
     return ToxicityModel(features[weights > 0], weights[weights > 0])
 
 
-def _telling_features(
-    parts: list[Sentences], text_of: list[np.ndarray], toxic: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The features that occur in toxic texts clearly more often than chance has it, and the evidence for each."""
+def _hash_stems(terms: pa.Array, letters: int) -> np.ndarray:
+    stems = pc.utf8_slice_codeunits(terms, 0, letters).dictionary_encode()
+    return hash_terms(stems.dictionary, seed=letters)[stems.indices.to_numpy()]
+
+
+def _telling_features(parts: list[Sentences], text_of: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
+    """The features that occur in toxic texts more often than chance has it."""
     tallies = []
     for part, texts in zip(parts, text_of):
         for hashes in part.features.T:
@@ -173,18 +175,17 @@ def _telling_features(
     own, overall = np.clip(hits / seen, toxic.mean(), 1 - 1e-9), toxic.mean()
     evidence = hits * np.log(own / overall) + (seen - hits) * np.log((1 - own) / (1 - overall))
     best = np.sort(np.argsort(-evidence, kind="stable")[:MAX_FEATURES])
-    best = best[evidence[best] >= _MIN_EVIDENCE]
-    return features[best], evidence[best]
+    return features[best[evidence[best] >= _MIN_EVIDENCE]]
 
 
 def _maximise_likelihood(
-    sentence: np.ndarray, feature: np.ndarray, text_of: np.ndarray, toxic: np.ndarray, strength: np.ndarray
+    sentence: np.ndarray, feature: np.ndarray, text_of: np.ndarray, toxic: np.ndarray, feature_count: int
 ) -> np.ndarray:
     """Projected Adam steps on the noisy-or likelihood, with a penalty that leaves few weights above zero.
 
     A leak, fitted along the way, takes the blame for toxic labels that no sentence explains.
     """
-    weights, velocity, spread = np.zeros((3, len(strength)))
+    weights, velocity, spread = np.zeros((3, feature_count))
     leak = toxic.mean()
     for step in range(1, _STEPS + 1):
         evidence = np.bincount(sentence, weights[feature], len(text_of))

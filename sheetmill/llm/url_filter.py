@@ -10,13 +10,12 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sheetmill.functions.sql import evaluated_once, literal
 from sheetmill.llm.components import connected_components
 from sheetmill.llm.expressions import ascii_lower
 from sheetmill.operators.hot_keys import salted_join, with_group_totals
-from sheetmill.runtime import aggregate, broadcast_if_few, checkpointed, with_columns
+from sheetmill.runtime import aggregate, broadcast_if_few, with_columns
 
 _QUOTE = "[\"']?"
 _NOT_MARKUP = r"(?is)<!--.*?(?:-->|\z)|<script\b.*?(?:</script>|\z)"

@@ -37,7 +37,7 @@ def with_version_at(lookups: DataFrame, objects: DataFrame, time: str, lookup_id
     )
     asking = lookups.selectExpr("*", f"{time} AS _time", "TRUE AS _asks", f"{lookup_id} AS _id")
     timeline = RowOrder(OBJECT, ["_time", "_asks", "_id"])
-    carried = timeline.measure(stack([asking, versions]), {"_upload": measures.latest_value("_upload")})
+    carried = timeline.measure(checkpointed(stack([asking, versions])), {"_upload": measures.latest_value("_upload")})
     return carried.where("_asks").selectExpr(*lookups.columns, "_upload.*")
 
 

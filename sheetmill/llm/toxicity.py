@@ -27,10 +27,10 @@ MAX_FEATURES = 50_000
 _VERDICT = "struct<score double, offending array<struct<start bigint, end bigint, score double>>>"
 _STEM_LETTERS = (4, 5, 6)
 _PRIOR_LOGIT = -6.0
-# How much likelier a feature's labels must be under its own toxic rate than under the overall one, in nats.
-_MIN_EVIDENCE = 1.5
+_MIN_ODDS_RATIO = 3
 _SPARSITY = 0.1
-_STEPS, _STEP_SIZE = 400, 0.1
+_STEPS, _STEP_SIZE = 100, 0.1
+_TRAINING_SLICE_BYTES = 2 << 20
 
 
 class Sentences(NamedTuple):
@@ -111,10 +111,10 @@ def split_sentences(texts: pa.Array) -> Sentences:
     cuts[text_bounds] = True
     bounds = np.flatnonzero(cuts)
     words = words_of(data, text_bounds)
-    held = np.sort(run_numbers(np.searchsorted(words.starts, bounds)) << 32 | words.indices)
-    held = held[run_starts(held)]
+    held = _distinct(run_numbers(np.searchsorted(words.starts, bounds)) << 32 | words.indices)
     features = np.column_stack([hash_terms(words.terms), *(_hash_stems(words.terms, size) for size in _STEM_LETTERS)])
-    return Sentences(bounds, np.searchsorted(bounds, text_bounds), held >> 32, held & 0xFFFFFFFF, features)
+    sentence, term = (held >> 32).astype(np.int32), held.astype(np.int32)
+    return Sentences(bounds, np.searchsorted(bounds, text_bounds), sentence, term, features)
 
 
 def judge_texts(texts: pa.Array, model: ToxicityModel, threshold: float) -> pa.StructArray:
@@ -138,7 +138,7 @@ def train(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
     """Fit sentence weights to the labels of whole texts."""
     if toxic.all() or not toxic.any():
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0))
-    parts = [split_sentences(texts[part]) for part in slices_of(texts)]
+    parts = [split_sentences(texts[part]) for part in slices_of(texts, _TRAINING_SLICE_BYTES)]
     text_of = run_numbers(bounds_of(np.concatenate([np.diff(part.of_text) for part in parts])))
     firsts = bounds_of([len(part.bounds) - 1 for part in parts])
     features = _telling_features(parts, [text_of[first:] for first in firsts], toxic)
@@ -147,35 +147,45 @@ def train(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
         for hashes in part.features.T:
             feature = pc.index_in(hashes, pa.array(features)).fill_null(-1).to_numpy()[part.term]
             held.append(((first + part.sentence) << 32 | feature)[feature >= 0])
-    held = np.unique(np.concatenate(held))
+    held = _distinct(np.concatenate(held))
     active, sentence = np.unique(held >> 32, return_inverse=True)
     weights = _maximise_likelihood(sentence, held & 0xFFFFFFFF, text_of[active], toxic, len(features))
     return ToxicityModel(features[weights > 0], weights[weights > 0])
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in order. Sorts in place, and so needs far less memory than ``np.unique``."""
+    values.sort()
+    return values[run_starts(values)]
+
+
 def _hash_stems(terms: pa.Array, letters: int) -> np.ndarray:
     stems = pc.utf8_slice_codeunits(terms, 0, letters).dictionary_encode()
     return hash_terms(stems.dictionary, seed=letters)[stems.indices.to_numpy()]
 
 
 def _telling_features(parts: list[Sentences], text_of: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
-    """The features that occur in toxic texts more often than chance has it."""
-    tallies = []
+    """The features that occur in toxic texts much more often than chance has it.
+
+    A feature's evidence is the log-likelihood that its own toxic rate gains over the overall one. As by the Bayesian
+    information criterion, a larger sample must show more of it.
+    """
+    features, seen, hits = np.zeros(0, np.uint64), np.zeros(0), np.zeros(0)
     for part, texts in zip(parts, text_of):
+        tallies = [(features, seen, hits)]
         for hashes in part.features.T:
             distinct, numbers = np.unique(hashes, return_inverse=True)
-            held = np.sort(texts[part.sentence] << 32 | numbers[part.term])
-            held = held[run_starts(held)]
-            seen = np.bincount(held & 0xFFFFFFFF, minlength=len(distinct))
-            hits = np.bincount(held[toxic[held >> 32]] & 0xFFFFFFFF, minlength=len(distinct))
-            tallies.append((distinct, seen, hits))
-    hashes, seen, hits = map(np.concatenate, zip(*tallies))
-    features, numbers = np.unique(hashes, return_inverse=True)
-    seen, hits = np.bincount(numbers, seen), np.bincount(numbers, hits)
+            held = _distinct(texts[part.sentence] << 32 | numbers[part.term])
+            number, is_toxic = held & 0xFFFFFFFF, toxic[held >> 32]
+            tallies.append((distinct, *(np.bincount(number, each, len(distinct)) for each in (None, is_toxic))))
+        features, seen, hits = map(np.concatenate, zip(*tallies))
+        features, numbers = np.unique(features, return_inverse=True)
+        seen, hits = np.bincount(numbers, seen), np.bincount(numbers, hits)
     own, overall = np.clip(hits / seen, toxic.mean(), 1 - 1e-9), toxic.mean()
     evidence = hits * np.log(own / overall) + (seen - hits) * np.log((1 - own) / (1 - overall))
+    evidence[own / (1 - own) < _MIN_ODDS_RATIO * overall / (1 - overall)] = 0
     best = np.sort(np.argsort(-evidence, kind="stable")[:MAX_FEATURES])
-    return features[best[evidence[best] >= _MIN_EVIDENCE]]
+    return features[best[evidence[best] >= np.log(len(toxic)) / 2]]
 
 
 def _maximise_likelihood(
@@ -183,7 +193,8 @@ def _maximise_likelihood(
 ) -> np.ndarray:
     """Projected Adam steps on the noisy-or likelihood, with a penalty that leaves few weights above zero.
 
-    A leak, fitted along the way, takes the blame for toxic labels that no sentence explains.
+    A leak, fitted along the way, takes the blame for toxic labels that no sentence explains. Training stops early:
+    in the long run the penalty would also drop insults that happen to come only beside others.
     """
     weights, velocity, spread = np.zeros((3, feature_count))
     leak = toxic.mean()
@@ -194,8 +205,8 @@ def _maximise_likelihood(
         sentence_slopes = text_slopes[text_of] / (1 + np.exp(-_PRIOR_LOGIT - evidence))
         slopes = np.bincount(feature, sentence_slopes[sentence], len(weights)) - _SPARSITY
         velocity = 0.9 * velocity + 0.1 * slopes
-        spread = 0.99 * spread + 0.01 * slopes**2
-        move = velocity / (1 - 0.9**step) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-9)
+        spread = 0.999 * spread + 0.001 * slopes**2
+        move = velocity / (1 - 0.9**step) / (np.sqrt(spread / (1 - 0.999**step)) + 1e-9)
         weights = np.maximum(0, weights + _STEP_SIZE * move)
         leak = max(1e-4, leak * text_slopes[toxic].sum() / np.count_nonzero(~toxic))
     return weights

@@ -76,3 +76,10 @@ def test_held_out_accuracy_on_the_larger_sample(spark, sample_dir):
     caught = outcomes.count((1, 1))
     assert caught / (caught + outcomes.count((1, 0))) >= 0.9
     assert caught / (caught + outcomes.count((0, 1))) >= 0.9
+
+
+def test_each_common_insult_of_the_larger_sample_offends_on_its_own(spark, sample_dir):
+    # One-word texts, made up for the test from words that the sample labels mark as toxic.
+    texts = "moron idiot clown pathetic scum loser trash stupid worthless disgusting".split()
+    learnt = queries.toxicity_model(spark, sample_dir.replace("sf0.01", "sf0.1"))
+    assert tuples_of(score_toxicity(frame(spark, enumerate(texts)), learnt), "predicted") == [(1,)] * len(texts)

@@ -17,7 +17,8 @@ TEXT = "make_valid_utf8(coalesce(text, ''))"
 
 def ascii_lower(text: str) -> str:
     """The text with A-Z, and no other letters, in lower case."""
-    return f"translate({text}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+    letter_by_letter = f"translate({text}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+    return f"IF(length({text}) = octet_length({text}), lower({text}), {letter_by_letter})"
 
 
 def spaced_words(text: str) -> str:
@@ -33,27 +34,3 @@ def hash_stripe(spark: SparkSession, hashed: str) -> str:
 def signed(bits: int) -> int:
     """The ``bigint`` that has these 64 bits."""
     return bits - (1 << 64) if bits >> 63 else bits
-
-
-def simhash(hashes: str) -> str:
-    """The bits that are set in over half of the 64-bit hashes in an array column; 0 for an empty array."""
-    narrow = " ".join(f"WHEN size({hashes}) < {1 << width} THEN {_majority(hashes, width)}" for width in (8, 16))
-    return f"CASE {narrow} ELSE {_majority(hashes, 32)} END"
-
-
-def _majority(hashes: str, width: int) -> str:
-    """Count bits in counters of ``width`` bits, packed into one ``bigint``, so that a pass serves several bits.
-
-    A counter starts so high that its top bit turns on once it passes half of the hashes. The top counter's is the
-    sign bit; keeping that one inverted while counting avoids an overflow.
-    """
-    ones = sum(1 << low for low in range(0, 64, width))
-    tops, sign = f"{signed(ones << (width - 1))}L", f"{signed(1 << 63)}L"
-    start = f"(({(1 << (width - 1)) - 1}L - size({hashes}) DIV 2) * {ones}L) ^ {sign}"
-    passes = (
-        f"aggregate({hashes}, {start}, (counters, h) -> counters + (shiftright(h, {bit}) & {ones}L))"
-        for bit in range(width)
-    )
-    return " | ".join(
-        f"shiftrightunsigned(({counters} ^ {sign}) & {tops}, {width - 1 - bit})" for bit, counters in enumerate(passes)
-    )

@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from sheetmill.llm.arrays import unite
 from sheetmill.llm.components import with_component_ids
-from sheetmill.llm.expressions import ascii_lower, signed, simhash, spaced_words
+from sheetmill.llm.expressions import ascii_lower, signed, spaced_words
 from sheetmill.llm.gray_tree import GRAY_SHIFTS, GrayTree
+from sheetmill.llm.simhash import simhash
 from sheetmill.operators.hot_keys import salted_join
 from sheetmill.runtime import Scratch, aggregate, checkpointed, task_count
 
@@ -34,11 +35,15 @@ def simhash_documents(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     Words lie between ASCII white space and have A-Z in lower case. A text of fewer words than a shingle is one
     shingle, and a null text or one without words has the fingerprint 0.
     """
-    words = docs.selectExpr("doc_id", f"{spaced_words(ascii_lower('text'))} AS words")
-    shingle = ", ".join(f"get(words, first + {place})" for place in range(shingle_words))
-    firsts = f"sequence(0, greatest(size(words) - {shingle_words}, 0))"
-    hashes = f"IF(size(words) = 0, array(), transform({firsts}, first -> xxhash64(concat_ws(' ', {shingle}))))"
-    return words.selectExpr("doc_id", f"{hashes} AS hashes").selectExpr("doc_id", f"{simhash('hashes')} AS fingerprint")
+
+    def hash_at(first: str) -> str:
+        shingle = ", ".join(f"get(words, {first} + {place})" for place in range(shingle_words))
+        return f"xxhash64(concat_ws(' ', {shingle}))"
+
+    words = docs.selectExpr("doc_id", "hash(text) AS version", f"{spaced_words(ascii_lower('text'))} AS words")
+    count = f"greatest(size(words) - {shingle_words - 1}, least(size(words), 1))"
+    printed = simhash(words, ["doc_id", "version"], count, hash_at)
+    return printed.selectExpr("doc_id", "explode(array_repeat(fingerprint, int(copies))) AS fingerprint")
 
 
 def group_by_simhash(

@@ -54,7 +54,10 @@ class Database:
         self._url = url
         self._properties = dict(properties or {})
         self._connections = connections
-        self._long_text = "CLOB" if url.startswith("jdbc:derby:") else "TEXT"
+        is_derby = url.startswith("jdbc:derby:")
+        self._long_text = "CLOB" if is_derby else "TEXT"
+        # Derby can fail on a lock when several connections draw from one identity column.
+        self._writers = 1 if is_derby else connections
 
     def upsert(
         self,
@@ -110,7 +113,7 @@ class Database:
         marked = rows.fillna(_NULL_MARKER, [quoted(name) for name in types if types[name].startswith("VARCHAR")])
         _transact(connection, _create(staging, types, '"_arrival" BIGINT GENERATED ALWAYS AS IDENTITY'))
         try:
-            writer = marked.write.options(batchsize=BATCH_ROWS, numPartitions=self._connections)
+            writer = marked.write.options(batchsize=BATCH_ROWS, numPartitions=self._writers)
             writer.jdbc(self._url, _name(staging), "append", self._properties)
             # A task that committed just before its executor was lost runs again and leaves its rows twice.
             if int(_query_row(connection, f"SELECT COUNT(*) FROM {_name(staging)}")[0]) != row_count:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from sheetmill.functions.sql import evaluated_once, literal
 from sheetmill.llm.expressions import hash_stripe, spaced_words
 from sheetmill.operators.hot_keys import join_with_nulls, with_sums_before
-from sheetmill.runtime import aggregate, broadcast_if_few, checkpointed, with_columns
+from sheetmill.runtime import aggregate, broadcast_if_few, checkpointed, task_count, with_columns
 
 _DOCUMENT = "struct(doc_id, xxhash64(source, text) AS version)"
 _PERMUTATION_STEPS = 48
@@ -99,7 +99,9 @@ def plan_mix(
     """
     targets = _with_quotas(_targets(sizes, weights, share, max_epochs), block_words)
     sources = broadcast_if_few(checkpointed(targets))
-    draws = join_with_nulls(_draws(sources, shard_blocks, seed), sources, ["source"])
+    # A few rows of counts unfold into many draws, so the number of tasks must not follow their size.
+    draws = _draws(sources, shard_blocks, seed).repartition(task_count(sizes.sparkSession), "shard")
+    draws = join_with_nulls(draws, sources, ["source"])
     draws = with_columns(draws, {"epoch": "draw DIV blocks", "index": "draw % blocks"})
     full_blocks = f"source_size DIV {block_words}"
     shuffled = permuted("index", full_blocks, f"xxhash64({seed}, source, epoch)")

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sheetmill.llm.arrays import bounds_of, bytes_of, hash_terms, run_numbers, run_starts, slices_of, words_of
+from sheetmill.llm.arrays import bytes_of, hash_terms, run_numbers, run_starts, slices_of, words_of
 from sheetmill.llm.expressions import TEXT
 from sheetmill.runtime import local_frame
 
@@ -30,7 +30,7 @@ _PRIOR_LOGIT = -6.0
 _MIN_ODDS_RATIO = 3
 _SPARSITY = 0.1
 _STEPS, _STEP_SIZE = 100, 0.1
-_TRAINING_SLICE_BYTES = 2 << 20
+_TRAINING_SLICE_BYTES = 1 << 20
 
 
 class Sentences(NamedTuple):
@@ -113,8 +113,7 @@ def split_sentences(texts: pa.Array) -> Sentences:
     words = words_of(data, text_bounds)
     held = _distinct(run_numbers(np.searchsorted(words.starts, bounds)) << 32 | words.indices)
     features = np.column_stack([hash_terms(words.terms), *(_hash_stems(words.terms, size) for size in _STEM_LETTERS)])
-    sentence, term = (held >> 32).astype(np.int32), held.astype(np.int32)
-    return Sentences(bounds, np.searchsorted(bounds, text_bounds), sentence, term, features)
+    return Sentences(bounds, np.searchsorted(bounds, text_bounds), held >> 32, held & 0xFFFFFFFF, features)
 
 
 def judge_texts(texts: pa.Array, model: ToxicityModel, threshold: float) -> pa.StructArray:
@@ -138,21 +137,27 @@ def train(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
     """Fit sentence weights to the labels of whole texts."""
     if toxic.all() or not toxic.any():
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0))
-    parts = [split_sentences(texts[part]) for part in slices_of(texts, _TRAINING_SLICE_BYTES)]
-    text_of = run_numbers(bounds_of(np.concatenate([np.diff(part.of_text) for part in parts])))
-    firsts = bounds_of([len(part.bounds) - 1 for part in parts])
-    features = _telling_features(parts, [text_of[first:] for first in firsts], toxic)
-    held = []
-    for part, first in zip(parts, firsts):
+    features = _telling_features(texts, toxic)
+    held, text_of, sentences_before = [], [], 0
+    for part, its_texts in _in_parts(texts):
         for hashes in part.features.T:
             feature = pc.index_in(hashes, pa.array(features)).fill_null(-1).to_numpy()[part.term]
-            held.append(((first + part.sentence) << 32 | feature)[feature >= 0])
+            held.append(((sentences_before + part.sentence) << 32 | feature)[feature >= 0])
+        text_of.append(its_texts)
+        sentences_before += len(its_texts)
     held = _distinct(np.concatenate(held))
     active, sentence = np.unique(held >> 32, return_inverse=True)
-    weights = _maximise_likelihood(sentence, held & 0xFFFFFFFF, text_of[active], toxic, len(features))
+    weights = _maximise_likelihood(sentence, held & 0xFFFFFFFF, np.concatenate(text_of)[active], toxic, len(features))
     return ToxicityModel(features[weights > 0], weights[weights > 0])
 
 
+def _in_parts(texts: pa.Array) -> Iterator[tuple[Sentences, np.ndarray]]:
+    """The sentences of a few texts at a time, and the number of each sentence's text."""
+    for part in slices_of(texts, _TRAINING_SLICE_BYTES):
+        sentences = split_sentences(texts[part])
+        yield sentences, part.start + run_numbers(sentences.of_text)
+
+
 def _distinct(values: np.ndarray) -> np.ndarray:
     """The distinct values in order. Sorts in place, and so needs far less memory than ``np.unique``."""
     values.sort()
@@ -164,18 +169,18 @@ def _hash_stems(terms: pa.Array, letters: int) -> np.ndarray:
     return hash_terms(stems.dictionary, seed=letters)[stems.indices.to_numpy()]
 
 
-def _telling_features(parts: list[Sentences], text_of: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
+def _telling_features(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
     """The features that occur in toxic texts much more often than chance has it.
 
     A feature's evidence is the log-likelihood that its own toxic rate gains over the overall one. As by the Bayesian
     information criterion, a larger sample must show more of it.
     """
     features, seen, hits = np.zeros(0, np.uint64), np.zeros(0), np.zeros(0)
-    for part, texts in zip(parts, text_of):
+    for part, text_of in _in_parts(texts):
         tallies = [(features, seen, hits)]
         for hashes in part.features.T:
             distinct, numbers = np.unique(hashes, return_inverse=True)
-            held = _distinct(texts[part.sentence] << 32 | numbers[part.term])
+            held = _distinct(text_of[part.sentence] << 32 | numbers[part.term])
             number, is_toxic = held & 0xFFFFFFFF, toxic[held >> 32]
             tallies.append((distinct, *(np.bincount(number, each, len(distinct)) for each in (None, is_toxic))))
         features, seen, hits = map(np.concatenate, zip(*tallies))

@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sheetmill.functions.dates import SLASHED_PADDED, parse_date
-from sheetmill.functions.sql import quoted, quoted_list
+from sheetmill.functions.sql import quoted
 from sheetmill.functions.text import dash_to_null, matches
 from sheetmill.functions.values import as_cell, cell_date, cell_number, nan_to_null
 from sheetmill.operators import measures
@@ -35,8 +36,8 @@ def fill_missing(cells: DataFrame) -> DataFrame:
     A column ``is_numeric`` if it is all blank or any of its texts looks like a number. Its cells then get
     ``num``, with 0 for whatever is no number. Cells of other columns get ``filled_text``, empty for a blank.
     """
-    vote = {"is_numeric": f"coalesce(bool_or({matches('cell.text', NUMBER_LIKE)}), TRUE)"}
-    return with_group_totals(cells, [*TABLE, "col_pos"], vote, BY_STRIPE).selectExpr(
+    vote = [F.coalesce(F.bool_or(F.expr(matches("cell.text", NUMBER_LIKE))), F.lit(True)).alias("is_numeric")]
+    return with_group_totals(cells, [*TABLE, "col_pos"], vote, F.expr(BY_STRIPE)).selectExpr(
         "*",
         f"IF(is_numeric, coalesce({cell_number('cell')}, 0D), NULL) AS num",
         "IF(is_numeric, NULL, coalesce(cell.text, '')) AS filled_text",
@@ -85,7 +86,7 @@ def convert_date_columns(rows: DataFrame, columns: Sequence[str], order: RowOrde
     for n, text in texts.items():
         output[columns[n]] = f"IF(_is_date{n}, string({parse_date(text)}), {text}) AS {text}"
     converted = " + ".join(f"int({verdict} IS TRUE)" for verdict in elections)
-    judged = salted_join(rows, verdicts, order.group, quoted_list(order.by))
+    judged = salted_join(rows, verdicts, order.group, F.struct(*order.by))
     return judged.selectExpr(*output.values(), f"{converted} AS converted_columns")
 
 

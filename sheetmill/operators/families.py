@@ -5,6 +5,7 @@ from __future__ import annotations
 from itertools import count
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sheetmill.operators.hot_keys import with_group_totals
 from sheetmill.runtime import Scratch, aggregate, checkpointed
@@ -33,12 +34,12 @@ def upload_families(objects: DataFrame) -> DataFrame:
         members = checkpointed(
             placed.selectExpr("* EXCEPT (node, digest, component)", "nvl(component, node) AS component")
         )
-    summary = {
-        "family_id": "min(file_id)",
-        "family_size": "count(*)",
-        "current_file_id": "max((modified_at, file_id)).file_id",
-    }
-    return with_group_totals(members, ["component"], summary, "file_id").selectExpr("file_id", "carrier_id", *summary)
+    summary = [
+        F.min("file_id").alias("family_id"),
+        F.count("*").alias("family_size"),
+        F.max(F.struct("modified_at", "file_id"))["file_id"].alias("current_file_id"),
+    ]
+    return with_group_totals(members, ["component"], summary, "file_id").drop("modified_at", "component")
 
 
 def _content_links(uploads: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sheetmill.functions.sql import literal, quoted, quoted_list
 from sheetmill.operators import measures
@@ -30,7 +31,7 @@ def beside_previous_upload(rows: DataFrame, on: str, values: Sequence[str]) -> D
     pair = ["old.file_id AS file_id_old", "new.file_id AS file_id_new", "new.modified_at AS _at"]
     shared = ["carrier_id", "file_id_old", "file_id_new", "_at", on]
     roles = stack(pairs.selectExpr("carrier_id", f"{side}.*", *pair, f"'{side}' AS _role") for side in ("old", "new"))
-    in_roles = salted_join(rows, roles, _UPLOAD, BY_STRIPE, "inner")
+    in_roles = salted_join(rows, roles, _UPLOAD, F.expr(BY_STRIPE), "inner")
     in_roles = checkpointed(in_roles.select(*map(quoted, [*shared, *values]), "_role"))
     old, new = (in_roles.where(f"_role = '{side}'").drop("_role") for side in ("old", "new"))
     return merge_outer(old, new, shared, ("old", "new")).drop("_at")

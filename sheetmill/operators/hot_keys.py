@@ -7,60 +7,72 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sheetmill.functions.sql import quoted, quoted_list
-from sheetmill.runtime import aggregate, task_count, with_columns
+from sheetmill.runtime import task_count
 
 _BITMAP_WORDS = 1 << 20
 
 
-def join_with_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left join on equally named keys, in which null equals null."""
-    aliases = {key: f"_right_key_{number}" for number, key in enumerate(keys)}
-    same = " AND ".join(f"{quoted(key)} <=> {alias}" for key, alias in aliases.items())
-    return left.join(right.withColumnsRenamed(aliases), F.expr(same), how).drop(*aliases.values())
-
-
-def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left") -> DataFrame:
-    """Join rows to a table, dealing the rows of each key over many tasks by the SQL value ``spread_by``.
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Column | str, how: str = "left"
+) -> DataFrame:
+    """Join rows to a table, dealing the rows of each key over many tasks by the value ``spread_by``.
 
     A table row is copied only to the tasks that hold rows of its key, so rare keys cost nothing extra.
     """
-    salted = _salted(rows, spread_by)
-    copies = join_with_nulls(salted.select(*map(quoted, keys), "_salt").distinct(), table, keys)
-    return join_with_nulls(salted, copies, [*keys, "_salt"], how).drop("_salt")
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(task_count(rows.sparkSession))))
+    aliases = {key: f"_other_{key}" for key in [*keys, "_salt"]}
+    *same_key, same_salt = (F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items())
+    copies = salted.select(*aliases).distinct().withColumnsRenamed(aliases).join(table, same_key).drop(*keys)
+    return salted.join(copies, [*same_key, same_salt], how).drop("_salt", *aliases.values())
 
 
-def with_group_totals(rows: DataFrame, keys: Sequence[str], totals: Mapping[str, str], spread_by: str) -> DataFrame:
-    """Add SQL aggregates of each row's whole group, as ``OVER (PARTITION BY keys)`` would."""
-    salted = _salted(rows, spread_by)
-    groups = aggregate(salted, keys, {**totals, "_salt": "collect_set(_salt)"})
-    return join_with_nulls(salted, groups.withColumn("_salt", F.explode("_salt")), [*keys, "_salt"]).drop("_salt")
+def with_group_totals(
+    rows: DataFrame, keys: Sequence[str], totals: Sequence[Column], spread_by: Column | str
+) -> DataFrame:
+    """Add named aggregates of each row's whole group, as a window partitioned by the keys would."""
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(task_count(rows.sparkSession))))
+    aliases = {key: f"_other_{key}" for key in [*keys, "_salt"]}
+    groups = (
+        salted.groupBy(*keys)
+        .agg(*totals, F.collect_set("_salt").alias("_salt"))
+        .withColumn("_salt", F.explode("_salt"))
+        .withColumnsRenamed(aliases)
+    )
+    same_group_and_salt = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    return salted.join(groups, same_group_and_salt).drop("_salt", *aliases.values())
 
 
 def with_sums_before(
-    rows: DataFrame, keys: Sequence[str], order: str, stripe: str, amounts: Mapping[str, str]
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], stripe: Column, amounts: Mapping[str, Column]
 ) -> DataFrame:
-    """Add the sums of SQL ``amounts`` over the earlier rows of each row's group; they are 0 on its first row.
+    """Add the sums of ``amounts`` over the earlier rows of each row's group; they are 0 on its first row.
 
-    ``stripe`` is SQL for a number that never falls along ``order``. Stripes are summed side by side, and each is
-    then shifted by the totals of the stripes before it.
+    ``stripe`` is a number that never falls along ``order``. Stripes are summed side by side, and each is then shifted
+    by the totals of the stripes before it.
     """
-    striped = rows.selectExpr("*", f"struct(struct({quoted_list(keys)}) AS grp, {stripe} AS number) AS _stripe")
-    totals = aggregate(striped, ["_stripe"], {name: f"sum({amount})" for name, amount in amounts.items()})
-    earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    stripes_before = f"OVER (PARTITION BY _stripe.grp ORDER BY _stripe.number {earlier})"
-    rows_before = f"OVER (PARTITION BY _stripe ORDER BY {order} {earlier})"
-    carried = ", ".join(f"sum({name}) {stripes_before} AS {name}" for name in amounts)
-    shifts = totals.selectExpr("_stripe", f"struct({carried}) AS _shift", f"count(*) {stripes_before} AS _stripes")
-    shifted = striped.join(shifts.where("_stripes > 0").drop("_stripes"), "_stripe", "left")
+    earlier = Window.unboundedPreceding, -1
+    stripes_before = Window.partitionBy("_stripe.grp").orderBy("_stripe.number").rowsBetween(*earlier)
+    rows_before = Window.partitionBy("_stripe").orderBy(*order).rowsBetween(*earlier)
+    striped = rows.withColumn("_stripe", F.struct(F.struct(*keys).alias("grp"), stripe.alias("number")))
+    shifts = (
+        striped.groupBy("_stripe")
+        .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+        .select(
+            "_stripe",
+            F.struct(*(F.sum(name).over(stripes_before).alias(name) for name in amounts)).alias("_shift"),
+            F.count("*").over(stripes_before).alias("_stripes"),
+        )
+        .where(F.col("_stripes") > 0)
+        .drop("_stripes")
+    )
     sums = {
-        name: f"coalesce(_shift.{name}, 0) + coalesce(sum({amount}) {rows_before}, 0)"
+        name: F.coalesce(F.col("_shift")[name], F.lit(0)) + F.coalesce(F.sum(amount).over(rows_before), F.lit(0))
         for name, amount in amounts.items()
     }
-    return with_columns(shifted, sums).drop("_stripe", "_shift")
+    return striped.join(shifts, "_stripe", "left").withColumns(sums).drop("_stripe", "_shift")
 
 
 def selective_join(rows: DataFrame, wanted: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -69,12 +81,9 @@ def selective_join(rows: DataFrame, wanted: DataFrame, key: str, how: str = "inn
     The wanted keys are hashed into a bitmap of a fixed 8 MiB, which is broadcast. The fuller it is, the more rows
     reach the exact join behind it.
     """
-    word = f"pmod(shiftright(xxhash64({key}), 6), {_BITMAP_WORDS})"
-    bit = f"shiftleft(1L, CAST(xxhash64({key}) & 63 AS INT))"
-    bitmap = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
-    likely = rows.join(F.broadcast(bitmap), F.expr(f"{word} = _word AND (_bits & {bit}) != 0"), "left_semi")
-    return likely.join(wanted, key, how)
-
-
-def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
-    return rows.selectExpr("*", f"pmod(xxhash64({spread_by}), {task_count(rows.sparkSession)}) AS _salt")
+    hashed = F.xxhash64(key)
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(_BITMAP_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi").join(wanted, key, how)

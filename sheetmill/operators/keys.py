@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sheetmill.functions.dates import DAY_ONLY_FORMS
 from sheetmill.functions.sql import is_in, literal
@@ -81,7 +82,7 @@ def one_spec_per_name(key_specs: DataFrame) -> DataFrame:
 def attach_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """One row per row of a cut table and key of its sheet that is placed on it, with ``key_name`` and ``value``."""
     placed = keys.selectExpr("file_id", "sheet", "key_name", "cell.text AS value", "placement")
-    joined = salted_join(rows, placed, ["file_id", "sheet"], BY_STRIPE, "inner")
+    joined = salted_join(rows, placed, ["file_id", "sheet"], F.expr(BY_STRIPE), "inner")
     return joined.where(is_placed("placement")).drop("placement")
 
 
@@ -99,6 +100,6 @@ def resolve_names(tables: DataFrame, keys: DataFrame, names: Sequence[str]) -> D
         "* EXCEPT (header, cells)",
         f"IF(array_contains(header, formula), ('column' AS source, {text} AS value), NULL) AS by_column",
     )
-    offers = salted_join(by_column, by_key, ["file_id", "sheet", "formula"], BY_STRIPE)
+    offers = salted_join(by_column, by_key, ["file_id", "sheet", "formula"], F.expr(BY_STRIPE))
     resolved = offers.selectExpr("*", "coalesce(by_key, by_column) AS found").where("found IS NOT NULL")
     return resolved.selectExpr("file_id", "table_id", "pos", "formula", "found.*")

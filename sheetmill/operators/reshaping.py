@@ -14,7 +14,7 @@ from sheetmill.functions.text import strip
 from sheetmill.operators import measures
 from sheetmill.operators.blocks import block_rows
 from sheetmill.operators.cutting import STRIPE_ROWS, TABLE, table_cells
-from sheetmill.operators.hot_keys import join_with_nulls, with_sums_before
+from sheetmill.operators.hot_keys import with_sums_before
 from sheetmill.operators.ordering import RowOrder
 from sheetmill.runtime import aggregate, broadcast_if_few, checkpointed, stack, with_columns
 
@@ -33,7 +33,8 @@ def flatten_to_names(tables: DataFrame) -> DataFrame:
     cells = table_cells(labelled).where("col_pos > 0")
     named = cells.selectExpr("*", "concat_ws('_', header, label) AS flat_name", "(pos, col_pos) AS place")
     flat = aggregate(named, [*TABLE, "flat_name"], {"_first": "min(place)", "value": "max_by(cell.text, place)"})
-    ranked = with_sums_before(checkpointed(flat), TABLE, "_first", f"_first.pos DIV {STRIPE_ROWS}", {"_earlier": "1"})
+    stripe = F.floor(F.col("_first.pos") / STRIPE_ROWS)
+    ranked = with_sums_before(checkpointed(flat), TABLE, ["_first"], stripe, {"_earlier": F.lit(1)})
     return ranked.selectExpr("* EXCEPT (_first, _earlier)", "int(_earlier + 1) AS flat_pos")
 
 
@@ -134,7 +135,9 @@ def _frequent_keys(left: DataFrame, right: DataFrame, on: Sequence[str]) -> Data
 def _on_grid(side: DataFrame, number: int, frequent: DataFrame, on: Sequence[str]) -> DataFrame:
     """Each row once for every ``_crossing`` of its own strip with one of the other side."""
     own, other = (f"greatest(_strips[{place}], 1)" for place in (number, 1 - number))
-    copies = join_with_nulls(side, frequent, on, "left").selectExpr("*", f"explode(sequence(0, {other} - 1)) AS _other")
+    frequent = frequent.withColumnsRenamed({key: f"_key{place}" for place, key in enumerate(on)})
+    same_key = [F.col(quoted(key)).eqNullSafe(F.col(f"_key{place}")) for place, key in enumerate(on)]
+    copies = side.join(frequent, same_key, "left").selectExpr("*", f"explode(sequence(0, {other} - 1)) AS _other")
     strips = [f"pmod(xxhash64({quoted_list(side.columns)}), {own})", "_other"]
     crossing = f"shiftleft({strips[number]}, 32) + {strips[1 - number]}"
     paired = f"coalesce(_strips[{1 - number}], 0) > 0"

@@ -6,6 +6,7 @@ from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sheetmill.functions.sql import literal, quoted
 from sheetmill.functions.values import cell_as
@@ -156,7 +157,7 @@ def _per_file(rows: DataFrame, values: DataFrame, extraction: Extraction) -> Dat
     """Each row with the values of its file."""
     if extraction.all_short:
         return rows.join(values, "file_id", "left")
-    return salted_join(rows, values, ["file_id"], BY_STRIPE)
+    return salted_join(rows, values, ["file_id"], F.expr(BY_STRIPE))
 
 
 def _helpers(rows: DataFrame) -> list[str]:

@@ -1,6 +1,7 @@
 """Skew-proof joins and totals give the results of their plain forms."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from sheetmill.operators.hot_keys import salted_join, selective_join, with_group_totals, with_sums_before
 from tests.support.compare import tuples_of
@@ -18,12 +19,12 @@ def test_salted_join_matches_null_keys_and_repeats_rows_for_repeated_keys(spark,
 
 
 def test_group_totals_equal_a_window(rows):
-    totals = with_group_totals(rows, ["k"], {"total": "sum(id)"}, "id")
+    totals = with_group_totals(rows, ["k"], [F.sum("id").alias("total")], "id")
     assert tuples_of(totals, "id", "total") == tuples_of(rows, "id", "sum(id) OVER (PARTITION BY k)")
 
 
 def test_sums_before_equal_a_window(rows):
-    sums = with_sums_before(rows, ["k"], "id", "id DIV 16", {"before": "id", "rank": "1"})
+    sums = with_sums_before(rows, ["k"], ["id"], F.floor(F.col("id") / 16), {"before": F.col("id"), "rank": F.lit(1)})
     window = "OVER (PARTITION BY k ORDER BY id)"
     expected = tuples_of(rows, "id", f"sum(id) {window} - id", f"row_number() {window} - 1")
     assert tuples_of(sums, "id", "before", "rank") == expected

@@ -7,15 +7,17 @@ rendered. Until then nothing but hashes is shuffled.
 
 from __future__ import annotations
 
+from decimal import Decimal
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from sheetmill.functions.sql import is_in, literal
+from sheetmill.llm.text import spread_small_file
 from sheetmill.operators.hot_keys import with_sums_before
-from sheetmill.runtime import Scratch, aggregate, checkpointed, with_columns
+from sheetmill.runtime import Scratch, checkpointed
 
-_TURN_ORDER = "turn, digest"
+_TURN_ORDER = ["turn", "digest"]
 
 
 class Template(NamedTuple):
@@ -27,6 +29,17 @@ class Template(NamedTuple):
     trained_roles: tuple[str, ...] = ("assistant",)
 
 
+def maximal_chats(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The conversations that no longer one continues, in ChatML, with the spans of the assistant's turns.
+
+    They are saved to ``output`` if it is given.
+    """
+    chats = format_conversations(spread_small_file(spark.read.parquet(f"{data_dir}/conversations.parquet")))
+    if output:
+        chats.write.parquet(output)
+    return chats
+
+
 def format_conversations(turns: DataFrame, template: Template = Template(), part_turns: int = 1024) -> DataFrame:
     """Render the maximal conversations among ``conv_id, turn, role, text`` rows.
 
@@ -39,60 +52,64 @@ def format_conversations(turns: DataFrame, template: Template = Template(), part
     conversation. Repeated rows count once. Different rows with one turn number are all kept, in an order that their
     content fixes. Texts are never cut or escaped, and other columns are ignored.
     """
-    clean = turns.selectExpr(
-        "conv_id", "coalesce(turn, 0) AS turn", "coalesce(role, 'unknown') AS role", "coalesce(text, '') AS text"
-    )
-    clean = clean.selectExpr(
-        f"struct(conv_id, turn DIV {part_turns} AS part) AS section",
-        "turn",
-        "struct(xxhash64(1, role, text) AS high, xxhash64(2, role, text) AS low) AS digest",
-        "role",
-        "text",
+    high, low = (F.xxhash64(F.lit(seed), "role", "text") for seed in (1, 2))
+    clean = (
+        turns.select("conv_id", "turn", "role", "text")
+        .fillna({"turn": 0, "role": "unknown", "text": ""})
+        .withColumn("section", F.struct("conv_id", (F.col("turn") / part_turns).cast("long").alias("part")))
+        .select("section", "turn", F.struct(high.alias("high"), low.alias("low")).alias("digest"), "role", "text")
     )
     with Scratch(turns.sparkSession) as scratch:
-        digests = clean.select("section.*", "turn", "digest").distinct()
-        placed = scratch.save(with_sums_before(digests, ["conv_id"], _TURN_ORDER, "part", {"position": "1"}))
-        sections = checkpointed(_maximal_sections(scratch.save(_with_prefix_hashes(placed))))
-    return _rendered(clean.repartition("section").join(sections, "section", "left_semi"), template)
+        sections = checkpointed(_maximal_sections(clean.select("section.*", *_TURN_ORDER).distinct(), scratch))
+    return _rendered(clean.repartition("section").join(sections, "section", "left_semi").distinct(), template)
 
 
-def _with_prefix_hashes(placed: DataFrame) -> DataFrame:
-    """For each turn the hash of its conversation ``before`` it, and the ``term`` that the turn adds.
+def _maximal_sections(digests: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each ``section`` of the conversations that begin no longer one and repeat no earlier one.
 
     A prefix's hash is the sum of wide hashes of its turns and their positions, so it rolls on by one addition, and the
     parts of a long conversation can be summed side by side.
     """
-    high, low = (f"xxhash64(position, digest.{half})" for half in ("high", "low"))
-    term = f"CAST(CAST({high} AS DECIMAL(19)) * 4294967296BD + shiftright({low}, 32) AS DECIMAL(29))"
-    terms = placed.selectExpr("conv_id", "part", "position", f"{term} AS term")
-    summed = with_sums_before(terms, ["conv_id"], "position", "part", {"before": "term"})
-    return summed.selectExpr("conv_id", "part", "position", "before", "term")
-
-
-def _maximal_sections(prefixes: DataFrame) -> DataFrame:
-    whole = aggregate(prefixes, ["conv_id"], {"hash": "sum(term)", "parts": "collect_set(part)"})
-    distinct = aggregate(whole, ["hash"], {"first": "min(struct(conv_id, parts))"})
-    continued = prefixes.where("position > 0").selectExpr("before AS hash").distinct()
-    maximal = distinct.join(continued, "hash", "left_anti").selectExpr("first.conv_id", "explode(first.parts) AS part")
-    return maximal.selectExpr("struct(conv_id, part) AS section")
+    part = F.col("part")
+    placed = scratch.save(with_sums_before(digests, ["conv_id"], _TURN_ORDER, part, {"position": F.lit(1)}))
+    high, low = (F.xxhash64("position", f"digest.{half}") for half in ("high", "low"))
+    term = (high.cast("decimal(19, 0)") * F.lit(Decimal(2**32)) + F.shiftright(low, 32)).cast("decimal(29, 0)")
+    terms = placed.select("conv_id", part, "position", term.alias("term"))
+    prefixes = scratch.save(with_sums_before(terms, ["conv_id"], ["position"], part, {"before": F.col("term")}))
+
+    continued = prefixes.where(F.col("position") > 0).select(F.col("before").alias("hash")).distinct()
+    return (
+        prefixes.groupBy("conv_id")
+        .agg(F.sum("term").alias("hash"), F.collect_set(part).alias("parts"))
+        .groupBy("hash")
+        .agg(F.min(F.struct("conv_id", "parts")).alias("first"))
+        .join(continued, "hash", "left_anti")
+        .select("first.conv_id", F.explode("first.parts").alias("part"))
+        .select(F.struct("conv_id", part).alias("section"))
+    )
 
 
 def _rendered(turns: DataFrame, template: Template) -> DataFrame:
-    written = turns.distinct().selectExpr(
-        "section",
-        "turn",
-        "digest",
-        f"{literal(template.opening)} || role || {literal(template.separator)} AS head",
-        f"text || {literal(template.closing)} AS body",
-        f"{is_in('role', template.trained_roles)} AS trained",
-    )
-    so_far = f"OVER (PARTITION BY section ORDER BY {_TURN_ORDER} ROWS UNBOUNDED PRECEDING)"
-    written = with_columns(written, {"end": f"sum(length(head) + length(body)) {so_far}"})
-    span = "IF(trained, struct(`end` - length(body) AS start, `end`), NULL)"
-    in_order = f"sort_array(collect_list(struct({_TURN_ORDER}, head || body AS text, {span} AS span)))"
-    return aggregate(written, ["section"], {"turns": in_order}).selectExpr(
-        "section.*",
-        "size(turns) AS n_turns",
-        "array_join(turns.text, '') AS text",
-        "array_compact(turns.span) AS trained_spans",
+    """One text per section, with the spans that the loss applies to."""
+    head, body, end = F.col("head"), F.col("body"), F.col("end")
+    so_far = Window.partitionBy("section").orderBy(*_TURN_ORDER).rowsBetween(Window.unboundedPreceding, 0)
+    span = F.when(F.col("trained"), F.struct((end - F.length(body)).alias("start"), end))
+    turn = F.struct(*_TURN_ORDER, F.concat(head, body).alias("text"), span.alias("span"))
+    return (
+        turns.select(
+            "section",
+            *_TURN_ORDER,
+            F.concat(F.lit(template.opening), "role", F.lit(template.separator)).alias("head"),
+            F.concat("text", F.lit(template.closing)).alias("body"),
+            F.col("role").isin(list(template.trained_roles)).alias("trained"),
+        )
+        .withColumn("end", F.sum(F.length(head) + F.length(body)).over(so_far))
+        .groupBy("section")
+        .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+        .select(
+            "section.*",
+            F.size("turns").alias("n_turns"),
+            F.array_join("turns.text", "").alias("text"),
+            F.array_compact("turns.span").alias("trained_spans"),
+        )
     )

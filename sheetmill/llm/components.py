@@ -19,36 +19,29 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Nodes may have any ordered type. Loops, repeated edges and edges with a null end are ignored.
     """
+    node, root, neighbour, smallest = map(F.col, ["node", "root", "neighbour", "smallest"])
+    links = edges.where(F.col("a") != F.col("b"))
+    links = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
     with Scratch(edges.sparkSession) as scratch:
-        links = edges.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
-        links = scratch.save(links.distinct())
-        while not _only_stars(links):
-            links = scratch.save(_small_star(_large_star(links)))
-        return checkpointed(links)
+        while True:
+            links = scratch.save(links.distinct())
+            both_ways = links.select(F.stack(F.lit(2), node, root, root, node).alias("node", "neighbour"))
+            around = both_ways.groupBy(node).agg(F.count("*").alias("degree"), F.min(neighbour).alias("smallest"))
+            if around.where((F.col("degree") > 1) & (smallest < node)).count() == 0:
+                return checkpointed(links)
+            # Large star: each node hands its larger neighbours to the smallest node that it knows.
+            links = (
+                with_group_totals(both_ways, ["node"], [F.min(neighbour).alias("smallest")], neighbour)
+                .where(neighbour > node)
+                .select(neighbour.alias("node"), F.least(node, smallest).alias("root"))
+            )
+            # Small star: each node hands itself and its smaller neighbours to the smallest of them.
+            links = with_group_totals(links, ["node"], [F.min(root).alias("smallest")], root).select(
+                F.when(root == smallest, node).otherwise(root).alias("node"), smallest.alias("root")
+            )
 
 
 def with_component_ids(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Add to ``node, first_id`` rows the ``component_id``: the smallest ``first_id`` that the edges lead to."""
     rooted = nodes.join(connected_components(edges), "node", "left").withColumn("root", F.coalesce("root", "node"))
-    return with_group_totals(rooted, ["root"], {"component_id": "min(first_id)"}, "node").drop("root")
-
-
-def _both_ways(links: DataFrame) -> DataFrame:
-    return links.selectExpr("stack(2, node, root, root, node) AS (node, neighbour)")
-
-
-def _only_stars(links: DataFrame) -> bool:
-    nodes = _both_ways(links).groupBy("node").agg(F.count("*").alias("degree"), F.min("neighbour").alias("smallest"))
-    return nodes.where("degree > 1 AND smallest < node").count() == 0
-
-
-def _large_star(links: DataFrame) -> DataFrame:
-    """Each node hands its larger neighbours to the smallest node that it knows."""
-    known = with_group_totals(_both_ways(links), ["node"], {"smallest": "min(neighbour)"}, "neighbour")
-    return known.where("neighbour > node").selectExpr("neighbour AS node", "least(node, smallest) AS root")
-
-
-def _small_star(links: DataFrame) -> DataFrame:
-    """Each node hands itself and its smaller neighbours to the smallest of them."""
-    known = with_group_totals(links, ["node"], {"smallest": "min(root)"}, "root")
-    return known.selectExpr("IF(root = smallest, node, root) AS node", "smallest AS root").distinct()
+    return with_group_totals(rooted, ["root"], [F.min("first_id").alias("component_id")], "node").drop("root")

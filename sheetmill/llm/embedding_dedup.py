@@ -9,23 +9,22 @@ the square of a label's distinct vectors and is spread evenly over pairs of tile
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetmill.llm.arrays import unite
 from sheetmill.llm.components import with_component_ids
+from sheetmill.llm.text import spread_small_file
 from sheetmill.operators.hot_keys import salted_join, with_group_totals
-from sheetmill.runtime import Scratch, aggregate, checkpointed, task_count
+from sheetmill.runtime import Scratch, checkpointed, task_count
 
-_COMPARABLE = """label IS NOT NULL AND exists(embedding, x -> x != 0)
-    AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"""
-_IDENTITY = "unhex(md5(to_json(struct(label, embedding))))"
 _TILE = """family bigint, number bigint, tiles bigint, tile struct<nodes binary, copies binary, vectors binary,
     codes binary, scales binary, errors binary>"""
 _FINDINGS = "node bigint, root bigint, links bigint"
@@ -46,6 +45,17 @@ class Tile(NamedTuple):
     errors: np.ndarray
 
 
+def embedding_groups(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Each vector's links at a cosine of 0.93 or more within its label, its group, and whether it is the one kept.
+
+    The groups are saved to ``output`` if it is given.
+    """
+    groups = group_by_cosine(spread_small_file(spark.read.parquet(f"{data_dir}/embeddings.parquet")))
+    if output:
+        groups.write.parquet(output)
+    return groups
+
+
 def group_by_cosine(embeddings: DataFrame, threshold: float = 0.93, tile_size: int = 4096) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` for each row of ``vec_id, label, embedding``.
 
@@ -57,19 +67,37 @@ def group_by_cosine(embeddings: DataFrame, threshold: float = 0.93, tile_size: i
     """
     if not -1 <= threshold <= 1:
         raise ValueError("the threshold must lie between -1 and 1")
-    rows = embeddings.select("vec_id", "label", "embedding")
+    identity = F.unhex(F.md5(F.to_json(F.struct("label", "embedding"))))
+    rows = embeddings.select("vec_id", "label", "embedding", identity.alias("identity"))
+    distinct = (
+        rows.where(F.col("label").isNotNull())
+        .where(F.exists("embedding", lambda value: value != 0))
+        .where(F.forall("embedding", lambda value: value.isNotNull() & (F.abs(value) < math.inf)))
+        .groupBy("identity")
+        .agg(
+            F.first("label").alias("label"),
+            F.first("embedding").alias("embedding"),
+            F.min("vec_id").alias("first_id"),
+            F.count("*").alias("copies"),
+        )
+        .withColumn("node", F.monotonically_increasing_id())
+    )
     with Scratch(embeddings.sparkSession) as scratch:
-        distinct = scratch.save(_fold_copies(rows))
+        distinct = scratch.save(distinct)
         tiles = scratch.save(_tiles(distinct, tile_size))
         findings = scratch.save(_tile_pairs(tiles).mapInArrow(partial(_search, threshold=threshold), _FINDINGS))
-        nodes = with_component_ids(distinct.drop("label", "embedding"), findings.selectExpr("node AS a", "root AS b"))
-        nodes = nodes.join(aggregate(findings, ["node"], {"links": "sum(links)"}), "node", "left")
-        groups = checkpointed(nodes.selectExpr("identity", "coalesce(links, 0) + copies - 1 AS links", "component_id"))
-    identified = checkpointed(rows.selectExpr("vec_id", f"{_IDENTITY} AS identity"))
-    linked = salted_join(identified, groups, ["identity"], "vec_id").selectExpr(
-        "vec_id", "coalesce(links, 0) AS n_links", "coalesce(component_id, vec_id) AS component_id"
+        edges = findings.select(F.col("node").alias("a"), F.col("root").alias("b"))
+        groups = checkpointed(
+            with_component_ids(distinct.drop("label", "embedding"), edges)
+            .join(findings.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+            .select("identity", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"), "component_id")
+        )
+    linked = salted_join(checkpointed(rows.select("vec_id", "identity")), groups, ["identity"], "vec_id").select(
+        "vec_id",
+        F.coalesce("links", F.lit(0)).alias("n_links"),
+        F.coalesce("component_id", "vec_id").alias("component_id"),
     )
-    return linked.selectExpr("*", "vec_id <=> component_id AS kept")
+    return linked.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
 def quantise(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -117,20 +145,16 @@ def _in_double(vectors: np.ndarray) -> np.ndarray:
     return np.ldexp(exact, -np.frexp(np.abs(exact).max(axis=1, keepdims=True))[1])
 
 
-def _fold_copies(rows: DataFrame) -> DataFrame:
-    """One numbered node for each distinct vector that can be compared."""
-    identified = rows.where(_COMPARABLE).selectExpr("*", f"{_IDENTITY} AS identity")
-    kept = {"label": "first(label)", "embedding": "first(embedding)", "first_id": "min(vec_id)", "copies": "count(*)"}
-    return aggregate(identified, ["identity"], kept).withColumn("node", F.monotonically_increasing_id())
-
-
 def _tiles(distinct: DataFrame, tile_size: int) -> DataFrame:
     """One row per tile. A ``family`` is the vectors of one label and length, and has ``tiles`` of them."""
-    sized = distinct.selectExpr("node", "copies", "label", "embedding", "size(embedding) AS width")
-    totals = {"family": "min(node)", "tiles": f"ceil(count(*) / {tile_size})"}
-    dealt = with_group_totals(sized, ["label", "width"], totals, "node")
-    dealt = dealt.selectExpr("family", "pmod(xxhash64(node), tiles) AS number", "tiles", "node", "copies", "embedding")
-    return dealt.groupBy("family", "number").applyInArrow(_pack_tile, _TILE)
+    sized = distinct.select("node", "copies", "label", "embedding", F.size("embedding").alias("width"))
+    totals = [F.min("node").alias("family"), F.ceil(F.count("*") / tile_size).alias("tiles")]
+    return (
+        with_group_totals(sized, ["label", "width"], totals, "node")
+        .select("family", F.pmod(F.xxhash64("node"), "tiles").alias("number"), "tiles", "node", "copies", "embedding")
+        .groupBy("family", "number")
+        .applyInArrow(_pack_tile, _TILE)
+    )
 
 
 def _pack_tile(members: pa.Table) -> pa.Table:
@@ -151,13 +175,17 @@ def _unpack_tile(packed: dict[str, bytes]) -> Tile:
 
 def _tile_pairs(tiles: DataFrame) -> DataFrame:
     """Each pair of a family's tiles once: in a ring, every tile meets itself and the half that follows it."""
-    steps = tiles.selectExpr("*", "explode(sequence(0L, tiles DIV 2)) AS step")
-    visits = steps.where("2 * step < tiles OR number < step").selectExpr(
-        "family", "(number + step) % tiles AS number", "step = 0 AS same", "tile AS visitor"
+    count, number, step = F.col("tiles"), F.col("number"), F.col("step")
+    return (
+        tiles.withColumn("step", F.explode(F.sequence(F.lit(0), F.floor(count / 2))))
+        .where((2 * step < count) | (number < step))
+        .select("family", ((number + step) % count).alias("number"), (step == 0).alias("same"), "tile")
+        .withColumnRenamed("tile", "visitor")
+        # Few rows mean much work here, so the number of tasks must not follow their size.
+        .repartition(task_count(tiles.sparkSession), "family", "number")
+        .join(tiles.hint("merge"), ["family", "number"])
+        .select("same", "visitor", "tile")
     )
-    # Few rows mean much work here, so the number of tasks must not follow their size.
-    spread = visits.repartition(task_count(tiles.sparkSession), "family", "number")
-    return spread.join(tiles.hint("merge"), ["family", "number"]).select("same", "visitor", "tile")
 
 
 def _search(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:

@@ -15,20 +15,38 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sheetmill.functions.sql import evaluated_once, literal
-from sheetmill.llm.expressions import hash_stripe, spaced_words
-from sheetmill.operators.hot_keys import join_with_nulls, with_sums_before
-from sheetmill.runtime import aggregate, broadcast_if_few, checkpointed, task_count, with_columns
+from sheetmill.llm.text import hash_stripe, spaced_words, spread_small_file
+from sheetmill.operators.hot_keys import with_sums_before
+from sheetmill.runtime import broadcast_if_few, checkpointed, task_count
+
+SOURCE_WEIGHTS = (5, 2, 1)
 
-_DOCUMENT = "struct(doc_id, xxhash64(source, text) AS version)"
 _PERMUTATION_STEPS = 48
 _SHARDS_PER_STRIPE = 4096
 _TICKET_RANGES = 4096
 
 
+def source_mix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """How many words the weighted mix takes from each document, beside its source's size and target.
+
+    With ``output``, the mixed blocks themselves are saved there, each shard's together and in the order of its slots.
+    """
+    docs = spread_small_file(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    mix = weighted_mix(docs)
+    if output:
+        mix.blocks(docs).repartition("shard").sortWithinPartitions("shard", "slot").write.parquet(output)
+    return mix.usage()
+
+
+def weighted_mix(docs: DataFrame) -> Mix:
+    """A mix as large as the documents, in which the sources weigh 5, 2 and 1 in turn and repeat up to three times."""
+    sizes = measure(docs)
+    return plan_mix(sizes, repeating_weights(sizes, SOURCE_WEIGHTS))
+
+
 @dataclass(frozen=True)
 class Mix:
     """A planned mix. Nothing in it holds text, so planning shuffles only a few numbers for each document.
@@ -43,27 +61,39 @@ class Mix:
 
     def usage(self) -> DataFrame:
         """``doc_id, size, source_size, target, taken`` for every document; ``taken`` counts repeats."""
-        taken = self.sizes.join(aggregate(self.spans, ["doc"], {"taken": "sum(length)"}), "doc", "left")
-        return join_with_nulls(taken, self.sources, ["source"]).selectExpr(
-            "doc.doc_id", "size", "source_size", "target", "coalesce(taken, 0) AS taken"
+        taken = self.spans.groupBy("doc").agg(F.sum("length").alias("taken"))
+        return (
+            self.sizes.join(taken, "doc", "left")
+            .join(self.sources.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name")))
+            .select("doc.doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
         )
 
     def blocks(self, docs: DataFrame) -> DataFrame:
         """The mixed data itself: ``shard, slot, source, words`` for every drawn block."""
-        wanted = aggregate(self.spans, ["doc"], {"spans": "collect_list(struct(shard, slot, start, length, offset))"})
-        texts = docs.selectExpr(f"{_DOCUMENT} AS doc", "source", "text").dropDuplicates(["doc"]).join(wanted, "doc")
-        words = texts.selectExpr("source", "spans", f"{evaluated_once(spaced_words('text'))} AS words")
-        runs = words.selectExpr("source", "words", "inline(spans)")
-        runs = runs.withColumn("words", F.expr("slice(words, start + 1, length)"))
-        in_order = "flatten(sort_array(collect_list(struct(offset, words))).words)"
-        return aggregate(runs, ["shard", "slot", "source"], {"words": in_order})
+        span = F.struct("shard", "slot", "start", "length", "offset")
+        wanted = self.spans.groupBy("doc").agg(F.collect_list(span).alias("spans"))
+        return (
+            docs.select(_document_key(), "source", "text")
+            .dropDuplicates(["doc"])
+            .join(wanted, "doc")
+            # The explode makes Spark split a text once rather than for each of its spans.
+            .select("source", "spans", F.explode(F.array(spaced_words(F.col("text")))).alias("words"))
+            .select("source", "words", F.inline("spans"))
+            .withColumn("words", F.slice("words", F.col("start") + 1, F.col("length")))
+            .groupBy("shard", "slot", "source")
+            .agg(F.flatten(F.sort_array(F.collect_list(F.struct("offset", "words")))["words"]).alias("words"))
+        )
 
     def whole_documents(self, docs: DataFrame) -> DataFrame:
         """The mix for readers that need uncut texts: each row of ``docs`` as often as its middle word is taken."""
-        middle = "start <= size DIV 2 AND size DIV 2 < start + length"
-        repeats = aggregate(self.spans.where(middle), ["doc"], {"repeats": "CAST(count(*) AS INT)"})
-        rows = docs.selectExpr(f"{_DOCUMENT} AS doc", "struct(*) AS given").join(repeats, "doc").dropDuplicates(["doc"])
-        return rows.selectExpr("inline(array_repeat(given, repeats))")
+        holds_middle = F.floor(F.col("size") / 2).between(F.col("start"), F.col("start") + F.col("length") - 1)
+        repeats = self.spans.where(holds_middle).groupBy("doc").agg(F.count("*").cast("int").alias("repeats"))
+        return (
+            docs.select(_document_key(), F.struct("*").alias("given"))
+            .join(repeats, "doc")
+            .dropDuplicates(["doc"])
+            .select(F.inline(F.array_repeat("given", F.col("repeats"))))
+        )
 
 
 def measure(docs: DataFrame) -> DataFrame:
@@ -72,14 +102,14 @@ def measure(docs: DataFrame) -> DataFrame:
     Null and empty texts have size 0, and a null source is a source of its own. Rows with the same id, source and text
     are one document. Other columns are ignored.
     """
-    sizes = docs.selectExpr(f"{_DOCUMENT} AS doc", "source", f"CAST(size({spaced_words('text')}) AS BIGINT) AS size")
-    return checkpointed(sizes.distinct())
+    size = F.size(spaced_words(F.col("text"))).cast("long")
+    return checkpointed(docs.select(_document_key(), "source", size.alias("size")).distinct())
 
 
 def repeating_weights(sizes: DataFrame, pattern: Sequence[float]) -> DataFrame:
     """``source, weight`` with the pattern repeated over the sources in their order, null last."""
-    turn = f"(row_number() OVER (ORDER BY source NULLS LAST) - 1) % {len(pattern)}"
-    return sizes.select("source").distinct().selectExpr("source", f"get({literal(pattern)}, {turn}) AS weight")
+    turn = (F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1) % len(pattern)
+    return sizes.select("source").distinct().withColumn("weight", F.get(F.lit(list(pattern)), turn))
 
 
 def plan_mix(
@@ -97,37 +127,66 @@ def plan_mix(
     source without a positive weight is left out, and repeated weights add up. The same data and seed give the same mix,
     however it is partitioned. A document longer than a block just spans several, and no documents give no blocks.
     """
-    targets = _with_quotas(_targets(sizes, weights, share, max_epochs), block_words)
-    sources = broadcast_if_few(checkpointed(targets))
-    # A few rows of counts unfold into many draws, so the number of tasks must not follow their size.
-    draws = _draws(sources, shard_blocks, seed).repartition(task_count(sizes.sparkSession), "shard")
-    draws = join_with_nulls(draws, sources, ["source"])
-    draws = with_columns(draws, {"epoch": "draw DIV blocks", "index": "draw % blocks"})
-    full_blocks = f"source_size DIV {block_words}"
-    shuffled = permuted("index", full_blocks, f"xxhash64({seed}, source, epoch)")
-    slots = draws.selectExpr(
-        "shard",
-        f"row_number() OVER (PARTITION BY shard ORDER BY xxhash64({seed}, source, draw), source, draw) - 1 AS slot",
-        "source",
-        "epoch",
-        # The one block that may be short comes last in every epoch, so that a draw's number tells the words before it.
-        f"IF(index < {full_blocks}, {shuffled}, index) AS block",
-        f"words - epoch * source_size - index * {block_words} AS words_left",
+    source_size, words, blocks, quota = map(F.col, ["source_size", "words", "blocks", "quota"])
+    # A source's quota is all its blocks for each whole epoch, and enough of them for the words left over.
+    needed_blocks = F.floor(words / source_size) * blocks + F.ceil(words % source_size / block_words)
+    sources = (
+        _targets(sizes, weights, share, max_epochs)
+        .withColumns({"words": F.rint("target").cast("long"), "blocks": F.ceil(source_size / block_words)})
+        .withColumn("quota", F.when(words == 0, 0).otherwise(needed_blocks))
+        .withColumn("first_ticket", F.sum(quota).over(Window.orderBy("source")) - quota)
+    )
+    sources = broadcast_if_few(checkpointed(sources))
+
+    draw, epoch, index = F.col("draw"), F.col("epoch"), F.col("index")
+    same_source = F.col("source").eqNullSafe(F.col("name"))
+    in_shard = Window.partitionBy("shard").orderBy(F.xxhash64(F.lit(seed), "source", draw), "source", draw)
+    full_blocks = F.floor(source_size / block_words)
+    shuffled = permuted(index, full_blocks, F.xxhash64(F.lit(seed), "source", epoch))
+    slots = (
+        _draws(sources, shard_blocks, seed)
+        # A few rows of counts unfold into many draws, so the number of tasks must not follow their size.
+        .repartition(task_count(sizes.sparkSession), "shard")
+        .join(sources.withColumnRenamed("source", "name"), same_source)
+        .withColumns({"epoch": F.floor(draw / blocks), "index": draw % blocks})
+        .select(
+            "shard",
+            (F.row_number().over(in_shard) - 1).alias("slot"),
+            "source",
+            epoch,
+            # The one block that may be short comes last in every epoch, so a draw's number tells the words before it.
+            F.when(index < full_blocks, shuffled).otherwise(index).alias("block"),
+            (words - epoch * source_size - index * block_words).alias("words_left"),
+        )
+    )
+
+    contents = _block_spans(sizes, block_words, seed).withColumnsRenamed({"source": "name", "block": "number"})
+    spans = (
+        slots.join(contents, same_source & F.col("block").eqNullSafe(F.col("number")))
+        .where(F.col("offset") < F.col("words_left"))
+        .withColumn("length", F.least("length", F.col("words_left") - F.col("offset")))
+        .drop("name", "number", "words_left")
     )
-    spans = join_with_nulls(slots, _block_spans(sizes, block_words, seed), ["source", "block"])
-    spans = spans.where("offset < words_left").withColumn("length", F.expr("least(length, words_left - offset)"))
-    return Mix(sizes, sources.select("source", "source_size", "target"), spans.drop("words_left"))
+    return Mix(sizes, sources.select("source", "source_size", "target"), spans)
 
 
-def permuted(index: str, size: str, key: str) -> str:
+def permuted(index: Column, size: Column, key: Column) -> Column:
     """The image of an index under a keyed pseudorandom permutation of ``0 .. size - 1``.
 
     This is the swap-or-not shuffle (Hoang, Morris and Rogaway, 2012): each step pairs all indices off and swaps each
     pair or not by a hash, so it works for any size and needs neither a table nor a sort.
     """
-    partner = f"pmod(shiftright(xxhash64({key}, step), 1) - place, {size})"
-    swap = f"xxhash64({key}, step, greatest(place, {partner})) < 0"
-    return f"aggregate(sequence(1, {_PERMUTATION_STEPS}), {index}, (place, step) -> IF({swap}, {partner}, place))"
+
+    def swap_or_not(place: Column, step: Column) -> Column:
+        partner = F.pmod(F.shiftright(F.xxhash64(key, step), 1) - place, size)
+        return F.when(F.xxhash64(key, step, F.greatest(place, partner)) < 0, partner).otherwise(place)
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(_PERMUTATION_STEPS)), index, swap_or_not)
+
+
+def _document_key() -> Column:
+    """Tells apart different documents that share an id."""
+    return F.struct("doc_id", F.xxhash64("source", "text").alias("version")).alias("doc")
 
 
 def _targets(sizes: DataFrame, weights: DataFrame, share: float, max_epochs: int) -> DataFrame:
@@ -136,69 +195,72 @@ def _targets(sizes: DataFrame, weights: DataFrame, share: float, max_epochs: int
     Sources reach their caps in the order of cap over weight. Supposing the first k to be capped and sharing the rest
     never overstates the level, and gives it for the right k, so the level is the greatest of these guesses.
     """
-    weights = aggregate(weights.where("weight > 0"), ["source"], {"weight": "sum(CAST(weight AS DOUBLE))"})
-    sources = join_with_nulls(aggregate(sizes, ["source"], {"source_size": "sum(size)"}), weights, ["source"], "left")
-    sources = sources.selectExpr("*", f"IF(weight IS NULL, 0, {max_epochs} * source_size) AS cap")
-    by_filling = "ORDER BY cap / weight, source ROWS BETWEEN"
-    capped = f"coalesce(sum(cap) OVER ({by_filling} UNBOUNDED PRECEDING AND 1 PRECEDING), 0)"
-    sharing = f"sum(weight) OVER ({by_filling} CURRENT ROW AND UNBOUNDED FOLLOWING)"
-    guess = f"({literal(float(share))} * sum(source_size) OVER () - {capped}) / {sharing}"
-    target = "IF(weight IS NULL, 0, least(cap, weight * max(guess) OVER ()))"
-    return sources.selectExpr("*", f"{guess} AS guess").selectExpr("source", "source_size", f"{target} AS target")
-
-
-def _with_quotas(targets: DataFrame, block_words: int) -> DataFrame:
-    """Add each source's ``words`` to take, its ``blocks``, the ``quota`` of draws, and the quotas before it."""
-
-    def blocks_for(words: str) -> str:
-        return f"({words} + {block_words - 1}) DIV {block_words}"
-
-    sources = with_columns(targets, {"words": "CAST(rint(target) AS BIGINT)", "blocks": blocks_for("source_size")})
-    quota = f"IF(words = 0, 0, words DIV source_size * blocks + {blocks_for('words % source_size')})"
-    sources = sources.selectExpr("*", f"{quota} AS quota")
-    return sources.selectExpr("*", "sum(quota) OVER (ORDER BY source) - quota AS first_ticket")
+    weight, cap = F.col("weight"), F.col("cap")
+    weights = (
+        weights.where(weight > 0)
+        .groupBy(F.col("source").alias("name"))
+        .agg(F.sum(weight.cast("double")).alias("weight"))
+    )
+    all_sources, by_filling = Window.partitionBy(), Window.orderBy(cap / weight, "source")
+    capped = F.coalesce(F.sum(cap).over(by_filling.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    sharing = F.sum(weight).over(by_filling.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    level = F.max("guess").over(all_sources)
+    return (
+        sizes.groupBy("source")
+        .agg(F.sum("size").alias("source_size"))
+        .join(weights, F.col("source").eqNullSafe(F.col("name")), "left")
+        .withColumn("cap", F.when(weight.isNull(), 0).otherwise(max_epochs * F.col("source_size")))
+        .withColumn("guess", (float(share) * F.sum("source_size").over(all_sources) - capped) / sharing)
+        .withColumn("target", F.when(weight.isNull(), 0).otherwise(F.least(cap, weight * level)))
+        .select("source", "source_size", "target")
+    )
 
 
 def _draws(sources: DataFrame, shard_blocks: int, seed: int) -> DataFrame:
     """``shard, source, draw``, where a source's draws are numbered from 0 up to its quota."""
-    drawing = sources.where("quota > 0").select("source", "quota", "first_ticket")
-    (slots,) = drawing.selectExpr("coalesce(sum(quota), 0)").first()
-    counts = checkpointed(_multinomial_counts(drawing, slots, shard_blocks, seed))
-    numbered = with_sums_before(counts, ["source"], "shard", f"shard DIV {_SHARDS_PER_STRIPE}", {"first": "drawn"})
-    by_chance = numbered.where("first < quota").selectExpr(
-        "shard", "source", "explode(sequence(first, least(first + drawn, quota) - 1)) AS draw"
+    quota, first_ticket, ticket, drawn, first = map(F.col, ["quota", "first_ticket", "ticket", "drawn", "first"])
+    drawing = sources.where(quota > 0).select("source", quota, first_ticket)
+    slots = drawing.agg(F.sum(quota)).first()[0] or 0
+
+    # Every slot draws a ticket, of which each source owns its quota. That makes a shard's counts multinomial.
+    width, last_ticket = slots // _TICKET_RANGES + 1, first_ticket + quota - 1
+    ranges = F.sequence(F.floor(first_ticket / width), F.floor(last_ticket / width))
+    owners = drawing.withColumn("ticket_range", F.explode(ranges))
+    tickets = sources.sparkSession.range(slots).select(
+        F.floor(F.col("id") / shard_blocks).alias("shard"),
+        F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(slots)).alias("ticket"),
+    )
+    is_owner = (F.floor(ticket / width) == F.col("ticket_range")) & ticket.between(first_ticket, last_ticket)
+    counts = tickets.join(owners, is_owner).groupBy("shard", "source", "quota").agg(F.count("*").alias("drawn"))
+    counts = checkpointed(counts)
+    by_chance = (
+        with_sums_before(counts, ["source"], ["shard"], F.floor(F.col("shard") / _SHARDS_PER_STRIPE), {"first": drawn})
+        .where(first < quota)
+        .select("shard", "source", F.explode(F.sequence(first, F.least(first + drawn, quota) - 1)).alias("draw"))
     )
-    short = join_with_nulls(drawing, aggregate(counts, ["source"], {"drawn": "sum(drawn)"}), ["source"], "left")
-    short = short.fillna({"drawn": 0}).where("drawn < quota")
-    closing_shard = f"{math.ceil(slots / shard_blocks)} + (draw - drawn) DIV ceil({shard_blocks} * quota / {slots})"
-    closing = short.selectExpr("*", "explode(sequence(drawn, quota - 1)) AS draw")
-    return by_chance.union(closing.selectExpr(f"{closing_shard} AS shard", "source", "draw"))
-
-
-def _multinomial_counts(sources: DataFrame, slots: int, shard_blocks: int, seed: int) -> DataFrame:
-    """How often each shard has ``drawn`` each source. A slot draws a ticket, of which a source owns its quota."""
-    width = slots // _TICKET_RANGES + 1
-    ranges = f"sequence(first_ticket DIV {width}, (first_ticket + quota - 1) DIV {width})"
-    owners = sources.selectExpr("*", f"explode({ranges}) AS ticket_range")
-    tickets = sources.sparkSession.range(slots).selectExpr(
-        f"id DIV {shard_blocks} AS shard", f"pmod(xxhash64({seed}, id), {slots}) AS ticket"
+
+    totals = counts.groupBy(F.col("source").alias("name")).agg(F.sum(drawn).alias("drawn"))
+    per_shard = F.ceil(shard_blocks * quota / slots)
+    closing_shard = math.ceil(slots / shard_blocks) + F.floor((F.col("draw") - drawn) / per_shard)
+    closing = (
+        drawing.join(totals, F.col("source").eqNullSafe(F.col("name")), "left")
+        .fillna({"drawn": 0})
+        .where(drawn < quota)
+        .withColumn("draw", F.explode(F.sequence(drawn, quota - 1)))
+        .select(closing_shard.alias("shard"), "source", "draw")
     )
-    owned = f"ticket DIV {width} = ticket_range AND ticket >= first_ticket AND ticket < first_ticket + quota"
-    return aggregate(tickets.join(owners, F.expr(owned)), ["shard", "source", "quota"], {"drawn": "count(*)"})
+    return by_chance.union(closing)
 
 
 def _block_spans(sizes: DataFrame, block_words: int, seed: int) -> DataFrame:
     """Which words of which documents each ``source, block`` holds."""
-    filled = sizes.where("size > 0").selectExpr("*", f"xxhash64({seed}, doc) AS turn")
-    placed = with_sums_before(filled, ["source"], "turn, doc", hash_stripe(sizes.sparkSession, "turn"), {"at": "size"})
-    touched = f"sequence(at DIV {block_words}, (at + size - 1) DIV {block_words})"
-    first, end = f"greatest(at, block * {block_words})", f"least(at + size, (block + 1) * {block_words})"
-    return placed.selectExpr("*", f"explode({touched}) AS block").selectExpr(
-        "source",
-        "block",
-        "doc",
-        "size",
-        f"{first} - at AS start",
-        f"{end} - {first} AS length",
-        f"{first} % {block_words} AS offset",
+    at, size, block = F.col("at"), F.col("size"), F.col("block")
+    filled = sizes.where(size > 0).withColumn("turn", F.xxhash64(F.lit(seed), "doc"))
+    stripe = hash_stripe(sizes.sparkSession, F.col("turn"))
+    first, end = F.greatest(at, block * block_words), F.least(at + size, (block + 1) * block_words)
+    return (
+        with_sums_before(filled, ["source"], ["turn", "doc"], stripe, {"at": size})
+        .withColumn("block", F.explode(F.sequence(F.floor(at / block_words), F.floor((at + size - 1) / block_words))))
+        .withColumns({"start": first - at, "length": end - first, "offset": first % block_words})
+        .select("source", "block", "doc", "size", "start", "length", "offset")
     )

@@ -1,29 +1,63 @@
 """Packing documents into training sequences without cutting any that would fit into one.
 
 The method is best-fit decreasing over the whole corpus (Ding et al., "Fewer Truncations Improve Language Modeling",
-2024). Spark counts the pieces of each length, :mod:`~sheetmill.llm.best_fit` plans from those counts, and every piece
-finds its place in the plan by its rank among the pieces of its length.
+2024). Pieces of equal length are interchangeable, and so are bins with equal room. One step can therefore fill a whole
+run of bins, and the packing of any number of pieces is described by a plan whose size depends on the capacity alone.
+
+Spark counts the pieces of each length, :func:`plan_best_fit` plans from those counts, and every piece finds its place
+in the plan by its rank among the pieces of its length.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterator, Mapping
+from itertools import chain, islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from sheetmill.llm.arrays import bounds_of, cut_bytes, run_numbers, slices_of
-from sheetmill.llm.best_fit import Placement, plan_best_fit
-from sheetmill.llm.encoding import ID_TYPE, WordEncoder
-from sheetmill.llm.expressions import TEXT, hash_stripe
+from sheetmill.llm.arrays import bounds_of, bytes_of, cut_bytes, run_numbers, slices_of
+from sheetmill.llm.text import hash_stripe, spread_small_file
 from sheetmill.operators.hot_keys import with_sums_before
 from sheetmill.runtime import checkpointed, local_frame
 
+VOCABULARY_FILE = "byte_bpe_50k.json"
+ID_TYPE = np.dtype("<u4")
+
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, token_ids binary"
+_REMEMBERED_WORDS = 500_000
+_REMEMBERED_WORD_BYTES = 64
+_WORDS_PER_CALL = 128
+_BYTES_PER_BATCH = 1 << 13
+# In UTF-8, all white space starts with a byte up to 0x20 or with one of these four.
+_STARTS_NO_SPACE = np.array([byte > 0x20 and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256)])
+_IS_ASCII_LETTER = np.array([byte < 128 and chr(byte).isalpha() for byte in range(256)])
+
+
+def best_fit_packing(
+    spark: SparkSession, data_dir: str, output: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2048 tokens, with a checksum of its ids.
+
+    With ``output``, the sequences themselves are saved there. The vocabulary is looked for in ``tokenizer_dir``, by
+    default the folder that ``TOKENIZER_DIR`` names.
+    """
+    docs = spread_small_file(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    pieces = cut_into_pieces(docs, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
+    pieces = pieces.withColumn("ids_crc32", F.crc32("token_ids"))
+    # The ids are most of the data, so they are shuffled only if they are to be saved.
+    packed = pack_pieces(pieces if output else pieces.drop("token_ids"))
+    if output:
+        assemble_sequences(packed).write.parquet(output)
+    return packed.drop("token_ids")
 
 
 def cut_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
@@ -47,7 +81,8 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048,
                 ids, bounds = encoder.encode(batch["text"][part])
                 yield _pieces(batch["doc_id"][part], np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1, capacity)
 
-    return docs.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", f"{TEXT} AS text").mapInArrow(cut, _PIECES)
+    text = F.make_valid_utf8(F.coalesce("text", F.lit("")))
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text")).mapInArrow(cut, _PIECES)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
@@ -57,37 +92,193 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     pseudorandom order, which also parts repeated rows. A piece whose length is null, or not between 1 and the
     capacity, gets nulls.
     """
-    spark = pieces.sparkSession
-    rows = pieces.drop("sequence_id", "offset").selectExpr(
-        "struct(*) AS piece",
-        f"IF(length BETWEEN 1 AND {capacity}, length, 0) AS length",
-        "xxhash64(monotonically_increasing_id()) AS draw",
+    spark, length, rank = pieces.sparkSession, F.col("length"), F.col("rank")
+    rows = pieces.drop("sequence_id", "offset").select(
+        F.struct("*").alias("piece"),
+        F.when(length.between(1, capacity), length).otherwise(0).alias("length"),
+        F.xxhash64(F.monotonically_increasing_id()).alias("draw"),
     )
     rows = checkpointed(rows)
-    counts = dict(rows.where("length > 0").groupBy("length").count().collect())
+    # The capacity bounds both the counts and the plan, whatever the size of the corpus.
+    counts = dict(rows.where(length > 0).groupBy(length).count().collect())
     placements = [placement._asdict() for placement in plan_best_fit(counts, capacity)]
     plan = local_frame(spark, placements, ", ".join(f"{name} bigint" for name in Placement._fields))
-    ranked = with_sums_before(rows, ["length"], "draw", hash_stripe(spark, "draw"), {"rank": "1"})
-    planned = F.expr("length = planned_length AND rank >= first_rank AND rank < end_rank")
-    return ranked.join(F.broadcast(plan.withColumnRenamed("length", "planned_length")), planned, "left").selectExpr(
-        "piece.*",
-        "first_bin + (rank - first_rank) DIV per_bin AS sequence_id",
-        "first_offset + (rank - first_rank) % per_bin * length AS offset",
+
+    is_planned = (length == F.col("planned_length")) & (rank >= F.col("first_rank")) & (rank < F.col("end_rank"))
+    turn, per_bin = rank - F.col("first_rank"), F.col("per_bin")
+    return (
+        with_sums_before(rows, ["length"], ["draw"], hash_stripe(spark, F.col("draw")), {"rank": F.lit(1)})
+        .join(F.broadcast(plan.withColumnRenamed("length", "planned_length")), is_planned, "left")
+        .select(
+            "piece.*",
+            (F.col("first_bin") + F.floor(turn / per_bin)).alias("sequence_id"),
+            (F.col("first_offset") + turn % per_bin * length).alias("offset"),
+        )
     )
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence: ``sequence_id, token_ids``, and the ``doc_ids`` and ``lengths`` for attention masks."""
-    in_order = F.expr("sort_array(collect_list(struct(offset, doc_id, length, token_ids))) AS pieces")
-    sequences = packed.where("sequence_id IS NOT NULL").groupBy("sequence_id").agg(in_order)
-    return sequences.selectExpr(
-        "sequence_id",
-        "aggregate(pieces.token_ids, X'', (joined, ids) -> concat(joined, ids)) AS token_ids",
-        "pieces.doc_id AS doc_ids",
-        "pieces.length AS lengths",
+    return (
+        packed.where(F.col("sequence_id").isNotNull())
+        .groupBy("sequence_id")
+        .agg(F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "token_ids"))).alias("pieces"))
+        .select(
+            "sequence_id",
+            F.aggregate("pieces.token_ids", F.lit(b""), lambda joined, ids: F.concat(joined, ids)).alias("token_ids"),
+            F.col("pieces.doc_id").alias("doc_ids"),
+            F.col("pieces.length").alias("lengths"),
+        )
     )
 
 
+class Placement(NamedTuple):
+    """The items of a length ranked from ``first_rank`` to before ``end_rank`` go, in turn, into consecutive bins."""
+
+    length: int
+    first_rank: int
+    end_rank: int
+    first_bin: int
+    per_bin: int
+    first_offset: int
+
+
+class OpenBins:
+    """Runs of bins by their remaining capacity, under a segment tree that holds the largest capacity of each range."""
+
+    def __init__(self, capacity: int):
+        self._leaves = 1 << capacity.bit_length()
+        self._largest = [0] * (2 * self._leaves)
+        self._runs: dict[int, list[range]] = defaultdict(list)
+
+    def add(self, room: int, bins: range) -> None:
+        if room and bins:
+            self._runs[room].append(bins)
+            self._refresh(room)
+
+    def take_tightest(self, length: int) -> tuple[int, range]:
+        """Remove a run of the bins with the least room that is enough for the length. There must be such a bin."""
+        node = 1
+        while node < self._leaves:
+            node = 2 * node if self._largest[2 * node] >= length else 2 * node + 1
+        room = node - self._leaves
+        bins = self._runs[room].pop()
+        self._refresh(room)
+        return room, bins
+
+    def _refresh(self, room: int) -> None:
+        node = self._leaves + room
+        self._largest[node] = room if self._runs[room] else 0
+        while node := node // 2:
+            self._largest[node] = max(self._largest[2 * node], self._largest[2 * node + 1])
+
+
+def plan_best_fit(counts: Mapping[int, int], capacity: int) -> list[Placement]:
+    """The placements that best-fit decreasing makes, given how many items there are of each length.
+
+    Each length splits at most two runs of bins, and a bin holds fewer than ``sqrt(2 * capacity)`` different lengths.
+    So there are fewer than ``(2 * capacity) ** 1.5`` placements, and usually about ``3 * capacity``.
+    """
+    if not all(0 < length <= capacity for length in counts):
+        raise ValueError(f"lengths must lie between 1 and {capacity}")
+    open_bins = OpenBins(capacity)
+    open_bins.add(capacity, range(sum(counts.values())))
+    plan = []
+    for length in sorted(counts, reverse=True):
+        placed = 0
+        while waiting := counts[length] - placed:
+            room, bins = open_bins.take_tightest(length)
+            # A bin that has taken an item stays the tightest for as long as another one fits.
+            per_bin = min(room // length, waiting)
+            filled = bins[: waiting // per_bin]
+            end_rank = placed + per_bin * len(filled)
+            plan.append(Placement(length, placed, end_rank, filled.start, per_bin, capacity - room))
+            open_bins.add(room - per_bin * length, filled)
+            open_bins.add(room, bins[len(filled) :])
+            placed = end_rank
+    return plan
+
+
+class WordEncoder:
+    """Gives exactly the ids of ``tokenizer.encode(text, add_special_tokens=False)``, several times faster.
+
+    A byte-level vocabulary never merges across the start of a word, so texts are cut there and repeated words are
+    looked up. With any other kind of vocabulary, and around special tokens, whole texts go to the library.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        splitter = tokenizer.pre_tokenizer
+        self._tokenizer = tokenizer
+        self._special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        self._by_word = (
+            tokenizer.normalizer is None
+            and isinstance(splitter, ByteLevel)
+            and splitter.use_regex
+            and not splitter.add_prefix_space
+            and not any(" " in token for token in self._special)
+        )
+        tokens = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
+        self._token_bytes = np.array([len(token or "") for token in tokens])
+        self._known: dict[bytes, bytes] = {}
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts end to end, and the bounds of each text in them."""
+        data, text_bounds = bytes_of(texts)
+        word_bounds = self._word_bounds(texts, data, text_bounds)
+        words = cut_bytes(data, word_bounds).dictionary_encode()
+        ids, id_bounds = bytes_of(self._ids_of(words.dictionary).take(words.indices))
+        return ids.view(ID_TYPE), id_bounds[np.searchsorted(word_bounds, text_bounds)] // ID_TYPE.itemsize
+
+    def _word_bounds(self, texts: pa.Array, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+        cuts = np.zeros(len(data) + 1, bool)
+        before, after = data[:-1], data[1:]
+        spaces = np.flatnonzero((before == ord(" ")) | (before == ord("\n")))
+        cuts[spaces[_STARTS_NO_SPACE[after[spaces]]]] = True
+        stops = np.flatnonzero((after == ord(".")) | (after == ord(",")))
+        cuts[stops[_IS_ASCII_LETTER[before[stops]]] + 1] = True
+        for row in np.flatnonzero(~self._divisible(texts)):
+            cuts[text_bounds[row] : text_bounds[row + 1]] = False
+        cuts[text_bounds] = True
+        return np.flatnonzero(cuts)
+
+    def _divisible(self, texts: pa.Array) -> np.ndarray:
+        """Which texts have the ids of their words, one after the other."""
+        divisible = np.full(len(texts), self._by_word)
+        for token in self._special:
+            divisible[pc.indices_nonzero(pc.match_substring(texts, token))] = False
+        return divisible
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of each word as one binary value."""
+        ids = pa.array(list(map(self._known.get, words.to_numpy(zero_copy_only=False))), pa.large_binary())
+        new_words = words.filter(ids.is_null())
+        spaced = pc.match_substring_regex(new_words.cast(pa.large_string()), r"^ [\pL\pN]")
+        spaced = pc.and_(spaced, self._divisible(new_words))
+        new_ids = pa.nulls(len(new_words), pa.large_binary())
+        for chosen, ask in ((spaced, self._ask_together), (pc.invert(spaced), self._ask)):
+            new_ids = pc.replace_with_mask(new_ids, chosen, ask(new_words.filter(chosen)))
+        short = pc.less_equal(pc.binary_length(new_words), _REMEMBERED_WORD_BYTES)
+        learned = zip(*(values.filter(short).to_numpy(zero_copy_only=False) for values in (new_words, new_ids)))
+        self._known.update(islice(learned, _REMEMBERED_WORDS - len(self._known)))
+        return pc.replace_with_mask(ids, ids.is_null(), new_ids)
+
+    def _ask_together(self, words: pa.Array) -> pa.Array:
+        """Encode words that start with a space as running text, and part the ids by the bytes that they spell."""
+        data, bounds = bytes_of(words)
+        running_texts = cut_bytes(data, np.append(bounds[:-1:_WORDS_PER_CALL], bounds[-1]))
+        ids = bytes_of(self._ask(running_texts))[0].view(ID_TYPE)
+        return cut_bytes(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds) * ID_TYPE.itemsize)
+
+    def _ask(self, texts: pa.Array) -> pa.Array:
+        parts = [pa.array([], pa.large_binary())]
+        for part in slices_of(texts, _BYTES_PER_BATCH):
+            strings = texts[part].cast(pa.large_string()).to_pylist()
+            ids = [encoded.ids for encoded in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
+            flat = np.fromiter(chain.from_iterable(ids), ID_TYPE)
+            parts.append(cut_bytes(flat, bounds_of(list(map(len, ids))) * ID_TYPE.itemsize))
+        return pa.concat_arrays(parts)
+
+
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int) -> pa.RecordBatch:
     full_pieces = (sizes - 1) // capacity
     first_pieces = bounds_of(full_pieces + 1)

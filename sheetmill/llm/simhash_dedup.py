@@ -1,9 +1,14 @@
 """Near-duplicate documents by SimHash, found through a Gray-order hierarchical index.
 
+Neighbours in Gray order share many bits. Every node of the index stands for a run of them and records, as a mask and a
+pattern, the bits on which they all agree. A child only adds to its parent's bits, so the differences between two nodes
+accumulate on the way down, and once they pass the limit nothing below the two can match (Tang et al., "Efficient
+Processing of Hamming-Distance-Based Similarity-Search Queries Over MapReduce", 2015).
+
 Spark sorts the distinct fingerprints by Gray rank and cuts them into blocks of equal size. The upper levels of the
 index are small tables of the bits that blocks, and runs of blocks, have in common; joining them from the root down
-leaves the pairs of blocks that may hold a match. Tasks continue the descent inside those blocks with
-:mod:`~sheetmill.llm.gray_tree`. The search is exact, and a group of copies costs one fingerprint.
+leaves the pairs of blocks that may hold a match. Tasks continue the descent inside those blocks with a
+:class:`GrayTree`. The search is exact, and a group of copies costs one fingerprint.
 """
 
 from __future__ import annotations
@@ -14,19 +19,32 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetmill.llm.arrays import unite
 from sheetmill.llm.components import with_component_ids
-from sheetmill.llm.expressions import ascii_lower, signed, spaced_words
-from sheetmill.llm.gray_tree import GRAY_SHIFTS, GrayTree
-from sheetmill.llm.simhash import simhash
+from sheetmill.llm.text import ascii_lower, signed, simhash, spaced_words, spread_small_file
 from sheetmill.operators.hot_keys import salted_join
-from sheetmill.runtime import Scratch, aggregate, checkpointed, task_count
+from sheetmill.runtime import Scratch, checkpointed, task_count
+
+GRAY_SHIFTS = (1, 2, 4, 8, 16, 32)
 
 # An upper node has 2 ** _LEVEL_BITS children.
 _LEVEL_BITS = 4
+_LEAF_SIZE = 8
+_PAIRS_AT_ONCE = 1 << 14
+
+
+def simhash_groups(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Each document's SimHash in hexadecimal and the smallest id in its group; saved to ``output`` if given."""
+    docs = spread_small_file(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    groups = group_by_simhash(docs).select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
+    )
+    if output:
+        groups.write.parquet(output)
+    return groups
 
 
 def simhash_documents(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
@@ -35,15 +53,17 @@ def simhash_documents(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     Words lie between ASCII white space and have A-Z in lower case. A text of fewer words than a shingle is one
     shingle, and a null text or one without words has the fingerprint 0.
     """
+    words = F.col("words")
 
-    def hash_at(first: str) -> str:
-        shingle = ", ".join(f"get(words, {first} + {place})" for place in range(shingle_words))
-        return f"xxhash64(concat_ws(' ', {shingle}))"
+    def hash_at(first: Column) -> Column:
+        return F.xxhash64(F.concat_ws(" ", *(F.get(words, first + place) for place in range(shingle_words))))
 
-    words = docs.selectExpr("doc_id", "hash(text) AS version", f"{spaced_words(ascii_lower('text'))} AS words")
-    count = f"greatest(size(words) - {shingle_words - 1}, least(size(words), 1))"
-    printed = simhash(words, ["doc_id", "version"], count, hash_at)
-    return printed.selectExpr("doc_id", "explode(array_repeat(fingerprint, int(copies))) AS fingerprint")
+    lowered = ascii_lower(F.col("text"))
+    worded = docs.select("doc_id", F.hash("text").alias("version"), spaced_words(lowered).alias("words"))
+    shingles = F.greatest(F.size(words) - (shingle_words - 1), F.least(F.size(words), F.lit(1)))
+    for_each_copy = F.explode(F.array_repeat("fingerprint", F.col("copies").cast("int")))
+    printed = simhash(worded, ["doc_id", "version"], shingles, hash_at)
+    return printed.select("doc_id", for_each_copy.alias("fingerprint"))
 
 
 def group_by_simhash(
@@ -65,22 +85,29 @@ def group_fingerprints(prints: DataFrame, max_distance: int = 3, block_size: int
         distinct = prints.groupBy(F.col("fingerprint").alias("node")).agg(F.min("doc_id").alias("first_id"))
         distinct = scratch.save(distinct)
         blocks = scratch.save(_gray_blocks(distinct, block_size))
-        search = partial(_search, max_distance=max_distance)
-        edges = _with_members(_near_blocks(blocks, max_distance), blocks).mapInArrow(search, "a bigint, b bigint")
-        groups = checkpointed(with_component_ids(distinct, edges).selectExpr("node AS fingerprint", "component_id"))
+        pairs = _near_blocks(blocks, max_distance)
+        for side in "ab":
+            pairs = pairs.join(blocks.select("block", "members").toDF(side, f"{side}_members").hint("merge"), side)
+        edges = pairs.mapInArrow(partial(_search, max_distance=max_distance), "a bigint, b bigint")
+        groups = with_component_ids(distinct, edges).select(F.col("node").alias("fingerprint"), "component_id")
+        groups = checkpointed(groups)
     return salted_join(prints, groups, ["fingerprint"], "doc_id")
 
 
 def _gray_blocks(distinct: DataFrame, block_size: int) -> DataFrame:
     """One row per block: its fingerprints in Gray order, and the bits that are 1, and 0, in all of them."""
-    ranked = distinct.selectExpr("node", "node AS rank")
+    rank = F.col("rank")
+    ranked = distinct.select("node", F.col("node").alias("rank"))
     for shift in GRAY_SHIFTS:
-        ranked = ranked.withColumn("rank", F.expr(f"rank ^ shiftrightunsigned(rank, {shift})"))
-    unsigned_rank = F.expr(f"rank ^ {signed(1 << 63)}L")
+        ranked = ranked.withColumn("rank", rank.bitwiseXOR(F.shiftrightunsigned(rank, shift)))
+    unsigned_rank = rank.bitwiseXOR(signed(1 << 63))
     count = max(math.ceil(distinct.count() / block_size), math.isqrt(4 * task_count(distinct.sparkSession)))
-    in_order = ranked.repartitionByRange(count, unsigned_rank).sortWithinPartitions(unsigned_rank)
-    numbered = in_order.select(F.spark_partition_id().alias("block"), "node")
-    return numbered.mapInArrow(_as_block, "block bigint, ones bigint, zeros bigint, members binary")
+    return (
+        ranked.repartitionByRange(count, unsigned_rank)
+        .sortWithinPartitions(unsigned_rank)
+        .select(F.spark_partition_id().alias("block"), "node")
+        .mapInArrow(_as_block, "block bigint, ones bigint, zeros bigint, members binary")
+    )
 
 
 def _as_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,26 +120,23 @@ def _as_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _near_blocks(blocks: DataFrame, max_distance: int) -> DataFrame:
     """The pairs ``a, b`` of blocks that the upper levels of the index cannot tell apart by more than the distance."""
-    (last_block,) = blocks.selectExpr("coalesce(max(block), 0)").first()
-    may_match = f"a <= b AND bit_count(a_ones & b_zeros | a_zeros & b_ones) <= {max_distance}"
-    pairs = blocks.sparkSession.range(1, numPartitions=1).selectExpr("id AS a", "id AS b")
+    last_block = blocks.agg(F.max("block")).first()[0] or 0
+    differing = F.col("a_ones").bitwiseAND(F.col("b_zeros")).bitwiseOR(F.col("a_zeros").bitwiseAND(F.col("b_ones")))
+    may_match = (F.col("a") <= F.col("b")) & (F.bit_count(differing) <= max_distance)
+    pairs = blocks.sparkSession.range(1, numPartitions=1).select(F.col("id").alias("a"), F.col("id").alias("b"))
     for shift in reversed(range(0, last_block.bit_length(), _LEVEL_BITS)):
-        below = blocks.withColumn("node", F.shiftright("block", shift))
-        nodes = aggregate(below, ["node"], {"ones": "bit_and(ones)", "zeros": "bit_and(zeros)"})
+        nodes = (
+            blocks.groupBy(F.shiftright("block", shift).alias("node"))
+            .agg(F.bit_and("ones").alias("ones"), F.bit_and("zeros").alias("zeros"))
+            .select(F.shiftright("node", _LEVEL_BITS), "node", "ones", "zeros")
+        )
         for side in "ab":
-            children = nodes.select(F.shiftright("node", _LEVEL_BITS), "node", "ones", "zeros")
-            children = children.toDF("parent", side, f"{side}_ones", f"{side}_zeros")
+            children = nodes.toDF("parent", side, f"{side}_ones", f"{side}_zeros")
             pairs = pairs.withColumnRenamed(side, "parent").join(children, "parent").drop("parent")
         pairs = pairs.where(may_match).select("a", "b")
     return pairs
 
 
-def _with_members(pairs: DataFrame, blocks: DataFrame) -> DataFrame:
-    for side in "ab":
-        pairs = pairs.join(blocks.select("block", "members").toDF(side, f"{side}_members").hint("merge"), side)
-    return pairs
-
-
 def _search(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
     """For each pair of blocks a spanning forest of its links, which connects the same fingerprints with fewer edges."""
     for batch in batches:
@@ -125,3 +149,75 @@ def _search(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa
                 unite(roots, mine, right_start + theirs)
             linked = np.flatnonzero(roots != np.arange(len(nodes)))
             yield pa.record_batch({"a": nodes[linked], "b": nodes[roots[linked]]})
+
+
+def gray_ranks(fingerprints: np.ndarray) -> np.ndarray:
+    """The place of each unsigned fingerprint in the reflected Gray code."""
+    ranks = fingerprints.copy()
+    for shift in GRAY_SHIFTS:
+        ranks ^= ranks >> shift
+    return ranks
+
+
+class GrayTree:
+    """The index of distinct unsigned fingerprints that are sorted by Gray rank. Node 0 is the root."""
+
+    def __init__(self, fingerprints: np.ndarray):
+        self.fingerprints = fingerprints
+        levels = list(_levels(gray_ranks(fingerprints)))
+        self.starts, self.ends = map(np.concatenate, zip(*levels))
+        self.is_leaf = self.ends - self.starts <= _LEAF_SIZE
+        # A leaf is its own only child, so that it can wait while the other tree is still descending.
+        self.children = np.column_stack([np.arange(len(self.starts)), np.full(len(self.starts), -1)])
+        self.children[~self.is_leaf] = np.arange(1, len(self.starts)).reshape(-1, 2)
+        padded = np.append(fingerprints, fingerprints[-1])
+        runs = [np.column_stack(level).ravel() for level in levels]
+        self.patterns = np.concatenate([np.bitwise_and.reduceat(padded, bounds)[::2] for bounds in runs])
+        self.masks = self.patterns | ~np.concatenate([np.bitwise_or.reduceat(padded, bounds)[::2] for bounds in runs])
+        self.members = fingerprints[np.minimum(self.starts[:, None] + np.arange(_LEAF_SIZE), self.ends[:, None] - 1)]
+
+    def near_pairs(self, other: GrayTree, max_distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The indices in both trees of all fingerprints within the distance, in batches of bounded size.
+
+        A pair may come more than once. Within one tree it comes in at least one of its two orders.
+        """
+        pending = [(np.zeros(1, np.intp), np.zeros(1, np.intp))]
+        while pending:
+            left, right = pending.pop()
+            differences = (self.patterns[left] ^ other.patterns[right]) & self.masks[left] & other.masks[right]
+            alive = np.bitwise_count(differences) <= max_distance
+            left, right = left[alive], right[alive]
+            arrived = self.is_leaf[left] & other.is_leaf[right]
+            yield self._compare_leaves(other, left[arrived], right[arrived], max_distance)
+            left = np.repeat(self.children[left[~arrived]], 2)
+            right = np.tile(other.children[right[~arrived]], 2).ravel()
+            wanted = (left >= 0) & (right >= 0)
+            if other is self:
+                wanted &= self.starts[left] <= self.starts[right]
+            left, right = left[wanted], right[wanted]
+            for first in range(0, len(left), _PAIRS_AT_ONCE):
+                pending.append((left[first : first + _PAIRS_AT_ONCE], right[first : first + _PAIRS_AT_ONCE]))
+
+    def _compare_leaves(
+        self, other: GrayTree, left: np.ndarray, right: np.ndarray, max_distance: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        near = np.bitwise_count(self.members[left][:, :, None] ^ other.members[right][:, None, :]) <= max_distance
+        pair, mine, theirs = np.unravel_index(np.flatnonzero(near), near.shape)
+        return self._index(left[pair], mine), other._index(right[pair], theirs)
+
+    def _index(self, leaves: np.ndarray, places: np.ndarray) -> np.ndarray:
+        return np.minimum(self.starts[leaves] + places, self.ends[leaves] - 1)
+
+
+def _levels(ranks: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The starts and ends of the nodes, level by level. A node splits at the first bit on which its ranks differ."""
+    starts, ends = np.array([0]), np.array([len(ranks)])
+    while len(starts):
+        yield starts, ends
+        inner = ends - starts > _LEAF_SIZE
+        starts, ends = starts[inner], ends[inner]
+        varying = ranks[starts] ^ ranks[ends - 1]
+        for shift in GRAY_SHIFTS:
+            varying |= varying >> shift
+        middles = np.searchsorted(ranks, ranks[ends - 1] & ~(varying >> 1))
+        starts, ends = np.column_stack([starts, middles]).ravel(), np.column_stack([middles, ends]).ravel()

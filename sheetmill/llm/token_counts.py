@@ -7,18 +7,22 @@ lowest-ranked pair, all at once, and those that have none left drop out with the
 from __future__ import annotations
 
 import heapq
+import os
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from sheetmill.llm.arrays import bounds_of, bytes_of, cut_bytes, run_sums, slices_of
-from sheetmill.llm.expressions import TEXT
+from sheetmill.llm.text import spread_small_file
+
+VOCABULARY_FILE = "piece_bpe_32k.model"
+TOKEN_LIMIT = 4096
 
 # SentencePiece writes a space as this character.
 _SPACE_MARK = "▁"
@@ -28,6 +32,25 @@ _CODE_POINTS = 0x110000
 _LONGEST_IN_STEP = 256
 
 
+def token_counts(
+    spark: SparkSession, data_dir: str, output: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """The bytes and tokens of each document, and whether it is too long for a context; saved to ``output`` if given.
+
+    The vocabulary is looked for in ``tokenizer_dir``, by default the folder that ``TOKENIZER_DIR`` names.
+    """
+    docs = spread_small_file(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    counts = count_tokens(docs, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)).select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        "n_tokens",
+        (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"),
+    )
+    if output:
+        counts.write.parquet(output)
+    return counts
+
+
 def count_tokens(docs: DataFrame, model_file: str) -> DataFrame:
     """Add ``n_tokens``: the tokens of each whole ``text``, without begin and end tokens, as SentencePiece counts them.
 
@@ -46,7 +69,7 @@ def count_tokens(docs: DataFrame, model_file: str) -> DataFrame:
             for part in slices_of(texts):
                 yield pa.array(counter.count(texts[part].to_pylist()))
 
-    return docs.withColumn("n_tokens", n_tokens(F.expr(TEXT)))
+    return docs.withColumn("n_tokens", n_tokens(F.make_valid_utf8(F.coalesce("text", F.lit("")))))
 
 
 def merge_tables(processor: SentencePieceProcessor) -> dict[str, np.ndarray]:

@@ -15,11 +15,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetmill.llm.arrays import bytes_of, hash_terms, run_numbers, run_starts, slices_of, words_of
-from sheetmill.llm.expressions import TEXT
+from sheetmill.llm.text import spread_small_file
 from sheetmill.runtime import local_frame
 
 MAX_FEATURES = 50_000
@@ -61,6 +61,32 @@ class ToxicityModel:
         return _hazard(np.bincount(sentences.sentence, term_weights[sentences.term], len(sentences.bounds) - 1))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Each document's toxicity, the sentences that cause it, and whether its label was held out of training.
+
+    The scores are saved to ``output`` if it is given.
+    """
+    docs = spread_small_file(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    scores = score_toxicity(docs, toxicity_model(spark, data_dir)).select(
+        "doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score", "predicted", "offending"
+    )
+    if output:
+        scores.write.parquet(output)
+    return scores
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model learnt from a folder's labelled documents, except for the held-out ones."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    return fit_toxicity(docs, labels.where(~is_held_out(F.col("doc_id"))))
+
+
+def is_held_out(doc_id: Column) -> Column:
+    """Whether a document is in the quarter whose labels are kept for judging the model."""
+    return F.crc32(doc_id.cast("string")) % 4 == 2
+
+
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, max_documents: int = 20_000, max_bytes: int = 32 << 20
 ) -> ToxicityModel:
@@ -70,11 +96,20 @@ def fit_toxicity(
     ``max_bytes`` together. Null ids and labels are ignored, and a text that has both labels counts as toxic. Without
     examples of both kinds the model scores everything 0.
     """
-    texts = docs.selectExpr("doc_id", f"{TEXT} AS text", "xxhash64(text) AS digest")
-    sized = texts.selectExpr("doc_id", "digest", "octet_length(text) AS size").where(f"size <= {max_bytes}")
-    known = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
-    examples = sized.join(known, "doc_id").groupBy("digest", "size").agg(F.max("toxic").alias("toxic"))
-    drawn = examples.orderBy("digest").limit(max_documents).collect()
+    text = F.make_valid_utf8(F.coalesce("text", F.lit("")))
+    texts = docs.select("doc_id", text.alias("text"), F.xxhash64("text").alias("digest"))
+    toxic = F.col("toxic")
+    known = labels.where(toxic.isNotNull()).groupBy("doc_id").agg(F.max(toxic.cast("int")).alias("toxic"))
+    drawn = (
+        texts.select("doc_id", "digest", F.octet_length("text").alias("size"))
+        .where(F.col("size") <= max_bytes)
+        .join(known, "doc_id")
+        .groupBy("digest", "size")
+        .agg(F.max(toxic).alias("toxic"))
+        .orderBy("digest")
+        .limit(max_documents)
+        .collect()
+    )
     totals = accumulate(example.size for example in drawn)
     chosen = [example.asDict() for example, total in zip(drawn, totals) if total <= max_bytes]
     wanted = F.broadcast(local_frame(docs.sparkSession, chosen, "digest bigint, toxic int"))
@@ -96,7 +131,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3
             for part in slices_of(texts):
                 yield judge_texts(texts[part], model, threshold)
 
-    verdict = judge(F.expr(TEXT))
+    verdict = judge(F.make_valid_utf8(F.coalesce("text", F.lit(""))))
     predicted = (verdict["score"] >= threshold).cast("int")
     return docs.withColumns({"score": verdict["score"], "predicted": predicted, "offending": verdict["offending"]})
 

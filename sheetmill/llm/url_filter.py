@@ -9,13 +9,16 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sheetmill.functions.sql import evaluated_once, literal
 from sheetmill.llm.components import connected_components
-from sheetmill.llm.expressions import ascii_lower
+from sheetmill.llm.text import ascii_lower, spread_small_file
 from sheetmill.operators.hot_keys import salted_join, with_group_totals
-from sheetmill.runtime import aggregate, broadcast_if_few, with_columns
+from sheetmill.runtime import broadcast_if_few
+
+BLOCKED_URLS = ("net/", "example.com/de/")
+ALLOWED_URLS = ("example.net/en/", "org/fr/")
 
 _QUOTE = "[\"']?"
 _NOT_MARKUP = r"(?is)<!--.*?(?:-->|\z)|<script\b.*?(?:</script>|\z)"
@@ -24,21 +27,58 @@ _META_REFRESH = rf"""(?i)<meta(?=[^<>]*\shttp-equiv\s*=\s*{_QUOTE}refresh\b)[^<>
 _TRACKING_PARAMETER = r"^(utm_\w+|fbclid|gclid)=|^$"
 
 
+def url_verdicts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Whether each page may be used, by the rule for its URL or else by those for the aliases that pages declare.
+
+    The verdicts are saved to ``output`` if it is given.
+    """
+    pages = spread_small_file(spark.read.parquet(f"{data_dir}/pages.parquet"))
+    verdicts = judge_urls(pages, rule_table(spark, BLOCKED_URLS, ALLOWED_URLS), declared_aliases(pages))
+    if output:
+        verdicts.write.parquet(output)
+    return verdicts
+
+
 def rule_table(spark: SparkSession, block: Iterable[str] = (), allow: Iterable[str] = ()) -> DataFrame:
     """A short list of rules written like ``example.com/news/`` as rows of ``host, path, verdict``."""
     rules = [(*rule.partition("/"), "block") for rule in block] + [(*rule.partition("/"), "allow") for rule in allow]
-    listed = literal([[host, slash + path, verdict] for host, slash, path, verdict in rules])
-    rows = spark.sql(f"SELECT explode(CAST({listed} AS ARRAY<ARRAY<STRING>>)) AS rule")
-    return rows.selectExpr("rule[0] AS host", "rule[1] AS path", "rule[2] AS verdict")
+    listed = F.lit([[host, slash + path, verdict] for host, slash, path, verdict in rules])
+    rows = spark.range(1, numPartitions=1).select(F.explode(listed.cast("array<array<string>>")).alias("rule"))
+    return rows.select(*(F.col("rule")[place].alias(name) for place, name in enumerate(["host", "path", "verdict"])))
 
 
 def declared_aliases(pages: DataFrame) -> DataFrame:
-    """``url, target`` for each canonical link and meta refresh in a page's ``html``, outside comments and scripts."""
-    declaring = pages.select("url", "html").where("html RLIKE '(?i)canonical|refresh'")
-    markup = declaring.selectExpr("url", f"regexp_replace(html, {literal(_NOT_MARKUP)}, '') AS html")
-    found = ", ".join(f"regexp_extract_all(html, {literal(tag)}, 1)" for tag in (_CANONICAL_LINK, _META_REFRESH))
-    references = markup.selectExpr("url", f"explode(concat({found})) AS reference")
-    return _resolved(references.selectExpr("url", "replace(reference, '&amp;', '&') AS reference"))
+    """``url, target`` for each canonical link and meta refresh in a page's ``html``, outside comments and scripts.
+
+    The target is a full URL without dot segments, however the page writes it.
+    """
+    url, html, reference, target = map(F.col, ["url", "html", "reference", "target"])
+    declared = F.concat(*(F.regexp_extract_all(html, F.lit(tag), 1) for tag in (_CANONICAL_LINK, _META_REFRESH)))
+    references = (
+        pages.where(html.rlike("(?i)canonical|refresh"))
+        .select(url, F.regexp_replace(html, _NOT_MARKUP, "").alias("html"))
+        .select(url, F.explode(declared).alias("reference"))
+        .withColumn("reference", F.replace(reference, F.lit("&amp;"), F.lit("&")))
+    )
+    origin = F.regexp_extract(url, "^.*?://[^/?#]*", 0)
+    absolute = (
+        F.when(reference.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), reference)
+        .when(reference.startswith("//"), F.concat(F.substring_index(url, "//", 1), reference))
+        .when(reference.startswith("/"), F.concat(origin, reference))
+        .when(reference.startswith("?"), F.concat(origin, _path(url), reference))
+        .when(reference.startswith("#"), url)
+        .otherwise(F.concat(origin, F.lit("/"), F.regexp_extract(_path(url), "/(.*/)", 1), reference))
+    )
+
+    def follow(kept: Column, segment: Column) -> Column:
+        parent = F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(1)))
+        return F.when(segment == ".", kept).when(segment == "..", parent).otherwise(F.array_append(kept, segment))
+
+    path = F.array_join(F.aggregate(F.split(_path(target), "/"), F.array().cast("array<string>"), follow), "/")
+    before, after = (F.regexp_extract(target, "^(.*?://[^/?#]*)[^?#]*(.*)", group) for group in (1, 2))
+    # The explode makes Spark work out a target once rather than at each of its uses.
+    targets = references.select(url, F.explode(F.array(absolute)).alias("target"))
+    return targets.withColumn("target", F.concat(before, path, after))
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -54,76 +94,64 @@ def judge_urls(pages: DataFrame, rules: DataFrame, aliases: DataFrame) -> DataFr
     ``://``, has an empty host and path and no aliases, and is allowed. Repeated rows get the same result, and other
     columns are ignored.
     """
-    rules = rules.where("host != '' AND verdict IN ('allow', 'block')").selectExpr(
-        f"{ascii_lower('host')} AS domain", "coalesce(path, '') AS prefix", "verdict = 'allow' AS allows"
+    rules = rules.where((F.col("host") != "") & F.col("verdict").isin("allow", "block")).select(
+        ascii_lower(F.col("host")).alias("domain"),
+        F.coalesce("path", F.lit("")).alias("prefix"),
+        (F.col("verdict") == "allow").alias("allows"),
     )
     rules = broadcast_if_few(rules)
-    located = pages.selectExpr(
-        "page_id", f"{_host('url')} AS host", f"{_path('url')} AS path", f"{_address('url')} AS address"
+    url, allows, blocked_alias = F.col("url"), F.col("allows"), F.col("blocked_alias")
+    located = pages.select(
+        "page_id", _host(url).alias("host"), _path(url).alias("path"), _address(url).alias("address")
+    )
+
+    components = connected_components(aliases.select(_address(url).alias("a"), _address(F.col("target")).alias("b")))
+    members = components.select(F.explode(F.array("node", "root")).alias("address"), "root").distinct()
+    judged = members.join(_deciding_rules(members, rules), "address", "left").select("address", "root", allows)
+    first_blocked = F.min(F.when(~allows, F.col("address"))).alias("blocked_alias")
+    inherited = with_group_totals(judged, ["root"], [first_blocked], "address").where(blocked_alias.isNotNull())
+
+    decisions = (
+        _deciding_rules(located, rules)
+        .unionByName(inherited.select("address", blocked_alias), allowMissingColumns=True)
+        .groupBy("address")
+        .agg(*(F.max(name).alias(name) for name in ("rule", "allows", "blocked_alias")))
     )
-    ruled = _deciding_rules(located.select("address"), rules)
-    inherited = _blocks_by_alias(aliases, rules)
-    known = ruled.unionByName(inherited, allowMissingColumns=True)
-    decisions = aggregate(known, ["address"], {name: f"max({name})" for name in ("rule", "allows", "blocked_alias")})
-    return salted_join(located, decisions, ["address"], "page_id").selectExpr(
+    return salted_join(located, decisions, ["address"], "page_id").select(
         "page_id",
         "host",
         "path",
         "rule",
-        "IF(coalesce(allows, blocked_alias IS NULL), 'allow', 'block') AS verdict",
-        "IF(rule IS NULL, blocked_alias, NULL) AS blocked_alias",
+        F.when(F.coalesce(allows, blocked_alias.isNull()), "allow").otherwise("block").alias("verdict"),
+        F.when(F.col("rule").isNull(), blocked_alias).alias("blocked_alias"),
     )
 
 
 def _deciding_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     """``address, rule, allows`` for each distinct address that a rule fits."""
-    url = "'://' || address"
-    located = addresses.selectExpr("address", f"split({_host(url)}, '[.]') AS labels", f"{_path(url)} AS path")
-    parents = "transform(labels, (label, skipped) -> array_join(slice(labels, skipped + 1, size(labels)), '.'))"
-    domains = located.selectExpr("address", "path", f"explode({parents}) AS domain")
-    fitting = domains.join(rules, "domain").where("startswith(path, prefix)")
-    best = "max(struct(length(domain || prefix), allows, domain || prefix AS rule))"
-    return aggregate(fitting, ["address"], {"best": best}).select("address", "best.rule", "best.allows")
-
-
-def _blocks_by_alias(aliases: DataFrame, rules: DataFrame) -> DataFrame:
-    """``address, blocked_alias`` for the members of each component that holds a blocked address."""
-    components = connected_components(aliases.selectExpr(f"{_address('url')} AS a", f"{_address('target')} AS b"))
-    members = components.selectExpr("explode(array(node, root)) AS address", "root").distinct()
-    judged = members.join(_deciding_rules(members.select("address"), rules), "address", "left")
-    first_blocked = {"blocked_alias": "min(IF(NOT allows, address, NULL))"}
-    marked = with_group_totals(judged.select("address", "root", "allows"), ["root"], first_blocked, "address")
-    return marked.where("blocked_alias IS NOT NULL").select("address", "blocked_alias")
+    url, labels, rule = F.concat(F.lit("://"), "address"), F.col("labels"), F.concat("domain", "prefix")
+    parents = F.transform(labels, lambda _, skipped: F.array_join(F.slice(labels, skipped + 1, F.size(labels)), "."))
+    return (
+        addresses.select("address", F.split(_host(url), "[.]").alias("labels"), _path(url).alias("path"))
+        .select("address", "path", F.explode(parents).alias("domain"))
+        .join(rules, "domain")
+        .where(F.col("path").startswith(F.col("prefix")))
+        .groupBy("address")
+        .agg(F.max(F.struct(F.length(rule).alias("length"), "allows", rule.alias("rule"))).alias("best"))
+        .select("address", "best.rule", "best.allows")
+    )
 
 
-def _host(url: str) -> str:
-    return ascii_lower(f"coalesce(regexp_extract({url}, '://([^/?#]*)', 1), '')")
+def _host(url: Column) -> Column:
+    return ascii_lower(F.coalesce(F.regexp_extract(url, "://([^/?#]*)", 1), F.lit("")))
 
 
-def _path(url: str) -> str:
-    return f"coalesce(regexp_extract({url}, '://[^/?#]*([^?#]*)', 1), '')"
+def _path(url: Column) -> Column:
+    return F.coalesce(F.regexp_extract(url, "://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def _address(url: str) -> str:
+def _address(url: Column) -> Column:
     """Host, path and the parameters that matter; null without a host."""
-    parameters = f"split(regexp_extract({url}, '://[^?#]*[?]?([^#]*)', 1), '&')"
-    query = f"array_join(filter({parameters}, parameter -> parameter NOT RLIKE {literal(_TRACKING_PARAMETER)}), '&')"
-    return f"nullif({_host(url)}, '') || {_path(url)} || rtrim('?', '?' || {query})"
-
-
-def _resolved(references: DataFrame) -> DataFrame:
-    """``url, target``, where the target is a page's ``reference`` as a full URL without dot segments."""
-    origin = "regexp_extract(url, '^.*?://[^/?#]*', 0)"
-    folder = f"'/' || regexp_extract({_path('url')}, '/(.*/)', 1)"
-    absolute = f"""CASE WHEN reference RLIKE '^[A-Za-z][A-Za-z0-9+.-]*:' THEN reference
-        WHEN reference LIKE '//%' THEN substring_index(url, '//', 1) || reference
-        WHEN reference LIKE '/%' THEN {origin} || reference
-        WHEN reference LIKE '?%' THEN {origin} || {_path("url")} || reference
-        WHEN reference LIKE '#%' THEN url
-        ELSE {origin} || {folder} || reference END"""
-    targets = references.selectExpr("url", f"{evaluated_once(absolute)} AS target")
-    step = """CASE segment WHEN '.' THEN kept WHEN '..' THEN slice(kept, 1, greatest(size(kept) - 1, 1))
-        ELSE array_append(kept, segment) END"""
-    segments = f"aggregate(split({_path('target')}, '/'), CAST(array() AS ARRAY<STRING>), (kept, segment) -> {step})"
-    before, after = (f"regexp_extract(target, '^(.*?://[^/?#]*)[^?#]*(.*)', {group})" for group in (1, 2))
-    return with_columns(targets, {"target": f"{before} || array_join({segments}, '/') || {after}"})
+    parameters = F.split(F.regexp_extract(url, "://[^?#]*[?]?([^#]*)", 1), "&")
+    query = F.array_join(F.filter(parameters, lambda parameter: ~parameter.rlike(_TRACKING_PARAMETER)), "&")
+    return F.concat(F.nullif(_host(url), F.lit("")), _path(url), F.rtrim(F.concat(F.lit("?"), query), F.lit("?")))

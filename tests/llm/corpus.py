@@ -1,12 +1,14 @@
 """Small made-up corpora, and plain versions of steps that several operators share."""
 
+import os
 import random
 import string
 from pathlib import Path
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
-from sheetmill.runtime import local_frame, with_columns
+from sheetmill.runtime import local_frame
 
 ODD_TEXTS = [
     None,
@@ -29,7 +31,11 @@ def frame(spark, rows, schema="doc_id bigint, text string"):
 
 def with_clashing(rows, names):
     """The rows with extra text columns, named like columns that an operator makes."""
-    return with_columns(rows, dict.fromkeys([*names.split(), "_salt", "_stripe", "odd.name"], "'unrelated'"))
+    return rows.withColumns(dict.fromkeys([*names.split(), "_salt", "_stripe", "odd.name"], F.lit("unrelated")))
+
+
+def vocabulary_file(name):
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def sample_rows(sample_dir, name):

@@ -5,8 +5,7 @@ from collections import defaultdict
 
 import pytest
 
-from sheetmill.llm import queries
-from sheetmill.llm.chat import Template, format_conversations
+from sheetmill.llm.chat import Template, format_conversations, maximal_chats
 from tests.llm.corpus import frame, sample_rows, with_clashing
 from tests.support.compare import rows_of, tuples_of
 
@@ -70,4 +69,4 @@ def test_no_turns_give_no_rows(spark):
 
 def test_sample_conversations_match_a_plain_search_for_prefixes(spark, sample_dir):
     rows = [(row["conv_id"], row["turn"], row["role"], row["text"]) for row in sample_rows(sample_dir, "conversations")]
-    assert joined_parts(queries.maximal_chats(spark, sample_dir)) == plain_format(rows)
+    assert joined_parts(maximal_chats(spark, sample_dir)) == plain_format(rows)

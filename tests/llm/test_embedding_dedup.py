@@ -5,8 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from sheetmill.llm import queries
-from sheetmill.llm.embedding_dedup import Tile, group_by_cosine, possible_pairs, quantise
+from sheetmill.llm.embedding_dedup import Tile, embedding_groups, group_by_cosine, possible_pairs, quantise
 from tests.llm.corpus import frame, sample_rows, smallest_reachable, with_clashing
 from tests.support.compare import tuples_of
 
@@ -63,4 +62,4 @@ def test_no_vectors_give_no_groups(spark):
 
 def test_sample_vectors_are_grouped_as_by_comparing_all_pairs(spark, sample_dir):
     rows = [(row["vec_id"], row["label"], row["embedding"]) for row in sample_rows(sample_dir, "embeddings")]
-    assert tuples_of(queries.embedding_groups(spark, sample_dir)) == plain_groups(rows)
+    assert tuples_of(embedding_groups(spark, sample_dir)) == plain_groups(rows)

@@ -2,9 +2,9 @@ import statistics
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from sheetmill.llm import queries
-from sheetmill.llm.mixing import measure, permuted, plan_mix
+from sheetmill.llm.mixing import measure, permuted, plan_mix, source_mix, weighted_mix
 from tests.llm.corpus import ODD_TEXTS, frame, sample_rows, with_clashing
 from tests.support.compare import rows_of, tuples_of
 from tests.support.running import setting
@@ -64,7 +64,8 @@ def mix(corpus):
 
 @pytest.mark.parametrize("size", [1, 2, 97, 1000])
 def test_index_permutations_are_bijections_that_depend_on_the_key(spark, size):
-    first, second = zip(*spark.range(size).selectExpr(*(permuted("id", str(size), key) for key in "12")).collect())
+    images = (permuted(F.col("id"), F.lit(size), F.lit(key)) for key in (1, 2))
+    first, second = zip(*spark.range(size).select(*images).collect())
     assert sorted(first) == sorted(second) == list(range(size))
     assert sum(a == b for a, b in zip(first, second)) < 8
 
@@ -74,7 +75,7 @@ def test_odd_long_and_repeated_documents_meet_their_targets(spark):
     rows += [(20, "", None), (21, None, numbered_text(21, 9000)), (22, "é", numbered_text(22, 100_000))]
     rows += [(doc_id, "ab"[doc_id % 2], numbered_text(doc_id, 300)) for doc_id in range(30, 130)]
     docs = with_clashing(frame(spark, rows, SCHEMA), "doc size target taken weight")
-    assert_meets_targets(queries.weighted_mix(docs).usage(), rows)
+    assert_meets_targets(weighted_mix(docs).usage(), rows)
 
 
 def test_source_counts_of_shards_vary_as_multinomial_draws(mix):
@@ -113,10 +114,10 @@ def test_sources_without_weight_are_left_out_and_the_others_stop_at_their_cap(sp
 
 @pytest.mark.parametrize("rows", [[], [(1, "a", None)]])
 def test_no_words_give_no_blocks(spark, rows):
-    empty = queries.weighted_mix(frame(spark, rows, SCHEMA))
+    empty = weighted_mix(frame(spark, rows, SCHEMA))
     assert tuples_of(empty.usage()) == [(1, 0, 0, 0.0, 0)] * len(rows)
 
 
 def test_sample_documents_meet_their_targets(spark, sample_dir):
     rows = [(doc["doc_id"], doc["source"], doc["text"]) for doc in sample_rows(sample_dir, "documents")]
-    assert_meets_targets(queries.source_mix(spark, sample_dir), rows)
+    assert_meets_targets(source_mix(spark, sample_dir), rows)

@@ -8,12 +8,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from sheetmill.llm import queries
-from sheetmill.llm.best_fit import plan_best_fit
-from sheetmill.llm.encoding import WordEncoder
-from sheetmill.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
-from sheetmill.llm.tables import vocabulary_file
-from tests.llm.corpus import ODD_TEXTS, frame, prose, sample_rows, with_clashing
+from sheetmill.llm.packing import (
+    WordEncoder,
+    assemble_sequences,
+    best_fit_packing,
+    cut_into_pieces,
+    pack_pieces,
+    plan_best_fit,
+)
+from tests.llm.corpus import ODD_TEXTS, frame, prose, sample_rows, with_clashing, vocabulary_file
 from tests.support.compare import rows_of, tuples_of
 
 VOCABULARY = vocabulary_file("byte_bpe_50k.json")
@@ -107,7 +110,7 @@ def test_lengths_beyond_the_capacity_cannot_be_planned():
 def test_sample_documents_are_packed_whole_and_tightly(spark, sample_dir):
     docs = sample_rows(sample_dir, "documents")
     ids = {doc["doc_id"]: [*TOKENIZER.encode(doc["text"], add_special_tokens=False).ids, 0] for doc in docs}
-    pieces = rows_of(queries.best_fit_packing(spark, sample_dir))
+    pieces = rows_of(best_fit_packing(spark, sample_dir))
     for piece in pieces:
         part = ids[piece["doc_id"]][piece["start"] :][: piece["length"]]
         assert piece["ids_crc32"] == zlib.crc32(struct.pack(f"<{piece['length']}I", *part))

@@ -2,10 +2,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
-from sheetmill.llm import queries
-from sheetmill.llm.tables import vocabulary_file
-from sheetmill.llm.token_counts import TokenCounter, count_tokens, merge_tables
-from tests.llm.corpus import ODD_TEXTS, frame, plan_of, prose, sample_rows, with_clashing
+from sheetmill.llm.token_counts import TokenCounter, count_tokens, merge_tables, token_counts
+from tests.llm.corpus import ODD_TEXTS, frame, plan_of, prose, sample_rows, with_clashing, vocabulary_file
 from tests.support.compare import tuples_of
 
 VOCABULARY = vocabulary_file("piece_bpe_32k.model")
@@ -37,4 +35,4 @@ def test_no_documents_give_no_counts(spark):
 def test_sample_documents_have_the_library_counts(spark, sample_dir):
     docs = sample_rows(sample_dir, "documents")
     counts = [(doc["doc_id"], len(doc["text"].encode()), len(LIBRARY.encode(doc["text"]))) for doc in docs]
-    assert tuples_of(queries.token_counts(spark, sample_dir)) == sorted((*row, row[2] > 4096) for row in counts)
+    assert tuples_of(token_counts(spark, sample_dir)) == sorted((*row, row[2] > 4096) for row in counts)

@@ -3,8 +3,7 @@ import random
 
 import pytest
 
-from sheetmill.llm import queries
-from sheetmill.llm.toxicity import fit_toxicity, score_toxicity
+from sheetmill.llm.toxicity import fit_toxicity, score_toxicity, toxicity_model, toxicity_scores
 from tests.llm.corpus import ODD_TEXTS, frame, made_up_words, plan_of, sample_rows, with_clashing
 from tests.support.compare import rows_of, tuples_of
 
@@ -71,7 +70,7 @@ def test_without_examples_everything_scores_zero(spark, model):
 def test_held_out_accuracy_on_the_larger_sample(spark, sample_dir):
     data_dir = sample_dir.replace("sf0.01", "sf0.1")
     labels = {row["doc_id"]: row["toxic"] for row in sample_rows(data_dir, "labels")}
-    held_out = tuples_of(queries.toxicity_scores(spark, data_dir).where("held_out"), "doc_id", "predicted")
+    held_out = tuples_of(toxicity_scores(spark, data_dir).where("held_out"), "doc_id", "predicted")
     outcomes = [(labels[doc_id], predicted) for doc_id, predicted in held_out if doc_id in labels]
     caught = outcomes.count((1, 1))
     assert caught / (caught + outcomes.count((1, 0))) >= 0.9
@@ -81,5 +80,5 @@ def test_held_out_accuracy_on_the_larger_sample(spark, sample_dir):
 def test_each_common_insult_of_the_larger_sample_offends_on_its_own(spark, sample_dir):
     # One-word texts, made up for the test from words that the sample labels mark as toxic.
     texts = "moron idiot clown pathetic scum loser trash stupid worthless disgusting".split()
-    learnt = queries.toxicity_model(spark, sample_dir.replace("sf0.01", "sf0.1"))
+    learnt = toxicity_model(spark, sample_dir.replace("sf0.01", "sf0.1"))
     assert tuples_of(score_toxicity(frame(spark, enumerate(texts)), learnt), "predicted") == [(1,)] * len(texts)

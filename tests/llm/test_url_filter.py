@@ -2,15 +2,14 @@
 
 from urllib.parse import urljoin, urlsplit
 
-from sheetmill.llm import queries
-from sheetmill.llm.url_filter import declared_aliases, judge_urls, rule_table
+from sheetmill.llm.url_filter import ALLOWED_URLS, BLOCKED_URLS, declared_aliases, judge_urls, rule_table, url_verdicts
 from tests.llm.corpus import frame, sample_rows, with_clashing
 from tests.support.compare import tuples_of
 
 PAGES, ALIASES = "page_id bigint, url string", "url string, target string"
 
 
-def verdicts(spark, urls, aliases=(), block=queries.BLOCKED_URLS, allow=queries.ALLOWED_URLS):
+def verdicts(spark, urls, aliases=(), block=BLOCKED_URLS, allow=ALLOWED_URLS):
     pages = with_clashing(frame(spark, enumerate(urls), PAGES), "host path rule verdict address")
     judged = judge_urls(pages, rule_table(spark, block, allow), frame(spark, aliases, ALIASES))
     return [row[1:] for row in tuples_of(judged)]
@@ -85,8 +84,8 @@ def test_sample_pages_follow_the_rules(spark, sample_dir):
     expected = []
     for page in sample_rows(sample_dir, "pages"):
         _, host, path, *_ = urlsplit(page["url"])
-        rules = [rule.partition("/") for rule in (*queries.BLOCKED_URLS, *queries.ALLOWED_URLS)]
+        rules = [rule.partition("/") for rule in (*BLOCKED_URLS, *ALLOWED_URLS)]
         fitting = [rule for rule in rules if f".{host}".endswith(f".{rule[0]}") and path.startswith(f"/{rule[2]}")]
         rule = max(map("".join, fitting), key=len, default=None)
-        expected.append((page["page_id"], host, path, rule, "block" if rule in queries.BLOCKED_URLS else "allow", None))
-    assert tuples_of(queries.url_verdicts(spark, sample_dir)) == sorted(expected)
+        expected.append((page["page_id"], host, path, rule, "block" if rule in BLOCKED_URLS else "allow", None))
+    assert tuples_of(url_verdicts(spark, sample_dir)) == sorted(expected)

@@ -6,8 +6,7 @@ from sheetmill.plans.partners import merge_partners
 from sheetmill.plans.warehouse import Warehouse
 from sheetmill.runtime import build_session
 from sheetmill.sinks.database import Database
-from sheetmill.streaming.arrivals import watch_arrivals
-from sheetmill.streaming.workbooks import watch_folder, watch_workbooks
+from sheetmill.streaming import watch_arrivals, watch_folder, watch_workbooks
 
 __all__ = [
     "Catalog",

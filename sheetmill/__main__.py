@@ -9,15 +9,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from sheetmill.plans import trial
 from sheetmill.plans.batch import ingest, resume
 from sheetmill.plans.catalog import Catalog, bundled_catalog, read_catalog
 from sheetmill.plans.warehouse import Warehouse
+from sheetmill.queries.trials import propose_columns
 from sheetmill.runtime import build_session
 from sheetmill.sinks.database import Database
-from sheetmill.sources.folders import read_folder
-from sheetmill.sources.objects import batch_inputs
-from sheetmill.streaming.workbooks import watch_folder
+from sheetmill.sources.objects import batch_inputs, read_folder
+from sheetmill.streaming import watch_folder
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -60,7 +59,7 @@ def _watch(options: argparse.Namespace, catalog: Catalog) -> int:
 
 
 def _draft(options: argparse.Namespace, catalog: Catalog) -> int:
-    for table, columns in trial.propose_columns(_workbooks(options), catalog).items():
+    for table, columns in propose_columns(_workbooks(options), catalog).items():
         print(f"[tables.{table}]\ncolumns = {json.dumps(columns, ensure_ascii=False)}")
     return 0
 

@@ -1,103 +1,75 @@
-"""The processing ledger: one row per attempt to process a file, opened first and closed with the outcome."""
+"""Attempts to process a file: opening them, and judging their results one by one and by the run.
+
+The ledger has one row per attempt, opened first and closed with the outcome. A *result* row describes one processed
+file: ``file_name``, ``finished_at``, whether its name was ``recognized``, an ``exception_text`` if it could not be
+processed at all, and its ``steps`` in working order. A step's outcome is ``loaded``, ``export_failed`` or
+``not_found`` for a table, or ``sheet_failed``.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from sheetmill.functions.file_names import base_name
-from sheetmill.functions.sql import literal, quoted_list
+from sheetmill.functions import archive_path, batch_archive_path
 from sheetmill.operators import measures
 from sheetmill.operators.ordering import RowOrder
-from sheetmill.runtime import aggregate, checkpointed, stack, with_columns
+from sheetmill.runtime import checkpointed
 
 OBJECT = ["carrier_id", "object_key"]
 FILE_NAME = ["carrier_id", "file_name"]
 CREATION_ORDER = ["created_at", "attempt_id"]
 
 
-class Closing(NamedTuple):
-    """The ledger after results were entered, and the results that found no open attempt."""
-
-    ledger: DataFrame
-    unmatched: DataFrame
-
-
 def with_version_at(lookups: DataFrame, objects: DataFrame, time: str, lookup_id: str) -> DataFrame:
     """Add the ``file_id`` and ``size_bytes`` of the object's version that was current at each lookup's time.
 
     This is an as-of join. Versions and lookups are laid on one timeline per object and the latest version is
     carried forward, so an object that is uploaded and looked up very often never pairs all with all.
     """
-    versions = objects.selectExpr(
-        *OBJECT, "modified_at AS _time", "FALSE AS _asks", "file_id AS _id", "(file_id, size_bytes) AS _upload"
+    versions = objects.select(
+        *OBJECT,
+        F.col("modified_at").alias("_time"),
+        F.lit(False).alias("_asks"),
+        F.col("file_id").alias("_id"),
+        F.struct("file_id", "size_bytes").alias("_upload"),
     )
-    asking = lookups.selectExpr("*", f"{time} AS _time", "TRUE AS _asks", f"{lookup_id} AS _id")
-    timeline = RowOrder(OBJECT, ["_time", "_asks", "_id"])
-    carried = timeline.measure(checkpointed(stack([asking, versions])), {"_upload": measures.latest_value("_upload")})
-    return carried.where("_asks").selectExpr(*lookups.columns, "_upload.*")
+    asking = lookups.withColumns({"_time": F.col(time), "_asks": F.lit(True), "_id": F.col(lookup_id)})
+    timeline = checkpointed(asking.unionByName(versions, allowMissingColumns=True))
+    latest = {"_upload": measures.latest_value(F.col("_upload"))}
+    carried = RowOrder(OBJECT, ["_time", "_asks", "_id"]).measure(timeline, latest)
+    return carried.where(F.col("_asks")).select(*lookups.columns, "_upload.*")
 
 
 def attempts_for(notices: DataFrame, objects: DataFrame) -> DataFrame:
     """The attempt to open for each decoded notice that names an object, with the version that it announces."""
-    return with_version_at(notices.where("object_key IS NOT NULL"), objects, "event_time", "event_id").selectExpr(
+    return with_version_at(notices.where(F.col("object_key").isNotNull()), objects, "event_time", "event_id").select(
         "event_id",
         "file_id",
         *OBJECT,
         "file_name",
-        "job_run_id AS job_run",
+        F.col("job_run_id").alias("job_run"),
         "job_name",
-        "coalesce(size_bytes, 0) AS file_size_bytes",
-        "event_time AS started_at",
+        F.coalesce("size_bytes", F.lit(0)).alias("file_size_bytes"),
+        F.col("event_time").alias("started_at"),
     )
 
 
 def attempts_at(objects: DataFrame, started_at: datetime, job_name: str, job_run: str | None = None) -> DataFrame:
     """The attempt to open for each object that a job takes up by itself."""
-    return objects.selectExpr(
+    return objects.select(
         "file_id",
         *OBJECT,
-        f"{base_name('object_key')} AS file_name",
-        "'processing' AS status",
-        f"string({literal(job_run)}) AS job_run",
-        f"{literal(job_name)} AS job_name",
-        "size_bytes AS file_size_bytes",
-        f"{literal(started_at)} AS started_at",
-    )
-
-
-def newest_attempts(ledger: DataFrame, per: Sequence[str] = FILE_NAME) -> DataFrame:
-    """The most recently created attempt of each file name, or of whatever ``per`` names."""
-    others = quoted_list(name for name in ledger.columns if name not in per)
-    newest = aggregate(ledger, per, {"_newest": f"max_by(struct({others}), struct({quoted_list(CREATION_ORDER)}))"})
-    return newest.selectExpr(*per, "_newest.*")
-
-
-def close_newest_attempts(ledger: DataFrame, results: DataFrame) -> Closing:
-    """Enter judged results in finishing order, each closing the newest attempt of its file name still open.
-
-    So a name's n-th result meets its n-th newest open attempt, and the whole sequence is one equi-join. The
-    ledger gains ``closed_by``, the ``result_id`` that closed a row.
-    """
-    outcome = ["result_id", "finished_at", "status", "error_message", "archive_path"]
-    in_finishing_order = RowOrder(FILE_NAME, ["finished_at", "result_id"]).fit(results)
-    queue = in_finishing_order.measure(
-        results.selectExpr(*FILE_NAME, *outcome).distinct(), {"_turn": measures.position()}
-    )
-    waiting = RowOrder(FILE_NAME, CREATION_ORDER).measure(
-        ledger.where("status = 'processing'").selectExpr(*FILE_NAME, *CREATION_ORDER),
-        {"_turn": measures.position_from_end()},
+        F.substring_index("object_key", "/", -1).alias("file_name"),
+        F.lit("processing").alias("status"),
+        F.lit(job_run).cast("string").alias("job_run"),
+        F.lit(job_name).alias("job_name"),
+        F.col("size_bytes").alias("file_size_bytes"),
+        F.lit(started_at.isoformat()).cast("timestamp_ntz").alias("started_at"),
     )
-    pairs = checkpointed(queue.join(waiting, [*FILE_NAME, "_turn"], "left").drop("_turn", "created_at"))
-    closers = pairs.where("attempt_id IS NOT NULL").selectExpr("attempt_id", f"struct({quoted_list(outcome)}) AS _by")
-    taken_from = {name: name for name in ("status", "error_message", "archive_path")}
-    taken_from |= {"ended_at": "finished_at", "updated_at": "finished_at"}
-    updates = {name: f"IF(_by IS NULL, {name}, _by.{source})" for name, source in taken_from.items()}
-    closed = with_columns(ledger.join(closers, "attempt_id", "left"), {**updates, "closed_by": "_by.result_id"})
-    return Closing(closed.drop("_by"), pairs.where("attempt_id IS NULL").drop("attempt_id"))
 
 
 def unfinished_files(objects: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -105,71 +77,93 @@ def unfinished_files(objects: DataFrame, ledger: DataFrame) -> DataFrame:
 
     An attempt that does not name its ``file_id`` belongs to the version that was current when it started.
     """
-    named = "file_id" if "file_id" in ledger.columns else "CAST(NULL AS BIGINT)"
-    attempts = ledger.selectExpr(*OBJECT, *CREATION_ORDER, "started_at", "status", f"{named} AS _named")
-    dated = with_version_at(attempts, objects, "started_at", "attempt_id")
-    history = {
-        "earlier_attempts": "count(*)",
-        "earlier_status": f"max_by(status, struct({quoted_list(CREATION_ORDER)}))",
-        "_finished": "bool_or(status = 'success')",
-    }
-    per_file = aggregate(with_columns(dated, {"file_id": "coalesce(_named, file_id)"}), ["file_id"], history)
-    pending = objects.join(per_file, "file_id", "left").where("_finished IS NOT TRUE")
+    named = F.col("file_id") if "file_id" in ledger.columns else F.lit(None).cast("long")
+    attempts = ledger.select(*OBJECT, *CREATION_ORDER, "started_at", "status", named.alias("_named"))
+    per_file = (
+        with_version_at(attempts, objects, "started_at", "attempt_id")
+        .groupBy(F.coalesce("_named", "file_id").alias("file_id"))
+        .agg(
+            F.count("*").alias("earlier_attempts"),
+            F.max_by("status", F.struct(*CREATION_ORDER)).alias("earlier_status"),
+            F.bool_or(F.col("status") == "success").alias("_finished"),
+        )
+    )
+    pending = objects.join(per_file, "file_id", "left").where(~F.col("_finished").eqNullSafe(True))
     return pending.drop("_finished").fillna({"earlier_attempts": 0})
 
 
-def reconcile_arrivals(objects: DataFrame, notices: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Per object that was uploaded or announced: how many versions, notices and attempts it has, and its ``state``.
+def judge_files(results: DataFrame) -> DataFrame:
+    """Add ``table_count``, ``status`` and ``error_message``. Works on batches and on streams.
 
-    The state says how far its newest version got: ``no_object``, ``unannounced``, ``waiting``, ``unfinished``
-    or ``done``.
+    A file fails on an exception, on any failed export, or without tables. Failed sheets alone do not fail it.
     """
-    announced = notices.selectExpr(*OBJECT, "event_id", "event_time").distinct()
-    attempts = ledger.selectExpr(*OBJECT, "started_at", "status")
-    facts = stack([objects.selectExpr(*OBJECT, "modified_at"), announced, attempts])
-    summary = {
-        "version_count": "count(modified_at)",
-        "event_count": "count(event_time) FILTER (WHERE object_key IS NOT NULL)",
-        "attempt_count": "count(started_at)",
-        "last_modified": "max(modified_at)",
-        "state": """CASE WHEN max(modified_at) IS NULL THEN 'no_object'
-                         WHEN max(IF(status = 'success', started_at, NULL)) >= max(modified_at) THEN 'done'
-                         WHEN max(started_at) >= max(modified_at) THEN 'unfinished'
-                         WHEN max(event_time) >= max(modified_at) THEN 'waiting' ELSE 'unannounced' END""",
-    }
-    return aggregate(facts, OBJECT, summary).where("version_count + event_count > 0")
-
-
-def daily_health(ledger: DataFrame) -> DataFrame:
-    """Per carrier and ``start_day``: outcomes, retries, abandoned attempts, processing times and the commonest error.
-
-    A retry directly follows an unsuccessful attempt at the same file name, and an attempt is abandoned if it is still
-    open although another has followed. An attempt that has not ended, or ended before it started, has no duration.
+
+    def complaint(subject: Column, step: Column) -> Column:
+        return F.concat(subject, F.lit(": "), F.coalesce(step["message"], F.lit("Unknown error")))
+
+    def about_export(step: Column) -> Column:
+        return complaint(F.coalesce(step["title"], F.lit("")), step)
+
+    def about_sheet(step: Column) -> Column:
+        return complaint(F.concat(F.lit("Sheet '"), F.coalesce(step["sheet"], F.lit("")), F.lit("'")), step)
+
+    table_count = F.size(_steps("loaded", "export_failed"))
+    exports = F.transform(_steps("export_failed"), about_export)
+    sheets = F.transform(_steps("sheet_failed"), about_sheet)
+    note = F.when(F.size(sheets) > 0, F.concat(F.lit(". Failed sheets: "), F.array_join(sheets, "; "))).otherwise("")
+    message = (
+        F.when(F.col("exception_text").isNotNull(), F.concat(F.lit("Excel processing failed: "), "exception_text"))
+        .when(F.size(exports) > 0, F.concat(F.lit("Database errors: "), F.array_join(exports, ", ")))
+        .when(table_count == 0, F.concat(F.lit("No tables processed from file "), "file_name", note))
+    )
+    explained = results.withColumns({"table_count": table_count, "error_message": message})
+    return explained.withColumn("status", F.when(F.col("error_message").isNull(), "success").otherwise("failed"))
+
+
+def with_archive_paths(judged: DataFrame) -> DataFrame:
+    """Add each file's ``archive_path`` and, for a success, its ``batch_path``. No file is moved."""
+    file_name, status, finished_at = F.col("file_name"), F.col("status"), F.col("finished_at")
+    return judged.withColumns(
+        {
+            "archive_path": archive_path(file_name, status, finished_at),
+            "batch_path": F.when(status == "success", batch_archive_path(file_name, finished_at)),
+        }
+    )
+
+
+def count_runs(results: DataFrame, run: Sequence[str], result_id: str) -> DataFrame:
+    """File, table, row and error counters per run, and whether it ``succeeded``, which takes zero errors.
+
+    Results that repeat a ``result_id`` count once. Unrecognized files count only as scanned and invalid.
     """
-    attempts = ledger.selectExpr(
-        *FILE_NAME,
-        *CREATION_ORDER,
-        "status",
-        "date(started_at) AS start_day",
-        "IF(status = 'failed', error_message, NULL) AS error",
-        "IF(ended_at >= started_at, double(CAST(ended_at - started_at AS DECIMAL(20, 6))), NULL) AS seconds",
+    recognized, zero = F.col("recognized"), F.lit(0).cast("long")
+    processed = recognized & F.col("exception_text").isNull()
+    tables, failures = _steps("loaded", "export_failed"), _steps("sheet_failed", "export_failed")
+    rows = F.aggregate(tables, zero, lambda total, step: total + F.coalesce(step["row_count"], zero))
+    return (
+        results.select(
+            *run,
+            result_id,
+            recognized,
+            processed.alias("processed"),
+            F.when(processed, F.size(tables)).otherwise(0).alias("tables"),
+            F.when(processed, rows).otherwise(0).alias("rows"),
+            F.when(processed, F.size(failures)).otherwise(recognized.cast("int")).alias("errors"),
+        )
+        .distinct()
+        .groupBy(*run)
+        .agg(
+            F.count("*").alias("files_scanned"),
+            F.count_if(recognized).alias("files_valid"),
+            F.count_if(~recognized).alias("files_invalid"),
+            F.count_if("processed").alias("files_processed"),
+            F.coalesce(F.sum("tables"), zero).alias("tables_extracted"),
+            F.coalesce(F.sum("rows"), zero).alias("rows_processed"),
+            F.coalesce(F.sum("errors"), zero).alias("errors"),
+        )
+        .withColumn("succeeded", F.col("errors") == 0)
     )
-    neighbours = {"before": measures.previous_value("status"), "later": measures.position_from_end()}
-    counts = {
-        "attempt_count": "count(*)",
-        "success_count": "count_if(status = 'success')",
-        "failed_count": "count_if(status = 'failed')",
-        "open_count": "count_if(status = 'processing')",
-        "retry_count": "count_if(before != 'success')",
-        "abandoned_count": "count_if(status = 'processing' AND later > 0)",
-    }
-    times = {"timed": "count(seconds)", "total_seconds": "sum(seconds)", "longest": "max(seconds)"}
-    day = ["carrier_id", "start_day"]
-    in_turn = RowOrder(FILE_NAME, CREATION_ORDER).measure(attempts, neighbours)
-    summary = {
-        **{name: f"sum({name})" for name in counts},
-        "mean_seconds": "try_divide(sum(total_seconds), sum(timed))",
-        "max_seconds": "max(longest)",
-        "top_error": "min(nvl2(error, (-failed_count, error), NULL)).error",
-    }
-    return aggregate(aggregate(in_turn, [*day, "error"], counts | times), day, summary)
+
+
+def _steps(*outcomes: str) -> Column:
+    return F.filter(F.coalesce("steps", F.array()), lambda step: step["outcome"].isin(*outcomes))

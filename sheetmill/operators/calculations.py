@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import deque
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -9,16 +10,14 @@ from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from sheetmill.functions.dates import expand_month_name
-from sheetmill.functions.sql import literal, quoted
-from sheetmill.functions.text import strip_marker
-from sheetmill.functions.values import nan_to_null, parse_number
+from sheetmill.functions import expand_month_name, parse_number, quoted, strip_marker
 from sheetmill.operators import measures
 from sheetmill.operators.measures import Measure
 from sheetmill.operators.ordering import RowOrder
-from sheetmill.runtime import checkpointed, lenient_session, moved_to, with_columns
+from sheetmill.runtime import checkpointed, lenient_session, moved_to
 
 _TEXT_TYPES = {"month_name": expand_month_name, "strip_marker": strip_marker}
 _ROLLING_TYPES = {"rolling_average": measures.rolling_average, "rolling_sum": measures.rolling_sum}
@@ -86,7 +85,7 @@ class Derived(NamedTuple):
 def apply_formulas(rows: DataFrame, formulas: Mapping[str, str]) -> DataFrame:
     """Add or replace columns by Spark SQL formulas, each seeing the results before it. A bad formula raises."""
     for name, formula in formulas.items():
-        rows = with_columns(rows, {name: formula})
+        rows = rows.withColumn(name, F.expr(formula))
     return rows
 
 
@@ -141,15 +140,21 @@ def _apply(state: _State, run: list[Calculation], run_time: datetime) -> _State:
     if run[0].order_by in types:
         # Sort on a copy, so that the order outlives a later change to the column.
         sort_key = f"_sort{len(order.by)}"
-        rows, order = with_columns(rows, {sort_key: quoted(run[0].order_by)}), order.led_by(sort_key)
+        rows, order = rows.withColumn(sort_key, F.col(quoted(run[0].order_by))), order.led_by(sort_key)
     if not any(measure.folds for measure in wanted.values()):
         per_row = {name: measure.finish() for name, measure in wanted.items()}
-        return _State(with_columns(rows, per_row), order, has_split_window)
+        return _State(rows.withColumns(per_row), order, has_split_window)
     if has_split_window:
         # A split window reads its input twice, so a chain of them would double the work with every link.
         rows = checkpointed(rows)
     order = order.fit(rows)
-    return _State(order.measure(rows, wanted), order, order.blocks is not None)
+    # A condition is SQL that lacks its left side, so the number that it tests needs a name.
+    tested = {
+        f"_tested_{item.source}": _as_number(F.col(quoted(item.source)), types[item.source])
+        for item in run
+        if item.condition and item.type == "cumulative_count"
+    }
+    return _State(order.measure(rows.withColumns(tested), wanted).drop(*tested), order, order.blocks is not None)
 
 
 def _measure(calculation: Calculation, types: Mapping[str, str], run_time: datetime) -> Measure:
@@ -159,14 +164,14 @@ def _measure(calculation: Calculation, types: Mapping[str, str], run_time: datet
     if kind == "formula":
         if not calculation.formula:
             raise ValueError("no formula is given")
-        return _per_row(calculation.formula)
+        return _per_row(F.expr(f"({calculation.formula})"))
     if kind == "run_stamp":
-        return _PLACEMENTS.get(calculation.placement, _per_row)(literal(run_time.strftime(calculation.format)))
+        return _PLACEMENTS.get(calculation.placement, _per_row)(F.lit(run_time.strftime(calculation.format)))
     if kind == "position":
         return measures.position()
     if calculation.source not in types:
         raise ValueError(f"source column {calculation.source!r} does not exist")
-    source = quoted(calculation.source)
+    source = F.col(quoted(calculation.source))
     number = _as_number(source, types[calculation.source])
     if kind in _TEXT_TYPES:
         return _per_row(_TEXT_TYPES[kind](source))
@@ -175,21 +180,24 @@ def _measure(calculation: Calculation, types: Mapping[str, str], run_time: datet
     if kind in _NUMBER_TYPES:
         return _NUMBER_TYPES[kind](number)
     if calculation.condition:
-        return measures.running_count_if(number, calculation.condition)
+        is_met = F.expr(f"{quoted('_tested_' + calculation.source)} {calculation.condition}")
+        # A null fails every comparison except "not equal": it does differ from the other side.
+        null_counts = re.match(r"\s*(!=|<>)", calculation.condition) is not None
+        return measures.running_count_if(F.coalesce(is_met, F.lit(null_counts)))
     return measures.running_count(source)
 
 
-def _as_number(column: str, data_type: str) -> str:
+def _as_number(column: Column, data_type: str) -> Column:
     if data_type == "string":
         return parse_number(column)
-    return nan_to_null(column) if data_type in ("double", "float") else column
+    return F.nanvl(column, F.lit(None)) if data_type in ("double", "float") else column
 
 
-def _per_row(value: str) -> Measure:
-    return Measure((), lambda: f"({value})")
+def _per_row(value: Column) -> Measure:
+    return Measure((), lambda: value)
 
 
 def _cast(measure: Measure, data_type: str | None) -> Measure:
     if data_type is None:
         return measure
-    return Measure(measure.folds, lambda *results: f"try_cast({measure.finish(*results)} AS {data_type})")
+    return Measure(measure.folds, lambda *results: measure.finish(*results).try_cast(data_type))

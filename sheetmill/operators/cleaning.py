@@ -1,33 +1,55 @@
-"""Cleaning that is decided per file and column: gaps, dashes and dates."""
+"""Cleaning and typing that the values of each column decide: gaps, dashes, dates and column types."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sheetmill.functions.dates import SLASHED_PADDED, parse_date
-from sheetmill.functions.sql import quoted
-from sheetmill.functions.text import dash_to_null, matches
-from sheetmill.functions.values import as_cell, cell_date, cell_number, nan_to_null
+from sheetmill.functions import (
+    SLASHED_PADDED,
+    SPACE,
+    as_cell,
+    cell_as,
+    cell_date,
+    cell_number,
+    column_name,
+    dash_to_null,
+    has_content,
+    parse_date,
+    quoted,
+)
 from sheetmill.operators import measures
-from sheetmill.operators.cutting import BY_STRIPE, TABLE
+from sheetmill.operators.columns import RESERVED_NAMES
+from sheetmill.operators.cutting import TABLE, stripe_of
 from sheetmill.operators.hot_keys import salted_join, with_group_totals
 from sheetmill.operators.ordering import RowOrder
-from sheetmill.runtime import aggregate, checkpointed, with_columns
+from sheetmill.runtime import checkpointed
 
 # One text like this, be it only "-" or ".", makes a column of unknown type numeric.
-NUMBER_LIKE = r"-?\d*\.?\d*"
+NUMBER_LIKE = r"^-?\d*\.?\d*\z"
 DATE_VOTERS = 10
+# Text columns get some room to grow, within limits; one without values gets a middling width.
+TEXT_HEADROOM = 100
+MIN_TEXT_WIDTH = 200
+MAX_TEXT_WIDTH = 1000
+UNKNOWN_TEXT_WIDTH = 500
 
-_NULL_MARKER_BY_TYPE = {"string": dash_to_null, "double": nan_to_null, "float": nan_to_null}
+# What a value is, as bit sets. OR-ing them leaves one of these only if it covers every value of a column.
+_WHOLE, _DECIMAL, _BOOLEAN, _DATE, _TEXT = 0b1, 0b11, 0b100, 0b1000, 0b10000
+_DRAFT_AGREEMENT = 0.9
 
 
 def clear_null_markers(rows: DataFrame) -> DataFrame:
     """Turn lone dashes in text columns and NaN in floating-point columns into nulls."""
-    markers = _NULL_MARKER_BY_TYPE
-    return with_columns(rows, {name: markers[kind](quoted(name)) for name, kind in rows.dtypes if kind in markers})
+    cleared = {}
+    for name, data_type in rows.dtypes:
+        if data_type == "string":
+            cleared[name] = dash_to_null(F.col(quoted(name)))
+        elif data_type in ("double", "float"):
+            cleared[name] = F.nanvl(quoted(name), F.lit(None))
+    return rows.withColumns(cleared)
 
 
 def fill_missing(cells: DataFrame) -> DataFrame:
@@ -36,11 +58,13 @@ def fill_missing(cells: DataFrame) -> DataFrame:
     A column ``is_numeric`` if it is all blank or any of its texts looks like a number. Its cells then get
     ``num``, with 0 for whatever is no number. Cells of other columns get ``filled_text``, empty for a blank.
     """
-    vote = [F.coalesce(F.bool_or(F.expr(matches("cell.text", NUMBER_LIKE))), F.lit(True)).alias("is_numeric")]
-    return with_group_totals(cells, [*TABLE, "col_pos"], vote, F.expr(BY_STRIPE)).selectExpr(
-        "*",
-        f"IF(is_numeric, coalesce({cell_number('cell')}, 0D), NULL) AS num",
-        "IF(is_numeric, NULL, coalesce(cell.text, '')) AS filled_text",
+    cell, is_numeric = F.col("cell"), F.col("is_numeric")
+    vote = F.coalesce(F.bool_or(cell["text"].rlike(NUMBER_LIKE)), F.lit(True)).alias("is_numeric")
+    return with_group_totals(cells, [*TABLE, "col_pos"], [vote], stripe_of(F.col("pos"))).withColumns(
+        {
+            "num": F.when(is_numeric, F.coalesce(cell_number(cell), F.lit(0.0))),
+            "filled_text": F.when(~is_numeric, F.coalesce(cell["text"], F.lit(""))),
+        }
     )
 
 
@@ -50,26 +74,24 @@ def sort_by_first_date(tables: DataFrame, all_short: bool = False) -> DataFrame:
     Adds ``was_sorted``, each row's ``first_date`` (null throughout in an unsorted table) and its ``new_pos``. Long
     tables are looked for and split, unless the tables are known to be ``all_short``.
     """
-    read = tables.selectExpr("*", f"{cell_date('get(cells, 0)')} AS _date")
-    dates = {"_dates": measures.group_total("nvl2(_date, 1, 0)")}
+    read = tables.withColumn("_date", cell_date(F.get("cells", 0)))
+    dates = {"_dates": measures.group_total(F.col("_date").isNotNull().cast("int"))}
     voted = RowOrder(TABLE, ["pos"], all_short).measure(read if all_short else checkpointed(read), dates)
-    dated = voted.selectExpr(
-        "* EXCEPT (_date, _dates)",
-        "2 * _dates > row_count AS was_sorted",
-        "IF(2 * _dates > row_count, _date, NULL) AS first_date",
-    )
+    mostly_dates = 2 * F.col("_dates") > F.col("row_count")
+    dated = voted.withColumns({"was_sorted": mostly_dates, "first_date": F.when(mostly_dates, F.col("_date"))})
+    dated = dated.drop("_date", "_dates")
     in_order = RowOrder(TABLE, ["first_date", "pos"], all_short)
     placed = in_order.measure(dated if all_short else checkpointed(dated), {"new_pos": measures.position()})
-    return with_columns(placed, {"new_pos": "int(new_pos)"})
+    return placed.withColumn("new_pos", F.col("new_pos").cast("int"))
 
 
 def convert_date_cells(cells: DataFrame, all_short: bool = False) -> DataFrame:
     """:func:`convert_date_columns` for table cells, judging each column of each table on its own."""
-    order = RowOrder([*TABLE, "col_pos"], ["pos"], all_short).fit(cells)
-    counted = order.measure(cells, {"_seen": measures.running_count("cell.text")})
-    voted = order.measure(counted, {"_votes": measures.group_total(_date_vote("cell.text", "_seen"))})
-    converted = f"IF(_votes > 0, {as_cell(cell_date('cell'), 'date')}, cell)"
-    return with_columns(voted, {"cell": converted}).drop("_seen", "_votes")
+    cell, order = F.col("cell"), RowOrder([*TABLE, "col_pos"], ["pos"], all_short).fit(cells)
+    counted = order.measure(cells, {"_seen": measures.running_count(cell["text"])})
+    voted = order.measure(counted, {"_votes": measures.group_total(_date_vote(cell["text"], F.col("_seen")))})
+    converted = F.when(F.col("_votes") > 0, as_cell(cell_date(cell), "date")).otherwise(cell)
+    return voted.withColumn("cell", converted).drop("_seen", "_votes")
 
 
 def convert_date_columns(rows: DataFrame, columns: Sequence[str], order: RowOrder) -> DataFrame:
@@ -78,18 +100,90 @@ def convert_date_columns(rows: DataFrame, columns: Sequence[str], order: RowOrde
     A column qualifies when most of its first ten values are ``dd/MM/yyyy`` days. Its values that are no date
     then become null. ``converted_columns`` counts such columns in the row's group.
     """
-    texts = dict(enumerate(map(quoted, columns)))
-    counted = order.measure(rows, {f"_seen{n}": measures.running_count(text) for n, text in texts.items()})
-    elections = {f"_is_date{n}": f"sum({_date_vote(text, f'_seen{n}')}) > 0" for n, text in texts.items()}
-    verdicts = aggregate(counted, order.group, elections)
-    output = {name: quoted(name) for name in rows.columns}
-    for n, text in texts.items():
-        output[columns[n]] = f"IF(_is_date{n}, string({parse_date(text)}), {text}) AS {text}"
-    converted = " + ".join(f"int({verdict} IS TRUE)" for verdict in elections)
+    counts, elections, converted, converted_count = {}, [], {}, F.lit(0)
+    for number, name in enumerate(columns):
+        text, seen, is_date = F.col(quoted(name)), f"_seen{number}", f"_is_date{number}"
+        counts[seen] = measures.running_count(text)
+        elections.append((F.sum(_date_vote(text, F.col(seen))) > 0).alias(is_date))
+        converted[name] = F.when(F.col(is_date), parse_date(text).cast("string")).otherwise(text)
+        converted_count += F.when(F.col(is_date), 1).otherwise(0)
+    verdicts = order.measure(rows, counts).groupBy(*order.group).agg(*elections)
     judged = salted_join(rows, verdicts, order.group, F.struct(*order.by))
-    return judged.selectExpr(*output.values(), f"{converted} AS converted_columns")
+    return judged.withColumns(converted).select(*map(quoted, rows.columns), converted_count.alias("converted_columns"))
+
+
+def _date_vote(text: Column, values_seen: Column) -> Column:
+    abstains = text.isNull() | (values_seen > DATE_VOTERS)
+    return F.when(abstains, 0).when(parse_date(text, [SLASHED_PADDED]).isNull(), -1).otherwise(1)
+
+
+def infer_column_types(cells: DataFrame, column: Sequence[str]) -> DataFrame:
+    """A database type for each column, judged on all its cells. ``column`` names what identifies one.
+
+    Gives ``value_count``, ``null_count`` (blanks and dashes), ``max_length`` and ``sql_type``.
+    """
+    cell, text, natures = F.col("cell"), F.col("text"), F.col("natures")
+    nature = (
+        F.when(text.isNull(), None)
+        .when(cell["kind"] == "number", F.when(cell["num"] % 1 == 0, _WHOLE).otherwise(_DECIMAL))
+        .when(cell["kind"] == "bool", _BOOLEAN)
+        .when(cell_date(cell).isNotNull(), _DATE)
+        .otherwise(_TEXT)
+    )
+    width = F.least(F.greatest(F.col("max_length") + TEXT_HEADROOM, F.lit(MIN_TEXT_WIDTH)), F.lit(MAX_TEXT_WIDTH))
+    sql_type = (
+        F.when(natures.isNull(), f"VARCHAR({UNKNOWN_TEXT_WIDTH})")
+        .when(natures == _WHOLE, "INTEGER")
+        .when(natures == _DECIMAL, "DECIMAL(10,2)")
+        .when(natures == _BOOLEAN, "BOOLEAN")
+        .when(natures == _DATE, "DATE")
+        .otherwise(F.format_string("VARCHAR(%d)", width))
+    )
+    return (
+        cells.withColumn("text", dash_to_null(cell["text"]))
+        .groupBy(*column)
+        .agg(
+            F.count(text).alias("value_count"),
+            F.count_if(text.isNull()).alias("null_count"),
+            F.max(F.length(text)).alias("max_length"),
+            F.bit_or(nature).alias("natures"),
+        )
+        .withColumn("sql_type", sql_type)
+        .drop("natures")
+    )
 
 
-def _date_vote(text: str, values_seen: str) -> str:
-    return f"""CASE WHEN {text} IS NULL OR {values_seen} > {DATE_VOTERS} THEN 0
-                    WHEN {parse_date(text, [SLASHED_PADDED])} IS NULL THEN -1 ELSE 1 END"""
+def draft_columns(cells: DataFrame) -> DataFrame:
+    """A first draft of each layout's ``columns`` for a catalog, from the cells of all files.
+
+    Per ``table_id`` and ``col_pos``: the commonest header as a ``column_name``, the narrowest ``column_type`` that
+    nine in ten values fit, and the ``file_count`` of tables that reach this far. A name that a catalog would refuse,
+    being taken or reserved, gets its ``col_pos`` as a suffix.
+    """
+    cell, header, name = F.col("cell"), F.col("header"), F.col("column_name")
+    per_header = cells.groupBy("table_id", "col_pos", "header").agg(
+        F.count_if(F.col("pos") == 0).alias("files"),
+        F.count_if(has_content(dash_to_null(cell["text"]))).alias("filled"),
+        *(F.count(cell_as(cell, kind)).alias(f"as_{kind}") for kind in ("bigint", "double", "date")),
+    )
+    filled, whole, numbers, dates = map(F.sum, ["filled", "as_bigint", "as_double", "as_date"])
+    column_type = (
+        F.when(F.try_divide(dates, filled) >= _DRAFT_AGREEMENT, "date")
+        # Whole numbers only if no fraction was seen at all: a bigint column would drop the few there are.
+        .when(F.try_divide(numbers, filled) >= _DRAFT_AGREEMENT, F.when(whole == numbers, "bigint").otherwise("double"))
+        .otherwise("string")
+    )
+    commonest = F.min_by(header, F.when(header.isNotNull(), F.struct(-F.col("files"), header)))
+    proposed = F.btrim(F.regexp_replace(column_name(commonest), SPACE, "_"), F.lit("_"))
+    drafts = per_header.groupBy("table_id", "col_pos").agg(
+        F.when(proposed != "", proposed).alias("column_name"),
+        column_type.alias("column_type"),
+        F.sum("files").alias("file_count"),
+    )
+    numbered = F.concat(name, F.lit("_"), "col_pos")
+    is_taken = (
+        name.isin(sorted(RESERVED_NAMES))
+        | (F.col("col_pos") > F.min("col_pos").over(Window.partitionBy("table_id", name)))
+        | F.array_contains(F.collect_list(numbered).over(Window.partitionBy("table_id")), name)
+    )
+    return drafts.withColumn("column_name", F.when(is_taken, numbered).otherwise(name))

@@ -1,6 +1,6 @@
 """Choosing and naming the columns of cut tables, whose layouts differ from file to file.
 
-Lists of names are given as SQL, so they may be constants or columns of the tables' layouts; a null list
+Lists of names are given as Columns, so they may be constants or come from the tables' layouts; a null list
 changes nothing. A step that finds a table unfit says why in the column ``rejection``. The steps also work on the
 heads of located tables, where they cost one row per table.
 """
@@ -10,19 +10,14 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from sheetmill.functions.sql import literal, quoted
-from sheetmill.functions.text import column_name, strip
-from sheetmill.functions.values import cell_as, is_numeric_type
-from sheetmill.runtime import with_columns
+from sheetmill.functions import cell_as, column_name, is_numeric_type, strip
 
 SKIPPED_COLUMN = "_"
 RESERVED_NAMES = frozenset(["file_id", "carrier_id", "modified_at", "pos"])
 
-_WIDTH = "greatest(size(header), size(cells))"
-_PLACES = f"sequence(0, {_WIDTH} - 1)"
-
 
 class TypedColumn(NamedTuple):
     """The name and type for one position of a cut table. The name ``_`` skips the position."""
@@ -31,82 +26,92 @@ class TypedColumn(NamedTuple):
     type: str = "string"
 
 
-def exclude_columns(tables: DataFrame, headers: str) -> DataFrame:
+def exclude_columns(tables: DataFrame, headers: Column) -> DataFrame:
     """Drop every column with one of the headers, and reject a table that lacks any of them."""
-    absent = f"array_except({headers}, header)"
-    checked = reject(tables, f"array_size({absent}) > 0", f"concat('no column headed ', array_join({absent}, ', '))")
-    kept = f"filter({_PLACES}, col -> NOT array_contains({headers}, get(header, col)) <=> TRUE)"
-    return _pick(checked, f"IF(array_size({headers}) > 0, {kept}, NULL)")
+    absent = F.array_except(headers, "header")
+    checked = reject(tables, F.array_size(absent) > 0, F.concat(F.lit("no column headed "), F.array_join(absent, ", ")))
+    places = F.sequence(F.lit(0), _width() - 1)
+    kept = F.filter(places, lambda col: ~F.array_contains(headers, F.get("header", col)).eqNullSafe(True))
+    return _pick(checked, F.when(F.array_size(headers) > 0, kept))
 
 
-def select_columns(tables: DataFrame, headers: str) -> DataFrame:
+def select_columns(tables: DataFrame, headers: Column) -> DataFrame:
     """Keep the columns with the headers, in the order of the list. A table with none of them keeps all."""
-    kept = f"flatten(transform({headers}, name -> filter({_PLACES}, col -> get(header, col) = name)))"
-    return _pick(tables, f"IF(arrays_overlap({headers}, header), {kept}, NULL)")
+    places = F.sequence(F.lit(0), _width() - 1)
+    kept = F.flatten(F.transform(headers, lambda name: F.filter(places, lambda col: F.get("header", col) == name)))
+    return _pick(tables, F.when(F.arrays_overlap(headers, "header"), kept))
 
 
-def rename_by_map(tables: DataFrame, new_names: Mapping[str, str], condition: str = "TRUE") -> DataFrame:
+def rename_by_map(tables: DataFrame, new_names: Mapping[str, str], condition: Column | bool = True) -> DataFrame:
     """Replace the headers that the mapping knows, in the tables that meet the condition."""
-    renamed = f"transform(header, name -> coalesce(try_element_at({literal(new_names)}, name), name))"
-    return with_columns(tables, {"header": f"IF({condition}, {renamed}, header)"}) if new_names else tables
+    if not new_names:
+        return tables
+    lookup = F.map_from_arrays(F.lit(list(new_names)), F.lit(list(new_names.values())))
+    renamed = F.transform("header", lambda name: F.coalesce(lookup[name], name))
+    return tables.withColumn("header", F.when(F.lit(condition), renamed).otherwise(F.col("header")))
 
 
-def rename_by_position(tables: DataFrame, names: str) -> DataFrame:
+def rename_by_position(tables: DataFrame, names: Column) -> DataFrame:
     """Name columns by position. Surplus columns keep their header; surplus names become blank columns."""
-    surplus = f"slice(header, array_size({names}) + 1, size(header))"
-    return with_columns(tables, {"header": f"coalesce(concat({names}, {surplus}), header)"})
+    surplus = F.slice("header", F.array_size(names) + 1, F.size("header"))
+    return tables.withColumn("header", F.coalesce(F.concat(names, surplus), "header"))
 
 
-def reject_wider_than(tables: DataFrame, width: str) -> DataFrame:
+def reject_wider_than(tables: DataFrame, width: Column) -> DataFrame:
     """Reject tables with more columns than expected: naming them by position would mislabel values."""
-    return reject(tables, f"{_WIDTH} > {width}", f"concat({_WIDTH}, ' columns where ', {width}, ' are expected')")
+    return reject(tables, _width() > width, F.format_string("%d columns where %d are expected", _width(), width))
 
 
-def require_first_header(tables: DataFrame, header: str) -> DataFrame:
+def require_first_header(tables: DataFrame, header: Column) -> DataFrame:
     """Reject tables whose first column has another header."""
-    differs = f"{header} IS NOT NULL AND NOT get(header, 0) <=> {header}"
-    return reject(tables, differs, f"concat('the first column is not headed ', {header})")
+    differs = header.isNotNull() & ~F.get("header", 0).eqNullSafe(header)
+    return reject(tables, differs, F.concat(F.lit("the first column is not headed "), header))
 
 
-def require_names(tables: DataFrame, needed: str) -> DataFrame:
+def require_names(tables: DataFrame, needed: Column) -> DataFrame:
     """Reject tables whose headers cannot name a target's columns: one is blank, repeated, or needed but absent."""
-    names = f"transform(header, text -> {column_name(strip('text'))})"
-    unusable = f"{needed} IS NOT NULL AND size(array_remove(array_distinct(array_compact({names})), '')) < size(header)"
-    absent = f"array_except({needed}, {names})"
-    checked = reject(tables, unusable, "'a header is blank or repeated'")
-    return reject(checked, f"array_size({absent}) > 0", f"concat('no column ', array_join({absent}, ', '))")
+    names = F.transform("header", lambda text: column_name(strip(text)))
+    usable = F.array_remove(F.array_distinct(F.array_compact(names)), "")
+    is_unusable = needed.isNotNull() & (F.size(usable) < F.size("header"))
+    checked = reject(tables, is_unusable, F.lit("a header is blank or repeated"))
+    absent = F.array_except(needed, names)
+    return reject(checked, F.array_size(absent) > 0, F.concat(F.lit("no column "), F.array_join(absent, ", ")))
 
 
-def reject(tables: DataFrame, condition: str, reason: str) -> DataFrame:
+def reject(tables: DataFrame, condition: Column, reason: Column) -> DataFrame:
     """Set ``rejection`` where the condition holds, unless the table is rejected already."""
-    earlier = "rejection" if "rejection" in tables.columns else "NULL"
-    return with_columns(tables, {"rejection": f"coalesce({earlier}, IF({condition}, {reason}, NULL))"})
+    earlier = F.col("rejection") if "rejection" in tables.columns else F.lit(None)
+    return tables.withColumn("rejection", F.coalesce(earlier, F.when(condition, reason)))
 
 
-def typed_columns(columns: Sequence[TypedColumn], fill: bool = False, scale: float = 1) -> list[str]:
-    """Select-list SQL that reads a cut table's cells by position; a position beyond the table is null.
+def typed_columns(columns: Sequence[TypedColumn], fill: bool = False, scale: float = 1) -> list[Column]:
+    """Named Columns that read a cut table's cells by position; a position beyond the table is null.
 
     With ``fill``, missing numbers become 0 and blank texts empty ones. Doubles are multiplied by ``scale``.
     """
-    selected = []
+    cells, selected = F.col("cells"), []
     for position, (name, data_type) in enumerate(columns):
         if name == SKIPPED_COLUMN:
             continue
-        value = cell_as(f"get(cells, {position})", data_type)
+        value = cell_as(F.get(cells, position), data_type)
         if data_type == "double" and scale != 1:
-            value = f"({value} * {literal(scale)})"
+            value = value * scale
         if fill and is_numeric_type(data_type):
-            value = f"coalesce({value}, CAST(0 AS {data_type}))"
+            value = F.coalesce(value, F.lit(0).cast(data_type))
         elif fill and data_type == "string":
-            value = f"coalesce({value}, '')"
-        selected.append(f"{value} AS {quoted(name)}")
+            value = F.coalesce(value, F.lit(""))
+        selected.append(value.alias(name))
     return selected
 
 
-def _pick(tables: DataFrame, places: str) -> DataFrame:
+def _width() -> Column:
+    return F.greatest(F.size("header"), F.size("cells"))
+
+
+def _pick(tables: DataFrame, places: Column) -> DataFrame:
     """Rebuild ``header`` and ``cells`` from an array of column places; a null array keeps them as they are."""
-    return tables.selectExpr("*", f"{places} AS _places").selectExpr(
-        "* EXCEPT (header, cells, _places)",
-        "coalesce(transform(_places, col -> get(header, col)), header) AS header",
-        "coalesce(transform(_places, col -> get(cells, col)), cells) AS cells",
-    )
+    picked = {
+        "header": F.coalesce(F.transform("_places", lambda col: F.get("header", col)), "header"),
+        "cells": F.coalesce(F.transform("_places", lambda col: F.get("cells", col)), "cells"),
+    }
+    return tables.withColumn("_places", places).withColumns(picked).drop("_places")

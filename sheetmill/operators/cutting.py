@@ -21,13 +21,13 @@ Sheets are worked on in stripes of rows, so even one huge sheet is shared by man
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple
 
-from sheetmill.functions.sql import evaluated_once, literal
-from sheetmill.functions.text import has_content, strip
-from sheetmill.operators.anchors import mentions, title_column
-from sheetmill.operators.grids import Grids
-from sheetmill.runtime import aggregate, checkpointed, with_columns
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from sheetmill.functions import has_content, strip, without_years
+from sheetmill.runtime import checkpointed
 
 LAYOUT_DEFAULTS = {
     "header_offset": 1,
@@ -38,12 +38,46 @@ LAYOUT_DEFAULTS = {
 }
 STRIPE_ROWS = 4096
 TABLE = ["file_id", "table_id"]
-# What to spread the rows of one cut table by.
-BY_STRIPE = f"pos DIV {STRIPE_ROWS}"
 
 _STRIPE = ["file_id", "sheet", "_stripe"]
 
 
+class Grids(NamedTuple):
+    """Decoded workbooks: files and the rows of their sheets.
+
+    Attributes:
+        files: One row per file, with ``file_id`` and ``report``. Other columns are carried into results.
+        rows: ``file_id, sheet, row_idx, cells``. A cell's place in ``cells`` is its column; a row that is
+            absent is blank.
+    """
+
+    files: DataFrame
+    rows: DataFrame
+
+
+def text_only(sheet_rows: DataFrame) -> DataFrame:
+    """Sheet rows with only the text of each cell, so that scans and shuffles leave the other fields out."""
+    texts = sheet_rows.select("file_id", "sheet", "row_idx", F.col("cells.text").alias("text"))
+    return texts.withColumn("cells", F.arrays_zip("text")).drop("text")
+
+
+def stripe_of(row_number: Column) -> Column:
+    """The stripe in which a row of a sheet, or of a cut table, lies."""
+    return F.floor(row_number / STRIPE_ROWS)
+
+
+def title_column(texts: Column, title: Column) -> Column:
+    """The first column whose stripped text is the title; null if there is none."""
+    return F.array_min(F.transform(texts, lambda text, col: F.when(text.contains(title) & (strip(text) == title), col)))
+
+
+def mentions(texts: Column, phrase: Column, ignore_years: bool) -> Column:
+    """Whether any of the texts contains the phrase."""
+    if ignore_years:
+        return F.exists(texts, lambda text: without_years(text).contains(without_years(phrase)))
+    return F.exists(texts, lambda text: strip(text).contains(phrase))
+
+
 def cut_tables(grids: Grids, layouts: DataFrame) -> DataFrame:
     """The cut table of every layout in every file that has it."""
     return cut_bodies(grids.rows.join(layouts, "sheet", "semi"), checkpointed(locate_tables(grids, layouts)))
@@ -62,55 +96,72 @@ def locate_tables(grids: Grids, layouts: DataFrame) -> DataFrame:
     ``dropped_headers``   A titled table loses its blank columns; these are the headers among them.
     ====================  ===================================================================================
     """
-    unset = {name: literal(value) for name, value in LAYOUT_DEFAULTS.items() if name not in layouts.columns}
-    layouts = with_columns(layouts, unset)
+    unset = {name: F.lit(value) for name, value in LAYOUT_DEFAULTS.items() if name not in layouts.columns}
+    layouts = layouts.withColumns(unset)
     rows = grids.rows.join(layouts, "sheet", "semi")
-    texts = _striped(rows.selectExpr("file_id", "sheet", "row_idx", "cells.text AS _texts"))
-    anchored = grids.expecting(layouts).join(_anchors(texts, layouts), TABLE)
-    return _with_columns(_with_bodies(texts, _with_spans(texts, anchored)))
+    texts = _striped(rows.select("file_id", "sheet", "row_idx", F.col("cells.text").alias("_texts")))
+    anchored = grids.files.join(layouts, "report").join(_anchors(texts, layouts), TABLE)
+    return _with_headers(_with_bodies(texts, _with_spans(texts, anchored)))
 
 
 def cut_bodies(sheet_rows: DataFrame, heads: DataFrame) -> DataFrame:
     """The body rows of located tables, each with its ``row_idx`` and ``pos``, and with its ``cells`` filled in."""
-    adjacent = "forall(transform(cells, (col, place) -> col - place), shift -> shift = cells[0]) AND size(cells) > 0"
-    heads = heads.selectExpr("* EXCEPT (cells)", "cells AS _columns", f"{adjacent} AS _adjacent")
-    cells = "IF(_adjacent, slice(cells, _columns[0] + 1, size(_columns)), transform(_columns, col -> get(cells, col)))"
-    return _rows_between(_striped(sheet_rows), heads, "first_row", "first_row - 1L + row_count").selectExpr(
-        "* EXCEPT (cells, _columns, _adjacent, _stripe)", "row_idx - first_row AS pos", f"{cells} AS cells"
+    columns, first_row = F.col("_columns"), F.col("first_row")
+    shifts = F.transform(columns, lambda col, place: col - place)
+    adjacent = F.forall(shifts, lambda shift: shift == columns[0]) & (F.size(columns) > 0)
+    heads = heads.withColumnRenamed("cells", "_columns").withColumn("_adjacent", adjacent)
+    one_by_one = F.transform(columns, lambda col: F.get("_row", col))
+    cells = F.when(F.col("_adjacent"), F.slice("_row", columns[0] + 1, F.size(columns))).otherwise(one_by_one)
+    return (
+        _rows_between(_striped(sheet_rows), heads, first_row, first_row.cast("long") - 1 + F.col("row_count"))
+        .withColumnRenamed("cells", "_row")
+        .withColumns({"pos": F.col("row_idx") - first_row, "cells": cells})
+        .drop("_row", "_columns", "_adjacent", "_stripe")
     )
 
 
 def table_cells(tables: DataFrame) -> DataFrame:
     """Cut tables with one row per cell, blanks included: ``col_pos``, that column's ``header``, and ``cell``."""
-    pairs = tables.selectExpr("* EXCEPT (header, cells)", "posexplode(arrays_zip(header, cells)) AS (col_pos, _pair)")
-    return pairs.selectExpr("* EXCEPT (_pair)", "_pair.header AS header", "_pair.cells AS cell")
+    pairs = tables.select("*", F.posexplode(F.arrays_zip("header", "cells")).alias("col_pos", "_pair"))
+    unpacked = {"header": F.col("_pair.header"), "cell": F.col("_pair.cells")}
+    return pairs.drop("header", "cells").withColumns(unpacked).drop("_pair")
 
 
 def _striped(sheet_rows: DataFrame) -> DataFrame:
     # Stating what every join needs keeps their inputs alike, so that they share one shuffle.
-    placed = sheet_rows.where("file_id IS NOT NULL AND sheet IS NOT NULL AND row_idx IS NOT NULL")
-    return placed.selectExpr("*", f"coalesce(row_idx DIV {STRIPE_ROWS}, 0) AS _stripe").repartition(*_STRIPE)
+    return (
+        sheet_rows.where(F.col("file_id").isNotNull() & F.col("sheet").isNotNull() & F.col("row_idx").isNotNull())
+        .withColumn("_stripe", F.coalesce(stripe_of(F.col("row_idx")), F.lit(0)))
+        .repartition(*_STRIPE)
+    )
 
 
-def _rows_between(striped: DataFrame, tables: DataFrame, first: str, last: str) -> DataFrame:
-    """Each table with the rows of its sheet in a range."""
-    touched = f"sequence(({first}) DIV {STRIPE_ROWS}, ({last}) DIV {STRIPE_ROWS})"
-    stripes = tables.selectExpr("*", f"explode({touched}) AS _stripe")
-    return striped.join(stripes.hint("shuffle_hash"), _STRIPE).where(f"row_idx >= {first} AND row_idx <= {last}")
+def _rows_between(striped: DataFrame, tables: DataFrame, first: Column, last: Column) -> DataFrame:
+    """Each table with the rows of its sheet in a range. The table is copied to every stripe that the range touches."""
+    stripes = tables.withColumn("_stripe", F.explode(F.sequence(stripe_of(first), stripe_of(last))))
+    return striped.join(stripes.hint("shuffle_hash"), _STRIPE).where(F.col("row_idx").between(first, last))
 
 
 def _anchors(texts: DataFrame, layouts: DataFrame) -> DataFrame:
     """Per file and layout of one of its sheets: the first ``_title_row, _title_col``, and the sheet's ``_last_row``."""
-    mentioned = f"IF(ignore_years, {mentions('_texts', 'title', True)}, {mentions('_texts', 'title', False)})"
-    hit = f"""CASE WHEN row_idx < start_row THEN NULL
-                   WHEN anchor = 'title' THEN {title_column("_texts", "title")}
-                   WHEN anchor = 'search' AND {mentioned} THEN 0 END"""
-    found = {
-        "_title_row": "min(nvl2(_hit, row_idx, NULL))",
-        "_title_col": "min_by(_hit, nvl2(_hit, row_idx, NULL))",
-        "_last_row": "max(row_idx)",
-    }
-    return aggregate(texts.join(layouts, "sheet").selectExpr(*TABLE, "row_idx", f"{hit} AS _hit"), TABLE, found)
+    row, title, anchor, row_idx = map(F.col, ["_texts", "title", "anchor", "row_idx"])
+    mentioned = F.when(F.col("ignore_years"), mentions(row, title, True)).otherwise(mentions(row, title, False))
+    hit = (
+        F.when(row_idx < F.col("start_row"), None)
+        .when(anchor == "title", title_column(row, title))
+        .when((anchor == "search") & mentioned, 0)
+    )
+    hit_row = F.when(F.col("_hit").isNotNull(), row_idx)
+    return (
+        texts.join(layouts, "sheet")
+        .select(*TABLE, row_idx, hit.alias("_hit"))
+        .groupBy(*TABLE)
+        .agg(
+            F.min(hit_row).alias("_title_row"),
+            F.min_by("_hit", hit_row).alias("_title_col"),
+            F.max(row_idx).alias("_last_row"),
+        )
+    )
 
 
 def _with_spans(texts: DataFrame, anchored: DataFrame) -> DataFrame:
@@ -118,93 +169,126 @@ def _with_spans(texts: DataFrame, anchored: DataFrame) -> DataFrame:
 
     A span has a width, or else takes all columns except its spacers, whose header is only white space.
     """
-    first_row = "try_cast(IF(anchor = 'offset', header_row, bigint(_title_row) + header_offset) + 1L AS INT)"
-    placed = anchored.selectExpr("* EXCEPT (_title_row)", f"{first_row} AS first_row")
-    placed = placed.where("first_row > 0 AND first_row <= _last_row")
-    tops = _rows_between(texts, _bundled(placed, "first_row"), "first_row - 1", "first_row")
-    rows = {
-        "_table": "first(_table)",
-        "_above": "coalesce(max(IF(row_idx < first_row, _texts, NULL)), array())",
-        "_below": "max(IF(row_idx = first_row, _texts, NULL))",
-    }
-    is_used = f"zip_with(_headed, _below, (headed, text) -> headed OR {has_content('text')})"
-    left = f"""CASE WHEN anchor != 'title' THEN array_position({is_used}, TRUE) - 1
-                    WHEN col_count IS NULL THEN 0
-                    WHEN from_end THEN bigint(_title_col) + array_size(array_remove(_headed, FALSE)) - col_count
-                    ELSE _title_col END"""
-    up_to_gap = "array_position(array_append(slice(_headed, _left + 2, size(_above)), FALSE), FALSE)"
-    width = f"IF(anchor = 'title', col_count, int({up_to_gap}))"
-    spacers = "array_compact(transform(_headed, (headed, col) -> IF(headed OR _above[col] IS NULL, NULL, col)))"
-    span = f"IF(_left >= 0, (_left AS left, {width} AS width, nvl2({width}, array(), {spacers}) AS spacers), NULL)"
+    anchor, first_row, row_idx, col_count = map(F.col, ["anchor", "first_row", "row_idx", "col_count"])
+    below_title = F.col("_title_row").cast("long") + F.col("header_offset")
+    header_row = F.when(anchor == "offset", F.col("header_row")).otherwise(below_title)
+    placed = (
+        anchored.withColumn("first_row", (header_row + 1).try_cast("int"))
+        .drop("_title_row")
+        .where((first_row > 0) & (first_row <= F.col("_last_row")))
+        .select(*TABLE, "sheet", first_row, F.struct("*").alias("_table"))
+    )
+    tops = (
+        _rows_between(texts, placed, first_row - 1, first_row)
+        .groupBy(*TABLE)
+        .agg(
+            F.first("_table").alias("_table"),
+            F.coalesce(F.max(F.when(row_idx < first_row, F.col("_texts"))), F.array()).alias("_above"),
+            F.max(F.when(row_idx == first_row, F.col("_texts"))).alias("_below"),
+        )
+    )
+
+    above, headed, left, title_col = map(F.col, ["_above", "_headed", "_left", "_title_col"])
+    is_used = F.zip_with(headed, "_below", lambda is_headed, text: is_headed | has_content(text))
+    first_column = (
+        F.when(anchor != "title", F.array_position(is_used, True) - 1)
+        .when(col_count.isNull(), 0)
+        .when(F.col("from_end"), title_col.cast("long") + F.array_size(F.array_remove(headed, False)) - col_count)
+        .otherwise(title_col)
+    )
+    up_to_gap = F.array_position(F.array_append(F.slice(headed, left + 2, F.size(above)), False), False)
+    width = F.when(anchor == "title", col_count).otherwise(up_to_gap.cast("int"))
+    spacers = F.array_compact(F.transform(headed, lambda named, col: F.when(~named & above[col].isNotNull(), col)))
+    spacers = F.when(width.isNull(), spacers).otherwise(F.array())
+    span = F.when(left >= 0, F.struct(left.alias("left"), width.alias("width"), spacers.alias("spacers")))
     return (
-        aggregate(tops, TABLE, rows)
-        .selectExpr("_table.*", "_above", "_below", f"transform(_above, text -> {has_content('text')}) AS _headed")
-        .selectExpr("*", f"try_cast({left} AS INT) AS _left")
-        .selectExpr("* EXCEPT (_title_col, _below, _headed, _left)", f"{evaluated_once(span)} AS _span")
-        .where("_span IS NOT NULL")
+        tops.select("_table.*", above, "_below", F.transform(above, has_content).alias("_headed"))
+        .withColumn("_left", first_column.try_cast("int"))
+        # The explode keeps Spark from copying the whole expression into the filter below.
+        .withColumn("_span", F.explode(F.array(span)))
+        .drop("_title_col", "_below", "_headed", "_left")
+        .where(F.col("_span").isNotNull())
     )
 
 
 def _with_bodies(texts: DataFrame, spanned: DataFrame) -> DataFrame:
     """Add the length of each body and the columns ``_used`` in it, from the first unbroken run of each stripe."""
-    tables = _bundled(spanned, "first_row", "_last_row", "_span", "min_filled")
-    within = """CASE WHEN _span.width IS NOT NULL THEN slice(_texts, _span.left + 1, greatest(_span.width, 0))
-                     WHEN size(_span.spacers) = 0 THEN _texts
-                     ELSE transform(_texts, (text, col) -> IF(array_contains(_span.spacers, col), NULL, text)) END"""
-    filled = f"array_compact(transform({within}, (text, col) -> IF(text IS NULL, NULL, _span.left + col)))"
-    rows = _rows_between(texts, tables, "first_row", "_last_row").selectExpr(
-        "* EXCEPT (_table)",
-        "row_idx - first_row AS pos",
-        f"{filled} AS filled",
-        "IF(row_idx = first_row, _table, NULL) AS _table",
+    first_row, row_idx, row = F.col("first_row"), F.col("row_idx"), F.col("_texts")
+    left, width, spacers = F.col("_span.left"), F.col("_span.width"), F.col("_span.spacers")
+    within = (
+        F.when(width.isNotNull(), F.slice(row, left + 1, F.greatest(width, F.lit(0))))
+        .when(F.size(spacers) == 0, row)
+        .otherwise(F.transform(row, lambda text, col: F.when(~F.array_contains(spacers, col), text)))
     )
-    per_stripe = {
-        "_table": "first(_table, TRUE)",
-        "full_rows": "sort_array(collect_list(IF(size(filled) >= min_filled, (pos, filled), NULL)))",
-        "first_sparse": "min(IF(size(filled) > 0 AND size(filled) < min_filled, pos, NULL))",
-        "last_filled": "max(IF(size(filled) > 0, pos, NULL))",
-    }
-    stripes = aggregate(rows, [*_STRIPE, "table_id"], per_stripe).selectExpr(
-        "*", "filter(full_rows, (row, place) -> row.pos - place = full_rows[0].pos) AS unbroken"
+    filled = F.array_compact(F.transform(within, lambda text, col: F.when(text.isNotNull(), left + col)))
+    needed = ["sheet", "first_row", "_last_row", "_span", "min_filled"]
+    tables = spanned.select(*TABLE, *needed, F.struct("*").alias("_table"))
+    rows = _rows_between(texts, tables, first_row, F.col("_last_row")).withColumns(
+        {"pos": row_idx - first_row, "filled": filled, "_table": F.when(row_idx == first_row, F.col("_table"))}
     )
-    run = "(get(unbroken, 0).pos AS start, size(unbroken) AS size, array_distinct(flatten(unbroken.filled)) AS used)"
-    per_table = {
-        "_table": "first(_table, TRUE)",
-        "runs": f"sort_array(collect_list({run}))",
-        "full_count": "sum(size(full_rows))",
-        "first_sparse": "min(first_sparse)",
-        "last_filled": "max(last_filled)",
-    }
-    row_count = "aggregate(runs, 0, (so_far, run) -> IF(run.start = so_far, so_far + run.size, so_far))"
-    bodies = aggregate(stripes, TABLE, per_table).selectExpr("*", f"{row_count} AS row_count")
-    return bodies.where("row_count > 0").selectExpr(
-        "_table.*",
-        "row_count",
-        """CASE WHEN first_sparse = row_count THEN 'sparse_row' WHEN last_filled > row_count THEN 'blank_row'
-                ELSE 'end_of_data' END AS ended_by""",
-        "int(full_count - row_count) AS rows_left_out",
-        "array_distinct(flatten(filter(runs, run -> run.start < row_count).used)) AS _used",
+
+    pos, full_rows, unbroken = F.col("pos"), F.col("full_rows"), F.col("unbroken")
+    has_any, is_full = F.size("filled") > 0, F.size("filled") >= F.col("min_filled")
+    stripes = (
+        rows.groupBy(*_STRIPE, "table_id")
+        .agg(
+            F.first("_table", ignorenulls=True).alias("_table"),
+            F.sort_array(F.collect_list(F.when(is_full, F.struct(pos, "filled")))).alias("full_rows"),
+            F.min(F.when(has_any & ~is_full, pos)).alias("first_sparse"),
+            F.max(F.when(has_any, pos)).alias("last_filled"),
+        )
+        .withColumn("unbroken", F.filter(full_rows, lambda full, place: full["pos"] - place == full_rows[0]["pos"]))
     )
 
+    def extend(so_far: Column, run: Column) -> Column:
+        return F.when(run["start"] == so_far, so_far + run["size"]).otherwise(so_far)
 
-def _with_columns(tables: DataFrame) -> DataFrame:
-    reach = "greatest(size(_above), array_max(_used) + 1) - _span.left"
-    width = f"greatest(IF(keep_blank_columns, coalesce(_span.width, {reach}), least(_span.width, {reach})), 1)"
-    spanned = f"array_except(sequence(_span.left, _span.left + {width} - 1), _span.spacers)"
-    kept = "IF(anchor = 'title' AND NOT keep_blank_columns, sort_array(_used), _spanned)"
-    text = "get(_above, col)"
-    lost = f"transform(array_except(_spanned, cells), col -> {text})"
+    row_count = F.col("row_count")
+    first_run = F.struct(
+        F.get(unbroken, 0)["pos"].alias("start"),
+        F.size(unbroken).alias("size"),
+        F.array_distinct(F.flatten("unbroken.filled")).alias("used"),
+    )
+    body_runs = F.filter("runs", lambda run: run["start"] < row_count)
     return (
-        tables.selectExpr("*", f"{spanned} AS _spanned")
-        .selectExpr("*", f"{kept} AS cells")
-        .selectExpr(
-            "* EXCEPT (_last_row, _above, _span, _used, _spanned)",
-            f"transform(cells, col -> IF(anchor = 'title', {text}, nullif({strip(text)}, ''))) AS header",
-            f"filter({lost}, text -> {has_content('text')}) AS dropped_headers",
+        stripes.groupBy(*TABLE)
+        .agg(
+            F.first("_table", ignorenulls=True).alias("_table"),
+            F.sort_array(F.collect_list(first_run)).alias("runs"),
+            F.sum(F.size(full_rows)).alias("full_count"),
+            F.min("first_sparse").alias("first_sparse"),
+            F.max("last_filled").alias("last_filled"),
+        )
+        .withColumn("row_count", F.aggregate("runs", F.lit(0), extend))
+        .where(row_count > 0)
+        .select(
+            "_table.*",
+            row_count,
+            F.when(F.col("first_sparse") == row_count, "sparse_row")
+            .when(F.col("last_filled") > row_count, "blank_row")
+            .otherwise("end_of_data")
+            .alias("ended_by"),
+            (F.col("full_count") - row_count).cast("int").alias("rows_left_out"),
+            F.array_distinct(F.flatten(body_runs["used"])).alias("_used"),
         )
     )
 
 
-def _bundled(tables: DataFrame, *needed: str) -> DataFrame:
-    """The columns that a join with sheet rows needs, and all of them as ``_table`` to carry through an aggregate."""
-    return tables.selectExpr(*TABLE, "sheet", *needed, "struct(*) AS _table")
+def _with_headers(tables: DataFrame) -> DataFrame:
+    """Settle which sheet columns each table keeps, and read their headers."""
+    above, left, width, keep_blank = map(F.col, ["_above", "_span.left", "_span.width", "keep_blank_columns"])
+    is_titled = F.col("anchor") == "title"
+    reach = F.greatest(F.size(above), F.array_max("_used") + 1) - left
+    width = F.greatest(F.when(keep_blank, F.coalesce(width, reach)).otherwise(F.least(width, reach)), F.lit(1))
+
+    def header_of(col: Column) -> Column:
+        text = F.get(above, col)
+        return F.when(is_titled, text).when(strip(text) != "", strip(text))
+
+    lost = F.transform(F.array_except("_spanned", "cells"), lambda col: F.get(above, col))
+    return (
+        tables.withColumn("_spanned", F.array_except(F.sequence(left, left + width - 1), "_span.spacers"))
+        .withColumn("cells", F.when(is_titled & ~keep_blank, F.sort_array("_used")).otherwise(F.col("_spanned")))
+        .withColumns({"header": F.transform("cells", header_of), "dropped_headers": F.filter(lost, has_content)})
+        .drop("_last_row", "_above", "_span", "_used", "_spanned")
+    )

@@ -1,39 +1,31 @@
 """Key cells: named single values at fixed places, such as a report date or a headline total.
 
 A key spec row has ``spec_id, report, sheet, key_name, row_idx, col_idx``. The steps that need them also
-read ``sheet_ord``, ``out_format``, ``add_days`` and ``placement``.
+read ``out_format``, ``add_days``, ``add_to_table`` and ``placement``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sheetmill.functions.dates import DAY_ONLY_FORMS
-from sheetmill.functions.sql import is_in, literal
-from sheetmill.functions.values import cell_date, cell_month
-from sheetmill.operators.cutting import BY_STRIPE
-from sheetmill.operators.grids import Grids
-from sheetmill.operators.hot_keys import salted_join
-from sheetmill.runtime import aggregate, with_columns
-
-# How each out_format writes a key's date.
-KEY_FORMATS = {"day": "dd/MM/yyyy", "month": "yyyy-MM-dd", "year": "yyyy"}
+from sheetmill.functions import DAY_ONLY_FORMS, cell_date, cell_month
+from sheetmill.operators.cutting import Grids
 
 
 def read_key_cells(sheet_rows: DataFrame, key_specs: DataFrame) -> DataFrame:
     """``file_id, spec_id, cell`` wherever a spec's row exists. Only these cells are shuffled, never the sheets."""
-    places = key_specs.selectExpr("spec_id", "sheet", "row_idx", "col_idx").where("row_idx >= 0")
-    return sheet_rows.join(places, ["sheet", "row_idx"]).selectExpr(
-        "file_id", "spec_id", "IF(get(cells, col_idx).text IS NULL, NULL, get(cells, col_idx)) AS cell"
+    places = key_specs.select("spec_id", "sheet", "row_idx", "col_idx").where(F.col("row_idx") >= 0)
+    cell = F.get("cells", F.col("col_idx"))
+    return sheet_rows.join(places, ["sheet", "row_idx"]).select(
+        "file_id", "spec_id", F.when(cell["text"].isNotNull(), cell).alias("cell")
     )
 
 
 def lookup_keys(grids: Grids, key_specs: DataFrame) -> DataFrame:
     """Each file with each key spec of its report and the ``cell`` there, null if blank or out of range."""
-    return grids.expecting(key_specs).join(read_key_cells(grids.rows, key_specs), ["file_id", "spec_id"], "left")
+    cells = read_key_cells(grids.rows, key_specs)
+    return grids.files.join(key_specs, "report").join(cells, ["file_id", "spec_id"], "left")
 
 
 def format_keys(keys: DataFrame) -> DataFrame:
@@ -41,65 +33,26 @@ def format_keys(keys: DataFrame) -> DataFrame:
 
     A month is its first day; other dates are shifted by ``add_days``. What is no date keeps its text.
     """
-    shifted = f"date_add({cell_date('cell', DAY_ONLY_FORMS)}, coalesce(add_days, 0))"
-    key_date = f"""CASE WHEN out_format = 'month' THEN {cell_month("cell")}
-                        WHEN out_format IN ('day', 'year') THEN {shifted} END"""
-    formats = " ".join(f"WHEN '{name}' THEN date_format(key_date, '{form}')" for name, form in KEY_FORMATS.items())
-    dated = keys.selectExpr("*", f"{key_date} AS key_date")
-    return dated.selectExpr("*", f"coalesce(CASE out_format {formats} END, cell.text) AS value")
-
-
-def visible_keys(grids: Grids, key_specs: DataFrame) -> DataFrame:
-    """``file_id, sheet, key_name, source_sheet, value``: the keys that each sheet of a file can see.
-
-    Keys accumulate in reading order. A later sheet overwrites a name even with a blank, and a sheet that the
-    file lacks neither sees nor supplies any.
-    """
-    turn = "struct(min(sheet_ord) OVER (PARTITION BY file_id, sheet) AS ord, sheet AS name)"
-    present = lookup_keys(grids, key_specs).join(grids.sheets(), ["file_id", "sheet"]).repartition("file_id")
-    keys = present.selectExpr("file_id", "key_name", "spec_id", "cell.text AS value", f"{turn} AS turn")
-    readers = keys.selectExpr("*", "collect_set(turn) OVER (PARTITION BY file_id) AS turns").selectExpr(
-        "*", "explode(filter(turns, later -> later >= turn).name) AS sheet"
+    cell, out_format = F.col("cell"), F.col("out_format")
+    shifted = F.date_add(cell_date(cell, DAY_ONLY_FORMS), F.coalesce("add_days", F.lit(0)))
+    key_date = F.when(out_format == "month", cell_month(cell)).when(out_format.isin("day", "year"), shifted)
+    written = (
+        F.when(out_format == "day", F.date_format("key_date", "dd/MM/yyyy"))
+        .when(out_format == "month", F.date_format("key_date", "yyyy-MM-dd"))
+        .when(out_format == "year", F.date_format("key_date", "yyyy"))
     )
-    newest = {"source_sheet": "max(turn).name", "value": "max_by(value, struct(turn, spec_id))"}
-    return aggregate(readers, ["file_id", "sheet", "key_name"], newest)
+    return keys.withColumn("key_date", key_date).withColumn("value", F.coalesce(written, cell["text"]))
 
 
-def is_placed(placement: str, pos: str = "pos", row_count: str = "row_count") -> str:
-    """SQL for whether a cut table's row gets a key. Any placement but the two named means the last row."""
-    return f"""CASE {placement} WHEN 'all_rows' THEN TRUE WHEN 'first_row' THEN {pos} = 0
-                                ELSE {pos} = {row_count} - 1 END"""
+def is_placed(placement: Column, pos: Column, row_count: Column) -> Column:
+    """Whether a cut table's row gets a key. Any placement but the two named means the last row."""
+    is_first, is_last = pos == 0, pos == row_count - 1
+    return F.when(placement == "all_rows", True).when(placement == "first_row", is_first).otherwise(is_last)
 
 
 def one_spec_per_name(key_specs: DataFrame) -> DataFrame:
     """Specs that give one sheet the same key name as one: the last says where the cell is, the first how to add it."""
-    same_name = "PARTITION BY report, sheet, key_name"
-    settings = {name: f"first({name}) OVER ({same_name} ORDER BY spec_id)" for name in ("add_to_table", "placement")}
-    merged = with_columns(key_specs, {**settings, "_latest": f"max(spec_id) OVER ({same_name})"})
-    return merged.where("spec_id = _latest").drop("_latest")
-
-
-def attach_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """One row per row of a cut table and key of its sheet that is placed on it, with ``key_name`` and ``value``."""
-    placed = keys.selectExpr("file_id", "sheet", "key_name", "cell.text AS value", "placement")
-    joined = salted_join(rows, placed, ["file_id", "sheet"], F.expr(BY_STRIPE), "inner")
-    return joined.where(is_placed("placement")).drop("placement")
-
-
-def resolve_names(tables: DataFrame, keys: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Resolve formulas that are just a name: a key of the table's own sheet first, else a column's header.
-
-    Gives ``file_id, table_id, pos, formula, source, value`` per table row and resolved formula.
-    """
-    named = keys.where(is_in("key_name", names))
-    by_key = named.selectExpr(
-        "file_id", "sheet", "key_name AS formula", "('key' AS source, cell.text AS value) AS by_key"
-    )
-    text = "get(cells, int(array_position(header, formula)) - 1).text"
-    by_column = tables.selectExpr("*", f"explode({literal(list(names))}) AS formula").selectExpr(
-        "* EXCEPT (header, cells)",
-        f"IF(array_contains(header, formula), ('column' AS source, {text} AS value), NULL) AS by_column",
-    )
-    offers = salted_join(by_column, by_key, ["file_id", "sheet", "formula"], F.expr(BY_STRIPE))
-    resolved = offers.selectExpr("*", "coalesce(by_key, by_column) AS found").where("found IS NOT NULL")
-    return resolved.selectExpr("file_id", "table_id", "pos", "formula", "found.*")
+    same_name = Window.partitionBy("report", "sheet", "key_name")
+    settings = {name: F.first(name).over(same_name.orderBy("spec_id")) for name in ("add_to_table", "placement")}
+    merged = key_specs.withColumns({**settings, "_latest": F.max("spec_id").over(same_name)})
+    return merged.where(F.col("spec_id") == F.col("_latest")).drop("_latest")

@@ -6,136 +6,129 @@ A measure is written in terms of folds that can be computed piecewise, which let
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from enum import Enum
 from typing import Literal
 
+from pyspark.sql import Column, Window
+from pyspark.sql import functions as F
+
 
 class Span(Enum):
     """The rows of the group that a fold covers, seen from the current row."""
 
-    SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
-    BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    GROUP = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    SO_FAR = (Window.unboundedPreceding, Window.currentRow)
+    BEFORE = (Window.unboundedPreceding, -1)
+    GROUP = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Fold:
     """An aggregate of the non-null ``value``s in a span. A span of n is this row and the n - 1 before it."""
 
     function: Literal["sum", "min", "max", "last"]
-    value: str
+    value: Column
     span: Span | int = Span.SO_FAR
 
 
 @dataclass(frozen=True)
 class Measure:
-    """Folds, and a function from the SQL of their results to the SQL of the measure."""
+    """Folds, and a function from their results to the measure."""
 
     folds: tuple[Fold, ...]
-    finish: Callable[..., str] = str
-
+    finish: Callable[..., Column] = lambda result: result
 
-def _count(condition: str, span: Span | int = Span.SO_FAR) -> Fold:
-    return Fold("sum", f"IF({condition}, 1, 0)", span)
 
-
-_ROWS_SO_FAR = _count("TRUE")
-_ROWS_IN_GROUP = _count("TRUE", Span.GROUP)
+def _count(condition: Column, span: Span | int = Span.SO_FAR) -> Fold:
+    return Fold("sum", F.when(condition, 1).otherwise(0), span)
 
 
 def position() -> Measure:
     """The row's place in its group, from 0."""
-    return Measure((_ROWS_SO_FAR,), lambda seen: f"({seen} - 1)")
+    return Measure((Fold("sum", F.lit(1)),), lambda seen: seen - 1)
 
 
 def position_from_end() -> Measure:
     """The row's place counted from the group's last row, which gets 0."""
-    return Measure((_ROWS_SO_FAR, _ROWS_IN_GROUP), lambda seen, total: f"({total} - {seen})")
+    return Measure((Fold("sum", F.lit(1)), Fold("sum", F.lit(1), Span.GROUP)), lambda seen, total: total - seen)
 
 
-def on_first_row(value: str) -> Measure:
+def on_first_row(value: Column) -> Measure:
     """The value on the group's first row, null elsewhere."""
-    return Measure((_ROWS_SO_FAR,), lambda seen: f"IF({seen} = 1, {value}, NULL)")
+    return Measure(position().folds, lambda seen: F.when(seen == 1, value))
 
 
-def on_last_row(value: str) -> Measure:
+def on_last_row(value: Column) -> Measure:
     """The value on the group's last row, null elsewhere."""
-    return Measure((_ROWS_SO_FAR, _ROWS_IN_GROUP), lambda seen, total: f"IF({seen} = {total}, {value}, NULL)")
+    return Measure(position_from_end().folds, lambda seen, total: F.when(seen == total, value))
 
 
-def running_sum(value: str) -> Measure:
+def running_sum(value: Column) -> Measure:
     """The sum through this row, with nulls counting as 0."""
-    return Measure((Fold("sum", f"coalesce({value}, 0)"),))
+    return Measure((Fold("sum", F.coalesce(value, F.lit(0))),))
 
 
-def running_average(value: str) -> Measure:
+def running_average(value: Column) -> Measure:
     """The mean of the non-null values through this row; null before the first."""
-    folds = (Fold("sum", f"coalesce({value}, 0)"), _count(f"{value} IS NOT NULL"))
-    return Measure(folds, lambda total, count: f"try_divide({total}, {count})")
+    return Measure((Fold("sum", F.coalesce(value, F.lit(0))), _count(value.isNotNull())), F.try_divide)
 
 
-def running_count(value: str) -> Measure:
+def running_count(value: Column) -> Measure:
     """The number of non-null values through this row."""
-    return Measure((_count(f"{value} IS NOT NULL"),))
-
+    return Measure((_count(value.isNotNull()),))
 
-def running_count_if(value: str, comparison: str) -> Measure:
-    """The number of values through this row that meet a comparison such as ``> 1.0``.
 
-    A null fails every comparison except ``!=``: it does differ from the other side.
-    """
-    null_counts = re.match(r"\s*(!=|<>)", comparison) is not None
-    return Measure((_count(f"coalesce({value} {comparison}, {null_counts})"),))
+def running_count_if(condition: Column) -> Measure:
+    """The number of rows through this one for which the condition is true."""
+    return Measure((_count(condition),))
 
 
-def running_max(value: str) -> Measure:
+def running_max(value: Column) -> Measure:
     """The greatest value through this row; null before the first."""
     return Measure((Fold("max", value),))
 
 
-def running_min(value: str) -> Measure:
+def running_min(value: Column) -> Measure:
     """The smallest value through this row; null before the first."""
     return Measure((Fold("min", value),))
 
 
-def latest_value(value: str) -> Measure:
+def latest_value(value: Column) -> Measure:
     """The last non-null value through this row."""
     return Measure((Fold("last", value),))
 
 
-def previous_value(value: str) -> Measure:
+def previous_value(value: Column) -> Measure:
     """The last non-null value before this row."""
     return Measure((Fold("last", value, Span.BEFORE),))
 
 
-def rolling_sum(value: str, rows: int = 7) -> Measure:
+def rolling_sum(value: Column, rows: int = 7) -> Measure:
     """The sum of this row and those just before it; null unless there are ``rows`` of them, all with a value."""
     if rows < 1:
         raise ValueError("a rolling window needs at least one row")
-    folds = (Fold("sum", value, rows), _count(f"{value} IS NOT NULL", rows))
-    return Measure(folds, lambda total, count: f"IF({count} = {rows}, {total}, NULL)")
+    folds = (Fold("sum", value, rows), _count(value.isNotNull(), rows))
+    return Measure(folds, lambda total, count: F.when(count == rows, total))
 
 
-def rolling_average(value: str, rows: int = 7) -> Measure:
+def rolling_average(value: Column, rows: int = 7) -> Measure:
     """The mean over the window of :func:`rolling_sum`, with the same rule for nulls."""
     total = rolling_sum(value, rows)
-    return Measure(total.folds, lambda *results: f"({total.finish(*results)} / {rows})")
+    return Measure(total.folds, lambda *results: total.finish(*results) / rows)
 
 
-def group_total(value: str) -> Measure:
+def group_total(value: Column) -> Measure:
     """The sum over the whole group, with nulls counting as 0."""
-    return Measure((Fold("sum", f"coalesce({value}, 0)", Span.GROUP),))
+    return Measure((Fold("sum", F.coalesce(value, F.lit(0)), Span.GROUP),))
 
 
-def percent_of_total(value: str) -> Measure:
+def percent_of_total(value: Column) -> Measure:
     """The value as a percentage of the group's total; null when the total is 0."""
-    return Measure(group_total(value).folds, lambda total: f"try_divide(100D * {value}, {total})")
+    return Measure(group_total(value).folds, lambda total: F.try_divide(100.0 * value, total))
 
 
-def percent_change(value: str) -> Measure:
+def percent_change(value: Column) -> Measure:
     """The percentage change from the previous row, with gaps filled by the value before them."""
     folds = (Fold("last", value), Fold("last", value, Span.BEFORE))
-    return Measure(folds, lambda now, before: f"(100D * (try_divide({now}, {before}) - 1))")
+    return Measure(folds, lambda now, before: 100.0 * (F.try_divide(now, before) - 1))

@@ -3,24 +3,35 @@
 A plain window sorts each group in a single task. Here a group that is too large for that is cut into
 consecutive blocks. Every block is windowed on its own and then corrected by a one-row summary of the blocks
 before it.
+
+As in Spark's own range partitioning, a sample of bounded size decides where the cuts go. No row is left out,
+and results are exact wherever the cuts fall.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from sheetmill.functions.sql import quoted, quoted_list
-from sheetmill.operators.blocks import Blocks, find_blocks
+from sheetmill.functions import quoted
 from sheetmill.operators.measures import Fold, Measure, Span
-from sheetmill.runtime import aggregate, stack, with_columns
+from sheetmill.runtime import task_count
+
+BLOCK_ROWS_SETTING = "spark.sheetmill.minBlockRows"
+DEFAULT_BLOCK_ROWS = 30_000
+MAX_BLOCKS = 8192
 
-# Per fold function: its aggregate, and how the result for earlier rows combines with that for later ones.
-_AGGREGATE = {"sum": "try_sum({})", "min": "min({})", "max": "max({})", "last": "last({}, TRUE)"}
-_COMBINE = {"sum": "try_add({0}, {1})", "min": "least({0}, {1})", "max": "greatest({0}, {1})", "last": "nvl({1}, {0})"}
+_BLOCKS_PER_TASK = 8
+_SAMPLES_PER_BLOCK = 16
+_EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"}
+# Per fold function: its aggregate, and how the result for later rows combines with that for earlier ones.
+_AGGREGATE = {"sum": F.try_sum, "min": F.min, "max": F.max, "last": partial(F.last, ignorenulls=True)}
+_COMBINE = {"sum": F.try_add, "min": F.least, "max": F.greatest, "last": F.coalesce}
 
 
 @dataclass(frozen=True)
@@ -44,7 +55,7 @@ class RowOrder:
         """This order with cuts for the groups of ``rows`` that are too large for one task."""
         if self.fitted:
             return self
-        group = f"struct({quoted_list(self.group) or 0})"
+        group = F.struct(*map(quoted, self.group)) if self.group else F.struct(F.lit(0))
         return replace(self, fitted=True, blocks=find_blocks(rows, group, self._place()))
 
     def measure(self, rows: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
@@ -52,81 +63,139 @@ class RowOrder:
         order = self.fit(rows)
         folds = dict.fromkeys(fold for measure in measures.values() for fold in measure.folds)
         names = {fold: f"_fold{number}" for number, fold in enumerate(folds)}
-        inputs = rows.selectExpr("*", *(f"{fold.value} AS {name}" for fold, name in names.items()))
+        inputs = rows.withColumns({name: fold.value for fold, name in names.items()})
         # Summed in a wider type, a bigint total is null just where it does not fit, however the group is split.
         types = dict(inputs.dtypes)
         wide = {fold: name for fold, name in names.items() if fold.function == "sum" and types[name] == "bigint"}
-        inputs = with_columns(inputs, {name: f"CAST({name} AS DECIMAL(20))" for name in wide.values()})
+        inputs = inputs.withColumns({name: F.col(name).cast("decimal(20, 0)") for name in wide.values()})
         folded, results = order._fold_blocks(inputs, names) if order.blocks else order._fold(inputs, names, self.group)
-        results |= {fold: f"try_cast({results[fold]} AS BIGINT)" for fold in wide}
+        results |= {fold: results[fold].try_cast("bigint") for fold in wide}
         output = {column: quoted(column) for column in rows.columns}
         for name, measure in measures.items():
-            output[name] = f"{measure.finish(*(results[fold] for fold in measure.folds))} AS {quoted(name)}"
-        return folded.selectExpr(*output.values())
+            output[name] = measure.finish(*(results[fold] for fold in measure.folds)).alias(name)
+        return folded.select(*output.values())
 
     def _fold(self, rows: DataFrame, names: dict[Fold, str], within: Sequence[str]) -> tuple[DataFrame, dict]:
-        windows = [
-            f"{_AGGREGATE[fold.function].format(name)} OVER ({self._window(within)} {_frame(fold)}) AS {name}_own"
-            for fold, name in names.items()
-        ]
-        return rows.selectExpr("*", *windows), {fold: f"{name}_own" for fold, name in names.items()}
+        window, own = self._window(within), {}
+        for fold, name in names.items():
+            frame = fold.span.value if isinstance(fold.span, Span) else (1 - fold.span, Window.currentRow)
+            own[f"{name}_own"] = _AGGREGATE[fold.function](name).over(window.rowsBetween(*frame))
+        return rows.withColumns(own), dict(zip(names, map(F.col, own)))
 
     def _fold_blocks(self, rows: DataFrame, names: dict[Fold, str]) -> tuple[DataFrame, dict]:
-        blocked = self.blocks.assign(rows).selectExpr("*", "FALSE AS _borrowed")
+        padded = blocked = self.blocks.assign(rows).withColumn("_borrowed", F.lit(False))
         unbounded = {fold: name for fold, name in names.items() if isinstance(fold.span, Span)}
-        trailing = {fold: name for fold, name in names.items() if fold not in unbounded and fold.span > 1}
-        padded = stack([blocked, self._lead_in(blocked, trailing)]) if trailing else blocked
+        if trailing := {fold: name for fold, name in names.items() if fold not in unbounded and fold.span > 1}:
+            padded = blocked.unionByName(self._lead_in(blocked, trailing), allowMissingColumns=True)
         folded, results = self._fold(padded, names, [*self.group, "_block"])
         if unbounded:
             # One summary row per block, and Blocks bounds their number whatever the size of the data.
             folded = folded.join(F.broadcast(self._summaries(blocked, unbounded)), "_block", "left")
         for fold, name in unbounded.items():
-            own, carried = f"{name}_own", f"{name}_carried"
+            own, carried = results[fold], F.col(f"{name}_carried")
             if fold.span is Span.GROUP:
-                results[fold] = f"IF(_block IS NULL, {own}, {carried})"
+                results[fold] = F.when(F.col("_block").isNull(), own).otherwise(carried)
             else:
-                results[fold] = f"IF(_continues, {_COMBINE[fold.function].format(carried, own)}, {own})"
-        return folded.where("NOT _borrowed"), results
+                results[fold] = F.when(F.col("_continues"), _COMBINE[fold.function](own, carried)).otherwise(own)
+        return folded.where(~F.col("_borrowed")), results
 
     def _summaries(self, blocked: DataFrame, names: dict[Fold, str]) -> DataFrame:
         """Per block, each fold over the group's earlier blocks, or over all its blocks for a whole-group span."""
-        own, carried = {}, []
-        blocks = f"{_partition(self.group)} ORDER BY _block"
+        own, carried = [], []
+        blocks = Window.partitionBy(*map(quoted, self.group)).orderBy("_block")
         for fold, name in names.items():
-            folded = _AGGREGATE[fold.function].format(name)
-            in_order = f"max_by({name}, nvl2({name}, {self._place()}, NULL))"
-            own[name] = in_order if fold.function == "last" else folded
+            folded = _AGGREGATE[fold.function](name)
+            in_block = F.max_by(name, F.when(F.isnotnull(name), self._place())) if fold.function == "last" else folded
+            own.append(in_block.alias(name))
             span = Span.GROUP if fold.span is Span.GROUP else Span.BEFORE
-            carried.append(f"{folded} OVER ({blocks} {span.value}) AS {name}_carried")
-        totals = aggregate(blocked.where("_block IS NOT NULL"), [*self.group, "_block"], own)
-        return totals.selectExpr("_block", f"row_number() OVER ({blocks}) > 1 AS _continues", *carried)
+            carried.append(folded.over(blocks.rowsBetween(*span.value)).alias(f"{name}_carried"))
+        return (
+            blocked.where(F.col("_block").isNotNull())
+            .groupBy(*map(quoted, self.group), "_block")
+            .agg(*own)
+            .select("_block", (F.row_number().over(blocks) > 1).alias("_continues"), *carried)
+        )
 
     def _lead_in(self, blocked: DataFrame, names: dict[Fold, str]) -> DataFrame:
         """Copies of each block's last rows for the later blocks whose rolling windows may reach them."""
         reach = max(fold.span for fold in names) - 1
-        backwards = self._window([*self.group, "_block"], "DESC NULLS FIRST")
-        ranked = blocked.where("_block IS NOT NULL").selectExpr("*", f"row_number() OVER ({backwards}) AS _back")
-        ahead = f"{self._window(self.group)} ROWS BETWEEN 1 FOLLOWING AND {reach} FOLLOWING"
-        tails = ranked.where(f"_back <= {reach}").selectExpr("*", f"collect_set(_block) OVER ({ahead}) AS _reached")
-        return tails.selectExpr(
-            *map(quoted, dict.fromkeys([*self.group, *self.by])),
-            *names.values(),
-            "explode(array_remove(_reached, _block)) AS _block",
-            "TRUE AS _borrowed",
+        in_block = Window.partitionBy(*map(quoted, self.group), "_block")
+        backwards = in_block.orderBy(*(F.desc_nulls_first(quoted(name)) for name in self.by))
+        return (
+            blocked.where(F.col("_block").isNotNull())
+            .withColumn("_back", F.row_number().over(backwards))
+            .where(F.col("_back") <= reach)
+            .withColumn("_reached", F.collect_set("_block").over(self._window(self.group).rowsBetween(1, reach)))
+            .select(
+                *map(quoted, dict.fromkeys([*self.group, *self.by])),
+                *names.values(),
+                F.explode(F.array_remove("_reached", F.col("_block"))).alias("_block"),
+                F.lit(True).alias("_borrowed"),
+            )
         )
 
-    def _place(self) -> str:
+    def _place(self) -> Column:
         """A struct that compares as the rows are ordered."""
-        fields = (f"{name} IS NULL AS null{n}, {name} AS value{n}" for n, name in enumerate(map(quoted, self.by)))
-        return f"struct({', '.join(fields)})"
+        fields = []
+        for number, name in enumerate(self.by):
+            value = F.col(quoted(name))
+            fields += [value.isNull().alias(f"null{number}"), value.alias(f"value{number}")]
+        return F.struct(*fields)
+
+    def _window(self, within: Sequence[str]) -> WindowSpec:
+        return Window.partitionBy(*map(quoted, within)).orderBy(*(F.asc_nulls_last(quoted(name)) for name in self.by))
+
 
-    def _window(self, within: Sequence[str], direction: str = "ASC NULLS LAST") -> str:
-        return f"{_partition(within)} ORDER BY {', '.join(f'{quoted(name)} {direction}' for name in self.by)}"
+class Blocks(NamedTuple):
+    """Where the blocks start: at most ``2 * MAX_BLOCKS`` values of ``key``, in order, as JSON."""
 
+    key: Column
+    key_type: str
+    starts: list[str]
 
-def _partition(columns: Sequence[str]) -> str:
-    return f"PARTITION BY {quoted_list(columns)}" if columns else ""
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add ``_block``, which grows with the row order and is null in a group that is not cut."""
+        key, passed = F.col("_key"), F.col("_passed")
+        # A binary search, one projection per level: unlike a lambda, that stays inside generated code.
+        searching = rows.withColumns({"_key": self.key, "_passed": F.lit(0)})
+        for level in reversed(range(len(self.starts).bit_length())):
+            pivot = F.get(self._as_array(self.starts[2**level - 1 :: 2 ** (level + 1)]), passed)
+            searching = searching.withColumn("_passed", 2 * passed + F.when(pivot <= key, 1).otherwise(0))
+        block = F.when(F.get(self._as_array(self.starts)["grp"], passed - 1) == key["grp"], passed)
+        # The explode keeps Spark from copying the whole search into every filter on the block.
+        return searching.withColumn("_block", F.explode(F.array(block))).drop("_key", "_passed")
 
+    def _as_array(self, keys: list[str]) -> Column:
+        return F.from_json(F.lit("[" + ",".join(keys) + "]"), f"array<{self.key_type}>", _EXACT_JSON)
 
-def _frame(fold: Fold) -> str:
-    return fold.span.value if isinstance(fold.span, Span) else f"ROWS BETWEEN {fold.span - 1} PRECEDING AND CURRENT ROW"
+
+def block_rows(spark: SparkSession) -> int:
+    """The number of rows up to which a group is not worth splitting."""
+    return int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
+
+
+def find_blocks(rows: DataFrame, group: Column, place: Column) -> Blocks | None:
+    """Blocks for the groups that are too large for one task, or None if there is no such group.
+
+    ``group`` and ``place`` are structs: a row's group, and a value that compares as the rows are ordered.
+    """
+    spark = rows.sparkSession
+    row_count = rows.count()
+    block_count = min(row_count // block_rows(spark), _BLOCKS_PER_TASK * task_count(spark), MAX_BLOCKS)
+    if block_count < 2:
+        return None
+    key, step = F.struct(group.alias("grp"), place.alias("place")), _SAMPLES_PER_BLOCK
+    share = min(1.0, block_count * step / row_count)
+    sample = rows.sample(share, seed=0).select(key.alias("key")).limit(2 * block_count * step)
+    in_group, rank, size = Window.partitionBy("key.grp"), F.col("rank"), F.col("size")
+    # A null place sorts before every row, so a group's first block starts at its very beginning.
+    start = F.struct(F.col("key.grp").alias("grp"), F.when(rank > 0, F.col("key.place")).alias("place"))
+    (starts,) = (
+        sample.withColumn("rank", F.row_number().over(in_group.orderBy("key.place")) - 1)
+        .withColumn("size", F.count("*").over(in_group))
+        .where((size >= 2 * step) & (rank % step == 0) & (size - rank >= step))
+        .agg(F.transform(F.sort_array(F.collect_list(start)), lambda first: F.to_json(first, _EXACT_JSON)))
+        .first()
+    )
+    key_type = sample.schema.toNullable().toDDL().removeprefix("key ")
+    return Blocks(key, key_type, starts) if starts else None

@@ -4,19 +4,18 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sheetmill.functions.sql import literal, quoted, quoted_list
-from sheetmill.functions.text import strip
+from sheetmill.functions import quoted, strip
 from sheetmill.operators import measures
-from sheetmill.operators.blocks import block_rows
-from sheetmill.operators.cutting import STRIPE_ROWS, TABLE, table_cells
+from sheetmill.operators.cutting import TABLE, stripe_of, table_cells
 from sheetmill.operators.hot_keys import with_sums_before
-from sheetmill.operators.ordering import RowOrder
-from sheetmill.runtime import aggregate, broadcast_if_few, checkpointed, stack, with_columns
+from sheetmill.operators.ordering import RowOrder, block_rows
+from sheetmill.runtime import broadcast_if_few, checkpointed
 
 BLANK_LABEL = "nan"
 
@@ -29,13 +28,16 @@ def flatten_to_names(tables: DataFrame) -> DataFrame:
     The first column holds the labels. ``flat_pos`` numbers each table's ``flat_name``s from 1 by first
     appearance, and ``value`` is the text of the last cell with that name.
     """
-    labelled = tables.selectExpr("*", f"coalesce(get(cells, 0).text, '{BLANK_LABEL}') AS label")
-    cells = table_cells(labelled).where("col_pos > 0")
-    named = cells.selectExpr("*", "concat_ws('_', header, label) AS flat_name", "(pos, col_pos) AS place")
-    flat = aggregate(named, [*TABLE, "flat_name"], {"_first": "min(place)", "value": "max_by(cell.text, place)"})
-    stripe = F.floor(F.col("_first.pos") / STRIPE_ROWS)
+    place = F.struct("pos", "col_pos")
+    flat = (
+        table_cells(tables.withColumn("label", F.coalesce(F.get("cells", 0)["text"], F.lit(BLANK_LABEL))))
+        .where(F.col("col_pos") > 0)
+        .groupBy(*TABLE, F.concat_ws("_", "header", "label").alias("flat_name"))
+        .agg(F.min(place).alias("_first"), F.max_by("cell.text", place).alias("value"))
+    )
+    stripe = stripe_of(F.col("_first.pos"))
     ranked = with_sums_before(checkpointed(flat), TABLE, ["_first"], stripe, {"_earlier": F.lit(1)})
-    return ranked.selectExpr("* EXCEPT (_first, _earlier)", "int(_earlier + 1) AS flat_pos")
+    return ranked.withColumn("flat_pos", (F.col("_earlier") + 1).cast("int")).drop("_first", "_earlier")
 
 
 def flatten_to_columns(
@@ -45,12 +47,11 @@ def flatten_to_columns(
 
     Columns bind by label, not by row. A repeated label keeps its last row by ``pos``; an absent one gives nulls.
     """
-    wide = {
-        f"{metric}_{suffix}": f"max_by({quoted(metric)}, IF(_label = {literal(text)}, pos, NULL))"
-        for text, suffix in suffixes.items()
-        for metric in metrics
-    }
-    return aggregate(rows.selectExpr("*", f"{strip(quoted(label))} AS _label"), group, wide)
+    wide = []
+    for text, suffix in suffixes.items():
+        place = F.when(F.col("_label") == text, F.col("pos"))
+        wide += [F.max_by(quoted(metric), place).alias(f"{metric}_{suffix}") for metric in metrics]
+    return rows.withColumn("_label", strip(F.col(quoted(label)))).groupBy(*group).agg(*wide)
 
 
 class Side(NamedTuple):
@@ -65,13 +66,16 @@ def zip_tables(sides: Sequence[Side], group: Sequence[str], all_short: bool = Fa
 
     Long tables are looked for and split, unless the tables are known to be ``all_short``.
     """
+    pos, starts = F.col("pos"), F.col("_starts")
     stacked, columns = _stack_sides([side.rows for side in sides], [*group, "pos"])
-    skipped = f"{literal([side.skip_rows for side in sides])}[_side]"
-    shifted = stacked.selectExpr("* EXCEPT (pos)", "pos = 0 AS _starts", f"pos - {skipped} AS pos")
-    values = {name: f"max({quoted(name)})" for name in columns}
-    paired = aggregate(shifted, [*group, "pos"], {**values, "_starts": "int(count_if(_starts))"})
-    counted = RowOrder(group, ["pos"], all_short).measure(paired, {"_starts": measures.group_total("_starts")})
-    return counted.where(f"_starts = {len(sides)} AND pos >= 0").drop("_starts")
+    skipped = F.lit([side.skip_rows for side in sides])[F.col("_side")]
+    paired = (
+        stacked.withColumns({"_starts": pos == 0, "pos": pos - skipped})
+        .groupBy(*group, "pos")
+        .agg(*(F.max(quoted(name)).alias(name) for name in columns), F.count_if(starts).cast("int").alias("_starts"))
+    )
+    counted = RowOrder(group, ["pos"], all_short).measure(paired, {"_starts": measures.group_total(starts)})
+    return counted.where((starts == len(sides)) & (pos >= 0)).drop("_starts")
 
 
 def join_tables(sides: Sequence[DataFrame], group: Sequence[str], key: str, all_short: bool = False) -> DataFrame:
@@ -81,10 +85,11 @@ def join_tables(sides: Sequence[DataFrame], group: Sequence[str], key: str, all_
     group lacks gives nulls. The result's ``pos`` follows the key.
     """
     stacked, columns = _stack_sides(sides, [*group, "pos", key])
-    values = {name: f"max_by({quoted(name)}, IF(_side = {side}, pos, NULL))" for name, side in columns.items()}
-    joined = aggregate(stacked, [*group, key], values)
+    places = [F.when(F.col("_side") == side, F.col("pos")) for side in range(len(sides))]
+    values = [F.max_by(quoted(name), places[side]).alias(name) for name, side in columns.items()]
+    joined = stacked.groupBy(*group, quoted(key)).agg(*values)
     placed = RowOrder(group, [key], all_short).measure(joined, {"pos": measures.position()})
-    return with_columns(placed, {"pos": "int(pos)"})
+    return placed.withColumn("pos", F.col("pos").cast("int"))
 
 
 def _stack_sides(sides: Sequence[DataFrame], shared: Sequence[str]) -> tuple[DataFrame, dict]:
@@ -94,9 +99,9 @@ def _stack_sides(sides: Sequence[DataFrame], shared: Sequence[str]) -> tuple[Dat
         own = [name for name in side.columns if name not in shared]
         names = {name: f"{name}_table{number + 1}" if name in side_of else name for name in own}
         side_of |= dict.fromkeys(names.values(), number)
-        renamed = (f"{quoted(old)} AS {quoted(new)}" for old, new in names.items())
-        tagged.append(side.selectExpr(*map(quoted, shared), *renamed, f"{number} AS _side"))
-    return stack(tagged), side_of
+        renamed = side.select(*map(quoted, [*shared, *names])).toDF(*shared, *names.values())
+        tagged.append(renamed.withColumn("_side", F.lit(number)))
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged), side_of
 
 
 def merge_outer(left: DataFrame, right: DataFrame, on: Sequence[str], suffixes: tuple[str, str]) -> DataFrame:
@@ -107,43 +112,39 @@ def merge_outer(left: DataFrame, right: DataFrame, on: Sequence[str], suffixes:
     """
     if absent := [name for name in on if name not in left.columns or name not in right.columns]:
         raise ValueError(f"both tables need the merge column(s) {', '.join(absent)}")
-    clashing = set(left.columns) & set(right.columns)
-    keys = [f"coalesce(l.{key}, r.{key}) AS {key}" for key in map(quoted, on)]
-    values = [
-        f"{alias}.{quoted(name)} AS {quoted(f'{name}_{suffix}' if name in clashing else name)}"
-        for alias, side, suffix in zip("lr", (left, right), suffixes)
-        for name in side.columns
-        if name not in on
-    ]
-    frequent = _frequent_keys(left, right, on)
-    left, right = (_on_grid(side, number, frequent, on) for number, side in enumerate((left, right)))
-    same_place = F.expr(" AND ".join(f"l.{key} <=> r.{key}" for key in [*map(quoted, on), "_crossing"]))
-    # Strips are dealt by a hash, so one may be empty; a row that meets it has its partners in the others.
-    is_real = "l._crossing IS NOT NULL AND r._crossing IS NOT NULL OR NOT coalesce(l._paired, r._paired)"
-    return left.alias("l").join(right.alias("r"), same_place, "full").where(is_real).selectExpr(*keys, *values)
-
-
-def _frequent_keys(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The keys that need several ``_strips`` on either side, with the numbers for both."""
+    keys = list(map(quoted, on))
     strip_rows = math.isqrt(_BLOCKS_PER_CROSSING * block_rows(left.sparkSession))
-    tagged = stack(side.selectExpr(*map(quoted, on), f"{number} AS _side") for number, side in enumerate((left, right)))
-    strips = ", ".join(f"ceil(count_if(_side = {number}) / {strip_rows})" for number in (0, 1))
-    counted = aggregate(tagged, list(map(quoted, on)), {"_strips": f"array({strips})"})
-    return broadcast_if_few(checkpointed(counted.where("array_max(_strips) > 1")))
-
-
-def _on_grid(side: DataFrame, number: int, frequent: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Each row once for every ``_crossing`` of its own strip with one of the other side."""
-    own, other = (f"greatest(_strips[{place}], 1)" for place in (number, 1 - number))
-    frequent = frequent.withColumnsRenamed({key: f"_key{place}" for place, key in enumerate(on)})
-    same_key = [F.col(quoted(key)).eqNullSafe(F.col(f"_key{place}")) for place, key in enumerate(on)]
-    copies = side.join(frequent, same_key, "left").selectExpr("*", f"explode(sequence(0, {other} - 1)) AS _other")
-    strips = [f"pmod(xxhash64({quoted_list(side.columns)}), {own})", "_other"]
-    crossing = f"shiftleft({strips[number]}, 32) + {strips[1 - number]}"
-    paired = f"coalesce(_strips[{1 - number}], 0) > 0"
-    return copies.selectExpr(*map(quoted, side.columns), f"{crossing} AS _crossing", f"{paired} AS _paired")
-
-
-def first_row_values(rows: DataFrame, group: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
-    """Per group, columns of the row with the smallest ``pos``. ``columns`` maps new names to existing ones."""
-    return aggregate(rows, group, {name: f"min_by({quoted(column)}, pos)" for name, column in columns.items()})
+    frequent = (
+        left.select(*keys, F.lit(0).alias("_side"))
+        .union(right.select(*keys, F.lit(1)))
+        .groupBy(*(F.col(key).alias(f"_key{place}") for place, key in enumerate(keys)))
+        .agg(F.array(*(F.ceil(F.count_if(F.col("_side") == side) / strip_rows) for side in (0, 1))).alias("_strips"))
+        .where(F.array_max("_strips") > 1)
+    )
+    frequent = broadcast_if_few(checkpointed(frequent))
+
+    strips, clashing = F.col("_strips"), set(left.columns) & set(right.columns)
+    same_key = [F.col(key).eqNullSafe(F.col(f"_key{place}")) for place, key in enumerate(keys)]
+    on_grid, merged = [], [F.coalesce(f"l.{quoted(name)}", f"r.{quoted(name)}").alias(name) for name in on]
+    for number, (side, alias, suffix) in enumerate(zip((left, right), "lr", suffixes)):
+        own, other = (F.greatest(strips[place], F.lit(1)) for place in (number, 1 - number))
+        crossed = [F.pmod(F.xxhash64(*map(quoted, side.columns)), own), F.col("_other")]
+        on_grid.append(
+            side.join(frequent, same_key, "left")
+            .withColumn("_other", F.explode(F.sequence(F.lit(0), other - 1)))
+            .select(
+                *map(quoted, side.columns),
+                (F.shiftleft(crossed[number], 32) + crossed[1 - number]).alias("_crossing"),
+                (F.coalesce(strips[1 - number], F.lit(0)) > 0).alias("_paired"),
+            )
+            .alias(alias)
+        )
+        merged += [
+            F.col(f"{alias}.{quoted(name)}").alias(f"{name}_{suffix}" if name in clashing else name)
+            for name in side.columns
+            if name not in on
+        ]
+    same_place = [F.col(f"l.{key}").eqNullSafe(F.col(f"r.{key}")) for key in [*keys, "_crossing"]]
+    # Strips are dealt by a hash, so one may be empty; a row that meets it has its partners in the others.
+    is_real = (F.isnotnull("l._crossing") & F.isnotnull("r._crossing")) | ~F.coalesce("l._paired", "r._paired")
+    return on_grid[0].join(on_grid[1], same_place, "full").where(is_real).select(*merged)

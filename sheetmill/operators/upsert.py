@@ -8,18 +8,18 @@ Stored values without a version lose to any incoming one.
 
 from __future__ import annotations
 
+import operator
 from collections import defaultdict
 from collections.abc import Sequence
 from enum import StrEnum
+from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from sheetmill.functions.sql import evaluated_once, is_in, literal, quoted, quoted_list
-from sheetmill.functions.text import strip
-from sheetmill.functions.values import text_as
+from sheetmill.functions import is_numeric_type, parse_date, parse_number, quoted, strip
 from sheetmill.operators.cleaning import clear_null_markers
-from sheetmill.runtime import aggregate, stack
 
 LOAD_ORDER = ("modified_at", "file_id", "pos")
 QUARANTINE_KEY = ("source", "file_id", "pos")
@@ -45,9 +45,9 @@ class KeyCheck(NamedTuple):
     rejected: DataFrame
 
 
-def has_key(keys: Sequence[str]) -> str:
-    """SQL for whether no key column is null."""
-    return "(" + " AND ".join(f"{quoted(key)} IS NOT NULL" for key in keys) + ")"
+def has_key(keys: Sequence[str]) -> Column:
+    """Whether no key column is null."""
+    return reduce(operator.and_, (F.col(quoted(key)).isNotNull() for key in keys))
 
 
 def require_keys(source: DataFrame, keys: Sequence[str]) -> None:
@@ -61,25 +61,25 @@ def require_keys(source: DataFrame, keys: Sequence[str]) -> None:
 def check_keys(source: DataFrame, keys: Sequence[str]) -> KeyCheck:
     """Split off the rows with a null key."""
     require_keys(source, keys)
-    checked = source.selectExpr("*", f"{evaluated_once(has_key(keys))} AS _has_key")
-    return KeyCheck(checked.where("_has_key").drop("_has_key"), checked.where("NOT _has_key").drop("_has_key"))
+    # The explode keeps Spark from copying the parsing of every key column into the two filters.
+    checked, is_whole = source.withColumn("_has_key", F.explode(F.array(has_key(keys)))), F.col("_has_key")
+    return KeyCheck(checked.where(is_whole).drop("_has_key"), checked.where(~is_whole).drop("_has_key"))
 
 
 def as_quarantine(rejected: DataFrame, source: str, target: str, keys: Sequence[str], sheet: str | None) -> DataFrame:
     """Rejected rows of any table in one shape: their origin and target, their first null key, and all as JSON."""
     origin = (*LOAD_ORDER, "carrier_id", "_row_idx", SUPPLIED)
-    values = quoted_list(name for name in rejected.columns if name not in origin)
-    null_keys = " ".join(f"WHEN {quoted(key)} IS NULL THEN {literal(key)}" for key in keys)
-    return rejected.selectExpr(
-        f"{literal(source)} AS source",
+    values = F.struct(*(quoted(name) for name in rejected.columns if name not in origin))
+    return rejected.select(
+        F.lit(source).alias("source"),
         "file_id",
-        "int(pos) AS pos",
+        F.col("pos").cast("int").alias("pos"),
         "carrier_id",
-        f"{literal(target)} AS target",
-        f"string({literal(sheet)}) AS sheet",
-        "_row_idx AS row_idx",
-        f"CASE {null_keys} END AS null_key",
-        f"to_json(struct({values}), map('ignoreNullFields', 'false')) AS row",
+        F.lit(target).alias("target"),
+        F.lit(sheet).cast("string").alias("sheet"),
+        F.col("_row_idx").alias("row_idx"),
+        F.coalesce(*(F.when(F.col(quoted(key)).isNull(), key) for key in keys)).alias("null_key"),
+        F.to_json(values, {"ignoreNullFields": "false"}).alias("row"),
     )
 
 
@@ -92,35 +92,38 @@ def conform(source: DataFrame, target: DataFrame, keep: Sequence[str] = ()) -> D
     shared = {name: kind for name, kind in target.dtypes if name in found and name not in keep}
     if not shared:
         raise ValueError("the source and the target have no column in common")
-    converted = (f"{_convert(quoted(name), found[name], kind)} AS {quoted(name)}" for name, kind in shared.items())
-    return source.selectExpr(*converted, *map(quoted, keep))
-
-
-def _convert(column: str, found: str, wanted: str) -> str:
-    if found == wanted:
-        return column
-    return text_as(column, wanted) if found == "string" else f"try_cast({column} AS {wanted})"
+    converted = []
+    for name, wanted in shared.items():
+        value = F.col(quoted(name))
+        if found[name] == wanted:
+            converted.append(value)
+        elif found[name] == "string" and wanted == "date":
+            converted.append(parse_date(value).alias(name))
+        elif found[name] == "string" and is_numeric_type(wanted):
+            converted.append(parse_number(value, wanted).alias(name))
+        else:
+            converted.append(value.try_cast(wanted).alias(name))
+    return source.select(*converted, *map(quoted, keep))
 
 
 def with_versions(source: DataFrame, keys: Sequence[str], order: Sequence[str], mode: Mode) -> DataFrame:
     """Replace the ``order`` columns by a version: one per row if rows set all their columns, else one per value."""
-    version = f"struct({quoted_list(order)})"
+    version = F.struct(*map(quoted, order))
     values = {name: kind for name, kind in source.dtypes if name not in [*keys, *order, SUPPLIED]}
     overwrites = Mode(mode) is Mode.OVERWRITE
     if overwrites and SUPPLIED not in source.columns:
-        return source.selectExpr(*map(quoted, [*keys, *values]), f"{version} AS {VERSION}")
+        return source.select(*map(quoted, [*keys, *values]), version.alias(VERSION))
     columns = list(map(quoted, keys))
     for name, kind in values.items():
-        is_set = f"array_contains({SUPPLIED}, {literal(name)})" if overwrites else _is_value(quoted(name), kind)
-        columns.append(f"IF({is_set}, {quoted(name)}, NULL) AS {quoted(name)}")
-        columns.append(f"IF({is_set}, {version}, NULL) AS {quoted(f'{VERSION}_{name}')}")
-    return source.selectExpr(*columns)
-
-
-def _is_value(column: str, data_type: str) -> str:
-    if data_type == "string":
-        return f"{strip(column)} NOT IN ('', '-')"
-    return f"{column} IS NOT NULL" + (f" AND NOT isnan({column})" if data_type in ("double", "float") else "")
+        value = F.col(quoted(name))
+        if overwrites:
+            is_set = F.array_contains(SUPPLIED, name)
+        elif kind == "string":
+            is_set = ~strip(value).isin("", "-")
+        else:
+            is_set = value.isNotNull() & ~value.isNaN() if kind in ("double", "float") else value.isNotNull()
+        columns += [F.when(is_set, value).alias(name), F.when(is_set, version).alias(f"{VERSION}_{name}")]
+    return source.select(*columns)
 
 
 def newest_values(frames: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
@@ -131,18 +134,26 @@ def newest_values(frames: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame
     """
     columns_of = [frame.columns for frame in frames]
     columns = list(dict.fromkeys(name for names in columns_of for name in names))
-    aggregates = {name: f"max({quoted(name)})" for name in columns if name.startswith(VERSION)}
-    output = {name: quoted(name) for name in columns}
+    aggregates, output, turn = [], {name: quoted(name) for name in columns}, F.col("_frame")
     for number, ((version, holders), names) in enumerate(_bundles(columns_of, keys).items()):
-        members = [version, *names] if version else names
-        rank = f"{quoted(version)}, IF({quoted(version)} IS NULL, -_frame, _frame) AS _turn" if version else "_frame"
-        bundle = f"struct({rank}, {quoted_list(names)})"
-        aggregates[f"_bundle{number}"] = f"max(IF({is_in('_frame', holders)}, {bundle}, NULL))"
-        # A bundle that every frame has also yields its version, whose own aggregate Spark then prunes.
-        for name in members if len(holders) == len(frames) else names:
-            output[name] = f"_bundle{number}.{quoted(name)}"
-    rows = stack(frame.selectExpr("*", f"{number} AS _frame") for number, frame in enumerate(frames))
-    return (aggregate(rows, keys, aggregates) if aggregates else rows.dropDuplicates(keys)).selectExpr(*output.values())
+        rank = [turn]
+        if version:
+            stamp = F.col(quoted(version))
+            rank = [stamp, F.when(stamp.isNull(), -turn).otherwise(turn).alias("_turn")]
+        bundle = F.struct(*rank, *map(quoted, names))
+        if len(holders) < len(frames):
+            bundle = F.when(turn.isin(*holders), bundle)
+        elif version:
+            # A bundle that every frame has also yields its version, which then needs no aggregate of its own.
+            names = [version, *names]
+        aggregates.append(F.max(bundle).alias(f"_bundle{number}"))
+        output |= {name: f"_bundle{number}.{quoted(name)}" for name in names}
+    unbundled = (name for name in columns if name.startswith(VERSION) and output[name] == quoted(name))
+    aggregates += [F.max(quoted(name)).alias(name) for name in unbundled]
+    numbered = (frame.withColumn("_frame", F.lit(number)) for number, frame in enumerate(frames))
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), numbered)
+    merged = rows.groupBy(*map(quoted, keys)).agg(*aggregates) if aggregates else rows.dropDuplicates(keys)
+    return merged.select(*output.values())
 
 
 def _bundles(columns_of: list[list[str]], keys: Sequence[str]) -> dict[tuple[str | None, tuple[int, ...]], list[str]]:
@@ -175,14 +186,13 @@ def upsert(
     returns them. A target that has only key columns gains the unseen rows and is otherwise kept.
     """
     accepted = check_keys(clear_null_markers(conform(source, target, keep=order)), keys).accepted
+    stored = target.withColumn("_stored", F.lit(True))
     if set(target.columns) == set(keys):
-        return _insert_if_absent(target, accepted)
-    incoming = with_versions(accepted, keys, order, mode).selectExpr("*", "TRUE AS _incoming")
-    merged = newest_values([target.selectExpr("*", "TRUE AS _stored"), incoming], keys)
-    action = "CASE WHEN _stored IS NULL THEN 'inserted' WHEN _incoming THEN 'updated' ELSE 'kept' END"
-    return merged.selectExpr(*map(quoted, target.columns), f"{action} AS action")
-
-
-def _insert_if_absent(register: DataFrame, offers: DataFrame) -> DataFrame:
-    entries = stack([register.selectExpr("*", "FALSE AS _new"), offers.selectExpr("*", "TRUE AS _new")])
-    return aggregate(entries, register.columns, {"action": "IF(bool_and(_new), 'inserted', 'kept')"})
+        return (
+            stored.unionByName(accepted, allowMissingColumns=True)
+            .groupBy(*map(quoted, target.columns))
+            .agg(F.when(F.bool_or("_stored"), "kept").otherwise("inserted").alias("action"))
+        )
+    incoming = with_versions(accepted, keys, order, mode).withColumn("_incoming", F.lit(True))
+    action = F.when(F.col("_stored").isNull(), "inserted").when(F.col("_incoming"), "updated").otherwise("kept")
+    return newest_values([stored, incoming], keys).select(*map(quoted, target.columns), action.alias("action"))

@@ -3,23 +3,21 @@
 from __future__ import annotations
 
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from sheetmill.functions.sql import literal
-from sheetmill.operators.attempts import OBJECT, attempts_at, unfinished_files
-from sheetmill.operators.grids import Grids
-from sheetmill.operators.outcomes import count_runs, with_archive_paths
+from sheetmill.operators.attempts import OBJECT, attempts_at, count_runs, unfinished_files, with_archive_paths
+from sheetmill.operators.cutting import Grids
 from sheetmill.operators.upsert import has_key
 from sheetmill.plans.extraction import extract_grids, extract_workbooks
 from sheetmill.plans.loading import Load, load
-from sheetmill.plans.partners import Merged, merge_extracted
+from sheetmill.plans.partners import merge_extracted
 from sheetmill.plans.results import file_outcomes
 from sheetmill.plans.warehouse import Warehouse
-from sheetmill.runtime import Scratch, aggregate, concurrently, save, spread, stack, with_columns
-from sheetmill.sources.folders import is_file, read_folder
-from sheetmill.sources.objects import batch_inputs, fetch
+from sheetmill.runtime import Scratch, concurrently, escape_glob, local_frame, spread
+from sheetmill.sources.objects import batch_inputs, fetch, is_file, read_folder
 
 
 def load_workbooks(objects: DataFrame, warehouse: Warehouse, run_time: datetime, scratch: Scratch) -> Load:
@@ -60,24 +58,24 @@ def ingest(
             *(partial(merge, name) for name in warehouse.catalog.merges),
         )
         judged = with_archive_paths(file_outcomes(results))
-        outcomes = with_columns(judged, {"status": f"IF(recognized, status, '{unrouted_status}')"})
-        outcomes = _with_merged_rows(outcomes, merges).join(attempts.select("file_id", "attempt_id"), "file_id")
-        manifest = judged.where("status = 'success'").select("file_id", *OBJECT, "archive_path", "batch_path")
-        return concurrently(
+        no_merges = local_frame(spark, [], "file_id bigint, merged_rows bigint")
+        merged_rows = reduce(DataFrame.union, (merged.files for merged in merges), no_merges)
+        merge_issues = [merged.issues for merged in merges]
+        outcomes = (
+            judged.withColumn("status", F.when(F.col("recognized"), F.col("status")).otherwise(unrouted_status))
+            .join(merged_rows.groupBy("file_id").agg(F.sum("merged_rows").alias("merged_rows")), "file_id", "left")
+            .join(attempts.select("file_id", "attempt_id"), "file_id")
+        )
+        manifest = judged.where(F.col("status") == "success").select("file_id", *OBJECT, "archive_path", "batch_path")
+        concurrently(
             spark,
-            lambda: save(outcomes, f"{run}/outcomes"),
-            lambda: save(manifest, f"{run}/manifest"),
-            lambda: save(count_runs(results, [], "file_id"), f"{run}/counters"),
-            lambda: warehouse.issues.add(stack(merged.issues for merged in merges)) if merges else None,
-            lambda: warehouse.ledger.close(attempts, judged.selectExpr("*", "finished_at AS ended_at"), "file_id"),
-        )[0]
-
-
-def _with_merged_rows(outcomes: DataFrame, merges: list[Merged]) -> DataFrame:
-    if not merges:
-        return outcomes.selectExpr("*", "bigint(NULL) AS merged_rows")
-    sizes = aggregate(stack(merged.files for merged in merges), ["file_id"], {"merged_rows": "sum(merged_rows)"})
-    return outcomes.join(sizes, "file_id", "left")
+            lambda: outcomes.write.parquet(f"{run}/outcomes"),
+            lambda: manifest.write.parquet(f"{run}/manifest"),
+            lambda: count_runs(results, [], "file_id").write.parquet(f"{run}/counters"),
+            lambda: warehouse.issues.add(reduce(DataFrame.unionByName, merge_issues)) if merges else None,
+            lambda: warehouse.ledger.close(attempts, judged.withColumnRenamed("finished_at", "ended_at"), "file_id"),
+        )
+    return spark.read.schema(outcomes.schema).parquet(escape_glob(f"{run}/outcomes"))
 
 
 def resume(objects: DataFrame, warehouse: Warehouse, run_time: datetime | None = None) -> DataFrame:
@@ -89,16 +87,12 @@ def resume(objects: DataFrame, warehouse: Warehouse, run_time: datetime | None =
     run = warehouse.new_run_folder(run_time)
     with Scratch(warehouse.spark) as scratch:
         unfinished = unfinished_files(objects.drop("content"), warehouse.ledger.read())
-        pending = scratch.save(unfinished.selectExpr("file_id", "earlier_attempts", "earlier_status"))
+        pending = scratch.save(unfinished.select("file_id", "earlier_attempts", "earlier_status"))
         results = load_workbooks(fetch(objects, pending), warehouse, run_time, scratch).results
-        outcomes = save(with_archive_paths(file_outcomes(results)).join(pending, "file_id"), f"{run}/outcomes")
-    attempts = outcomes.selectExpr(
-        "* EXCEPT (size_bytes, finished_at)",
-        "size_bytes AS file_size_bytes",
-        "finished_at AS started_at",
-        "finished_at AS ended_at",
-        f"{literal(run.rpartition('/')[2])} AS job_run",
-        "'resume' AS job_name",
+        with_archive_paths(file_outcomes(results)).join(pending, "file_id").write.parquet(f"{run}/outcomes")
+    outcomes = warehouse.spark.read.parquet(escape_glob(f"{run}/outcomes"))
+    attempts = outcomes.withColumnsRenamed({"size_bytes": "file_size_bytes", "finished_at": "ended_at"}).withColumns(
+        {"started_at": F.col("ended_at"), "job_run": F.lit(run.rpartition("/")[2]), "job_name": F.lit("resume")}
     )
     warehouse.ledger.append(attempts)
     return outcomes
@@ -115,24 +109,30 @@ def rebuild(grids: Grids, warehouse: Warehouse, run_time: datetime | None = None
         raise ValueError("the catalog has no keyed target to rebuild")
     if any(table.is_written() for table in warehouse.targets.values()):
         raise FileExistsError(f"a rebuild needs a new warehouse, but {warehouse.root} has targets already")
-    account = {
-        "file_count": "count(DISTINCT file_id)",
-        "offered_rows": "count(*)",
-        "quarantined_rows": "count_if(NOT has_key)",
-    }
+    path = f"{warehouse.new_run_folder(run_time)}/accounts"
     with Scratch(warehouse.spark) as scratch:
         offered = load(extract_grids(grids, catalog, scratch), warehouse, run_time, scratch).offered
-        offers = stack(
-            rows.selectExpr(
-                f"{literal(catalog.tables[name].target)} AS target",
+        offers = [
+            rows.select(
+                F.lit(catalog.tables[name].target).alias("target"),
                 "carrier_id",
                 "file_id",
-                f"{has_key(catalog.key_of(name))} AS has_key",
+                has_key(catalog.key_of(name)).alias("has_key"),
             )
             for name, rows in offered.items()
             if catalog.key_of(name)
+        ]
+        accounts = (
+            reduce(DataFrame.union, offers)
+            .groupBy("target", "carrier_id")
+            .agg(
+                F.count_distinct("file_id").alias("file_count"),
+                F.count("*").alias("offered_rows"),
+                F.count_if(~F.col("has_key")).alias("quarantined_rows"),
+            )
+            .join(warehouse.target_sizes(), ["target", "carrier_id"], "left")
+            .withColumnRenamed("row_count", "final_rows")
+            .fillna({"final_rows": 0})
         )
-        per = ["target", "carrier_id"]
-        accounts = aggregate(offers, per, account).join(warehouse.target_sizes(), per, "left")
-        report = accounts.selectExpr(*per, *account, "coalesce(row_count, 0) AS final_rows")
-        return save(report, f"{warehouse.new_run_folder(run_time)}/accounts")
+        accounts.write.parquet(path)
+    return warehouse.spark.read.parquet(escape_glob(path))

@@ -13,7 +13,7 @@ from importlib import resources
 from pathlib import Path
 from typing import Any
 
-from sheetmill.functions.values import cell_as
+from sheetmill.functions import check_cell_type
 from sheetmill.operators.calculations import Calculation
 from sheetmill.operators.columns import RESERVED_NAMES, SKIPPED_COLUMN, TypedColumn
 from sheetmill.operators.upsert import Mode
@@ -91,7 +91,7 @@ class Part:
         _require(len(names) == len(set(names)), "a column is named twice")
         _require(not (self.columns and self.types), "give types within columns")
         for _, data_type in [*self.columns, *self.types.items()]:
-            cell_as("cell", data_type)
+            check_cell_type(data_type)
 
     @property
     def anchor(self) -> str:
@@ -135,7 +135,7 @@ class Key:
         _require(self.type == "date" or not self.add_days, f"key {self.name}: add_days needs the type date")
         is_dated = self.type in ("date", "month", "timestamp")
         _require(is_dated or not self.format, f"key {self.name}: format needs a date, month or timestamp")
-        cell_as("cell", self.type)
+        check_cell_type(self.type)
 
     @property
     def address(self) -> str:

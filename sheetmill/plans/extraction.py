@@ -10,17 +10,16 @@ from dataclasses import asdict
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sheetmill.functions.sql import evaluated_once, is_in, literal
+from sheetmill.functions import report_name
 from sheetmill.operators import columns
-from sheetmill.operators.blocks import block_rows
-from sheetmill.operators.cutting import cut_bodies, locate_tables
-from sheetmill.operators.grids import Grids
+from sheetmill.operators.cutting import Grids, cut_bodies, locate_tables
 from sheetmill.operators.keys import read_key_cells
-from sheetmill.operators.routing import with_clean_names
+from sheetmill.operators.ordering import block_rows
 from sheetmill.plans.catalog import Catalog, Key
-from sheetmill.runtime import Scratch, aggregate, concurrently, settings_frame
-from sheetmill.sources.workbooks import decode_workbooks, sheet_rows_of, sheets_of
+from sheetmill.runtime import Scratch, concurrently, settings_frame
+from sheetmill.sources.objects import decode_workbooks
 
 FILE = ["file_id", "carrier_id", "modified_at"]
 
@@ -61,14 +60,20 @@ def part_id(table: str, number: int) -> str:
 def extract_workbooks(objects: DataFrame, catalog: Catalog, scratch: Scratch) -> Extraction:
     """Route objects by name, and extract from those that fit a report. Only the catalog's sheets are decoded."""
     sheets = catalog.sheets_by_report()
-    report = f"try_element_at({literal({name: name for name in sheets})}, clean_name)"
-    routed = with_clean_names(objects).selectExpr("* EXCEPT (clean_name)", f"{evaluated_once(report)} AS report")
+    reports, report = F.lit(list(sheets)), F.col("report")
+    known_report = F.map_from_arrays(reports, reports)[report_name(F.col("file_name"))]
+    wanted_sheets = F.map_from_arrays(reports, F.lit(list(map(list, sheets.values()))))[report]
+    routed = objects.withColumn("file_name", F.substring_index("object_key", "/", -1))
+    # The explode keeps Spark from cleaning each name a second time for the filter.
+    routed = routed.withColumn("report", F.explode(F.array(known_report)))
     decoded, files = concurrently(
         scratch.spark,
-        lambda: scratch.save(decode_workbooks(routed.where("report IS NOT NULL"), f"{literal(sheets)}[report]")),
+        lambda: scratch.save(decode_workbooks(routed.where(report.isNotNull()), wanted_sheets)),
         lambda: scratch.save(routed.drop("content")),
     )
-    return extract_grids(Grids(files, sheet_rows_of(decoded)), catalog, scratch)._replace(sheets=sheets_of(decoded))
+    sheet_rows = decoded.where(F.col("row_idx").isNotNull()).drop("error")
+    statuses = decoded.where(F.col("row_idx").isNull()).select("file_id", "sheet", "error")
+    return extract_grids(Grids(files, sheet_rows), catalog, scratch)._replace(sheets=statuses)
 
 
 def extract_grids(grids: Grids, catalog: Catalog, scratch: Scratch) -> Extraction:
@@ -81,38 +86,36 @@ def extract_grids(grids: Grids, catalog: Catalog, scratch: Scratch) -> Extractio
     )
     parts, all_short = concurrently(
         scratch.spark,
-        lambda: scratch.save(_gathered(_cut_parts(grids, heads, catalog), catalog), partition_by=["table_id"]),
-        lambda: heads.where(f"row_count > {block_rows(scratch.spark)}").count() == 0,
+        lambda: scratch.save(_cut_parts(grids, heads, catalog), partition_by=["table_id"]),
+        lambda: heads.where(F.col("row_count") > block_rows(scratch.spark)).count() == 0,
     )
-    sheets = grids.sheets().selectExpr("*", "string(NULL) AS error")
+    sheets = grids.rows.select("file_id", "sheet").distinct().withColumn("error", F.lit(None).cast("string"))
     return Extraction(grids.files, sheets, heads, parts, keys, all_short)
 
 
 def _located_parts(grids: Grids, catalog: Catalog) -> DataFrame:
     """The head of every part of the catalog, narrowed to its wanted columns and checked against its layout."""
     heads = locate_tables(grids, _layouts(grids.rows.sparkSession, catalog))
-    heads = columns.require_first_header(heads, "first_header")
+    heads = columns.require_first_header(heads, F.col("first_header"))
     if any(part.exclude for part in catalog.parts()):
-        heads = columns.exclude_columns(heads, "excluded")
+        heads = columns.exclude_columns(heads, F.col("excluded"))
     if any(part.select for part in catalog.parts()):
-        heads = columns.select_columns(heads, "selected")
+        heads = columns.select_columns(heads, F.col("selected"))
     for name, table in catalog.tables.items():
-        heads = columns.rename_by_map(heads, table.parts[0].rename, f"table_id = {literal(part_id(name, 0))}")
+        heads = columns.rename_by_map(heads, table.parts[0].rename, F.col("table_id") == part_id(name, 0))
     if any(catalog.key_of(name) and not table.is_named for name, table in catalog.tables.items()):
-        heads = columns.require_names(heads, "key_names")
-    heads = columns.reject_wider_than(heads, "max_width")
+        heads = columns.require_names(heads, F.col("key_names"))
+    heads = columns.reject_wider_than(heads, F.col("max_width"))
     return heads.select(*_BODY, "header", "dropped_headers", "rejection")
 
 
 def _cut_parts(grids: Grids, heads: DataFrame, catalog: Catalog) -> DataFrame:
-    unnamed = is_in("table_id", [part_id(name, 0) for name, table in catalog.tables.items() if not table.is_named])
-    fit = heads.where("rejection IS NULL").selectExpr(*_BODY, f"IF({unnamed}, header, NULL) AS header")
-    rows = grids.rows.where(is_in("sheet", sorted({part.sheet for part in catalog.parts()})))
-    return cut_bodies(rows, fit).drop("sheet", "first_row")
-
-
-def _gathered(parts: DataFrame, catalog: Catalog) -> DataFrame:
-    """With many parts, gather each one's rows into full-sized files rather than one small file per task and part."""
+    unnamed = [part_id(name, 0) for name, table in catalog.tables.items() if not table.is_named]
+    header = F.when(F.col("table_id").isin(unnamed), F.col("header"))
+    fit = heads.where(F.col("rejection").isNull()).select(*_BODY, header.alias("header"))
+    rows = grids.rows.where(F.col("sheet").isin(sorted({part.sheet for part in catalog.parts()})))
+    parts = cut_bodies(rows, fit).drop("sheet", "first_row")
+    # With many parts, each one's rows are gathered into full-sized files rather than one small file per task and part.
     return parts.hint("rebalance", "table_id") if len(catalog.parts()) > _MAX_FILES_PER_TASK else parts
 
 
@@ -143,4 +146,4 @@ def _key_cells(grids: Grids, keys: list[Key]) -> DataFrame:
     }
     schema = "spec_id string, sheet string, row_idx int, col_idx int"
     cells = read_key_cells(grids.rows, settings_frame(grids.rows.sparkSession, list(places.values()), schema))
-    return aggregate(cells, ["file_id"], {"_keys": "map_from_entries(collect_list((spec_id, cell)))"})
+    return cells.groupBy("file_id").agg(F.map_from_entries(F.collect_list(F.struct("spec_id", "cell"))).alias("_keys"))

@@ -9,23 +9,22 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from sheetmill.functions.sql import is_in, literal
 from sheetmill.operators.calculations import Skipped
 from sheetmill.operators.cleaning import clear_null_markers
 from sheetmill.operators.upsert import SUPPLIED, as_quarantine, check_keys
 from sheetmill.plans import sheet_headers
 from sheetmill.plans.extraction import Extraction
-from sheetmill.plans.issues import issue
-from sheetmill.plans.results import file_results, issues_of
+from sheetmill.plans.results import file_results, issue, issues_of
 from sheetmill.plans.sheet_headers import FoundColumn
 from sheetmill.plans.tables import build_table, build_text_table, headed_rows, working_order
 from sheetmill.plans.warehouse import Warehouse
-from sheetmill.runtime import Scratch, concurrently, stack
+from sheetmill.runtime import Scratch, concurrently
 from sheetmill.sinks.csv import export_csv, export_with_own_headers
 
 _LOG = logging.getLogger(__name__)
@@ -65,7 +64,7 @@ def load(extraction: Extraction, warehouse: Warehouse, run_time: datetime, scrat
     )
     offered = {name: table.rows for name, table in zip(tables, built)}
     skipped = {name: table.skipped for name, table in zip(tables, built)}
-    issues = stack([issues_of(results, skipped), *(found for table in built for found in table.issues)])
+    issues = [issues_of(results, skipped), *(found for table in built for found in table.issues)]
     found = {name: table.found_columns for name, table in zip(tables, built) if table.found_columns is not None}
     # The first load settles a target's columns, so one that sheets have to name waits for its first sheet.
     waiting = {catalog.tables[name].target for name, columns in found.items() if not columns}
@@ -74,14 +73,14 @@ def load(extraction: Extraction, warehouse: Warehouse, run_time: datetime, scrat
         warehouse.spark,
         *(partial(_upsert if catalog.targets[name].key else _export, warehouse, name, offered) for name in ready),
         partial(_quarantine, warehouse, offered),
-        lambda: warehouse.issues.add(issues),
+        lambda: warehouse.issues.add(reduce(DataFrame.unionByName, issues)),
     )
     return Load(results, offered, found)
 
 
 def exported_rows(warehouse: Warehouse, target: str, offered: dict[str, DataFrame]) -> DataFrame:
     """Of the rows offered to a target without a key, those of each carrier's newest table so far."""
-    newest = warehouse.targets[target].read().selectExpr("carrier_id", "newest.file_id", "newest._table")
+    newest = warehouse.targets[target].read().select("carrier_id", "newest.file_id", "newest._table")
     return _stacked(warehouse, target, offered).join(newest, ["carrier_id", "file_id", "_table"], "semi")
 
 
@@ -90,8 +89,8 @@ def _targets_to_write(extraction: Extraction, warehouse: Warehouse) -> list[str]
     catalog = warehouse.catalog
     wanted = {name for name, table in warehouse.targets.items() if not table.is_written()}
     if wanted != set(catalog.targets):
-        routed = extraction.files.where(is_in("report", catalog.sheets_by_report()))
-        (reports,) = routed.selectExpr("collect_set(report)").first()
+        routed = extraction.files.where(F.col("report").isin(list(catalog.sheets_by_report())))
+        (reports,) = routed.agg(F.collect_set("report")).first()
         wanted |= {table.target for table in catalog.tables.values() if table.report in reports}
     return [name for name in catalog.targets if name in wanted]
 
@@ -111,8 +110,8 @@ def _build_by_headers(
     table, key = warehouse.catalog.tables[name], warehouse.catalog.key_of(name)
     rows, order = headed_rows(extraction, name, table), working_order(extraction)
     cells, skipped, complaints = sheet_headers.finish_cells(rows, table, order, run_time, scratch)
-    finding = f"inline(array({issue('skipped_calculation', 'message', table=literal(name))}))"
-    issues = [files.selectExpr("file_id", "carrier_id", finding) for files in complaints]
+    finding = F.inline(F.array(issue("skipped_calculation", F.col("message"), table=name)))
+    issues = [files.select("file_id", "carrier_id", finding) for files in complaints]
     if not key:
         return _Built(scratch.save(sheet_headers.as_text_rows(cells)), skipped, issues)
     found, target = sheet_headers.find_columns(cells), warehouse.targets[table.target]
@@ -130,8 +129,9 @@ def _stacked(warehouse: Warehouse, target: str, offered: dict[str, DataFrame]) -
     """
     tables = [offered[name].drop("_row_idx") for name in warehouse.catalog.tables_of(target)]
     if len({frozenset(rows.columns) for rows in tables}) > 1:
-        tables = [rows.selectExpr("*", f"{literal(rows.columns)} AS {SUPPLIED}") for rows in tables]
-    return stack(rows.selectExpr("*", f"{number} AS _table") for number, rows in enumerate(tables))
+        tables = [rows.withColumn(SUPPLIED, F.lit(rows.columns)) for rows in tables]
+    numbered = (rows.withColumn("_table", F.lit(number)) for number, rows in enumerate(tables))
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), numbered)
 
 
 def _upsert(warehouse: Warehouse, name: str, offered: dict[str, DataFrame]) -> None:
@@ -150,8 +150,9 @@ def _upsert(warehouse: Warehouse, name: str, offered: dict[str, DataFrame]) -> N
 
 def _export(warehouse: Warehouse, name: str, offered: dict[str, DataFrame]) -> None:
     """The target's keyed table remembers each carrier's newest table, so a late, older file replaces nothing."""
-    heads = _stacked(warehouse, name, offered).where("pos = 0")
-    warehouse.targets[name].upsert(heads.selectExpr("carrier_id", "(file_id, _table) AS newest", *_ORDER), _ORDER)
+    heads = _stacked(warehouse, name, offered).where(F.col("pos") == 0)
+    newest = heads.select("carrier_id", F.struct("file_id", "_table").alias("newest"), *_ORDER)
+    warehouse.targets[name].upsert(newest, _ORDER)
     export_with_own_headers(exported_rows(warehouse, name, offered), f"{warehouse.exports}/{name}", "carrier_id")
 
 
@@ -164,4 +165,4 @@ def _quarantine(warehouse: Warehouse, offered: dict[str, DataFrame]) -> None:
             keyless = check_keys(rows, key).rejected
             rejected.append(as_quarantine(keyless, name, table.target, key, None if other_sheets else sheet))
     if rejected:
-        warehouse.quarantine.add(stack(rejected))
+        warehouse.quarantine.add(reduce(DataFrame.unionByName, rejected))

@@ -6,22 +6,20 @@ from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sheetmill.functions.sql import literal
 from sheetmill.operators.calculations import Calculation, Derived, Skipped, derive
 from sheetmill.operators.cleaning import clear_null_markers
 from sheetmill.operators.ordering import RowOrder
 from sheetmill.operators.reshaping import merge_outer
 from sheetmill.plans.catalog import Merge, Table
 from sheetmill.plans.extraction import FILE, Extraction, extract_workbooks
-from sheetmill.plans.issues import issue
+from sheetmill.plans.results import issue
 from sheetmill.plans.tables import cut_rows
 from sheetmill.plans.warehouse import Warehouse
-from sheetmill.runtime import Scratch, aggregate, checkpointed, save, stack
+from sheetmill.runtime import Scratch, checkpointed, escape_glob
 from sheetmill.sinks.csv import safe_name
 
-_HAS_BOTH = "size(array_compact(file_ids)) = 2"
-
 
 class Merged(NamedTuple):
     """A written merged table, the ``merged_rows`` that each ``file_id`` it chose has led to, and its issues."""
@@ -56,13 +54,21 @@ def merge_extracted(
     suffixes = _suffixes(spark, tables)
     title = safe_name(spark, f"merged {merge.title} {' '.join(suffixes)}")
     sides = [clear_null_markers(cut_rows(extraction, side, table)) for side, table in tables.items()]
-    newest = scratch.save(_newest_files(sides))
+    left, right = (rows.select(*FILE, F.lit(number).alias("side")) for number, rows in enumerate(sides))
+    upload = F.struct("modified_at", "file_id")
+    newest = scratch.save(
+        left.union(right)
+        .groupBy("carrier_id")
+        .agg(F.array(*(F.max(F.when(F.col("side") == side, upload))["file_id"] for side in (0, 1))).alias("file_ids"))
+        .withColumn("has_both", F.size(F.array_compact("file_ids")) == 2)
+    )
     merged, skipped = _merge_newest(sides, newest, merge, suffixes, run_time)
-    written = save(merged, f"{folder}/{title}")
+    merged.write.parquet(f"{folder}/{title}")
+    written = spark.read.schema(merged.schema).parquet(escape_glob(f"{folder}/{title}"))
     if warehouse.database:
         warehouse.database.upsert(title, written, ["carrier_id", "pairing"], replacing="carrier_id")
-    files = newest.join(written.groupBy("carrier_id").count(), "carrier_id", "left").selectExpr(
-        "explode(array_compact(file_ids)) AS file_id", "coalesce(count, 0) AS merged_rows"
+    files = newest.join(written.groupBy("carrier_id").count(), "carrier_id", "left").select(
+        F.explode(F.array_compact("file_ids")).alias("file_id"), F.coalesce("count", F.lit(0)).alias("merged_rows")
     )
     return Merged(written, files, _issues(newest, title, tables, skipped))
 
@@ -73,19 +79,12 @@ def _suffixes(spark: SparkSession, tables: dict[str, Table]) -> tuple[str, ...]:
     return words if len(set(words)) == 2 else tuple(tables)
 
 
-def _newest_files(sides: list[DataFrame]) -> DataFrame:
-    """Per carrier, ``file_ids``: its newest file of each side, null for a side that it lacks."""
-    files = stack(side.selectExpr(*FILE, f"{number} AS side") for number, side in enumerate(sides))
-    newest = ", ".join(f"max(IF(side = {number}, (modified_at, file_id), NULL)).file_id" for number in (0, 1))
-    return aggregate(files, ["carrier_id"], {"file_ids": f"array({newest})"})
-
-
 def _merge_newest(
     sides: list[DataFrame], newest: DataFrame, merge: Merge, suffixes: tuple[str, ...], run_time: datetime
 ) -> Derived:
     chosen = []
     for number, side in enumerate(sides):
-        files = newest.where(_HAS_BOTH).selectExpr(f"file_ids[{number}] AS file_id")
+        files = newest.where(F.col("has_both")).select(F.col("file_ids")[number].alias("file_id"))
         rows = side.join(files, "file_id", "semi")
         chosen.append(rows.drop("file_id", "modified_at", "pos", "_row_count", "_row_idx"))
     places = [f"_place_{suffix}" for suffix in suffixes]
@@ -96,8 +95,8 @@ def _merge_newest(
 
 
 def _issues(newest: DataFrame, title: str, tables: dict[str, Table], skipped: list[Skipped]) -> DataFrame:
-    first, second = (literal(f"no usable partner report {table.report}") for table in tables.values())
-    lacking = issue("missing_partner", f"IF(file_ids[0] IS NULL, {first}, {second})", table=literal(title))
-    notes = ", ".join(issue("skipped_calculation", literal(str(item)), table=literal(title)) for item in set(skipped))
-    findings = f"inline(IF({_HAS_BOTH}, array({notes}), array({lacking})))"
-    return newest.selectExpr("array_compact(file_ids)[0] AS file_id", "carrier_id", findings)
+    first, second = (f"no usable partner report {table.report}" for table in tables.values())
+    lacking = issue("missing_partner", F.when(F.col("file_ids")[0].isNull(), first).otherwise(second), table=title)
+    notes = [issue("skipped_calculation", str(item), table=title) for item in set(skipped)]
+    findings = F.when(F.col("has_both"), F.array(*notes)).otherwise(F.array(lacking))
+    return newest.select(F.array_compact("file_ids")[0].alias("file_id"), "carrier_id", F.inline(findings))

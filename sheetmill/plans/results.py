@@ -1,148 +1,192 @@
 """What became of each file of a load, and the issues met on the way.
 
 One shuffle gathers all that is known of a file in a single row. The rest compares that row with the list of
-tables that the file's report should have. In the SQL below, ``t`` is one of those tables and ``p`` a part of it.
+tables that the file's report should have.
 """
 
 from __future__ import annotations
 
+import json
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from sheetmill.functions.sql import literal
-from sheetmill.functions.text import strip
+from sheetmill.functions import strip
+from sheetmill.operators.attempts import judge_files
 from sheetmill.operators.calculations import Skipped
 from sheetmill.operators.cutting import TABLE
-from sheetmill.operators.outcomes import judge_files
-from sheetmill.plans.catalog import Catalog, Table
+from sheetmill.plans.catalog import Catalog
 from sheetmill.plans.extraction import Extraction, part_id
-from sheetmill.plans.issues import issue
 from sheetmill.plans.tables import key_value
-from sheetmill.runtime import aggregate, stack
-
-
-def _part_issue(kind: str, message: str, item: str = "p.label") -> str:
-    return issue(kind, message, "p.sheet", "t.name", item)
-
-
-_REPEAT = "IF(array_position(_heads[p.id].dropped_headers, header) > n, '', concat(' (', n + 1, ')'))"
-_DROPPED_COLUMN = _part_issue("dropped_column", f"'blank column dropped: ' || header || {_REPEAT}", strip("header"))
-
-_PART_FINDINGS = f"""struct(
-    CASE WHEN NOT map_contains_key(_sheets, p.sheet) THEN {issue("missing_sheet", "'the sheet is missing'", "p.sheet")}
-         WHEN _sheets[p.sheet] IS NOT NULL THEN {issue("malformed_sheet", "_sheets[p.sheet]", "p.sheet")}
-         WHEN _heads[p.id] IS NULL THEN {_part_issue("missing_table", "'no table ' || p.place")}
-         WHEN _heads[p.id].rejection IS NOT NULL THEN {_part_issue("rejected_table", "_heads[p.id].rejection")}
-    END AS problem,
-    IF(_heads[p.id].rejection IS NULL, coalesce(_heads[p.id].row_count, 0), 0) AS row_count,
-    transform(coalesce(_heads[p.id].dropped_headers, array()), (header, n) -> {_DROPPED_COLUMN}) AS warnings)"""
-
-_IS_FOUND = "size(array_compact(t.parts.problem)) <= t.expected.may_lack"
-_TABLE_FINDINGS = f"""struct(
-    t.expected.name AS name,
-    t.expected.parts[0].sheet AS sheet,
-    {_IS_FOUND} AS found,
-    IF({_IS_FOUND}, t.expected.lacking_key, NULL) AS export_error,
-    aggregate(t.parts.row_count, 0L, (total, rows) -> total + rows) AS row_count,
-    array_compact(t.parts.problem) AS problems,
-    flatten(t.parts.warnings) AS warnings)"""
-
-_TABLE_STEP = """struct(
-    IF(t.found, t.sheet, t.problems[0].sheet) AS sheet,
-    t.name AS title,
-    CASE WHEN t.export_error IS NOT NULL THEN 'export_failed'
-         WHEN t.found THEN 'loaded'
-         WHEN t.problems[0].kind IN ('missing_sheet', 'malformed_sheet') THEN 'sheet_failed'
-         ELSE 'not_found' END AS outcome,
-    IF(t.found, t.row_count, NULL) AS row_count,
-    IF(t.found, t.export_error, t.problems[0].message) AS message)"""
-
-_TABLE_ISSUES = f"""concat(
-    t.problems,
-    t.warnings,
-    IF(t.export_error IS NULL, array(), array({issue("export_error", "t.export_error", "t.sheet", "t.name")})))"""
-
-_FILE_ISSUES = f"""IF(
-    exception_text IS NULL,
-    array_distinct(flatten(transform(_tables, t -> {_TABLE_ISSUES}))),
-    array({issue("unreadable", "exception_text")}))"""
+
+ISSUE_COLUMNS = ["file_id", "carrier_id", "kind", "sheet", "table_name", "item", "message"]
+
+Text = Column | str | None
+
+_EXPECTED_PARTS = "array<struct<id string, table_name string, sheet string, place string, label string>>"
+
+
+def issue(kind: str, message: Text, sheet: Text = None, table: Text = None, item: Text = None) -> Column:
+    """One issue of a file, from Columns and constant texts; ``item`` is the part or column concerned."""
+    fields = F.struct(*map(F.lit, [kind, sheet, table, item, message]))
+    return fields.cast("struct<kind string, sheet string, table_name string, item string, message string>")
 
 
 def file_results(extraction: Extraction, catalog: Catalog, run_time: datetime) -> DataFrame:
-    """One result row per file, as :mod:`sheetmill.operators.outcomes` describes it, with its ``issues``.
+    """One result row per file, as :mod:`sheetmill.operators.attempts` describes it, with its ``issues``.
 
     A step's ``row_count`` is the number of sheet rows that were cut for the table.
     """
-    with_parts = f"t -> (t AS expected, transform(t.parts, p -> {_PART_FINDINGS}) AS parts)"
-    tables = f"transform(transform({_expected_tables(catalog)}, {with_parts}), t -> {_TABLE_FINDINGS})"
-    files = _facts(extraction).selectExpr("_file.*", "exception_text", f"{tables} AS _tables")
-    return files.selectExpr(
-        "* EXCEPT (_tables)",
-        "_tables IS NOT NULL AS recognized",
-        f"{literal(run_time)} AS finished_at",
-        f"transform(_tables, t -> {_TABLE_STEP}) AS steps",
-        f"{_FILE_ISSUES} AS issues",
+
+    def with_parts(expected: Column) -> Column:
+        return F.struct(expected.alias("expected"), F.transform(expected["parts"], _part_findings).alias("parts"))
+
+    tables, exception_text = F.col("_tables"), F.col("exception_text")
+    findings = F.transform(F.transform(_expected_tables(catalog), with_parts), _table_findings)
+    of_tables = F.array_distinct(F.flatten(F.transform(tables, _table_issues)))
+    of_workbook = F.array(issue("unreadable", exception_text))
+    return (
+        _facts(extraction)
+        .select("_file.*", exception_text, findings.alias("_tables"))
+        .withColumns(
+            {
+                "recognized": tables.isNotNull(),
+                "finished_at": F.lit(run_time.isoformat()).cast("timestamp_ntz"),
+                "steps": F.transform(tables, _table_step),
+                "issues": F.when(exception_text.isNull(), of_tables).otherwise(of_workbook),
+            }
+        )
+        .drop("_tables")
     )
 
 
 def file_outcomes(results: DataFrame) -> DataFrame:
     """Judged results, with a one-word ``reason`` for each file that did not succeed."""
-    reason = """CASE WHEN NOT recognized THEN 'unrouted' WHEN exception_text IS NOT NULL THEN 'unreadable'
-                     WHEN table_count = 0 THEN 'no_tables' WHEN status = 'failed' THEN 'export_error' END"""
-    return judge_files(results).selectExpr("* EXCEPT (issues)", f"{reason} AS reason")
+    reason = (
+        F.when(~F.col("recognized"), "unrouted")
+        .when(F.col("exception_text").isNotNull(), "unreadable")
+        .when(F.col("table_count") == 0, "no_tables")
+        .when(F.col("status") == "failed", "export_error")
+    )
+    return judge_files(results).drop("issues").withColumn("reason", reason)
 
 
 def issues_of(results: DataFrame, skipped: Mapping[str, Sequence[Skipped]]) -> DataFrame:
     """One row per issue. A table's skipped calculations are an issue of every file that loaded the table."""
-    lists = ["issues"]
+    lists = [F.col("issues")]
     for table, calculations in skipped.items():
-        is_loaded = f"exists(steps, step -> step.title = {literal(table)} AND step.outcome = 'loaded')"
-        for calculation in dict.fromkeys(calculations):
-            finding = issue("skipped_calculation", literal(str(calculation)), table=literal(table))
-            lists.append(f"IF({is_loaded}, array({finding}), array())")
-    return results.selectExpr("file_id", "carrier_id", f"inline(concat({', '.join(lists)}))")
+        if notes := [issue("skipped_calculation", str(item), table=table) for item in dict.fromkeys(calculations)]:
+            loaded = F.filter("steps", lambda step: step["outcome"] == "loaded")["title"]
+            lists.append(F.when(F.array_contains(loaded, table), F.array(*notes)).otherwise(F.array()))
+    return results.select("file_id", "carrier_id", F.inline(F.concat(*lists)))
 
 
 def _facts(extraction: Extraction) -> DataFrame:
     """Per file: its own columns, each sheet's error, each part's head, its keys. The catalog bounds these maps."""
-    sources = [
-        extraction.files.selectExpr("file_id", "struct(*) AS file"),
-        extraction.sheets,
-        extraction.heads.selectExpr(*TABLE, "(row_count, rejection, dropped_headers) AS head"),
+    sheet_entry = F.when(F.col("sheet").isNotNull(), F.struct("sheet", "error"))
+    head_entry = F.when(F.col("table_id").isNotNull(), F.struct("table_id", "head"))
+    facts = [
+        F.first("file", ignorenulls=True).alias("_file"),
+        F.max(F.when(F.col("sheet").isNull(), F.col("error"))).alias("exception_text"),
+        F.map_from_entries(F.collect_list(sheet_entry)).alias("_sheets"),
+        F.map_from_entries(F.collect_list(head_entry)).alias("_heads"),
     ]
-    facts = {
-        "_file": "first(file, TRUE)",
-        "exception_text": "max(IF(sheet IS NULL, error, NULL))",
-        "_sheets": "map_from_entries(collect_list((sheet, error)) FILTER (WHERE sheet IS NOT NULL))",
-        "_heads": "map_from_entries(collect_list((table_id, head)) FILTER (WHERE table_id IS NOT NULL))",
-    }
+    heads = extraction.heads.select(*TABLE, F.struct("row_count", "rejection", "dropped_headers").alias("head"))
+    known = (
+        extraction.files.select("file_id", F.struct("*").alias("file"))
+        .unionByName(extraction.sheets, allowMissingColumns=True)
+        .unionByName(heads, allowMissingColumns=True)
+    )
     if extraction.keys is not None:
-        sources.append(extraction.keys)
-        facts["_keys"] = "first(_keys, TRUE)"
-    return aggregate(stack(sources), ["file_id"], facts)
+        known = known.unionByName(extraction.keys, allowMissingColumns=True)
+        facts.append(F.first("_keys", ignorenulls=True).alias("_keys"))
+    return known.groupBy("file_id").agg(*facts)
+
 
+def _expected_tables(catalog: Catalog) -> Column:
+    """The tables that a file's report should have; null without a report.
 
-def _expected_tables(catalog: Catalog) -> str:
-    """SQL for the tables that a file's report should have; null without a report."""
-    by_report: dict[str, list[str]] = {}
+    Each has its parts, how many of them it ``may_lack``, and a complaint if the file is ``lacking_key`` for it.
+    """
+    by_report = defaultdict(list)
     for name, table in catalog.tables.items():
-        by_report.setdefault(table.report, []).append(_expected_table(name, table))
-    cases = (f"WHEN {literal(report)} THEN array({', '.join(tables)})" for report, tables in by_report.items())
-    return f"CASE _file.report {' '.join(cases)} END"
-
-
-def _expected_table(name: str, table: Table) -> str:
-    """A table's parts, how many of them it ``may_lack``, and a complaint if the file is ``lacking_key`` for it."""
-    labels = [part.label or str(number) for number, part in enumerate(table.parts, 1)] if table.parts[1:] else [None]
-    parts = ", ".join(
-        f"""({literal(part_id(name, number))} AS id, {literal(part.sheet)} AS sheet, {literal(part.place)} AS place,
-             string({literal(labels[number])}) AS label)"""
-        for number, part in enumerate(table.parts)
+        labels = [part.label or str(place) for place, part in enumerate(table.parts, 1)] if table.parts[1:] else [None]
+        parts = [
+            {"id": part_id(name, number), "table_name": name, "sheet": part.sheet, "place": part.place, "label": label}
+            for number, (part, label) in enumerate(zip(table.parts, labels))
+        ]
+        lacking = [F.when(key_value(key).isNull(), f"no {key.name}") for key in table.keys if key.required]
+        by_report[table.report].append(
+            F.struct(
+                F.lit(name).alias("name"),
+                F.from_json(F.lit(json.dumps(parts)), _EXPECTED_PARTS).alias("parts"),
+                F.lit(len(parts) - 1 if table.join_on else 0).alias("may_lack"),
+                F.coalesce(*lacking, F.lit(None).cast("string")).alias("lacking_key"),
+            )
+        )
+    report = F.col("_file.report")
+    return F.coalesce(*(F.when(report == name, F.array(*tables)) for name, tables in by_report.items()))
+
+
+def _part_findings(part: Column) -> Column:
+    """The ``problem`` that keeps an expected part from loading, its ``row_count``, and its ``warnings``."""
+    sheet, head = part["sheet"], F.col("_heads")[part["id"]]
+    sheet_error, rejection, dropped = F.col("_sheets")[sheet], head["rejection"], head["dropped_headers"]
+    place = sheet, part["table_name"]
+    problem = (
+        F.when(~F.map_contains_key("_sheets", sheet), issue("missing_sheet", "the sheet is missing", sheet))
+        .when(sheet_error.isNotNull(), issue("malformed_sheet", sheet_error, sheet))
+        .when(head.isNull(), issue("missing_table", F.concat(F.lit("no table "), part["place"]), *place, part["label"]))
+        .when(rejection.isNotNull(), issue("rejected_table", rejection, *place, part["label"]))
+    )
+
+    def warning(header: Column, number: Column) -> Column:
+        repeat = F.when(F.array_position(dropped, header) > number, "").otherwise(F.format_string(" (%d)", number + 1))
+        return issue("dropped_column", F.concat(F.lit("blank column dropped: "), header, repeat), *place, strip(header))
+
+    return F.struct(
+        problem.alias("problem"),
+        F.coalesce(F.when(rejection.isNull(), head["row_count"]), F.lit(0)).alias("row_count"),
+        F.transform(F.coalesce(dropped, F.array()), warning).alias("warnings"),
+    )
+
+
+def _table_findings(table: Column) -> Column:
+    expected, parts = table["expected"], table["parts"]
+    problems = F.array_compact(parts["problem"])
+    is_found = F.size(problems) <= expected["may_lack"]
+    return F.struct(
+        expected["name"].alias("name"),
+        expected["parts"][0]["sheet"].alias("sheet"),
+        is_found.alias("found"),
+        F.when(is_found, expected["lacking_key"]).alias("export_error"),
+        F.aggregate(parts["row_count"], F.lit(0).cast("long"), lambda total, rows: total + rows).alias("row_count"),
+        problems.alias("problems"),
+        F.flatten(parts["warnings"]).alias("warnings"),
     )
-    lacking = [f"IF({key_value(key)} IS NULL, {literal(f'no {key.name}')}, NULL)" for key in table.keys if key.required]
-    return f"""struct({literal(name)} AS name,
-                      array({parts}) AS parts,
-                      {len(table.parts) - 1 if table.join_on else 0} AS may_lack,
-                      coalesce({", ".join([*lacking, "string(NULL)"])}) AS lacking_key)"""
+
+
+def _table_step(table: Column) -> Column:
+    is_found, problem = table["found"], table["problems"][0]
+    outcome = (
+        F.when(table["export_error"].isNotNull(), "export_failed")
+        .when(is_found, "loaded")
+        .when(problem["kind"].isin("missing_sheet", "malformed_sheet"), "sheet_failed")
+        .otherwise("not_found")
+    )
+    return F.struct(
+        F.when(is_found, table["sheet"]).otherwise(problem["sheet"]).alias("sheet"),
+        table["name"].alias("title"),
+        outcome.alias("outcome"),
+        F.when(is_found, table["row_count"]).alias("row_count"),
+        F.when(is_found, table["export_error"]).otherwise(problem["message"]).alias("message"),
+    )
+
+
+def _table_issues(table: Column) -> Column:
+    error = table["export_error"]
+    of_export = F.when(error.isNotNull(), F.array(issue("export_error", error, table["sheet"], table["name"])))
+    return F.concat(table["problems"], table["warnings"], of_export.otherwise(F.array()))

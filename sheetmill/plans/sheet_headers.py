@@ -11,21 +11,19 @@ from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from sheetmill.functions.sql import is_in, literal, quoted
-from sheetmill.functions.text import column_name, dash_to_null, strip
-from sheetmill.functions.values import as_cell, cell_as
+from sheetmill.functions import as_cell, cell_as, column_name, dash_to_null, quoted, strip
 from sheetmill.operators.calculations import Calculation, Skipped, derive
-from sheetmill.operators.cleaning import convert_date_cells, fill_missing
+from sheetmill.operators.cleaning import convert_date_cells, fill_missing, infer_column_types
 from sheetmill.operators.columns import RESERVED_NAMES
 from sheetmill.operators.cutting import table_cells
 from sheetmill.operators.ordering import RowOrder
-from sheetmill.operators.profiling import infer_column_types
 from sheetmill.operators.upsert import SUPPLIED
 from sheetmill.plans.catalog import Part, Table
 from sheetmill.plans.extraction import FILE
-from sheetmill.runtime import Scratch, aggregate, stack, with_columns
+from sheetmill.runtime import Scratch
 
 _ROW = [*FILE, "pos", "_place", "_row_idx"]
 # Whole numbers are stored as doubles too, so that a fraction in a later upload still fits.
@@ -61,11 +59,11 @@ class HeadedCells(NamedTuple):
 def finish_cells(rows: DataFrame, table: Table, order: RowOrder, run_time: datetime, scratch: Scratch) -> HeadedCells:
     """Fill gaps, recognise date columns and clear dashes in each file's table, then add its keys and calculations."""
     cleaned = _cleaned_cells(rows, table.parts[0], order.fitted, scratch)
-    finished = HeadedCells(_with_added(cleaned, rows, {key.name: "TRUE" for key in table.keys}, _FIRST_KEY))
+    finished = HeadedCells(_with_added(cleaned, rows, {key.name: F.lit(True) for key in table.keys}, _FIRST_KEY))
     if table.calculations:
         finished = _calculated(scratch.save(finished.cells), table.calculations, order, run_time, scratch)
-    is_helper = is_in("name", [name for name in table.column_names if name.startswith("_")])
-    return finished._replace(cells=scratch.save(finished.cells.where(f"col_pos < {_FIRST_KEY} OR NOT {is_helper}")))
+    is_helper = F.col("name").isin([name for name in table.column_names if name.startswith("_")])
+    return finished._replace(cells=scratch.save(finished.cells.where((F.col("col_pos") < _FIRST_KEY) | ~is_helper)))
 
 
 def find_columns(cells: DataFrame) -> list[FoundColumn]:
@@ -76,30 +74,33 @@ def find_columns(cells: DataFrame) -> list[FoundColumn]:
 
 def as_typed_rows(cells: DataFrame, columns: Sequence[FoundColumn], types: Mapping[str, str]) -> DataFrame:
     """One typed column per name, and for each row the names that its file supplies. ``types`` overrule found ones."""
-    values = {name: _value(name, kind) for name, kind in types.items()}
+    values, supplied = {name: _value(name, kind) for name, kind in types.items()}, F.col("name")
     for column in columns:
         values[column.stored_name] = _value(column.name, types.get(column.stored_name, column.stored_type))
-    renamed = {column.name: column.stored_name for column in columns if column.name != column.stored_name}
-    supplied = f"coalesce(try_element_at({literal(renamed)}, name), name)" if renamed else "name"
-    return aggregate(cells, _ROW, {**values, SUPPLIED: f"collect_set({supplied})"}).drop("_place")
+        if column.name != column.stored_name:
+            supplied = F.when(F.col("name") == column.name, column.stored_name).otherwise(supplied)
+    values[SUPPLIED] = F.collect_set(supplied)
+    return cells.groupBy(*_ROW).agg(*(value.alias(name) for name, value in values.items())).drop("_place")
 
 
 def as_text_rows(cells: DataFrame) -> DataFrame:
     """The file's columns, ``pos`` in working order, and the arrays ``header`` and ``texts``."""
-    in_order = "sort_array(collect_list((col_pos, header, cell.text AS text)))"
-    rows = aggregate(cells, [*FILE, "_place"], {"row": in_order})
-    return rows.selectExpr(*FILE, "int(_place) AS pos", "row.header AS header", "row.text AS texts")
+    in_order = F.sort_array(F.collect_list(F.struct("col_pos", "header", F.col("cell.text").alias("texts"))))
+    rows = cells.groupBy(*FILE, "_place").agg(in_order.alias("row"))
+    return rows.select(*FILE, F.col("_place").cast("int").alias("pos"), "row.header", "row.texts")
 
 
 def _cleaned_cells(rows: DataFrame, part: Part, all_short: bool, scratch: Scratch) -> DataFrame:
-    cells = table_cells(rows).selectExpr("*", f"{column_name(strip('header'))} AS name", "cell AS _written")
+    cell = F.col("cell")
+    cells = table_cells(rows).withColumns({"name": column_name(strip(F.col("header"))), "_written": cell})
     if part.fill:
-        filled = f"IF(is_numeric, {as_cell('num', 'double')}, {as_cell('filled_text', 'string')})"
-        cells = scratch.save(with_columns(fill_missing(cells), {"cell": filled}))
-    declared = {name: as_cell(cell_as("_written", kind), kind) for name, kind in part.types.items()}
-    cases = " ".join(f"WHEN name = {literal(name)} THEN {cell}" for name, cell in declared.items())
-    cleaned = f"CASE {cases} WHEN {dash_to_null('cell.text')} IS NOT NULL THEN cell END"
-    return convert_date_cells(cells, all_short).selectExpr(*_ROW, "col_pos", "header", "name", f"{cleaned} AS cell")
+        number, text = as_cell(F.col("num"), "double"), as_cell(F.col("filled_text"), "string")
+        filled = F.when(F.col("is_numeric"), number).otherwise(text)
+        cells = scratch.save(fill_missing(cells).withColumn("cell", filled))
+    cleaned = F.when(dash_to_null(cell["text"]).isNotNull(), cell)
+    for name, kind in part.types.items():
+        cleaned = F.when(F.col("name") == name, as_cell(cell_as(F.col("_written"), kind), kind)).otherwise(cleaned)
+    return convert_date_cells(cells, all_short).select(*_ROW, "col_pos", "header", "name", cleaned.alias("cell"))
 
 
 def _calculated(
@@ -113,25 +114,24 @@ def _calculated(
         if calculation.name not in dict(skipped):
             operands = (needs.get(name, {name}) for name in _columns_read(calculation, rows))
             needs[calculation.name] = set().union(*operands) - set(_ROW)
-    lacking = {name: f"array_except({literal(sorted(names))}, _names)" for name, names in needs.items()}
-    complaints = [
-        rows.where(f"pos = 0 AND size({absent}) > 0").selectExpr(
-            "file_id", "carrier_id", f"{literal(f'{name}: no column ')} || array_join({absent}, ', ') AS message"
-        )
-        for name, absent in lacking.items()
-    ]
-    applies = {name: f"size({absent}) = 0" for name, absent in lacking.items()}
+    applies, complaints = {}, []
+    for name, operands in needs.items():
+        absent = F.array_except(F.lit(sorted(operands)), "_names")
+        applies[name] = F.size(absent) == 0
+        message = F.concat(F.lit(f"{name}: no column "), F.array_join(absent, ", ")).alias("message")
+        complaints.append(rows.where((F.col("pos") == 0) & ~applies[name]).select("file_id", "carrier_id", message))
     return HeadedCells(_with_added(cells, rows, applies, _FIRST_CALCULATION), skipped, complaints)
 
 
 def _operand_rows(cells: DataFrame, calculations: Sequence[Calculation]) -> DataFrame:
     """Rows with the columns that calculations mention. One that holds any number is a number, and null for text."""
     mentions = " ".join(f"{item.formula} {item.source} {item.order_by}" for item in calculations).lower()
-    kind = f"""CASE WHEN bool_or(cell.kind = 'number') THEN 'double'
-                    WHEN count({cell_as("cell", "date")}) = nullif(count(cell.text), 0) THEN 'date' ELSE 'string' END"""
-    found = aggregate(cells.where(f"contains({literal(mentions)}, lower(name))"), ["name"], {"kind": kind})
-    values = {name: _value(name, kind) for name, kind in found.collect() if name and name not in _ROW}
-    return aggregate(cells, _ROW, {**values, "_names": "collect_set(name)"})
+    cell, filled = F.col("cell"), F.count("cell.text")
+    all_dates = (filled > 0) & (F.count(cell_as(cell, "date")) == filled)
+    kind = F.when(F.bool_or(cell["kind"] == "number"), "double").when(all_dates, "date").otherwise("string")
+    found = cells.where(F.lit(mentions).contains(F.lower("name"))).groupBy("name").agg(kind)
+    values = [_value(name, kind).alias(name) for name, kind in found.collect() if name and name not in _ROW]
+    return cells.groupBy(*_ROW).agg(*values, F.collect_set("name").alias("_names"))
 
 
 def _columns_read(calculation: Calculation, rows: DataFrame) -> list[str]:
@@ -141,24 +141,25 @@ def _columns_read(calculation: Calculation, rows: DataFrame) -> list[str]:
     read = []
     for name in rows.columns:
         try:
-            rows.drop(name).selectExpr(calculation.formula)
+            rows.drop(name).select(F.expr(calculation.formula))
         except AnalysisException as error:
             if error.getCondition().startswith("UNRESOLVED_COLUMN"):
                 read.append(name)
     return read
 
 
-def _with_added(cells: DataFrame, rows: DataFrame, conditions: Mapping[str, str], first_place: int) -> DataFrame:
+def _with_added(cells: DataFrame, rows: DataFrame, conditions: Mapping[str, Column], first_place: int) -> DataFrame:
     """Add columns of ``rows`` as cells where their conditions hold. They replace cells of the same name."""
     if not conditions:
         return cells
     entries, types = [], dict(rows.dtypes)
     for place, (name, condition) in enumerate(conditions.items(), first_place):
-        cell = as_cell(quoted(name), types[name])
-        entries.append(f"IF({condition}, ({place} AS col_pos, {literal(name)} AS name, {cell} AS cell), NULL)")
-    added = rows.selectExpr(*_ROW, f"inline(array_compact(array({', '.join(entries)})))")
-    return stack([cells.join(added, ["file_id", "pos", "name"], "anti"), added.selectExpr("*", "name AS header")])
+        cell = as_cell(F.col(quoted(name)), types[name]).alias("cell")
+        entries.append(F.when(condition, F.struct(F.lit(place).alias("col_pos"), F.lit(name).alias("name"), cell)))
+    added = rows.select(*_ROW, F.inline(F.array_compact(F.array(*entries))))
+    others = cells.join(added, ["file_id", "pos", "name"], "anti")
+    return others.unionByName(added.withColumn("header", F.col("name")), allowMissingColumns=True)
 
 
-def _value(name: str, data_type: str) -> str:
-    return f"max(IF(name = {literal(name)}, {cell_as('cell', data_type)}, NULL))"
+def _value(name: str, data_type: str) -> Column:
+    return F.max(F.when(F.col("name") == name, cell_as(F.col("cell"), data_type)))

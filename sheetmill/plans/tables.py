@@ -5,22 +5,21 @@ from __future__ import annotations
 from dataclasses import replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheetmill.functions.sql import literal, quoted
-from sheetmill.functions.values import cell_as
+from sheetmill.functions import cell_as, quoted
 from sheetmill.operators import measures, reshaping
 from sheetmill.operators.calculations import Derived, derive
 from sheetmill.operators.cleaning import sort_by_first_date
 from sheetmill.operators.columns import typed_columns
-from sheetmill.operators.cutting import BY_STRIPE
+from sheetmill.operators.cutting import stripe_of
 from sheetmill.operators.hot_keys import salted_join
 from sheetmill.operators.keys import is_placed
 from sheetmill.operators.ordering import RowOrder
 from sheetmill.plans.catalog import Catalog, Key, Table
 from sheetmill.plans.extraction import FILE, Extraction, part_id
-from sheetmill.runtime import checkpointed, with_columns
+from sheetmill.runtime import checkpointed
 
 _PLACES = ["pos", "_place", "_row_count", "_row_idx"]
 
@@ -44,19 +43,25 @@ def headed_rows(extraction: Extraction, name: str, table: Table) -> DataFrame:
 def build_text_table(extraction: Extraction, catalog: Catalog, name: str, run_time: datetime) -> Derived:
     """Any table's rows as text: the file's columns, ``pos`` in working order, ``header`` and ``texts``."""
     table = catalog.tables[name]
+
+    def sheet_text(heading: Column, col: Column) -> Column:
+        text = F.get("cells", col)["text"]
+        if table.sort_by_date:
+            return F.when(F.col("was_sorted") & (col == 0), F.col("first_date").cast("string")).otherwise(text)
+        return text
+
     if table.is_named:
         rows, skipped = _derived_rows(extraction, catalog, name, run_time)
-        header = texts = "array()"
+        header = texts = F.array()
         added = [column for column in rows.columns if column not in [*FILE, "pos", *_helpers(rows)]]
     else:
         rows, skipped = headed_rows(extraction, name, table), []
-        header, texts, added = "header", _sheet_texts(table), [key.name for key in table.keys]
-    added_texts = ", ".join(f"string({quoted(column)})" for column in added)
-    lines = rows.selectExpr(
+        header, texts, added = F.col("header"), F.transform("header", sheet_text), [key.name for key in table.keys]
+    lines = rows.select(
         *FILE,
-        "int(_place) AS pos",
-        f"concat({header}, {literal(added)}) AS header",
-        f"concat({texts}, array({added_texts})) AS texts",
+        F.col("_place").cast("int").alias("pos"),
+        F.concat(header, F.lit(added)).alias("header"),
+        F.concat(texts, F.array(*(F.col(quoted(column)).cast("string") for column in added))).alias("texts"),
     )
     return Derived(lines, skipped)
 
@@ -69,31 +74,33 @@ def cut_rows(extraction: Extraction, name: str, table: Table) -> DataFrame:
     """
     values = [typed_columns(part.columns, part.fill, part.scale) for part in table.parts]
     if len(table.parts) == 1 and not table.join_on:
-        rows = _single_part(extraction, name, table).selectExpr(*FILE, *_PLACES, *values[0])
+        rows = _single_part(extraction, name, table).select(*FILE, *_PLACES, *values[0])
     else:
         sides = [
-            _part(extraction, name, number).selectExpr(*FILE, "pos", f"row_idx AS _row{number}", *columns)
+            _part(extraction, name, number).select(*FILE, "pos", F.col("row_idx").alias(f"_row{number}"), *columns)
             for number, columns in enumerate(values)
         ]
         combined = _combine(sides, table, extraction.all_short)
-        rows = working_order(extraction).measure(combined, {"_row_count": measures.group_total("1")})
+        rows = working_order(extraction).measure(combined, {"_row_count": measures.group_total(F.lit(1))})
     if table.flatten:
         label, *metrics = (column for column in rows.columns if column not in [*FILE, *_PLACES])
         flat = reshaping.flatten_to_columns(rows, FILE, label, metrics, table.flatten)
-        rows = flat.selectExpr("*", "0 AS pos", "0 AS _place", "1 AS _row_count", "int(NULL) AS _row_idx")
+        rows = flat.withColumns(
+            {"pos": F.lit(0), "_place": F.lit(0), "_row_count": F.lit(1), "_row_idx": F.lit(None).cast("int")}
+        )
     return rows
 
 
-def key_cell(key: Key) -> str:
-    """SQL for a key's cell, in a row that has its file's ``_keys``."""
-    return f"_keys[{literal(key.address)}]"
+def key_cell(key: Key) -> Column:
+    """A key's cell, in a row that has its file's ``_keys``."""
+    return F.col("_keys")[key.address]
 
 
-def key_value(key: Key) -> str:
-    """SQL for a key's value, in a row that has its file's ``_keys``."""
+def key_value(key: Key) -> Column:
+    """A key's value, in a row that has its file's ``_keys``."""
     value = cell_as(key_cell(key), key.type)
-    shifted = f"date_add({value}, {key.add_days})" if key.add_days else value
-    return f"coalesce(date_format({shifted}, {literal(key.format)}), {key_cell(key)}.text)" if key.format else shifted
+    shifted = F.date_add(value, key.add_days) if key.add_days else value
+    return F.coalesce(F.date_format(shifted, key.format), key_cell(key)["text"]) if key.format else shifted
 
 
 def _derived_rows(extraction: Extraction, catalog: Catalog, name: str, run_time: datetime) -> Derived:
@@ -101,63 +108,60 @@ def _derived_rows(extraction: Extraction, catalog: Catalog, name: str, run_time:
     rows = _with_keys(cut_rows(extraction, name, table), extraction, table)
     for item in table.borrowed:
         lender = build_table(extraction, catalog, item.table, run_time).rows
-        rows = _per_file(rows, reshaping.first_row_values(lender, ["file_id"], {item.name: item.column}), extraction)
+        first_values = lender.groupBy("file_id").agg(F.min_by(quoted(item.column), "pos").alias(item.name))
+        rows = _per_file(rows, first_values, extraction)
     # A formula that is just a key's name gives that key on every row, wherever the key itself is placed.
-    keys = {key.name: key_value(key) for key in table.keys}
-    calculations = [replace(item, formula=keys.get(item.formula, item.formula)) for item in table.calculations]
+    keys, calculations = {key.name: key for key in table.keys}, list(table.calculations)
+    for number, calculation in enumerate(calculations):
+        if calculation.formula in keys:
+            rows = rows.withColumn(f"_key{number}", key_value(keys[calculation.formula]))
+            calculations[number] = replace(calculation, formula=f"_key{number}")
     return derive(rows, calculations, working_order(extraction), run_time)
 
 
 def _part(extraction: Extraction, name: str, number: int) -> DataFrame:
-    return extraction.parts.where(f"table_id = {literal(part_id(name, number))}")
+    return extraction.parts.where(F.col("table_id") == part_id(name, number))
 
 
 def _single_part(extraction: Extraction, name: str, table: Table) -> DataFrame:
-    rows = _part(extraction, name, 0)
+    rows, pos, row_count = _part(extraction, name, 0), F.col("pos"), F.col("row_count")
     if skipped := table.parts[0].skip_rows:
-        shifted = {"pos": f"pos - {skipped}", "row_count": f"row_count - {skipped}"}
-        rows = with_columns(rows.where(f"pos >= {skipped}"), shifted)
+        rows = rows.where(pos >= skipped).withColumns({"pos": pos - skipped, "row_count": row_count - skipped})
     rows, place = (sort_by_first_date(rows, extraction.all_short), "new_pos") if table.sort_by_date else (rows, "pos")
-    return rows.selectExpr("*", f"{place} AS _place", "row_count AS _row_count", "row_idx AS _row_idx")
+    return rows.withColumns({"_place": F.col(place), "_row_count": row_count, "_row_idx": F.col("row_idx")})
 
 
 def _combine(sides: list[DataFrame], table: Table, all_short: bool) -> DataFrame:
     skips = [part.skip_rows for part in table.parts]
     if table.join_on:
-        kept = [side.where(f"pos >= {skip}") if skip else side for side, skip in zip(sides, skips)]
+        kept = [side.where(F.col("pos") >= skip) if skip else side for side, skip in zip(sides, skips)]
         rows = reshaping.join_tables(kept, FILE, table.join_on, all_short)
     else:
         rows = reshaping.zip_tables([reshaping.Side(*pair) for pair in zip(sides, skips)], FILE, all_short)
-    sheet_rows = ", ".join(f"_row{number}" for number in range(len(sides)))
-    row_idx = "int(NULL)" if table.join_on else f"coalesce({sheet_rows})"
-    rows = rows.selectExpr(f"* EXCEPT ({sheet_rows})", "pos AS _place", f"{row_idx} AS _row_idx")
+    sheet_rows = [f"_row{number}" for number in range(len(sides))]
+    row_idx = F.lit(None).cast("int") if table.join_on else F.coalesce(*sheet_rows)
+    rows = rows.withColumns({"_place": F.col("pos"), "_row_idx": row_idx}).drop(*sheet_rows)
     # Every split window reads its input several times, so a chain of them is cut here.
     return rows if all_short else checkpointed(rows)
 
 
-def _sheet_texts(table: Table) -> str:
-    text = "get(cells, col).text"
-    if table.sort_by_date:
-        text = f"IF(was_sorted AND col = 0, string(first_date), {text})"
-    return f"transform(header, (name, col) -> {text})"
-
-
 def _with_keys(rows: DataFrame, extraction: Extraction, table: Table) -> DataFrame:
     if not table.keys:
         return rows
-    values = {
-        key.name: f"IF({is_placed(literal(key.placement), '_place', '_row_count')}, {key_value(key)}, NULL)"
-        for key in table.keys
-    }
-    has_required = " AND ".join(["TRUE", *(f"{key_value(key)} IS NOT NULL" for key in table.keys if key.required)])
-    return with_columns(_per_file(rows, extraction.keys, extraction).where(has_required), values)
+    rows, placed = _per_file(rows, extraction.keys, extraction), {}
+    for key in table.keys:
+        value = key_value(key)
+        placed[key.name] = F.when(is_placed(F.lit(key.placement), F.col("_place"), F.col("_row_count")), value)
+        if key.required:
+            rows = rows.where(value.isNotNull())
+    return rows.withColumns(placed)
 
 
 def _per_file(rows: DataFrame, values: DataFrame, extraction: Extraction) -> DataFrame:
     """Each row with the values of its file."""
     if extraction.all_short:
         return rows.join(values, "file_id", "left")
-    return salted_join(rows, values, ["file_id"], F.expr(BY_STRIPE))
+    return salted_join(rows, values, ["file_id"], stripe_of(F.col("pos")))
 
 
 def _helpers(rows: DataFrame) -> list[str]:

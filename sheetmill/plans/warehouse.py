@@ -8,12 +8,12 @@ from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sheetmill.functions.sql import literal
 from sheetmill.operators.upsert import QUARANTINE_KEY
 from sheetmill.plans.catalog import Catalog
-from sheetmill.plans.issues import ISSUE_COLUMNS
-from sheetmill.runtime import aggregate, local_frame, stack
+from sheetmill.plans.results import ISSUE_COLUMNS
+from sheetmill.runtime import local_frame
 from sheetmill.sinks.database import Database
 from sheetmill.sinks.keyed_table import KeyedTable
 from sheetmill.sinks.ledger import Ledger
@@ -71,11 +71,8 @@ class Warehouse:
 
     def target_sizes(self) -> DataFrame:
         """``target, carrier_id, row_count`` over all keyed targets."""
-        keyed = (name for name, target in self.catalog.targets.items() if target.key)
-        filled = (
-            self.targets[name].read().selectExpr(f"{literal(name)} AS target", "carrier_id")
-            for name in keyed
-            if self.targets[name].is_readable()
-        )
-        rows = stack([local_frame(self.spark, [], "target string, carrier_id bigint"), *filled])
-        return aggregate(rows, ["target", "carrier_id"], {"row_count": "count(*)"})
+        rows = local_frame(self.spark, [], "target string, carrier_id bigint")
+        for name, table in self.targets.items():
+            if self.catalog.targets[name].key and table.is_readable():
+                rows = rows.union(table.read().select(F.lit(name), "carrier_id"))
+        return rows.groupBy("target", "carrier_id").agg(F.count("*").alias("row_count"))

@@ -2,60 +2,169 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from itertools import count
 
-from sheetmill.operators import routing
-from sheetmill.operators.families import upload_families
-from sheetmill.runtime import new_folder, save, spread
-from sheetmill.sources.events import decode_events
-from sheetmill.sources.objects import check_downloads, list_spreadsheets
-from sheetmill.sources.tables import read_table
-from sheetmill.sources.workbooks import decode_workbooks, filled_cells, sheet_rows_of, sheets_of
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from sheetmill.functions import report_name
+from sheetmill.operators.hot_keys import with_group_totals
+from sheetmill.runtime import Scratch, as_settings, checkpointed, escape_glob, new_folder, spread
+from sheetmill.sources.objects import decode_events, decode_workbooks, list_spreadsheets
+from sheetmill.sources.tables import SCHEMAS
+
+_SALTS = 4096
 
 
 def file_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spreadsheets waiting under each carrier's input prefix. No content is read."""
-    return list_spreadsheets(read_table(spark, data_dir, "workbooks")).selectExpr(
+    objects = spark.read.schema(SCHEMAS["workbooks"]).parquet(f"{data_dir}/workbooks.parquet")
+    return list_spreadsheets(objects).select(
         "file_id", "carrier_id", "object_key", "file_name", "extension", "batch_eligible", "size_bytes", "modified_at"
     )
 
 
 def file_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every object's fingerprint, and whether its download is whole."""
-    return check_downloads(read_table(spark, data_dir, "workbooks")).selectExpr(
-        "file_id", "size_bytes", "modified_at", "content_type", "fetched_bytes", "fingerprint", "status"
+    objects = spark.read.schema(SCHEMAS["workbooks"]).parquet(f"{data_dir}/workbooks.parquet")
+    fetched_bytes = F.octet_length("content").cast("long")
+    return objects.select(
+        "file_id",
+        "size_bytes",
+        "modified_at",
+        F.coalesce("content_type", F.lit("unknown")).alias("content_type"),
+        fetched_bytes.alias("fetched_bytes"),
+        F.md5("content").alias("fingerprint"),
+        F.when(F.col("content").isNull(), "failed")
+        .when(fetched_bytes != F.col("size_bytes"), "incomplete")
+        .otherwise("ok")
+        .alias("status"),
     )
 
 
 def workbook_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every filled cell of every workbook. Unreadable workbooks and malformed sheets are written as issues."""
+    objects = spark.read.schema(SCHEMAS["workbooks"]).parquet(f"{data_dir}/workbooks.parquet")
     folder = new_folder(spark, "workbook_scan")
-    decoded = save(decode_workbooks(spread(read_table(spark, data_dir, "workbooks"))), f"{folder}/decoded")
-    save(sheets_of(decoded).where("error IS NOT NULL"), f"{folder}/issues")
-    return filled_cells(sheet_rows_of(decoded)).selectExpr(
-        "file_id", "sheet", "row_idx", "col_idx", "cell.kind", "cell.text AS cell_text", "cell.num", "cell.ts"
+    decoded = decode_workbooks(spread(objects))
+    decoded.write.parquet(f"{folder}/decoded")
+    decoded = spark.read.schema(decoded.schema).parquet(escape_glob(f"{folder}/decoded"))
+    decoded.where(F.col("error").isNotNull()).select("file_id", "sheet", "error").write.parquet(f"{folder}/issues")
+    return (
+        decoded.where(F.col("row_idx").isNotNull())
+        .select("file_id", "sheet", "row_idx", F.posexplode("cells").alias("col_idx", "cell"))
+        .where(F.col("cell.text").isNotNull())
+        .select("file_id", "sheet", "row_idx", "col_idx", "cell.*")
+        .withColumnRenamed("text", "cell_text")
     )
 
 
 def normalize_file_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each upload's name reduced to the name of its report."""
-    named = routing.with_clean_names(read_table(spark, data_dir, "workbooks"))
-    return named.selectExpr("file_id", "file_name", "clean_name")
+    objects = spark.read.schema(SCHEMAS["workbooks"]).parquet(f"{data_dir}/workbooks.parquet")
+    file_name = F.substring_index("object_key", "/", -1)
+    return objects.select("file_id", file_name.alias("file_name"), report_name(file_name).alias("clean_name"))
 
 
 def route_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The configured report of each upload. Those that fit none are also written to a reject list."""
-    routed = routing.route_files(read_table(spark, data_dir, "workbooks"), read_table(spark, data_dir, "table_specs"))
-    rejects = routed.where("NOT routed").selectExpr("file_id", "carrier_id", "object_key", "clean_name")
-    save(rejects, f"{new_folder(spark, 'route_files')}/rejects")
-    return routed.selectExpr("file_id", "carrier_id", "report", "routed", "sheet_count", "spec_count")
+    objects = spark.read.schema(SCHEMAS["workbooks"]).parquet(f"{data_dir}/workbooks.parquet")
+    layouts = spark.read.schema(SCHEMAS["table_specs"]).parquet(f"{data_dir}/table_specs.parquet")
+    reports = layouts.groupBy("report").agg(
+        F.size(F.collect_set("sheet")).alias("sheet_count"), F.count("*").cast("int").alias("spec_count")
+    )
+    routed = (
+        objects.withColumn("clean_name", report_name(F.substring_index("object_key", "/", -1)))
+        .join(as_settings(reports), F.col("clean_name") == F.col("report"), "left")
+        .withColumn("routed", F.col("report").isNotNull())
+        .fillna({"sheet_count": 0, "spec_count": 0})
+    )
+    rejects = routed.where(~F.col("routed")).select("file_id", "carrier_id", "object_key", "clean_name")
+    rejects.write.parquet(f"{new_folder(spark, 'route_files')}/rejects")
+    return routed.select("file_id", "carrier_id", "report", "routed", "sheet_count", "spec_count")
 
 
 def arrival_event_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The object that each arrival notice announces, once per event."""
-    return decode_events(read_table(spark, data_dir, "arrival_events")).drop("event_time").distinct()
+    events = spark.read.schema(SCHEMAS["arrival_events"]).parquet(f"{data_dir}/arrival_events.parquet")
+    return decode_events(events).drop("event_time").distinct()
 
 
 def reupload_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uploads grouped with their other versions and renamed copies, and the current one of each group."""
-    return upload_families(read_table(spark, data_dir, "workbooks"))
+    objects = spark.read.schema(SCHEMAS["workbooks"]).parquet(f"{data_dir}/workbooks.parquet")
+    return upload_families(objects)
+
+
+def upload_families(objects: DataFrame) -> DataFrame:
+    """``file_id, carrier_id, family_id, family_size, current_file_id`` for every object.
+
+    Two uploads of one carrier are linked by an equal key or by equal, non-empty content. A family is what any
+    chain of links connects. It is named after its smallest file id, and its newest upload is the current one.
+    """
+    with Scratch(objects.sparkSession) as scratch:
+        # All versions of one key are a single node from the start, so only shared content makes edges.
+        uploads = scratch.save(
+            objects.select(
+                "file_id",
+                "carrier_id",
+                "modified_at",
+                F.concat("carrier_id", F.lit("/"), "object_key").alias("node"),
+                F.when(F.octet_length("content") > 0, F.unhex(F.sha2("content", 256))).alias("digest"),
+            )
+        )
+        # The nodes that share a content are linked as a salted two-level star, never in all pairs.
+        sharing = Window.partitionBy("carrier_id", "digest")
+        same_salt = Window.partitionBy("carrier_id", "digest", F.pmod(F.xxhash64("a"), F.lit(_SALTS)))
+        to_head = (
+            uploads.where(F.col("digest").isNotNull())
+            .select("carrier_id", "digest", F.col("node").alias("a"))
+            .distinct()
+            .withColumn("b", F.min("a").over(same_salt))
+        )
+        between_heads = to_head.where(F.col("a") == F.col("b")).select("a", F.min("a").over(sharing).alias("b"))
+        components = connected_components(to_head.select("a", "b").union(between_heads), scratch)
+        members = checkpointed(
+            uploads.join(components, "node", "left").select(
+                "file_id", "carrier_id", "modified_at", F.coalesce("component", "node").alias("component")
+            )
+        )
+    summary = [
+        F.min("file_id").alias("family_id"),
+        F.count("*").alias("family_size"),
+        F.max(F.struct("modified_at", "file_id"))["file_id"].alias("current_file_id"),
+    ]
+    return with_group_totals(members, ["component"], summary, "file_id").drop("modified_at", "component")
+
+
+def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
+    """``node, component`` for the nodes that edges ``a, b`` link to another node. The result lives in ``scratch``.
+
+    Each pass merges every node into its lowest-ranking neighbour and keeps only the edges that are left. With
+    random ranks that shrinks any graph by a constant factor, so even a long chain takes a logarithmic number of
+    passes (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). The first two passes
+    rank by the nodes themselves, which is enough for stars around their smallest node, the usual case.
+    """
+    a, b, merges = F.col("a"), F.col("b"), []
+    edges = scratch.save(edges.where(a != b))
+    for step in count():
+        if edges.isEmpty():
+            break
+        rank = F.xxhash64("other", F.lit(step)) if step >= 2 else F.col("other")
+        around = edges.select(F.stack(F.lit(4), a, a, a, b, b, a, b, b).alias("node", "other"))
+        merge = scratch.save(around.groupBy("node").agg(F.min_by("other", rank).alias("component")))
+        merges.append(merge)
+        edges = scratch.save(
+            edges.join(merge.toDF("a", "to_a"), "a")
+            .join(merge.toDF("b", "to_b"), "b")
+            .where(F.col("to_a") != F.col("to_b"))
+            .select(F.least("to_a", "to_b").alias("a"), F.greatest("to_a", "to_b").alias("b"))
+            .distinct()
+        )
+    if not merges:
+        return edges.toDF("node", "component")
+    components = merges.pop()
+    for merge in reversed(merges):
+        followed = merge.join(components.toDF("component", "final"), "component", "left")
+        components = followed.select("node", F.coalesce("final", "component").alias("component"))
+    return components

@@ -2,23 +2,26 @@
 
 from __future__ import annotations
 
+import math
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sheetmill.functions.sql import literal, quoted
-from sheetmill.operators.reconciliation import reconcile_totals
+from sheetmill.functions import quoted
+from sheetmill.operators.cutting import Grids
 from sheetmill.plans import batch
 from sheetmill.plans.catalog import Catalog, bundled_catalog, read_catalog
-from sheetmill.plans.issues import all_findings
 from sheetmill.plans.loading import exported_rows
 from sheetmill.plans.partners import merge_partners
 from sheetmill.plans.warehouse import Warehouse
 from sheetmill.queries import RUN_TIME
-from sheetmill.queries.sheets import read_grids
-from sheetmill.runtime import Scratch, checkpointed, local_frame, new_folder, spread, stack
+from sheetmill.runtime import Scratch, checkpointed, local_frame, new_folder, spread
 from sheetmill.sources.objects import batch_inputs
-from sheetmill.sources.tables import read_table
+from sheetmill.sources.tables import DOUBLES, SCHEMAS
+
+HOURS_TOLERANCE = 0.005
 
-_STORES = {"line_speed": "speed_store", "daily_mileage": "mileage_store"}
 _OUTCOME = ["status", "reason", "table_count"]
 
 
@@ -30,37 +33,37 @@ def new_warehouse(
     earlier_attempts: DataFrame | None = None,
 ) -> Warehouse:
     """A warehouse for the transit catalog, or a part of it, that starts from the data folder's stored tables."""
-    catalog = catalog or bundled_catalog()
-    stores = {
-        target: read_table(spark, data_dir, name) for target, name in _STORES.items() if target in catalog.targets
-    }
-    return Warehouse(spark, new_folder(spark, job), catalog, stores, earlier_attempts)
-
+    speeds = spark.read.schema(SCHEMAS["speed_store"]).parquet(f"{data_dir}/speed_store.parquet")
+    speeds = speeds.replace(math.nan, None, DOUBLES["speed_store"])
+    mileage = spark.read.schema(SCHEMAS["mileage_store"]).parquet(f"{data_dir}/mileage_store.parquet")
+    mileage = mileage.replace(math.nan, None, DOUBLES["mileage_store"])
+    stores = {"line_speed": speeds, "daily_mileage": mileage}
+    return Warehouse(spark, new_folder(spark, job), catalog or bundled_catalog(), stores, earlier_attempts)
 
-def _inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return batch_inputs(spread(read_table(spark, data_dir, "workbooks")))
 
-
-def _loaded(spark: SparkSession, data_dir: str, *targets: str) -> list[DataFrame]:
+def load_targets(spark: SparkSession, data_dir: str, *targets: str) -> list[DataFrame]:
     """Load some targets, decoding only the sheets that feed them, and return them as written."""
+    objects = spark.read.schema(SCHEMAS["workbooks"]).parquet(f"{data_dir}/workbooks.parquet")
     warehouse = new_warehouse(spark, data_dir, f"load_{targets[0]}", bundled_catalog().only(targets))
     with Scratch(spark) as scratch:
-        batch.load_workbooks(_inputs(spark, data_dir), warehouse, RUN_TIME, scratch)
+        batch.load_workbooks(batch_inputs(spread(objects)), warehouse, RUN_TIME, scratch)
     return [warehouse.targets[target].read() for target in targets]
 
 
 def ingest_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all waiting workbooks into all targets, and return each file's outcome."""
+    objects = spark.read.schema(SCHEMAS["workbooks"]).parquet(f"{data_dir}/workbooks.parquet")
     warehouse = new_warehouse(spark, data_dir, "ingest_reports")
-    outcomes = batch.ingest(read_table(spark, data_dir, "workbooks"), warehouse, RUN_TIME)
-    return outcomes.selectExpr("file_id", "carrier_id", "report", *_OUTCOME)
+    outcomes = batch.ingest(objects, warehouse, RUN_TIME)
+    return outcomes.select("file_id", "carrier_id", "report", *_OUTCOME)
 
 
 def tracked_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load and merge all waiting workbooks on the record, and return the attempts that this adds to the ledger."""
-    ledger = read_table(spark, data_dir, "file_ledger")
+    objects = spark.read.schema(SCHEMAS["workbooks"]).parquet(f"{data_dir}/workbooks.parquet")
+    ledger = spark.read.schema(SCHEMAS["file_ledger"]).parquet(f"{data_dir}/file_ledger.parquet")
     warehouse = new_warehouse(spark, data_dir, "tracked_batch_run", earlier_attempts=ledger)
-    outcomes = batch.ingest(read_table(spark, data_dir, "workbooks"), warehouse, RUN_TIME)
+    outcomes = batch.ingest(objects, warehouse, RUN_TIME)
     attempts = warehouse.ledger.read().join(outcomes.select("attempt_id", "reason", "merged_rows"), "attempt_id")
     upload = ["carrier_id", "object_key", "file_name", "file_size_bytes"]
     result = ["status", "reason", "error_message", "archive_path", "merged_rows"]
@@ -69,43 +72,62 @@ def tracked_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all waiting workbooks, and list all that could not be taken, from unreadable files down to single rows."""
+    objects = spark.read.schema(SCHEMAS["workbooks"]).parquet(f"{data_dir}/workbooks.parquet")
     warehouse = Warehouse(spark, new_folder(spark, "ingest_issues"), bundled_catalog())
     with Scratch(spark) as scratch:
-        batch.load_workbooks(_inputs(spark, data_dir), warehouse, RUN_TIME, scratch)
-    return all_findings(warehouse.issues.read(), warehouse.quarantine.read(), warehouse.catalog).drop("message")
+        batch.load_workbooks(batch_inputs(spread(objects)), warehouse, RUN_TIME, scratch)
+    tables = warehouse.catalog.tables
+    target_of = F.map_from_arrays(F.lit(list(tables)), F.lit([table.target for table in tables.values()]))
+    of_files = (
+        warehouse.issues.read()
+        .replace({"unreadable": "unreadable_file", "malformed_sheet": "missing_sheet"}, subset="kind")
+        .withColumn("target", target_of[F.col("table_name")])
+    )
+    of_rows = warehouse.quarantine.read().withColumns({"kind": F.lit("null_key"), "item": F.col("null_key")})
+    findings = of_files.unionByName(of_rows, allowMissingColumns=True)
+    return findings.select("file_id", "carrier_id", "kind", "target", "sheet", "item", "row_idx")
 
 
 def load_by_sheet_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the rush-hour speeds under the sheets' own headers, and return one row per day and column, with its type."""
+    objects = spark.read.schema(SCHEMAS["workbooks"]).parquet(f"{data_dir}/workbooks.parquet")
     name = "rush_hour_history"
     warehouse = Warehouse(spark, new_folder(spark, "load_by_sheet_headers"), bundled_catalog(name))
     with Scratch(spark) as scratch:
-        found = batch.load_workbooks(_inputs(spark, data_dir), warehouse, RUN_TIME, scratch).found_columns[name]
+        found = batch.load_workbooks(batch_inputs(spread(objects)), warehouse, RUN_TIME, scratch).found_columns[name]
     entries = []
     for column in found:
-        value = quoted(column.stored_name)
-        shown = f"{value}, string(NULL)" if column.stored_type == "double" else f"double(NULL), string({value})"
         if column.name != "date":
-            entries.append(f"{literal(column.name)}, {literal(column.sql_type)}, {shown}")
+            value, is_number = F.col(quoted(column.stored_name)), column.stored_type == "double"
+            entries.append(
+                F.struct(
+                    F.lit(column.name).alias("column_name"),
+                    F.lit(column.sql_type).alias("sql_type"),
+                    (value if is_number else F.lit(None)).cast("double").alias("num"),
+                    (F.lit(None) if is_number else value).cast("string").alias("value"),
+                )
+            )
     if not entries:
         schema = "carrier_id bigint, date date, column_name string, sql_type string, num double, value string"
         return local_frame(spark, [], schema)
-    listed = f"stack({len(entries)}, {', '.join(entries)}) AS (column_name, sql_type, num, value)"
-    return warehouse.targets[name].read().selectExpr("carrier_id", "date", listed)
+    return warehouse.targets[name].read().select("carrier_id", "date", F.inline(F.array(*entries)))
 
 
 def resume_unfinished_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load only the workbooks for which the ledger shows no success, and return their outcomes."""
-    ledger = read_table(spark, data_dir, "file_ledger")
+    objects = spark.read.schema(SCHEMAS["workbooks"]).parquet(f"{data_dir}/workbooks.parquet")
+    ledger = spark.read.schema(SCHEMAS["file_ledger"]).parquet(f"{data_dir}/file_ledger.parquet")
     warehouse = new_warehouse(spark, data_dir, "resume_unfinished_files", earlier_attempts=ledger)
-    outcomes = batch.resume(batch_inputs(read_table(spark, data_dir, "workbooks")), warehouse, RUN_TIME)
-    return outcomes.selectExpr("file_id", "carrier_id", "earlier_attempts", "earlier_status", *_OUTCOME)
+    outcomes = batch.resume(batch_inputs(objects), warehouse, RUN_TIME)
+    return outcomes.select("file_id", "carrier_id", "earlier_attempts", "earlier_status", *_OUTCOME)
 
 
 def rebuild_from_grids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild all targets from decoded sheets in a new place, and account for the rows of each."""
+    files = spark.read.schema(SCHEMAS["grid_files"]).parquet(f"{data_dir}/grid_files.parquet")
+    rows = spark.read.schema(SCHEMAS["sheet_rows"]).parquet(f"{data_dir}/sheet_rows.parquet")
     warehouse = Warehouse(spark, new_folder(spark, "rebuild_from_grids"), bundled_catalog())
-    return batch.rebuild(read_grids(spark, data_dir), warehouse, RUN_TIME)
+    return batch.rebuild(Grids(files, rows), warehouse, RUN_TIME)
 
 
 def ingest_user_spec(spark: SparkSession, data_dir: str, catalog_path: str | None = None) -> DataFrame:
@@ -113,94 +135,114 @@ def ingest_user_spec(spark: SparkSession, data_dir: str, catalog_path: str | Non
 
     Without a file this runs the bundled example, which loads the trip summary and a ride trend from the mileage sheet.
     """
+    objects = spark.read.schema(SCHEMAS["workbooks"]).parquet(f"{data_dir}/workbooks.parquet")
     catalog = read_catalog(catalog_path) if catalog_path else bundled_catalog("trip_summary")
     warehouse = Warehouse(spark, new_folder(spark, "ingest_user_spec"), catalog)
-    batch.ingest(read_table(spark, data_dir, "workbooks"), warehouse, RUN_TIME)
+    batch.ingest(objects, warehouse, RUN_TIME)
     keyed = (name for name, target in catalog.targets.items() if target.key and warehouse.targets[name].is_readable())
-    return stack(warehouse.targets[name].read().selectExpr(f"{literal(name)} AS target", "*") for name in keyed)
+    targets = (warehouse.targets[name].read().select(F.lit(name).alias("target"), "*") for name in keyed)
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), targets)
 
 
 def merge_partner_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each carrier's newest today and tomorrow task reports side by side, zone by zone."""
+    objects = spark.read.schema(SCHEMAS["workbooks"]).parquet(f"{data_dir}/workbooks.parquet")
     warehouse = Warehouse(spark, new_folder(spark, "merge_partner_reports"), bundled_catalog())
-    return merge_partners(_inputs(spark, data_dir), warehouse, "task_status", RUN_TIME).drop("pairing")
+    return merge_partners(batch_inputs(spread(objects)), warehouse, "task_status", RUN_TIME).drop("pairing")
 
 
 def export_rush_hour_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export each carrier's newest rush-hour table as CSV under the sheet's own headers, and return its cells."""
+    objects = spark.read.schema(SCHEMAS["workbooks"]).parquet(f"{data_dir}/workbooks.parquet")
     target = "rush_hour_speed"
     warehouse = new_warehouse(spark, data_dir, "export_rush_hour_speed", bundled_catalog().only([target]))
     with Scratch(spark) as scratch:
-        offered = batch.load_workbooks(_inputs(spark, data_dir), warehouse, RUN_TIME, scratch).offered
+        offered = batch.load_workbooks(batch_inputs(spread(objects)), warehouse, RUN_TIME, scratch).offered
         rows = checkpointed(exported_rows(warehouse, target, offered))
-    cells = rows.selectExpr("*", "posexplode(arrays_zip(header, texts)) AS (col_pos, cell)")
-    return cells.selectExpr("carrier_id", "file_id", "pos", "col_pos", "cell.header", "cell.texts AS value")
+    cells = rows.select("*", F.posexplode(F.arrays_zip("header", "texts")).alias("col_pos", "cell"))
+    return cells.select("carrier_id", "file_id", "pos", "col_pos", "cell.header", F.col("cell.texts").alias("value"))
 
 
 def hours_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each bus driver's weekday, Friday and Saturday hours add up to the monthly summary."""
-    summary, details = _loaded(spark, data_dir, "hours_summary", "hours_by_day_type")
-    checked = reconcile_totals(
-        summary, details, ["carrier_id", "work_month", "id_num", "personal_id"], "billable_hours"
+    summary, details = load_targets(spark, data_dir, "hours_summary", "hours_by_day_type")
+    keys, hours = ["carrier_id", "work_month", "id_num", "personal_id"], F.col("billable_hours")
+    totals = summary.select(*keys, hours.alias("total"), F.lit(False).alias("is_detail"))
+    parts = details.select(*keys, hours.alias("detail"), F.lit(True).alias("is_detail"))
+    verdict = (
+        F.when(F.bool_and("is_detail"), "no_summary")
+        .when(F.count_if("is_detail") == 0, "no_detail")
+        .when(F.count("total") + F.count("detail") < F.count("*"), "incomplete")
+        .when(F.abs(F.max("total") - F.sum("detail")) < HOURS_TOLERANCE, "match")
+        .otherwise("mismatch")
+    )
+    return (
+        totals.unionByName(parts, allowMissingColumns=True)
+        .groupBy(*keys)
+        .agg(
+            F.max("total").alias("summary_hours"),
+            F.sum("detail").alias("detail_hours"),
+            F.count_if("is_detail").cast("int").alias("detail_rows"),
+            verdict.alias("verdict"),
+        )
     )
-    return checked.withColumnsRenamed({"summary_value": "summary_hours", "detail_value": "detail_hours"})
 
 
 def load_daily_mileage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily mileage history, in which a day keeps its headline figures when later reports leave them empty."""
-    return _loaded(spark, data_dir, "daily_mileage")[0]
+    return load_targets(spark, data_dir, "daily_mileage")[0]
 
 
 def load_daily_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily counts of late, early and missed trips, as the newest report of each day gives them."""
-    return _loaded(spark, data_dir, "daily_exceptions")[0]
+    return load_targets(spark, data_dir, "daily_exceptions")[0]
 
 
 def load_fine_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each report's fine totals, under the report date from another sheet of its workbook."""
-    return _loaded(spark, data_dir, "fine_totals")[0]
+    return load_targets(spark, data_dir, "fine_totals")[0]
 
 
 def load_fines_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fines, rides and kilometres of the six areas, as one wide row per report date."""
-    return _loaded(spark, data_dir, "fines_by_area")[0]
+    return load_targets(spark, data_dir, "fines_by_area")[0]
 
 
 def load_task_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tasks per zone and day, fed by both the today report and the previous day's tomorrow report."""
-    return _loaded(spark, data_dir, "task_status")[0]
+    return load_targets(spark, data_dir, "task_status")[0]
 
 
 def load_agreed_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily network speed with its running average over each report."""
-    return _loaded(spark, data_dir, "agreed_speed")[0]
+    return load_targets(spark, data_dir, "agreed_speed")[0]
 
 
 def load_line_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored line speeds, updated from the workbooks. Hand-written review notes stay."""
-    return _loaded(spark, data_dir, "line_speed")[0]
+    return load_targets(spark, data_dir, "line_speed")[0]
 
 
 def load_hours_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly paid and driving hours per bus driver."""
-    return _loaded(spark, data_dir, "hours_summary")[0]
+    return load_targets(spark, data_dir, "hours_summary")[0]
 
 
 def load_hours_by_day_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekday, Friday and Saturday hours sheets as one table, tagged by day type."""
-    return _loaded(spark, data_dir, "hours_by_day_type")[0]
+    return load_targets(spark, data_dir, "hours_by_day_type")[0]
 
 
 def load_driver_absence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily absence records, with full names and without footnote markers."""
-    return _loaded(spark, data_dir, "driver_absence")[0]
+    return load_targets(spark, data_dir, "driver_absence")[0]
 
 
 def load_validations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly ticket validations from two tables of one sheet paired row by row, with a running total."""
-    return _loaded(spark, data_dir, "validations")[0]
+    return load_targets(spark, data_dir, "validations")[0]
 
 
 def load_distance_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six monthly distance and energy tables joined by month, in whole units and with their year."""
-    return _loaded(spark, data_dir, "distance_energy")[0]
+    return load_targets(spark, data_dir, "distance_energy")[0]

@@ -2,112 +2,147 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
 
-from sheetmill.functions.values import parse_number
-from sheetmill.operators import measures
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from sheetmill.functions import parse_number
+from sheetmill.operators import measures, reshaping
 from sheetmill.operators.calculations import Calculation, apply_formulas, derive
-from sheetmill.operators.history import beside_previous_upload, figure_versions, gaps_between_days
+from sheetmill.operators.cutting import stripe_of
+from sheetmill.operators.hot_keys import salted_join
 from sheetmill.operators.ordering import RowOrder
-from sheetmill.operators.upsert import LOAD_ORDER, upsert
+from sheetmill.operators.upsert import LOAD_ORDER, has_key, upsert
 from sheetmill.plans.staged import DAILY_MILEAGE, LINE_SPEEDS
 from sheetmill.queries import RUN_TIME
-from sheetmill.runtime import local_frame, new_folder, save, stack
-from sheetmill.sources.tables import read_table
+from sheetmill.runtime import checkpointed, local_frame, new_folder
+from sheetmill.sources.tables import DOUBLES, SCHEMAS
 
 FILE_ORDER = RowOrder(["file_id"], ["pos"])
 
 _UPLOAD_HISTORY = RowOrder(["carrier_id"], LOAD_ORDER)
+_UPLOAD = ["carrier_id", "modified_at", "file_id"]
 _ROW = ["file_id", "pos"]
-
-
-def _reported_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "speed_rows").selectExpr("*", f"{parse_number('speed')} AS speed_value")
+_RIDE_COUNTS = ["planned_rides", "made_rides", "missed_rides"]
 
 
 def cumulative_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running mean of reported speed over each carrier's whole upload history."""
-    wanted = {"running_average": measures.running_average("speed_value")}
-    speeds = _UPLOAD_HISTORY.measure(_reported_speeds(spark, data_dir), wanted)
-    return speeds.selectExpr(*_ROW, "carrier_id", "speed_value", *wanted)
+    rows = spark.read.schema(SCHEMAS["speed_rows"]).parquet(f"{data_dir}/speed_rows.parquet")
+    speeds = rows.withColumn("speed_value", parse_number(F.col("speed")))
+    wanted = {"running_average": measures.running_average(F.col("speed_value"))}
+    return _UPLOAD_HISTORY.measure(speeds, wanted).select(*_ROW, "carrier_id", "speed_value", *wanted)
 
 
 def cumulative_count_if(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running counts of moving, slow, standing and not standing buses over each carrier's upload history."""
-    comparisons = {"moving_count": "> 1.0", "slow_count": "<= 15", "zero_count": "= 0", "not_zero_count": "!= 0"}
-    wanted = {name: measures.running_count_if("speed_value", comparison) for name, comparison in comparisons.items()}
-    return _UPLOAD_HISTORY.measure(_reported_speeds(spark, data_dir), wanted).selectExpr(*_ROW, "carrier_id", *wanted)
+    rows = spark.read.schema(SCHEMAS["speed_rows"]).parquet(f"{data_dir}/speed_rows.parquet")
+    speeds, speed = rows.withColumn("speed_value", parse_number(F.col("speed"))), F.col("speed_value")
+    wanted = {
+        "moving_count": measures.running_count_if(speed > 1.0),
+        "slow_count": measures.running_count_if(speed <= 15),
+        "zero_count": measures.running_count_if(speed == 0),
+        "not_zero_count": measures.running_count_if(~speed.eqNullSafe(0)),
+    }
+    return _UPLOAD_HISTORY.measure(speeds, wanted).select(*_ROW, "carrier_id", *wanted)
 
 
 def cumulative_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running totals of kilometres and rides within each mileage report."""
-    wanted = {"running_km": measures.running_sum("total_km"), "running_rides": measures.running_sum("made_rides")}
-    return FILE_ORDER.measure(read_table(spark, data_dir, "mileage_rows"), wanted).selectExpr(*_ROW, *wanted)
+    rows = spark.read.schema(SCHEMAS["mileage_rows"]).parquet(f"{data_dir}/mileage_rows.parquet")
+    rows = rows.replace(math.nan, None, DOUBLES["mileage_rows"])
+    wanted = {
+        "running_km": measures.running_sum(F.col("total_km")),
+        "running_rides": measures.running_sum(F.col("made_rides")),
+    }
+    return FILE_ORDER.measure(rows, wanted).select(*_ROW, *wanted)
 
 
 def cumulative_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running counts of filled speed and remark cells within each file."""
-    wanted = {"speeds_so_far": measures.running_count("speed"), "remarks_so_far": measures.running_count("remark")}
-    return FILE_ORDER.measure(read_table(spark, data_dir, "speed_rows"), wanted).selectExpr(*_ROW, *wanted)
+    rows = spark.read.schema(SCHEMAS["speed_rows"]).parquet(f"{data_dir}/speed_rows.parquet")
+    wanted = {
+        "speeds_so_far": measures.running_count(F.col("speed")),
+        "remarks_so_far": measures.running_count(F.col("remark")),
+    }
+    return FILE_ORDER.measure(rows, wanted).select(*_ROW, *wanted)
 
 
 def cumulative_max(spark: SparkSession, data_dir: str) -> DataFrame:
     """The worst missed-ride rate that each carrier has reported up to each row, by service date."""
+    rows = spark.read.schema(SCHEMAS["mileage_rows"]).parquet(f"{data_dir}/mileage_rows.parquet")
+    rows = rows.replace(math.nan, None, DOUBLES["mileage_rows"])
     order = RowOrder(["carrier_id"], ["service_date", *LOAD_ORDER])
-    wanted = {"worst_rate": measures.running_max("missed_rate")}
-    return order.measure(read_table(spark, data_dir, "mileage_rows"), wanted).selectExpr(*_ROW, "carrier_id", *wanted)
+    wanted = {"worst_rate": measures.running_max(F.col("missed_rate"))}
+    return order.measure(rows, wanted).select(*_ROW, "carrier_id", *wanted)
 
 
 def cumulative_min(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lowest speed stored so far for each line."""
+    store = spark.read.schema(SCHEMAS["speed_store"]).parquet(f"{data_dir}/speed_store.parquet")
+    store = store.replace(math.nan, None, DOUBLES["speed_store"])
     order = RowOrder(["carrier_id", "line_no"], ["service_date", "slot", "direction", "alternative"])
-    wanted = {"lowest_speed": measures.running_min("speed")}
-    return order.measure(read_table(spark, data_dir, "speed_store"), wanted).selectExpr(*LINE_SPEEDS.keys, *wanted)
+    wanted = {"lowest_speed": measures.running_min(F.col("speed"))}
+    return order.measure(store, wanted).select(*LINE_SPEEDS.keys, *wanted)
 
 
 def rolling_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean of the last seven stored speeds of each line, direction, alternative and time slot."""
+    store = spark.read.schema(SCHEMAS["speed_store"]).parquet(f"{data_dir}/speed_store.parquet")
+    store = store.replace(math.nan, None, DOUBLES["speed_store"])
     # The store's key leaves a series one row per day.
     order = RowOrder([key for key in LINE_SPEEDS.keys if key != "service_date"], ["service_date"], fitted=True)
-    wanted = {"rolling_speed": measures.rolling_average("speed", 7)}
-    return order.measure(read_table(spark, data_dir, "speed_store"), wanted).selectExpr(*LINE_SPEEDS.keys, *wanted)
+    wanted = {"rolling_speed": measures.rolling_average(F.col("speed"), 7)}
+    return order.measure(store, wanted).select(*LINE_SPEEDS.keys, *wanted)
 
 
 def rolling_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals of missed rides and kilometres over the last seven rows of each mileage report."""
+    rows = spark.read.schema(SCHEMAS["mileage_rows"]).parquet(f"{data_dir}/mileage_rows.parquet")
+    rows = rows.replace(math.nan, None, DOUBLES["mileage_rows"])
     wanted = {
-        "rolling_missed": measures.rolling_sum("missed_rides", 7),
-        "rolling_km": measures.rolling_sum("total_km", 7),
+        "rolling_missed": measures.rolling_sum(F.col("missed_rides"), 7),
+        "rolling_km": measures.rolling_sum(F.col("total_km"), 7),
     }
-    return FILE_ORDER.measure(read_table(spark, data_dir, "mileage_rows"), wanted).selectExpr(*_ROW, *wanted)
+    return FILE_ORDER.measure(rows, wanted).select(*_ROW, *wanted)
 
 
 def percent_of_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's share of the missed rides in its report."""
-    wanted = {"file_total": measures.group_total("missed_rides"), "percent": measures.percent_of_total("missed_rides")}
-    return FILE_ORDER.measure(read_table(spark, data_dir, "mileage_rows"), wanted).selectExpr(*_ROW, *wanted)
+    rows = spark.read.schema(SCHEMAS["mileage_rows"]).parquet(f"{data_dir}/mileage_rows.parquet")
+    missed = F.col("missed_rides")
+    totalled = FILE_ORDER.measure(rows, {"file_total": measures.group_total(missed)})
+    return totalled.select(*_ROW, "file_total", F.try_divide(100.0 * missed, "file_total").alias("percent"))
 
 
 def percent_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change in kilometres from row to row within each mileage report."""
-    wanted = {"filled_km": measures.latest_value("total_km"), "percent": measures.percent_change("total_km")}
-    return FILE_ORDER.measure(read_table(spark, data_dir, "mileage_rows"), wanted).selectExpr(*_ROW, *wanted)
+    rows = spark.read.schema(SCHEMAS["mileage_rows"]).parquet(f"{data_dir}/mileage_rows.parquet")
+    rows = rows.replace(math.nan, None, DOUBLES["mileage_rows"])
+    kilometres = F.col("total_km")
+    wanted = {"filled_km": measures.latest_value(kilometres), "percent": measures.percent_change(kilometres)}
+    return FILE_ORDER.measure(rows, wanted).select(*_ROW, *wanted)
 
 
 def order_for_calculation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running figures per file after a sort on the date text, which the later calculations inherit."""
+    rows = spark.read.schema(SCHEMAS["speed_rows"]).parquet(f"{data_dir}/speed_rows.parquet")
     calculations = [
         Calculation("running_max", "cumulative_max", "speed_value", order_by="date_text"),
         Calculation("running_count", "cumulative_count", "speed_value"),
         Calculation("new_pos", "position", cast="int"),
     ]
-    speeds = _reported_speeds(spark, data_dir).selectExpr(*_ROW, "date_text", "speed_value")
+    speeds = rows.select(*_ROW, "date_text", parse_number(F.col("speed")).alias("speed_value"))
     derived = derive(speeds, calculations, FILE_ORDER, RUN_TIME)
-    return derived.rows.selectExpr(*_ROW, "new_pos", "running_max", "running_count")
+    return derived.rows.select(*_ROW, "new_pos", "running_max", "running_count")
 
 
 def custom_formula(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mileage rows with one formula of each common kind: sum, scale, safe ratio, code map, constant and text."""
+    rows = spark.read.schema(SCHEMAS["mileage_rows"]).parquet(f"{data_dir}/mileage_rows.parquet")
+    rows = rows.replace(math.nan, None, DOUBLES["mileage_rows"])
+    # Formulas are configuration, written in Spark SQL as the author of a catalog writes them.
     formulas = {
         "total_km_to_date": "made_km_to_date + extra_km_to_date",
         "missed_rate": "missed_rate * 1000",
@@ -116,11 +151,12 @@ def custom_formula(spark: SparkSession, data_dir: str) -> DataFrame:
         "origin": "'mileage'",
         "label": "concat(day_name, ' ', day_kind)",
     }
-    return apply_formulas(read_table(spark, data_dir, "mileage_rows"), formulas).selectExpr(*_ROW, *formulas)
+    return apply_formulas(rows, formulas).select(*_ROW, *formulas)
 
 
 def derive_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """A calculation list with three faulty entries, which are written as issues while the others are applied."""
+    staged = spark.read.schema(SCHEMAS["mileage_rows"]).parquet(f"{data_dir}/mileage_rows.parquet")
     calculations = [
         Calculation("gap", formula="planned_rides - made_rides"),
         Calculation("gap_sum", "cumulative_sum", "gap", order_by="service_date"),
@@ -132,53 +168,124 @@ def derive_columns(spark: SparkSession, data_dir: str) -> DataFrame:
         Calculation("opened", "run_stamp", format="%d/%m/%Y", placement="first_row"),
         Calculation("closed", "run_stamp", format="%Y-%m-%d %H:%M:%S", placement="last_row"),
     ]
-    rides = read_table(spark, data_dir, "mileage_rows").selectExpr(*_ROW, "service_date", "planned_rides", "made_rides")
+    rides = staged.select(*_ROW, "service_date", "planned_rides", "made_rides")
     rows, skipped = derive(rides, calculations, FILE_ORDER, RUN_TIME)
     issues = local_frame(spark, [item._asdict() for item in skipped], "name string, reason string")
-    save(issues, f"{new_folder(spark, 'derive_columns')}/issues")
+    issues.write.parquet(f"{new_folder(spark, 'derive_columns')}/issues")
     return rows.drop("service_date", "planned_rides", "made_rides")
 
 
 def mileage_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day of the merged mileage history with its month-to-date total, share, weekly mean and change."""
-    store, staged = (read_table(spark, data_dir, name) for name in ("mileage_store", "mileage_rows"))
-    history = upsert(store.selectExpr(*DAILY_MILEAGE.keys, "total_km"), staged, DAILY_MILEAGE.keys, DAILY_MILEAGE.mode)
+    store = spark.read.schema(SCHEMAS["mileage_store"]).parquet(f"{data_dir}/mileage_store.parquet")
+    store = store.replace(math.nan, None, DOUBLES["mileage_store"])
+    staged = spark.read.schema(SCHEMAS["mileage_rows"]).parquet(f"{data_dir}/mileage_rows.parquet")
+    staged = staged.replace(math.nan, None, DOUBLES["mileage_rows"])
+    kilometres = F.col("total_km")
+    history = upsert(store.select(*DAILY_MILEAGE.keys, kilometres), staged, DAILY_MILEAGE.keys, DAILY_MILEAGE.mode)
     over_all = {
-        "rolling_km": measures.rolling_average("total_km", 7),
-        "change_percent": measures.percent_change("total_km"),
+        "rolling_km": measures.rolling_average(kilometres, 7),
+        "change_percent": measures.percent_change(kilometres),
     }
     in_month = {
-        "month_to_date_km": measures.running_sum("total_km"),
-        "month_percent": measures.percent_of_total("total_km"),
+        "month_to_date_km": measures.running_sum(kilometres),
+        "month_percent": measures.percent_of_total(kilometres),
     }
     # The merge leaves a carrier one row per day.
-    days = history.selectExpr("*", "trunc(service_date, 'month') AS month")
+    days = history.withColumn("month", F.trunc("service_date", "month"))
     days = RowOrder(["carrier_id"], ["service_date"], fitted=True).measure(days, over_all)
     days = RowOrder(["carrier_id", "month"], ["service_date"], fitted=True).measure(days, in_month)
-    return days.selectExpr(*DAILY_MILEAGE.keys, "total_km", *in_month, *over_all)
+    return days.select(*DAILY_MILEAGE.keys, kilometres, *in_month, *over_all)
 
 
 def merge_outer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each mileage upload beside the carrier's previous one, day by day."""
-    rows = read_table(spark, data_dir, "mileage_rows")
-    values = ["pos", "made_rides", "total_km"]
-    return beside_previous_upload(rows, "service_date", values).selectExpr(
-        "carrier_id",
-        "file_id_old",
-        "file_id_new",
-        "service_date",
-        *(f"{name}_{side}" for name in values for side in ("old", "new")),
+    """Each mileage upload beside the carrier's previous one, day by day, keeping days that only one of them has."""
+    rows = spark.read.schema(SCHEMAS["mileage_rows"]).parquet(f"{data_dir}/mileage_rows.parquet")
+    rows = rows.replace(math.nan, None, DOUBLES["mileage_rows"])
+    upload, sides = F.struct("modified_at", "file_id"), ("old", "new")
+    uploads = checkpointed(rows.select(*_UPLOAD).distinct())
+    chained = RowOrder(_UPLOAD[:1], _UPLOAD[1:]).measure(uploads, {"old": measures.previous_value(upload)})
+    pairs = checkpointed(chained.where(F.col("old").isNotNull()).select("carrier_id", "old", upload.alias("new")))
+
+    # An upload is the new side of one pair and the old side of the next.
+    as_old, as_new = (
+        pairs.select(
+            "carrier_id",
+            f"{side}.*",
+            F.col("old.file_id").alias("file_id_old"),
+            F.col("new.file_id").alias("file_id_new"),
+            F.col("new.modified_at").alias("paired_at"),
+            F.lit(side).alias("role"),
+        )
+        for side in sides
     )
+    shared = ["carrier_id", "file_id_old", "file_id_new", "paired_at", "service_date"]
+    values = ["pos", "made_rides", "total_km"]
+    in_roles = salted_join(rows, as_old.union(as_new), _UPLOAD, stripe_of(F.col("pos")), "inner")
+    in_roles = checkpointed(in_roles.select(*shared, *values, "role"))
+    old, new = (in_roles.where(F.col("role") == side).drop("role") for side in sides)
+    merged = reshaping.merge_outer(old, new, shared, sides)
+    return merged.select(*shared, *(f"{name}_{side}" for name in values for side in sides)).drop("paired_at")
 
 
 def value_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each value that a figure of the daily mileage has held, from when to when, and which upload supplied it."""
-    store, staged = (read_table(spark, data_dir, name) for name in ("mileage_store", "mileage_rows"))
-    figures = ["planned_rides", "made_rides", "missed_rides", "missed_rate", "total_km"]
-    return figure_versions(store, staged, DAILY_MILEAGE.keys, [*figures, "made_km_to_date", "extra_km_to_date"])
+    """Each value that a figure of the daily mileage has held, from when to when, and which upload supplied it.
+
+    A stored value has no source and no start, and the last has no end. Nulls and repetitions of the current value
+    change nothing, but a value that comes back is a new version.
+    """
+    store = spark.read.schema(SCHEMAS["mileage_store"]).parquet(f"{data_dir}/mileage_store.parquet")
+    store = store.replace(math.nan, None, DOUBLES["mileage_store"])
+    staged = spark.read.schema(SCHEMAS["mileage_rows"]).parquet(f"{data_dir}/mileage_rows.parquet")
+    staged = staged.replace(math.nan, None, DOUBLES["mileage_rows"])
+    entries = []
+    for name in [*_RIDE_COUNTS, *DOUBLES["mileage_rows"]]:
+        # Large whole numbers can differ although their doubles are equal, so they are also compared as they are.
+        exact = F.col(name) if name in _RIDE_COUNTS else F.lit(0).cast("long")
+        value = F.struct(F.col(name).cast("double").alias("value"), exact.alias("exact"))
+        entries.append(F.struct(F.lit(name).alias("column_name"), value.alias("held")))
+    figure, held, earlier = [*DAILY_MILEAGE.keys, "column_name"], F.col("held"), F.col("earlier")
+    offers = (
+        store.withColumn("incoming", F.lit(False))
+        .unionByName(staged.withColumn("incoming", F.lit(True)), allowMissingColumns=True)
+        .where(has_key(DAILY_MILEAGE.keys))
+        .select(*DAILY_MILEAGE.keys, "incoming", *LOAD_ORDER, F.inline(F.array(*entries)))
+        .where(held["value"].isNotNull())
+    )
+    order = RowOrder(figure, ["incoming", *LOAD_ORDER]).fit(offers)
+    changes = order.measure(offers, {"before": measures.previous_value(held)}).where(~held.eqNullSafe(F.col("before")))
+    versions = checkpointed(order.measure(changes.drop("before"), {"earlier": measures.position()}))
+    successors = versions.where(earlier > 0).select(
+        *figure, (earlier - 1).alias("earlier"), F.col("modified_at").alias("valid_to")
+    )
+    return versions.join(successors, [*figure, "earlier"], "left").select(
+        *figure,
+        (earlier + 1).cast("int").alias("version"),
+        "held.value",
+        F.col("file_id").alias("source_file_id"),
+        F.col("pos").alias("source_pos"),
+        F.col("modified_at").alias("valid_from"),
+        "valid_to",
+    )
 
 
 def missing_report_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of days that no mileage report of a carrier has covered."""
-    covered = stack(read_table(spark, data_dir, name) for name in ("mileage_store", "mileage_rows"))
-    return gaps_between_days(covered, ["carrier_id"], "service_date")
+    store = spark.read.schema(SCHEMAS["mileage_store"]).parquet(f"{data_dir}/mileage_store.parquet")
+    staged = spark.read.schema(SCHEMAS["mileage_rows"]).parquet(f"{data_dir}/mileage_rows.parquet")
+    day, day_before = F.col("service_date"), F.col("day_before")
+    return (
+        store.select("carrier_id", day)
+        .union(staged.select("carrier_id", day))
+        .where(day.isNotNull())
+        # After this the calendar bounds a carrier's rows, however many it had.
+        .distinct()
+        .withColumn("day_before", F.lag(day).over(Window.partitionBy("carrier_id").orderBy(day)))
+        .where(F.datediff(day, day_before) > 1)
+        .select(
+            "carrier_id",
+            F.date_add(day_before, 1).alias("gap_start"),
+            F.date_sub(day, 1).alias("gap_end"),
+            (F.datediff(day, day_before) - 1).alias("missing_days"),
+        )
+    )

@@ -2,256 +2,422 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
-from sheetmill.functions.dates import HEBREW_MONTH_WORD
-from sheetmill.functions.sql import is_in, literal
-from sheetmill.functions.text import column_name, table_name
-from sheetmill.functions.values import cell_date
-from sheetmill.operators import cleaning, columns, keys, profiling, reshaping, routing
-from sheetmill.operators.anchors import Search, find_phrases, find_titles
-from sheetmill.operators.cutting import TABLE, cut_bodies, cut_tables, locate_tables, table_cells
-from sheetmill.operators.grids import Grids
-from sheetmill.operators.suggestions import accuracy_by_report, suggest_reports
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from sheetmill.functions import HEBREW_MONTH_WORD, cell_date, column_name, table_name
+from sheetmill.operators import cleaning, columns, keys, reshaping
+from sheetmill.operators.cutting import (
+    TABLE,
+    Grids,
+    cut_bodies,
+    cut_tables,
+    locate_tables,
+    mentions,
+    stripe_of,
+    table_cells,
+    text_only,
+    title_column,
+)
+from sheetmill.operators.hot_keys import salted_join
 from sheetmill.queries import RUN_TIME
-from sheetmill.runtime import as_settings, checkpointed, new_folder, save
-from sheetmill.sources.tables import read_settings, read_table
+from sheetmill.runtime import as_settings, checkpointed, escape_glob, new_folder
+from sheetmill.sources.tables import SCHEMAS
 
 _ROW = [*TABLE, "pos"]
 _CELL = [*_ROW, "col_pos"]
-_OFFSET = "anchor = 'offset'"
-
-
-def read_grids(spark: SparkSession, data_dir: str) -> Grids:
-    """The data folder's decoded files."""
-    return Grids(read_table(spark, data_dir, "grid_files"), read_table(spark, data_dir, "sheet_rows"))
-
-
-def _layouts(spark: SparkSession, data_dir: str, condition: str = "TRUE") -> DataFrame:
-    return read_settings(spark, data_dir, "table_specs").where(condition)
-
-
-def _keys(spark: SparkSession, data_dir: str, condition: str = "TRUE") -> DataFrame:
-    return keys.lookup_keys(read_grids(spark, data_dir), read_settings(spark, data_dir, "key_specs").where(condition))
-
-
-def _named_keys(spark: SparkSession, data_dir: str, condition: str = "TRUE") -> DataFrame:
-    specs = keys.one_spec_per_name(read_settings(spark, data_dir, "key_specs")).where(condition)
-    return keys.lookup_keys(read_grids(spark, data_dir).text_only(), specs)
-
-
-def _heads(spark: SparkSession, data_dir: str, condition: str = "TRUE") -> DataFrame:
-    return locate_tables(read_grids(spark, data_dir), _layouts(spark, data_dir, condition))
-
-
-def _tables(spark: SparkSession, data_dir: str, condition: str = "TRUE", typed: bool = False) -> DataFrame:
-    grids = read_grids(spark, data_dir)
-    return cut_tables(grids if typed else grids.text_only(), _layouts(spark, data_dir, condition))
-
-
-def _offset_tables(spark: SparkSession, data_dir: str, condition: str = "TRUE", typed: bool = False) -> DataFrame:
-    return _tables(spark, data_dir, f"{_OFFSET} AND {condition}", typed)
-
-
-def _bodies(spark: SparkSession, data_dir: str, heads: DataFrame) -> DataFrame:
-    sheets = as_settings(heads.select("sheet").distinct())
-    return cut_bodies(read_grids(spark, data_dir).text_only().rows.join(sheets, "sheet", "semi"), heads)
-
-
-def _accepted_tables(spark: SparkSession, data_dir: str, job: str, checked_heads: DataFrame) -> DataFrame:
-    """Write the rejected tables as issues, and cut the others."""
-    heads = checkpointed(checked_heads)
-    save(heads.where("rejection IS NOT NULL").select(*TABLE, "sheet", "rejection"), f"{new_folder(spark, job)}/issues")
-    return _bodies(spark, data_dir, heads.where("rejection IS NULL"))
-
-
-def _as_cells(tables: DataFrame, header: str = "header") -> DataFrame:
-    return table_cells(tables).selectExpr(*_CELL, f"header AS {header}", "cell.text AS value")
 
 
 def key_cell_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every configured single cell of every file, unformatted."""
-    return _keys(spark, data_dir).selectExpr(
+    files = spark.read.schema(SCHEMAS["grid_files"]).parquet(f"{data_dir}/grid_files.parquet")
+    rows = spark.read.schema(SCHEMAS["sheet_rows"]).parquet(f"{data_dir}/sheet_rows.parquet")
+    specs = as_settings(spark.read.schema(SCHEMAS["key_specs"]).parquet(f"{data_dir}/key_specs.parquet"))
+    return keys.lookup_keys(Grids(files, rows), specs).select(
         "file_id",
         "spec_id",
         "sheet",
         "key_name",
         "cell.kind",
-        "cell.text AS cell_text",
-        "nanvl(cell.num, NULL) AS num",
+        F.col("cell.text").alias("cell_text"),
+        F.nanvl("cell.num", F.lit(None)).alias("num"),
         "cell.ts",
     )
 
 
 def key_date_format(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day and year keys in one format, shifted as configured. A key that is no date keeps its text."""
-    formatted = keys.format_keys(_keys(spark, data_dir, "out_format IN ('day', 'year')"))
-    return formatted.selectExpr("file_id", "spec_id", "key_name", "value", "key_date IS NOT NULL AS parsed")
+    files = spark.read.schema(SCHEMAS["grid_files"]).parquet(f"{data_dir}/grid_files.parquet")
+    rows = spark.read.schema(SCHEMAS["sheet_rows"]).parquet(f"{data_dir}/sheet_rows.parquet")
+    specs = as_settings(spark.read.schema(SCHEMAS["key_specs"]).parquet(f"{data_dir}/key_specs.parquet"))
+    found = keys.lookup_keys(Grids(files, rows), specs.where(F.col("out_format").isin("day", "year")))
+    parsed = F.col("key_date").isNotNull()
+    return keys.format_keys(found).select("file_id", "spec_id", "key_name", "value", parsed.alias("parsed"))
 
 
 def key_month_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month keys, written as Hebrew labels or as dates, as the first day of their month."""
-    formatted = keys.format_keys(_keys(spark, data_dir, "out_format = 'month'"))
-    return formatted.selectExpr("file_id", "spec_id", "key_date AS month_start", "value")
+    files = spark.read.schema(SCHEMAS["grid_files"]).parquet(f"{data_dir}/grid_files.parquet")
+    rows = spark.read.schema(SCHEMAS["sheet_rows"]).parquet(f"{data_dir}/sheet_rows.parquet")
+    specs = as_settings(spark.read.schema(SCHEMAS["key_specs"]).parquet(f"{data_dir}/key_specs.parquet"))
+    found = keys.lookup_keys(Grids(files, rows), specs.where(F.col("out_format") == "month"))
+    return keys.format_keys(found).select("file_id", "spec_id", F.col("key_date").alias("month_start"), "value")
 
 
 def file_key_context(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The key values that each sheet can see, as keys accumulate through a workbook."""
-    return keys.visible_keys(read_grids(spark, data_dir).text_only(), read_settings(spark, data_dir, "key_specs"))
+    """The key values that each sheet can see, as keys accumulate through a workbook in reading order.
+
+    A later sheet overwrites a name even with a blank, and a sheet that the file lacks neither sees nor supplies any.
+    """
+    files = spark.read.schema(SCHEMAS["grid_files"]).parquet(f"{data_dir}/grid_files.parquet")
+    rows = spark.read.schema(SCHEMAS["sheet_rows"]).parquet(f"{data_dir}/sheet_rows.parquet")
+    specs = as_settings(spark.read.schema(SCHEMAS["key_specs"]).parquet(f"{data_dir}/key_specs.parquet"))
+    sheet_order = F.min("sheet_ord").over(Window.partitionBy("file_id", "sheet"))
+    turn = F.struct(sheet_order.alias("ord"), F.col("sheet").alias("name"))
+    return (
+        keys.lookup_keys(Grids(files, text_only(rows)), specs)
+        .join(rows.select("file_id", "sheet").distinct(), ["file_id", "sheet"])
+        # The specs bound the keys of one file.
+        .repartition("file_id")
+        .select("file_id", "key_name", "spec_id", F.col("cell.text").alias("value"), turn.alias("turn"))
+        .withColumn("turns", F.collect_set("turn").over(Window.partitionBy("file_id")))
+        .withColumn("sheet", F.explode(F.filter("turns", lambda later: later >= F.col("turn"))["name"]))
+        .groupBy("file_id", "sheet", "key_name")
+        .agg(F.max("turn")["name"].alias("source_sheet"), F.max_by("value", F.struct("turn", "spec_id")).alias("value"))
+    )
 
 
 def title_anchor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each titled table's title stands in each file."""
-    found = find_titles(read_grids(spark, data_dir), _layouts(spark, data_dir, "anchor = 'title'"))
-    return found.selectExpr(*TABLE, "title_row", "title_col", "title_row + 1 AS header_row")
+    files = spark.read.schema(SCHEMAS["grid_files"]).parquet(f"{data_dir}/grid_files.parquet")
+    rows = spark.read.schema(SCHEMAS["sheet_rows"]).parquet(f"{data_dir}/sheet_rows.parquet")
+    specs = as_settings(spark.read.schema(SCHEMAS["table_specs"]).parquet(f"{data_dir}/table_specs.parquet"))
+    layouts = specs.where(F.col("anchor") == "title")
+    # Rows meet layouts by sheet name alone, so that only the hits, not the rows, are shuffled to meet their file.
+    first_hits = (
+        rows.select("file_id", "sheet", "row_idx", F.col("cells.text").alias("texts"))
+        .join(layouts.select("table_id", "sheet", "title"), "sheet")
+        .withColumn("col", title_column(F.col("texts"), F.col("title")))
+        .where(F.col("col").isNotNull())
+        .groupBy(*TABLE)
+        .agg(F.min("row_idx").alias("title_row"), F.min_by("col", "row_idx").alias("title_col"))
+    )
+    found = files.join(layouts, "report").join(first_hits, TABLE)
+    return found.select(*TABLE, "title_row", "title_col", (F.col("title_row") + 1).alias("header_row"))
 
 
 def text_search_anchor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first row that mentions each searched caption: in any year, the same from row 20 on, and exactly."""
-    searches = {"found_row": Search(), "found_from_20": Search(start_row=20), "exact_row": Search(ignore_years=False)}
-    found = find_phrases(read_grids(spark, data_dir), _layouts(spark, data_dir, "anchor = 'search'"), searches)
-    return found.selectExpr(*TABLE, *searches)
+    files = spark.read.schema(SCHEMAS["grid_files"]).parquet(f"{data_dir}/grid_files.parquet")
+    rows = spark.read.schema(SCHEMAS["sheet_rows"]).parquet(f"{data_dir}/sheet_rows.parquet")
+    specs = as_settings(spark.read.schema(SCHEMAS["table_specs"]).parquet(f"{data_dir}/table_specs.parquet"))
+    layouts, row_idx = specs.where(F.col("anchor") == "search"), F.col("row_idx")
+    in_any_year = mentions(F.col("texts"), F.col("title"), ignore_years=True)
+    exactly = mentions(F.col("texts"), F.col("title"), ignore_years=False)
+    first_hits = (
+        rows.select("file_id", "sheet", row_idx, F.col("cells.text").alias("texts"))
+        .join(layouts.select("table_id", "sheet", "title"), "sheet")
+        .where((row_idx >= 0) & (in_any_year | exactly))
+        .groupBy(*TABLE)
+        .agg(
+            F.min(F.when(in_any_year, row_idx)).alias("found_row"),
+            F.min(F.when((row_idx >= 20) & in_any_year, row_idx)).alias("found_from_20"),
+            F.min(F.when(exactly, row_idx)).alias("exact_row"),
+        )
+    )
+    return files.join(layouts, "report").select(*TABLE).join(first_hits, TABLE, "left")
 
 
 def titled_table_auto(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of titled tables of unknown width. Each headed column dropped as blank is written as an issue."""
-    heads = checkpointed(_heads(spark, data_dir, "anchor = 'title' AND col_count IS NULL"))
-    dropped = heads.selectExpr(*TABLE, "sheet", "explode(dropped_headers) AS dropped_header")
-    save(dropped, f"{new_folder(spark, 'titled_table_auto')}/issues")
-    return _as_cells(_bodies(spark, data_dir, heads))
+    files = spark.read.schema(SCHEMAS["grid_files"]).parquet(f"{data_dir}/grid_files.parquet")
+    rows = spark.read.schema(SCHEMAS["sheet_rows"]).parquet(f"{data_dir}/sheet_rows.parquet")
+    specs = as_settings(spark.read.schema(SCHEMAS["table_specs"]).parquet(f"{data_dir}/table_specs.parquet"))
+    layouts = specs.where((F.col("anchor") == "title") & F.col("col_count").isNull())
+    heads = checkpointed(locate_tables(Grids(files, rows), layouts))
+    dropped = heads.select(*TABLE, "sheet", F.explode("dropped_headers").alias("dropped_header"))
+    dropped.write.parquet(f"{new_folder(spark, 'titled_table_auto')}/issues")
+    tables = cut_bodies(text_only(rows).join(layouts, "sheet", "semi"), heads)
+    return table_cells(tables).select(*_CELL, "header", F.col("cell.text").alias("value"))
 
 
 def titled_table_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of titled tables of a fixed width, which may stand side by side."""
-    return _as_cells(_tables(spark, data_dir, "anchor = 'title' AND col_count IS NOT NULL AND NOT from_end"))
+    files = spark.read.schema(SCHEMAS["grid_files"]).parquet(f"{data_dir}/grid_files.parquet")
+    rows = spark.read.schema(SCHEMAS["sheet_rows"]).parquet(f"{data_dir}/sheet_rows.parquet")
+    specs = as_settings(spark.read.schema(SCHEMAS["table_specs"]).parquet(f"{data_dir}/table_specs.parquet"))
+    layouts = specs.where((F.col("anchor") == "title") & F.col("col_count").isNotNull() & ~F.col("from_end"))
+    tables = cut_tables(Grids(files, text_only(rows)), layouts)
+    return table_cells(tables).select(*_CELL, "header", F.col("cell.text").alias("value"))
 
 
 def titled_table_from_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells in the last columns of titled tables whose leading columns vary."""
-    return _as_cells(_tables(spark, data_dir, "anchor = 'title' AND col_count IS NOT NULL AND from_end"))
+    files = spark.read.schema(SCHEMAS["grid_files"]).parquet(f"{data_dir}/grid_files.parquet")
+    rows = spark.read.schema(SCHEMAS["sheet_rows"]).parquet(f"{data_dir}/sheet_rows.parquet")
+    specs = as_settings(spark.read.schema(SCHEMAS["table_specs"]).parquet(f"{data_dir}/table_specs.parquet"))
+    layouts = specs.where((F.col("anchor") == "title") & F.col("col_count").isNotNull() & F.col("from_end"))
+    tables = cut_tables(Grids(files, text_only(rows)), layouts)
+    return table_cells(tables).select(*_CELL, "header", F.col("cell.text").alias("value"))
 
 
 def offset_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of tables whose header row is known and whose extent is discovered per file."""
-    return _as_cells(_offset_tables(spark, data_dir))
+    files = spark.read.schema(SCHEMAS["grid_files"]).parquet(f"{data_dir}/grid_files.parquet")
+    rows = spark.read.schema(SCHEMAS["sheet_rows"]).parquet(f"{data_dir}/sheet_rows.parquet")
+    specs = as_settings(spark.read.schema(SCHEMAS["table_specs"]).parquet(f"{data_dir}/table_specs.parquet"))
+    tables = cut_tables(Grids(files, text_only(rows)), specs.where(F.col("anchor") == "offset"))
+    return table_cells(tables).select(*_CELL, "header", F.col("cell.text").alias("value"))
 
 
 def table_body_cut(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each table's body starts and ends, why it ends, and how many filled rows a gap has cut off."""
-    extent = ["first_row", "first_row + (row_count - 1) AS last_row", "row_count"]
-    return _heads(spark, data_dir).selectExpr(*TABLE, "sheet", *extent, "ended_by", "rows_left_out")
+    files = spark.read.schema(SCHEMAS["grid_files"]).parquet(f"{data_dir}/grid_files.parquet")
+    rows = spark.read.schema(SCHEMAS["sheet_rows"]).parquet(f"{data_dir}/sheet_rows.parquet")
+    specs = as_settings(spark.read.schema(SCHEMAS["table_specs"]).parquet(f"{data_dir}/table_specs.parquet"))
+    last_row = F.col("first_row") + (F.col("row_count") - 1)
+    return locate_tables(Grids(files, rows), specs).select(
+        *TABLE, "sheet", "first_row", last_row.alias("last_row"), "row_count", "ended_by", "rows_left_out"
+    )
 
 
 def drop_empty_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many columns each titled table keeps, and the headers of those that it loses for being blank."""
-    return _heads(spark, data_dir, "anchor = 'title'").selectExpr(
-        *TABLE, "size(cells) AS kept_columns", "array_join(dropped_headers, '|') AS dropped_headers"
+    files = spark.read.schema(SCHEMAS["grid_files"]).parquet(f"{data_dir}/grid_files.parquet")
+    rows = spark.read.schema(SCHEMAS["sheet_rows"]).parquet(f"{data_dir}/sheet_rows.parquet")
+    specs = as_settings(spark.read.schema(SCHEMAS["table_specs"]).parquet(f"{data_dir}/table_specs.parquet"))
+    return locate_tables(Grids(files, rows), specs.where(F.col("anchor") == "title")).select(
+        *TABLE, F.size("cells").alias("kept_columns"), F.array_join("dropped_headers", "|").alias("dropped_headers")
     )
 
 
 def exclude_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of the absence tables without their two technical columns. A table that lacks one gets an issue."""
-    heads = _heads(spark, data_dir, f"{_OFFSET} AND table_id = 'driver_absence'")
-    narrowed = columns.exclude_columns(heads, literal(["Run time", "Counter"]))
-    return _as_cells(_accepted_tables(spark, data_dir, "exclude_columns", narrowed))
+    files = spark.read.schema(SCHEMAS["grid_files"]).parquet(f"{data_dir}/grid_files.parquet")
+    rows = spark.read.schema(SCHEMAS["sheet_rows"]).parquet(f"{data_dir}/sheet_rows.parquet")
+    specs = as_settings(spark.read.schema(SCHEMAS["table_specs"]).parquet(f"{data_dir}/table_specs.parquet"))
+    layouts = specs.where((F.col("anchor") == "offset") & (F.col("table_id") == "driver_absence"))
+    heads = locate_tables(Grids(files, rows), layouts)
+    heads = checkpointed(columns.exclude_columns(heads, F.lit(["Run time", "Counter"])))
+    rejected = heads.where(F.col("rejection").isNotNull()).select(*TABLE, "sheet", "rejection")
+    rejected.write.parquet(f"{new_folder(spark, 'exclude_columns')}/issues")
+    tables = cut_bodies(text_only(rows).join(layouts, "sheet", "semi"), heads.where(F.col("rejection").isNull()))
+    return table_cells(tables).select(*_CELL, "header", F.col("cell.text").alias("value"))
 
 
 def apply_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of untitled tables under their configured names. A table with more columns than names gets an issue."""
-    heads = _heads(spark, data_dir, f"{_OFFSET} AND array_size(column_names) > 0")
-    fitting = _accepted_tables(spark, data_dir, "apply_headers", columns.reject_wider_than(heads, "size(column_names)"))
-    return _as_cells(columns.rename_by_position(fitting, "column_names"), "column_name")
+    files = spark.read.schema(SCHEMAS["grid_files"]).parquet(f"{data_dir}/grid_files.parquet")
+    rows = spark.read.schema(SCHEMAS["sheet_rows"]).parquet(f"{data_dir}/sheet_rows.parquet")
+    specs = as_settings(spark.read.schema(SCHEMAS["table_specs"]).parquet(f"{data_dir}/table_specs.parquet"))
+    layouts = specs.where((F.col("anchor") == "offset") & (F.array_size("column_names") > 0))
+    heads = checkpointed(columns.reject_wider_than(locate_tables(Grids(files, rows), layouts), F.size("column_names")))
+    rejected = heads.where(F.col("rejection").isNotNull()).select(*TABLE, "sheet", "rejection")
+    rejected.write.parquet(f"{new_folder(spark, 'apply_headers')}/issues")
+    tables = cut_bodies(text_only(rows).join(layouts, "sheet", "semi"), heads.where(F.col("rejection").isNull()))
+    cells = table_cells(columns.rename_by_position(tables, F.col("column_names")))
+    return cells.select(*_CELL, F.col("header").alias("column_name"), F.col("cell.text").alias("value"))
 
 
 def missing_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The configured sheets and tables that each file lacks, written as an issues table."""
-    findings = routing.missing_parts(read_grids(spark, data_dir), _layouts(spark, data_dir))
-    return save(findings, f"{new_folder(spark, 'missing_parts')}/issues")
+    files = spark.read.schema(SCHEMAS["grid_files"]).parquet(f"{data_dir}/grid_files.parquet")
+    rows = spark.read.schema(SCHEMAS["sheet_rows"]).parquet(f"{data_dir}/sheet_rows.parquet")
+    specs = as_settings(spark.read.schema(SCHEMAS["table_specs"]).parquet(f"{data_dir}/table_specs.parquet"))
+    sheets, has_sheet = rows.select("file_id", "sheet", F.lit(True).alias("has_sheet")).distinct(), F.col("has_sheet")
+    findings = (
+        files.join(specs, "report")
+        .join(locate_tables(Grids(files, rows), specs).select(*TABLE), TABLE, "anti")
+        .join(sheets, ["file_id", "sheet"], "left")
+        .select(
+            "file_id",
+            F.when(has_sheet, "warning").otherwise("error").alias("level"),
+            F.when(has_sheet, F.col("table_id")).otherwise(F.col("sheet")).alias("item"),
+            "sheet",
+        )
+        .distinct()
+    )
+    path = f"{new_folder(spark, 'missing_parts')}/issues"
+    findings.write.parquet(path)
+    return spark.read.parquet(escape_glob(path))
 
 
 def export_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where and how each file's tables would be exported, or why they are refused."""
-    routed = routing.route_exports(routing.expected_tables(read_grids(spark, data_dir), _layouts(spark, data_dir)))
-    return routed.selectExpr(*TABLE, "bigint(row_count) AS row_count", "target", "mode", "error")
+    files = spark.read.schema(SCHEMAS["grid_files"]).parquet(f"{data_dir}/grid_files.parquet")
+    rows = spark.read.schema(SCHEMAS["sheet_rows"]).parquet(f"{data_dir}/sheet_rows.parquet")
+    specs = as_settings(spark.read.schema(SCHEMAS["table_specs"]).parquet(f"{data_dir}/table_specs.parquet"))
+    to_database, is_exported = F.col("to_database"), F.col("error").isNull()
+    has_no_keys = F.coalesce(F.array_size("primary_keys"), F.lit(0)) == 0
+    named = F.when(to_database & (F.col("target_name") != ""), F.col("target_name"))
+    mode = F.when(~to_database, "csv").when(F.col("keep_existing"), "keep_existing").otherwise("overwrite")
+    return (
+        files.join(specs, "report")
+        .join(locate_tables(Grids(files, rows), specs).select(*TABLE, "row_count"), TABLE, "left")
+        .withColumn("row_count", F.coalesce("row_count", F.lit(0)).cast("long"))
+        .withColumn("error", F.when(F.col("row_count") == 0, "empty").when(to_database & has_no_keys, "no_keys"))
+        .select(
+            *TABLE,
+            "row_count",
+            F.when(is_exported, named.otherwise(table_name(F.col("title")))).alias("target"),
+            F.when(is_exported, mode).alias("mode"),
+            "error",
+        )
+    )
 
 
 def attach_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sheet's headline values on the first, last or all rows of that sheet's tables."""
-    rows = _tables(spark, data_dir).selectExpr(*_ROW, "sheet", "row_count", "get(cells, 0).text AS row_label")
-    attached = keys.attach_keys(rows, _named_keys(spark, data_dir, "add_to_table"))
-    return attached.selectExpr(*_ROW, "key_name", "value", "row_label")
+    files = spark.read.schema(SCHEMAS["grid_files"]).parquet(f"{data_dir}/grid_files.parquet")
+    rows = spark.read.schema(SCHEMAS["sheet_rows"]).parquet(f"{data_dir}/sheet_rows.parquet")
+    layouts = as_settings(spark.read.schema(SCHEMAS["table_specs"]).parquet(f"{data_dir}/table_specs.parquet"))
+    key_specs = as_settings(spark.read.schema(SCHEMAS["key_specs"]).parquet(f"{data_dir}/key_specs.parquet"))
+    grids = Grids(files, text_only(rows))
+    values = keys.lookup_keys(grids, keys.one_spec_per_name(key_specs).where(F.col("add_to_table"))).select(
+        "file_id", "sheet", "key_name", F.col("cell.text").alias("value"), "placement"
+    )
+    label = F.get("cells", 0)["text"]
+    tables = cut_tables(grids, layouts).select(*_ROW, "sheet", "row_count", label.alias("row_label"))
+    return (
+        salted_join(tables, values, ["file_id", "sheet"], stripe_of(F.col("pos")), "inner")
+        .where(keys.is_placed(F.col("placement"), F.col("pos"), F.col("row_count")))
+        .select(*_ROW, "key_name", "value", "row_label")
+    )
 
 
 def key_reference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The formulas ``Speed`` and ``work_month``, each resolved to a key of the sheet or else to a column."""
-    return keys.resolve_names(_offset_tables(spark, data_dir), _named_keys(spark, data_dir), ["Speed", "work_month"])
+    files = spark.read.schema(SCHEMAS["grid_files"]).parquet(f"{data_dir}/grid_files.parquet")
+    rows = spark.read.schema(SCHEMAS["sheet_rows"]).parquet(f"{data_dir}/sheet_rows.parquet")
+    layouts = as_settings(spark.read.schema(SCHEMAS["table_specs"]).parquet(f"{data_dir}/table_specs.parquet"))
+    key_specs = as_settings(spark.read.schema(SCHEMAS["key_specs"]).parquet(f"{data_dir}/key_specs.parquet"))
+    grids, formulas, formula = Grids(files, text_only(rows)), ["Speed", "work_month"], F.col("formula")
+    from_key = F.struct(F.lit("key").alias("source"), F.col("cell.text").alias("value"))
+    by_key = (
+        keys.lookup_keys(grids, keys.one_spec_per_name(key_specs))
+        .where(F.col("key_name").isin(formulas))
+        .select("file_id", "sheet", F.col("key_name").alias("formula"), from_key.alias("by_key"))
+    )
+    text = F.get("cells", F.array_position("header", formula).cast("int") - 1)["text"]
+    from_column = F.struct(F.lit("column").alias("source"), text.alias("value"))
+    by_column = (
+        cut_tables(grids, layouts.where(F.col("anchor") == "offset"))
+        .withColumn("formula", F.explode(F.lit(formulas)))
+        .select(*_ROW, "sheet", formula, F.when(F.array_contains("header", formula), from_column).alias("by_column"))
+    )
+    return (
+        salted_join(by_column, by_key, ["file_id", "sheet", "formula"], stripe_of(F.col("pos")))
+        .withColumn("found", F.coalesce("by_key", "by_column"))
+        .where(F.col("found").isNotNull())
+        .select(*_ROW, formula, "found.*")
+    )
 
 
 def flatten_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The area and zone tables as one flat record each, under the month of the report or else of the run."""
-    tables = _offset_tables(spark, data_dir, is_in("table_id", ["fines_by_area", "tasks_today", "tasks_tomorrow"]))
-    date_rows = read_table(spark, data_dir, "sheet_rows").where("sheet = 'Mileage' AND row_idx = 3")
-    report_dates = date_rows.selectExpr("file_id", f"{cell_date('get(cells, 2)')} AS report_date")
-    period = f"date_format(coalesce(report_date, {literal(RUN_TIME.date())}), 'yyyy-MM')"
+    files = spark.read.schema(SCHEMAS["grid_files"]).parquet(f"{data_dir}/grid_files.parquet")
+    rows = spark.read.schema(SCHEMAS["sheet_rows"]).parquet(f"{data_dir}/sheet_rows.parquet")
+    specs = as_settings(spark.read.schema(SCHEMAS["table_specs"]).parquet(f"{data_dir}/table_specs.parquet"))
+    is_wanted = F.col("table_id").isin("fines_by_area", "tasks_today", "tasks_tomorrow")
+    tables = cut_tables(Grids(files, text_only(rows)), specs.where((F.col("anchor") == "offset") & is_wanted))
+    date_rows = rows.where((F.col("sheet") == "Mileage") & (F.col("row_idx") == 3))
+    report_dates = date_rows.select("file_id", cell_date(F.get("cells", 2)).alias("report_date"))
+    period = F.date_format(F.coalesce("report_date", F.lit(RUN_TIME.date())), "yyyy-MM")
     flat = reshaping.flatten_to_names(tables).join(report_dates, "file_id", "left")
-    return flat.selectExpr(*TABLE, "flat_name", "flat_pos", f"{period} AS period", "value")
+    return flat.select(*TABLE, "flat_name", "flat_pos", period.alias("period"), "value")
 
 
 def select_and_rename_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Speed, zone, date and task columns picked by header from tables of any layout, under common names."""
-    picked = columns.select_columns(_offset_tables(spark, data_dir), literal(["Speed", "Zone", "Date", "Tasks"]))
+    files = spark.read.schema(SCHEMAS["grid_files"]).parquet(f"{data_dir}/grid_files.parquet")
+    rows = spark.read.schema(SCHEMAS["sheet_rows"]).parquet(f"{data_dir}/sheet_rows.parquet")
+    specs = as_settings(spark.read.schema(SCHEMAS["table_specs"]).parquet(f"{data_dir}/table_specs.parquet"))
+    tables = cut_tables(Grids(files, text_only(rows)), specs.where(F.col("anchor") == "offset"))
+    picked = columns.select_columns(tables, F.lit(["Speed", "Zone", "Date", "Tasks"]))
     new_names = {"Date": "service_date", "Zone": "zone_name", "Depot": "depot_name", HEBREW_MONTH_WORD: "month_name"}
-    return _as_cells(columns.rename_by_map(picked, new_names), "column_name")
+    cells = table_cells(columns.rename_by_map(picked, new_names))
+    return cells.select(*_CELL, F.col("header").alias("column_name"), F.col("cell.text").alias("value"))
 
 
 def rename_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of all configured tables under their configured column names, however wide each table is."""
-    return _as_cells(columns.rename_by_position(_tables(spark, data_dir), "column_names"), "column_name")
+    files = spark.read.schema(SCHEMAS["grid_files"]).parquet(f"{data_dir}/grid_files.parquet")
+    rows = spark.read.schema(SCHEMAS["sheet_rows"]).parquet(f"{data_dir}/sheet_rows.parquet")
+    specs = as_settings(spark.read.schema(SCHEMAS["table_specs"]).parquet(f"{data_dir}/table_specs.parquet"))
+    tables = cut_tables(Grids(files, text_only(rows)), specs)
+    cells = table_cells(columns.rename_by_position(tables, F.col("column_names")))
+    return cells.select(*_CELL, F.col("header").alias("column_name"), F.col("cell.text").alias("value"))
 
 
 def fill_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Table cells with gaps filled by 0 or by empty text, as each file's column turns out numeric or not."""
-    filled = cleaning.fill_missing(table_cells(_offset_tables(spark, data_dir, typed=True)))
-    return filled.selectExpr(*_CELL, "is_numeric", "num", "filled_text")
+    files = spark.read.schema(SCHEMAS["grid_files"]).parquet(f"{data_dir}/grid_files.parquet")
+    rows = spark.read.schema(SCHEMAS["sheet_rows"]).parquet(f"{data_dir}/sheet_rows.parquet")
+    specs = as_settings(spark.read.schema(SCHEMAS["table_specs"]).parquet(f"{data_dir}/table_specs.parquet"))
+    tables = cut_tables(Grids(files, rows), specs.where(F.col("anchor") == "offset"))
+    return cleaning.fill_missing(table_cells(tables)).select(*_CELL, "is_numeric", "num", "filled_text")
 
 
 def auto_date_sort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's place once the tables that start with a date column are in date order."""
-    tables = _offset_tables(spark, data_dir, typed=True)
-    ordered = cleaning.sort_by_first_date(tables.selectExpr(*_ROW, "row_count", "slice(cells, 1, 1) AS cells"))
-    return ordered.selectExpr(*_ROW, "new_pos", "first_date", "was_sorted")
+    files = spark.read.schema(SCHEMAS["grid_files"]).parquet(f"{data_dir}/grid_files.parquet")
+    rows = spark.read.schema(SCHEMAS["sheet_rows"]).parquet(f"{data_dir}/sheet_rows.parquet")
+    specs = as_settings(spark.read.schema(SCHEMAS["table_specs"]).parquet(f"{data_dir}/table_specs.parquet"))
+    tables = cut_tables(Grids(files, rows), specs.where(F.col("anchor") == "offset"))
+    ordered = cleaning.sort_by_first_date(tables.select(*_ROW, "row_count", F.slice("cells", 1, 1).alias("cells")))
+    return ordered.select(*_ROW, "new_pos", "first_date", "was_sorted")
 
 
 def normalize_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """A database-safe name for every table title and every sheet header in use."""
-    reported = read_table(spark, data_dir, "run_results").selectExpr(
-        "'table' AS kind", "explode(steps.title) AS original"
-    )
-    configured = _layouts(spark, data_dir).selectExpr("'table'", "title")
-    headers = _heads(spark, data_dir, _OFFSET).selectExpr("'column'", "explode(header)")
-    names = reported.union(configured).union(headers).where("original IS NOT NULL").distinct()
-    return names.selectExpr(
-        "*", f"IF(kind = 'table', {table_name('original')}, {column_name('original')}) AS normalized"
+    files = spark.read.schema(SCHEMAS["grid_files"]).parquet(f"{data_dir}/grid_files.parquet")
+    rows = spark.read.schema(SCHEMAS["sheet_rows"]).parquet(f"{data_dir}/sheet_rows.parquet")
+    specs = as_settings(spark.read.schema(SCHEMAS["table_specs"]).parquet(f"{data_dir}/table_specs.parquet"))
+    results = spark.read.schema(SCHEMAS["run_results"]).parquet(f"{data_dir}/run_results.parquet")
+    heads, original = locate_tables(Grids(files, rows), specs.where(F.col("anchor") == "offset")), F.col("original")
+    normalized = F.when(F.col("kind") == "table", table_name(original)).otherwise(column_name(original))
+    return (
+        results.select(F.lit("table").alias("kind"), F.explode("steps.title").alias("original"))
+        .union(specs.select(F.lit("table"), "title"))
+        .union(heads.select(F.lit("column"), F.explode("header")))
+        .where(original.isNotNull())
+        .distinct()
+        .withColumn("normalized", normalized)
     )
 
 
 def profile_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """A database type for each column of each file's tables."""
-    return profiling.infer_column_types(table_cells(_offset_tables(spark, data_dir, typed=True)), [*TABLE, "col_pos"])
+    files = spark.read.schema(SCHEMAS["grid_files"]).parquet(f"{data_dir}/grid_files.parquet")
+    rows = spark.read.schema(SCHEMAS["sheet_rows"]).parquet(f"{data_dir}/sheet_rows.parquet")
+    specs = as_settings(spark.read.schema(SCHEMAS["table_specs"]).parquet(f"{data_dir}/table_specs.parquet"))
+    tables = cut_tables(Grids(files, rows), specs.where(F.col("anchor") == "offset"))
+    return cleaning.infer_column_types(table_cells(tables), [*TABLE, "col_pos"])
 
 
 def draft_catalog_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """A proposed name and type for each column of each table, as a start for a catalog entry."""
-    return profiling.draft_columns(table_cells(_tables(spark, data_dir, typed=True)))
+    files = spark.read.schema(SCHEMAS["grid_files"]).parquet(f"{data_dir}/grid_files.parquet")
+    rows = spark.read.schema(SCHEMAS["sheet_rows"]).parquet(f"{data_dir}/sheet_rows.parquet")
+    specs = as_settings(spark.read.schema(SCHEMAS["table_specs"]).parquet(f"{data_dir}/table_specs.parquet"))
+    return cleaning.draft_columns(table_cells(cut_tables(Grids(files, rows), specs)))
 
 
 def layout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The header layouts seen for each table, so that the unusual ones can be checked before they are mislabelled."""
-    return profiling.header_layouts(_heads(spark, data_dir, _OFFSET))
-
-
-def suggest_report_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A report type for each decoded file, learned from the files routed by name. Held-out accuracy is written."""
-    suggestions = suggest_reports(read_grids(spark, data_dir))
-    save(accuracy_by_report(suggestions), f"{new_folder(spark, 'suggest_report_type')}/accuracy")
-    return suggestions
+    files = spark.read.schema(SCHEMAS["grid_files"]).parquet(f"{data_dir}/grid_files.parquet")
+    rows = spark.read.schema(SCHEMAS["sheet_rows"]).parquet(f"{data_dir}/sheet_rows.parquet")
+    specs = as_settings(spark.read.schema(SCHEMAS["table_specs"]).parquet(f"{data_dir}/table_specs.parquet"))
+    signatures = checkpointed(
+        locate_tables(Grids(files, rows), specs.where(F.col("anchor") == "offset"))
+        .groupBy("table_id", F.array_join("header", "|", "").alias("signature"))
+        .agg(
+            F.count("*").alias("file_count"),
+            F.count_distinct("carrier_id").alias("carrier_count"),
+            F.min("modified_at").alias("first_seen"),
+            F.max("modified_at").alias("last_seen"),
+        )
+    )
+    commonest = F.min(F.struct(-F.col("file_count"), "signature"))["signature"]
+    usual = as_settings(signatures.groupBy("table_id").agg(commonest.alias("usual")))
+    return signatures.join(usual, "table_id").withColumn("is_usual", F.col("signature") == F.col("usual")).drop("usual")

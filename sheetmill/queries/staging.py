@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
+import math
 from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sheetmill.functions.values import parse_number
+from sheetmill.functions import parse_number
+from sheetmill.operators import measures
 from sheetmill.operators.cleaning import clear_null_markers, convert_date_columns
-from sheetmill.operators.profiling import estimate_cardinalities, estimate_quantiles
-from sheetmill.operators.upsert import LOAD_ORDER
-from sheetmill.plans.staged import DAILY_MILEAGE, LINE_DAYS, LINE_SPEEDS, StagedLoad, audit_changes
-from sheetmill.queries.series import FILE_ORDER
-from sheetmill.runtime import new_folder, save
+from sheetmill.operators.ordering import RowOrder
+from sheetmill.operators.upsert import LOAD_ORDER, has_key
+from sheetmill.plans.staged import DAILY_MILEAGE, LINE_DAYS, LINE_SPEEDS, StagedLoad
+from sheetmill.runtime import checkpointed, escape_glob, new_folder
 from sheetmill.sinks.csv import export_csv, read_csv
 from sheetmill.sinks.database import Database, in_memory_database
-from sheetmill.sources.tables import read_table
+from sheetmill.sources.tables import DOUBLES, SCHEMAS
 
 DATABASE_URL_SETTING = "spark.sheetmill.databaseUrl"
 
@@ -33,63 +35,122 @@ MILEAGE_OVERVIEW = [
     "extra_rides",
 ]
 
+_SKETCH_LOG_SIZE = 14
+_QUANTILE_ACCURACY = 1000
+
 
 def null_markers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged speeds with the dashes that stand for missing values turned into nulls."""
-    cleaned = clear_null_markers(read_table(spark, data_dir, "speed_rows"))
-    return cleaned.selectExpr("file_id", "pos", "date(modified_at) AS modified_on", *SPEED_TEXTS)
+    rows = spark.read.schema(SCHEMAS["speed_rows"]).parquet(f"{data_dir}/speed_rows.parquet")
+    modified_on = F.col("modified_at").cast("date")
+    return clear_null_markers(rows).select("file_id", "pos", modified_on.alias("modified_on"), *SPEED_TEXTS)
 
 
 def date_column_detect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged speeds with each file's day-first date columns found and rewritten as ISO dates."""
-    rows = read_table(spark, data_dir, "speed_rows").selectExpr("file_id", "pos", *SPEED_TEXTS)
-    return convert_date_columns(rows, SPEED_TEXTS, FILE_ORDER)
+    rows = spark.read.schema(SCHEMAS["speed_rows"]).parquet(f"{data_dir}/speed_rows.parquet")
+    texts = rows.select("file_id", "pos", *SPEED_TEXTS)
+    return convert_date_columns(texts, SPEED_TEXTS, RowOrder(["file_id"], ["pos"]))
 
 
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many distinct values each staged speed column, and the candidate key, holds."""
+    """About how many distinct values each staged speed column, and the candidate key, holds, found in one pass.
+
+    The key is null where any of its columns is. The estimate's standard error is 0.8 percent.
+    """
+    rows = spark.read.schema(SCHEMAS["speed_rows"]).parquet(f"{data_dir}/speed_rows.parquet")
     column_sets = {name: [name] for name in SPEED_TEXTS}
     column_sets["candidate_key"] = ["carrier_id", "date_text", "line_no", "direction", "alternative", "slot"]
-    return estimate_cardinalities(read_table(spark, data_dir, "speed_rows"), column_sets)
+    profiles = []
+    for name, columns in column_sets.items():
+        is_filled = has_key(columns)
+        sketch = F.hll_sketch_agg(F.when(is_filled, F.xxhash64(*columns)), _SKETCH_LOG_SIZE)
+        profiles.append(
+            F.struct(
+                F.lit(name).alias("column_name"),
+                F.count_if(is_filled).alias("value_count"),
+                F.count_if(~is_filled).alias("null_count"),
+                F.hll_sketch_estimate(sketch).alias("approx_distinct"),
+            )
+        )
+    return rows.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
 
 
 def approx_speed_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each carrier's slow, typical and fast reported speed."""
-    rows, quantiles = read_table(spark, data_dir, "speed_rows"), {"p05": 0.05, "p50": 0.5, "p95": 0.95}
-    estimates = estimate_quantiles(rows, ["carrier_id"], parse_number("speed"), quantiles)
-    return estimates.withColumnRenamed("value_count", "speed_count")
+    """Each carrier's slow, typical and fast reported speed, within 0.1 percent in rank."""
+    rows = spark.read.schema(SCHEMAS["speed_rows"]).parquet(f"{data_dir}/speed_rows.parquet")
+    estimates = F.percentile_approx("speed", [0.05, 0.5, 0.95], _QUANTILE_ACCURACY)
+    return (
+        rows.select("carrier_id", parse_number(F.col("speed")).alias("speed"))
+        .groupBy("carrier_id")
+        .agg(
+            F.count("speed").alias("speed_count"),
+            *(estimates[place].alias(name) for place, name in enumerate(["p05", "p50", "p95"])),
+        )
+        .where(F.col("speed_count") > 0)
+    )
 
 
 def conform_to_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged speeds in the columns and types of the line-speed table, without those that the table lacks."""
-    store, staged = (read_table(spark, data_dir, name) for name in ("speed_store", "speed_rows"))
+    store = spark.read.schema(SCHEMAS["speed_store"]).parquet(f"{data_dir}/speed_store.parquet")
+    staged = spark.read.schema(SCHEMAS["speed_rows"]).parquet(f"{data_dir}/speed_rows.parquet")
     return LINE_SPEEDS.typed(staged, store, keep=["file_id", "pos"])
 
 
 def upsert_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line-speed table after staged speeds overwrote it, with what happened to each row."""
-    store, staged = (read_table(spark, data_dir, name) for name in ("speed_store", "speed_rows"))
+    store = spark.read.schema(SCHEMAS["speed_store"]).parquet(f"{data_dir}/speed_store.parquet")
+    store = store.replace(math.nan, None, DOUBLES["speed_store"])
+    staged = spark.read.schema(SCHEMAS["speed_rows"]).parquet(f"{data_dir}/speed_rows.parquet")
     return LINE_SPEEDS.run(staged, store, new_folder(spark, "upsert_overwrite"))
 
 
 def upsert_keep_existing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily mileage history after staged rows were merged in without erasing any known value."""
-    store, staged = (read_table(spark, data_dir, name) for name in ("mileage_store", "mileage_rows"))
-    return DAILY_MILEAGE.run(staged, store, new_folder(spark, "upsert_keep_existing")).selectExpr(*MILEAGE_OVERVIEW)
+    store = spark.read.schema(SCHEMAS["mileage_store"]).parquet(f"{data_dir}/mileage_store.parquet")
+    store = store.replace(math.nan, None, DOUBLES["mileage_store"])
+    staged = spark.read.schema(SCHEMAS["mileage_rows"]).parquet(f"{data_dir}/mileage_rows.parquet")
+    staged = staged.replace(math.nan, None, DOUBLES["mileage_rows"])
+    return DAILY_MILEAGE.run(staged, store, new_folder(spark, "upsert_keep_existing")).select(*MILEAGE_OVERVIEW)
 
 
 def insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The register of the days on which each line ran, with the unseen staged entries added."""
-    register = read_table(spark, data_dir, "speed_store").selectExpr(*LINE_DAYS.keys)
-    merged = LINE_DAYS.run(read_table(spark, data_dir, "speed_rows"), register, new_folder(spark, "insert_if_absent"))
-    return merged.selectExpr(*LINE_DAYS.keys, "action = 'inserted' AS is_new")
+    store = spark.read.schema(SCHEMAS["speed_store"]).parquet(f"{data_dir}/speed_store.parquet")
+    staged = spark.read.schema(SCHEMAS["speed_rows"]).parquet(f"{data_dir}/speed_rows.parquet")
+    merged = LINE_DAYS.run(staged, store.select(*LINE_DAYS.keys), new_folder(spark, "insert_if_absent"))
+    return merged.select(*LINE_DAYS.keys, (F.col("action") == "inserted").alias("is_new"))
 
 
 def upsert_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows of each upload are new to the line-speed table, change it, repeat it or are rejected."""
-    store, staged = (read_table(spark, data_dir, name) for name in ("speed_store", "speed_rows"))
-    audit = audit_changes(LINE_SPEEDS.typed(staged, store), store, LINE_SPEEDS.keys, watched="speed")
-    return audit.withColumnRenamed("erased_values", "erased_speeds")
+    """How many rows of each upload are new to the line-speed table, change it, repeat it or are rejected.
+
+    Rows are judged as if they overwrote the table one by one in load order. One that replaces a speed by null also
+    counts among the ``erased_speeds``.
+    """
+    store = spark.read.schema(SCHEMAS["speed_store"]).parquet(f"{data_dir}/speed_store.parquet")
+    store = store.replace(math.nan, None, DOUBLES["speed_store"])
+    staged = spark.read.schema(SCHEMAS["speed_rows"]).parquet(f"{data_dir}/speed_rows.parquet")
+    keys, typed = LINE_SPEEDS.keys, LINE_SPEEDS.typed(staged, store)
+    values = F.struct(*(name for name in typed.columns if name not in [*keys, *LOAD_ORDER])).alias("now")
+    stored = store.select(*keys, values, F.lit(False).alias("incoming"))
+    incoming = typed.select(*keys, values, F.lit(True).alias("incoming"), *LOAD_ORDER)
+    history = checkpointed(stored.unionByName(incoming, allowMissingColumns=True))
+    applied, before, now = has_key(keys), F.col("before"), F.col("now")
+    return (
+        RowOrder(keys, ["incoming", *LOAD_ORDER])
+        .measure(history, {"before": measures.previous_value(now)})
+        .where(F.col("incoming"))
+        .groupBy("file_id")
+        .agg(
+            F.count_if(~applied).alias("rejected_rows"),
+            F.count_if(applied & before.isNull()).alias("inserted_rows"),
+            F.count_if(applied & (before != now)).alias("changed_rows"),
+            F.count_if(applied & (before == now)).alias("unchanged_rows"),
+            F.count_if(applied & before["speed"].isNotNull() & now["speed"].isNull()).alias("erased_speeds"),
+        )
+    )
 
 
 def database_load(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
@@ -98,18 +159,23 @@ def database_load(spark: SparkSession, data_dir: str, url: str | None = None) ->
     The JDBC address is ``url``, else the setting ``spark.sheetmill.databaseUrl``. Without either, a local session
     uses a throwaway in-memory database.
     """
+    store = spark.read.schema(SCHEMAS["mileage_store"]).parquet(f"{data_dir}/mileage_store.parquet")
+    store = store.replace(math.nan, None, DOUBLES["mileage_store"])
+    staged = spark.read.schema(SCHEMAS["mileage_rows"]).parquet(f"{data_dir}/mileage_rows.parquet")
+    staged = staged.replace(math.nan, None, DOUBLES["mileage_rows"])
     folder, keys = new_folder(spark, "database_load"), DAILY_MILEAGE.keys
     url = url or spark.conf.get(DATABASE_URL_SETTING, None)
-    stored = read_table(spark, data_dir, "mileage_store").selectExpr(*keys, "day_name", "made_rides", "total_km")
-    accepted, rejected = StagedLoad(keys).check(read_table(spark, data_dir, "mileage_rows"), stored)
-    save(rejected, f"{folder}/quarantine")
+    stored = store.select(*keys, "day_name", "made_rides", "total_km")
+    accepted, rejected = StagedLoad(keys).check(staged, stored)
+    rejected.write.parquet(f"{folder}/quarantine")
     with nullcontext(Database(spark, url)) if url else in_memory_database(spark) as database:
         database.upsert("daily_mileage", stored, keys)
         database.upsert("daily_mileage", accepted, keys, LOAD_ORDER)
-        return save(database.read("daily_mileage", split_on="service_date"), f"{folder}/read_back")
+        database.read("daily_mileage", split_on="service_date").write.parquet(f"{folder}/read_back")
+    return spark.read.parquet(escape_glob(f"{folder}/read_back"))
 
 
 def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the staged speeds untouched as CSV, and read the export back."""
-    rows = read_table(spark, data_dir, "speed_rows").drop("modified_at")
+    rows = spark.read.schema(SCHEMAS["speed_rows"]).parquet(f"{data_dir}/speed_rows.parquet").drop("modified_at")
     return read_csv(spark, export_csv(rows, new_folder(spark, "csv_export"), "Speed by line (raw)"), rows.schema)

@@ -1,10 +1,16 @@
-"""Streaming jobs, each run until it has worked off what the data folder holds."""
+"""Streaming jobs, each run until it has worked off what the data folder holds.
+
+A file stream refuses the path of a single file. The braces in the paths below make patterns of them, which match a
+file or a folder.
+"""
 
 from __future__ import annotations
 
+import math
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sheetmill.plans.staged import DAILY_MILEAGE, LINE_SPEEDS
 from sheetmill.queries import RUN_TIME
@@ -12,50 +18,67 @@ from sheetmill.queries.reports import new_warehouse
 from sheetmill.queries.staging import MILEAGE_OVERVIEW
 from sheetmill.runtime import new_folder
 from sheetmill.sources.objects import batch_inputs
-from sheetmill.sources.tables import read_table, stream_table
-from sheetmill.streaming.arrivals import event_outcomes, watch_arrivals
-from sheetmill.streaming.boards import watch_arrival_counts, watch_file_status
-from sheetmill.streaming.staged_rows import StagedStream
-from sheetmill.streaming.workbooks import watch_workbooks
+from sheetmill.sources.tables import DOUBLES, SCHEMAS, STREAM_OPTIONS
+from sheetmill.streaming import (
+    StagedStream,
+    event_outcomes,
+    watch_arrival_counts,
+    watch_arrivals,
+    watch_file_status,
+    watch_workbooks,
+)
 
 
 def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep all targets current from a stream of workbooks, and return their sizes per carrier."""
+    reader = spark.readStream.schema(SCHEMAS["workbooks"]).options(**STREAM_OPTIONS)
+    objects = reader.parquet(data_dir + "/{workbooks.parquet}")
     warehouse = new_warehouse(spark, data_dir, "incremental_ingest")
-    arriving = batch_inputs(stream_table(spark, data_dir, "workbooks"))
-    watch_workbooks(arriving, warehouse, lambda: RUN_TIME).awaitTermination()
+    watch_workbooks(batch_inputs(objects), warehouse, lambda: RUN_TIME).awaitTermination()
     return warehouse.target_sizes()
 
 
 def ingest_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch and load the workbook of each arrival notice, and return what became of each notice."""
+
+    def current_objects() -> DataFrame:
+        return spark.read.schema(SCHEMAS["workbooks"]).parquet(f"{data_dir}/workbooks.parquet")
+
+    reader = spark.readStream.schema(SCHEMAS["arrival_events"]).options(**STREAM_OPTIONS)
+    events = reader.parquet(data_dir + "/{arrival_events.parquet}")
     warehouse = new_warehouse(spark, data_dir, "ingest_arrivals")
-    events = stream_table(spark, data_dir, "arrival_events")
-    query = watch_arrivals(events, lambda: read_table(spark, data_dir, "workbooks"), warehouse, lambda: RUN_TIME)
-    query.awaitTermination()
+    watch_arrivals(events, current_objects, warehouse, lambda: RUN_TIME).awaitTermination()
     return event_outcomes(warehouse).read()
 
 
 def stream_line_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line-speed table kept current from a stream of staged rows, with the file that supplied each row."""
+    store = spark.read.schema(SCHEMAS["speed_store"]).parquet(f"{data_dir}/speed_store.parquet")
+    store = store.replace(math.nan, None, DOUBLES["speed_store"])
+    reader = spark.readStream.schema(SCHEMAS["speed_rows"]).options(**STREAM_OPTIONS)
+    staged = reader.parquet(data_dir + "/{speed_rows.parquet}")
     load = replace(LINE_SPEEDS, formulas={**LINE_SPEEDS.formulas, "source_file_id": "file_id"})
-    stored = read_table(spark, data_dir, "speed_store").selectExpr("*", "bigint(NULL) AS source_file_id")
+    stored = store.withColumn("source_file_id", F.lit(None).cast("long"))
     job = StagedStream(load, new_folder(spark, "stream_line_speeds"), stored)
-    job.watch(stream_table(spark, data_dir, "speed_rows")).awaitTermination()
+    job.watch(staged).awaitTermination()
     return job.target.read()
 
 
 def stream_mileage_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily mileage history built up from a stream of staged rows; empty and older values erase nothing."""
-    stored = read_table(spark, data_dir, "mileage_store")
-    job = StagedStream(DAILY_MILEAGE, new_folder(spark, "stream_mileage_history"), stored)
-    job.watch(stream_table(spark, data_dir, "mileage_rows")).awaitTermination()
-    return job.target.read().selectExpr(*MILEAGE_OVERVIEW)
+    store = spark.read.schema(SCHEMAS["mileage_store"]).parquet(f"{data_dir}/mileage_store.parquet")
+    store = store.replace(math.nan, None, DOUBLES["mileage_store"])
+    reader = spark.readStream.schema(SCHEMAS["mileage_rows"]).options(**STREAM_OPTIONS)
+    staged = reader.parquet(data_dir + "/{mileage_rows.parquet}").replace(math.nan, None, DOUBLES["mileage_rows"])
+    job = StagedStream(DAILY_MILEAGE, new_folder(spark, "stream_mileage_history"), store)
+    job.watch(staged).awaitTermination()
+    return job.target.read().select(*MILEAGE_OVERVIEW)
 
 
 def stream_arrival_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Notices and unusable notices per carrier and day, counted as they come."""
-    events = stream_table(spark, data_dir, "arrival_events")
+    reader = spark.readStream.schema(SCHEMAS["arrival_events"]).options(**STREAM_OPTIONS)
+    events = reader.parquet(data_dir + "/{arrival_events.parquet}")
     board = watch_arrival_counts(events, new_folder(spark, "stream_arrival_counts"))
     board.query.awaitTermination()
     return board.table.read()
@@ -63,6 +86,8 @@ def stream_arrival_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_file_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """A status board per file name, kept current from the stream of workers' results."""
-    board = watch_file_status(stream_table(spark, data_dir, "run_results"), new_folder(spark, "stream_file_status"))
+    reader = spark.readStream.schema(SCHEMAS["run_results"]).options(**STREAM_OPTIONS)
+    results = reader.parquet(data_dir + "/{run_results.parquet}")
+    board = watch_file_status(results, new_folder(spark, "stream_file_status"))
     board.query.awaitTermination()
     return board.table.read()

@@ -3,27 +3,38 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from sheetmill.operators import attempts
-from sheetmill.operators.outcomes import count_runs, judge_files, with_archive_paths
-from sheetmill.runtime import checkpointed, concurrently, new_folder, save
+from pyspark.sql import functions as F
+
+from sheetmill.operators import measures
+from sheetmill.operators.attempts import (
+    CREATION_ORDER,
+    FILE_NAME,
+    OBJECT,
+    attempts_for,
+    count_runs,
+    judge_files,
+    with_archive_paths,
+)
+from sheetmill.operators.ordering import RowOrder
+from sheetmill.runtime import checkpointed, concurrently, escape_glob, new_folder
 from sheetmill.sinks.ledger import Ledger
-from sheetmill.sources.events import decode_events
-from sheetmill.sources.tables import read_table
+from sheetmill.sources.objects import decode_events
+from sheetmill.sources.tables import SCHEMAS
 
 _RESULT = ["result_id", "carrier_id", "file_name", "status"]
 
 
 def ledger_open(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the ledger with an open attempt added for each arrival, and return the added rows."""
-    notices = checkpointed(decode_events(read_table(spark, data_dir, "arrival_events")).distinct())
-    arrivals = checkpointed(attempts.attempts_for(notices, read_table(spark, data_dir, "workbooks")))
-    ledger = Ledger(spark, f"{new_folder(spark, 'ledger_open')}/ledger", read_table(spark, data_dir, "file_ledger"))
-    return ledger.open(arrivals, once_per="event_id").selectExpr(
+    events = spark.read.schema(SCHEMAS["arrival_events"]).parquet(f"{data_dir}/arrival_events.parquet")
+    objects = spark.read.schema(SCHEMAS["workbooks"]).parquet(f"{data_dir}/workbooks.parquet")
+    earlier_attempts = spark.read.schema(SCHEMAS["file_ledger"]).parquet(f"{data_dir}/file_ledger.parquet")
+    notices = checkpointed(decode_events(events).distinct())
+    ledger = Ledger(spark, f"{new_folder(spark, 'ledger_open')}/ledger", earlier_attempts)
+    return ledger.open(checkpointed(attempts_for(notices, objects)), once_per="event_id").select(
         "event_id",
         "attempt_id",
-        "carrier_id",
-        "file_name",
+        *FILE_NAME,
         "object_key",
         "status",
         "job_run",
@@ -34,61 +45,141 @@ def ledger_open(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ledger_close(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the ledger with workers' results entered, and beside it the results that found no open attempt."""
+    """Write the ledger with workers' results entered, and beside it the results that found no open attempt.
+
+    Results are entered in finishing order, each closing the newest attempt of its file name that is still open. So a
+    name's n-th result meets its n-th newest open attempt, and the whole sequence is one equi-join.
+    """
+    ledger = spark.read.schema(SCHEMAS["file_ledger"]).parquet(f"{data_dir}/file_ledger.parquet")
+    results = spark.read.schema(SCHEMAS["run_results"]).parquet(f"{data_dir}/run_results.parquet")
+    outcome = ["result_id", "finished_at", "status", "error_message", "archive_path"]
+    judged = with_archive_paths(judge_files(results)).select(*FILE_NAME, *outcome).distinct()
+    in_finishing_order = RowOrder(FILE_NAME, ["finished_at", "result_id"]).fit(results)
+    queue = in_finishing_order.measure(judged, {"turn": measures.position()})
+    still_open = ledger.where(F.col("status") == "processing").select(*FILE_NAME, *CREATION_ORDER)
+    waiting = RowOrder(FILE_NAME, CREATION_ORDER).measure(still_open, {"turn": measures.position_from_end()})
+    pairs = checkpointed(queue.join(waiting, [*FILE_NAME, "turn"], "left").drop("turn", "created_at"))
+
+    closers = pairs.where(F.col("attempt_id").isNotNull()).select("attempt_id", F.struct(*outcome).alias("result"))
+    taken_from = {name: name for name in ("status", "error_message", "archive_path")}
+    taken_from |= {"ended_at": "finished_at", "updated_at": "finished_at"}
+    result = F.col("result")
+    entered = {
+        name: F.when(result.isNull(), F.col(name)).otherwise(result[field]) for name, field in taken_from.items()
+    }
+    closed = ledger.join(closers, "attempt_id", "left").withColumns({**entered, "closed_by": result["result_id"]})
     folder = new_folder(spark, "ledger_close")
-    results = with_archive_paths(judge_files(read_table(spark, data_dir, "run_results")))
-    closing = attempts.close_newest_attempts(read_table(spark, data_dir, "file_ledger"), results)
-    ledger, _ = concurrently(
+    concurrently(
         spark,
-        lambda: save(closing.ledger, f"{folder}/ledger"),
-        lambda: save(closing.unmatched, f"{folder}/unmatched_results"),
-    )
-    return ledger.selectExpr(
-        "attempt_id",
-        *attempts.FILE_NAME,
-        "status",
-        "error_message",
-        "archive_path",
-        "ended_at",
-        "updated_at",
-        "closed_by",
+        lambda: closed.drop("result").write.parquet(f"{folder}/ledger"),
+        lambda: pairs.where(F.isnull("attempt_id")).drop("attempt_id").write.parquet(f"{folder}/unmatched_results"),
     )
+    written = spark.read.parquet(escape_glob(f"{folder}/ledger"))
+    return written.select("attempt_id", *FILE_NAME, *entered, "closed_by")
 
 
 def latest_file_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest attempt of every file name in the ledger."""
+    ledger = spark.read.schema(SCHEMAS["file_ledger"]).parquet(f"{data_dir}/file_ledger.parquet")
     shown = ["attempt_id", "object_key", "status", "error_message", "job_run", "archive_path"]
-    times = ["started_at", "ended_at", "created_at"]
-    ledger = read_table(spark, data_dir, "file_ledger")
-    return attempts.newest_attempts(ledger.selectExpr(*attempts.FILE_NAME, *shown, *times))
+    newest = F.max_by(F.struct(*shown, "started_at", "ended_at", "created_at"), F.struct(*CREATION_ORDER))
+    return ledger.groupBy(*FILE_NAME).agg(newest.alias("newest")).select(*FILE_NAME, "newest.*")
 
 
 def ledger_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily operations report of each carrier: outcomes, retries, processing times and the commonest error."""
-    return attempts.daily_health(read_table(spark, data_dir, "file_ledger"))
+    """The daily operations report of each carrier: outcomes, retries, processing times and the commonest error.
+
+    A retry directly follows an unsuccessful attempt at the same file name, and an attempt is abandoned if it is still
+    open although another has followed. An attempt that has not ended, or ended before it started, has no duration.
+    """
+    ledger = spark.read.schema(SCHEMAS["file_ledger"]).parquet(f"{data_dir}/file_ledger.parquet")
+    status, started_at, ended_at, error = map(F.col, ["status", "started_at", "ended_at", "error"])
+    attempts = ledger.select(
+        *FILE_NAME,
+        *CREATION_ORDER,
+        status,
+        started_at.cast("date").alias("start_day"),
+        F.when(status == "failed", F.col("error_message")).alias("error"),
+        F.when(ended_at >= started_at, (ended_at - started_at).cast("decimal(20, 6)").cast("double")).alias("seconds"),
+    )
+    neighbours = {"before": measures.previous_value(status), "later": measures.position_from_end()}
+    counts = {
+        "attempt_count": F.count("*"),
+        "success_count": F.count_if(status == "success"),
+        "failed_count": F.count_if(status == "failed"),
+        "open_count": F.count_if(status == "processing"),
+        "retry_count": F.count_if(F.col("before") != "success"),
+        "abandoned_count": F.count_if((status == "processing") & (F.col("later") > 0)),
+    }
+    return (
+        RowOrder(FILE_NAME, CREATION_ORDER)
+        .measure(attempts, neighbours)
+        .groupBy("carrier_id", "start_day", error)
+        .agg(
+            *(count.alias(name) for name, count in counts.items()),
+            F.count("seconds").alias("timed"),
+            F.sum("seconds").alias("total_seconds"),
+            F.max("seconds").alias("longest"),
+        )
+        .groupBy("carrier_id", "start_day")
+        .agg(
+            *(F.sum(name).alias(name) for name in counts),
+            F.try_divide(F.sum("total_seconds"), F.sum("timed")).alias("mean_seconds"),
+            F.max("longest").alias("max_seconds"),
+            F.min(F.when(error.isNotNull(), F.struct(-F.col("failed_count"), error)))["error"].alias("top_error"),
+        )
+    )
 
 
 def file_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     """Success or failure of each processed file, with one message that explains a failure."""
-    judged = judge_files(read_table(spark, data_dir, "run_results"))
-    return judged.selectExpr(*_RESULT, "table_count", "error_message").distinct()
+    results = spark.read.schema(SCHEMAS["run_results"]).parquet(f"{data_dir}/run_results.parquet")
+    return judge_files(results).select(*_RESULT, "table_count", "error_message").distinct()
 
 
 def run_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """File, table, row and error counters of each batch run, and whether it succeeded."""
-    return count_runs(read_table(spark, data_dir, "run_results"), ["run_id"], "result_id")
+    results = spark.read.schema(SCHEMAS["run_results"]).parquet(f"{data_dir}/run_results.parquet")
+    return count_runs(results, ["run_id"], "result_id")
 
 
 def archive_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the dated archive destination of each processed file. No file is moved."""
-    archived = with_archive_paths(judge_files(read_table(spark, data_dir, "run_results")))
-    manifest = archived.selectExpr(*_RESULT, "archive_path", "batch_path").distinct()
-    return save(manifest, f"{new_folder(spark, 'archive_manifest')}/manifest")
+    results = spark.read.schema(SCHEMAS["run_results"]).parquet(f"{data_dir}/run_results.parquet")
+    manifest = with_archive_paths(judge_files(results)).select(*_RESULT, "archive_path", "batch_path").distinct()
+    path = f"{new_folder(spark, 'archive_manifest')}/manifest"
+    manifest.write.parquet(path)
+    return spark.read.parquet(escape_glob(path))
 
 
 def arrival_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each uploaded or announced object got, which shows the forgotten ones."""
-    objects, events, ledger = (
-        read_table(spark, data_dir, name) for name in ("workbooks", "arrival_events", "file_ledger")
+    """How far each uploaded or announced object got, which shows the forgotten ones.
+
+    Its newest version has the ``state`` ``no_object``, ``unannounced``, ``waiting``, ``unfinished`` or ``done``.
+    """
+    objects = spark.read.schema(SCHEMAS["workbooks"]).parquet(f"{data_dir}/workbooks.parquet")
+    events = spark.read.schema(SCHEMAS["arrival_events"]).parquet(f"{data_dir}/arrival_events.parquet")
+    ledger = spark.read.schema(SCHEMAS["file_ledger"]).parquet(f"{data_dir}/file_ledger.parquet")
+    notices = decode_events(events).select(*OBJECT, "event_id", "event_time").distinct()
+    last_modified = F.max("modified_at")
+    state = (
+        F.when(last_modified.isNull(), "no_object")
+        .when(F.max(F.when(F.col("status") == "success", F.col("started_at"))) >= last_modified, "done")
+        .when(F.max("started_at") >= last_modified, "unfinished")
+        .when(F.max("event_time") >= last_modified, "waiting")
+        .otherwise("unannounced")
+    )
+    return (
+        objects.select(*OBJECT, "modified_at")
+        .unionByName(notices, allowMissingColumns=True)
+        .unionByName(ledger.select(*OBJECT, "started_at", "status"), allowMissingColumns=True)
+        .groupBy(*OBJECT)
+        .agg(
+            F.count("modified_at").alias("version_count"),
+            F.count(F.when(F.col("object_key").isNotNull(), F.col("event_time"))).alias("event_count"),
+            F.count("started_at").alias("attempt_count"),
+            last_modified.alias("last_modified"),
+            state.alias("state"),
+        )
+        .where(F.col("version_count") + F.col("event_count") > 0)
     )
-    return attempts.reconcile_arrivals(objects, decode_events(events), ledger)

@@ -1,41 +1,147 @@
-"""Dry runs over decoded sheets, which show what single steps of a load do to each file."""
+"""Dry runs for whoever writes or maintains a catalog: what it would make of some files, without loading them."""
 
 from __future__ import annotations
 
+from datetime import datetime
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sheetmill.plans import trial
-from sheetmill.plans.catalog import bundled_catalog
+from sheetmill.functions import cell_as, dash_to_null, has_content
+from sheetmill.operators.cleaning import clear_null_markers, draft_columns
+from sheetmill.operators.columns import SKIPPED_COLUMN
+from sheetmill.operators.cutting import Grids, table_cells
+from sheetmill.plans.catalog import Catalog, bundled_catalog
+from sheetmill.plans.extraction import Extraction, extract_grids, extract_workbooks, part_id
+from sheetmill.plans.results import file_results, issues_of
+from sheetmill.plans.tables import build_table, key_cell
 from sheetmill.queries import RUN_TIME
-from sheetmill.queries.sheets import read_grids
-from sheetmill.runtime import new_folder
-
-
-def _offered(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
-    folder = new_folder(spark, f"trial_{target}")
-    return trial.offered_rows(read_grids(spark, data_dir), bundled_catalog(), target, RUN_TIME, folder)
+from sheetmill.runtime import Scratch, checkpointed, concurrently, escape_glob, new_folder, settings_frame
+from sheetmill.sources.tables import SCHEMAS
 
 
 def share_report_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's fine totals with the report date from another of its sheets. An undated file gets an issue."""
-    return _offered(spark, data_dir, "fine_totals")
+    files = spark.read.schema(SCHEMAS["grid_files"]).parquet(f"{data_dir}/grid_files.parquet")
+    rows = spark.read.schema(SCHEMAS["sheet_rows"]).parquet(f"{data_dir}/sheet_rows.parquet")
+    folder = new_folder(spark, "trial_fine_totals")
+    return offered_rows(Grids(files, rows), bundled_catalog(), "fine_totals", RUN_TIME, folder)
 
 
 def zip_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's two validation tables paired row by row, the second without its leading total."""
-    return _offered(spark, data_dir, "validations")
+    files = spark.read.schema(SCHEMAS["grid_files"]).parquet(f"{data_dir}/grid_files.parquet")
+    rows = spark.read.schema(SCHEMAS["sheet_rows"]).parquet(f"{data_dir}/sheet_rows.parquet")
+    folder = new_folder(spark, "trial_validations")
+    return offered_rows(Grids(files, rows), bundled_catalog(), "validations", RUN_TIME, folder)
 
 
 def multi_sheet_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's six distance and energy blocks joined by month, under the year of its validations table."""
-    return _offered(spark, data_dir, "distance_energy")
+    files = spark.read.schema(SCHEMAS["grid_files"]).parquet(f"{data_dir}/grid_files.parquet")
+    rows = spark.read.schema(SCHEMAS["sheet_rows"]).parquet(f"{data_dir}/sheet_rows.parquet")
+    folder = new_folder(spark, "trial_distance_energy")
+    return offered_rows(Grids(files, rows), bundled_catalog(), "distance_energy", RUN_TIME, folder)
 
 
 def union_to_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """All rows that the today and the tomorrow reports offer to their common target, each with its origin."""
-    return _offered(spark, data_dir, "task_status")
+    files = spark.read.schema(SCHEMAS["grid_files"]).parquet(f"{data_dir}/grid_files.parquet")
+    rows = spark.read.schema(SCHEMAS["sheet_rows"]).parquet(f"{data_dir}/sheet_rows.parquet")
+    folder = new_folder(spark, "trial_task_status")
+    return offered_rows(Grids(files, rows), bundled_catalog(), "task_status", RUN_TIME, folder)
 
 
 def unreadable_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per target column, how many filled cells would be loaded as null because they do not fit its type."""
-    return trial.unreadable_values(read_grids(spark, data_dir), bundled_catalog())
+    files = spark.read.schema(SCHEMAS["grid_files"]).parquet(f"{data_dir}/grid_files.parquet")
+    rows = spark.read.schema(SCHEMAS["sheet_rows"]).parquet(f"{data_dir}/sheet_rows.parquet")
+    return count_unreadable(Grids(files, rows), bundled_catalog())
+
+
+def offered_rows(grids: Grids, catalog: Catalog, target: str, run_time: datetime, folder: str) -> DataFrame:
+    """Every row that each file would offer to a keyed target, before null keys and repeated keys are dealt with.
+
+    ``file_id``, ``table_name`` and ``pos`` tell where a row comes from. The new folder receives these ``rows``, and the
+    ``issues`` that say why a file offers none.
+    """
+    catalog, spark = catalog.only([target]), grids.rows.sparkSession
+    with Scratch(spark) as scratch:
+        extraction = extract_grids(grids, catalog, scratch)
+        built = {name: build_table(extraction, catalog, name, run_time) for name in catalog.tables_of(target)}
+        named = (table.rows.select(F.lit(name).alias("table_name"), "*") for name, table in built.items())
+        rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)
+        skipped = {name: table.skipped for name, table in built.items()}
+        concurrently(
+            spark,
+            lambda: clear_null_markers(rows.drop("_row_idx")).write.parquet(f"{folder}/rows"),
+            lambda: issues_of(file_results(extraction, catalog, run_time), skipped).write.parquet(f"{folder}/issues"),
+        )
+    return spark.read.parquet(escape_glob(f"{folder}/rows"))
+
+
+def propose_columns(objects: DataFrame, catalog: Catalog) -> dict[str, list[str]]:
+    """A ``columns`` setting for each table that has none, from the headers and values in the workbooks."""
+    unnamed = {part_id(name, 0): name for name, table in catalog.tables.items() if not table.is_named}
+    column = F.coalesce(F.concat("column_name", F.lit(" "), "column_type"), F.lit(SKIPPED_COLUMN))
+    in_order = F.sort_array(F.collect_list(F.struct("col_pos", column.alias("text"))))["text"]
+    with Scratch(objects.sparkSession) as scratch:
+        parts = extract_workbooks(objects, catalog, scratch).parts.where(F.col("table_id").isin(list(unnamed)))
+        drafts = draft_columns(table_cells(parts)).groupBy("table_id").agg(in_order).collect()
+    return {unnamed[part]: columns for part, columns in sorted(drafts)}
+
+
+def count_unreadable(grids: Grids, catalog: Catalog) -> DataFrame:
+    """The values that a load would lose because they do not fit their column's type, such as ``1,204`` or ``tbd``.
+
+    Per ``table_name`` and ``column_name`` with any: the ``value_count`` of cells that are neither empty nor a
+    dash, the ``unreadable_count`` among them, and an ``example`` with its ``example_file_id``. A key cell counts once
+    for each file that has the table, and rows that the table skips do not count.
+    """
+    kinds = {item.type for part in catalog.parts() for item in part.columns}
+    kinds |= {key.type for table in catalog.tables.values() for key in table.keys}
+    cell, is_lost = F.col("cell"), F.lit(False)
+    for kind in sorted(kinds):
+        is_lost |= (F.col("type") == kind) & cell_as(cell, kind).isNull()
+    with Scratch(grids.rows.sparkSession) as scratch:
+        return checkpointed(
+            _typed_cells(extract_grids(grids, catalog, scratch), catalog)
+            .where(has_content(dash_to_null(cell["text"])))
+            .withColumn("lost", F.when(is_lost, F.struct(cell["text"].alias("text"), "file_id")))
+            .groupBy("table_name", "column_name")
+            .agg(
+                F.count("*").alias("value_count"),
+                F.count("lost").alias("unreadable_count"),
+                F.min("lost")["text"].alias("example"),
+                F.min("lost")["file_id"].alias("example_file_id"),
+            )
+            .where(F.col("unreadable_count") > 0)
+        )
+
+
+def _typed_cells(extraction: Extraction, catalog: Catalog) -> DataFrame:
+    """Every table cell and key cell that is to be read as a ``type``, with its ``table_name`` and ``column_name``."""
+    columns = [
+        {"table_id": part_id(name, number), "col_pos": place, "skip_rows": part.skip_rows}
+        | {"table_name": name, "column_name": column, "type": kind}
+        for name, table in catalog.tables.items()
+        for number, part in enumerate(table.parts)
+        for place, (column, kind) in enumerate(part.columns)
+        if column != SKIPPED_COLUMN and kind != "string"
+    ]
+    schema = "table_id string, col_pos int, skip_rows int, table_name string, column_name string, type string"
+    cells = (
+        extraction.parts.select("file_id", "table_id", "pos", F.posexplode("cells").alias("col_pos", "cell"))
+        .join(settings_frame(extraction.parts.sparkSession, columns, schema), ["table_id", "col_pos"])
+        .where(F.col("pos") >= F.col("skip_rows"))
+    )
+    for name, table in catalog.tables.items():
+        if keys := [key for key in table.keys if not key.format]:
+            is_part = F.col("table_id").isin([part_id(name, number) for number in range(len(table.parts))])
+            files = extraction.keys.join(extraction.heads.where(is_part & F.isnull("rejection")), "file_id", "semi")
+            entries = [F.struct(F.lit(key.name), F.lit(key.type), key_cell(key).alias("cell")) for key in keys]
+            listed = files.select("file_id", F.lit(name), F.inline(F.array(*entries)))
+            listed = listed.toDF("file_id", "table_name", "column_name", "type", "cell")
+            cells = cells.unionByName(listed, allowMissingColumns=True)
+    return cells

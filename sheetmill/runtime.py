@@ -2,22 +2,23 @@
 
 from __future__ import annotations
 
+import operator
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from sheetmill.functions.sql import is_in, literal, quoted
+from sheetmill.functions import quoted
 
 T = TypeVar("T")
 
@@ -93,19 +94,6 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def save(
-    rows: DataFrame,
-    path: str,
-    partition_by: Sequence[str] = (),
-    spark: SparkSession | None = None,
-    options: Mapping[str, bool] | None = None,
-) -> DataFrame:
-    """Write rows as a new Parquet table, marked complete, and return that table. An existing path is an error."""
-    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-    writer.options(**(options or {})).partitionBy(*partition_by).parquet(path)
-    return (spark or rows.sparkSession).read.schema(rows.schema).parquet(escape_glob(path))
-
-
 class Scratch:
     """Intermediate tables of one job, in a folder of their own that is removed when the job ends."""
 
@@ -114,7 +102,10 @@ class Scratch:
         self._folder = new_folder(spark, "scratch")
 
     def save(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        return save(rows, f"{self._folder}/{uuid.uuid4().hex}", partition_by, self.spark)
+        """Compute rows once into a table that outlives any executor, and whose size Spark knows when planning."""
+        path = f"{self._folder}/{uuid.uuid4().hex}"
+        rows.write.partitionBy(*partition_by).parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(escape_glob(path))
 
     def __enter__(self) -> Scratch:
         return self
@@ -142,21 +133,6 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
-def with_columns(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
-    """Add or replace columns given as SQL text. All of them see the input's columns."""
-    return rows.withColumns({name: F.expr(sql) for name, sql in expressions.items()}) if expressions else rows
-
-
-def aggregate(rows: DataFrame, keys: Sequence[str], expressions: Mapping[str, str]) -> DataFrame:
-    """One row per key, with aggregates given as SQL text."""
-    return rows.groupBy(*keys).agg(*(F.expr(f"{sql} AS {quoted(name)}") for name, sql in expressions.items()))
-
-
-def stack(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all frames, matched by column name; a column that a frame lacks is null."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
-
-
 def local_frame(spark: SparkSession, records: Sequence[Mapping[str, object]], schema: str) -> DataFrame:
     """Records as a DataFrame. They go through Arrow, so Spark knows their size and needs no Python worker."""
     fields = StructType.fromDDL(schema)
@@ -183,19 +159,19 @@ def broadcast_if_few(narrow_rows: DataFrame) -> DataFrame:
     return F.broadcast(narrow_rows) if few else narrow_rows
 
 
-def scan_filter(wanted: DataFrame, columns: Sequence[str]) -> str:
-    """SQL that holds wherever rows match ``wanted``, for Parquet to skip the rest by its statistics and Bloom filters.
+def scan_filter(wanted: DataFrame, columns: Sequence[str]) -> Column:
+    """A test that holds wherever rows match ``wanted``, for Parquet to skip the rest by statistics and Bloom filters.
 
     It lists the wanted numbers and texts if they are few, and otherwise gives their range. An exact join must follow.
     """
     plain = [quoted(name) for name, kind in wanted.dtypes if name in columns and kind in ("int", "bigint", "string")]
     found = wanted.select(*plain).limit(MAX_PUSHED_VALUES + 1).collect()
     if len(found) <= MAX_PUSHED_VALUES:
-        tests = [is_in(name, {row[place] for row in found} - {None}) for place, name in enumerate(plain)]
+        tests = [F.col(name).isin(list({row[place] for row in found} - {None})) for place, name in enumerate(plain)]
     else:
-        ranges = wanted.selectExpr(*(f"array(min({name}), max({name}))" for name in plain)).first()
-        tests = [f"{name} BETWEEN {literal(low)} AND {literal(high)}" for name, (low, high) in zip(plain, ranges)]
-    return " AND ".join(["TRUE", *tests])
+        ranges = wanted.select(*(F.array(F.min(name), F.max(name)) for name in plain)).first()
+        tests = [F.col(name).between(low, high) for name, (low, high) in zip(plain, ranges)]
+    return reduce(operator.and_, tests, F.lit(True))
 
 
 def lenient_session(spark: SparkSession) -> SparkSession:

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sheetmill.functions.sql import literal, quoted
-from sheetmill.functions.text import table_name
-from sheetmill.runtime import escape_glob, hadoop_path, task_count
+from sheetmill.functions import quoted, table_name
+from sheetmill.runtime import escape_glob, hadoop_path, local_frame, task_count
 
 BYTE_ORDER_MARK = "\ufeff"
 
@@ -19,7 +19,7 @@ _UNTOUCHED = {"emptyValue": "", "ignoreLeadingWhiteSpace": False, "ignoreTrailin
 
 def safe_name(spark: SparkSession, title: str) -> str:
     """The title as a name for a table or folder."""
-    return spark.sql(f"SELECT {table_name('title')} FROM VALUES ({literal(title)}) AS given(title)").first()[0]
+    return local_frame(spark, [{"title": title}], "title string").select(table_name(F.col("title"))).first()[0]
 
 
 def export_csv(rows: DataFrame, folder: str, title: str, per: str | None = None, order: Sequence[str] = ()) -> str:
@@ -48,9 +48,10 @@ def export_with_own_headers(rows: DataFrame, path: str, per: str) -> None:
     Each file has its own header line. It replaces the earlier file of its value; other values keep theirs.
     """
     _claim(rows.sparkSession, path)
-    head = f"(-1 AS pos, concat({literal(BYTE_ORDER_MARK)}, {_line('header')}) AS line)"
-    body = f"(pos, {_line('texts')} AS line)"
-    lines = rows.selectExpr(quoted(per), f"inline(IF(pos = 0, array({head}, {body}), array({body})))")
+    header, texts = (F.array_join(F.transform(name, _field), ",", "") for name in ("header", "texts"))
+    head = F.struct(F.lit(-1).alias("pos"), F.concat(F.lit(BYTE_ORDER_MARK), header).alias("line"))
+    body = F.struct("pos", texts.alias("line"))
+    lines = rows.select(quoted(per), F.inline(F.when(F.col("pos") == 0, F.array(head, body)).otherwise(F.array(body))))
     in_order = _one_task_per_value(lines, per, ["pos"]).drop("pos")
     in_order.write.partitionBy(per).option("partitionOverwriteMode", "dynamic").mode("overwrite").text(path)
 
@@ -71,7 +72,6 @@ def _one_task_per_value(rows: DataFrame, per: str, order: Sequence[str]) -> Data
     return rows.repartition(task_count(rows.sparkSession), per).sortWithinPartitions(per, *order)
 
 
-def _line(texts: str) -> str:
-    needs_quotes = literal(r'[",\r\n]')
-    field = f"""IF(text RLIKE {needs_quotes}, concat('"', replace(text, '"', '""'), '"'), text)"""
-    return f"array_join(transform({texts}, text -> {field}), ',', '')"
+def _field(text: Column) -> Column:
+    in_quotes = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.rlike(r'[",\r\n]'), in_quotes).otherwise(text)

@@ -14,10 +14,10 @@ from typing import Any, NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sheetmill.functions.sql import quoted
-from sheetmill.operators.cleaning import clear_null_markers
-from sheetmill.operators.profiling import MIN_TEXT_WIDTH, TEXT_HEADROOM
+from sheetmill.functions import quoted
+from sheetmill.operators.cleaning import MIN_TEXT_WIDTH, TEXT_HEADROOM, clear_null_markers
 from sheetmill.operators.upsert import Mode, check_keys, newest_values, with_versions, without_versions
 from sheetmill.runtime import Scratch, is_local
 
@@ -157,7 +157,7 @@ def in_memory_database(spark: SparkSession) -> Iterator[Database]:
 def _profile(rows: DataFrame) -> _Profile:
     """Widths count UTF-8 bytes, which no database's idea of length exceeds."""
     texts = [name for name, kind in rows.dtypes if kind == "string"]
-    row_count, *widths = rows.selectExpr("count(*)", *(f"max(octet_length({quoted(name)}))" for name in texts)).first()
+    row_count, *widths = rows.agg(F.count("*"), *(F.max(F.octet_length(quoted(name))) for name in texts)).first()
     return _Profile(row_count, {name: width or 0 for name, width in zip(texts, widths)})
 
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +28,7 @@ from sheetmill.operators.upsert import (
     with_versions,
     without_versions,
 )
-from sheetmill.runtime import escape_glob, hadoop_path, save, scan_filter, stack
+from sheetmill.runtime import escape_glob, hadoop_path, scan_filter
 
 # How many folders a read may have to merge. More make loads cheaper and reads dearer.
 MAX_FOLDERS_SETTING = "spark.sheetmill.maxTableFolders"
@@ -68,6 +69,7 @@ class KeyedTable:
         self._max_folders = int(spark.conf.get(MAX_FOLDERS_SETTING, str(DEFAULT_MAX_FOLDERS)))
         self._write_options = {f"parquet.bloom.filter.enabled#{name}": True for name in looked_up_by}
         self._write_options["parquet.bloom.filter.adaptive.enabled"] = True
+        self._write_options["mapreduce.fileoutputcommitter.marksuccessfuljobs"] = True
         self._opened: dict[str, DataFrame] = {}
 
     def last_load(self) -> int:
@@ -97,7 +99,7 @@ class KeyedTable:
 
     def greatest(self, key: str) -> object:
         """The greatest value of a key column, or None. It takes a scan of that column and no merge."""
-        return stack(part.select(key) for part in self._current_parts()).agg(F.max(key)).first()[0]
+        return reduce(DataFrame.union, (part.select(key) for part in self._current_parts())).agg(F.max(key)).first()[0]
 
     def upsert(self, rows: DataFrame, order: Sequence[str] = LOAD_ORDER, mode: Mode = Mode.OVERWRITE) -> None:
         """Apply rows as if all rows ever loaded had come in ``order``. Columns that the table lacks are dropped."""
@@ -163,6 +165,7 @@ class KeyedTable:
         number, tag = folders[-1].last + 1 if folders else 1, uuid.uuid4().hex[:8]
         content = f"changes-{tag}-from-{folders[kept - 1].last + 1}" if kept else f"snapshot-{tag}"
         name = f"{number:010d}-{content}"
-        self._opened[name] = save(rows, f"{self.path}/{name}", spark=self._spark, options=self._write_options)
+        rows.write.options(**self._write_options).parquet(f"{self.path}/{name}")
+        self._opened[name] = self._spark.read.schema(rows.schema).parquet(escape_glob(f"{self.path}/{name}"))
         for folder in folders[kept:]:
             self._opened.pop(folder.name, None)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from sheetmill.runtime import checkpointed, local_frame, stack, with_columns
+from sheetmill.runtime import checkpointed, local_frame
 from sheetmill.sinks.keyed_table import KeyedTable
 from sheetmill.sources.tables import SCHEMAS
 
@@ -18,7 +19,7 @@ class Ledger:
 
     def __init__(self, spark: SparkSession, path: str, initial: DataFrame | None = None):
         self._blank = local_frame(spark, [], LEDGER_SCHEMA)
-        start = self._blank if initial is None else stack([self._blank, initial])
+        start = self._blank if initial is None else self._blank.unionByName(initial, allowMissingColumns=True)
         self._table = KeyedTable(spark, path, ["attempt_id"], start, looked_up_by=["event_id", "file_id"])
         self._last_id = 0
         self._last_seen_load: int | None = None
@@ -34,13 +35,13 @@ class Ledger:
         So a replay appends nothing, and gets back exactly the work that an interrupted run left undone.
         """
         known = checkpointed(self._table.lookup(arrivals, [once_per]))
-        unseen = with_columns(arrivals.join(known, once_per, "anti"), {"status": "'processing'"})
-        return stack([known.where("status = 'processing'"), self.append(unseen)])
+        unseen = arrivals.join(known, once_per, "anti").withColumn("status", F.lit("processing"))
+        return known.where(F.col("status") == "processing").unionByName(self.append(unseen), allowMissingColumns=True)
 
     def close(self, attempts: DataFrame, outcomes: DataFrame, on: str) -> None:
         """Close attempts with their outcomes' ``status``, ``error_message``, ``archive_path`` and ``ended_at``."""
         entered = ["status", "error_message", "archive_path", "ended_at"]
-        closings = outcomes.selectExpr(on, *entered, "ended_at AS updated_at")
+        closings = outcomes.select(on, *entered, F.col("ended_at").alias("updated_at"))
         self._store(attempts.drop(*entered, "updated_at").join(closings, on))
 
     def append(self, attempts: DataFrame) -> DataFrame:
@@ -48,21 +49,21 @@ class Ledger:
         if self._last_seen_load != (load := self._table.last_load()):
             self._last_id, self._last_seen_load = self._table.greatest("attempt_id") or 0, load
         # Ids are dealt in interleaved lanes, which keeps them compact without numbering all rows in one task.
-        lane = f"pmod(xxhash64(event_id, file_id), {_ID_LANES})"
-        turn = f"(row_number() OVER (PARTITION BY {lane} ORDER BY event_id, file_id) - 1L)"
-        new_columns = {
-            "attempt_id": f"{self._last_id} + 1L + {turn} * {_ID_LANES} + {lane}",
-            "created_at": "started_at",
-            "updated_at": "coalesce(ended_at, started_at)",
-        }
-        numbered = checkpointed(with_columns(stack([self._blank, attempts]), new_columns).select(self._blank.columns))
-        (last_id,) = numbered.selectExpr(f"coalesce(max(attempt_id), {self._last_id})").first()
+        lane = F.pmod(F.xxhash64("event_id", "file_id"), F.lit(_ID_LANES))
+        turn = F.row_number().over(Window.partitionBy(lane).orderBy("event_id", "file_id")).cast("long") - 1
+        numbered = checkpointed(
+            self._blank.unionByName(attempts, allowMissingColumns=True)
+            .withColumn("attempt_id", self._last_id + 1 + turn * _ID_LANES + lane)
+            .withColumns({"created_at": F.col("started_at"), "updated_at": F.coalesce("ended_at", "started_at")})
+            .select(self._blank.columns)
+        )
+        (last_id,) = numbered.agg(F.coalesce(F.max("attempt_id"), F.lit(self._last_id))).first()
         if last_id != self._last_id or not self._table.is_written():
             self._last_id = last_id
             self._store(numbered)
         return numbered
 
     def _store(self, attempts: DataFrame) -> None:
-        self._table.upsert(attempts.selectExpr("*", "status != 'processing' AS closed"), order=["closed"])
+        self._table.upsert(attempts.withColumn("closed", F.col("status") != "processing"), order=["closed"])
         if self._last_seen_load is not None:
             self._last_seen_load += 1

@@ -1,4 +1,4 @@
-"""Uploaded objects: listing and fetching them.
+"""Uploaded objects: finding them in a table, in a folder or by an arrival notice, then fetching and decoding them.
 
 An objects table has one row per uploaded version:
 ``file_id, carrier_id, object_key, modified_at, size_bytes, content_type, content``.
@@ -6,30 +6,48 @@ An objects table has one row per uploaded version:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import os
+from collections.abc import Iterator
+from functools import partial, reduce
 
-from sheetmill.functions.file_names import base_name, spreadsheet_extension
-from sheetmill.functions.sql import literal
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from sheetmill.functions import strip
 from sheetmill.operators.hot_keys import selective_join
-from sheetmill.runtime import scan_filter, spread, with_columns
+from sheetmill.runtime import checkpointed, scan_filter, spread, task_count
+from sheetmill.sources import file_store, xlsx
+from sheetmill.sources.tables import SCHEMAS
 
 INPUT_PREFIX = "input/"
 
+_SPREADSHEET_EXTENSION = r"(?i)(?<=\.)xls[xmb]?\z"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+# Executors then need no installed copy of this package.
+cloudpickle.register_pickle_by_value(file_store)
+cloudpickle.register_pickle_by_value(xlsx)
+
 
 def list_spreadsheets(objects: DataFrame, prefix: str = INPUT_PREFIX) -> DataFrame:
     """The objects under a prefix that are spreadsheets by name.
 
     Adds ``file_name``, ``extension`` and ``batch_eligible``, which says whether batch jobs take that kind.
     """
-    named = objects.where(f"startswith(object_key, {literal(prefix)})").selectExpr(
-        "*", f"{base_name('object_key')} AS file_name", f"{spreadsheet_extension('object_key')} AS extension"
+    return (
+        objects.where(F.col("object_key").startswith(prefix))
+        .withColumn("file_name", F.substring_index("object_key", "/", -1))
+        .withColumn("extension", F.lower(F.regexp_substr("object_key", F.lit(_SPREADSHEET_EXTENSION))))
+        .where(F.col("extension").isNotNull())
+        .withColumn("batch_eligible", F.col("extension").isin("xlsx", "xls"))
     )
-    return named.where("extension IS NOT NULL").selectExpr("*", "extension IN ('xlsx', 'xls') AS batch_eligible")
 
 
 def batch_inputs(objects: DataFrame, prefix: str = INPUT_PREFIX) -> DataFrame:
     """The objects that a batch job takes."""
-    return list_spreadsheets(objects, prefix).where("batch_eligible").selectExpr(*objects.columns)
+    return list_spreadsheets(objects, prefix).where(F.col("batch_eligible")).select(*objects.columns)
 
 
 def fetch(objects: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -38,15 +56,106 @@ def fetch(objects: DataFrame, wanted: DataFrame) -> DataFrame:
     return selective_join(candidates, wanted.select("file_id"), "file_id", "semi")
 
 
-def check_downloads(objects: DataFrame) -> DataFrame:
-    """Add ``fetched_bytes``, an MD5 ``fingerprint`` and a ``status`` of ok, incomplete or failed."""
-    return with_columns(
-        objects,
-        {
-            "content_type": "coalesce(content_type, 'unknown')",
-            "fetched_bytes": "bigint(octet_length(content))",
-            "fingerprint": "md5(content)",
-            "status": """CASE WHEN content IS NULL THEN 'failed'
-                              WHEN octet_length(content) != size_bytes THEN 'incomplete' ELSE 'ok' END""",
-        },
+def decode_workbooks(objects: DataFrame, sheets: Column | None = None) -> DataFrame:
+    """Decode each object's ``content`` where it lies, without a shuffle.
+
+    ``sheets`` is the array of sheet names to read from an object; null reads all. The result mixes sheet rows with
+    status rows, whose ``row_idx`` is null: one per sheet, with an ``error`` if it is malformed, or one with a null
+    sheet for an unreadable workbook. Write it once before taking it apart, so that no workbook is decoded twice.
+    """
+    wanted = objects.select("file_id", "content", F.lit(sheets).cast("array<string>").alias("sheets"))
+    return wanted.mapInArrow(xlsx.decode_batches, f"{SCHEMAS['sheet_rows']}, error string")
+
+
+def is_file(location: str) -> bool:
+    """Whether a path or URI names a single file."""
+    store, path = file_store.open_store(location)
+    return store.get_file_info(path).is_file
+
+
+def read_folder(spark: SparkSession, location: str, carrier_id: int = 0) -> DataFrame:
+    """Every file that is now below a folder, or one named file. The location is a mounted path or a store's URI.
+
+    A path segment ``carrier_id=<n>`` names a file's carrier; other files belong to ``carrier_id``. A file is
+    identified by its path and time, so a replaced one is a new object. Content is read only for the rows that use it.
+
+    Spark's own file source passes over empty files and names that start with ``_`` or a dot, and its stream never
+    notices a replaced file. Here the executors list the folder themselves, so that every upload gets an outcome.
+    """
+    store, root = file_store.open_store(location)
+    is_mounted = store.type_name == "local"
+    start = file_store.entries([store.get_file_info(os.path.abspath(root) if is_mounted else root)])
+    if not start.num_rows:
+        raise FileNotFoundError(location)
+    levels = [spark.createDataFrame(pa.table(start))]
+    while folder_count := (folders := levels[-1].where(F.col("is_folder"))).count():
+        dealt = folders.repartition(min(folder_count, task_count(spark)))
+        levels.append(checkpointed(dealt.mapInArrow(partial(file_store.list_folders, location), folders.schema)))
+
+    @F.arrow_udf("binary")
+    def content_of(paths: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return file_store.read_files(location, paths)
+
+    scheme = "file:" if is_mounted else location.rstrip("/").removesuffix(root.rstrip("/"))
+    key, modified = F.concat(F.lit(scheme), "path"), F.timestamp_millis("modified_millis")
+    named_carrier = F.regexp_extract("path", "/carrier_id=([0-9]+)/", 1).try_cast("long")
+    files = reduce(DataFrame.unionByName, levels).where(~F.col("is_folder")).repartition(task_count(spark), "path")
+    return files.select(
+        F.xxhash64(key, modified).alias("file_id"),
+        F.coalesce(named_carrier, F.lit(carrier_id)).alias("carrier_id"),
+        key.alias("object_key"),
+        modified.cast("timestamp_ntz").alias("modified_at"),
+        "size_bytes",
+        F.lit(None).cast("string").alias("content_type"),
+        content_of("path").alias("content"),
     )
+
+
+def decode_events(events: DataFrame) -> DataFrame:
+    """Each event with its ``object_key``, the ``key_source`` that held it, and the key's ``file_name``.
+
+    The sources are tried in order: the subject, the base64 data, a JSON body, a plain-text body. One that
+    cannot be decoded falls through to the next. Works on batches and on streams; repeats are kept.
+    """
+    body = strip(F.col("body"))
+    data = F.try_validate_utf8(F.try_to_binary(strip(F.col("data_b64")), F.lit("base64")).cast("string"))
+    body_is_json = _parsed(body, "string")["seal"].eqNullSafe(F.md5(body))
+    sources = {
+        "subject": F.col("subject"),
+        "data": _key_member(data),
+        "body_json": _key_member(body),
+        "body_text": F.when(~(body.startswith("{") | body_is_json), body),
+    }
+    # Filtering an array of one offer tests a key without decoding it a second time.
+    offers = (F.array(F.struct(F.lit(name).alias("source"), key.alias("key"))) for name, key in sources.items())
+    first_usable = F.coalesce(*(F.get(F.filter(offer, lambda found: found["key"] != ""), 0) for offer in offers))
+    return events.withColumn("found", first_usable).select(
+        "event_id",
+        "carrier_id",
+        "event_time",
+        F.col("found.key").alias("object_key"),
+        F.col("found.source").alias("key_source"),
+        F.substring_index("found.key", "/", -1).alias("file_name"),
+        F.coalesce("job_run_id", F.lit("unknown")).alias("job_run_id"),
+        F.coalesce("job_name", F.lit("unknown")).alias("job_name"),
+    )
+
+
+def _parsed(text: Column, value_type: str) -> Column:
+    """``struct<value, seal>`` of a JSON text. The seal is the text's MD5 only if all of the text is one value.
+
+    Spark's JSON readers stop after the first value, so alone they would accept ``2024 report.xlsx``. Only a
+    whole value reads well both as a member and as an element, and leaves the reader at the seal behind them.
+    """
+    twice = F.concat(F.lit('{"value":'), text, F.lit(',"again":['), text)
+    sealed = F.concat(twice, F.lit('],"seal":"'), F.md5(text), F.lit('"}'))
+    return F.from_json(sealed, f"value {value_type}, seal string", _STRICT_JSON)
+
+
+def _key_member(text: Column) -> Column:
+    """The top-level string member ``key`` of a JSON object, else null."""
+
+    def is_usable(json: Column) -> Column:
+        return (json["seal"] == F.md5(text)) & (F.schema_of_variant(json["value"]["key"]) == "STRING")
+
+    return F.get(F.filter(F.array(_parsed(text, "struct<key variant>")), is_usable), 0)["value"]["key"].cast("string")

@@ -1,17 +1,12 @@
-"""The Parquet tables of a data folder, read in batch or as streams with declared schemas."""
+"""The schemas of a data folder's Parquet tables, and what their readers need to know."""
 
-from __future__ import annotations
-
-from pyspark.sql import DataFrame, SparkSession
-
-from sheetmill.functions.values import nan_to_null
-from sheetmill.runtime import as_settings, escape_glob
+import re
 
 CELL = "struct<kind string, text string, num double, ts timestamp_ntz>"
 STEP = "struct<sheet string, title string, outcome string, row_count bigint, message string>"
 
 # By default a stream ignores files dated a week before its newest one, as copied or restored files often are.
-_ANY_AGE = "36500d"
+STREAM_OPTIONS = {"maxFileAge": "36500d", "maxFilesPerTrigger": 1000}
 
 SCHEMAS = {
     "workbooks": """file_id bigint, carrier_id bigint, object_key string, modified_at timestamp_ntz,
@@ -48,24 +43,7 @@ SCHEMAS = {
         finished_at timestamp_ntz, recognized boolean, exception_text string, steps array<{STEP}>""",
 }
 
-
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``<data_dir>/<name>.parquet``, with NaN read as null."""
-    return _without_nan(spark.read.schema(SCHEMAS[name]).parquet(f"{escape_glob(data_dir)}/{name}.parquet"))
-
-
-def read_settings(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A configuration table, ready to be joined to large ones."""
-    return as_settings(read_table(spark, data_dir, name))
-
-
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:
-    """The same table as a stream of its files, present and future, however old their timestamps."""
-    reader = spark.readStream.schema(SCHEMAS[name]).options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
-    # A file stream refuses the path of a single file, but takes a pattern that matches a file or a folder.
-    return _without_nan(reader.parquet(f"{escape_glob(data_dir)}/{{{name}.parquet}}"))
-
-
-def _without_nan(table: DataFrame) -> DataFrame:
-    columns = [f"{nan_to_null(name)} AS {name}" if kind == "double" else name for name, kind in table.dtypes]
-    return table if columns == table.columns else table.selectExpr(*columns)
+# The columns in which NaN stands for a missing value. Jobs replace it by null, since it would poison sums and maxima.
+DOUBLES = {
+    name: re.findall(r"(\w+) double", SCHEMAS[name]) for name in ("speed_store", "mileage_rows", "mileage_store")
+}

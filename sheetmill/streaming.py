@@ -1,0 +1,244 @@
+"""Structured Streaming jobs: loading workbooks and staged rows as they come, and live summaries.
+
+No job uses a watermark: a report may arrive weeks late and must still count. Order is settled by the versions
+in keyed tables instead, which also makes a replayed batch harmless.
+
+With an interval such as ``every="1 minute"`` a query runs until it is stopped. Without one it works off what has
+arrived and ends. Either way it goes on from where it last stopped.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from datetime import datetime
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from sheetmill.functions import archive_path
+from sheetmill.operators.attempts import OBJECT, attempts_at, attempts_for, judge_files, with_archive_paths
+from sheetmill.plans.batch import load_workbooks
+from sheetmill.plans.results import file_outcomes
+from sheetmill.plans.staged import StagedLoad
+from sheetmill.plans.warehouse import Warehouse
+from sheetmill.runtime import Scratch, concurrently, local_frame, scan_filter, spread
+from sheetmill.sinks.keyed_table import KeyedTable
+from sheetmill.sources.objects import batch_inputs, decode_events, fetch, read_folder
+
+_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_OUTCOME_SCHEMA = """event_id bigint, carrier_id bigint, object_key string, file_id bigint, status string,
+    reason string, table_count int, archive_path string"""
+
+
+def watch_workbooks(
+    objects: DataFrame, warehouse: Warehouse, clock: Callable[[], datetime] = datetime.now, every: str | None = None
+) -> StreamingQuery:
+    """Load each object of a stream, with one ledger attempt per file that is opened before and closed after."""
+    return (
+        objects.writeStream.outputMode("update")
+        .option("checkpointLocation", f"{warehouse.root}/streams/workbooks")
+        .trigger(processingTime=every, availableNow=None if every else True)
+        .foreachBatch(lambda batch, _: load_batch(batch, warehouse, clock()))
+        .start()
+    )
+
+
+def watch_folder(
+    folder: str,
+    warehouse: Warehouse,
+    carrier_id: int = 0,
+    clock: Callable[[], datetime] = datetime.now,
+    every: str | None = None,
+) -> StreamingQuery:
+    """List a folder at every tick, and load the workbooks that the ledger lacks: new ones and replaced ones."""
+
+    def load_folder(tick: DataFrame, batch_id: int) -> None:
+        load_batch(batch_inputs(read_folder(warehouse.spark, folder, carrier_id), prefix=""), warehouse, clock())
+
+    ticks = warehouse.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return (
+        ticks.writeStream.outputMode("update")
+        .option("checkpointLocation", f"{warehouse.root}/streams/folder")
+        .trigger(processingTime=every, availableNow=None if every else True)
+        .foreachBatch(load_folder)
+        .start()
+    )
+
+
+def load_batch(objects: DataFrame, warehouse: Warehouse, run_time: datetime) -> None:
+    """Load those of the objects that have no closed attempt yet."""
+    with Scratch(warehouse.spark) as scratch:
+        attempts = warehouse.ledger.open(scratch.save(attempts_at(objects, run_time, "watch")), once_per="file_id")
+        if not attempts.isEmpty():
+            results = load_workbooks(fetch(objects, attempts), warehouse, run_time, scratch).results
+            outcomes = with_archive_paths(file_outcomes(results))
+            warehouse.ledger.close(attempts, outcomes.withColumnRenamed("finished_at", "ended_at"), "file_id")
+
+
+def event_outcomes(warehouse: Warehouse) -> KeyedTable:
+    """What became of each event."""
+    return warehouse.table("event_outcomes", ["event_id"], local_frame(warehouse.spark, [], _OUTCOME_SCHEMA))
+
+
+def rejected_events(warehouse: Warehouse) -> KeyedTable:
+    """The events that name no object, as they were delivered."""
+    return warehouse.table("rejected_events", ["event_id"])
+
+
+def watch_arrivals(
+    events: DataFrame,
+    objects: Callable[[], DataFrame],
+    warehouse: Warehouse,
+    clock: Callable[[], datetime] = datetime.now,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Work off a stream of arrival notices. ``objects`` gives the objects table as it stands for each batch.
+
+    An event fetches the version of its object that was current at the event's time. A redelivered event finds
+    its attempt closed and is passed over.
+    """
+    return (
+        events.writeStream.outputMode("update")
+        .option("checkpointLocation", f"{warehouse.root}/streams/arrivals")
+        .trigger(processingTime=every, availableNow=None if every else True)
+        .foreachBatch(lambda batch, _: handle_events(batch, objects(), warehouse, clock()))
+        .start()
+    )
+
+
+def handle_events(events: DataFrame, objects: DataFrame, warehouse: Warehouse, run_time: datetime) -> None:
+    """One batch of :func:`watch_arrivals`. Attempts are closed last, so whatever a stop cuts short is done again."""
+    has_no_key, has_file = F.col("object_key").isNull(), F.col("file_id").isNotNull()
+    with Scratch(warehouse.spark) as scratch:
+        notices = scratch.save(decode_events(events).distinct())
+        keyless = notices.where(has_no_key)
+        announced = objects.where(scan_filter(notices, OBJECT)).join(notices, OBJECT, "semi")
+        attempts, _ = concurrently(
+            warehouse.spark,
+            lambda: warehouse.ledger.open(scratch.save(attempts_for(notices, announced)), once_per="event_id"),
+            lambda: rejected_events(warehouse).add(events.join(keyless, "event_id", "semi").distinct()),
+        )
+        files = file_outcomes(load_workbooks(fetch(objects, attempts), warehouse, run_time, scratch).results)
+        status = F.coalesce("status", F.lit("failed"))
+        message = F.when(has_file, F.col("error_message")).otherwise("The announced object does not exist")
+        outcomes = (
+            attempts.drop("status", "error_message")
+            .unionByName(keyless, allowMissingColumns=True)
+            .join(files.select("file_id", "status", "reason", "table_count", "error_message"), "file_id", "left")
+            .select(
+                "event_id",
+                *OBJECT,
+                "file_id",
+                status.alias("status"),
+                F.when(has_no_key, "no_key").when(has_file, F.col("reason")).otherwise("not_found").alias("reason"),
+                F.coalesce("table_count", F.lit(0)).alias("table_count"),
+                F.when(has_file, archive_path(F.col("file_name"), status, F.col("started_at"))).alias("archive_path"),
+                message.alias("error_message"),
+                F.greatest("started_at", F.lit(run_time.isoformat()).cast("timestamp_ntz")).alias("ended_at"),
+            )
+        )
+        event_outcomes(warehouse).add(outcomes.drop("error_message", "ended_at"))
+        warehouse.ledger.close(attempts, outcomes, "event_id")
+
+
+class StagedStream:
+    """A ``target`` that starts as ``initial``, and a ``quarantine`` for rows without a key, under ``root``.
+
+    Rows count by their place in load order, not by when they arrive, so batches may even split a file.
+    """
+
+    def __init__(self, load: StagedLoad, root: str, initial: DataFrame):
+        self._load = load
+        self._root = root
+        self._initial = initial
+        self.target = KeyedTable(initial.sparkSession, f"{root}/target", load.keys, initial)
+        self.quarantine = KeyedTable(initial.sparkSession, f"{root}/quarantine", ["file_id", "pos"])
+
+    def watch(self, staged: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Apply a stream of staged rows batch by batch."""
+        return (
+            staged.writeStream.outputMode("update")
+            .option("checkpointLocation", f"{self._root}/progress")
+            .trigger(processingTime=every, availableNow=None if every else True)
+            .foreachBatch(lambda batch, _: self.apply(batch))
+            .start()
+        )
+
+    def apply(self, batch: DataFrame) -> None:
+        """Apply one batch. Applying it again changes nothing."""
+        accepted, rejected = self._load.check(spread(batch), self._initial)
+        concurrently(
+            self._initial.sparkSession,
+            lambda: self.target.upsert(accepted, mode=self._load.mode),
+            lambda: self.quarantine.add(rejected),
+        )
+
+
+class Board(NamedTuple):
+    """A running query and the table that it keeps current."""
+
+    query: StreamingQuery
+    table: KeyedTable
+
+
+def watch_arrival_counts(events: DataFrame, root: str, every: str | None = None) -> Board:
+    """Count notices, and those that name no object, per carrier and day. A redelivered notice counts once."""
+    counts = (
+        decode_events(events)
+        .select("event_id", "carrier_id", "event_time", F.col("object_key").isNull().alias("keyless"))
+        .withColumn("event_day", F.col("event_time").cast("date"))
+        .dropDuplicates(["event_id"])
+        .groupBy("carrier_id", "event_day")
+        .agg(
+            F.count("*").alias("event_count"),
+            F.count_if("keyless").alias("keyless_count"),
+            F.min("event_time").alias("first_event"),
+            F.max("event_time").alias("last_event"),
+        )
+    )
+    return _keep_current(counts, ["carrier_id", "event_day"], "event_count", root, every)
+
+
+def watch_file_status(results: DataFrame, root: str, every: str | None = None) -> Board:
+    """Count the results and failures of each file name, and show the one that finished last."""
+    last = F.max(F.struct("finished_at", "result_id", "status"))
+    statuses = (
+        judge_files(results)
+        .select("carrier_id", "file_name", "result_id", "finished_at", "status")
+        .dropDuplicates(["result_id"])
+        .groupBy("carrier_id", "file_name")
+        .agg(
+            F.count("*").alias("result_count"),
+            F.count_if(F.col("status") == "failed").alias("failure_count"),
+            last["result_id"].alias("last_result_id"),
+            last["status"].alias("last_status"),
+            last["finished_at"].alias("last_finished_at"),
+        )
+    )
+    return _keep_current(statuses, ["carrier_id", "file_name"], "result_count", root, every)
+
+
+def _keep_current(figures: DataFrame, keys: Sequence[str], count: str, root: str, every: str | None) -> Board:
+    """Upsert the figures that each batch changes. Their count only ever grows, so it serves as their version.
+
+    State that no watermark trims would outgrow the default store, which lives on the heap. So it is kept in RocksDB,
+    unless the session names a store of its own.
+    """
+    spark = figures.sparkSession
+    table = KeyedTable(spark, f"{root}/board", keys, local_frame(spark, [], figures.schema.toNullable().toDDL()))
+    writer = (
+        figures.writeStream.outputMode("update")
+        .option("checkpointLocation", f"{root}/progress")
+        .trigger(processingTime=every, availableNow=None if every else True)
+        .foreachBatch(lambda updated, _: table.upsert(updated.withColumn("_seen", F.col(count)), order=["_seen"]))
+    )
+    if spark.conf.get(_STATE_STORE_SETTING, None):
+        return Board(writer.start(), table)
+    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
+    try:
+        return Board(writer.start(), table)
+    finally:
+        spark.conf.unset(_STATE_STORE_SETTING)

@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 from decimal import Decimal
 from xml.sax.saxutils import escape, quoteattr
 
-from sheetmill.operators.grids import Grids
+from sheetmill.operators.cutting import Grids
 from sheetmill.runtime import local_frame
 from sheetmill.sources.tables import SCHEMAS
 

@@ -12,7 +12,7 @@ from sheetmill.plans.catalog import bundled_catalog
 from sheetmill.plans.partners import merge_partners
 from sheetmill.plans.warehouse import Warehouse
 from sheetmill.sinks.database import in_memory_database
-from sheetmill.sources.folders import read_folder
+from sheetmill.sources.objects import read_folder
 from tests.support import garage
 from tests.support.compare import assert_same_rows, rows_of, tuples_of
 from tests.support.workbooks import table, upload, xlsx

@@ -35,6 +35,16 @@ def test_each_calculation_sees_the_ones_before_it(rows):
     assert tuples_of(derived.rows, "pos", "total", "twice", "big") == [(0, 1, 2, 0), (1, 2, 4, 1), (2, 7, 14, 2)]
 
 
+def test_a_missing_value_meets_only_the_condition_not_equal(rows):
+    derived = run(
+        rows,
+        Calculation("other", "cumulative_count", "x", condition="!= 1"),
+        Calculation("small", "cumulative_count", "x", condition="BETWEEN 0 AND 4"),
+    )
+    assert derived.rows.columns == [*rows.columns, "other", "small"]
+    assert tuples_of(derived.rows, "pos", "other", "small") == [(0, 0, 1), (1, 1, 1), (2, 2, 2)]
+
+
 def test_an_order_lasts_even_if_its_column_changes(rows):
     derived = run(
         rows,

@@ -1,11 +1,11 @@
 """Layout rules, each on a sheet small enough to read."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from sheetmill.functions.sql import literal
 from sheetmill.operators import columns, reshaping
 from sheetmill.operators.cutting import STRIPE_ROWS, cut_tables
-from sheetmill.runtime import local_frame, with_columns
+from sheetmill.runtime import local_frame
 from tests.support.compare import rows_of, tuples_of
 from tests.support.running import setting
 from tests.support.workbooks import grids, table
@@ -13,7 +13,7 @@ from tests.support.workbooks import grids, table
 
 def cut(spark, *sheets, options=None, **layout):
     layouts = table(spark, "table_specs", [{"table_id": "t", "report": "R", "sheet": "S", "from_end": False} | layout])
-    layouts = with_columns(layouts, {name: literal(value) for name, value in (options or {}).items()})
+    layouts = layouts.withColumns({name: F.lit(value) for name, value in (options or {}).items()})
     return cut_tables(grids(spark, *({"S": rows} for rows in sheets)), layouts)
 
 
@@ -97,7 +97,7 @@ def test_a_long_table_is_cut_by_several_tasks(spark, gap_row):
 
 def test_the_first_rejection_stands(spark):
     tables = cut(spark, [["a", "x", "b"], [1, 2, 3]], [["a", "b", "c"], [1, 2, 3]], anchor="offset", header_row=0)
-    checked = columns.reject_wider_than(columns.exclude_columns(tables, literal(["x"])), "2")
+    checked = columns.reject_wider_than(columns.exclude_columns(tables, F.lit(["x"])), F.lit(2))
     assert tuples_of(checked, "file_id", "header", "rejection") == [
         (1, ["a", "b"], None),
         (2, ["a", "b", "c"], "no column headed x"),

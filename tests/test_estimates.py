@@ -3,11 +3,14 @@
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 
-from sheetmill.operators.suggestions import accuracy_by_report, suggest_reports
-from sheetmill.queries import sheets, staging
-from sheetmill.runtime import with_columns
+from pyspark.sql import functions as F
+
+from sheetmill.operators.cutting import Grids
+from sheetmill.queries import staging
+from sheetmill.queries.suggestions import accuracy_by_report, suggest_report_type, suggest_reports
 from tests.support import model
 from tests.support.compare import rows_of, tuples_of
+from tests.support.tables import read_table
 from tests.support.workbooks import grids
 
 
@@ -38,7 +41,7 @@ def test_percentiles(spark, data_dir):
 
 
 def test_held_out_accuracy(spark, data_dir):
-    suggestions = sheets.suggest_report_type(spark, data_dir)
+    suggestions = suggest_report_type(spark, data_dir)
     rows = rows_of(suggestions)
     assert sorted(row["file_id"] for row in rows) == sorted(
         {row["file_id"] for row in model.records(data_dir, "sheet_rows")}
@@ -49,11 +52,11 @@ def test_held_out_accuracy(spark, data_dir):
 
 
 def test_a_files_own_label_is_no_evidence(spark, messy_dir):
-    known = sheets.read_grids(spark, messy_dir)
+    known = Grids(read_table(spark, messy_dir, "grid_files"), read_table(spark, messy_dir, "sheet_rows"))
     file_id = model.records(messy_dir, "sheet_rows")[0]["file_id"]
 
     def suggestion(label):
-        files = with_columns(known.files, {"report": f"IF(file_id = {file_id}, {label}, report)"})
+        files = known.files.withColumn("report", F.expr(f"IF(file_id = {file_id}, {label}, report)"))
         return tuples_of(
             suggest_reports(known._replace(files=files)).where(f"file_id = {file_id}").drop("known_report")
         )
@@ -65,7 +68,7 @@ def test_no_suggestion_without_anything_to_learn_from(spark):
     two = grids(spark, {"S": [["a"]]}, {"S": [[]]})
 
     def suggested(label):
-        labelled = two._replace(files=with_columns(two.files, {"report": label}))
+        labelled = two._replace(files=two.files.withColumn("report", F.expr(label)))
         return tuples_of(suggest_reports(labelled), "file_id", "suggested_report", "confidence")
 
     assert suggested("string(NULL)") == [(1, None, None), (2, None, None)]
@@ -74,5 +77,5 @@ def test_no_suggestion_without_anything_to_learn_from(spark):
 
 def test_hundreds_of_report_types_are_told_apart(spark):
     many = grids(spark, *({f"Sheet of type {number // 2}": [["shared"]]} for number in range(600)))
-    labelled = many._replace(files=with_columns(many.files, {"report": "concat('R', (file_id - 1) DIV 2)"}))
+    labelled = many._replace(files=many.files.withColumn("report", F.expr("concat('R', (file_id - 1) DIV 2)")))
     assert tuples_of(suggest_reports(labelled), "suggested_report = known_report") == [(True,)] * 600

@@ -1,6 +1,6 @@
 """Upload families on the shapes that are hard for a distributed algorithm."""
 
-from sheetmill.operators.families import upload_families
+from sheetmill.queries.files import upload_families
 from sheetmill.runtime import Scratch
 from tests.support.compare import tuples_of
 from tests.support.workbooks import table, upload

@@ -5,9 +5,9 @@ from datetime import date, datetime
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from sheetmill.functions import dates, file_names, text, values
-from sheetmill.functions.sql import literal, quoted
+from sheetmill import functions
 from sheetmill.runtime import local_frame
 from sheetmill.sources.tables import CELL
 from tests.support import model
@@ -15,47 +15,49 @@ from tests.support.running import setting
 from tests.support.workbooks import cell
 
 
-def evaluate(spark, sql, inputs, input_type="string"):
+def evaluate(spark, column, inputs, input_type="string"):
     frame = local_frame(spark, [{"x": value} for value in inputs], f"x {input_type}")
-    return [row[0] for row in frame.selectExpr(sql).collect()]
+    return [row[0] for row in frame.select(column).collect()]
 
 
-def check(spark, sql, expected):
-    assert dict(zip(expected, evaluate(spark, sql, expected))) == expected
+def check(spark, column, expected):
+    assert dict(zip(expected, evaluate(spark, column, expected))) == expected
 
 
-def test_literals_and_names_survive_any_characters(spark):
-    awkward = ["it's", "back\\slash\\n", "${env:HOME}", '"quoted" `ticked`', "%_", "שלום\n𝔘"]
-    assert list(spark.range(1).selectExpr(*map(literal, awkward)).first()) == awkward
-    assert spark.range(1).selectExpr(f"id AS {quoted('a.`b` c')}").columns == ["a.`b` c"]
+def test_quoted_names_survive_any_characters(spark):
+    awkward = ["it's", "back\\slash\\n", "${env:HOME}", '"quoted" `ticked`', "%_", "שלום\n𝔘", "a.`b` c"]
+    rows = spark.range(1).select(*(F.lit(name).alias(name) for name in awkward))
+    assert list(rows.select(*map(functions.quoted, awkward)).first()) == awkward
 
 
 def test_only_a_lone_dash_is_a_null_marker(spark):
     unchanged = ["", " ", "--", "–", "-5", "north-east"]
     check(
         spark,
-        text.dash_to_null("x"),
+        functions.dash_to_null(F.col("x")),
         {"-": None, " -\xa0": None, "\t-\n": None, None: None} | {x: x for x in unchanged},
     )
 
 
 def test_one_footnote_marker_is_removed(spark):
-    check(spark, text.strip_marker("x"), {"Sick *": "Sick", "a**": "a*", "*": "", "a* ": "a* ", "a*\n": "a*\n"})
+    expected = {"Sick *": "Sick", "a**": "a*", "*": "", "a* ": "a* ", "a*\n": "a*\n"}
+    check(spark, functions.strip_marker(F.col("x")), expected)
 
 
 def test_table_names(spark):
     expected = {"Real-Time Status – A": "real_time_status_a", "2024 km": "table_2024_km", "!!": "unnamed_table"}
-    check(spark, text.table_name("x"), expected | {"_שעות (Côte)_": "שעות_côte"})
+    check(spark, functions.table_name(F.col("x")), expected | {"_שעות (Côte)_": "שעות_côte"})
 
 
 def test_numbers_are_plain_decimals(spark):
     junk = dict.fromkeys(["7d", "nan", "1,204", "1e3", "+4", ".5", "5.", "", "٣"])
-    check(spark, values.parse_number("x"), {" 12.5\xa0": 12.5, "-007": -7.0} | junk)
+    check(spark, functions.parse_number(F.col("x")), {" 12.5\xa0": 12.5, "-007": -7.0} | junk)
 
 
 def test_whole_numbers_are_exact_and_in_range(spark):
-    check(spark, values.parse_number("x", "bigint"), {"2024.0": 2024, "9007199254740993": 2**53 + 1, "2.5": None})
-    check(spark, values.parse_number("x", "int"), {"2147483647": 2**31 - 1, "2147483648": None})
+    expected = {"2024.0": 2024, "9007199254740993": 2**53 + 1, "2.5": None}
+    check(spark, functions.parse_number(F.col("x"), "bigint"), expected)
+    check(spark, functions.parse_number(F.col("x"), "int"), {"2147483647": 2**31 - 1, "2147483648": None})
 
 
 def test_dates(spark):
@@ -68,7 +70,7 @@ def test_dates(spark):
         "5.3.69": date(1969, 3, 5),
     }
     no_dates = ["31/02/2025", "1/3/24", "07-03-2024 01:02:03", "01/03/2024 24:00:00", "2024", "2024-03", "1.3/2024"]
-    check(spark, dates.parse_date("x"), expected | dict.fromkeys(no_dates))
+    check(spark, functions.parse_date(F.col("x")), expected | dict.fromkeys(no_dates))
 
 
 DATE_LIKE = st.from_regex(
@@ -79,16 +81,18 @@ DATE_LIKE = st.from_regex(
 @settings(max_examples=15, deadline=None, database=None, derandomize=True)
 @given(st.lists(DATE_LIKE, min_size=20, max_size=40))
 def test_dates_agree_with_strptime(spark, texts):
-    assert evaluate(spark, dates.parse_date("x"), texts) == [model.as_date(value) for value in texts]
+    assert evaluate(spark, functions.parse_date(F.col("x")), texts) == [model.as_date(value) for value in texts]
 
 
 def test_month_labels(spark):
     june = dict.fromkeys(["2025-יונ", "יונ-2025", "2025 יוני", " 2025 - יוני "], date(2025, 6, 1))
-    check(spark, dates.parse_month_label("x"), june | dict.fromkeys(["25-יונ", "2025  יוני", "2025-יו", "2025-06"]))
+    expected = june | dict.fromkeys(["25-יונ", "2025  יוני", "2025-יו", "2025-06"])
+    check(spark, functions.parse_month_label(F.col("x")), expected)
 
 
 def test_short_month_names_are_expanded(spark):
-    check(spark, dates.expand_month_name("x"), {" ינו": "ינואר", "מאי": "מאי", " other ": "other", None: None})
+    expected = {" ינו": "ינואר", "מאי": "מאי", " other ": "other", None: None}
+    check(spark, functions.expand_month_name(F.col("x")), expected)
 
 
 @pytest.mark.parametrize(
@@ -106,7 +110,7 @@ def test_short_month_names_are_expanded(spark):
 )
 def test_cells_by_type(spark, data_type, expected):
     cells = map(cell, [2024, 2.5, datetime(2024, 3, 9, 8), True, "-", None])
-    assert evaluate(spark, values.cell_as("x", data_type), cells, CELL) == expected
+    assert evaluate(spark, functions.cell_as(F.col("x"), data_type), cells, CELL) == expected
 
 
 def test_report_names(spark):
@@ -121,13 +125,14 @@ def test_report_names(spark):
         "sales חודש מאי.xlsx",
         "sales_-2.xlsx",
     ]
-    check(spark, file_names.report_name("x"), dict.fromkeys(names, "sales") | {"sales.xlsm": "sales.xlsm"})
+    check(spark, functions.report_name(F.col("x")), dict.fromkeys(names, "sales") | {"sales.xlsm": "sales.xlsm"})
 
 
 def test_archive_paths_do_not_depend_on_the_time_zone(spark):
-    in_the_spring_gap = literal(datetime(2024, 3, 29, 2, 30, 5))
+    in_the_spring_gap = F.lit("2024-03-29 02:30:05").cast("timestamp_ntz")
+    path = functions.archive_path(F.col("x"), F.lit("failed"), in_the_spring_gap)
     with setting(spark, "spark.sql.session.timeZone", "Asia/Jerusalem"):
-        paths = evaluate(spark, file_names.archive_path("x", "'failed'", in_the_spring_gap), ["a.b.xlsx", ".hidden"])
+        paths = evaluate(spark, path, ["a.b.xlsx", ".hidden"])
     assert paths == [
         "archive/20240329/failed/a.b_20240329_023005.xlsx",
         "archive/20240329/failed/.hidden_20240329_023005",

@@ -5,9 +5,9 @@ from datetime import datetime
 from sheetmill.operators.attempts import with_version_at
 from sheetmill.runtime import local_frame
 from sheetmill.sinks.ledger import Ledger
-from sheetmill.sources.tables import read_table
 from tests.support import model
 from tests.support.compare import assert_same_rows, tuples_of
+from tests.support.tables import read_table
 
 
 def arrivals(spark, *event_ids):

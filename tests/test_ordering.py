@@ -1,6 +1,7 @@
 """Ordered measures, and the splitting of large groups."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from sheetmill.operators import measures
 from sheetmill.operators.ordering import RowOrder
@@ -8,31 +9,40 @@ from sheetmill.runtime import local_frame
 from tests.support.compare import assert_same_rows, rows_of
 
 VALUES = [None, 10, 20, None, 30, 15]
-CASES = {
-    "average": (measures.running_average("x"), [None, 10, 15, 15, 20, 18.75]),
-    "sum": (measures.running_sum("x"), [0, 10, 30, 30, 60, 75]),
-    "count": (measures.running_count("x"), [0, 1, 2, 2, 3, 4]),
-    "above": (measures.running_count_if("x", "> 15"), [0, 0, 1, 1, 2, 2]),
-    "other": (measures.running_count_if("x", "!= 10"), [1, 1, 2, 3, 4, 5]),
-    "max": (measures.running_max("x"), [None, 10, 20, 20, 30, 30]),
-    "min": (measures.running_min("x"), [None, 10, 10, 10, 10, 10]),
-    "mean_of_2": (measures.rolling_average("x", 2), [None, None, 15, None, None, 22.5]),
-    "sum_of_2": (measures.rolling_sum("x", 2), [None, None, 30, None, None, 45]),
-    "sum_of_1": (measures.rolling_sum("x", 1), VALUES),
-    "share": (measures.percent_of_total("x"), [None, 40 / 3, 80 / 3, None, 40, 20]),
-    "change": (measures.percent_change("x"), [None, None, 100, 0, 50, -50]),
-    "previous": (measures.previous_value("x"), [None, None, 10, 20, 20, 30]),
-    "from_end": (measures.position_from_end(), [5, 4, 3, 2, 1, 0]),
-    "first": (measures.on_first_row("1"), [1, None, None, None, None, None]),
-    "last": (measures.on_last_row("1"), [None, None, None, None, None, 1]),
-}
-ALL_MEASURES = {name: measure for name, (measure, _) in CASES.items()}
-
-
-def test_measures(spark):
+
+
+@pytest.fixture
+def cases(spark):
+    x = F.col("x")
+    return {
+        "average": (measures.running_average(x), [None, 10, 15, 15, 20, 18.75]),
+        "sum": (measures.running_sum(x), [0, 10, 30, 30, 60, 75]),
+        "count": (measures.running_count(x), [0, 1, 2, 2, 3, 4]),
+        "above": (measures.running_count_if(x > 15), [0, 0, 1, 1, 2, 2]),
+        "other": (measures.running_count_if(~x.eqNullSafe(10)), [1, 1, 2, 3, 4, 5]),
+        "max": (measures.running_max(x), [None, 10, 20, 20, 30, 30]),
+        "min": (measures.running_min(x), [None, 10, 10, 10, 10, 10]),
+        "mean_of_2": (measures.rolling_average(x, 2), [None, None, 15, None, None, 22.5]),
+        "sum_of_2": (measures.rolling_sum(x, 2), [None, None, 30, None, None, 45]),
+        "sum_of_1": (measures.rolling_sum(x, 1), VALUES),
+        "share": (measures.percent_of_total(x), [None, 40 / 3, 80 / 3, None, 40, 20]),
+        "change": (measures.percent_change(x), [None, None, 100, 0, 50, -50]),
+        "previous": (measures.previous_value(x), [None, None, 10, 20, 20, 30]),
+        "from_end": (measures.position_from_end(), [5, 4, 3, 2, 1, 0]),
+        "first": (measures.on_first_row(F.lit(1)), [1, None, None, None, None, None]),
+        "last": (measures.on_last_row(F.lit(1)), [None, None, None, None, None, 1]),
+    }
+
+
+@pytest.fixture
+def all_measures(cases):
+    return {name: measure for name, (measure, _) in cases.items()}
+
+
+def test_measures(spark, cases, all_measures):
     rows = local_frame(spark, [{"g": 1, "pos": pos, "x": x} for pos, x in enumerate(VALUES)], "g int, pos int, x int")
-    result = rows_of(RowOrder(["g"], ["pos"]).measure(rows, ALL_MEASURES).orderBy("pos"))
-    for name, (_, expected) in CASES.items():
+    result = rows_of(RowOrder(["g"], ["pos"]).measure(rows, all_measures).orderBy("pos"))
+    for name, (_, expected) in cases.items():
         assert [row[name] for row in result] == pytest.approx(expected), name
 
 
@@ -47,9 +57,9 @@ def skewed_rows(spark, count):
 
 
 @pytest.mark.parametrize(("group", "by"), [(["g"], ["t", "id"]), ([], ["id"])])
-def test_split_groups_give_the_results_of_whole_ones(spark, tiny_blocks, group, by):
+def test_split_groups_give_the_results_of_whole_ones(spark, tiny_blocks, all_measures, group, by):
     rows = skewed_rows(spark, 900)
-    wanted = ALL_MEASURES | {"longer_than_a_block": measures.rolling_sum("id", 70)}
+    wanted = all_measures | {"longer_than_a_block": measures.rolling_sum(F.col("id"), 70)}
     split = RowOrder(group, by).fit(rows)
     assert split.blocks is not None
     assert_same_rows(split.measure(rows, wanted), rows_of(RowOrder(group, by, fitted=True).measure(rows, wanted)))
@@ -68,6 +78,6 @@ def test_small_groups_are_left_whole(spark):
 @pytest.mark.parametrize("fitted", [True, False])
 def test_a_running_sum_is_null_only_where_it_does_not_fit(spark, tiny_blocks, fitted):
     rows = spark.range(200).selectExpr("id", f"IF(id IN (10, 50), 1, IF(id = 120, -1, 0)) * {2**62} AS x")
-    summed = RowOrder([], ["id"], fitted).measure(rows, {"total": measures.running_sum("x")})
+    summed = RowOrder([], ["id"], fitted).measure(rows, {"total": measures.running_sum(F.col("x"))})
     totals = {row["id"]: row["total"] for row in rows_of(summed)}
     assert totals == {n: 0 if n < 10 else None if 50 <= n < 120 else 2**62 for n in range(200)}

@@ -11,8 +11,8 @@ from sheetmill.operators.upsert import upsert
 from sheetmill.plans.staged import LINE_SPEEDS
 from sheetmill.queries import files, series, sheets
 from sheetmill.runtime import new_folder, spread
-from sheetmill.sources.tables import read_table
 from tests.support.running import setting
+from tests.support.tables import read_table
 
 
 def plan_of(frame):

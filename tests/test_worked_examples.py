@@ -5,10 +5,11 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
-from sheetmill.queries import files, reports, series, sheets, staging, tracking, trials
-from sheetmill.sources.tables import SCHEMAS, read_table
+from sheetmill.queries import files, reports, series, sheets, staging, suggestions, tracking, trials
+from sheetmill.sources.tables import SCHEMAS
 from tests.support.compare import tuples_of
 from tests.support.messy_data import write_table
+from tests.support.tables import read_table
 from tests.support.workbooks import UPLOADED, sheet_records, upload
 
 DAY = date(2024, 3, 1)
@@ -140,7 +141,7 @@ def test_undated_fine_totals_are_written_down(spark, given, outputs):
 
 
 def test_the_accuracy_of_suggestions_is_written_down(spark, given, outputs):
-    sheets.suggest_report_type(spark, given(**decoded({"S": [["a"]]}, {"S": [["a"]]})))
+    suggestions.suggest_report_type(spark, given(**decoded({"S": [["a"]]}, {"S": [["a"]]})))
     assert tuples_of(outputs("suggest_report_type", "accuracy")) == [("R", 2, 2, 1.0)]
 
 

@@ -1,8 +1,8 @@
 """Keyed loads into a SQL database over JDBC.
 
-Executors write the rows to a staging table in parallel. One ``MERGE`` in one transaction then applies them,
-so a load changes the target wholly or not at all. The statements are standard SQL, tested on Apache Derby and
-written to suit PostgreSQL 15 and later.
+Executors write the rows to a staging table: in parallel, except on Derby, where a single task writes them all.
+One ``MERGE`` in one transaction then applies them, so a load changes the target wholly or not at all. The statements
+are standard SQL, tested on Apache Derby and written to suit PostgreSQL 15 and later.
 """
 
 from __future__ import annotations

@@ -7,6 +7,9 @@
 ``simhash_dedup``         Group documents whose SimHash fingerprints differ in a few bits
 ``embedding_dedup``       Group vectors whose cosine reaches a threshold
 ``fingerprints``          Signatures that estimate the weighted Jaccard similarity of two texts
+``periodic_runs``         Find and collapse stretches in which a text repeats itself
+``lexical_search``        Rank documents by BM25 for many queries, without an index
+``bpe``                   Encode and decode with a byte-level BPE vocabulary
 ``token_counts``          Count the tokens of a SentencePiece BPE vocabulary
 ``mixing``                Draw blocks of text from sources in given proportions
 ``packing``               Pack tokenised documents into sequences of a fixed capacity

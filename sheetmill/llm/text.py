@@ -11,6 +11,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sheetmill.functions import quoted
 from sheetmill.runtime import hadoop_path, task_count
 
 # Tab, line feed, vertical tab, form feed, carriage return and space.
@@ -30,7 +31,7 @@ def spread_small_file(table: DataFrame) -> DataFrame:
     file_system, path = hadoop_path(table.sparkSession, unquote(files[0]))
     if file_system.getFileStatus(path).getLen() >= _UNSPLIT_BYTES:
         return table
-    return table.repartition(table.sparkSession.sparkContext.defaultParallelism, table.columns[0])
+    return table.repartition(table.sparkSession.sparkContext.defaultParallelism, quoted(table.columns[0]))
 
 
 def ascii_lower(text: Column) -> Column:

@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from sheetmill.functions import expand_month_name, parse_number, quoted, strip_marker
 from sheetmill.operators import measures
+from sheetmill.operators.column_types import converted
+from sheetmill.operators.formulas import Formula, as_column, evaluate, operands_of, per_table
+from sheetmill.operators.hot_keys import lookup_join
 from sheetmill.operators.measures import Measure
 from sheetmill.operators.ordering import RowOrder
 from sheetmill.runtime import checkpointed, lenient_session, moved_to
@@ -44,7 +47,7 @@ class Calculation:
         name: The column to set.
         type: One of ``CALCULATION_TYPES``.
         source: The column that a running, rolling, percentage or text calculation reads.
-        formula: Spark SQL over the table's columns. A division by zero or a bad cast gives null.
+        formula: Spark SQL, a Column or a function over the table's columns; see :mod:`sheetmill.operators.formulas`.
         order_by: A column to sort by first, if the table has it. Later calculations keep that order.
         window: The number of rows in a rolling window.
         condition: A comparison such as ``> 1.0`` that ``cumulative_count`` counts instead of filled values.
@@ -56,7 +59,7 @@ class Calculation:
     name: str
     type: str = "formula"
     source: str | None = None
-    formula: str | None = None
+    formula: Formula | None = None
     order_by: str | None = None
     window: int = 7
     condition: str | None = None
@@ -64,6 +67,10 @@ class Calculation:
     placement: str = "all_rows"
     cast: str | None = None
 
+    @property
+    def has_formula(self) -> bool:
+        return self.type == "formula" and self.formula is not None
+
 
 class Skipped(NamedTuple):
     """A calculation that could not be applied."""
@@ -76,28 +83,38 @@ class Skipped(NamedTuple):
 
 
 class Derived(NamedTuple):
-    """The rows with their derived columns, and the calculations that were left out."""
+    """The rows with their derived columns, and what was left out.
+
+    Attributes:
+        rows: The rows.
+        skipped: The calculations that are faulty whatever the values, and were left out of all tables.
+        failures: For each calculation that only some tables had to do without: their groups, its ``name``, a ``reason``.
+    """
 
     rows: DataFrame
-    skipped: list[Skipped]
+    skipped: Sequence[Skipped] = ()
+    failures: Sequence[DataFrame] = ()
 
 
-def apply_formulas(rows: DataFrame, formulas: Mapping[str, str]) -> DataFrame:
-    """Add or replace columns by Spark SQL formulas, each seeing the results before it. A bad formula raises."""
+def apply_formulas(rows: DataFrame, formulas: Mapping[str, Formula]) -> DataFrame:
+    """Add or replace columns by formulas over single rows, each seeing the results before it. A bad formula raises."""
     for name, formula in formulas.items():
-        rows = rows.withColumn(name, F.expr(formula))
+        rows = rows.withColumn(name, as_column(formula))
     return rows
 
 
 def derive(rows: DataFrame, calculations: Sequence[Calculation], order: RowOrder, run_time: datetime) -> Derived:
-    """Apply calculations in order to every group. A faulty one changes nothing and the rest go on.
+    """Apply calculations in order to every table, or group of ``order``. A faulty one changes nothing; the rest go on.
 
-    A value that a formula cannot take gives null, whatever the session's ANSI setting, so that it fails no other row.
+    A division by zero or a bad cast gives null, whatever the session's ANSI setting. A formula that raises an error on
+    any row is skipped for that row's table alone. There a column that it would replace stays as it was. One that it
+    would add is null, and the calculations that read it are skipped too.
     """
-    if not any(calculation.formula or calculation.condition for calculation in calculations):
+    if not any(calculation.has_formula or calculation.condition for calculation in calculations):
         return _derive(rows, calculations, order, run_time)
-    derived, skipped = _derive(moved_to(lenient_session(rows.sparkSession), rows), calculations, order, run_time)
-    return Derived(moved_to(rows.sparkSession, derived), skipped)
+    spark = rows.sparkSession
+    derived, skipped, failures = _derive(moved_to(lenient_session(spark), rows), calculations, order, run_time)
+    return Derived(moved_to(spark, derived), skipped, [moved_to(spark, tables) for tables in failures])
 
 
 def _derive(rows: DataFrame, calculations: Sequence[Calculation], order: RowOrder, run_time: datetime) -> Derived:
@@ -107,19 +124,24 @@ def _derive(rows: DataFrame, calculations: Sequence[Calculation], order: RowOrde
     while waiting:
         run = waiting.popleft()
         try:
-            state = _apply(state, run, run_time)
+            ordered = _sorted_by(state, run[0].order_by)
+            state = _apply_formula(ordered, run[0]) if run[0].has_formula else _apply_measures(ordered, run, run_time)
         except (AnalysisException, ValueError) as error:
             if len(run) > 1:
                 waiting.extendleft([calculation] for calculation in reversed(run))
             else:
                 skipped.append(Skipped(run[0].name, str(error).strip().splitlines()[0]))
-    return Derived(state.rows.drop(*(name for name in state.order.by if name not in order.by)), skipped)
+    return Derived(state.rows.drop(*(name for name in state.order.by if name not in order.by)), skipped, state.failures)
 
 
 class _State(NamedTuple):
+    """The work so far. ``lacking`` gives, by lower-case name, the tables to which a column could not be added."""
+
     rows: DataFrame
     order: RowOrder
     has_split_window: bool = False
+    failures: tuple[DataFrame, ...] = ()
+    lacking: Mapping[str, DataFrame] = {}
 
 
 def _independent_runs(calculations: Sequence[Calculation]) -> list[list[Calculation]]:
@@ -127,34 +149,73 @@ def _independent_runs(calculations: Sequence[Calculation]) -> list[list[Calculat
     runs: list[list[Calculation]] = []
     for calculation in calculations:
         outputs = {earlier.name for earlier in runs[-1]} if runs else set()
-        if not runs or calculation.formula or calculation.order_by or outputs & {calculation.name, calculation.source}:
+        stands_apart = not runs or runs[-1][0].has_formula or calculation.has_formula or calculation.order_by
+        if stands_apart or outputs & {calculation.name, calculation.source}:
             runs.append([])
         runs[-1].append(calculation)
     return runs
 
 
-def _apply(state: _State, run: list[Calculation], run_time: datetime) -> _State:
-    rows, order, has_split_window = state
-    types = dict(rows.dtypes)
-    wanted = {calculation.name: _cast(_measure(calculation, types, run_time), calculation.cast) for calculation in run}
-    if run[0].order_by in types:
-        # Sort on a copy, so that the order outlives a later change to the column.
-        sort_key = f"_sort{len(order.by)}"
-        rows, order = rows.withColumn(sort_key, F.col(quoted(run[0].order_by))), order.led_by(sort_key)
-    if not any(measure.folds for measure in wanted.values()):
-        per_row = {name: measure.finish() for name, measure in wanted.items()}
-        return _State(rows.withColumns(per_row), order, has_split_window)
-    if has_split_window:
-        # A split window reads its input twice, so a chain of them would double the work with every link.
-        rows = checkpointed(rows)
-    order = order.fit(rows)
-    # A condition is SQL that lacks its left side, so the number that it tests needs a name.
-    tested = {
-        f"_tested_{item.source}": _as_number(F.col(quoted(item.source)), types[item.source])
-        for item in run
-        if item.condition and item.type == "cumulative_count"
-    }
-    return _State(order.measure(rows.withColumns(tested), wanted).drop(*tested), order, order.blocks is not None)
+def _sorted_by(state: _State, column: str | None) -> _State:
+    if column is None or column not in state.rows.columns:
+        return state
+    # Sort on a copy, so that the order outlives a later change to the column.
+    sort_key = f"_sort{len(state.order.by)}"
+    rows = state.rows.withColumn(sort_key, F.col(quoted(column)))
+    return state._replace(rows=rows, order=state.order.led_by(sort_key))
+
+
+def _apply_formula(state: _State, calculation: Calculation) -> _State:
+    rows, value, failing_rows = evaluate(state.rows, calculation.formula, state.order)
+    value = value.try_cast(calculation.cast) if calculation.cast else value
+    rows = rows.select(*map(quoted, state.rows.columns), value.alias("_new"))
+    reads = operands_of(rows.sparkSession, calculation.formula).names if state.lacking else set()
+    return _settle(state._replace(rows=rows), calculation.name, "_new", reads, failing_rows)
+
+
+def _apply_measures(state: _State, run: list[Calculation], run_time: datetime) -> _State:
+    rows, types = state.rows, dict(state.rows.dtypes)
+    wanted = {f"_new{n}": _cast(_measure(item, types, run_time), item.cast) for n, item in enumerate(run)}
+    if any(measure.folds for measure in wanted.values()):
+        if state.has_split_window:
+            # A split window reads its input twice, so a chain of them would double the work with every link.
+            rows = checkpointed(rows)
+        order = state.order.fit(rows)
+        # A condition is SQL that lacks its left side, so the number that it tests needs a name.
+        tested = {
+            f"_tested_{item.source}": _as_number(F.col(quoted(item.source)), types[item.source])
+            for item in run
+            if item.condition and item.type == "cumulative_count"
+        }
+        rows = order.measure(rows.withColumns(tested), wanted).drop(*tested)
+        state = state._replace(rows=rows, order=order, has_split_window=order.blocks is not None)
+    else:
+        state = state._replace(rows=rows.withColumns({name: measure.finish() for name, measure in wanted.items()}))
+    for result, item in zip(wanted, run):
+        state = _settle(state, item.name, result, {item.source.lower()} if item.source else set())
+    return state
+
+
+def _settle(state: _State, name: str, result: str, reads: set[str], failing_rows: DataFrame | None = None) -> _State:
+    """Make a result the named column, except in the tables where it failed or lacked a column that it reads."""
+    rows, order, value, earlier_type = state.rows, state.order, F.col(result), dict(state.rows.dtypes).get(name)
+    causes = [] if failing_rows is None else [failing_rows]
+    for read in sorted(reads & state.lacking.keys()):
+        causes.append(state.lacking[read].select(*order.group, F.lit(f"column {read} was skipped").alias("reason")))
+    lacking = {column: tables for column, tables in state.lacking.items() if column != name.lower()}
+    failed = per_table(causes, order)
+    if failed is None:
+        return state._replace(rows=rows.withColumn(name, value).drop(result), lacking=lacking)
+
+    unchanged = F.lit(None)
+    if earlier_type is None or name.lower() in reads & state.lacking.keys():
+        lacking[name.lower()] = failed if earlier_type is None else state.lacking[name.lower()]
+    if earlier_type is not None:
+        unchanged = converted(F.col(quoted(name)), earlier_type, dict(rows.dtypes)[result])
+    rows = lookup_join(rows, failed.withColumnRenamed("reason", "_reason"), order.group, F.struct(*map(quoted, order.by)))
+    rows = rows.withColumn(name, F.when(F.col("_reason").isNull(), value).otherwise(unchanged)).drop(result, "_reason")
+    failures = (*state.failures, failed.select(*order.group, F.lit(name).alias("name"), "reason"))
+    return state._replace(rows=rows, failures=failures, lacking=lacking)
 
 
 def _measure(calculation: Calculation, types: Mapping[str, str], run_time: datetime) -> Measure:
@@ -162,9 +223,7 @@ def _measure(calculation: Calculation, types: Mapping[str, str], run_time: datet
     if kind not in CALCULATION_TYPES:
         raise ValueError(f"unknown calculation type {kind!r}")
     if kind == "formula":
-        if not calculation.formula:
-            raise ValueError("no formula is given")
-        return _per_row(F.expr(f"({calculation.formula})"))
+        raise ValueError("no formula is given")
     if kind == "run_stamp":
         return _PLACEMENTS.get(calculation.placement, _per_row)(F.lit(run_time.strftime(calculation.format)))
     if kind == "position":

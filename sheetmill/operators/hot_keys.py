@@ -10,7 +10,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sheetmill.runtime import task_count
+from sheetmill.functions import quoted
+from sheetmill.runtime import MAX_BROADCAST_BYTES, MAX_BROADCAST_ROWS, task_count
 
 _BITMAP_WORDS = 1 << 20
 
@@ -29,6 +30,16 @@ def salted_join(
     return salted.join(copies, [*same_key, same_salt], how).drop("_salt", *aliases.values())
 
 
+def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Column | str) -> DataFrame:
+    """Left-join rows to a stored table of one row per key: by broadcast if it is measured to be small, else salted."""
+    count, size = table.agg(F.count("*"), F.sum(F.octet_length(F.struct("*").cast("string")))).first()
+    if count > MAX_BROADCAST_ROWS or (size or 0) > MAX_BROADCAST_BYTES:
+        return salted_join(rows, table, keys, spread_by)
+    aliases = {key: f"_other_{key}" for key in keys}
+    same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    return rows.join(F.broadcast(table.withColumnsRenamed(aliases)), same_key or None, "left").drop(*aliases.values())
+
+
 def with_group_totals(
     rows: DataFrame, keys: Sequence[str], totals: Sequence[Column], spread_by: Column | str
 ) -> DataFrame:
@@ -76,14 +87,19 @@ def with_sums_before(
 
 
 def selective_join(rows: DataFrame, wanted: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """An inner or semi join that finds few of the rows, and so discards most of the others before the shuffle.
+    """An inner or semi join that finds few of the rows, and so discards most of the others before the shuffle."""
+    return split_by_buckets(rows, wanted, [key])[0].join(wanted, key, how)
+
+
+def split_by_buckets(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key shares a hash bucket with a wanted one, and all others, which surely match none.
 
-    The wanted keys are hashed into a bitmap of a fixed 8 MiB, which is broadcast. The fuller it is, the more rows
-    reach the exact join behind it.
+    The rows are not shuffled. There are 2^26 buckets, so the bitmap of those in use, which is broadcast, has 8 MiB at
+    most. The more keys are wanted, the more rows share a bucket by chance. Keys need the same types on both sides.
     """
-    hashed = F.xxhash64(key)
+    hashed = F.xxhash64(*map(quoted, keys))
     word = F.pmod(F.shiftright(hashed, 6), F.lit(_BITMAP_WORDS))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
-    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    bitmap = F.broadcast(wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
     is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
-    return rows.join(F.broadcast(bitmap), is_set, "left_semi").join(wanted, key, how)
+    return rows.join(bitmap, is_set, "left_semi"), rows.join(bitmap, is_set, "left_anti")

@@ -51,6 +51,10 @@ class RowOrder:
         """The order after a stable sort on one more column."""
         return RowOrder(self.group, [column, *self.by], fitted=self.fitted and self.blocks is None)
 
+    def window(self) -> WindowSpec:
+        """The plain window, which sorts each group in a single task."""
+        return self._window(self.group)
+
     def fit(self, rows: DataFrame) -> RowOrder:
         """This order with cuts for the groups of ``rows`` that are too large for one task."""
         if self.fitted:

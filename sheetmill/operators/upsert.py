@@ -4,13 +4,16 @@ Incoming values carry a *version*, their place in load order, and merging keeps
 That is a ``max``, so it is pre-aggregated before the shuffle however often one key repeats, and the result
 does not depend on how rows are batched, on the order of the batches, or on a batch being applied twice.
 Stored values without a version lose to any incoming one.
+
+Only the stored rows that share a hash bucket with an incoming key take part. The others pass by the shuffle, so its
+size follows the load rather than the target.
 """
 
 from __future__ import annotations
 
 import operator
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from enum import StrEnum
 from functools import partial, reduce
 from typing import NamedTuple
@@ -18,14 +21,18 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheetmill.functions import is_numeric_type, parse_date, parse_number, quoted, strip
+from sheetmill.functions import quoted
 from sheetmill.operators.cleaning import clear_null_markers
+from sheetmill.operators.column_types import is_filled, with_types
+from sheetmill.operators.hot_keys import split_by_buckets
 
 LOAD_ORDER = ("modified_at", "file_id", "pos")
 QUARANTINE_KEY = ("source", "file_id", "pos")
 VERSION = "_version"
 # An optional column of incoming rows: the names of the columns that each row supplies. Without it, a row supplies all.
 SUPPLIED = "_supplied"
+# An optional column of stored changes: the number of the load that wrote each row.
+LOAD = "_load"
 
 
 class Mode(StrEnum):
@@ -83,27 +90,16 @@ def as_quarantine(rejected: DataFrame, source: str, target: str, keys: Sequence[
     )
 
 
-def conform(source: DataFrame, target: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def conform(source: DataFrame, target: DataFrame | Mapping[str, str], keep: Sequence[str] = ()) -> DataFrame:
     """The source's columns that the target has, in the target's types, and the columns ``keep``.
 
     Text is read the way sheets write it, and a value that does not fit its column becomes null.
     """
-    found = dict(source.dtypes)
-    shared = {name: kind for name, kind in target.dtypes if name in found and name not in keep}
+    stored = dict(target.dtypes) if isinstance(target, DataFrame) else target
+    shared = {name: kind for name, kind in stored.items() if name in source.columns and name not in keep}
     if not shared:
         raise ValueError("the source and the target have no column in common")
-    converted = []
-    for name, wanted in shared.items():
-        value = F.col(quoted(name))
-        if found[name] == wanted:
-            converted.append(value)
-        elif found[name] == "string" and wanted == "date":
-            converted.append(parse_date(value).alias(name))
-        elif found[name] == "string" and is_numeric_type(wanted):
-            converted.append(parse_number(value, wanted).alias(name))
-        else:
-            converted.append(value.try_cast(wanted).alias(name))
-    return source.select(*converted, *map(quoted, keep))
+    return with_types(source.select(*map(quoted, [*shared, *keep])), shared)
 
 
 def with_versions(source: DataFrame, keys: Sequence[str], order: Sequence[str], mode: Mode) -> DataFrame:
@@ -116,12 +112,7 @@ def with_versions(source: DataFrame, keys: Sequence[str], order: Sequence[str],
     columns = list(map(quoted, keys))
     for name, kind in values.items():
         value = F.col(quoted(name))
-        if overwrites:
-            is_set = F.array_contains(SUPPLIED, name)
-        elif kind == "string":
-            is_set = ~strip(value).isin("", "-")
-        else:
-            is_set = value.isNotNull() & ~value.isNaN() if kind in ("double", "float") else value.isNotNull()
+        is_set = F.array_contains(SUPPLIED, name) if overwrites else is_filled(value, kind)
         columns += [F.when(is_set, value).alias(name), F.when(is_set, version).alias(f"{VERSION}_{name}")]
     return source.select(*columns)
 
@@ -129,12 +120,12 @@ def with_versions(source: DataFrame, keys: Sequence[str], order: Sequence[str],
 def newest_values(frames: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     """One row per key, where each column has its newest value among the frames that have that column.
 
-    Versions are kept, so the result can be merged again. Between equal versions the later frame wins, which lets
-    a file that is loaded again under a corrected catalog replace its own earlier values.
+    Versions are kept, so the result can be merged again. Between equal versions the later load, or else the later
+    frame, wins. That lets a file that is loaded again under a corrected catalog replace its own earlier values.
     """
-    columns_of = [frame.columns for frame in frames]
+    columns_of = [[name for name in frame.columns if name != LOAD] for frame in frames]
     columns = list(dict.fromkeys(name for names in columns_of for name in names))
-    aggregates, output, turn = [], {name: quoted(name) for name in columns}, F.col("_frame")
+    aggregates, output, turn = [], {name: quoted(name) for name in columns}, F.col(LOAD)
     for number, ((version, holders), names) in enumerate(_bundles(columns_of, keys).items()):
         rank = [turn]
         if version:
@@ -142,7 +133,7 @@ def newest_values(frames: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame
             rank = [stamp, F.when(stamp.isNull(), -turn).otherwise(turn).alias("_turn")]
         bundle = F.struct(*rank, *map(quoted, names))
         if len(holders) < len(frames):
-            bundle = F.when(turn.isin(*holders), bundle)
+            bundle = F.when(F.col("_frame").isin(*holders), bundle)
         elif version:
             # A bundle that every frame has also yields its version, which then needs no aggregate of its own.
             names = [version, *names]
@@ -150,12 +141,24 @@ def newest_values(frames: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame
         output |= {name: f"_bundle{number}.{quoted(name)}" for name in names}
     unbundled = (name for name in columns if name.startswith(VERSION) and output[name] == quoted(name))
     aggregates += [F.max(quoted(name)).alias(name) for name in unbundled]
-    numbered = (frame.withColumn("_frame", F.lit(number)) for number, frame in enumerate(frames))
+    numbered = (
+        frame.withColumns({"_frame": F.lit(number), LOAD: turn.cast("int") if LOAD in frame.columns else F.lit(number)})
+        for number, frame in enumerate(frames)
+    )
     rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), numbered)
     merged = rows.groupBy(*map(quoted, keys)).agg(*aggregates) if aggregates else rows.dropDuplicates(keys)
     return merged.select(*output.values())
 
 
+def apply_changes(stored: DataFrame, changes: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """:func:`newest_values` of stored rows and changes to them, without shuffling the rows that no change touches."""
+    if not changes:
+        return stored
+    changed_keys = reduce(DataFrame.union, (rows.select(*map(quoted, keys)) for rows in changes))
+    touched, untouched = split_by_buckets(stored, changed_keys, keys)
+    return newest_values([touched, *changes], keys).unionByName(untouched, allowMissingColumns=True)
+
+
 def _bundles(columns_of: list[list[str]], keys: Sequence[str]) -> dict[tuple[str | None, tuple[int, ...]], list[str]]:
     """Value columns that are decided together, by their version column and the frames that have them."""
     columns = dict.fromkeys(name for names in columns_of for name in names)
@@ -172,6 +175,17 @@ def without_versions(rows: DataFrame) -> DataFrame:
     return rows.drop(*(name for name in rows.columns if name.startswith(VERSION)))
 
 
+class Upserted(NamedTuple):
+    """A target after a load: the rows that went through the merge, and those that passed by it."""
+
+    merged: DataFrame
+    untouched: DataFrame
+
+    def rows(self) -> DataFrame:
+        """All rows, each with its ``action``: ``inserted``, ``updated`` or ``kept``."""
+        return self.merged.unionByName(self.untouched.withColumn("action", F.lit("kept")))
+
+
 def upsert(
     target: DataFrame,
     source: DataFrame,
@@ -179,20 +193,26 @@ def upsert(
     mode: Mode = Mode.OVERWRITE,
     order: Sequence[str] = LOAD_ORDER,
 ) -> DataFrame:
-    """The target after the source's rows were applied in ``order``, with each row's ``action``.
+    """The target, which has one row per key, after the source's rows were applied in ``order``, with each ``action``.
 
     The action is ``inserted``, ``updated`` or ``kept``. Source columns that the target lacks are dropped, and
     target columns that the source lacks are untouched. Rows with a null key are left out; :func:`check_keys`
     returns them. A target that has only key columns gains the unseen rows and is otherwise kept.
     """
     accepted = check_keys(clear_null_markers(conform(source, target, keep=order)), keys).accepted
-    stored = target.withColumn("_stored", F.lit(True))
+    return merge_touched(target, accepted, keys, mode, order).rows()
+
+
+def merge_touched(
+    target: DataFrame, accepted: DataFrame, keys: Sequence[str], mode: Mode, order: Sequence[str] = LOAD_ORDER
+) -> Upserted:
+    """:func:`upsert` for rows that have a key and the target's types already. They are read more than once."""
+    touched, untouched = split_by_buckets(target, accepted, keys)
+    stored, columns = touched.withColumn("_stored", F.lit(True)), list(map(quoted, target.columns))
     if set(target.columns) == set(keys):
-        return (
-            stored.unionByName(accepted, allowMissingColumns=True)
-            .groupBy(*map(quoted, target.columns))
-            .agg(F.when(F.bool_or("_stored"), "kept").otherwise("inserted").alias("action"))
-        )
+        entries = stored.unionByName(accepted, allowMissingColumns=True).groupBy(*columns)
+        action = F.when(F.bool_or("_stored"), "kept").otherwise("inserted")
+        return Upserted(entries.agg(action.alias("action")), untouched)
     incoming = with_versions(accepted, keys, order, mode).withColumn("_incoming", F.lit(True))
     action = F.when(F.col("_stored").isNull(), "inserted").when(F.col("_incoming"), "updated").otherwise("kept")
-    return newest_values([stored, incoming], keys).select(*map(quoted, target.columns), action.alias("action"))
+    return Upserted(newest_values([stored, incoming], keys).select(*columns, action.alias("action")), untouched)

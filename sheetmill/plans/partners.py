@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +16,7 @@ from sheetmill.operators.ordering import RowOrder
 from sheetmill.operators.reshaping import merge_outer
 from sheetmill.plans.catalog import Merge, Table
 from sheetmill.plans.extraction import FILE, Extraction, extract_workbooks
-from sheetmill.plans.results import issue
+from sheetmill.plans.results import failure_issues, issue
 from sheetmill.plans.tables import cut_rows
 from sheetmill.plans.warehouse import Warehouse
 from sheetmill.runtime import Scratch, checkpointed, escape_glob
@@ -62,7 +64,7 @@ def merge_extracted(
         .agg(F.array(*(F.max(F.when(F.col("side") == side, upload))["file_id"] for side in (0, 1))).alias("file_ids"))
         .withColumn("has_both", F.size(F.array_compact("file_ids")) == 2)
     )
-    merged, skipped = _merge_newest(sides, newest, merge, suffixes, run_time)
+    merged, skipped, failures = _merge_newest(sides, newest, merge, suffixes, run_time)
     merged.write.parquet(f"{folder}/{title}")
     written = spark.read.schema(merged.schema).parquet(escape_glob(f"{folder}/{title}"))
     if warehouse.database:
@@ -70,7 +72,9 @@ def merge_extracted(
     files = newest.join(written.groupBy("carrier_id").count(), "carrier_id", "left").select(
         F.explode(F.array_compact("file_ids")).alias("file_id"), F.coalesce("count", F.lit(0)).alias("merged_rows")
     )
-    return Merged(written, files, _issues(newest, title, tables, skipped))
+    first_files = newest.select(F.col("file_ids")[0].alias("file_id"), "carrier_id")
+    issues = [_issues(newest, title, tables, skipped), *failure_issues(failures, first_files, title, on="carrier_id")]
+    return Merged(written, files, reduce(DataFrame.unionByName, issues))
 
 
 def _suffixes(spark: SparkSession, tables: dict[str, Table]) -> tuple[str, ...]:
@@ -90,11 +94,11 @@ def _merge_newest(
     places = [f"_place_{suffix}" for suffix in suffixes]
     paired = checkpointed(merge_outer(*chosen, ["carrier_id", merge.on], suffixes))
     calculations = [Calculation("pairing", "position"), *merge.calculations]
-    rows, skipped = derive(paired, calculations, RowOrder(["carrier_id"], [merge.on, *places]), run_time)
-    return Derived(rows.drop(*places), skipped)
+    derived = derive(paired, calculations, RowOrder(["carrier_id"], [merge.on, *places]), run_time)
+    return derived._replace(rows=derived.rows.drop(*places))
 
 
-def _issues(newest: DataFrame, title: str, tables: dict[str, Table], skipped: list[Skipped]) -> DataFrame:
+def _issues(newest: DataFrame, title: str, tables: dict[str, Table], skipped: Sequence[Skipped]) -> DataFrame:
     first, second = (f"no usable partner report {table.report}" for table in tables.values())
     lacking = issue("missing_partner", F.when(F.col("file_ids")[0].isNull(), first).otherwise(second), table=title)
     notes = [issue("skipped_calculation", str(item), table=title) for item in set(skipped)]

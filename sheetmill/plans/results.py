@@ -10,6 +10,7 @@ import json
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from sheetmill.functions import strip
 from sheetmill.operators.attempts import judge_files
 from sheetmill.operators.calculations import Skipped
+from sheetmill.operators.column_types import misfits
 from sheetmill.operators.cutting import TABLE
 from sheetmill.plans.catalog import Catalog
 from sheetmill.plans.extraction import Extraction, part_id
@@ -26,10 +28,11 @@ ISSUE_COLUMNS = ["file_id", "carrier_id", "kind", "sheet", "table_name", "item",
 
 Text = Column | str | None
 
+_EXAMPLE_LENGTH = 100
 _EXPECTED_PARTS = "array<struct<id string, table_name string, sheet string, place string, label string>>"
 
 
-def issue(kind: str, message: Text, sheet: Text = None, table: Text = None, item: Text = None) -> Column:
+def issue(kind: Text, message: Text, sheet: Text = None, table: Text = None, item: Text = None) -> Column:
     """One issue of a file, from Columns and constant texts; ``item`` is the part or column concerned."""
     fields = F.struct(*map(F.lit, [kind, sheet, table, item, message]))
     return fields.cast("struct<kind string, sheet string, table_name string, item string, message string>")
@@ -84,6 +87,30 @@ def issues_of(results: DataFrame, skipped: Mapping[str, Sequence[Skipped]]) -> D
     return results.select("file_id", "carrier_id", F.inline(F.concat(*lists)))
 
 
+def failure_issues(failures: Sequence[DataFrame], files: DataFrame, table: str, on: str = "file_id") -> list[DataFrame]:
+    """An issue for each of the files whose table had to do without a calculation."""
+    if not failures:
+        return []
+    finding = issue("skipped_calculation", F.concat_ws(": ", "name", "reason"), table=table, item=F.col("name"))
+    failed = reduce(DataFrame.union, failures).distinct().join(files.select("file_id", "carrier_id"), on)
+    return [failed.select("file_id", "carrier_id", F.inline(F.array(finding)))]
+
+
+def loss_issues(
+    rows: DataFrame, offered: Mapping[str, str], stored: Mapping[str, str], table: str, store: str
+) -> DataFrame:
+    """An issue for each file and offered column with values that the stored columns lack or cannot hold."""
+    column, count, example = F.col("column"), F.col("count"), F.left("example", F.lit(_EXAMPLE_LENGTH))
+    lost = F.format_string("%s cannot hold %d value(s) of %s, such as '%s'", F.lit(store), count, column, example)
+    kind = F.when(column.isin(list(stored)), "lost_value").otherwise("lost_column")
+    return (
+        rows.select("file_id", "carrier_id", "pos", F.inline(misfits(offered, stored)))
+        .groupBy("file_id", "carrier_id", column)
+        .agg(F.count("*").alias("count"), F.min_by("value", "pos").alias("example"))
+        .select("file_id", "carrier_id", F.inline(F.array(issue(kind, lost, table=table, item=column))))
+    )
+
+
 def _facts(extraction: Extraction) -> DataFrame:
     """Per file: its own columns, each sheet's error, each part's head, its keys. The catalog bounds these maps."""
     sheet_entry = F.when(F.col("sheet").isNotNull(), F.struct("sheet", "error"))

@@ -26,8 +26,8 @@ _PLACES = ["pos", "_place", "_row_count", "_row_idx"]
 
 def build_table(extraction: Extraction, catalog: Catalog, name: str, run_time: datetime) -> Derived:
     """A named table's rows: the file's columns, ``pos`` in sheet order, the ``_row_idx`` there, and its own columns."""
-    rows, skipped = _derived_rows(extraction, catalog, name, run_time)
-    return Derived(rows.drop(*(column for column in _helpers(rows) if column != "_row_idx")), skipped)
+    derived = _derived_rows(extraction, catalog, name, run_time)
+    return derived._replace(rows=derived.rows.drop(*(set(_helpers(derived.rows)) - {"_row_idx"})))
 
 
 def working_order(extraction: Extraction) -> RowOrder:
@@ -51,19 +51,19 @@ def build_text_table(extraction: Extraction, catalog: Catalog, name: str, run_ti
         return text
 
     if table.is_named:
-        rows, skipped = _derived_rows(extraction, catalog, name, run_time)
+        derived = _derived_rows(extraction, catalog, name, run_time)
         header = texts = F.array()
-        added = [column for column in rows.columns if column not in [*FILE, "pos", *_helpers(rows)]]
+        added = [column for column in derived.rows.columns if column not in [*FILE, "pos", *_helpers(derived.rows)]]
     else:
-        rows, skipped = headed_rows(extraction, name, table), []
+        derived = Derived(headed_rows(extraction, name, table))
         header, texts, added = F.col("header"), F.transform("header", sheet_text), [key.name for key in table.keys]
-    lines = rows.select(
+    lines = derived.rows.select(
         *FILE,
         F.col("_place").cast("int").alias("pos"),
         F.concat(header, F.lit(added)).alias("header"),
         F.concat(texts, F.array(*(F.col(quoted(column)).cast("string") for column in added))).alias("texts"),
     )
-    return Derived(lines, skipped)
+    return derived._replace(rows=lines)
 
 
 def cut_rows(extraction: Extraction, name: str, table: Table) -> DataFrame:
@@ -113,7 +113,7 @@ def _derived_rows(extraction: Extraction, catalog: Catalog, name: str, run_time:
     # A formula that is just a key's name gives that key on every row, wherever the key itself is placed.
     keys, calculations = {key.name: key for key in table.keys}, list(table.calculations)
     for number, calculation in enumerate(calculations):
-        if calculation.formula in keys:
+        if isinstance(calculation.formula, str) and calculation.formula in keys:
             rows = rows.withColumn(f"_key{number}", key_value(keys[calculation.formula]))
             calculations[number] = replace(calculation, formula=f"_key{number}")
     return derive(rows, calculations, working_order(extraction), run_time)

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import math
+from functools import reduce
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sheetmill.functions import parse_number
 from sheetmill.operators import measures, reshaping
-from sheetmill.operators.calculations import Calculation, apply_formulas, derive
+from sheetmill.operators.calculations import Calculation, Derived, apply_formulas, derive
 from sheetmill.operators.cutting import stripe_of
-from sheetmill.operators.hot_keys import salted_join
+from sheetmill.operators.hot_keys import lookup_join, salted_join
 from sheetmill.operators.ordering import RowOrder
 from sheetmill.operators.upsert import LOAD_ORDER, has_key, upsert
 from sheetmill.plans.staged import DAILY_MILEAGE, LINE_SPEEDS
@@ -169,10 +171,45 @@ def derive_columns(spark: SparkSession, data_dir: str) -> DataFrame:
         Calculation("closed", "run_stamp", format="%Y-%m-%d %H:%M:%S", placement="last_row"),
     ]
     rides = staged.select(*_ROW, "service_date", "planned_rides", "made_rides")
-    rows, skipped = derive(rides, calculations, FILE_ORDER, RUN_TIME)
-    issues = local_frame(spark, [item._asdict() for item in skipped], "name string, reason string")
-    issues.write.parquet(f"{new_folder(spark, 'derive_columns')}/issues")
-    return rows.drop("service_date", "planned_rides", "made_rides")
+    derived = derive(rides, calculations, FILE_ORDER, RUN_TIME)
+    _issues(derived).write.parquet(f"{new_folder(spark, 'derive_columns')}/issues")
+    return derived.rows.drop("service_date", "planned_rides", "made_rides")
+
+
+def table_formulas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each file's speeds with formulas of every form: SQL, Columns and a vectorised function, some over its totals.
+
+    A line that is no plain number makes the strict conversion fail. That file then does without it and without the
+    formula that builds on it, which is written as two issues; all other files and formulas are unaffected.
+    """
+
+    @F.pandas_udf("double")
+    def minutes_per_km(kmh: pd.Series) -> pd.Series:
+        return 60 / kmh.where(kmh > 0)
+
+    staged = spark.read.schema(SCHEMAS["speed_rows"]).parquet(f"{data_dir}/speed_rows.parquet")
+    strict_number = r"IF(line_no NOT RLIKE r'^[0-9]{1,9}\z', raise_error('no line number'), bigint(line_no))"
+    calculations = [
+        Calculation("kmh", formula=parse_number(F.col("speed"))),
+        Calculation("line_number", formula=strict_number),
+        Calculation("line_code", formula="coalesce(line_number, 0)"),
+        Calculation("share", formula="kmh / sum(kmh)"),
+        Calculation("pace", formula=minutes_per_km),
+        Calculation("pace_index", formula="pace / avg(pace)"),
+    ]
+    derived = derive(staged.select(*_ROW, "line_no", "speed"), calculations, FILE_ORDER, RUN_TIME)
+    issues = _issues(derived)
+    issues.write.parquet(f"{new_folder(spark, 'table_formulas')}/issues")
+    counts = issues.groupBy("file_id").agg(F.count("*").cast("int").alias("skipped_count"))
+    counted = lookup_join(derived.rows, counts, ["file_id"], stripe_of(F.col("pos")))
+    return counted.drop("line_no", "speed").fillna({"skipped_count": 0})
+
+
+def _issues(derived: Derived) -> DataFrame:
+    """``file_id, name, reason`` of each skipped calculation; one that all files did without has no ``file_id``."""
+    faulty = [item._asdict() for item in derived.skipped]
+    everywhere = local_frame(derived.rows.sparkSession, faulty, "file_id bigint, name string, reason string")
+    return reduce(DataFrame.union, derived.failures, everywhere)
 
 
 def mileage_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from sheetmill.operators.columns import SKIPPED_COLUMN
 from sheetmill.operators.cutting import Grids, table_cells
 from sheetmill.plans.catalog import Catalog, bundled_catalog
 from sheetmill.plans.extraction import Extraction, extract_grids, extract_workbooks, part_id
-from sheetmill.plans.results import file_results, issues_of
+from sheetmill.plans.results import failure_issues, file_results, issues_of
 from sheetmill.plans.tables import build_table, key_cell
 from sheetmill.queries import RUN_TIME
 from sheetmill.runtime import Scratch, checkpointed, concurrently, escape_glob, new_folder, settings_frame
@@ -73,10 +73,13 @@ def offered_rows(grids: Grids, catalog: Catalog, target: str, run_time: datetime
         named = (table.rows.select(F.lit(name).alias("table_name"), "*") for name, table in built.items())
         rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)
         skipped = {name: table.skipped for name, table in built.items()}
+        issues = [issues_of(file_results(extraction, catalog, run_time), skipped)]
+        for name, table in built.items():
+            issues += failure_issues(table.failures, extraction.files, name)
         concurrently(
             spark,
             lambda: clear_null_markers(rows.drop("_row_idx")).write.parquet(f"{folder}/rows"),
-            lambda: issues_of(file_results(extraction, catalog, run_time), skipped).write.parquet(f"{folder}/issues"),
+            lambda: reduce(DataFrame.unionByName, issues).write.parquet(f"{folder}/issues"),
         )
     return spark.read.parquet(escape_glob(f"{folder}/rows"))
 

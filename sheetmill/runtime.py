@@ -26,6 +26,7 @@ MAX_CONCURRENT_JOBS = 16
 MAX_SETTINGS_ROWS = 10_000
 MAX_SETTINGS_BYTES = 8 << 20
 MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_BYTES = 32 << 20
 # Of a longer list, Spark tells Parquet only the range.
 MAX_PUSHED_VALUES = 10
 

@@ -1,28 +1,35 @@
-"""A keyed table kept as plain Parquet folders.
+"""A keyed table as plain partitioned Parquet: loads are appended, and a snapshot is written when asked for.
 
-Parquet cannot be updated in place, so every load writes one new, numbered folder with only its own ``changes``, and
-reading merges the ``snapshot`` with the changes after it. When folders pile up, a load also takes in the newest of
-them, as far back as they are of similar size. So the cost of loading follows the size of the loads, and the snapshot is
-written again only once as much has changed as it holds.
+==================================  ===============================================================
+``changes/<columns>/_load=<n>``     The rows of load n. Loads with the same columns form one dataset.
+``snapshots/<n>-<tag>``             The whole table after load n. The first load is one.
+==================================  ===============================================================
 
-A folder counts once Spark has marked it complete, and nothing is ever overwritten or deleted, so a load that dies
-half-way leaves the table as it was. One job at a time may write to a table.
+Reading applies the later changes to the newest snapshot. A folder counts once Spark has marked it complete, and nothing
+is overwritten or deleted, so a job that dies half-way leaves the table as it was. One job at a time may load a table.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from sheetmill.functions import quoted
+from sheetmill.operators.column_types import widest, with_types
 from sheetmill.operators.upsert import (
+    LOAD,
     LOAD_ORDER,
     SUPPLIED,
+    VERSION,
     Mode,
+    apply_changes,
     conform,
     newest_values,
     with_versions,
@@ -30,22 +37,13 @@ from sheetmill.operators.upsert import (
 )
 from sheetmill.runtime import escape_glob, hadoop_path, scan_filter
 
-# How many folders a read may have to merge. More make loads cheaper and reads dearer.
-MAX_FOLDERS_SETTING = "spark.sheetmill.maxTableFolders"
-DEFAULT_MAX_FOLDERS = 32
 
+class _Contents(NamedTuple):
+    """The folder of the newest snapshot, the folders of the later loads by dataset, and the last load's number."""
 
-class _Folder(NamedTuple):
-    """The rows of the loads from number ``first`` to number ``last``."""
-
-    name: str
-    first: int
-    last: int
-
-    @classmethod
-    def named(cls, name: str) -> _Folder:
-        last, kind, _, *since = name.split("-")
-        return cls(name, 1 if kind == "snapshot" else int(since[-1] if since else last), int(last))
+    snapshot: str | None
+    changes: dict[str, list[str]]
+    last_load: int
 
 
 class KeyedTable:
@@ -66,106 +64,142 @@ class KeyedTable:
         self.keys = list(keys)
         self._spark = spark
         self._initial = initial
-        self._max_folders = int(spark.conf.get(MAX_FOLDERS_SETTING, str(DEFAULT_MAX_FOLDERS)))
         self._write_options = {f"parquet.bloom.filter.enabled#{name}": True for name in looked_up_by}
         self._write_options["parquet.bloom.filter.adaptive.enabled"] = True
         self._write_options["mapreduce.fileoutputcommitter.marksuccessfuljobs"] = True
-        self._opened: dict[str, DataFrame] = {}
+        self._schemas: dict[str, StructType] = {}
 
     def last_load(self) -> int:
         """The number of the last completed load; 0 before the first."""
-        return max((folder.last for folder in self._current_folders()), default=0)
+        return self._contents().last_load
 
     def is_written(self) -> bool:
         """Whether any load has completed."""
-        return bool(self._current_folders())
+        return self._contents().snapshot is not None
 
     def is_readable(self) -> bool:
         """Whether the table has columns yet, from initial rows or from a load."""
         return self._initial is not None or self.is_written()
 
-    def columns(self) -> list[str]:
-        """The table's columns, which its initial rows or else its first load settle."""
-        return without_versions(self._current_parts()[0]).columns
+    def types(self) -> dict[str, str]:
+        """The table's columns with their types; none before it is readable."""
+        stored = widest(dict(part.dtypes) for part in self._parts(self._contents()))
+        return {name: kind for name, kind in stored.items() if name != LOAD and not name.startswith(VERSION)}
+
+    def read(self, versions: bool = False) -> DataFrame:
+        """The table as it stands now. Later loads do not change the returned frame.
 
-    def read(self) -> DataFrame:
-        """The table as it stands now. Later loads do not change the returned frame."""
-        return self._merged(self._current_parts())
+        With ``versions``, loaded values keep their place in load order, which tells the row that they came from.
+        """
+        stored, *changes = self._aligned_parts(self._contents())
+        rows = apply_changes(stored, changes, self.keys)
+        return rows if versions else without_versions(rows)
 
     def lookup(self, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
         """The rows that match ``wanted`` on columns that never change within a key. Only those rows are merged."""
-        possible, keys = scan_filter(wanted, on), wanted.select(*on)
-        return self._merged([part.where(possible).join(keys, list(on), "semi") for part in self._current_parts()])
+        possible, keys = scan_filter(wanted, on), wanted.select(*map(quoted, on))
+        parts = [part.where(possible).join(keys, list(on), "semi") for part in self._aligned_parts(self._contents())]
+        return without_versions(newest_values(parts, self.keys) if parts[1:] else parts[0])
 
     def greatest(self, key: str) -> object:
         """The greatest value of a key column, or None. It takes a scan of that column and no merge."""
-        return reduce(DataFrame.union, (part.select(key) for part in self._current_parts())).agg(F.max(key)).first()[0]
-
-    def upsert(self, rows: DataFrame, order: Sequence[str] = LOAD_ORDER, mode: Mode = Mode.OVERWRITE) -> None:
-        """Apply rows as if all rows ever loaded had come in ``order``. Columns that the table lacks are dropped."""
-        folders = self._current_folders()
-        if parts := self._parts(folders[:1]):
-            rows = conform(rows, parts[0], keep=[*order, *({SUPPLIED} & set(rows.columns))])
-        self._apply(with_versions(rows, self.keys, order, mode), folders, is_merged=False)
+        parts = self._aligned_parts(self._contents())
+        return reduce(DataFrame.union, (part.select(key) for part in parts)).agg(F.max(key)).first()[0]
+
+    def upsert(
+        self, rows: DataFrame, order: Sequence[str] = LOAD_ORDER, mode: Mode = Mode.OVERWRITE, evolve: bool = False
+    ) -> None:
+        """Apply rows as if all rows ever loaded had come in ``order``.
+
+        The rows take the table's columns and types. With ``evolve`` the table takes theirs instead: it gains the new
+        columns, and widens the types that are too narrow. Stored rows are widened as they are read.
+        """
+        if not evolve and (types := self.types()):
+            rows = conform(rows, types, keep=[*order, *({SUPPLIED} & set(rows.columns))])
+        changes = with_versions(rows, self.keys, order, mode)
+        meets_initial_rows = self._initial is not None and not self.is_written()
+        self.add(changes if meets_initial_rows else newest_values([changes], self.keys))
 
     def add(self, rows: DataFrame) -> None:
-        """Add rows that are one per key and never change, such as findings. Adding them again adds nothing."""
-        self._apply(rows, self._current_folders(), is_merged=True)
+        """Add rows that are one per key, such as findings. They replace earlier rows with their keys."""
+        contents = self._contents()
+        if contents.snapshot is None:
+            stored, *changes = _aligned([*self._parts(contents), rows])
+            self._write_snapshot(apply_changes(stored, changes, self.keys), load=1)
+        else:
+            dataset = f"changes/{uuid.uuid5(uuid.NAMESPACE_OID, rows.schema.simpleString()).hex}"
+            # A load that died has used up its number.
+            number = max([contents.last_load, *map(_load_of, self._folders(f"changes/*/{LOAD}=*"))]) + 1
+            self._write(rows, dataset, f"{dataset}/{LOAD}={number}")
 
     def snapshot(self) -> str:
-        """The path of a folder that holds the whole table, for readers of plain Parquet. Writes one if needed."""
-        folders = self._current_folders()
-        if len(folders) != 1:
-            self._write(newest_values(self._parts(folders), self.keys), folders, kept=0)
-        return f"{self.path}/{self._current_folders()[0].name}"
-
-    def _apply(self, changes: DataFrame, folders: list[_Folder], is_merged: bool) -> None:
-        kept = len(folders) if len(folders) < self._max_folders else self._larger_than_the_rest(folders)
-        taken_in = list(map(self._open, folders[kept:])) if kept else self._parts(folders)
-        rows = changes if is_merged and not taken_in else newest_values([*taken_in, changes], self.keys)
-        self._write(rows, folders, kept)
-
-    def _larger_than_the_rest(self, folders: list[_Folder]) -> int:
-        """How many of the oldest folders are each larger than all newer ones together."""
-        located = (hadoop_path(self._spark, f"{self.path}/{folder.name}") for folder in folders)
-        sizes = [file_system.getContentSummary(path).getLength() for file_system, path in located]
-        return next((place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :])), len(sizes) - 1)
-
-    def _merged(self, parts: list[DataFrame]) -> DataFrame:
-        return without_versions(parts[0] if len(parts) == 1 else newest_values(parts, self.keys))
-
-    def _current_parts(self) -> list[DataFrame]:
-        if parts := self._parts(self._current_folders()):
-            return parts
+        """The path of a folder that holds the whole table, for readers of plain Parquet. Writes one if needed.
+
+        That also makes reads and lookups cheap again after many loads: they start from the snapshot, in which each file
+        covers a range of keys. It may be done beside a running load.
+        """
+        contents = self._contents()
+        if contents.changes or contents.snapshot is None:
+            stored, *changes = self._aligned_parts(contents)
+            keys = list(map(quoted, self.keys))
+            rows = apply_changes(stored, changes, self.keys).repartitionByRange(*keys).sortWithinPartitions(*keys)
+            self._write_snapshot(rows, contents.last_load)
+        return f"{self.path}/{self._contents().snapshot}"
+
+    def _contents(self) -> _Contents:
+        snapshot = next(filter(self._is_complete, sorted(self._folders("snapshots/*-*"), reverse=True)), None)
+        included = int(snapshot.removeprefix("snapshots/").partition("-")[0]) if snapshot else 0
+        later = [folder for folder in self._folders(f"changes/*/{LOAD}=*") if _load_of(folder) > included]
+        changes, last_load = defaultdict(list), included
+        for folder in filter(self._is_complete, sorted(later, key=_load_of)):
+            changes[folder.rpartition("/")[0]].append(folder)
+            last_load = _load_of(folder)
+        return _Contents(snapshot, changes, last_load)
+
+    def _folders(self, pattern: str) -> list[str]:
+        file_system, located = hadoop_path(self._spark, f"{escape_glob(self.path)}/{pattern}")
+        paths = (entry.getPath().toString().split("/") for entry in file_system.globStatus(located))
+        return ["/".join(path[-1 - pattern.count("/") :]) for path in paths]
+
+    def _is_complete(self, folder: str) -> bool:
+        file_system, marker = hadoop_path(self._spark, f"{self.path}/{folder}/_SUCCESS")
+        return file_system.exists(marker)
+
+    def _parts(self, contents: _Contents) -> list[DataFrame]:
+        """The stored rows, then each dataset of changes."""
+        if contents.snapshot is None:
+            return [] if self._initial is None else [self._initial]
+        datasets = {contents.snapshot: [contents.snapshot], **contents.changes}
+        return [self._open(dataset, folders) for dataset, folders in datasets.items()]
+
+    def _aligned_parts(self, contents: _Contents) -> list[DataFrame]:
+        if parts := self._parts(contents):
+            return _aligned(parts)
         raise FileNotFoundError(f"nothing has been loaded into {self.path}")
 
-    def _current_folders(self) -> list[_Folder]:
-        """The newest complete folders that together hold all loads, oldest first."""
-        file_system, pattern = hadoop_path(self._spark, f"{escape_glob(self.path)}/[0-9]*-*-*")
-        folders: list[_Folder] = []
-        for entry in reversed(file_system.globStatus(pattern)):
-            folder = _Folder.named(entry.getPath().getName())
-            is_taken_in = bool(folders) and folder.last >= folders[0].first
-            if not is_taken_in and file_system.exists(entry.getPath().suffix("/_SUCCESS")):
-                folders.insert(0, folder)
-                if folder.first == 1:
-                    break
-        return folders
-
-    def _parts(self, folders: list[_Folder]) -> list[DataFrame]:
-        return list(map(self._open, folders)) if folders or self._initial is None else [self._initial]
-
-    def _open(self, folder: _Folder) -> DataFrame:
-        if folder.name not in self._opened:
-            self._opened[folder.name] = self._spark.read.parquet(escape_glob(f"{self.path}/{folder.name}"))
-        return self._opened[folder.name]
-
-    def _write(self, rows: DataFrame, folders: list[_Folder], kept: int) -> None:
-        """Write the folder that takes the place of all but the first ``kept`` ones."""
-        number, tag = folders[-1].last + 1 if folders else 1, uuid.uuid4().hex[:8]
-        content = f"changes-{tag}-from-{folders[kept - 1].last + 1}" if kept else f"snapshot-{tag}"
-        name = f"{number:010d}-{content}"
-        rows.write.options(**self._write_options).parquet(f"{self.path}/{name}")
-        self._opened[name] = self._spark.read.schema(rows.schema).parquet(escape_glob(f"{self.path}/{name}"))
-        for folder in folders[kept:]:
-            self._opened.pop(folder.name, None)
+    def _open(self, dataset: str, folders: list[str]) -> DataFrame:
+        reader = self._spark.read.option("basePath", f"{self.path}/{dataset}")
+        if dataset in self._schemas:
+            reader.schema(self._schemas[dataset])
+        rows = reader.parquet(*(escape_glob(f"{self.path}/{folder}") for folder in folders))
+        self._schemas[dataset] = rows.schema
+        return rows
+
+    def _write_snapshot(self, rows: DataFrame, load: int) -> None:
+        folder = f"snapshots/{load:010d}-{uuid.uuid4().hex[:8]}"
+        self._write(rows, folder, folder)
+
+    def _write(self, rows: DataFrame, dataset: str, folder: str) -> None:
+        rows.write.options(**self._write_options).parquet(f"{self.path}/{folder}")
+        self._schemas[dataset] = rows.schema
+
+
+def _load_of(folder: str) -> int:
+    return int(folder.rpartition("=")[2])
+
+
+def _aligned(parts: list[DataFrame]) -> list[DataFrame]:
+    """The parts with each column in the widest type that any of them gives it."""
+    types = widest(dict(part.dtypes) for part in parts)
+    values = {name: kind for name, kind in types.items() if not name.startswith(VERSION)}
+    return [with_types(part, values) for part in parts]

@@ -6,12 +6,15 @@ from sheetmill.plans.partners import merge_partners
 from sheetmill.plans.warehouse import Warehouse
 from sheetmill.runtime import build_session
 from sheetmill.sinks.database import Database
-from sheetmill.streaming import watch_arrivals, watch_folder, watch_workbooks
+from sheetmill.sources.folders import UploadFolder
+from sheetmill.streaming.notices import watch_arrivals, watch_waiting_notices
+from sheetmill.streaming.workbooks import watch_folder, watch_workbooks
 
 __all__ = [
     "Catalog",
     "CatalogError",
     "Database",
+    "UploadFolder",
     "Warehouse",
     "build_session",
     "bundled_catalog",
@@ -23,5 +26,6 @@ __all__ = [
     "resume",
     "watch_arrivals",
     "watch_folder",
+    "watch_waiting_notices",
     "watch_workbooks",
 ]

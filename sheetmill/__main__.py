@@ -15,8 +15,8 @@ from sheetmill.plans.warehouse import Warehouse
 from sheetmill.queries.trials import propose_columns
 from sheetmill.runtime import build_session
 from sheetmill.sinks.database import Database
-from sheetmill.sources.objects import batch_inputs, read_folder
-from sheetmill.streaming import watch_folder
+from sheetmill.sources.folders import UploadFolder
+from sheetmill.streaming.workbooks import SWEEP_SECONDS, watch_folder
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -26,9 +26,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _parser() -> argparse.ArgumentParser:
-    reading = argparse.ArgumentParser(add_help=False)
-    reading.add_argument("source", help="a folder of workbooks, or one workbook")
-    reading.add_argument("--catalog", help="a TOML catalog (default: the bundled transit reports)")
+    described = argparse.ArgumentParser(add_help=False)
+    described.add_argument("--catalog", help="a TOML catalog (default: the bundled transit reports)")
+    reading = argparse.ArgumentParser(add_help=False, parents=[described])
+    reading.add_argument("source", help="a folder of workbooks, or one workbook, on any Hadoop file system")
     reading.add_argument("--carrier", type=int, default=0, help="the carrier of files outside carrier_id=<n> folders")
     loading = argparse.ArgumentParser(add_help=False, parents=[reading])
     loading.add_argument("warehouse", help="the folder that receives the targets and reports")
@@ -41,31 +42,41 @@ def _parser() -> argparse.ArgumentParser:
     jobs.add_parser("draft", parents=[reading], help="propose missing column lists").set_defaults(run=_draft)
     watch = jobs.add_parser("watch", parents=[loading], help="load new workbooks as a stream")
     watch.add_argument("--every", help="keep watching at this interval, such as '1 minute' (default: stop when done)")
+    watch.add_argument("--sweep", type=float, default=SWEEP_SECONDS, help="seconds between looks for replaced files")
     watch.set_defaults(run=_watch)
+    compact = jobs.add_parser("compact", parents=[described], help="write a snapshot of every table")
+    compact.add_argument("warehouse", help="the folder that holds the targets and reports")
+    compact.set_defaults(run=_compact)
     return parser
 
 
 def _ingest(options: argparse.Namespace, catalog: Catalog) -> int:
-    return _report(ingest(options.source, _warehouse(options, catalog), carrier_id=options.carrier))
+    return _report(ingest(_folder(options), _warehouse(options, catalog)))
 
 
 def _resume(options: argparse.Namespace, catalog: Catalog) -> int:
-    return _report(resume(_workbooks(options), _warehouse(options, catalog)))
+    return _report(resume(_folder(options).workbooks(), _warehouse(options, catalog)))
 
 
 def _watch(options: argparse.Namespace, catalog: Catalog) -> int:
-    watch_folder(options.source, _warehouse(options, catalog), options.carrier, every=options.every).awaitTermination()
+    warehouse = _warehouse(options, catalog)
+    watch_folder(_folder(options), warehouse, every=options.every, sweep_seconds=options.sweep).awaitTermination()
+    return 0
+
+
+def _compact(options: argparse.Namespace, catalog: Catalog) -> int:
+    print(*Warehouse(build_session(), options.warehouse, catalog).compact(), sep="\n")
     return 0
 
 
 def _draft(options: argparse.Namespace, catalog: Catalog) -> int:
-    for table, columns in propose_columns(_workbooks(options), catalog).items():
+    for table, columns in propose_columns(_folder(options).workbooks(), catalog).items():
         print(f"[tables.{table}]\ncolumns = {json.dumps(columns, ensure_ascii=False)}")
     return 0
 
 
-def _workbooks(options: argparse.Namespace) -> DataFrame:
-    return batch_inputs(read_folder(build_session(), options.source, options.carrier), prefix="")
+def _folder(options: argparse.Namespace) -> UploadFolder:
+    return UploadFolder(build_session(), options.source, options.carrier)
 
 
 def _warehouse(options: argparse.Namespace, catalog: Catalog) -> Warehouse:

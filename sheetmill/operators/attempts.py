@@ -24,19 +24,23 @@ FILE_NAME = ["carrier_id", "file_name"]
 CREATION_ORDER = ["created_at", "attempt_id"]
 
 
-def with_version_at(lookups: DataFrame, objects: DataFrame, time: str, lookup_id: str) -> DataFrame:
-    """Add the ``file_id`` and ``size_bytes`` of the object's version that was current at each lookup's time.
+def with_version_at(
+    lookups: DataFrame, objects: DataFrame, time: str, lookup_id: str, or_first: bool = False
+) -> DataFrame:
+    """Add the ``file_id``, ``size_bytes`` and ``uploaded_at`` of the version that was current at each lookup's time.
+
+    With ``or_first``, a lookup that is earlier than all versions of its object gets the first to become current.
 
     This is an as-of join. Versions and lookups are laid on one timeline per object and the latest version is
     carried forward, so an object that is uploaded and looked up very often never pairs all with all.
     """
-    versions = objects.select(
-        *OBJECT,
-        F.col("modified_at").alias("_time"),
-        F.lit(False).alias("_asks"),
-        F.col("file_id").alias("_id"),
-        F.struct("file_id", "size_bytes").alias("_upload"),
-    )
+    upload = F.struct("file_id", "size_bytes", F.col("modified_at").alias("uploaded_at"))
+    versions = objects.select(*OBJECT, upload.alias("_upload"), F.col("modified_at").alias("_time"))
+    if or_first:
+        first = F.min_by(upload, F.struct("modified_at", F.bitwise_not("file_id"))).alias("_upload")
+        since_ever = F.lit(datetime.min.isoformat()).cast("timestamp_ntz").alias("_time")
+        versions = versions.union(objects.groupBy(*OBJECT).agg(first, since_ever))
+    versions = versions.withColumns({"_asks": F.lit(False), "_id": F.col("_upload.file_id")})
     asking = lookups.withColumns({"_time": F.col(time), "_asks": F.lit(True), "_id": F.col(lookup_id)})
     timeline = checkpointed(asking.unionByName(versions, allowMissingColumns=True))
     latest = {"_upload": measures.latest_value(F.col("_upload"))}
@@ -46,7 +50,12 @@ def with_version_at(lookups: DataFrame, objects: DataFrame, time: str, lookup_id
 
 def attempts_for(notices: DataFrame, objects: DataFrame) -> DataFrame:
     """The attempt to open for each decoded notice that names an object, with the version that it announces."""
-    return with_version_at(notices.where(F.col("object_key").isNotNull()), objects, "event_time", "event_id").select(
+    return as_attempts(with_version_at(notices.where(F.isnotnull("object_key")), objects, "event_time", "event_id"))
+
+
+def as_attempts(notices: DataFrame) -> DataFrame:
+    """Notices with the ``file_id`` and ``size_bytes`` of their versions, as the attempts to open for them."""
+    return notices.select(
         "event_id",
         "file_id",
         *OBJECT,

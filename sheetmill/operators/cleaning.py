@@ -117,10 +117,10 @@ def _date_vote(text: Column, values_seen: Column) -> Column:
     return F.when(abstains, 0).when(parse_date(text, [SLASHED_PADDED]).isNull(), -1).otherwise(1)
 
 
-def infer_column_types(cells: DataFrame, column: Sequence[str]) -> DataFrame:
+def infer_column_types(cells: DataFrame, column: Sequence[str], *more: Column) -> DataFrame:
     """A database type for each column, judged on all its cells. ``column`` names what identifies one.
 
-    Gives ``value_count``, ``null_count`` (blanks and dashes), ``max_length`` and ``sql_type``.
+    Gives ``value_count``, ``null_count`` (blanks and dashes), ``max_length``, ``sql_type`` and ``more`` aggregates.
     """
     cell, text, natures = F.col("cell"), F.col("text"), F.col("natures")
     nature = (
@@ -147,6 +147,7 @@ def infer_column_types(cells: DataFrame, column: Sequence[str]) -> DataFrame:
             F.count_if(text.isNull()).alias("null_count"),
             F.max(F.length(text)).alias("max_length"),
             F.bit_or(nature).alias("natures"),
+            *more,
         )
         .withColumn("sql_type", sql_type)
         .drop("natures")

@@ -31,6 +31,8 @@ QUARANTINE_KEY = ("source", "file_id", "pos")
 VERSION = "_version"
 # An optional column of incoming rows: the names of the columns that each row supplies. Without it, a row supplies all.
 SUPPLIED = "_supplied"
+# An optional column of incoming rows without a key: their texts as JSON, which the quarantine then shows.
+WRITTEN = "_written"
 # An optional column of stored changes: the number of the load that wrote each row.
 LOAD = "_load"
 
@@ -77,6 +79,7 @@ def as_quarantine(rejected: DataFrame, source: str, target: str, keys: Sequence[
     """Rejected rows of any table in one shape: their origin and target, their first null key, and all as JSON."""
     origin = (*LOAD_ORDER, "carrier_id", "_row_idx", SUPPLIED)
     values = F.struct(*(quoted(name) for name in rejected.columns if name not in origin))
+    row = F.col(WRITTEN) if WRITTEN in rejected.columns else F.to_json(values, {"ignoreNullFields": "false"})
     return rejected.select(
         F.lit(source).alias("source"),
         "file_id",
@@ -86,7 +89,7 @@ def as_quarantine(rejected: DataFrame, source: str, target: str, keys: Sequence[
         F.lit(sheet).cast("string").alias("sheet"),
         F.col("_row_idx").alias("row_idx"),
         F.coalesce(*(F.when(F.col(quoted(key)).isNull(), key) for key in keys)).alias("null_key"),
-        F.to_json(values, {"ignoreNullFields": "false"}).alias("row"),
+        row.alias("row"),
     )
 
 

@@ -17,7 +17,8 @@ from sheetmill.plans.partners import merge_extracted
 from sheetmill.plans.results import file_outcomes
 from sheetmill.plans.warehouse import Warehouse
 from sheetmill.runtime import Scratch, concurrently, escape_glob, local_frame, spread
-from sheetmill.sources.objects import batch_inputs, fetch, is_file, read_folder
+from sheetmill.sources.folders import UploadFolder
+from sheetmill.sources.objects import batch_inputs, fetch
 
 
 def load_workbooks(objects: DataFrame, warehouse: Warehouse, run_time: datetime, scratch: Scratch) -> Load:
@@ -25,14 +26,19 @@ def load_workbooks(objects: DataFrame, warehouse: Warehouse, run_time: datetime,
     return load(extract_workbooks(objects, warehouse.catalog, scratch), warehouse, run_time, scratch)
 
 
-def ingest(
-    source: DataFrame | str, warehouse: Warehouse, run_time: datetime | None = None, carrier_id: int = 0
-) -> DataFrame:
+def load_on_record(objects: DataFrame, warehouse: Warehouse, run_time: datetime, scratch: Scratch) -> DataFrame:
+    """Load the objects, enter each one's outcome among the warehouse's ``file_outcomes``, and return those."""
+    results = load_workbooks(objects, warehouse, run_time, scratch).results
+    outcomes = with_archive_paths(file_outcomes(results)).select(*warehouse.file_outcomes.types())
+    warehouse.file_outcomes.add(outcomes)
+    return outcomes
+
+
+def ingest(source: DataFrame | UploadFolder | str, warehouse: Warehouse, run_time: datetime | None = None) -> DataFrame:
     """Load the xlsx and xls files of a source, and return each file's outcome.
 
-    The source is an objects table, of which the keys under ``input/`` are taken, or the path of a folder or of
-    one file (see :func:`sheetmill.sources.folders.read_folder` for ``carrier_id``). A file whose name fits no
-    report is ``skipped``, unless it was asked for by name; then it has ``failed``.
+    The source is an objects table, of which the keys under ``input/`` are taken, or a folder, or one file. A file
+    whose name fits no report is ``skipped``, unless it was asked for by name; then it has ``failed``.
 
     Every file gets a ledger attempt, opened before anything is loaded and closed last; there a skipped file counts as
     failed. The run's folder receives the catalog's merged tables, the ``outcomes``, an archive ``manifest`` of the
@@ -42,8 +48,8 @@ def ingest(
     if isinstance(source, DataFrame):
         objects, unrouted_status = batch_inputs(spread(source)), "skipped"
     else:
-        objects = batch_inputs(read_folder(spark, source, carrier_id), prefix="")
-        unrouted_status = "failed" if is_file(source) else "skipped"
+        folder = UploadFolder(spark, source) if isinstance(source, str) else source
+        objects, unrouted_status = folder.workbooks(), "failed" if folder.is_file() else "skipped"
     run = warehouse.new_run_folder(run_time)
     with Scratch(spark) as scratch:
         attempts, extraction = concurrently(

@@ -42,6 +42,9 @@ class Part:
         columns: Names and types by position, written ``"name type"``. Without them the sheet's headers name the
             columns, and the values in all files decide their types.
         types: Types for some of the columns of a part without ``columns``, by name.
+        lossless: In a part without ``columns``, read each value by itself instead of by its column's majority. A date
+            is then a date wherever it stands, no other text is dropped for it, and only rows with a key count for a
+            column's type. Any split of the files into loads gives exactly the same target.
         label: What issues call this part of a table of several; by default its number.
         col_count: The width of a titled table, counted from the title's column.
         from_end: Take the last ``col_count`` columns instead.
@@ -65,6 +68,7 @@ class Part:
     header_row: int | None = None
     columns: Sequence[TypedColumn] = ()
     types: Mapping[str, str] = field(default_factory=dict)
+    lossless: bool = False
     label: str | None = None
     col_count: int | None = None
     from_end: bool = False
@@ -90,6 +94,7 @@ class Part:
         names = [column.name for column in self.columns if column.name != SKIPPED_COLUMN]
         _require(len(names) == len(set(names)), "a column is named twice")
         _require(not (self.columns and self.types), "give types within columns")
+        _require(not (self.lossless and (self.columns or self.fill)), "lossless goes with neither columns nor fill")
         for _, data_type in [*self.columns, *self.types.items()]:
             check_cell_type(data_type)
 
@@ -207,11 +212,14 @@ class Target:
             of each carrier's newest table.
         mode: ``overwrite`` or ``keep_existing``.
         csv: Also export the keyed table as CSV.
+        evolve: Let loads add columns and widen types, as they always do where sheets name the columns. Otherwise the
+            stored columns prevail, and what they cannot hold is reported as issues.
     """
 
     key: Sequence[str] = ()
     mode: Mode = Mode.OVERWRITE
     csv: bool = False
+    evolve: bool = False
 
 
 @dataclass(frozen=True)
@@ -271,6 +279,10 @@ class Catalog:
         """The key of the target that a table feeds; empty if that is only a CSV export."""
         return self.targets[self.tables[table].target].key
 
+    def evolves(self, target: str) -> bool:
+        """Whether loads may add columns to a target and widen its types."""
+        return self.targets[target].evolve or not all(self.tables[name].is_named for name in self.tables_of(target))
+
     def sheets_by_report(self) -> dict[str, list[str]]:
         """The sheets that must be decoded for each report."""
         sheets: dict[str, dict] = {}

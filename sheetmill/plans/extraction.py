@@ -9,7 +9,7 @@ from __future__ import annotations
 from dataclasses import asdict
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetmill.functions import report_name
@@ -51,6 +51,12 @@ class Extraction(NamedTuple):
     keys: DataFrame | None
     all_short: bool
 
+    def of_files(self, condition: Column) -> Extraction:
+        """What was read from the files that meet a condition on ``file_id``, ``carrier_id`` and ``modified_at``."""
+        files, heads, parts = (rows.where(condition) for rows in (self.files, self.heads, self.parts))
+        keys = None if self.keys is None else self.keys.join(files, "file_id", "semi")
+        return Extraction(files, self.sheets.join(files, "file_id", "semi"), heads, parts, keys, self.all_short)
+
 
 def part_id(table: str, number: int) -> str:
     """The ``table_id`` under which a table's part is cut."""

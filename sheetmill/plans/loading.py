@@ -1,13 +1,13 @@
 """Loading an extraction into a warehouse. Batch and streaming jobs all end here.
 
 A load can be repeated, and loads can come in any order: the targets end as if every file had been loaded once,
-in order of upload time.
+in order of upload time. No value is lost unseen: a target either grows to hold it, or the file gets an issue.
 """
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Sequence
+import threading
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import partial, reduce
 from typing import NamedTuple
@@ -17,18 +17,20 @@ from pyspark.sql import functions as F
 
 from sheetmill.operators.calculations import Skipped
 from sheetmill.operators.cleaning import clear_null_markers
-from sheetmill.operators.upsert import SUPPLIED, as_quarantine, check_keys
+from sheetmill.operators.column_types import UNTYPED, untyped_as_text, wider, widest
+from sheetmill.operators.upsert import SUPPLIED, WRITTEN, as_quarantine, check_keys
 from sheetmill.plans import sheet_headers
 from sheetmill.plans.extraction import Extraction
-from sheetmill.plans.results import file_results, issue, issues_of
+from sheetmill.plans.results import failure_issues, file_results, issues_of, loss_issues
 from sheetmill.plans.sheet_headers import FoundColumn
 from sheetmill.plans.tables import build_table, build_text_table, headed_rows, working_order
-from sheetmill.plans.warehouse import Warehouse
-from sheetmill.runtime import Scratch, concurrently
+from sheetmill.plans.warehouse import SCHEMA_CHANGES, Warehouse
+from sheetmill.runtime import Scratch, concurrently, local_frame
 from sheetmill.sinks.csv import export_csv, export_with_own_headers
 
-_LOG = logging.getLogger(__name__)
 _ORDER = ("modified_at", "file_id", "_table", "pos")
+# Targets are loaded side by side, but share one table of schema changes.
+_ONE_RECORDER = threading.Lock()
 
 
 class Load(NamedTuple):
@@ -48,7 +50,7 @@ class Load(NamedTuple):
 class _Built(NamedTuple):
     rows: DataFrame
     skipped: Sequence[Skipped]
-    issues: Sequence[DataFrame] = ()
+    failures: Sequence[DataFrame]
     found_columns: Sequence[FoundColumn] | None = None
 
 
@@ -64,14 +66,17 @@ def load(extraction: Extraction, warehouse: Warehouse, run_time: datetime, scrat
     )
     offered = {name: table.rows for name, table in zip(tables, built)}
     skipped = {name: table.skipped for name, table in zip(tables, built)}
-    issues = [issues_of(results, skipped), *(found for table in built for found in table.issues)]
+    issues = [issues_of(results, skipped)]
+    for name, table in zip(tables, built):
+        issues += failure_issues(table.failures, extraction.files, name) + _losses(warehouse, name, table.rows)
     found = {name: table.found_columns for name, table in zip(tables, built) if table.found_columns is not None}
-    # The first load settles a target's columns, so one that sheets have to name waits for its first sheet.
+    # A target whose columns the sheets have to name waits for its first sheet.
     waiting = {catalog.tables[name].target for name, columns in found.items() if not columns}
     ready = [name for name in targets if name not in waiting]
     concurrently(
         warehouse.spark,
-        *(partial(_upsert if catalog.targets[name].key else _export, warehouse, name, offered) for name in ready),
+        *(partial(_upsert, warehouse, name, offered, run_time) for name in ready if catalog.targets[name].key),
+        *(partial(_export, warehouse, name, offered) for name in ready if not catalog.targets[name].key),
         partial(_quarantine, warehouse, offered),
         lambda: warehouse.issues.add(reduce(DataFrame.unionByName, issues)),
     )
@@ -100,8 +105,8 @@ def _build(extraction: Extraction, warehouse: Warehouse, name: str, run_time: da
     table, key = catalog.tables[name], catalog.key_of(name)
     if not table.is_named and (key or table.calculations or table.parts[0].fill or table.parts[0].types):
         return _build_by_headers(extraction, warehouse, name, run_time, scratch)
-    rows, skipped = (build_table if key else build_text_table)(extraction, catalog, name, run_time)
-    return _Built(scratch.save(clear_null_markers(rows) if key else rows), skipped)
+    rows, skipped, failures = (build_table if key else build_text_table)(extraction, catalog, name, run_time)
+    return _Built(scratch.save(clear_null_markers(rows) if key else rows), skipped, failures)
 
 
 def _build_by_headers(
@@ -109,17 +114,38 @@ def _build_by_headers(
 ) -> _Built:
     table, key = warehouse.catalog.tables[name], warehouse.catalog.key_of(name)
     rows, order = headed_rows(extraction, name, table), working_order(extraction)
-    cells, skipped, complaints = sheet_headers.finish_cells(rows, table, order, run_time, scratch)
-    finding = F.inline(F.array(issue("skipped_calculation", F.col("message"), table=name)))
-    issues = [files.select("file_id", "carrier_id", finding) for files in complaints]
+    cells, skipped, failures = sheet_headers.finish_cells(rows, table, order, run_time, scratch)
     if not key:
-        return _Built(scratch.save(sheet_headers.as_text_rows(cells)), skipped, issues)
-    found, target = sheet_headers.find_columns(cells), warehouse.targets[table.target]
-    stored = dict(target.read().dtypes) if target.is_readable() else {}
-    # A column that is stored as text keeps each cell's own wording, also in a load that has only numbers for it.
-    types = {column.stored_name: "string" for column in found if stored.get(column.stored_name) == "string"}
-    types |= {column: "string" for column in key if column not in dict(found)} | table.parts[0].types
-    return _Built(scratch.save(sheet_headers.as_typed_rows(cells, found, types)), skipped, issues, found)
+        return _Built(scratch.save(sheet_headers.as_text_rows(cells)), skipped, failures)
+    named, stored = scratch.save(sheet_headers.by_name(cells)), warehouse.targets[table.target].types()
+    found = sheet_headers.find_columns(named, key if table.parts[0].lossless else ())
+    types = dict.fromkeys(key, UNTYPED)
+    for column in found:
+        # Cells that go into a text column keep their own wording, also in a load that has only numbers for it.
+        is_text = wider(stored.get(column.stored_name, UNTYPED), column.spark_type) == "string"
+        types[column.stored_name] = "string" if is_text else column.spark_type
+    typed = sheet_headers.as_typed_rows(named, found, types | table.parts[0].types, key)
+    return _Built(scratch.save(typed), skipped, failures, found)
+
+
+def _values(rows: DataFrame) -> dict[str, str]:
+    """The columns that rows offer to their target, with their types."""
+    return {name: kind for name, kind in rows.dtypes if name not in (*_ORDER, "_row_idx", SUPPLIED, WRITTEN)}
+
+
+def _losses(warehouse: Warehouse, table: str, rows: DataFrame) -> list[DataFrame]:
+    """Issues for the values of a table that its target, or the target's copy in the database, will not take."""
+    catalog, offered = warehouse.catalog, _values(rows)
+    target, stores = catalog.tables[table].target, {}
+    if catalog.key_of(table) and not catalog.evolves(target):
+        stores[f"target {target}"] = warehouse.targets[target].types()
+    if catalog.key_of(table) and warehouse.database:
+        stores[f"database table {target}"] = warehouse.database.types(target)
+    return [
+        loss_issues(check_keys(rows, catalog.key_of(table)).accepted, offered, stored, table, store)
+        for store, stored in stores.items()
+        if stored and not offered.items() <= stored.items()
+    ]
 
 
 def _stacked(warehouse: Warehouse, target: str, offered: dict[str, DataFrame]) -> DataFrame:
@@ -127,25 +153,39 @@ def _stacked(warehouse: Warehouse, target: str, offered: dict[str, DataFrame]) -
 
     Where the tables differ in their columns, each row says which ones it supplies, so that it erases no others.
     """
-    tables = [offered[name].drop("_row_idx") for name in warehouse.catalog.tables_of(target)]
+    tables = [offered[name].drop("_row_idx", WRITTEN) for name in warehouse.catalog.tables_of(target)]
     if len({frozenset(rows.columns) for rows in tables}) > 1:
         tables = [rows.withColumn(SUPPLIED, F.lit(rows.columns)) for rows in tables]
     numbered = (rows.withColumn("_table", F.lit(number)) for number, rows in enumerate(tables))
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), numbered)
 
 
-def _upsert(warehouse: Warehouse, name: str, offered: dict[str, DataFrame]) -> None:
+def _upsert(warehouse: Warehouse, name: str, offered: dict[str, DataFrame], run_time: datetime) -> None:
     target, table = warehouse.catalog.targets[name], warehouse.targets[name]
     rows = check_keys(_stacked(warehouse, name, offered), table.keys).accepted
-    table.upsert(rows, _ORDER, target.mode)
-    if unknown := sorted(set(rows.columns) - {*table.columns(), *_ORDER, SUPPLIED}):
-        _LOG.warning("target %s was created without the column(s) %s; rebuild it to load them", name, unknown)
+    evolves = warehouse.catalog.evolves(name)
+    if evolves:
+        _record_changes(warehouse, name, _values(rows), run_time)
+    table.upsert(rows, _ORDER, target.mode, evolves)
     if target.csv:
-        export_csv(table.read(), warehouse.exports, name)
+        export_csv(untyped_as_text(table.read()), warehouse.exports, name)
     if warehouse.database:
         touched = table.lookup(rows, table.keys)
         supplied = touched.drop(*(column for column in touched.columns if column not in rows.columns))
-        warehouse.database.upsert(name, supplied, table.keys, mode=target.mode)
+        warehouse.database.upsert(name, untyped_as_text(supplied), table.keys, mode=target.mode)
+
+
+def _record_changes(warehouse: Warehouse, target: str, offered: Mapping[str, str], run_time: datetime) -> None:
+    """Note the columns that a load is about to add or widen. It comes first, so that a stop cannot leave it out."""
+    stored = warehouse.targets[target].types()
+    changes = [
+        {"target": target, "column_name": name, "old_type": stored.get(name), "new_type": kind, "changed_at": run_time}
+        for name, kind in widest([stored, offered]).items()
+        if kind != stored.get(name)
+    ]
+    if changes:
+        with _ONE_RECORDER:
+            warehouse.schema_changes.add(local_frame(warehouse.spark, changes, SCHEMA_CHANGES).coalesce(1))
 
 
 def _export(warehouse: Warehouse, name: str, offered: dict[str, DataFrame]) -> None:

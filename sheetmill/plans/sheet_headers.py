@@ -8,79 +8,109 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetmill.functions import as_cell, cell_as, column_name, dash_to_null, quoted, strip
-from sheetmill.operators.calculations import Calculation, Skipped, derive
+from sheetmill.functions import as_cell, cell_as, cell_date, cell_number, column_name, dash_to_null, quoted, strip
+from sheetmill.operators.calculations import Calculation, Derived, derive
 from sheetmill.operators.cleaning import convert_date_cells, fill_missing, infer_column_types
+from sheetmill.operators.column_types import UNTYPED
 from sheetmill.operators.columns import RESERVED_NAMES
-from sheetmill.operators.cutting import table_cells
+from sheetmill.operators.cutting import stripe_of, table_cells
+from sheetmill.operators.formulas import Operands, operands_of
+from sheetmill.operators.hot_keys import lookup_join
 from sheetmill.operators.ordering import RowOrder
-from sheetmill.operators.upsert import SUPPLIED
+from sheetmill.operators.upsert import SUPPLIED, WRITTEN, has_key
 from sheetmill.plans.catalog import Part, Table
 from sheetmill.plans.extraction import FILE
 from sheetmill.runtime import Scratch
 
+# As many columns as one sheet can have.
+MAX_COLUMNS = 16_384
+RENAMED_PREFIX = "sheet "
+
 _ROW = [*FILE, "pos", "_place", "_row_idx"]
-# Whole numbers are stored as doubles too, so that a fraction in a later upload still fits.
-_STORED_AS = {"INTEGER": "double", "DECIMAL": "double", "BOOLEAN": "boolean", "DATE": "date", "VARCHAR": "string"}
 # Keys and calculations are numbered from here, beyond the last column that a sheet can have.
 _FIRST_KEY, _FIRST_CALCULATION = 1_000_000, 2_000_000
 
 
 class FoundColumn(NamedTuple):
-    """A column that sheets have named, with the database type that fits all its values."""
+    """A column that sheets have named: the database type, and the narrowest Spark type, that fit all its values."""
 
     name: str
     sql_type: str
+    spark_type: str
 
     @property
     def stored_name(self) -> str:
         """Its name in the target, which differs only where the library needs the name for itself."""
-        return f"sheet {self.name}" if self.name in RESERVED_NAMES or self.name.startswith("_") else self.name
-
-    @property
-    def stored_type(self) -> str:
-        return _STORED_AS[self.sql_type.partition("(")[0]]
-
+        return RENAMED_PREFIX + self.name if self.name in RESERVED_NAMES or self.name.startswith("_") else self.name
 
-class HeadedCells(NamedTuple):
-    """The finished cells, the faulty calculations, and a ``message`` for each file that lacks an operand."""
 
-    cells: DataFrame
-    skipped: Sequence[Skipped] = ()
-    complaints: Sequence[DataFrame] = ()
-
-
-def finish_cells(rows: DataFrame, table: Table, order: RowOrder, run_time: datetime, scratch: Scratch) -> HeadedCells:
-    """Fill gaps, recognise date columns and clear dashes in each file's table, then add its keys and calculations."""
+def finish_cells(rows: DataFrame, table: Table, order: RowOrder, run_time: datetime, scratch: Scratch) -> Derived:
+    """Fill gaps, recognise dates and clear dashes in each file's table, then add its keys and calculations as cells."""
     cleaned = _cleaned_cells(rows, table.parts[0], order.fitted, scratch)
-    finished = HeadedCells(_with_added(cleaned, rows, {key.name: F.lit(True) for key in table.keys}, _FIRST_KEY))
+    finished = Derived(_with_added(cleaned, rows, {key.name: F.lit(True) for key in table.keys}, _FIRST_KEY))
     if table.calculations:
-        finished = _calculated(scratch.save(finished.cells), table.calculations, order, run_time, scratch)
+        finished = _calculated(scratch.save(finished.rows), table.calculations, order, run_time, scratch)
     is_helper = F.col("name").isin([name for name in table.column_names if name.startswith("_")])
-    return finished._replace(cells=scratch.save(finished.cells.where((F.col("col_pos") < _FIRST_KEY) | ~is_helper)))
-
-
-def find_columns(cells: DataFrame) -> list[FoundColumn]:
-    """Every column that any file has. They become a schema, and so have to be collected."""
-    found = infer_column_types(cells, ["name"]).select("name", "sql_type").collect()
-    return sorted(FoundColumn(*row) for row in found)
-
-
-def as_typed_rows(cells: DataFrame, columns: Sequence[FoundColumn], types: Mapping[str, str]) -> DataFrame:
-    """One typed column per name, and for each row the names that its file supplies. ``types`` overrule found ones."""
-    values, supplied = {name: _value(name, kind) for name, kind in types.items()}, F.col("name")
-    for column in columns:
-        values[column.stored_name] = _value(column.name, types.get(column.stored_name, column.stored_type))
-        if column.name != column.stored_name:
-            supplied = F.when(F.col("name") == column.name, column.stored_name).otherwise(supplied)
-    values[SUPPLIED] = F.collect_set(supplied)
-    return cells.groupBy(*_ROW).agg(*(value.alias(name) for name, value in values.items())).drop("_place")
+    return finished._replace(rows=finished.rows.where((F.col("col_pos") < _FIRST_KEY) | ~is_helper))
+
+
+def by_name(cells: DataFrame) -> DataFrame:
+    """One row per sheet row, with the map ``_cells`` from its own file's column names. A repeated name keeps one cell."""
+    named = F.sort_array(F.collect_list(F.when(F.isnotnull("name"), F.struct("name", "cell"))))
+    last_of_each = F.filter("_cells", lambda entry, n: ~entry["name"].eqNullSafe(F.get("_cells", n + 1)["name"]))
+    return cells.groupBy(*_ROW).agg(named.alias("_cells")).withColumn("_cells", F.map_from_entries(last_of_each))
+
+
+def find_columns(rows: DataFrame, needed: Sequence[str] = ()) -> list[FoundColumn]:
+    """Every column that any file has, judged on the rows with all ``needed`` values.
+
+    The columns become a schema, and so have to be collected.
+    """
+    counts = reduce(lambda so_far, name: so_far & F.col("_cells")[name].isNotNull(), needed, F.lit(True))
+    cells = rows.select(counts.alias("counts"), F.explode("_cells").alias("name", "cell"))
+    cells = cells.withColumn("cell", F.when(F.col("counts"), F.col("cell")))
+    cell, filled = F.col("cell"), F.count("cell")
+    is_number = cell["kind"] == "number"
+    spark_type = (
+        F.when(filled == 0, UNTYPED)
+        .when(F.count(F.when(is_number, cell_number(cell, "bigint"))) == filled, "bigint")
+        .when(F.count_if(is_number) == filled, "double")
+        .when(F.count_if(cell["kind"] == "bool") == filled, "boolean")
+        .when(F.count(F.when(~is_number, cell_date(cell))) == filled, "date")
+        .otherwise("string")
+    )
+    found = infer_column_types(cells, ["name"], spark_type.alias("spark_type"))
+    columns = found.select(*FoundColumn._fields).limit(MAX_COLUMNS + 1).collect()
+    if len(columns) > MAX_COLUMNS:
+        raise ValueError(f"the sheets name over {MAX_COLUMNS} different columns; is the header row the right one?")
+    return sorted(FoundColumn(*column) for column in columns)
+
+
+def as_typed_rows(
+    rows: DataFrame, columns: Sequence[FoundColumn], types: Mapping[str, str], keys: Sequence[str]
+) -> DataFrame:
+    """One column per stored name in ``types``, and for each row the names that its file supplies.
+
+    A row without a key also keeps its texts as they were written, because the types need not fit it.
+    """
+    cells, sheet_names = F.col("_cells"), {column.stored_name: column.name for column in columns}
+
+    def stored_name(name: Column) -> Column:
+        renamed = (F.when(name == written, stored) for stored, written in sheet_names.items() if stored != written)
+        return F.coalesce(*renamed, name)
+
+    values = (_value(cells[sheet_names.get(name, name)], kind).alias(name) for name, kind in types.items())
+    texts = F.to_json(F.transform_values(cells, lambda _, cell: cell["text"]))
+    typed = rows.select(*FILE, "pos", "_row_idx", cells, *values)
+    notes = {SUPPLIED: F.transform(F.map_keys(cells), stored_name), WRITTEN: F.when(~has_key(keys), texts)}
+    return typed.withColumns(notes).drop("_cells")
 
 
 def as_text_rows(cells: DataFrame) -> DataFrame:
@@ -97,55 +127,73 @@ def _cleaned_cells(rows: DataFrame, part: Part, all_short: bool, scratch: Scratc
         number, text = as_cell(F.col("num"), "double"), as_cell(F.col("filled_text"), "string")
         filled = F.when(F.col("is_numeric"), number).otherwise(text)
         cells = scratch.save(fill_missing(cells).withColumn("cell", filled))
-    cleaned = F.when(dash_to_null(cell["text"]).isNotNull(), cell)
+    if part.lossless:
+        cells = cells.withColumn("cell", F.coalesce(as_cell(cell_date(cell), "date"), cell))
+    else:
+        cells = convert_date_cells(cells, all_short)
+    cleaned, written = (F.when(dash_to_null(each["text"]).isNotNull(), each) for each in (cell, F.col("_written")))
     for name, kind in part.types.items():
-        cleaned = F.when(F.col("name") == name, as_cell(cell_as(F.col("_written"), kind), kind)).otherwise(cleaned)
-    return convert_date_cells(cells, all_short).select(*_ROW, "col_pos", "header", "name", cleaned.alias("cell"))
+        cleaned = F.when(F.col("name") == name, as_cell(cell_as(written, kind), kind)).otherwise(cleaned)
+    return cells.select(*_ROW, "col_pos", "header", "name", cleaned.alias("cell"))
 
 
 def _calculated(
     cells: DataFrame, calculations: Sequence[Calculation], order: RowOrder, run_time: datetime, scratch: Scratch
-) -> HeadedCells:
-    """A calculation applies to the files that have all its operands."""
-    rows, skipped = derive(_operand_rows(cells, calculations), calculations, order, run_time)
+) -> Derived:
+    """A calculation applies to the files that have all its operands and on whose values it does not fail."""
+    operands = [_operands(cells.sparkSession, calculation) for calculation in calculations]
+    rows, skipped, failures = derive(_operand_rows(cells, calculations, operands), calculations, order, run_time)
+    rows = rows.withColumn("_failed", F.array().cast("array<string>"))
+    if failures:
+        failed = reduce(DataFrame.union, failures).groupBy("file_id").agg(F.collect_set("name").alias("_failed"))
+        rows = lookup_join(rows.drop("_failed"), failed, ["file_id"], stripe_of(F.col("pos")))
     rows = scratch.save(rows)
+
+    columns = {name.lower(): name for name in rows.columns if name not in _ROW}
     needs: dict[str, set[str]] = {}
-    for calculation in calculations:
+    for calculation, read in zip(calculations, operands):
         if calculation.name not in dict(skipped):
-            operands = (needs.get(name, {name}) for name in _columns_read(calculation, rows))
-            needs[calculation.name] = set().union(*operands) - set(_ROW)
+            names = (columns[name] for name in read.names & columns.keys())
+            needs[calculation.name] = set().union(*(needs.get(name, {name}) for name in names))
     applies, complaints = {}, []
-    for name, operands in needs.items():
-        absent = F.array_except(F.lit(sorted(operands)), "_names")
-        applies[name] = F.size(absent) == 0
-        message = F.concat(F.lit(f"{name}: no column "), F.array_join(absent, ", ")).alias("message")
-        complaints.append(rows.where((F.col("pos") == 0) & ~applies[name]).select("file_id", "carrier_id", message))
-    return HeadedCells(_with_added(cells, rows, applies, _FIRST_CALCULATION), skipped, complaints)
-
-
-def _operand_rows(cells: DataFrame, calculations: Sequence[Calculation]) -> DataFrame:
-    """Rows with the columns that calculations mention. One that holds any number is a number, and null for text."""
-    mentions = " ".join(f"{item.formula} {item.source} {item.order_by}" for item in calculations).lower()
+    for name, needed in needs.items():
+        absent = F.array_except(F.lit(sorted(needed)), "_names")
+        has_failed = F.array_contains("_failed", name).eqNullSafe(True) & F.col(quoted(name)).isNull()
+        applies[name] = (F.size(absent) == 0) & ~has_failed
+        reason = F.concat(F.lit("no column "), F.array_join(absent, ", ")).alias("reason")
+        lacking = rows.where((F.col("pos") == 0) & (F.size(absent) > 0))
+        complaints.append(lacking.select("file_id", F.lit(name).alias("name"), reason))
+    return Derived(_with_added(cells, rows, applies, _FIRST_CALCULATION), skipped, [*failures, *complaints])
+
+
+def _operands(spark: SparkSession, calculation: Calculation) -> Operands:
+    """A malformed formula reads nothing; it is reported when its turn comes."""
+    if not calculation.has_formula:
+        return Operands({calculation.source.lower()} if calculation.source else set(), set())
+    try:
+        return operands_of(spark, calculation.formula)
+    except AnalysisException:
+        return Operands(set(), set())
+
+
+def _operand_rows(cells: DataFrame, calculations: Sequence[Calculation], operands: Sequence[Operands]) -> DataFrame:
+    """Rows with the columns that calculations read, and the ``_names`` of all columns of their file.
+
+    Arithmetic takes the numbers of number cells only, and is null for text, whatever other files hold in that column.
+    """
+    numbers = set().union(*(read.numbers for read in operands))
+    names = set().union(*(read.names for read in operands), (item.order_by for item in calculations if item.order_by))
     cell, filled = F.col("cell"), F.count("cell.text")
     all_dates = (filled > 0) & (F.count(cell_as(cell, "date")) == filled)
     kind = F.when(F.bool_or(cell["kind"] == "number"), "double").when(all_dates, "date").otherwise("string")
-    found = cells.where(F.lit(mentions).contains(F.lower("name"))).groupBy("name").agg(kind)
-    values = [_value(name, kind).alias(name) for name, kind in found.collect() if name and name not in _ROW]
-    return cells.groupBy(*_ROW).agg(*values, F.collect_set("name").alias("_names"))
-
-
-def _columns_read(calculation: Calculation, rows: DataFrame) -> list[str]:
-    """A formula reads the columns without which Spark cannot resolve it."""
-    if not calculation.formula:
-        return [calculation.source] if calculation.source else []
-    read = []
-    for name in rows.columns:
-        try:
-            rows.drop(name).select(F.expr(calculation.formula))
-        except AnalysisException as error:
-            if error.getCondition().startswith("UNRESOLVED_COLUMN"):
-                read.append(name)
-    return read
+    values = []
+    for name, data_type in cells.where(F.lower("name").isin(sorted(names))).groupBy("name").agg(kind).collect():
+        own = F.col("_cells")[name]
+        if name.lower() in numbers and data_type != "date":
+            own, data_type = F.when(own["kind"] == "number", own), "double"
+        if name not in _ROW:
+            values.append(cell_as(own, data_type).alias(name))
+    return by_name(cells).select(*_ROW, *values, F.map_keys("_cells").alias("_names"))
 
 
 def _with_added(cells: DataFrame, rows: DataFrame, conditions: Mapping[str, Column], first_place: int) -> DataFrame:
@@ -161,5 +209,5 @@ def _with_added(cells: DataFrame, rows: DataFrame, conditions: Mapping[str, Colu
     return others.unionByName(added.withColumn("header", F.col("name")), allowMissingColumns=True)
 
 
-def _value(name: str, data_type: str) -> Column:
-    return F.max(F.when(F.col("name") == name, cell_as(F.col("cell"), data_type)))
+def _value(cell: Column, data_type: str) -> Column:
+    return F.lit(None) if data_type == UNTYPED else cell_as(cell, data_type)

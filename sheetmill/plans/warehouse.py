@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from datetime import datetime
 from functools import cached_property
 
@@ -13,11 +13,28 @@ from pyspark.sql import functions as F
 from sheetmill.operators.upsert import QUARANTINE_KEY
 from sheetmill.plans.catalog import Catalog
 from sheetmill.plans.results import ISSUE_COLUMNS
-from sheetmill.runtime import local_frame
+from sheetmill.runtime import concurrently, local_frame
 from sheetmill.sinks.database import Database
 from sheetmill.sinks.keyed_table import KeyedTable
 from sheetmill.sinks.ledger import Ledger
 
+SCHEMA_CHANGES = "target string, column_name string, old_type string, new_type string, changed_at timestamp_ntz"
+
+_FILE_OUTCOMES = """file_id bigint, carrier_id bigint, object_key string, modified_at timestamp_ntz, report string,
+    status string, reason string, table_count int, error_message string, archive_path string,
+    finished_at timestamp_ntz"""
+# The tables beside the targets and the ledger: each one's key, and the columns by which streams look rows up in it.
+_RECORDS = {
+    "issues": (ISSUE_COLUMNS, ()),
+    "quarantine": (QUARANTINE_KEY, ()),
+    "schema_changes": (["target", "column_name", "new_type"], ()),
+    "file_outcomes": (["file_id"], ["file_id"]),
+    "event_outcomes": (["event_id"], ()),
+    "rejected_events": (["event_id"], ()),
+    "notices": (["event_id"], ["event_id", "object_key"]),
+    "uploads": (["file_id"], ["object_key"]),
+}
+
 
 class Warehouse:
     """A catalog's outputs under ``root``, a folder that all executors can reach.
@@ -25,8 +42,10 @@ class Warehouse:
     ===================  ==========================================================================
     ``targets/<name>``   The keyed targets. ``initial`` gives the rows that one starts with.
     ``exports/<name>``   CSV exports.
-    ``issues``           Unreadable files, missing sheets, missing and rejected tables.
+    ``issues``           Unreadable files, missing sheets, missing and rejected tables, lost values.
     ``quarantine``       Rows that could not be loaded because their key is incomplete.
+    ``schema_changes``   Each column that a load added to a target, and each type that it widened.
+    ``file_outcomes``    What became of each file that a stream has loaded.
     ``ledger``           Processing attempts, starting with those of ``earlier_attempts``.
     ``runs/<run>``       The outcomes, archive manifest, counters and merged tables of a batch run.
     ``streams/<name>``   The progress of streaming jobs.
@@ -49,10 +68,10 @@ class Warehouse:
         self.catalog = catalog
         self.database = database
         self.exports = f"{root}/exports"
-        self.issues = self.table("issues", ISSUE_COLUMNS)
-        self.quarantine = self.table("quarantine", QUARANTINE_KEY)
+        self.issues = self.record("issues")
+        self.quarantine = self.record("quarantine")
         self.targets = {
-            name: self.table(f"targets/{name}", ["carrier_id", *target.key], (initial or {}).get(name))
+            name: KeyedTable(spark, f"{root}/targets/{name}", ["carrier_id", *target.key], (initial or {}).get(name))
             for name, target in catalog.targets.items()
         }
         self._earlier_attempts = earlier_attempts
@@ -61,9 +80,32 @@ class Warehouse:
     def ledger(self) -> Ledger:
         return Ledger(self.spark, f"{self.root}/ledger", self._earlier_attempts)
 
-    def table(self, name: str, keys: Sequence[str], initial: DataFrame | None = None) -> KeyedTable:
-        """A keyed table inside the warehouse."""
-        return KeyedTable(self.spark, f"{self.root}/{name}", keys, initial)
+    @cached_property
+    def schema_changes(self) -> KeyedTable:
+        """``old_type`` is null where a column was added. A column that has had no value yet has the type ``void``."""
+        return self.record("schema_changes", SCHEMA_CHANGES)
+
+    @cached_property
+    def file_outcomes(self) -> KeyedTable:
+        return self.record("file_outcomes", _FILE_OUTCOMES)
+
+    def record(self, name: str, schema: str | None = None) -> KeyedTable:
+        """One of the tables in which jobs record their work. With a ``schema`` it can be read before it is written."""
+        keys, looked_up_by = _RECORDS[name]
+        blank = local_frame(self.spark, [], schema) if schema else None
+        return KeyedTable(self.spark, f"{self.root}/{name}", keys, blank, looked_up_by)
+
+    def compact(self) -> list[str]:
+        """Write a snapshot of each table that has changed, and return the folders of all current snapshots.
+
+        Do so now and then, such as nightly: every read of a table merges the loads since its last snapshot.
+        """
+        tables = [*self.targets.values(), *map(self.record, _RECORDS), self.ledger.table]
+        return concurrently(self.spark, *(table.snapshot for table in tables if table.is_written()))
+
+    def progress_folder(self, job: str, source: str) -> str:
+        """Where a streaming job keeps its progress through one of several sources."""
+        return f"{self.root}/streams/{job}-{uuid.uuid5(uuid.NAMESPACE_URL, source.rstrip('/')).hex[:12]}"
 
     def new_run_folder(self, run_time: datetime) -> str:
         """An unused folder for the reports of one run."""

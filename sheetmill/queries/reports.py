@@ -3,20 +3,24 @@
 from __future__ import annotations
 
 import math
+from datetime import timedelta
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetmill.functions import quoted
+from sheetmill.operators.column_types import UNTYPED, converted
 from sheetmill.operators.cutting import Grids
 from sheetmill.plans import batch
 from sheetmill.plans.catalog import Catalog, bundled_catalog, read_catalog
-from sheetmill.plans.loading import exported_rows
+from sheetmill.plans.extraction import extract_workbooks
+from sheetmill.plans.loading import exported_rows, load
 from sheetmill.plans.partners import merge_partners
+from sheetmill.plans.sheet_headers import RENAMED_PREFIX
 from sheetmill.plans.warehouse import Warehouse
 from sheetmill.queries import RUN_TIME
-from sheetmill.runtime import Scratch, checkpointed, local_frame, new_folder, spread
+from sheetmill.runtime import Scratch, as_settings, checkpointed, local_frame, new_folder, spread
 from sheetmill.sources.objects import batch_inputs
 from sheetmill.sources.tables import DOUBLES, SCHEMAS
 
@@ -98,13 +102,13 @@ def load_by_sheet_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     entries = []
     for column in found:
         if column.name != "date":
-            value, is_number = F.col(quoted(column.stored_name)), column.stored_type == "double"
+            value, is_number = F.col(quoted(column.stored_name)), column.spark_type in ("bigint", "double")
             entries.append(
                 F.struct(
                     F.lit(column.name).alias("column_name"),
                     F.lit(column.sql_type).alias("sql_type"),
                     (value if is_number else F.lit(None)).cast("double").alias("num"),
-                    (F.lit(None) if is_number else value).cast("string").alias("value"),
+                    converted(value, UNTYPED if is_number else column.spark_type, "string").alias("value"),
                 )
             )
     if not entries:
@@ -113,6 +117,48 @@ def load_by_sheet_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.targets[name].read().select("carrier_id", "date", F.inline(F.array(*entries)))
 
 
+def evolve_target_schema(spark: SparkSession, data_dir: str, cutoff: str = "2024-03-01") -> DataFrame:
+    """Build the absence history in three loads, and return each of its values with the history of its column's type.
+
+    A trial load takes the first usable sheet, a backfill the other uploads before the ``cutoff``, and a last load the
+    rest. Each adds the columns and widens the types that its own sheets need, so no value is lost on the way.
+    """
+    objects = spark.read.schema(SCHEMAS["workbooks"]).parquet(f"{data_dir}/workbooks.parquet")
+    name = "absence_history"
+    warehouse = Warehouse(spark, new_folder(spark, "evolve_target_schema"), bundled_catalog(name))
+    with Scratch(spark) as scratch:
+        extraction = extract_workbooks(batch_inputs(spread(objects)), warehouse.catalog, scratch)
+        usable = extraction.heads.where(F.isnull("rejection"))
+        (first_file,) = usable.agg(F.min(F.struct("modified_at", "file_id"))["file_id"]).first()
+        is_early = F.col("modified_at") < F.lit(cutoff).cast("timestamp_ntz")
+        turn = F.when(F.col("file_id") == first_file, 1).when(is_early, 2).otherwise(3)
+        for number in 1, 2, 3:
+            load(extraction.of_files(turn == number), warehouse, RUN_TIME + timedelta(days=number), scratch)
+
+    target = warehouse.targets[name]
+    entries = [
+        F.struct(F.lit(column).alias("column_name"), converted(F.col(quoted(column)), kind, "string").alias("value"))
+        for column, kind in target.types().items()
+        if column not in target.keys
+    ]
+    values = local_frame(spark, [], "carrier_id bigint, date date, id string, column_name string, value string")
+    if entries:
+        values = target.read().select(*target.keys, F.inline(F.array(*entries)))
+    new_type = F.nullif(F.col("new_type"), F.lit(UNTYPED))
+    histories = (
+        warehouse.schema_changes.read()
+        .groupBy("column_name")
+        .agg(
+            F.date_diff(F.min("changed_at"), F.lit(RUN_TIME.date())).alias("first_load"),
+            F.min_by(new_type, "changed_at").alias("first_type"),
+            F.max_by(new_type, "changed_at").alias("final_type"),
+        )
+    )
+    as_headed = F.regexp_replace("column_name", f"^{RENAMED_PREFIX}", "").alias("column_name")
+    described = values.join(as_settings(histories), "column_name")
+    return described.select(*target.keys, as_headed, "first_load", "first_type", "final_type", "value")
+
+
 def resume_unfinished_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load only the workbooks for which the ledger shows no success, and return their outcomes."""
     objects = spark.read.schema(SCHEMAS["workbooks"]).parquet(f"{data_dir}/workbooks.parquet")

@@ -89,6 +89,18 @@ SELECT file_id, pos, planned_rides - made_rides AS gap, coalesce(sum(gap) OVER w
 FROM mileage_rows WINDOW w AS (PARTITION BY file_id ORDER BY service_date NULLS LAST, pos)
 """
 
+TABLE_FORMULAS = f"""
+WITH paced AS (
+    SELECT *, CASE WHEN x > 0 THEN 60 / x END AS pace,
+           coalesce(bool_and(regexp_full_match(line_no, '[0-9]{{1,9}}')) OVER (PARTITION BY file_id), TRUE) AS converts
+    FROM {_SPEEDS}
+)
+SELECT file_id, pos, x AS kmh, CASE WHEN converts THEN line_no::BIGINT END AS line_number,
+       CASE WHEN converts THEN coalesce(line_no::BIGINT, 0) END AS line_code, x / nullif(sum(x) OVER w, 0) AS share,
+       pace, pace / avg(pace) OVER w AS pace_index, CASE WHEN converts THEN 0 ELSE 2 END AS skipped_count
+FROM paced WINDOW w AS (PARTITION BY file_id)
+"""
+
 MILEAGE_TREND = f"""
 WITH days AS (
     SELECT *, last_value(total_km IGNORE NULLS) OVER (PARTITION BY carrier_id ORDER BY service_date) AS filled_km

@@ -13,7 +13,7 @@ from sheetmill.operators import measures
 from sheetmill.operators.cleaning import clear_null_markers, convert_date_columns
 from sheetmill.operators.ordering import RowOrder
 from sheetmill.operators.upsert import LOAD_ORDER, has_key
-from sheetmill.plans.staged import DAILY_MILEAGE, LINE_DAYS, LINE_SPEEDS, StagedLoad
+from sheetmill.plans.staged import DAILY_MILEAGE, LINE_DAYS, LINE_SPEEDS, StagedLoad, StagedTarget
 from sheetmill.runtime import checkpointed, escape_glob, new_folder
 from sheetmill.sinks.csv import export_csv, read_csv
 from sheetmill.sinks.database import Database, in_memory_database
@@ -106,6 +106,19 @@ def upsert_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     return LINE_SPEEDS.run(staged, store, new_folder(spark, "upsert_overwrite"))
 
 
+def upsert_all_or_nothing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commit each upload of staged speeds wholly or not at all, and account for its rows.
+
+    A date or speed that cannot be read fails its file, where :func:`upsert_overwrite` would store a null.
+    """
+    store = spark.read.schema(SCHEMAS["speed_store"]).parquet(f"{data_dir}/speed_store.parquet")
+    store = store.replace(math.nan, None, DOUBLES["speed_store"])
+    staged = spark.read.schema(SCHEMAS["speed_rows"]).parquet(f"{data_dir}/speed_rows.parquet")
+    speeds = StagedTarget(LINE_SPEEDS, new_folder(spark, "upsert_all_or_nothing"), store)
+    files = speeds.commit_files(staged)
+    return files.join(speeds.rows_by_file(), "file_id", "left").fillna({"final_rows": 0})
+
+
 def upsert_keep_existing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily mileage history after staged rows were merged in without erasing any known value."""
     store = spark.read.schema(SCHEMAS["mileage_store"]).parquet(f"{data_dir}/mileage_store.parquet")

@@ -57,6 +57,31 @@ CONFORM_TO_TARGET = f"SELECT {_SPEED_KEY}, day_name, speed, file_id, pos FROM ({
 
 UPSERT_OVERWRITE = f"SELECT * EXCLUDE (source_file_id) FROM ({OVERWRITTEN_SPEEDS})"
 
+
+def _misfits(name: str, reading: str, turn: int) -> str:
+    return f"""SELECT file_id, pos, {turn} AS turn, '{name}' AS name, {name} AS text FROM speed_rows
+               WHERE {strip(name)} NOT IN ('', '-') AND ({reading}) IS NULL"""
+
+
+UPSERT_ALL_OR_NOTHING = f"""
+WITH refused AS (
+    SELECT file_id, count(*) AS misfit_count, first({{'pos': pos, 'name': name, 'text': text}} ORDER BY pos, turn) AS e
+    FROM ({_misfits("date_text", day("date_text"), 1)} UNION ALL {_misfits("speed", number("speed"), 2)})
+    GROUP BY file_id
+), committed AS (
+    SELECT *, {_HAS_SPEED_KEY} AS has_key,
+           row_number() OVER (PARTITION BY {_SPEED_KEY} ORDER BY {_NEWEST_FIRST}) = 1 AS wins
+    FROM ({TYPED_SPEEDS}) ANTI JOIN refused USING (file_id)
+)
+SELECT file_id, 'failed' AS status, misfit_count, e.pos AS error_pos, e.name AS error_column, e.text AS error_value,
+       0::BIGINT AS quarantined_rows, 0::BIGINT AS loaded_rows, 0::BIGINT AS final_rows
+FROM refused
+UNION ALL
+SELECT file_id, 'success', 0, NULL, NULL, NULL, count(*) FILTER (NOT has_key), count(*) FILTER (has_key),
+       count(*) FILTER (has_key AND wins)
+FROM committed GROUP BY file_id
+"""
+
 _KEPT_COUNTS = [
     _last_value(name, f"r.{name} IS NOT NULL", f"s.{name}") for name in ("planned_rides", "made_rides", "missed_rides")
 ]

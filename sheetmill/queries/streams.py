@@ -19,14 +19,9 @@ from sheetmill.queries.staging import MILEAGE_OVERVIEW
 from sheetmill.runtime import new_folder
 from sheetmill.sources.objects import batch_inputs
 from sheetmill.sources.tables import DOUBLES, SCHEMAS, STREAM_OPTIONS
-from sheetmill.streaming import (
-    StagedStream,
-    event_outcomes,
-    watch_arrival_counts,
-    watch_arrivals,
-    watch_file_status,
-    watch_workbooks,
-)
+from sheetmill.streaming.boards import StagedStream, watch_arrival_counts, watch_file_status
+from sheetmill.streaming.notices import event_outcomes, notice_states, watch_arrivals, watch_waiting_notices
+from sheetmill.streaming.workbooks import watch_workbooks
 
 
 def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +46,25 @@ def ingest_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return event_outcomes(warehouse).read()
 
 
+def ingest_waiting_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load announced workbooks whether the notice or the upload comes first, and return where each notice stands.
+
+    A notice that came before its workbook tells how long it waited. One whose workbook has not come is pending.
+    """
+
+    def current_objects() -> DataFrame:
+        return spark.read.schema(SCHEMAS["workbooks"]).parquet(f"{data_dir}/workbooks.parquet")
+
+    events, uploads = (
+        spark.readStream.schema(SCHEMAS[name]).options(**STREAM_OPTIONS).parquet(f"{data_dir}/{{{name}.parquet}}")
+        for name in ("arrival_events", "workbooks")
+    )
+    warehouse = new_warehouse(spark, data_dir, "ingest_waiting_notices")
+    watch_waiting_notices(events, uploads, current_objects, warehouse, lambda: RUN_TIME).awaitTermination()
+    outcome = ["file_id", "wait_seconds", "status", "reason", "table_count"]
+    return notice_states(warehouse).read().select("event_id", "carrier_id", "object_key", *outcome)
+
+
 def stream_line_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line-speed table kept current from a stream of staged rows, with the file that supplied each row."""
     store = spark.read.schema(SCHEMAS["speed_store"]).parquet(f"{data_dir}/speed_store.parquet")

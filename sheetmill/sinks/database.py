@@ -13,11 +13,12 @@ from contextlib import closing, contextmanager, suppress
 from typing import Any, NamedTuple
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from sheetmill.functions import quoted
 from sheetmill.operators.cleaning import MIN_TEXT_WIDTH, TEXT_HEADROOM, clear_null_markers
+from sheetmill.operators.column_types import with_types
 from sheetmill.operators.upsert import Mode, check_keys, newest_values, with_versions, without_versions
 from sheetmill.runtime import Scratch, is_local
 
@@ -71,13 +72,14 @@ class Database:
         """Apply rows to a table, which is created if absent and widened if a text would not fit.
 
         Rows that share a key are applied in ``order``; without one, keys must be unique. Rows with a null key
-        are left out, and so are columns that an existing table lacks. With ``replacing``, the rows take the place of
-        all earlier ones that share their values of that column.
+        are left out, and so are columns that an existing table lacks; a value that does not fit its column is null.
+        With ``replacing``, the rows take the place of all earlier ones that share their values of that column.
         """
         with Scratch(self._spark) as scratch, closing(self._connect()) as connection:
             existing = _column_widths(connection, table)
             unknown = [name for name in rows.columns if existing and name not in [*existing, *order]]
-            rows = check_keys(clear_null_markers(rows.drop(*unknown)), keys).accepted
+            rows = with_types(rows.drop(*unknown), self.types(table))
+            rows = check_keys(clear_null_markers(rows), keys).accepted
             if order:
                 rows = without_versions(newest_values([with_versions(rows, keys, order, mode)], keys))
             rows = scratch.save(rows)
@@ -94,15 +96,23 @@ class Database:
                     prepare.append(f"DELETE FROM {_name(table)} WHERE {replaced}")
                 _transact(connection, *prepare, _merge(table, staging, types, keys, mode))
 
+    def types(self, table: str) -> dict[str, str]:
+        """A table's columns with their Spark types; none if it does not exist."""
+        with closing(self._connect()) as connection:
+            return dict(self._reader(table).load().dtypes) if _column_widths(connection, table) else {}
+
     def read(self, table: str, split_on: str) -> DataFrame:
         """The table, read over several connections by ranges of a numeric or date column."""
-        reader = self._spark.read.format("jdbc").options(url=self._url, dbtable=_name(table), **self._properties)
-        column = _name(split_on)
+        reader, column = self._reader(table), _name(split_on)
         with closing(self._connect()) as connection:
             low, high = _query_row(connection, f"SELECT MIN({column}), MAX({column}) FROM {_name(table)}")
         if low is not None:
             reader.options(partitionColumn=split_on, lowerBound=low, upperBound=high, numPartitions=self._connections)
-        return reader.options(fetchsize=BATCH_ROWS, preferTimestampNTZ=True).load()
+        return reader.load()
+
+    def _reader(self, table: str) -> DataFrameReader:
+        reader = self._spark.read.format("jdbc").options(url=self._url, dbtable=_name(table), **self._properties)
+        return reader.options(fetchsize=BATCH_ROWS, preferTimestampNTZ=True)
 
     @contextmanager
     def _staged(

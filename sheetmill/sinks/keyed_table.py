@@ -97,8 +97,10 @@ class KeyedTable:
 
     def lookup(self, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
         """The rows that match ``wanted`` on columns that never change within a key. Only those rows are merged."""
-        possible, keys = scan_filter(wanted, on), wanted.select(*map(quoted, on))
-        parts = [part.where(possible).join(keys, list(on), "semi") for part in self._aligned_parts(self._contents())]
+        parts = self._aligned_parts(self._contents())
+        keys = with_types(wanted.select(*map(quoted, on)), dict(parts[0].dtypes))
+        possible = scan_filter(keys, on)
+        parts = [part.where(possible).join(keys, list(on), "semi") for part in parts]
         return without_versions(newest_values(parts, self.keys) if parts[1:] else parts[0])
 
     def greatest(self, key: str) -> object:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sheetmill.runtime import checkpointed, local_frame
@@ -12,6 +12,7 @@ from sheetmill.sources.tables import SCHEMAS
 LEDGER_SCHEMA = f"{SCHEMAS['file_ledger']}, event_id bigint, file_id bigint"
 
 _ID_LANES = 4096
+_FILE = ["file_id", "file_size_bytes"]
 
 
 class Ledger:
@@ -20,23 +21,33 @@ class Ledger:
     def __init__(self, spark: SparkSession, path: str, initial: DataFrame | None = None):
         self._blank = local_frame(spark, [], LEDGER_SCHEMA)
         start = self._blank if initial is None else self._blank.unionByName(initial, allowMissingColumns=True)
-        self._table = KeyedTable(spark, path, ["attempt_id"], start, looked_up_by=["event_id", "file_id"])
+        self.table = KeyedTable(spark, path, ["attempt_id"], start, looked_up_by=["event_id", "file_id"])
         self._last_id = 0
         self._last_seen_load: int | None = None
 
     def read(self) -> DataFrame:
         """All attempts as they stand now."""
-        return self._table.read()
+        return self.table.read()
 
-    def open(self, arrivals: DataFrame, once_per: str) -> DataFrame:
+    def closed_files(self) -> DataFrame:
+        """The ``file_id`` of each closed attempt that names one."""
+        return self.read().where((F.col("status") != "processing") & F.isnotnull("file_id")).select("file_id")
+
+    def open(self, arrivals: DataFrame, once_per: str, again: Column | None = None) -> DataFrame:
         """Open an attempt for each arrival that has none, and return the arrivals' attempts that are still open.
 
         Arrivals bring ledger columns, ``started_at`` among them, and are told apart by the column ``once_per``.
         So a replay appends nothing, and gets back exactly the work that an interrupted run left undone.
+
+        The closed attempts for which ``again`` holds are returned too, to be closed anew. Known attempts then take the
+        file that their arrival names now.
         """
-        known = checkpointed(self._table.lookup(arrivals, [once_per]))
+        known, is_open = checkpointed(self.table.lookup(arrivals, [once_per])), F.col("status") == "processing"
         unseen = arrivals.join(known, once_per, "anti").withColumn("status", F.lit("processing"))
-        return known.where(F.col("status") == "processing").unionByName(self.append(unseen), allowMissingColumns=True)
+        undone = known.where(is_open)
+        if again is not None:
+            undone = known.where(is_open | again).drop(*_FILE).join(arrivals.select(once_per, *_FILE), once_per)
+        return undone.unionByName(self.append(unseen), allowMissingColumns=True)
 
     def close(self, attempts: DataFrame, outcomes: DataFrame, on: str) -> None:
         """Close attempts with their outcomes' ``status``, ``error_message``, ``archive_path`` and ``ended_at``."""
@@ -46,8 +57,8 @@ class Ledger:
 
     def append(self, attempts: DataFrame) -> DataFrame:
         """Store new attempts under unused ids, and return them. Ids are scanned only if another job has written."""
-        if self._last_seen_load != (load := self._table.last_load()):
-            self._last_id, self._last_seen_load = self._table.greatest("attempt_id") or 0, load
+        if self._last_seen_load != (load := self.table.last_load()):
+            self._last_id, self._last_seen_load = self.table.greatest("attempt_id") or 0, load
         # Ids are dealt in interleaved lanes, which keeps them compact without numbering all rows in one task.
         lane = F.pmod(F.xxhash64("event_id", "file_id"), F.lit(_ID_LANES))
         turn = F.row_number().over(Window.partitionBy(lane).orderBy("event_id", "file_id")).cast("long") - 1
@@ -58,12 +69,12 @@ class Ledger:
             .select(self._blank.columns)
         )
         (last_id,) = numbered.agg(F.coalesce(F.max("attempt_id"), F.lit(self._last_id))).first()
-        if last_id != self._last_id or not self._table.is_written():
+        if last_id != self._last_id or not self.table.is_written():
             self._last_id = last_id
             self._store(numbered)
         return numbered
 
     def _store(self, attempts: DataFrame) -> None:
-        self._table.upsert(attempts.withColumn("closed", F.col("status") != "processing"), order=["closed"])
+        self.table.upsert(attempts.withColumn("closed", F.col("status") != "processing"), order=["closed"])
         if self._last_seen_load is not None:
             self._last_seen_load += 1

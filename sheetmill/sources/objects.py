@@ -1,4 +1,4 @@
-"""Uploaded objects: finding them in a table, in a folder or by an arrival notice, then fetching and decoding them.
+"""Uploaded objects: finding them in a table or by an arrival notice, then fetching and decoding them.
 
 An objects table has one row per uploaded version:
 ``file_id, carrier_id, object_key, modified_at, size_bytes, content_type, content``.
@@ -6,19 +6,14 @@ An objects table has one row per uploaded version:
 
 from __future__ import annotations
 
-import os
-from collections.abc import Iterator
-from functools import partial, reduce
-
-import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetmill.functions import strip
 from sheetmill.operators.hot_keys import selective_join
-from sheetmill.runtime import checkpointed, scan_filter, spread, task_count
-from sheetmill.sources import file_store, xlsx
+from sheetmill.runtime import scan_filter, spread
+from sheetmill.sources import xlsx
 from sheetmill.sources.tables import SCHEMAS
 
 INPUT_PREFIX = "input/"
@@ -27,7 +22,6 @@ _SPREADSHEET_EXTENSION = r"(?i)(?<=\.)xls[xmb]?\z"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Executors then need no installed copy of this package.
-cloudpickle.register_pickle_by_value(file_store)
 cloudpickle.register_pickle_by_value(xlsx)
 
 
@@ -67,50 +61,6 @@ def decode_workbooks(objects: DataFrame, sheets: Column | None = None) -> DataFr
     return wanted.mapInArrow(xlsx.decode_batches, f"{SCHEMAS['sheet_rows']}, error string")
 
 
-def is_file(location: str) -> bool:
-    """Whether a path or URI names a single file."""
-    store, path = file_store.open_store(location)
-    return store.get_file_info(path).is_file
-
-
-def read_folder(spark: SparkSession, location: str, carrier_id: int = 0) -> DataFrame:
-    """Every file that is now below a folder, or one named file. The location is a mounted path or a store's URI.
-
-    A path segment ``carrier_id=<n>`` names a file's carrier; other files belong to ``carrier_id``. A file is
-    identified by its path and time, so a replaced one is a new object. Content is read only for the rows that use it.
-
-    Spark's own file source passes over empty files and names that start with ``_`` or a dot, and its stream never
-    notices a replaced file. Here the executors list the folder themselves, so that every upload gets an outcome.
-    """
-    store, root = file_store.open_store(location)
-    is_mounted = store.type_name == "local"
-    start = file_store.entries([store.get_file_info(os.path.abspath(root) if is_mounted else root)])
-    if not start.num_rows:
-        raise FileNotFoundError(location)
-    levels = [spark.createDataFrame(pa.table(start))]
-    while folder_count := (folders := levels[-1].where(F.col("is_folder"))).count():
-        dealt = folders.repartition(min(folder_count, task_count(spark)))
-        levels.append(checkpointed(dealt.mapInArrow(partial(file_store.list_folders, location), folders.schema)))
-
-    @F.arrow_udf("binary")
-    def content_of(paths: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return file_store.read_files(location, paths)
-
-    scheme = "file:" if is_mounted else location.rstrip("/").removesuffix(root.rstrip("/"))
-    key, modified = F.concat(F.lit(scheme), "path"), F.timestamp_millis("modified_millis")
-    named_carrier = F.regexp_extract("path", "/carrier_id=([0-9]+)/", 1).try_cast("long")
-    files = reduce(DataFrame.unionByName, levels).where(~F.col("is_folder")).repartition(task_count(spark), "path")
-    return files.select(
-        F.xxhash64(key, modified).alias("file_id"),
-        F.coalesce(named_carrier, F.lit(carrier_id)).alias("carrier_id"),
-        key.alias("object_key"),
-        modified.cast("timestamp_ntz").alias("modified_at"),
-        "size_bytes",
-        F.lit(None).cast("string").alias("content_type"),
-        content_of("path").alias("content"),
-    )
-
-
 def decode_events(events: DataFrame) -> DataFrame:
     """Each event with its ``object_key``, the ``key_source`` that held it, and the key's ``file_name``.
 

@@ -12,7 +12,7 @@ from sheetmill.plans.catalog import bundled_catalog
 from sheetmill.plans.partners import merge_partners
 from sheetmill.plans.warehouse import Warehouse
 from sheetmill.sinks.database import in_memory_database
-from sheetmill.sources.objects import read_folder
+from sheetmill.sources.folders import UploadFolder
 from tests.support import garage
 from tests.support.compare import assert_same_rows, rows_of, tuples_of
 from tests.support.workbooks import table, upload, xlsx
@@ -164,7 +164,7 @@ def test_empty_and_hidden_workbooks_get_outcomes_and_only_failures_are_resumed(s
     ]
     counters = spark.read.parquet(str(tmp_path / "out/runs/*/counters"))
     assert tuples_of(counters, "files_scanned", "errors", "succeeded") == [(3, 1, False)]
-    resumed = resume(read_folder(spark, str(folder)), warehouse, RUN_TIME)
+    resumed = resume(UploadFolder(spark, str(folder)).objects(), warehouse, RUN_TIME)
     assert tuples_of(resumed, "file_name", "earlier_attempts") == [("Garage stock 2.xlsx", 1), ("_copy.xlsx", 1)]
 
 

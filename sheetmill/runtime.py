@@ -175,11 +175,17 @@ def scan_filter(wanted: DataFrame, columns: Sequence[str]) -> Column:
     return reduce(operator.and_, tests, F.lit(True))
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
+    """A copy of the session with other settings, which leaves the caller's own jobs as they are."""
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in settings.items():
+        copy.conf.set(name, value)
+    return copy
+
+
 def lenient_session(spark: SparkSession) -> SparkSession:
     """A copy of the session in which a division by zero or a bad cast gives null rather than an error."""
-    lenient = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
-    lenient.conf.set("spark.sql.ansi.enabled", False)
-    return lenient
+    return session_with(spark, {"spark.sql.ansi.enabled": False})
 
 
 def moved_to(spark: SparkSession, rows: DataFrame) -> DataFrame:

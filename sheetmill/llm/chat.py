@@ -40,74 +40,73 @@ def maximal_chats(spark: SparkSession, data_dir: str, output: str | None = None)
     return chats
 
 
-def format_conversations(turns: DataFrame, template: Template = Template(), part_turns: int = 1024) -> DataFrame:
-    """Render the maximal conversations among ``conv_id, turn, role, text`` rows.
+def format_conversations(turns: DataFrame, template: Template = Template(), stripe_turns: int = 1024) -> DataFrame:
+    """Render the maximal conversations among ``conv_id, turn, role, text`` rows, each as one text.
 
     A conversation goes if its roles and texts, in turn order, begin a longer one or equal those of one with a smaller
-    id. Returns ``conv_id, part, n_turns, text, trained_spans``; the spans give, as ``start`` and ``end`` in code points
-    from 0, the text and closing of the turns that the loss applies to. A conversation is one row unless its turn
-    numbers pass ``part_turns``: each further run of that many is another ``part``, so that no row is unbounded.
+    id. Returns ``conv_id, n_turns, text, trained_spans``; the spans give, as ``start`` and ``end`` in code points from
+    0, the text and closing of the turns that the loss applies to. Turn numbers only give the order. A long conversation
+    is hashed by several tasks, ``stripe_turns`` numbers each, but its text is one value and has to fit one task.
 
     A null text is empty, a null role is ``unknown``, a null turn is turn 0, and rows without an id are one
     conversation. Repeated rows count once. Different rows with one turn number are all kept, in an order that their
-    content fixes. Texts are never cut or escaped, and other columns are ignored.
+    content fixes. Texts are never cut or escaped, no rows give no rows, and other columns are ignored.
     """
     high, low = (F.xxhash64(F.lit(seed), "role", "text") for seed in (1, 2))
     clean = (
         turns.select("conv_id", "turn", "role", "text")
         .fillna({"turn": 0, "role": "unknown", "text": ""})
-        .withColumn("section", F.struct("conv_id", (F.col("turn") / part_turns).cast("long").alias("part")))
-        .select("section", "turn", F.struct(high.alias("high"), low.alias("low")).alias("digest"), "role", "text")
+        .withColumns({"chat": F.struct("conv_id"), "digest": F.struct(high.alias("high"), low.alias("low"))})
     )
+    digests = clean.select("conv_id", (F.col("turn") / stripe_turns).cast("long").alias("stripe"), *_TURN_ORDER)
     with Scratch(turns.sparkSession) as scratch:
-        sections = checkpointed(_maximal_sections(clean.select("section.*", *_TURN_ORDER).distinct(), scratch))
-    return _rendered(clean.repartition("section").join(sections, "section", "left_semi").distinct(), template)
+        maximal = checkpointed(_maximal(digests.distinct(), scratch))
+    return _rendered(clean.repartition("chat").join(maximal, "chat", "left_semi").distinct(), template)
 
 
-def _maximal_sections(digests: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each ``section`` of the conversations that begin no longer one and repeat no earlier one.
+def _maximal(digests: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each ``chat`` that begins no longer one and repeats no earlier one.
 
     A prefix's hash is the sum of wide hashes of its turns and their positions, so it rolls on by one addition, and the
-    parts of a long conversation can be summed side by side.
+    stripes of a long conversation can be summed side by side.
     """
-    part = F.col("part")
-    placed = scratch.save(with_sums_before(digests, ["conv_id"], _TURN_ORDER, part, {"position": F.lit(1)}))
+    stripe = F.col("stripe")
+    placed = scratch.save(with_sums_before(digests, ["conv_id"], _TURN_ORDER, stripe, {"position": F.lit(1)}))
     high, low = (F.xxhash64("position", f"digest.{half}") for half in ("high", "low"))
     term = (high.cast("decimal(19, 0)") * F.lit(Decimal(2**32)) + F.shiftright(low, 32)).cast("decimal(29, 0)")
-    terms = placed.select("conv_id", part, "position", term.alias("term"))
-    prefixes = scratch.save(with_sums_before(terms, ["conv_id"], ["position"], part, {"before": F.col("term")}))
+    terms = placed.select("conv_id", stripe, "position", term.alias("term"))
+    prefixes = scratch.save(with_sums_before(terms, ["conv_id"], ["position"], stripe, {"before": F.col("term")}))
 
     continued = prefixes.where(F.col("position") > 0).select(F.col("before").alias("hash")).distinct()
     return (
         prefixes.groupBy("conv_id")
-        .agg(F.sum("term").alias("hash"), F.collect_set(part).alias("parts"))
+        .agg(F.sum("term").alias("hash"))
         .groupBy("hash")
-        .agg(F.min(F.struct("conv_id", "parts")).alias("first"))
+        .agg(F.min(F.struct("conv_id")).alias("chat"))
         .join(continued, "hash", "left_anti")
-        .select("first.conv_id", F.explode("first.parts").alias("part"))
-        .select(F.struct("conv_id", part).alias("section"))
+        .select("chat")
     )
 
 
 def _rendered(turns: DataFrame, template: Template) -> DataFrame:
-    """One text per section, with the spans that the loss applies to."""
+    """One text per chat, with the spans that the loss applies to."""
     head, body, end = F.col("head"), F.col("body"), F.col("end")
-    so_far = Window.partitionBy("section").orderBy(*_TURN_ORDER).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy("chat").orderBy(*_TURN_ORDER).rowsBetween(Window.unboundedPreceding, 0)
     span = F.when(F.col("trained"), F.struct((end - F.length(body)).alias("start"), end))
     turn = F.struct(*_TURN_ORDER, F.concat(head, body).alias("text"), span.alias("span"))
     return (
         turns.select(
-            "section",
+            "chat",
             *_TURN_ORDER,
             F.concat(F.lit(template.opening), "role", F.lit(template.separator)).alias("head"),
             F.concat("text", F.lit(template.closing)).alias("body"),
             F.col("role").isin(list(template.trained_roles)).alias("trained"),
         )
         .withColumn("end", F.sum(F.length(head) + F.length(body)).over(so_far))
-        .groupBy("section")
+        .groupBy("chat")
         .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
         .select(
-            "section.*",
+            "chat.*",
             F.size("turns").alias("n_turns"),
             F.array_join("turns.text", "").alias("text"),
             F.array_compact("turns.span").alias("trained_spans"),

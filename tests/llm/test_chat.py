@@ -21,29 +21,28 @@ def plain_format(rows):
     return {conv_id: "".join(turns) for turns, conv_id in firsts.items()}
 
 
-def joined_parts(formatted):
-    texts = defaultdict(str)
-    for conv_id, _, text in tuples_of(formatted, "conv_id", "part", "text"):
-        texts[conv_id] += text
-    return texts
+def texts_of(formatted):
+    texts = tuples_of(formatted, "conv_id", "text")
+    assert len(dict(texts)) == len(texts)
+    return dict(texts)
 
 
-@pytest.mark.parametrize("part_turns", [2, 1024])
-def test_only_maximal_conversations_stay(spark, part_turns):
+@pytest.mark.parametrize("stripe_turns", [2, 1024])
+def test_only_maximal_conversations_stay(spark, stripe_turns):
     chance = random.Random(1)
     rows = [
         (conv_id, turn, chance.choice(["user"] * 5 + ["assistant"]), chance.choice("aaab"))
         for conv_id in range(300)
         for turn in sorted(chance.sample(range(-2, 12), chance.randint(1, 7)))
     ]
-    turns = with_clashing(frame(spark, rows + rows[:50], SCHEMA), "part section digest position")
-    assert joined_parts(format_conversations(turns, part_turns=part_turns)) == plain_format(rows)
+    turns = with_clashing(frame(spark, rows + rows[:50], SCHEMA), "stripe chat digest position")
+    assert texts_of(format_conversations(turns, stripe_turns=stripe_turns)) == plain_format(rows)
 
 
 def test_order_roles_and_turn_boundaries_tell_conversations_apart(spark):
     logs = [["u:a", "u:b"], ["u:b", "u:a"], ["u:ab"], ["ua:"], ["u:a"], ["u:a", "u:b"], ["v:a"]]
     rows = [(conv_id, turn, *said.split(":")) for conv_id, log in enumerate(logs) for turn, said in enumerate(log)]
-    assert list(joined_parts(format_conversations(frame(spark, rows, SCHEMA)))) == [0, 1, 2, 3, 6]
+    assert list(texts_of(format_conversations(frame(spark, rows, SCHEMA)))) == [0, 1, 2, 3, 6]
 
 
 def test_spans_cover_what_the_trained_roles_say(spark):
@@ -58,15 +57,21 @@ def test_spans_cover_what_the_trained_roles_say(spark):
 def test_nulls_and_tied_turns(spark):
     rows = [(None, 1, "user", "b"), (None, None, None, None), (1, 0, "user", "x"), (1, 0, "user", "y")]
     rows += [(2, 5, "user", "y"), (2, 5, "user", "x"), (2, 6, "user", "z")]
-    found = joined_parts(format_conversations(frame(spark, rows, SCHEMA), Template("", ":", ";")))
+    found = texts_of(format_conversations(frame(spark, rows, SCHEMA), Template("", ":", ";")))
     assert found.pop(2) in ("user:x;user:y;user:z;", "user:y;user:x;user:z;")
     assert found == {None: "unknown:;user:b;"}
 
 
+def test_a_conversation_is_one_text_whatever_its_turn_numbers(spark):
+    rows = [(1, 1000, "user", "why?"), (1, 2000, "assistant", "so."), (1, 2**62, "user", "ah")]
+    found = format_conversations(frame(spark, rows, SCHEMA), Template("", ":", ";"))
+    assert tuples_of(found, "n_turns", "text") == [(3, "user:why?;assistant:so.;user:ah;")]
+
+
 def test_no_turns_give_no_rows(spark):
     assert tuples_of(format_conversations(frame(spark, [], SCHEMA))) == []
 
 
 def test_sample_conversations_match_a_plain_search_for_prefixes(spark, sample_dir):
     rows = [(row["conv_id"], row["turn"], row["role"], row["text"]) for row in sample_rows(sample_dir, "conversations")]
-    assert joined_parts(maximal_chats(spark, sample_dir)) == plain_format(rows)
+    assert texts_of(maximal_chats(spark, sample_dir)) == plain_format(rows)

@@ -7,25 +7,25 @@ document labels through that formula; the sentence scores then show where a docu
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from sheetmill.llm.arrays import bytes_of, hash_terms, run_numbers, run_starts, slices_of, words_of
 from sheetmill.llm.text import spread_small_file
-from sheetmill.runtime import local_frame
-
-MAX_FEATURES = 50_000
+from sheetmill.runtime import checkpointed, local_frame
 
+_LOG = logging.getLogger(__name__)
 _VERDICT = "struct<score double, offending array<struct<start bigint, end bigint, score double>>>"
 _STEM_LETTERS = (4, 5, 6)
+_RESERVED_SHARE = 0.05
 _PRIOR_LOGIT = -6.0
 _MIN_ODDS_RATIO = 3
 _SPARSITY = 0.1
@@ -49,7 +49,7 @@ class Sentences(NamedTuple):
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The sorted hashes of at most ``MAX_FEATURES`` words and stems, and their positive weights."""
+    """The sorted hashes of the telling words and stems of the training sample, and their positive weights."""
 
     features: np.ndarray
     weights: np.ndarray
@@ -93,36 +93,48 @@ def fit_toxicity(
     """Learn from the texts of ``doc_id, text`` that ``doc_id, toxic`` labels with 0 or 1.
 
     The model is fitted on a pseudorandom sample of distinct whole texts, of at most ``max_documents`` and
-    ``max_bytes`` together. Null ids and labels are ignored, and a text that has both labels counts as toxic. Without
-    examples of both kinds the model scores everything 0.
+    ``max_bytes`` together. A twentieth of both is reserved for each label, however rare it is, and a text that does not
+    fit is passed over. Null ids and labels are ignored, and a text that has both labels counts as toxic. Without
+    examples of both kinds a warning is logged, and the model scores everything 0.
     """
     text = F.make_valid_utf8(F.coalesce("text", F.lit("")))
     texts = docs.select("doc_id", text.alias("text"), F.xxhash64("text").alias("digest"))
     toxic = F.col("toxic")
     known = labels.where(toxic.isNotNull()).groupBy("doc_id").agg(F.max(toxic.cast("int")).alias("toxic"))
-    drawn = (
+    labelled = checkpointed(
         texts.select("doc_id", "digest", F.octet_length("text").alias("size"))
         .where(F.col("size") <= max_bytes)
         .join(known, "doc_id")
         .groupBy("digest", "size")
-        .agg(F.max(toxic).alias("toxic"))
-        .orderBy("digest")
-        .limit(max_documents)
-        .collect()
+        .agg(F.max((toxic > 0).cast("int")).alias("toxic"))
     )
-    totals = accumulate(example.size for example in drawn)
-    chosen = [example.asDict() for example, total in zip(drawn, totals) if total <= max_bytes]
+    drawn = [labelled.where(toxic == label).orderBy("digest").limit(max_documents).collect() for label in (1, 0)]
+    chosen = [example.asDict() for example in _within_bounds(drawn, max_documents, max_bytes)]
     wanted = F.broadcast(local_frame(docs.sparkSession, chosen, "digest bigint, toxic int"))
     sample = texts.drop("doc_id").join(wanted, "digest").distinct().toArrow().sort_by("digest")
     return train(sample["text"].combine_chunks(), sample["toxic"].to_numpy() > 0)
 
 
+def _within_bounds(by_label: list[list[Row]], max_documents: int, max_bytes: int) -> list[Row]:
+    """Each label's first examples up to its reserve, and then the first of all up to the bounds."""
+    chosen, size = {}, 0
+    turns = [*((examples, _RESERVED_SHARE) for examples in by_label), (sorted(sum(by_label, [])), 1.0)]
+    for examples, share in turns:
+        most_documents = min(len(chosen) + int(share * max_documents), max_documents)
+        most_bytes = min(size + share * max_bytes, max_bytes)
+        for example in examples:
+            if example.digest not in chosen and len(chosen) < most_documents and size + example.size <= most_bytes:
+                chosen[example.digest], size = example, size + example.size
+    return list(chosen.values())
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
     """Add ``score`` (0 to 1), ``predicted`` (1 from the threshold on) and the ``offending`` sentences of each ``text``.
 
     A sentence offends if its own score reaches the threshold; it is given as ``start`` and ``end`` in code points from
     0, with that score. A text without any learnt word scores 0, however long it is, and so do null and empty ones.
-    Every row is scored on its own and nothing is shuffled. Other columns are kept; these three are replaced.
+    Every row is scored on its own, repeated ones too, no rows give no rows, and nothing is shuffled. Other columns are
+    kept; these three are replaced.
     """
 
     @F.arrow_udf(_VERDICT)
@@ -171,6 +183,7 @@ def judge_texts(texts: pa.Array, model: ToxicityModel, threshold: float) -> pa.S
 def train(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
     """Fit sentence weights to the labels of whole texts."""
     if toxic.all() or not toxic.any():
+        _LOG.warning("the training sample lacks toxic or clean texts, so every text will score 0")
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0))
     features = _telling_features(texts, toxic)
     held, text_of, sentences_before = [], [], 0
@@ -224,8 +237,7 @@ def _telling_features(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
     own, overall = np.clip(hits / seen, toxic.mean(), 1 - 1e-9), toxic.mean()
     evidence = hits * np.log(own / overall) + (seen - hits) * np.log((1 - own) / (1 - overall))
     evidence[own / (1 - own) < _MIN_ODDS_RATIO * overall / (1 - overall)] = 0
-    best = np.sort(np.argsort(-evidence, kind="stable")[:MAX_FEATURES])
-    return features[best[evidence[best] >= np.log(len(toxic)) / 2]]
+    return features[evidence >= np.log(len(toxic)) / 2]
 
 
 def _maximise_likelihood(

@@ -1,7 +1,12 @@
 import math
 import random
+import re
+import zlib
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+import xxhash
 
 from sheetmill.llm.toxicity import fit_toxicity, score_toxicity, toxicity_model, toxicity_scores
 from tests.llm.corpus import ODD_TEXTS, frame, made_up_words, plan_of, sample_rows, with_clashing
@@ -47,6 +52,48 @@ def test_a_document_scores_the_noisy_or_of_its_sentences(spark, model):
     assert row["score"] == pytest.approx(1 - math.prod(1 - span["score"] for span in row["offending"]))
 
 
+def plain_score(text, model):
+    """The noisy-or of the sentences' logistic scores, each taken relative to a sentence without any evidence."""
+    weights, clean = dict(zip(model.features.tolist(), model.weights)), 1.0
+    for sentence in re.split(r"\n|[.!?] ", text.lower()):
+        words = set(re.findall(r"\w+", sentence))
+        stems = ((word[: letters or None].encode(), letters) for word in words for letters in (0, 4, 5, 6))
+        evidence = sum(weights.get(xxhash.xxh3_64_intdigest(*stem), 0) for stem in stems)
+        clean *= (1 + math.exp(-6)) / (1 + math.exp(evidence - 6))
+    return 1 - clean
+
+
+def test_scores_equal_those_of_a_plain_scorer(spark, model):
+    insults = ["", "grobnik", "Zarfwits", "blüngle blüngle", "grob\nzarf", "zarfwit! grobnik"]
+    texts = [text_of(seed, insult) for seed, insult in enumerate(insults * 10, 5000)]
+    scores = [score for _, score in tuples_of(score_toxicity(frame(spark, enumerate(texts)), model), "doc_id", "score")]
+    assert scores == pytest.approx([plain_score(text, model) for text in texts], abs=1e-9)
+
+
+def test_held_out_labels_do_not_change_any_score(spark, tmp_path):
+    def is_held_out(doc_id):
+        return zlib.crc32(str(doc_id).encode()) % 4 == 2
+
+    def scores(folder, flipped):
+        folder.mkdir()
+        docs = [{"odd.name": 0, "doc_id": n, "text": text_of(n, "grobnik" * (n % 5 == 0))} for n in range(-50, 150)]
+        labels = [{"doc_id": n, "toxic": int((n % 5 == 0) != (flipped and is_held_out(n)))} for n in range(-50, 150)]
+        for name, rows in {"documents": docs, "labels": labels}.items():
+            pq.write_table(pa.Table.from_pylist(rows), folder / f"{name}.parquet")
+        return tuples_of(toxicity_scores(spark, str(folder)), "doc_id", "held_out", "score", "predicted")
+
+    found = scores(tmp_path / "true", flipped=False)
+    assert found == scores(tmp_path / "flipped", flipped=True)
+    assert [(row[1], row[3]) for row in found] == [(is_held_out(n), int(n % 5 == 0)) for n in range(-50, 150)]
+
+
+def test_huge_texts_do_not_crowd_the_others_out_of_the_sample(spark):
+    docs = [(n, text_of(n, "grobnik" * (n < 8), sentences=1 if n < 60 else 400)) for n in range(200)]
+    labels = frame(spark, [(n, int(n < 8)) for n in range(200)], LABELS)
+    learnt = fit_toxicity(frame(spark, docs), labels, max_bytes=30_000)
+    assert tuples_of(score_toxicity(frame(spark, [(0, "grobnik")]), learnt), "predicted") == [(1,)]
+
+
 def test_odd_and_very_long_texts_are_clean_unless_they_offend_somewhere(spark, model):
     long_text = text_of(2000, sentences=30_000)
     rows = [*enumerate([*ODD_TEXTS, long_text]), *[(99, f"{long_text} grobnik")] * 2]

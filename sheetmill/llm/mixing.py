@@ -19,7 +19,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sheetmill.llm.text import hash_stripe, spaced_words, spread_small_file
+from sheetmill.operators import measures
 from sheetmill.operators.hot_keys import with_sums_before
+from sheetmill.operators.ordering import RowOrder
 from sheetmill.runtime import broadcast_if_few, checkpointed, task_count
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -108,8 +110,10 @@ def measure(docs: DataFrame) -> DataFrame:
 
 def repeating_weights(sizes: DataFrame, pattern: Sequence[float]) -> DataFrame:
     """``source, weight`` with the pattern repeated over the sources in their order, null last."""
-    turn = (F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1) % len(pattern)
-    return sizes.select("source").distinct().withColumn("weight", F.get(F.lit(list(pattern)), turn))
+    sources = checkpointed(sizes.select("source").distinct())
+    turn = (F.col("place") % len(pattern)).cast("int")
+    placed = RowOrder([], ["source"]).measure(sources, {"place": measures.position()})
+    return placed.select("source", F.get(F.lit(list(pattern)), turn).alias("weight"))
 
 
 def plan_mix(
@@ -134,9 +138,10 @@ def plan_mix(
         _targets(sizes, weights, share, max_epochs)
         .withColumns({"words": F.rint("target").cast("long"), "blocks": F.ceil(source_size / block_words)})
         .withColumn("quota", F.when(words == 0, 0).otherwise(needed_blocks))
-        .withColumn("first_ticket", F.sum(quota).over(Window.orderBy("source")) - quota)
+        .withColumn("is_named", F.isnotnull("source"))
     )
-    sources = broadcast_if_few(checkpointed(sources))
+    sources = RowOrder([], ["is_named", "source"]).measure(sources, {"tickets": measures.running_sum(quota)})
+    sources = broadcast_if_few(checkpointed(sources.withColumn("first_ticket", F.col("tickets") - quota)))
 
     draw, epoch, index = F.col("draw"), F.col("epoch"), F.col("index")
     same_source = F.col("source").eqNullSafe(F.col("name"))
@@ -201,19 +206,19 @@ def _targets(sizes: DataFrame, weights: DataFrame, share: float, max_epochs: int
         .groupBy(F.col("source").alias("name"))
         .agg(F.sum(weight.cast("double")).alias("weight"))
     )
-    all_sources, by_filling = Window.partitionBy(), Window.orderBy(cap / weight, "source")
-    capped = F.coalesce(F.sum(cap).over(by_filling.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    sharing = F.sum(weight).over(by_filling.rowsBetween(Window.currentRow, Window.unboundedFollowing))
-    level = F.max("guess").over(all_sources)
-    return (
+    sources = checkpointed(
         sizes.groupBy("source")
         .agg(F.sum("size").alias("source_size"))
         .join(weights, F.col("source").eqNullSafe(F.col("name")), "left")
         .withColumn("cap", F.when(weight.isNull(), 0).otherwise(max_epochs * F.col("source_size")))
-        .withColumn("guess", (float(share) * F.sum("source_size").over(all_sources) - capped) / sharing)
-        .withColumn("target", F.when(weight.isNull(), 0).otherwise(F.least(cap, weight * level)))
-        .select("source", "source_size", "target")
+        .withColumn("roomiest_first", -cap / weight)
     )
+    all_words, all_caps = (total or 0 for total in sources.agg(F.sum("source_size"), F.sum(cap)).first())
+    sharing = {"their_caps": measures.running_sum(cap), "their_weight": measures.running_sum(weight)}
+    guess = F.try_divide(float(share) * all_words - (all_caps - F.col("their_caps")), "their_weight")
+    (level,) = RowOrder([], ["roomiest_first", "source"]).measure(sources, sharing).agg(F.max(guess)).first()
+    target = F.when(weight.isNull(), 0).otherwise(F.least(cap, weight * F.lit(level)))
+    return sources.select("source", "source_size", target.alias("target"))
 
 
 def _draws(sources: DataFrame, shard_blocks: int, seed: int) -> DataFrame:

@@ -106,6 +106,22 @@ def test_reruns_agree_whatever_the_partitioning(spark, corpus, mix):
     assert again == tuples_of(mix.spans)
 
 
+def test_many_sources_are_planned_in_blocks(spark, tiny_blocks):
+    rows = [(doc_id, f"s{doc_id}" if doc_id else None, numbered_text(doc_id, doc_id % 9 * 4)) for doc_id in range(200)]
+    assert_meets_targets(weighted_mix(frame(spark, rows, SCHEMA)).usage(), rows)
+
+
+def test_draws_follow_a_plain_model_of_the_tickets(spark, mix):
+    slots = tuples_of(mix.spans.select("shard", "slot", "source").distinct(), "shard", "source")
+    quotas = Counter(source for _, source in slots)
+    owners, expected = sorted(quotas.elements()), Counter()
+    for slot, number in tuples_of(spark.range(len(owners)), "id", "xxhash64(0, id)"):
+        if quotas[source := owners[number % len(owners)]]:
+            quotas[source] -= 1
+            expected[slot // 50, source] += 1
+    assert Counter(slot for slot in slots if slot[0] * 50 < len(owners)) == expected
+
+
 def test_sources_without_weight_are_left_out_and_the_others_stop_at_their_cap(spark):
     docs = frame(spark, [(1, "a", "x y"), (2, "b", "x " * 50), (3, "c", "x")], SCHEMA)
     usage = plan_mix(measure(docs), frame(spark, [("a", 1.0), ("b", 0.0)], WEIGHTS)).usage()

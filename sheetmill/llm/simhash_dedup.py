@@ -5,10 +5,13 @@ pattern, the bits on which they all agree. A child only adds to its parent's bit
 accumulate on the way down, and once they pass the limit nothing below the two can match (Tang et al., "Efficient
 Processing of Hamming-Distance-Based Similarity-Search Queries Over MapReduce", 2015).
 
-Spark sorts the distinct fingerprints by Gray rank and cuts them into blocks of equal size. The upper levels of the
-index are small tables of the bits that blocks, and runs of blocks, have in common; joining them from the root down
-leaves the pairs of blocks that may hold a match. Tasks continue the descent inside those blocks with a
-:class:`GrayTree`. The search is exact, and a group of copies costs one fingerprint.
+The fingerprints are indexed in one rotation more than the bits that may differ, each led by other bits. Two that match
+agree on all leading bits of some rotation, so there the index allows no difference at all.
+
+Spark sorts the distinct fingerprints by rotation and Gray rank and cuts them into blocks of equal size. The upper
+levels of the index are small tables of what blocks, and runs of blocks, have in common. Joining them from the root down
+leaves the pairs of blocks that may hold a match: as a rule each block with itself and with the next. Tasks continue the
+descent inside those with a :class:`GrayTree`. The search is exact, and a group of copies costs one fingerprint.
 """
 
 from __future__ import annotations
@@ -26,10 +29,11 @@ from sheetmill.llm.arrays import unite
 from sheetmill.llm.components import with_component_ids
 from sheetmill.llm.text import ascii_lower, signed, simhash, spaced_words, spread_small_file
 from sheetmill.operators.hot_keys import salted_join
-from sheetmill.runtime import Scratch, checkpointed, task_count
+from sheetmill.runtime import Scratch, checkpointed
 
 GRAY_SHIFTS = (1, 2, 4, 8, 16, 32)
 
+_BLOCK = "block bigint, rotation bigint, first bigint, last bigint, ones bigint, zeros bigint, members binary"
 # An upper node has 2 ** _LEVEL_BITS children.
 _LEVEL_BITS = 4
 _LEAF_SIZE = 8
@@ -73,8 +77,8 @@ def group_by_simhash(
 
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits, and ``component_id`` is the
     smallest id that links lead to. Null and empty texts are linked like any others. Repeated rows get the same result,
-    a null id is never the smallest, and other columns are ignored. A task holds two blocks of about ``block_size``
-    fingerprints at a time.
+    a null id is never the smallest, no rows give no rows, and other columns are ignored. A task holds two blocks of
+    about ``block_size`` fingerprints at a time.
     """
     return group_fingerprints(checkpointed(simhash_documents(docs, shingle_words)), max_distance, block_size)
 
@@ -84,71 +88,92 @@ def group_fingerprints(prints: DataFrame, max_distance: int = 3, block_size: int
     with Scratch(prints.sparkSession) as scratch:
         distinct = prints.groupBy(F.col("fingerprint").alias("node")).agg(F.min("doc_id").alias("first_id"))
         distinct = scratch.save(distinct)
-        blocks = scratch.save(_gray_blocks(distinct, block_size))
-        pairs = _near_blocks(blocks, max_distance)
+        blocks = scratch.save(gray_blocks(distinct, max_distance, block_size))
+        pairs = near_blocks(blocks, max_distance)
         for side in "ab":
-            pairs = pairs.join(blocks.select("block", "members").toDF(side, f"{side}_members").hint("merge"), side)
+            members = blocks.select("block", "rotation", "members").toDF(side, f"{side}_rotation", f"{side}_members")
+            pairs = pairs.join(members.hint("merge"), side)
         edges = pairs.mapInArrow(partial(_search, max_distance=max_distance), "a bigint, b bigint")
         groups = with_component_ids(distinct, edges).select(F.col("node").alias("fingerprint"), "component_id")
         groups = checkpointed(groups)
     return salted_join(prints, groups, ["fingerprint"], "doc_id")
 
 
-def _gray_blocks(distinct: DataFrame, block_size: int) -> DataFrame:
-    """One row per block: its fingerprints in Gray order, and the bits that are 1, and 0, in all of them."""
-    rank = F.col("rank")
-    ranked = distinct.select("node", F.col("node").alias("rank"))
+def gray_blocks(distinct: DataFrame, max_distance: int, block_size: int) -> DataFrame:
+    """The fingerprints ``node`` in all rotations, as one row per block.
+
+    It has its ``rotation``, its rotated ``members`` in Gray order, the bits that are 1, and 0, in all of them, and the
+    ``first`` and ``last`` of their leads, which are numbered in that order through all rotations.
+    """
+    lead, node, rotation, rank = _lead_bits(max_distance), F.col("node"), F.col("rotation"), F.col("rank")
+    rotations = [turn * lead for turn in range(max_distance + 1)] if lead else [0]
+    wrapped_around = F.call_function("shiftrightunsigned", node, -rotation)
+    rotated = F.call_function("shiftleft", node, rotation).bitwiseOR(wrapped_around)
+    ranked = distinct.select(node, F.explode(F.lit(rotations)).alias("rotation"))
+    ranked = ranked.withColumns({"node": rotated, "rank": rotated})
     for shift in GRAY_SHIFTS:
         ranked = ranked.withColumn("rank", rank.bitwiseXOR(F.shiftrightunsigned(rank, shift)))
-    unsigned_rank = rank.bitwiseXOR(signed(1 << 63))
-    count = max(math.ceil(distinct.count() / block_size), math.isqrt(4 * task_count(distinct.sparkSession)))
+    order = rotation, rank.bitwiseXOR(signed(1 << 63))
+    cores = distinct.sparkSession.sparkContext.defaultParallelism
+    count = max(math.ceil(len(rotations) * distinct.count() / block_size), cores)
     return (
-        ranked.repartitionByRange(count, unsigned_rank)
-        .sortWithinPartitions(unsigned_rank)
-        .select(F.spark_partition_id().alias("block"), "node")
-        .mapInArrow(_as_block, "block bigint, ones bigint, zeros bigint, members binary")
+        ranked.repartitionByRange(count, *order)
+        .sortWithinPartitions(*order)
+        .select(F.spark_partition_id().alias("range"), rotation, node)
+        .mapInArrow(partial(_as_blocks, lead=lead), _BLOCK)
     )
 
 
-def _as_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if parts := [batch for batch in batches if batch.num_rows]:
-        members = np.concatenate([part["node"].to_numpy() for part in parts])
-        ones, zeros = np.bitwise_and.reduce(members), np.bitwise_and.reduce(~members)
-        block = parts[0]["block"][0].as_py()
-        yield pa.record_batch({"block": [block], "ones": [ones], "zeros": [zeros], "members": [members.tobytes()]})
-
-
-def _near_blocks(blocks: DataFrame, max_distance: int) -> DataFrame:
-    """The pairs ``a, b`` of blocks that the upper levels of the index cannot tell apart by more than the distance."""
+def near_blocks(blocks: DataFrame, max_distance: int) -> DataFrame:
+    """The pairs ``a, b`` of blocks that share a lead, and that the upper levels cannot tell apart by more bits."""
     last_block = blocks.agg(F.max("block")).first()[0] or 0
     differing = F.col("a_ones").bitwiseAND(F.col("b_zeros")).bitwiseOR(F.col("a_zeros").bitwiseAND(F.col("b_ones")))
-    may_match = (F.col("a") <= F.col("b")) & (F.bit_count(differing) <= max_distance)
+    overlap = (F.col("a") <= F.col("b")) & (F.col("b_first") <= F.col("a_last"))
+    summaries = {"ones": F.bit_and, "zeros": F.bit_and, "first": F.min, "last": F.max}
     pairs = blocks.sparkSession.range(1, numPartitions=1).select(F.col("id").alias("a"), F.col("id").alias("b"))
     for shift in reversed(range(0, last_block.bit_length(), _LEVEL_BITS)):
         nodes = (
             blocks.groupBy(F.shiftright("block", shift).alias("node"))
-            .agg(F.bit_and("ones").alias("ones"), F.bit_and("zeros").alias("zeros"))
-            .select(F.shiftright("node", _LEVEL_BITS), "node", "ones", "zeros")
+            .agg(*(summary(name).alias(name) for name, summary in summaries.items()))
+            .select(F.shiftright("node", _LEVEL_BITS), "node", *summaries)
         )
         for side in "ab":
-            children = nodes.toDF("parent", side, f"{side}_ones", f"{side}_zeros")
+            children = nodes.toDF("parent", side, *(f"{side}_{name}" for name in summaries))
             pairs = pairs.withColumnRenamed(side, "parent").join(children, "parent").drop("parent")
-        pairs = pairs.where(may_match).select("a", "b")
+        pairs = pairs.where(overlap & (F.bit_count(differing) <= max_distance)).select("a", "b")
     return pairs
 
 
+def _lead_bits(max_distance: int) -> int:
+    return min(64 // (max_distance + 1), 32)
+
+
+def _as_blocks(batches: Iterator[pa.RecordBatch], lead: int) -> Iterator[pa.RecordBatch]:
+    """A task's range as one block for each rotation in it."""
+    if parts := [batch for batch in batches if batch.num_rows]:
+        ranges, rotations, nodes = (column.to_numpy() for column in pa.Table.from_batches(parts).columns)
+        for rotation in np.unique(rotations).tolist():
+            members = nodes[rotations == rotation]
+            block = {"block": int(ranges[0]) + rotation // max(lead, 1), "rotation": rotation}
+            for end, rank in zip(["first", "last"], gray_ranks(members[[0, -1]].view(np.uint64)).tolist()):
+                block[end] = rotation << 32 | rank >> 64 - lead
+            block |= {"ones": np.bitwise_and.reduce(members), "zeros": np.bitwise_and.reduce(~members)}
+            yield pa.RecordBatch.from_pylist([block | {"members": members.tobytes()}])
+
+
 def _search(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
     """For each pair of blocks a spanning forest of its links, which connects the same fingerprints with fewer edges."""
-    for batch in batches:
-        for a, b, a_members, b_members in zip(*batch.select(["a", "b", "a_members", "b_members"]).columns):
-            left = GrayTree(np.frombuffer(a_members.as_py(), np.uint64))
-            right = left if a == b else GrayTree(np.frombuffer(b_members.as_py(), np.uint64))
-            nodes = np.concatenate([left.fingerprints, right.fingerprints]).view(np.int64)
-            roots, right_start = np.arange(len(nodes)), 0 if a == b else len(left.fingerprints)
-            for mine, theirs in left.near_pairs(right, max_distance):
-                unite(roots, mine, right_start + theirs)
-            linked = np.flatnonzero(roots != np.arange(len(nodes)))
-            yield pa.record_batch({"a": nodes[linked], "b": nodes[roots[linked]]})
+    for pair in (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch))):
+        is_one_block, rotation = pair["a"] == pair["b"], pair["a_rotation"]
+        left = GrayTree(np.frombuffer(pair["a_members"], np.uint64))
+        right = left if is_one_block else GrayTree(np.frombuffer(pair["b_members"], np.uint64))
+        rotated = np.concatenate([left.fingerprints, right.fingerprints])
+        nodes = (rotated >> rotation | rotated << -rotation % 64).view(np.int64)
+        roots, right_start = np.arange(len(nodes)), 0 if is_one_block else len(left.fingerprints)
+        for mine, theirs in left.near_pairs(right, max_distance, _lead_bits(max_distance)):
+            unite(roots, mine, right_start + theirs)
+        linked = np.flatnonzero(roots != np.arange(len(nodes)))
+        yield pa.record_batch({"a": nodes[linked], "b": nodes[roots[linked]]})
 
 
 def gray_ranks(fingerprints: np.ndarray) -> np.ndarray:
@@ -176,16 +201,17 @@ class GrayTree:
         self.masks = self.patterns | ~np.concatenate([np.bitwise_or.reduceat(padded, bounds)[::2] for bounds in runs])
         self.members = fingerprints[np.minimum(self.starts[:, None] + np.arange(_LEAF_SIZE), self.ends[:, None] - 1)]
 
-    def near_pairs(self, other: GrayTree, max_distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def near_pairs(self, other: GrayTree, max_distance: int, lead: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The indices in both trees of all fingerprints within the distance, in batches of bounded size.
 
-        A pair may come more than once. Within one tree it comes in at least one of its two orders.
+        A pair may come more than once. Within one tree it comes in at least one of its two orders. One that differs
+        in its ``lead`` leading bits may be left out.
         """
         pending = [(np.zeros(1, np.intp), np.zeros(1, np.intp))]
         while pending:
             left, right = pending.pop()
             differences = (self.patterns[left] ^ other.patterns[right]) & self.masks[left] & other.masks[right]
-            alive = np.bitwise_count(differences) <= max_distance
+            alive = (np.bitwise_count(differences) <= max_distance) & (differences <= 2 ** (64 - lead) - 1)
             left, right = left[alive], right[alive]
             arrived = self.is_leaf[left] & other.is_leaf[right]
             yield self._compare_leaves(other, left[arrived], right[arrived], max_distance)

@@ -62,8 +62,8 @@ def group_by_cosine(embeddings: DataFrame, threshold: float = 0.93, tile_size: i
     Two rows are linked if they have the same label and length and a cosine of at least the threshold. ``n_links``
     counts a row's direct links, ``component_id`` is the smallest id that links lead to, and the row of that id is
     ``kept``. A row links with nothing if its label is null or its vector is null, empty, zero or holds a null or
-    non-finite value. Repeated rows link with each other, a null id is never the smallest, and other columns are
-    ignored.
+    non-finite value. Repeated rows link with each other, a null id is never the smallest, no rows give no rows, and
+    other columns are ignored.
     """
     if not -1 <= threshold <= 1:
         raise ValueError("the threshold must lie between -1 and 1")

@@ -27,7 +27,8 @@ def fingerprint(text: Column | str, samples: int = 64, seed: int = 0) -> Column:
 
     Terms are words in lower case without punctuation, and one that occurs n times weighs ``1 + ln(n)``. The signature
     depends on nothing but the text, so repeated rows agree and other columns do not matter. Null, empty and wordless
-    texts get all zeros. Of two terms that tie for a sample, the one with the smaller hash wins.
+    texts get all zeros. Of two terms that tie for a sample, the one with the smaller hash wins. An empty table stays
+    empty.
     """
 
     @F.arrow_udf("binary")

@@ -55,7 +55,8 @@ def count_tokens(docs: DataFrame, model_file: str) -> DataFrame:
     """Add ``n_tokens``: the tokens of each whole ``text``, without begin and end tokens, as SentencePiece counts them.
 
     Null and empty texts have none, and the strings of special tokens are ordinary text. Every row is counted on its
-    own, repeated ones too, and nothing is shuffled. Other columns are kept; an existing ``n_tokens`` is replaced.
+    own, repeated ones too, no rows give no rows, and nothing is shuffled. Other columns are kept; an existing
+    ``n_tokens`` is replaced.
     """
     processor = SentencePieceProcessor(model_file=model_file)
     tables = merge_tables(processor)

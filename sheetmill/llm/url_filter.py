@@ -91,8 +91,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, aliases: DataFrame) -> DataFr
     A URL that no rule fits is blocked if a rule blocks any of its aliases, crawled or not; ``blocked_alias`` then names
     the first of those. An explicit allow always holds for the URL that it fits, but does not clear that URL's aliases.
     URLs that differ only in scheme, fragment or tracking parameters are one address. A null URL, or one without
-    ``://``, has an empty host and path and no aliases, and is allowed. Repeated rows get the same result, and other
-    columns are ignored.
+    ``://``, has an empty host and path and no aliases, and is allowed. Repeated rows get the same result, no pages
+    give no rows, and other columns are ignored.
     """
     rules = rules.where((F.col("host") != "") & F.col("verdict").isin("allow", "block")).select(
         ascii_lower(F.col("host")).alias("domain"),

@@ -1,9 +1,10 @@
 """All addresses and pages here are made up for the tests."""
 
+import random
 from urllib.parse import urljoin, urlsplit
 
 from sheetmill.llm.url_filter import ALLOWED_URLS, BLOCKED_URLS, declared_aliases, judge_urls, rule_table, url_verdicts
-from tests.llm.corpus import frame, sample_rows, with_clashing
+from tests.llm.corpus import frame, sample_rows, smallest_reachable, with_clashing
 from tests.support.compare import tuples_of
 
 PAGES, ALIASES = "page_id bigint, url string", "url string, target string"
@@ -58,6 +59,17 @@ def test_blocks_reach_all_aliases_except_explicitly_allowed_ones(spark):
     assert [row[3:] for row in verdicts(spark, expected, aliases * 2)] == list(expected.values())
 
 
+def test_blocks_spread_over_a_random_graph_as_in_a_plain_search(spark):
+    chance, sites = random.Random(0), {"free.test": None, "bad.net": "block", "example.net/en": "allow"}
+    own = {f"http://{site}/{n}": sites[site] for n, site in enumerate(chance.choices(list(sites), [20, 1, 3], k=400))}
+    aliases = [tuple(chance.choices(list(own), k=2)) for _ in range(190)]
+    group = smallest_reachable(own, aliases)
+    blocked_groups = {group[url] for url, verdict in own.items() if verdict == "block"}
+    expected = [own[url] or ("block" if group[url] in blocked_groups else "allow") for url in own]
+    assert [row[3] for row in verdicts(spark, own, aliases)] == expected
+    assert expected.count("block") > 2 * len(blocked_groups)
+
+
 def test_canonical_links_and_refreshes_are_read_and_resolved(spark):
     url = "https://a.test/x/y/page?old=1"
     pages = {

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import os
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import chain, islice
 from typing import NamedTuple
 
@@ -32,7 +32,7 @@ from sheetmill.runtime import checkpointed, local_frame
 VOCABULARY_FILE = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
 
-_PIECES = "doc_id bigint, piece int, start bigint, length bigint, token_ids binary"
+_PIECES = "piece int, start bigint, length bigint, token_ids binary"
 _REMEMBERED_WORDS = 500_000
 _REMEMBERED_WORD_BYTES = 64
 _WORDS_PER_CALL = 128
@@ -60,12 +60,14 @@ def best_fit_packing(
     return packed.drop("token_ids")
 
 
-def cut_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
-    """Tokenise ``doc_id, text``, append ``end_id``, and cut the documents that are longer than the capacity.
+def cut_into_pieces(
+    docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0, keys: Sequence[str] = ("doc_id",)
+) -> DataFrame:
+    """Tokenise each ``text``, append ``end_id``, and cut the documents that are longer than the capacity.
 
-    Returns ``doc_id, piece, start, length, token_ids``, the ids as little-endian unsigned 32-bit numbers. All pieces
-    of a document but its first are full. A null or empty text is the end id alone, a repeated row gives its pieces
-    again, a null ``doc_id`` is carried along, and other columns are ignored.
+    Returns the ``keys``, which are whole numbers, and ``piece, start, length, token_ids``, the ids as little-endian
+    unsigned 32-bit numbers. All pieces of a document but its first are full. A null or empty text is the end id alone,
+    a repeated row gives its pieces again, and no rows give no rows. Null keys stay, and other columns are ignored.
     """
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.no_truncation()
@@ -79,10 +81,12 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048,
         for batch in batches:
             for part in slices_of(batch["text"]):
                 ids, bounds = encoder.encode(batch["text"][part])
-                yield _pieces(batch["doc_id"][part], np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1, capacity)
+                ended = np.insert(ids, bounds[1:], end_id)
+                yield _pieces(batch.select(list(keys))[part], ended, np.diff(bounds) + 1, capacity)
 
     text = F.make_valid_utf8(F.coalesce("text", F.lit("")))
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text")).mapInArrow(cut, _PIECES)
+    keyed = docs.select(*(F.col(key).cast("long").alias(key) for key in keys), text.alias("text"))
+    return keyed.mapInArrow(cut, ", ".join([*(f"{key} bigint" for key in keys), _PIECES]))
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
@@ -90,7 +94,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
     Sequences are numbered from 0, and each is filled from offset 0 without gaps. Pieces of equal length are placed in
     pseudorandom order, which also parts repeated rows. A piece whose length is null, or not between 1 and the
-    capacity, gets nulls.
+    capacity, gets nulls, and no pieces give no rows.
     """
     spark, length, rank = pieces.sparkSession, F.col("length"), F.col("rank")
     rows = pieces.drop("sequence_id", "offset").select(
@@ -234,6 +238,8 @@ class WordEncoder:
         before, after = data[:-1], data[1:]
         spaces = np.flatnonzero((before == ord(" ")) | (before == ord("\n")))
         cuts[spaces[_STARTS_NO_SPACE[after[spaces]]]] = True
+        # White space that ends a text is not parted for a word that starts the next.
+        cuts[text_bounds[1:] - 1] = False
         stops = np.flatnonzero((after == ord(".")) | (after == ord(",")))
         cuts[stops[_IS_ASCII_LETTER[before[stops]]] + 1] = True
         for row in np.flatnonzero(~self._divisible(texts)):
@@ -279,7 +285,7 @@ class WordEncoder:
         return pa.concat_arrays(parts)
 
 
-def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int) -> pa.RecordBatch:
+def _pieces(keys: pa.RecordBatch, ids: np.ndarray, sizes: np.ndarray, capacity: int) -> pa.RecordBatch:
     full_pieces = (sizes - 1) // capacity
     first_pieces = bounds_of(full_pieces + 1)
     doc = run_numbers(first_pieces)
@@ -288,7 +294,7 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int
     lengths = np.minimum(ends, capacity)
     return pa.record_batch(
         {
-            "doc_id": doc_ids.take(doc),
+            **dict(zip(keys.column_names, keys.take(doc).columns)),
             "piece": piece.astype(np.int32),
             "start": ends - lengths,
             "length": lengths,

@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -66,6 +66,7 @@ def test_plan_stays_small_for_a_trillion_pieces():
 
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2), max_size=12).map("".join), min_size=1))
+@example(["\n\n", "0", "a  ", "", "b"])
 def test_encoding_by_word_gives_the_library_ids(texts):
     assert_encodes_like_the_library(ENCODER, TOKENIZER, texts)
 

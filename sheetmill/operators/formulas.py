@@ -248,7 +248,8 @@ class _Split:
         if node.operation == "unresolvedwindowexpression":
             name = node.expression.windowSpec().name().lower()
         elif node.operation == "windowexpression":
-            name = OWN_TABLE if node.children[1].expression.sql() == "()" else None
+            is_blank = all(part.operation.startswith("unspecifiedframe") for part in node.children[1].children)
+            name = OWN_TABLE if is_blank else None
         else:
             return None
         if name not in (OWN_TABLE, IN_ORDER):

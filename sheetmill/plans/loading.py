@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from sheetmill.operators.calculations import Skipped
 from sheetmill.operators.cleaning import clear_null_markers
-from sheetmill.operators.column_types import UNTYPED, untyped_as_text, wider, widest
+from sheetmill.operators.column_types import UNTYPED, untyped_as_text, wider, widest, with_types
 from sheetmill.operators.upsert import SUPPLIED, WRITTEN, as_quarantine, check_keys
 from sheetmill.plans import sheet_headers
 from sheetmill.plans.extraction import Extraction
@@ -172,7 +172,8 @@ def _upsert(warehouse: Warehouse, name: str, offered: dict[str, DataFrame], run_
     if warehouse.database:
         touched = table.lookup(rows, table.keys)
         supplied = touched.drop(*(column for column in touched.columns if column not in rows.columns))
-        warehouse.database.upsert(name, untyped_as_text(supplied), table.keys, mode=target.mode)
+        fitting = untyped_as_text(with_types(supplied, warehouse.database.types(name)))
+        warehouse.database.upsert(name, fitting, table.keys, mode=target.mode)
 
 
 def _record_changes(warehouse: Warehouse, target: str, offered: Mapping[str, str], run_time: datetime) -> None:

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from sheetmill.functions import quoted
 from sheetmill.operators.cleaning import MIN_TEXT_WIDTH, TEXT_HEADROOM, clear_null_markers
-from sheetmill.operators.column_types import with_types
 from sheetmill.operators.upsert import Mode, check_keys, newest_values, with_versions, without_versions
 from sheetmill.runtime import Scratch, is_local
 
@@ -72,14 +71,13 @@ class Database:
         """Apply rows to a table, which is created if absent and widened if a text would not fit.
 
         Rows that share a key are applied in ``order``; without one, keys must be unique. Rows with a null key
-        are left out, and so are columns that an existing table lacks; a value that does not fit its column is null.
+        are left out, and so are columns that an existing table lacks; a value that does not fit fails the whole load.
         With ``replacing``, the rows take the place of all earlier ones that share their values of that column.
         """
         with Scratch(self._spark) as scratch, closing(self._connect()) as connection:
             existing = _column_widths(connection, table)
             unknown = [name for name in rows.columns if existing and name not in [*existing, *order]]
-            rows = with_types(rows.drop(*unknown), self.types(table))
-            rows = check_keys(clear_null_markers(rows), keys).accepted
+            rows = check_keys(clear_null_markers(rows.drop(*unknown)), keys).accepted
             if order:
                 rows = without_versions(newest_values([with_versions(rows, keys, order, mode)], keys))
             rows = scratch.save(rows)

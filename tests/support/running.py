@@ -1,5 +1,6 @@
 """Running the jobs under test."""
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
@@ -14,6 +15,19 @@ def side_by_side(request, check):
         return {name: pool.submit(check, name) for name in {item.callspec.params["name"] for item in users}}
 
 
+def shuffled_rows(frame):
+    """How many rows Spark writes to shuffles while it computes a frame."""
+    context, tag = frame.sparkSession.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    frame.write.format("noop").mode("overwrite").save()
+    context.removeJobTag(tag)
+    core = context._jsc.sc()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(core.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
 @contextmanager
 def setting(spark, name, value):
     """A session setting that lasts for the block."""

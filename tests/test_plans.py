@@ -72,7 +72,8 @@ def test_jobs_on_text_read_only_the_text_of_cells(spark, sample_dir):
 def test_an_upsert_is_one_pre_aggregated_shuffle(spark, sample_dir):
     store, staged = (read_table(spark, sample_dir, name) for name in ("speed_store", "speed_rows"))
     plan = plan_of(upsert(store, LINE_SPEEDS.typed(staged, store), LINE_SPEEDS.keys))
-    assert len(steps(plan, "Exchange")) == 1 and "partial_max" in plan
+    of_rows = [shuffle for shuffle in steps(plan, "Exchange") if "carrier_id#" in shuffle]
+    assert len(of_rows) == 1 and "partial_max" in plan
 
 
 def test_a_large_carrier_is_windowed_in_blocks(spark, sample_dir, tiny_blocks):

@@ -1,6 +1,8 @@
 """The jobs that start from workbooks must agree with a file-by-file, row-by-row model."""
 
+import re
 from collections import Counter, defaultdict
+from datetime import datetime
 from itertools import product
 from os.path import splitext
 
@@ -162,6 +164,45 @@ def test_load_by_sheet_headers(spark, sample_dir):
     assert_same_rows(result, [dict(zip(result.columns, row)) for row in expected])
 
 
+def narrowest_type(values):
+    tests = {
+        "bigint": lambda value: type(value) is float and value.is_integer() and -(2**63) <= value < 2**63,
+        "double": lambda value: type(value) is float,
+        "boolean": lambda value: type(value) is bool,
+        "date": model.as_date,
+        "string": lambda value: True,
+    }
+    return next((kind for kind, fits in tests.items() if values and all(map(fits, values))), None)
+
+
+def test_evolve_target_schema(spark, sample_dir):
+    values, first_load, target = defaultdict(list), {}, defaultdict(dict)
+    for file in (file for file in model.input_files(sample_dir) if file.report == "Driver absence"):
+        header, rows = model.at_row(file.sheets["Drivers"], 6)
+        names = [name and re.sub("[ -]", "_", name.lower()) for name in header]
+        if rows and all(names) and len(set(names)) == len(names) and {"date", "id"} <= set(names):
+            load = 2 + (file.order[0] >= datetime(2024, 3, 1)) if first_load else 1
+            first_load = dict.fromkeys(set(names) - {"date", "id"}, load) | first_load
+            for row in rows:
+                cells = {name: None if model.as_string(value) is None else value for name, value in zip(names, row)}
+                if None not in (key := (file.carrier, model.as_date(cells.pop("date")), text_of(cells.pop("id")))):
+                    target[key] |= cells
+                    for name, value in cells.items():
+                        values[name] += [(load, value)] * (value is not None)
+    types = {
+        name: [narrowest_type([value for load, value in values[name] if load <= last]) for last in (first, 3)]
+        for name, first in first_load.items()
+    }
+    expected = [
+        (*key, name, first_load[name], *types[name], str(day) if (day := model.as_date(value)) else text_of(value))
+        for (key, cells), name in product(target.items(), first_load)
+        for value in [cells.get(name)]
+    ]
+    result = reports.evolve_target_schema(spark, sample_dir)
+    assert len(set(first_load.values())) > 1
+    assert_same_rows(result, [dict(zip(result.columns, row)) for row in expected])
+
+
 def test_hours_reconciliation(spark, data_dir):
     hours = {}
     for side, target in enumerate(["hours_summary", "hours_by_day_type"]):
@@ -269,6 +310,24 @@ def test_ingest_arrivals(spark, data_dir, written):
     written([file for file in model.all_files(data_dir) if file in fetched], data_dir)
 
 
+def test_ingest_waiting_notices(spark, messy_dir, written):
+    expected, loaded = [], set()
+    for notice, current in announced_files(messy_dir):
+        key = notice["carrier_id"], notice["object_key"]
+        versions = [file for file in model.all_files(messy_dir) if (file.carrier, file.record["object_key"]) == key]
+        row = {name: notice[name] for name in ("event_id", "carrier_id", "object_key")}
+        if file := current or min(versions, key=lambda file: (file.order[0], -file.id), default=None):
+            waited = max((file.order[0] - notice["event_time"]).total_seconds(), 0.0)
+            expected.append(row | file.outcome() | {"file_id": file.id, "wait_seconds": waited})
+            loaded.add(file)
+        else:
+            outcome = {"status": "pending", "reason": None} if key[1] else {"status": "failed", "reason": "no_key"}
+            expected.append(row | outcome | {"file_id": None, "wait_seconds": None, "table_count": 0})
+    assert any(row["wait_seconds"] for row in expected)
+    assert_same_rows(streams.ingest_waiting_notices(spark, messy_dir), expected)
+    written([file for file in model.all_files(messy_dir) if file in loaded], messy_dir)
+
+
 def test_ledger_open(spark, data_dir):
     expected = [
         {name: notice[name] for name in ("event_id", "carrier_id", "file_name", "object_key", "job_name")}

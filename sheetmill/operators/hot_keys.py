@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sheetmill.functions import quoted
 from sheetmill.runtime import MAX_BROADCAST_BYTES, MAX_BROADCAST_ROWS, task_count
 
-_BITMAP_WORDS = 1 << 20
+_BUCKET_BITS = 20
 
 
 def salted_join(
@@ -92,14 +92,16 @@ def selective_join(rows: DataFrame, wanted: DataFrame, key: str, how: str = "inn
 
 
 def split_by_buckets(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The rows whose key shares a hash bucket with a wanted one, and all others, which surely match none.
+    """The rows whose key may be a wanted one, and all others, which surely match none. The rows are not shuffled.
 
-    The rows are not shuffled. There are 2^26 buckets, so the bitmap of those in use, which is broadcast, has 8 MiB at
-    most. The more keys are wanted, the more rows share a bucket by chance. Keys need the same types on both sides.
+    Each wanted key sets three bits in one of 2^20 buckets, so this Bloom filter, which is broadcast, has 8 MiB of bits
+    at most. At ten million wanted keys, one other row in fifteen passes it. Keys need the same types on both sides.
     """
-    hashed = F.xxhash64(*map(quoted, keys))
-    word = F.pmod(F.shiftright(hashed, 6), F.lit(_BITMAP_WORDS))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
-    bitmap = F.broadcast(wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
-    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
-    return rows.join(bitmap, is_set, "left_semi"), rows.join(bitmap, is_set, "left_anti")
+    hashed, one = F.xxhash64(*map(quoted, keys)), F.lit(1).cast("long")
+    word = F.shiftrightunsigned(hashed, 64 - _BUCKET_BITS)
+    places = (F.shiftright(hashed, 6 * turn).bitwiseAND(63).cast("int") for turn in range(3))
+    first, second, third = (F.call_function("shiftleft", one, place) for place in places)
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    buckets = F.broadcast(wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    may_match = (word == F.col("_word")) & (F.bitwise_not("_bits").bitwiseAND(bits) == 0)
+    return rows.join(buckets, may_match, "left_semi"), rows.join(buckets, may_match, "left_anti")

@@ -5,7 +5,7 @@ That is a ``max``, so it is pre-aggregated before the shuffle however often one
 does not depend on how rows are batched, on the order of the batches, or on a batch being applied twice.
 Stored values without a version lose to any incoming one.
 
-Only the stored rows that share a hash bucket with an incoming key take part. The others pass by the shuffle, so its
+Only the stored rows that pass a Bloom filter of the incoming keys take part. The others go around the shuffle, so its
 size follows the load rather than the target.
 """
 

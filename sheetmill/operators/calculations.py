@@ -88,7 +88,7 @@ class Derived(NamedTuple):
     Attributes:
         rows: The rows.
         skipped: The calculations that are faulty whatever the values, and were left out of all tables.
-        failures: For each calculation that only some tables had to do without: their groups, its ``name``, a ``reason``.
+        failures: For each calculation that only some tables did without: their groups, its ``name``, a ``reason``.
     """
 
     rows: DataFrame
@@ -212,7 +212,8 @@ def _settle(state: _State, name: str, result: str, reads: set[str], failing_rows
         lacking[name.lower()] = failed if earlier_type is None else state.lacking[name.lower()]
     if earlier_type is not None:
         unchanged = converted(F.col(quoted(name)), earlier_type, dict(rows.dtypes)[result])
-    rows = lookup_join(rows, failed.withColumnRenamed("reason", "_reason"), order.group, F.struct(*map(quoted, order.by)))
+    reasons = failed.withColumnRenamed("reason", "_reason")
+    rows = lookup_join(rows, reasons, order.group, F.struct(*map(quoted, order.by)))
     rows = rows.withColumn(name, F.when(F.col("_reason").isNull(), value).otherwise(unchanged)).drop(result, "_reason")
     failures = (*state.failures, failed.select(*order.group, F.lit(name).alias("name"), "reason"))
     return state._replace(rows=rows, failures=failures, lacking=lacking)

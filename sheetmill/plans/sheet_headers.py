@@ -62,7 +62,7 @@ def finish_cells(rows: DataFrame, table: Table, order: RowOrder, run_time: datet
 
 
 def by_name(cells: DataFrame) -> DataFrame:
-    """One row per sheet row, with the map ``_cells`` from its own file's column names. A repeated name keeps one cell."""
+    """One row per sheet row, with the map ``_cells`` from its file's column names. A repeated name keeps one cell."""
     named = F.sort_array(F.collect_list(F.when(F.isnotnull("name"), F.struct("name", "cell"))))
     last_of_each = F.filter("_cells", lambda entry, n: ~entry["name"].eqNullSafe(F.get("_cells", n + 1)["name"]))
     return cells.groupBy(*_ROW).agg(named.alias("_cells")).withColumn("_cells", F.map_from_entries(last_of_each))

@@ -66,7 +66,8 @@ def test_only_the_wanted_files_are_opened(spark, tmp_path, monkeypatch):
 
 
 def test_a_folder_on_another_file_system_loads(spark, tmp_path, remote):
-    write(tmp_path / "in", {"carrier_id=7/Garage stock.xlsx": stock("nut", 2), "Garage stock.xlsx": b"", "_x.xls": b"?"})
+    files = {"carrier_id=7/Garage stock.xlsx": stock("nut", 2), "Garage stock.xlsx": b"", "_x.xls": b"?"}
+    write(tmp_path / "in", files)
     warehouse = Warehouse(spark, str(tmp_path / "out"), STOCK_ONLY)
     assert tuples_of(ingest(remote, warehouse), "object_key", "carrier_id", "reason") == [
         (f"{remote}/Garage stock.xlsx", 0, "unreadable"),

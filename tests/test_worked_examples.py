@@ -244,3 +244,90 @@ def test_every_finding_of_a_load_has_its_kind_and_place(spark, given):
         (3, "missing_table", "validations", "Validations", "main", None),
         (4, "unreadable_file", None, None, None, None),
     ]
+
+
+def test_a_flattened_name_keeps_its_first_place_and_its_last_value(spark, given):
+    areas = [["Area", "Fine", "Km"], ["North", 1, 2], [None, 3, 4], ["North", 5, None]]
+    dated = {"S": areas, "Mileage": [[], [], [], [None, None, "5.3.24"]]}
+    data_dir = given(**decoded(dated, {"S": [["Area", "Fine"], [" East", 7]]}, table_id="fines_by_area"))
+    assert tuples_of(sheets.flatten_table(spark, data_dir), "file_id", "flat_pos", "flat_name", "period", "value") == [
+        (1, 1, "Fine_North", "2024-03", "5"),
+        (1, 2, "Km_North", "2024-03", None),
+        (1, 3, "Fine_nan", "2024-03", "3"),
+        (1, 4, "Km_nan", "2024-03", "4"),
+        (2, 1, "Fine_ East", "2024-06", "7"),
+    ]
+
+
+def test_a_name_means_a_key_of_the_same_sheet_before_a_column(spark, given):
+    workbook = {"S": [["March"], ["Speed", "work_month", "Speed"], [18, "April", 19]], "T": [["fast"]]}
+    specs = [key_spec(1, "S", "work_month", 0, add_to_table=False), key_spec(2, "T", "Speed", 0, add_to_table=True)]
+    found = sheets.key_reference(spark, given(**decoded(workbook, header_row=1), key_specs=specs))
+    assert tuples_of(found, "formula", "source", "value") == [("Speed", "column", "18"), ("work_month", "key", "March")]
+
+
+def test_missing_parts_refused_exports_and_drifting_headers(spark, given):
+    usual, shifted, other = [["B", "C"], [1, 2]], [[None, " B", "C"], [None, 1, 2]], [["A", "C"], [1, 2], [3, 4]]
+    workbooks = {"S": usual}, {"S": shifted}, {"S": other}, {"S": usual[:1]}, {"S ": usual}
+    spec = {"title": "2 Lines!", "to_database": True, "keep_existing": True, "primary_keys": ["b"], "target_name": ""}
+    data_dir = given(**decoded(*workbooks, **spec))
+    assert tuples_of(sheets.missing_parts(spark, data_dir)) == [(4, "warning", "t", "S"), (5, "error", "S", "S")]
+    loads, is_refused = ("table_2_lines", "keep_existing", None), (None, None, "empty")
+    routes = tuples_of(sheets.export_routing(spark, data_dir).drop("table_id"))
+    assert routes == [(1, 1, *loads), (2, 1, *loads), (3, 2, *loads), (4, 0, *is_refused), (5, 0, *is_refused)]
+    assert tuples_of(sheets.layout_drift(spark, data_dir)) == [
+        ("t", "A|C", 1, 1, at(3), at(3), False),
+        ("t", "B|C", 2, 1, at(1), at(2), True),
+    ]
+
+
+def test_gaps_and_trends_of_the_mileage_history(spark, given):
+    days = {date(2024, 2, 27): 10.0, date(2024, 3, 1): 30.0, date(2024, 3, 2): None}
+    stored = [{"carrier_id": 1, "service_date": day, "total_km": km} for day, km in days.items()]
+    row = {"file_id": 1, "pos": 0, "carrier_id": 1, "modified_at": at(0), "service_date": date(2024, 3, 4)}
+    data_dir = given(mileage_store=stored, mileage_rows=[row | {"total_km": 90.0}])
+    assert tuples_of(series.missing_report_days(spark, data_dir)) == [
+        (1, date(2024, 2, 28), date(2024, 2, 29), 2),
+        (1, date(2024, 3, 3), date(2024, 3, 3), 1),
+    ]
+    assert [row[2:] for row in tuples_of(series.mileage_trend(spark, data_dir))] == [
+        (10, 10, 100, None, None),
+        (30, 30, 25, None, 200),
+        (None, 30, None, None, 0),
+        (90, 120, 75, None, 200),
+    ]
+
+
+def test_the_latest_attempt_of_each_name_and_the_state_of_each_object(spark, given):
+    tried = [(1, "a", "success", 5), (2, "a", "failed", 5), (3, "b", "failed", 1), (4, "b", "success", -1)]
+    ledger = [
+        {"attempt_id": number, "carrier_id": 1, "file_name": name, "object_key": f"input/{name}", "status": status}
+        | {"started_at": at(minute), "created_at": at(minute), "updated_at": at(9 - number)}
+        for number, name, status, minute in tried
+    ]
+    events = [
+        {"event_id": number, "carrier_id": 1, "event_time": at(minute), "subject": f"input/{name}"}
+        for number, name, minute in [(1, "c", 0), (1, "c", 0), (2, "d", -1), (3, "e", 0)]
+    ]
+    uploads = [upload(number, name, b"") for number, name in enumerate("abcd")]
+    data_dir = given(file_ledger=ledger, arrival_events=events, workbooks=uploads)
+    assert tuples_of(tracking.latest_file_status(spark, data_dir), "file_name", "attempt_id") == [("a", 2), ("b", 3)]
+    states = tracking.arrival_reconciliation(spark, data_dir)
+    assert tuples_of(states, "right(object_key, 1)", "version_count", "event_count", "attempt_count", "state") == [
+        ("a", 1, 0, 2, "done"),
+        ("b", 1, 0, 2, "unfinished"),
+        ("c", 1, 1, 0, "waiting"),
+        ("d", 1, 1, 0, "unannounced"),
+        ("e", 0, 1, 0, "no_object"),
+    ]
+
+
+def test_a_run_counts_each_result_once_and_only_the_steps_of_processed_files(spark, given):
+    counts = {"loaded": 5, "export_failed": None, "not_found": 9, "sheet_failed": 9}
+    result = {"run_id": 1, "recognized": True, "steps": [{"outcome": key, "row_count": n} for key, n in counts.items()]}
+    differences = [{}, {"exception_text": "broken"}, {"recognized": False}, {"run_id": 2, "steps": None}]
+    results = [result | {"result_id": number} | own for number, own in enumerate(differences)]
+    assert tuples_of(tracking.run_statistics(spark, given(run_results=results * 2))) == [
+        (1, 3, 2, 1, 1, 2, 5, 3, False),
+        (2, 1, 1, 0, 1, 0, 0, 0, True),
+    ]

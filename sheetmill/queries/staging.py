@@ -132,7 +132,8 @@ def insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The register of the days on which each line ran, with the unseen staged entries added."""
     store = spark.read.schema(SCHEMAS["speed_store"]).parquet(f"{data_dir}/speed_store.parquet")
     staged = spark.read.schema(SCHEMAS["speed_rows"]).parquet(f"{data_dir}/speed_rows.parquet")
-    merged = LINE_DAYS.run(staged, store.select(*LINE_DAYS.keys), new_folder(spark, "insert_if_absent"))
+    register = checkpointed(store.select(*LINE_DAYS.keys).distinct())
+    merged = LINE_DAYS.run(staged, register, new_folder(spark, "insert_if_absent"))
     return merged.select(*LINE_DAYS.keys, (F.col("action") == "inserted").alias("is_new"))
 
 

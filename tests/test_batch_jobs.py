@@ -149,6 +149,10 @@ def test_the_command_line_takes_a_folder_or_one_file(spark, tmp_path, capsys):
     assert tuples_of(warehouse.targets["stock"].read()) == [(5, MARCH_1, "nut", 3), (7, MARCH_1, "bolt", 1)]
     assert tuples_of(warehouse.ledger.read(), "status") == [("failed",)] * 2 + [("success",)] * 3
 
+    assert main(["compact", *options[:3]]) == 0
+    (ledger,) = (folder for folder in capsys.readouterr().out.splitlines() if "/ledger/snapshots/" in folder)
+    assert tuples_of(spark.read.parquet(ledger), "status") == tuples_of(warehouse.ledger.read(), "status")
+
 
 def test_empty_and_hidden_workbooks_get_outcomes_and_only_failures_are_resumed(spark, tmp_path):
     folder, good = tmp_path / "in", xlsx(garage.report(["bolt", 1]))

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetmill.functions import has_content, strip, without_years
-from sheetmill.runtime import checkpointed
+from sheetmill.runtime import MAX_SETTINGS_ROWS, checkpointed
 
 LAYOUT_DEFAULTS = {
     "header_offset": 1,
@@ -61,6 +61,14 @@ def text_only(sheet_rows: DataFrame) -> DataFrame:
     return texts.withColumn("cells", F.arrays_zip("text")).drop("text")
 
 
+def on_sheets_of(sheet_rows: DataFrame, layouts: DataFrame) -> DataFrame:
+    """The rows of the sheets that the layouts name. Unless those are very many, the filter reaches the scan."""
+    named = layouts.select("sheet").take(MAX_SETTINGS_ROWS + 1)
+    if len(named) > MAX_SETTINGS_ROWS:
+        return sheet_rows.join(layouts, "sheet", "semi")
+    return sheet_rows.where(F.col("sheet").isin(sorted({layout.sheet for layout in named} - {None})))
+
+
 def stripe_of(row_number: Column) -> Column:
     """The stripe in which a row of a sheet, or of a cut table, lies."""
     return F.floor(row_number / STRIPE_ROWS)
@@ -80,7 +88,7 @@ def mentions(texts: Column, phrase: Column, ignore_years: bool) -> Column:
 
 def cut_tables(grids: Grids, layouts: DataFrame) -> DataFrame:
     """The cut table of every layout in every file that has it."""
-    return cut_bodies(grids.rows.join(layouts, "sheet", "semi"), checkpointed(locate_tables(grids, layouts)))
+    return cut_bodies(on_sheets_of(grids.rows, layouts), checkpointed(locate_tables(grids, layouts)))
 
 
 def locate_tables(grids: Grids, layouts: DataFrame) -> DataFrame:
@@ -98,10 +106,14 @@ def locate_tables(grids: Grids, layouts: DataFrame) -> DataFrame:
     """
     unset = {name: F.lit(value) for name, value in LAYOUT_DEFAULTS.items() if name not in layouts.columns}
     layouts = layouts.withColumns(unset)
-    rows = grids.rows.join(layouts, "sheet", "semi")
+    rows = on_sheets_of(grids.rows, layouts)
     texts = _striped(rows.select("file_id", "sheet", "row_idx", F.col("cells.text").alias("_texts")))
-    anchored = grids.files.join(layouts, "report").join(_anchors(texts, layouts), TABLE)
-    return _with_headers(_with_bodies(texts, _with_spans(texts, anchored)))
+    tables = grids.files.join(layouts, "report")
+    if layouts.where(F.col("anchor") != "offset").isEmpty():
+        topped = tables.join(_stated_tops(texts, layouts), TABLE)
+    else:
+        topped = _with_tops(texts, tables.join(_anchors(texts, layouts), TABLE))
+    return _with_headers(_with_bodies(texts, _with_spans(topped)))
 
 
 def cut_bodies(sheet_rows: DataFrame, heads: DataFrame) -> DataFrame:
@@ -164,30 +176,61 @@ def _anchors(texts: DataFrame, layouts: DataFrame) -> DataFrame:
     )
 
 
-def _with_spans(texts: DataFrame, anchored: DataFrame) -> DataFrame:
-    """Read the header row and the one below it, for the texts ``_above`` the body and the ``_span`` of its columns.
-
-    A span has a width, or else takes all columns except its spacers, whose header is only white space.
-    """
-    anchor, first_row, row_idx, col_count = map(F.col, ["anchor", "first_row", "row_idx", "col_count"])
+def _with_tops(texts: DataFrame, anchored: DataFrame) -> DataFrame:
+    """Add each table's ``first_row``, the texts ``_above`` it, which are the header, and its own texts ``_below``."""
+    first_row = F.col("first_row")
     below_title = F.col("_title_row").cast("long") + F.col("header_offset")
-    header_row = F.when(anchor == "offset", F.col("header_row")).otherwise(below_title)
+    header_row = F.when(F.col("anchor") == "offset", F.col("header_row")).otherwise(below_title)
     placed = (
         anchored.withColumn("first_row", (header_row + 1).try_cast("int"))
         .drop("_title_row")
         .where((first_row > 0) & (first_row <= F.col("_last_row")))
         .select(*TABLE, "sheet", first_row, F.struct("*").alias("_table"))
     )
-    tops = (
+    return (
         _rows_between(texts, placed, first_row - 1, first_row)
         .groupBy(*TABLE)
+        .agg(F.first("_table").alias("_table"), *_top_texts())
+        .select("_table.*", "_above", "_below")
+    )
+
+
+def _stated_tops(texts: DataFrame, layouts: DataFrame) -> DataFrame:
+    """What :func:`_anchors` and :func:`_with_tops` find, in a single pass, if every layout states its header row."""
+    first_row, row_idx = F.col("first_row"), F.col("row_idx")
+    below_header = (F.col("header_row").cast("long") + 1).try_cast("int")
+    placed = layouts.select("table_id", "sheet", below_header.alias("first_row")).where(first_row > 0)
+    # All other rows lose their texts here, since the aggregate sorts its input.
+    at_top = F.when(row_idx.between(first_row - 1, first_row), F.col("_texts"))
+    return (
+        texts.join(placed, "sheet")
+        .select(*TABLE, first_row, row_idx, at_top.alias("_texts"))
+        .groupBy(*TABLE)
         .agg(
-            F.first("_table").alias("_table"),
-            F.coalesce(F.max(F.when(row_idx < first_row, F.col("_texts"))), F.array()).alias("_above"),
-            F.max(F.when(row_idx == first_row, F.col("_texts"))).alias("_below"),
+            F.lit(None).cast("int").alias("_title_col"),
+            F.max(row_idx).alias("_last_row"),
+            F.max(first_row).alias("first_row"),
+            *_top_texts(),
         )
+        .where(first_row <= F.col("_last_row"))
     )
 
+
+def _top_texts() -> list[Column]:
+    """Aggregates that tell a table's header row from its first row. No other row may have ``_texts``."""
+    first_row, row_idx, row = map(F.col, ["first_row", "row_idx", "_texts"])
+    return [
+        F.coalesce(F.max(F.when(row_idx < first_row, row)), F.array()).alias("_above"),
+        F.max(F.when(row_idx == first_row, row)).alias("_below"),
+    ]
+
+
+def _with_spans(topped: DataFrame) -> DataFrame:
+    """Work out the ``_span`` of each table's columns from its header row and the one below it.
+
+    A span has a width, or else takes all columns except its spacers, whose header is only white space.
+    """
+    anchor, col_count = F.col("anchor"), F.col("col_count")
     above, headed, left, title_col = map(F.col, ["_above", "_headed", "_left", "_title_col"])
     is_used = F.zip_with(headed, "_below", lambda is_headed, text: is_headed | has_content(text))
     first_column = (
@@ -202,7 +245,7 @@ def _with_spans(texts: DataFrame, anchored: DataFrame) -> DataFrame:
     spacers = F.when(width.isNull(), spacers).otherwise(F.array())
     span = F.when(left >= 0, F.struct(left.alias("left"), width.alias("width"), spacers.alias("spacers")))
     return (
-        tops.select("_table.*", above, "_below", F.transform(above, has_content).alias("_headed"))
+        topped.withColumn("_headed", F.transform(above, has_content))
         .withColumn("_left", first_column.try_cast("int"))
         # The explode keeps Spark from copying the whole expression into the filter below.
         .withColumn("_span", F.explode(F.array(span)))
@@ -212,7 +255,7 @@ def _with_spans(texts: DataFrame, anchored: DataFrame) -> DataFrame:
 
 
 def _with_bodies(texts: DataFrame, spanned: DataFrame) -> DataFrame:
-    """Add the length of each body and the columns ``_used`` in it, from the first unbroken run of each stripe."""
+    """Add the length of each body and the columns ``_used`` in a titled one, from each stripe's first unbroken run."""
     first_row, row_idx, row = F.col("first_row"), F.col("row_idx"), F.col("_texts")
     left, width, spacers = F.col("_span.left"), F.col("_span.width"), F.col("_span.spacers")
     within = (
@@ -221,14 +264,19 @@ def _with_bodies(texts: DataFrame, spanned: DataFrame) -> DataFrame:
         .otherwise(F.transform(row, lambda text, col: F.when(~F.array_contains(spacers, col), text)))
     )
     filled = F.array_compact(F.transform(within, lambda text, col: F.when(text.isNotNull(), left + col)))
-    needed = ["sheet", "first_row", "_last_row", "_span", "min_filled"]
+    needed = ["sheet", "anchor", "first_row", "_last_row", "_span", "min_filled"]
     tables = spanned.select(*TABLE, *needed, F.struct("*").alias("_table"))
     rows = _rows_between(texts, tables, first_row, F.col("_last_row")).withColumns(
-        {"pos": row_idx - first_row, "filled": filled, "_table": F.when(row_idx == first_row, F.col("_table"))}
+        {
+            "pos": row_idx - first_row,
+            "filled_count": F.size(F.array_compact(within)),
+            "filled": F.when(F.col("anchor") == "title", filled).otherwise(F.array()),
+            "_table": F.when(row_idx == first_row, F.col("_table")),
+        }
     )
 
     pos, full_rows, unbroken = F.col("pos"), F.col("full_rows"), F.col("unbroken")
-    has_any, is_full = F.size("filled") > 0, F.size("filled") >= F.col("min_filled")
+    has_any, is_full = F.col("filled_count") > 0, F.col("filled_count") >= F.col("min_filled")
     stripes = (
         rows.groupBy(*_STRIPE, "table_id")
         .agg(

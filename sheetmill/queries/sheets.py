@@ -14,6 +14,7 @@ from sheetmill.operators.cutting import (
     cut_tables,
     locate_tables,
     mentions,
+    on_sheets_of,
     stripe_of,
     table_cells,
     text_only,
@@ -137,7 +138,7 @@ def titled_table_auto(spark: SparkSession, data_dir: str) -> DataFrame:
     heads = checkpointed(locate_tables(Grids(files, rows), layouts))
     dropped = heads.select(*TABLE, "sheet", F.explode("dropped_headers").alias("dropped_header"))
     dropped.write.parquet(f"{new_folder(spark, 'titled_table_auto')}/issues")
-    tables = cut_bodies(text_only(rows).join(layouts, "sheet", "semi"), heads)
+    tables = cut_bodies(on_sheets_of(text_only(rows), layouts), heads)
     return table_cells(tables).select(*_CELL, "header", F.col("cell.text").alias("value"))
 
 
@@ -201,7 +202,7 @@ def exclude_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     heads = checkpointed(columns.exclude_columns(heads, F.lit(["Run time", "Counter"])))
     rejected = heads.where(F.col("rejection").isNotNull()).select(*TABLE, "sheet", "rejection")
     rejected.write.parquet(f"{new_folder(spark, 'exclude_columns')}/issues")
-    tables = cut_bodies(text_only(rows).join(layouts, "sheet", "semi"), heads.where(F.col("rejection").isNull()))
+    tables = cut_bodies(on_sheets_of(text_only(rows), layouts), heads.where(F.col("rejection").isNull()))
     return table_cells(tables).select(*_CELL, "header", F.col("cell.text").alias("value"))
 
 
@@ -214,7 +215,7 @@ def apply_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     heads = checkpointed(columns.reject_wider_than(locate_tables(Grids(files, rows), layouts), F.size("column_names")))
     rejected = heads.where(F.col("rejection").isNotNull()).select(*TABLE, "sheet", "rejection")
     rejected.write.parquet(f"{new_folder(spark, 'apply_headers')}/issues")
-    tables = cut_bodies(text_only(rows).join(layouts, "sheet", "semi"), heads.where(F.col("rejection").isNull()))
+    tables = cut_bodies(on_sheets_of(text_only(rows), layouts), heads.where(F.col("rejection").isNull()))
     cells = table_cells(columns.rename_by_position(tables, F.col("column_names")))
     return cells.select(*_CELL, F.col("header").alias("column_name"), F.col("cell.text").alias("value"))
 

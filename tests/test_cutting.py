@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sheetmill.operators import columns, reshaping
-from sheetmill.operators.cutting import STRIPE_ROWS, cut_tables
+from sheetmill.operators.cutting import STRIPE_ROWS, cut_tables, locate_tables
 from sheetmill.runtime import local_frame
 from tests.support.compare import rows_of, tuples_of
 from tests.support.running import setting
@@ -95,6 +95,30 @@ def test_a_long_table_is_cut_by_several_tasks(spark, gap_row):
     assert len({row["task"] for row in rows}) > 1
 
 
+def test_a_stated_header_row_gives_the_same_head_beside_a_titled_layout(spark, monkeypatch):
+    rows = [["a", "b", None, "c"], [1, 2], [3, None, 4], [5, 6]]
+    sheets = grids(spark, {"S": rows}, {"S": [None, *rows]}, {"S": [None] * (STRIPE_ROWS - 1) + rows}, {"Other": rows})
+    header_rows = [None, -1, 0, 1, 3, STRIPE_ROWS - 1, 2**31 - 1]
+    stated = [{"table_id": str(row), "anchor": "offset", "header_row": row} for row in header_rows]
+
+    def heads(layouts):
+        specs = table(spark, "table_specs", [{"report": "R", "sheet": "S"} | layout for layout in layouts])
+        return sorted(rows_of(locate_tables(sheets, specs)), key=lambda head: (head["file_id"], head["table_id"]))
+
+    alone = heads(stated)
+    assert [(head["file_id"], head["first_row"], head["header"], head["row_count"]) for head in alone] == [
+        (1, 1, ["a", "b"], 1),
+        (2, 2, ["a", "b"], 1),
+        (3, STRIPE_ROWS, ["a", "b"], 1),
+    ]
+    monkeypatch.setattr("sheetmill.operators.cutting.MAX_SETTINGS_ROWS", 1)
+    assert heads([*stated, {"table_id": "titled", "anchor": "title", "title": "absent"}]) == alone
+
+
+def test_no_layouts_give_no_tables(spark):
+    assert rows_of(cut_tables(grids(spark, {"S": [["a", "b"], [1, 2]]}), table(spark, "table_specs", []))) == []
+
+
 def test_the_first_rejection_stands(spark):
     tables = cut(spark, [["a", "x", "b"], [1, 2, 3]], [["a", "b", "c"], [1, 2, 3]], anchor="offset", header_row=0)
     checked = columns.reject_wider_than(columns.exclude_columns(tables, F.lit(["x"])), F.lit(2))

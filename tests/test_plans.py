@@ -7,10 +7,11 @@ from types import SimpleNamespace
 
 import pytest
 
+from sheetmill.operators.cutting import Grids, locate_tables
 from sheetmill.operators.upsert import upsert
 from sheetmill.plans.staged import LINE_SPEEDS
 from sheetmill.queries import files, series, sheets
-from sheetmill.runtime import new_folder, spread
+from sheetmill.runtime import as_settings, new_folder, spread
 from tests.support.running import setting
 from tests.support.tables import read_table
 
@@ -21,6 +22,11 @@ def plan_of(frame):
     return text.getvalue()
 
 
+def final_plan_of(frame):
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan")[0]
+
+
 def steps(plan, name):
     """The details of each step of that name."""
     return re.findall(rf"^\(\d+\) {name}\b.*?\n\n", plan, re.M | re.S)
@@ -52,13 +58,22 @@ def test_cutting_shuffles_the_cells_once_and_by_stripe(spark, sample_dir, no_bro
 
 
 def test_locating_scans_the_sheets_once_and_needs_no_window(spark, sample_dir, no_broadcasts):
-    heads = sheets.table_body_cut(spark, sample_dir)
-    heads.collect()
-    final_plan = heads._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan")[0]
+    final_plan = final_plan_of(sheets.table_body_cut(spark, sample_dir))
     assert len(re.findall(r"FileScan parquet \[[^]]*cells#", final_plan)) == 1
     assert "Window" not in final_plan
 
 
+def test_stated_header_rows_spare_the_search_for_titles(spark, sample_dir, no_broadcasts):
+    *tables, specs = (read_table(spark, sample_dir, name) for name in ("grid_files", "sheet_rows", "table_specs"))
+    final_plan = final_plan_of(locate_tables(Grids(*tables), as_settings(specs).where("anchor = 'offset'")))
+    assert len(re.findall(r"FileScan parquet \[[^]]*cells#", final_plan)) == 1
+    assert final_plan.count("ReusedExchange") == 1 and "_title_row" not in final_plan
+
+
+def test_the_sheet_names_reach_the_scan(spark, sample_dir):
+    assert re.search(r"PushedFilters: .*In\(sheet, ", plan_of(sheets.offset_table(spark, sample_dir)))
+
+
 @pytest.mark.parametrize("job", [sheets.title_anchor, sheets.text_search_anchor, sheets.key_cell_lookup])
 def test_lookups_do_not_shuffle_the_sheets(spark, sample_dir, no_broadcasts, job):
     shuffles = "".join(steps(plan_of(job(spark, sample_dir)), "Exchange"))

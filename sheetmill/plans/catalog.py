@@ -211,7 +211,9 @@ class Target:
         key: The columns that, with ``carrier_id``, identify a row. Without them the target is only a CSV export
             of each carrier's newest table.
         mode: ``overwrite`` or ``keep_existing``.
-        csv: Also export the keyed table as CSV.
+        csv: Also export the whole keyed table as CSV after each load.
+        csv_changes: Export only the rows that each load has touched, as a CSV export of its own. Its size follows the
+            load, not the table.
         evolve: Let loads add columns and widen types, as they always do where sheets name the columns. Otherwise the
             stored columns prevail, and what they cannot hold is reported as issues.
     """
@@ -220,6 +222,10 @@ class Target:
     mode: Mode = Mode.OVERWRITE
     csv: bool = False
     evolve: bool = False
+    csv_changes: bool = False
+
+    def __post_init__(self) -> None:
+        _require(self.key or not self.csv_changes, "csv_changes needs a key")
 
 
 @dataclass(frozen=True)

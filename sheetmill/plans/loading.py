@@ -15,6 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sheetmill.functions import quoted
 from sheetmill.operators.calculations import Skipped
 from sheetmill.operators.cleaning import clear_null_markers
 from sheetmill.operators.column_types import UNTYPED, untyped_as_text, wider, widest, with_types
@@ -25,8 +26,8 @@ from sheetmill.plans.results import failure_issues, file_results, issues_of, los
 from sheetmill.plans.sheet_headers import FoundColumn
 from sheetmill.plans.tables import build_table, build_text_table, headed_rows, working_order
 from sheetmill.plans.warehouse import SCHEMA_CHANGES, Warehouse
-from sheetmill.runtime import Scratch, concurrently, local_frame
-from sheetmill.sinks.csv import export_csv, export_with_own_headers
+from sheetmill.runtime import Scratch, checkpointed, concurrently, local_frame
+from sheetmill.sinks.csv import export_changes, export_csv, export_with_own_headers
 
 _ORDER = ("modified_at", "file_id", "_table", "pos")
 # Targets are loaded side by side, but share one table of schema changes.
@@ -169,8 +170,14 @@ def _upsert(warehouse: Warehouse, name: str, offered: dict[str, DataFrame], run_
     table.upsert(rows, _ORDER, target.mode, evolves)
     if target.csv:
         export_csv(untyped_as_text(table.read()), warehouse.exports, name)
+    if not target.csv_changes and not warehouse.database:
+        return
+    touched = table.lookup(rows, table.keys)
+    if target.csv_changes:
+        touched = checkpointed(touched) if warehouse.database else touched
+        in_table_order = touched.select(*map(quoted, table.types()))
+        export_changes(untyped_as_text(in_table_order), warehouse.changes_folder(name), table.last_load())
     if warehouse.database:
-        touched = table.lookup(rows, table.keys)
         supplied = touched.drop(*(column for column in touched.columns if column not in rows.columns))
         fitting = untyped_as_text(with_types(supplied, warehouse.database.types(name)))
         warehouse.database.upsert(name, fitting, table.keys, mode=target.mode)

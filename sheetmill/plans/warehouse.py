@@ -103,6 +103,14 @@ class Warehouse:
         tables = [*self.targets.values(), *map(self.record, _RECORDS), self.ledger.table]
         return concurrently(self.spark, *(table.snapshot for table in tables if table.is_written()))
 
+    def changes_folder(self, target: str) -> str:
+        """Where a target with ``csv_changes`` gets one export for each load.
+
+        A row is exported as it stands after its load. So a copy of the target stays equal to it by replacing rows by
+        key, load after load, also when files come late or are loaded twice.
+        """
+        return f"{self.exports}/{target}.changes"
+
     def progress_folder(self, job: str, source: str) -> str:
         """Where a streaming job keeps its progress through one of several sources."""
         return f"{self.root}/streams/{job}-{uuid.uuid5(uuid.NAMESPACE_URL, source.rstrip('/')).hex[:12]}"

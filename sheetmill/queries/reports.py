@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 from datetime import timedelta
 from functools import partial, reduce
 
@@ -21,6 +22,7 @@ from sheetmill.plans.sheet_headers import RENAMED_PREFIX
 from sheetmill.plans.warehouse import Warehouse
 from sheetmill.queries import RUN_TIME
 from sheetmill.runtime import Scratch, as_settings, checkpointed, local_frame, new_folder, spread
+from sheetmill.sinks.csv import read_changes
 from sheetmill.sources.objects import batch_inputs
 from sheetmill.sources.tables import DOUBLES, SCHEMAS
 
@@ -209,6 +211,25 @@ def export_rush_hour_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.select("carrier_id", "file_id", "pos", "col_pos", "cell.header", F.col("cell.texts").alias("value"))
 
 
+def export_line_speed_changes(spark: SparkSession, data_dir: str, cutoff: str = "2024-03-01") -> DataFrame:
+    """Hand the line speeds on as one CSV export per load, and return the exports as read back, with their ``load_no``.
+
+    The first load takes the uploads before the ``cutoff`` and the second the rest. An export holds the rows that its
+    load has touched, with their review notes, so a recipient never has to fetch the whole table again.
+    """
+    objects = spark.read.schema(SCHEMAS["workbooks"]).parquet(f"{data_dir}/workbooks.parquet")
+    name = "line_speed"
+    catalog = bundled_catalog().only([name])
+    catalog = replace(catalog, targets={name: replace(catalog.targets[name], csv_changes=True)})
+    warehouse = new_warehouse(spark, data_dir, "export_line_speed_changes", catalog)
+    is_early = F.col("modified_at") < F.lit(cutoff).cast("timestamp_ntz")
+    with Scratch(spark) as scratch:
+        extraction = extract_workbooks(batch_inputs(spread(objects)), catalog, scratch)
+        for is_due in is_early, ~is_early:
+            load(extraction.of_files(is_due), warehouse, RUN_TIME, scratch)
+    return read_changes(spark, warehouse.changes_folder(name), warehouse.targets[name].read().schema)
+
+
 def hours_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each bus driver's weekday, Friday and Saturday hours add up to the monthly summary."""
     summary, details = load_targets(spark, data_dir, "hours_summary", "hours_by_day_type")

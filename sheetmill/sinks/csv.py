@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,6 +12,7 @@ from sheetmill.functions import quoted, table_name
 from sheetmill.runtime import escape_glob, hadoop_path, local_frame, task_count
 
 BYTE_ORDER_MARK = "\ufeff"
+LOAD_NUMBER = "load_no"
 
 _DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
 _UNTOUCHED = {"emptyValue": "", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -29,14 +30,22 @@ def export_csv(rows: DataFrame, folder: str, title: str, per: str | None = None,
     """
     path = f"{folder}/{safe_name(rows.sparkSession, title)}"
     _claim(rows.sparkSession, path)
-    first = next(name for name in rows.columns if name != per)
     if per:
         rows = _one_task_per_value(rows, per, order)
-    writer = rows.withColumnRenamed(first, BYTE_ORDER_MARK + first).write.partitionBy([per] if per else [])
-    writer.options(partitionOverwriteMode="static", **_DIALECT, **_UNTOUCHED).csv(path, mode="overwrite")
+    _writer(rows, per).option("partitionOverwriteMode", "static").csv(path, mode="overwrite")
     return path
 
 
+def export_changes(rows: DataFrame, folder: str, load: int) -> None:
+    """Write the rows that a load has touched to ``<folder>/load_no=<load>``, which must be new. Nothing is replaced."""
+    _writer(rows).csv(f"{folder}/{LOAD_NUMBER}={load}")
+
+
+def read_changes(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """The rows of all change exports in a folder, each with its ``load_no``. Their columns must be the schema's."""
+    return read_csv(spark, folder, StructType([*schema.fields]).add(LOAD_NUMBER, "integer"))
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read an export back. An empty field is null."""
     return spark.read.schema(schema).options(multiLine=True, **_DIALECT).csv(escape_glob(path))
@@ -56,6 +65,13 @@ def export_with_own_headers(rows: DataFrame, path: str, per: str) -> None:
     in_order.write.partitionBy(per).option("partitionOverwriteMode", "dynamic").mode("overwrite").text(path)
 
 
+def _writer(rows: DataFrame, per: str | None = None) -> DataFrameWriter:
+    """The byte-order mark reaches each file as the start of its first column's name."""
+    first = next(name for name in rows.columns if name != per)
+    marked = rows.withColumnRenamed(first, BYTE_ORDER_MARK + first)
+    return marked.write.partitionBy([per] if per else []).options(**_DIALECT, **_UNTOUCHED)
+
+
 def _claim(spark: SparkSession, path: str) -> None:
     """Mark the path as an export's, by a hidden file beside it. Anything else that lies there is never replaced."""
     folder, _, name = path.rpartition("/")

@@ -87,6 +87,18 @@ def test_export_rush_hour_speed(spark, data_dir):
     assert_same_rows(reports.export_rush_hour_speed(spark, data_dir), expected)
 
 
+def test_export_line_speed_changes(spark, data_dir):
+    name, uploads, expected = "line_speed", model.input_files(data_dir), []
+    times = {record["file_id"]: record["modified_at"] for record in model.records(data_dir, "workbooks")}
+    early = [file for file in uploads if times[file.id] < datetime(2024, 3, 1)]
+    for load_no, (loaded, so_far) in enumerate([(early, early), (uploads[len(early) :], uploads)], 1):
+        touched = {model.key_of(name, row) for row in model.target_rows(loaded, name)}
+        rows = (row for row in model.target_rows(so_far, name, data_dir) if model.key_of(name, row) in touched)
+        expected += ({"load_no": load_no} | {key: None if row[key] == "" else row[key] for key in row} for row in rows)
+    assert expected
+    assert_same_rows(reports.export_line_speed_changes(spark, data_dir), expected)
+
+
 def merged_tasks(data_dir):
     newest = {}
     for file, day in product(model.input_files(data_dir), ("today", "tomorrow")):

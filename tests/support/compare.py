@@ -5,8 +5,6 @@ from pathlib import Path
 
 import duckdb
 
-from sheetmill.sources.tables import SCHEMAS
-
 
 def rows_of(frame):
     return frame.toArrow().to_pylist()
@@ -21,9 +19,8 @@ def tuples_of(frame, *columns):
 def run_sql(sql, data_dir):
     """The result of DuckDB SQL over a data folder, as an Arrow table."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(data_dir) / f"{name}.parquet"
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 

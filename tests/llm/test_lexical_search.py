@@ -6,8 +6,9 @@ from collections import Counter, defaultdict
 import pytest
 
 from sheetmill.llm.lexical_search import benchmark_matches, rank_documents
+from sheetmill.llm.lexical_search_sql import BENCHMARK_MATCHES
 from tests.llm.corpus import ODD_TEXTS, frame, prose, sample_rows, with_clashing
-from tests.support.compare import assert_same_rows, tuples_of
+from tests.support.compare import assert_same_rows, run_sql, tuples_of
 
 ITEMS = "item_id bigint, text string"
 
@@ -68,3 +69,7 @@ def test_sample_documents_match_a_plain_ranking(spark, sample_dir):
     docs = [(row["doc_id"], row["text"]) for row in sample_rows(sample_dir, "documents")]
     items = [(row["item_id"], row["text"]) for row in sample_rows(sample_dir, "benchmark")]
     assert_same_rows(benchmark_matches(spark, sample_dir), plain_ranking(docs, items))
+
+
+def test_sample_documents_rank_as_in_sql(spark, sample_dir):
+    assert_same_rows(benchmark_matches(spark, sample_dir), run_sql(BENCHMARK_MATCHES, sample_dir).to_pylist())

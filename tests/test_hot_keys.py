@@ -3,8 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from sheetmill.operators.hot_keys import salted_join, selective_join, with_group_totals, with_sums_before
+from sheetmill.operators import hot_keys
+from sheetmill.operators.hot_keys import lookup_join, salted_join, selective_join, with_group_totals, with_sums_before
 from tests.support.compare import tuples_of
+from tests.support.running import shuffled_rows
 
 
 @pytest.fixture
@@ -18,6 +20,22 @@ def test_salted_join_matches_null_keys_and_repeats_rows_for_repeated_keys(spark,
     assert tuples_of(salted_join(rows, table, ["k"], "id"), "id", "v") == tuples_of(expected, "id", "v")
 
 
+def test_salted_join_never_broadcasts_its_copies(spark, rows, capsys):
+    salted_join(rows, spark.range(10).selectExpr("id AS k", "-id AS v"), ["k"], "id").explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("crowded_rows", [20, 1000])
+def test_lookup_in_a_large_table_copies_only_the_rows_of_crowded_keys(spark, rows, monkeypatch, crowded_rows):
+    monkeypatch.setattr(hot_keys, "MAX_BROADCAST_ROWS", 2)
+    monkeypatch.setattr(hot_keys, "CROWDED_ROWS", crowded_rows, raising=False)
+    table = spark.sql("VALUES (7L, 'a'), (2L, 'b'), (NULL, 'c'), (99L, 'd') AS t(k, v)")
+    found, expected = lookup_join(rows, table, ["k"], "id"), rows.join(table, rows.k.eqNullSafe(table.k), "left")
+    assert found.columns == ["id", "k", "v"] and tuples_of(found, "id", "v") == tuples_of(expected, "id", "v")
+    # Key 7 has 110 rows and the null key 100, which makes six and five shares of twenty.
+    assert shuffled_rows(found) == 300 + (6 + 5 + 2 if crowded_rows == 20 else 4)
+
+
 def test_group_totals_equal_a_window(rows):
     totals = with_group_totals(rows, ["k"], [F.sum("id").alias("total")], "id")
     assert tuples_of(totals, "id", "total") == tuples_of(rows, "id", "sum(id) OVER (PARTITION BY k)")

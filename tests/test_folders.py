@@ -65,6 +65,17 @@ def test_only_the_wanted_files_are_opened(spark, tmp_path, monkeypatch):
     assert batches == [[(b"x",)] * 20, [(b"x",)] * 10]
 
 
+def test_many_small_files_are_streamed_as_one_batch_of_few_tasks(spark, tmp_path):
+    write(tmp_path / "in", {f"{number % 50}/{number}.xlsx": b"x" for number in range(10_050)})
+    folder, batches = UploadFolder(spark, str(tmp_path / "in")), []
+    stream = folder.new_workbooks().writeStream.option("checkpointLocation", str(tmp_path / "progress"))
+    noted = stream.foreachBatch(lambda batch, _: batches.append((batch.count(), batch.rdd.getNumPartitions())))
+    noted.trigger(availableNow=True).start().awaitTermination()
+    ((files, tasks),) = batches
+    assert files == 10_050
+    assert max(tasks, folder.objects().rdd.getNumPartitions()) <= 2 * spark.sparkContext.defaultParallelism + 3
+
+
 def test_a_folder_on_another_file_system_loads(spark, tmp_path, remote):
     files = {"carrier_id=7/Garage stock.xlsx": stock("nut", 2), "Garage stock.xlsx": b"", "_x.xls": b"?"}
     write(tmp_path / "in", files)

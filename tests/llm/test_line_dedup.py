@@ -112,6 +112,19 @@ def test_groups_of_variants_match_a_comparison_of_all_pairs(spark, tile_size):
     assert tuples_of(found, "doc_id", "text") == sorted(expected + expected[::3])
 
 
+@pytest.mark.parametrize("tile_size", [256, 2])
+def test_similar_lines_are_linked_past_the_unlike_lines_that_quote_the_same_passage(spark, tile_size):
+    # The lines and their typos are made up for the test. The typos leave the passage as all that the copies share.
+    def own_words(seed):
+        return prose(seed, 60)[:99] + "x"
+
+    passage, endings = own_words("passage"), [own_words(f"ending {seed}") for seed in range(12)]
+    mistyped = ["".join("0" if at % 8 == 0 else letter for at, letter in enumerate(ending)) for ending in endings]
+    rows = [(doc_id, f"{passage} {ending}") for doc_id, ending in enumerate(endings + mistyped)]
+    found = remove_repeated_lines(frame(spark, rows), tile_size=tile_size)
+    assert tuples_of(found, "doc_id", "text") == rows[:12] + [(doc_id, "") for doc_id in range(12, 24)]
+
+
 def test_lines_with_typos_strewn_all_over_are_found_at_every_length(spark):
     # The lines and their typos are made up for the test.
     chance, lengths, rows = random.Random(0), [12, 20, 40, 100, 300, 1000], []

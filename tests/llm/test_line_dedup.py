@@ -11,6 +11,7 @@ import regex
 
 from sheetmill.llm import line_dedup
 from sheetmill.llm.line_dedup import fuzzy_line_dedup, remove_repeated_lines
+from sheetmill.runtime import Scratch
 from tests.llm.corpus import frame, made_up_words, prose, sample_rows, smallest_reachable, with_clashing, with_edits
 from tests.support.compare import tuples_of
 
@@ -84,6 +85,19 @@ def test_the_shortcut_of_the_plain_comparison_changes_no_answer():
             assert is_within(edits, longer, shorter) == (distance <= edits)
 
 
+def test_comparing_beginnings_and_endings_first_changes_no_answer(spark):
+    # The texts and their typos are made up for the test.
+    chance, cases = random.Random(2), []
+    for _ in range(400):
+        left = "".join(chance.choices("aabé𝔘 ", k=chance.randrange(1, 150)))
+        right = "".join(chance.choice([letter] * 12 + ["", "b", f"{letter}é"]) for letter in left) or "a"
+        distance = edit_distance(left, right)
+        cases += [(left, right, edits, distance <= edits) for edits in {0, distance // 2, abs(distance - 1), distance}]
+    pairs = frame(spark, cases, "one string, other string, edits int, expected boolean")
+    found = pairs.where(line_dedup._is_within(pairs["one"], pairs["other"], pairs["edits"]))
+    assert tuples_of(found) == tuples_of(pairs.where("expected"))
+
+
 def test_lightly_edited_lines_of_every_length_are_removed(spark):
     # The lines and their typos are made up for the test.
     originals = [prose(seed, words) for seed, words in enumerate([12, 20, 35, 50, 200] * 8)]
@@ -147,6 +161,20 @@ def test_lines_that_only_quote_one_passage_stay_and_are_not_all_compared(spark,
     assert compared[0] < 5 * len(rows)
 
 
+def test_the_pairs_of_unlike_lines_that_quote_one_passage_are_never_stored(spark, monkeypatch):
+    sizes, save = [], Scratch.save
+
+    def counted(scratch, rows):
+        table = save(scratch, rows)
+        sizes.append(table.count())
+        return table
+
+    monkeypatch.setattr(Scratch, "save", counted)
+    rows = [(doc_id, f"{prose(0, 20)} {prose(doc_id, 20)}") for doc_id in range(1, 301)]
+    assert tuples_of(remove_repeated_lines(frame(spark, rows)), "doc_id", "text") == rows
+    assert max(sizes) < 60 * len(rows)
+
+
 def test_odd_long_and_repeated_documents(spark):
     long_line, many_lines = prose(1, 70_000), "\n".join(prose(seed, 5) for seed in range(2, 5002))
     cases = [

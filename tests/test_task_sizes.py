@@ -26,6 +26,23 @@ def test_the_rows_of_one_table_are_dealt_to_more_tasks_as_they_grow(spark):
         assert saved.count() == 600_000 and len(saved.inputFiles()) >= 4
 
 
+def test_a_window_gets_more_tasks_as_its_input_grows(spark):
+    def largest_task(count):
+        rows = scratch.save(spark.range(0, count, 1, 8).selectExpr("sha2(string(id), 256) AS text"))
+        ranked = rows.selectExpr("text", "count(*) OVER (PARTITION BY text) AS copies")
+        saved = scratch.with_small_tasks(rows).save(ranked)
+        return saved.groupBy("_metadata.file_path").count().agg({"count": "max"}).first()[0]
+
+    with setting(spark, "spark.sql.shuffle.partitions", "2"), Scratch(spark) as scratch:
+        assert largest_task(100_000) < 150_000 and largest_task(600_000) < 150_000
+
+
+def test_an_input_of_unknown_size_keeps_the_partitions_of_the_caller(spark):
+    rows = spark.createDataFrame(spark.sparkContext.emptyRDD(), "text string")
+    with Scratch(spark) as scratch:
+        assert scratch.with_small_tasks(rows).spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_smaller_settings_of_the_caller_stay(spark):
     with setting(spark, SHUFFLED, "1m"), Scratch(spark) as scratch:
         assert sizes_of(scratch.with_small_tasks().spark) == (1 << 20, 16 << 20)

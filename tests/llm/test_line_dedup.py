@@ -175,6 +175,30 @@ def test_the_pairs_of_unlike_lines_that_quote_one_passage_are_never_stored(spark
     assert max(sizes) < 60 * len(rows)
 
 
+def test_lines_with_many_anchors_travel_in_small_waves_and_lose_no_link(spark, monkeypatch):
+    sizes, shuffles, compare = [], [], line_dedup._links_across_groups
+
+    def measured(wave, min_similarity):
+        links = compare(wave, min_similarity)
+        links.collect()
+        sizes.append(wave.selectExpr("sum(line.length)").first()[0])
+        plan = links._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+        shuffles.append(plan.count("+- Exchange hashpartitioning(anchor"))
+        return links
+
+    monkeypatch.setattr(line_dedup, "_links_across_groups", measured)
+    monkeypatch.setattr(line_dedup, "_SMALLEST_WAVE", 1)
+    # The lines and their typos are made up for the test. The typos leave the passage as all that the copies share.
+    passage, *endings = (prose(f"wave {seed}", 60)[:99] + "x" for seed in range(13))
+    mistyped = ["".join("0" if at % 8 == 0 else letter for at, letter in enumerate(ending)) for ending in endings]
+    rows = [(doc_id, f"{passage} {ending}") for doc_id, ending in enumerate(endings + mistyped)]
+    found = remove_repeated_lines(frame(spark, rows), anchors=8, tile_size=12)
+    assert tuples_of(found, "doc_id", "text") == rows[:12] + [(doc_id, "") for doc_id in range(12, 24)]
+    sent, own = sum(filter(None, sizes)), sum(len(text) for _, text in rows)
+    assert sent > 4 * own and max(filter(None, sizes)) < sent / 2
+    assert max(shuffles) == 1
+
+
 def test_odd_long_and_repeated_documents(spark):
     long_line, many_lines = prose(1, 70_000), "\n".join(prose(seed, 5) for seed in range(2, 5002))
     cases = [

@@ -2,7 +2,9 @@ import random
 import string
 from collections import Counter
 from concurrent.futures import ProcessPoolExecutor
+from contextlib import redirect_stdout
 from functools import partial
+from io import StringIO
 from multiprocessing import get_context
 
 import numpy as np
@@ -96,6 +98,27 @@ def test_comparing_beginnings_and_endings_first_changes_no_answer(spark):
     pairs = frame(spark, cases, "one string, other string, edits int, expected boolean")
     found = pairs.where(line_dedup._is_within(pairs["one"], pairs["other"], pairs["edits"]))
     assert tuples_of(found) == tuples_of(pairs.where("expected"))
+    found = pairs.where(line_dedup._is_within(pairs["one"], pairs["other"], pairs["edits"], endings_first=True))
+    assert tuples_of(found) == tuples_of(pairs.where("expected"))
+
+
+def test_pairs_are_not_judged_by_a_method_too_long_to_be_compiled(spark, monkeypatch):
+    sizes, compare = [], line_dedup._links_across_groups
+
+    def measured(wave, min_similarity):
+        links = compare(wave, min_similarity)
+        links.collect()
+        with redirect_stdout(StringIO()) as code:
+            links.explain("codegen")
+        sizes.extend(map(int, regex.findall(r"maxMethodCodeSize:(\d+)", code.getvalue())))
+        return links
+
+    monkeypatch.setattr(line_dedup, "_links_across_groups", measured)
+    # The lines and their typos are made up for the test. The typos leave the passage as all that the copies share.
+    passage, *endings = (prose(f"method {seed}", 60)[:99] + "x" for seed in range(13))
+    mistyped = ["".join("0" if at % 8 == 0 else letter for at, letter in enumerate(ending)) for ending in endings]
+    remove_repeated_lines(frame(spark, list(enumerate(f"{passage} {ending}" for ending in endings + mistyped))))
+    assert max(sizes) <= 8000
 
 
 def test_lightly_edited_lines_of_every_length_are_removed(spark):
@@ -199,6 +222,20 @@ def test_lines_with_many_anchors_travel_in_small_waves_and_lose_no_link(spark, m
     assert max(shuffles) == 1
 
 
+def test_lines_of_different_lengths_that_quote_one_passage_meet_only_once(spark, monkeypatch):
+    due, similar = [], line_dedup._similar
+
+    def counted(pairs, left, right, edits, is_due, *more):
+        if "one" in pairs.columns:
+            due.extend(tuples_of(pairs.where(is_due).select(left.alias("one"), right.alias("other"))))
+        return similar(pairs, left, right, edits, is_due, *more)
+
+    monkeypatch.setattr(line_dedup, "_similar", counted)
+    rows = [(doc_id, f"{prose(0, 60)[:199]}x {prose(doc_id, 90)[: 200 + 2 * doc_id]}x") for doc_id in range(1, 41)]
+    assert tuples_of(remove_repeated_lines(frame(spark, rows), anchors=60), "doc_id", "text") == rows
+    assert len(due) == len(set(map(frozenset, due))) == 40 * 39 // 2
+
+
 def test_odd_long_and_repeated_documents(spark):
     long_line, many_lines = prose(1, 70_000), "\n".join(prose(seed, 5) for seed in range(2, 5002))
     cases = [

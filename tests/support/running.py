@@ -17,15 +17,25 @@ def side_by_side(request, check):
 
 def shuffled_rows(frame):
     """How many rows Spark writes to shuffles while it computes a frame."""
-    context, tag = frame.sparkSession.sparkContext, uuid.uuid4().hex
+    stages = _stages_of(frame.sparkSession, frame.write.format("noop").mode("overwrite").save)
+    return sum(stage.shuffleWriteRecords() for stage in stages)
+
+
+def shuffled_bytes(spark, action):
+    """How many bytes Spark writes to shuffles during a call."""
+    return sum(stage.shuffleWriteBytes() for stage in _stages_of(spark, action))
+
+
+def _stages_of(spark, action):
+    context, tag = spark.sparkContext, uuid.uuid4().hex
     context.addJobTag(tag)
-    frame.write.format("noop").mode("overwrite").save()
+    action()
     context.removeJobTag(tag)
     core = context._jsc.sc()
     core.listenerBus().waitUntilEmpty()
     jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
     stages = {stage for job in jobs for stage in job.stageIds}
-    return sum(core.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    return [core.statusStore().lastStageAttempt(stage) for stage in stages]
 
 
 @contextmanager

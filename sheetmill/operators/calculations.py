table_formulas: join the rows to their totals once

Symptom: Once the tables are too many to broadcast their totals, two formulas over totals shuffled all rows four times.
Evidence: Each formula had its own aggregate and join, and the join ran twice, first to look for failing rows and then for the values. On 26,041 tables the totals are still broadcast, so the repeats show as 11 joins and 10 million rows scanned for 2 million, with 1.2 MB of shuffle.
Fix: Arithmetic on numbers and column totals cannot fail, so it is no longer tried row by row. Such formulas wait until a later step needs them and then share one aggregate and one join. The limits for broadcasts are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1066 -> 566 s, shuffle 1.23 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.08 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 311 -> 277 MB; at 6 GB of input CPU 5008 -> 2500 s, shuffle 22.01 -> 10.85 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.54 GB, longest task 32 -> 33 s, peak JVM execution memory of a task 675 -> 644 MB; with hot keys, at 1 GB of input CPU 1006 -> 584 s, shuffle 1.23 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.08 GB, longest task 12 -> 18 s, peak JVM execution memory of a task 311 -> 278 MB.

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from sheetmill.functions import expand_month_name, parse_number, quoted, strip_marker
 from sheetmill.operators import measures
 from sheetmill.operators.column_types import converted
-from sheetmill.operators.formulas import Formula, as_column, evaluate, operands_of, per_table
+from sheetmill.operators.formulas import Formula, as_column, evaluate, is_udf, operands_of, over_totals, per_table
 from sheetmill.operators.hot_keys import lookup_join
 from sheetmill.operators.measures import Measure
 from sheetmill.operators.ordering import RowOrder
@@ -123,6 +123,8 @@ def _derive(rows: DataFrame, calculations: Sequence[Calculation], order: RowOrde
     waiting = deque(_independent_runs(calculations))
     while waiting:
         run = waiting.popleft()
+        if run[0].order_by or not run[0].has_formula:
+            state = _caught_up(state)
         try:
             ordered = _sorted_by(state, run[0].order_by)
             state = _apply_formula(ordered, run[0]) if run[0].has_formula else _apply_measures(ordered, run, run_time)
@@ -131,17 +133,32 @@ def _derive(rows: DataFrame, calculations: Sequence[Calculation], order: RowOrde
                 waiting.extendleft([calculation] for calculation in reversed(run))
             else:
                 skipped.append(Skipped(run[0].name, str(error).strip().splitlines()[0]))
+    state = _caught_up(state, is_last=True)
     return Derived(state.rows.drop(*(name for name in state.order.by if name not in order.by)), skipped, state.failures)
 
 
+class _Postponed(NamedTuple):
+    """A new column that waits for its table's totals. Until then, nulls keep its place among the columns."""
+
+    name: str
+    reads: set[str]
+    value: Column
+    totals: list[Column]
+
+
 class _State(NamedTuple):
-    """The work so far. ``lacking`` gives, by lower-case name, the tables to which a column could not be added."""
+    """The work so far. ``lacking`` gives, by lower-case name, the tables to which a column could not be added.
+
+    The ``postponed`` formulas will share one aggregate and one join. They are ``overtaken`` once a UDF has gone first.
+    """
 
     rows: DataFrame
     order: RowOrder
     has_split_window: bool = False
     failures: tuple[DataFrame, ...] = ()
     lacking: Mapping[str, DataFrame] = {}
+    postponed: tuple[_Postponed, ...] = ()
+    overtaken: bool = False
 
 
 def _independent_runs(calculations: Sequence[Calculation]) -> list[list[Calculation]]:
@@ -166,13 +183,39 @@ def _sorted_by(state: _State, column: str | None) -> _State:
 
 
 def _apply_formula(state: _State, calculation: Calculation) -> _State:
-    rows, value, failing_rows = evaluate(state.rows, calculation.formula, state.order)
+    name, formula = calculation.name.lower(), calculation.formula
+    reads = operands_of(state.rows.sparkSession, formula).names
+    if any(item.name.lower() in {name, *reads} or name in item.reads for item in state.postponed):
+        state = _caught_up(state)
+    may_wait = not calculation.cast and name not in map(str.lower, state.rows.columns)
+    if may_wait and (plain := over_totals(state.rows, formula, state.order, f"_total{len(state.postponed)}_")):
+        postponed = (*state.postponed, _Postponed(calculation.name, reads, *plain))
+        return state._replace(rows=state.rows.withColumn(calculation.name, F.lit(None)), postponed=postponed)
+
+    state = state._replace(overtaken=bool(state.postponed)) if is_udf(formula) else _caught_up(state)
+    rows, value, failing_rows = evaluate(state.rows, formula, state.order)
     value = value.try_cast(calculation.cast) if calculation.cast else value
     rows = rows.select(*map(quoted, state.rows.columns), value.alias("_new"))
-    reads = operands_of(rows.sparkSession, calculation.formula).names if state.lacking else set()
     return _settle(state._replace(rows=rows), calculation.name, "_new", reads, failing_rows)
 
 
+def _caught_up(state: _State, is_last: bool = False) -> _State:
+    """Work out the postponed columns. However many they are, the rows are joined to their totals once."""
+    if not state.postponed:
+        return state
+    rows, order, postponed = state.rows, state.order, state.postponed
+    totals = checkpointed(rows.groupBy(*order.group).agg(*(total for item in postponed for total in item.totals)))
+    joined = lookup_join(rows, totals, order.group, F.struct(*map(quoted, order.by)))
+    for item in postponed:
+        joined = joined.drop(item.name).withColumn("_new", item.value)
+        state = _settle(state._replace(rows=joined), item.name, "_new", item.reads)
+        joined = state.rows
+    rows = joined.select(*map(quoted, rows.columns))
+    # The rows that a UDF has stored lack this join, so every later step would repeat it.
+    rows = checkpointed(rows) if state.overtaken and not is_last else rows
+    return state._replace(rows=rows, postponed=(), overtaken=False)
+
+
 def _apply_measures(state: _State, run: list[Calculation], run_time: datetime) -> _State:
     rows, types = state.rows, dict(state.rows.dtypes)
     wanted = {f"_new{n}": _cast(_measure(item, types, run_time), item.cast) for n, item in enumerate(run)}

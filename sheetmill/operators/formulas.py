@@ -21,11 +21,11 @@ from typing import Any, NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.errors import PythonException
+from pyspark.errors import AnalysisException, PythonException
 from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructType
 from pyspark.util import PythonEvalType
 
 from sheetmill.functions import quoted
@@ -64,9 +64,16 @@ class Operands(NamedTuple):
     numbers: set[str]
 
 
+class OverTotals(NamedTuple):
+    """A ``value`` that can be taken on rows that have their table's ``totals``, which are named aggregates."""
+
+    value: Column
+    totals: list[Column]
+
+
 def operands_of(spark: SparkSession, formula: Formula) -> Operands:
     """What a formula reads. Malformed SQL raises a ``ParseException``."""
-    if _is_udf(formula):
+    if is_udf(formula):
         return Operands({name.lower() for name in _parameters(formula)}, set())
     nodes = _tree(spark, formula).nodes()
     numbers = {child.column for node in nodes if node.operation in _ARITHMETIC for child in node.children}
@@ -75,7 +82,7 @@ def operands_of(spark: SparkSession, formula: Formula) -> Operands:
 
 def evaluate(rows: DataFrame, formula: Formula, order: RowOrder) -> Evaluated:
     """Prepare a formula for the tables that are the groups of ``order``. The rows may gain helper columns."""
-    if _is_udf(formula):
+    if is_udf(formula):
         return _evaluate_udf(rows, formula, order)
     tree = _tree(rows.sparkSession, formula)
     operations = {node.operation for node in tree.nodes()} - _COLUMN_NODES
@@ -98,6 +105,27 @@ def evaluate(rows: DataFrame, formula: Formula, order: RowOrder) -> Evaluated:
     return Evaluated(tried, F.when(F.col("_usable"), value), failures)
 
 
+def over_totals(rows: DataFrame, formula: Formula, order: RowOrder, prefix: str) -> OverTotals | None:
+    """A formula that is arithmetic on numbers and on totals of columns, such as ``km / sum(km)``; None for any other.
+
+    In a lenient session it fails on no value, so no row has to be tried. The names of the totals start with ``prefix``.
+    """
+    if is_udf(formula):
+        return None
+    tree, split = _tree(rows.sparkSession, formula), _Split(rows.sparkSession, order.window(), prefix)
+    if not split.is_arithmetic(tree):
+        return None
+    value = split.column(split.rewrite(tree))
+    if not split.totals:
+        return None
+    try:
+        (result,) = rows.crossJoin(rows.agg(*split.totals)).select(value).schema
+    except AnalysisException:
+        return None
+    # Arithmetic on intervals raises in any session.
+    return OverTotals(value, split.totals) if isinstance(result.dataType, NumericType) else None
+
+
 def as_column(formula: Formula) -> Column:
     """A formula as it stands, with nothing bound to a table."""
     if isinstance(formula, Column):
@@ -179,12 +207,13 @@ def _watched(udf: Any) -> Callable[..., Column]:
     return watched
 
 
-def _is_udf(formula: Formula) -> bool:
+def is_udf(formula: Formula) -> bool:
+    """Whether a formula is a user's function over values, which reads just the columns that its parameters name."""
     return not isinstance(formula, Column) and hasattr(formula, "evalType")
 
 
 def _parameters(function: Callable[..., Any]) -> list[str]:
-    return list(inspect.signature(function.func if _is_udf(function) else function).parameters)
+    return list(inspect.signature(function.func if is_udf(function) else function).parameters)
 
 
 class _Node(NamedTuple):
@@ -219,11 +248,11 @@ def _tree(spark: SparkSession, formula: Formula) -> _Node:
 class _Split:
     """Takes the ``totals`` and ``running`` values out of a formula, as named Columns, and notes their ``arguments``."""
 
-    def __init__(self, spark: SparkSession, in_order: WindowSpec):
+    def __init__(self, spark: SparkSession, in_order: WindowSpec, prefix: str = "_across"):
         self.totals: list[Column] = []
         self.running: list[Column] = []
         self.arguments: list[Column] = []
-        self._spark, self._in_order = spark, in_order
+        self._spark, self._in_order, self._prefix = spark, in_order, prefix
 
     def column(self, expression: Any) -> Column:
         return Column(getattr(self._spark._jvm, "org.apache.spark.sql.classic.ExpressionUtils").column(expression))
@@ -231,7 +260,7 @@ class _Split:
     def rewrite(self, node: _Node) -> Any:
         """The node's expression with a column in the place of each total and running value."""
         window = self._window_of(node)
-        call, name = node.children[0] if window else node, f"_across{len(self.totals) + len(self.running)}"
+        call, name = node.children[0] if window else node, f"{self._prefix}{len(self.totals) + len(self.running)}"
         if window == IN_ORDER:
             # Constants, such as the offset of a lag, must stay constants.
             usable = (self._where_usable(child) if self._note(child) else child.expression for child in call.children)
@@ -244,6 +273,13 @@ class _Split:
             return self._with_children(node, [self.rewrite(child) for child in node.children])
         return self._expression(F.col(name))
 
+    def is_arithmetic(self, node: _Node) -> bool:
+        """Whether a node only adds, subtracts, multiplies or divides columns, constants, and totals of those."""
+        if node.column or node.operation in {"literal", *_ARITHMETIC}:
+            return all(map(self.is_arithmetic, node.children))
+        call = node.children[0] if self._window_of(node) == OWN_TABLE else node
+        return self._is_aggregate(call) and all(child.column or child.operation == "literal" for child in call.children)
+
     def _window_of(self, node: _Node) -> str | None:
         if node.operation == "unresolvedwindowexpression":
             name = node.expression.windowSpec().name().lower()

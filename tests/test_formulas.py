@@ -6,12 +6,14 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from sheetmill.operators import hot_keys
 from sheetmill.operators.calculations import Calculation, derive
 from sheetmill.operators.ordering import RowOrder
 from sheetmill.plans.warehouse import Warehouse
 from sheetmill.runtime import local_frame
 from tests.support.compare import tuples_of
 from tests.support.loads import load_sheets, one_table
+from tests.support.running import shuffled_bytes, shuffled_rows
 
 ROWS = [(1, 0, 1, "10"), (1, 1, 3, "20"), (2, 0, 6, "tbd"), (2, 1, None, "5"), (None, 0, 0, "7")]
 
@@ -89,6 +91,61 @@ def test_totals_need_no_window_so_that_many_tasks_share_a_large_table(spark, cap
     assert "Window" not in capsys.readouterr().out
 
 
+@pytest.fixture
+def many_tables(monkeypatch):
+    """Join as if the tables were too many to broadcast their totals."""
+    monkeypatch.setattr(hot_keys, "MAX_BROADCAST_ROWS", 0)
+
+
+def test_independent_formulas_over_totals_share_one_shuffle_of_the_rows(spark, many_tables):
+    @F.pandas_udf("double")
+    def pace(n: pd.Series) -> pd.Series:
+        return 60 / n
+
+    rows = spark.range(20_000).selectExpr("id % 5 AS g", "id AS pos", "double(id + 1) AS n")
+    formulas = {"share": "n / sum(n)", "pace": pace, "index": "pace / avg(pace)"}
+    calculations = [Calculation(name, formula=formula) for name, formula in formulas.items()]
+    found = []
+
+    def prepare():
+        found.append(derive(rows, calculations, RowOrder(["g"], ["pos"]), datetime(2024, 6, 15)).rows)
+
+    assert shuffled_bytes(spark, prepare) < 20_000
+    assert found[0].columns == ["g", "pos", "n", *formulas] and shuffled_rows(found[0]) == 20_000 + 5
+
+
+def test_formulas_over_totals_see_the_columns_as_they_stood_at_their_turn(spark, many_tables):
+    @F.pandas_udf("bigint")
+    def strictly(code: pd.Series) -> pd.Series:
+        return code.astype("int64")
+
+    derived = run(
+        spark, share="n / sum(n)", number=strictly, rest="sum(number) - number", n=strictly, top="max(share) * n"
+    )
+    assert values(derived, "share", "number", "rest", "n", "top") == [
+        (0.25, 10, 20, 10, 7.5),
+        (0.75, 20, 10, 20, 15.0),
+        (1.0, None, None, 6, 6.0),
+        (None, None, None, None, None),
+        (None, 7, 0, 7, None),
+    ]
+    assert failures(derived) == [(2, "number"), (2, "rest"), (2, "n")]
+
+
+@pytest.mark.parametrize("copies", [0, 2])
+def test_totals_count_repeated_rows_and_need_no_rows(spark, copies):
+    records = [{"g": None, "pos": 0, "n": n} for n in (2, None)] * copies
+    rows = local_frame(spark, records, "g int, pos int, n int")
+    calculations = [Calculation("share", formula="n / sum(n)"), Calculation("size", formula="count(*)")]
+    derived = derive(rows, calculations, RowOrder(["g"], ["pos"]), datetime(2024, 6, 15))
+    assert tuples_of(derived.rows, "share", "size") == [(None, 4)] * copies + [(0.5, 4)] * copies
+
+
+def test_a_faulty_or_failing_formula_over_totals_is_still_noticed(spark):
+    derived = run(spark, share="n / sum(n)", wrong="absent / sum(n)", time="INTERVAL 1 DAY / sum(n)")
+    assert [item.name for item in derived.skipped] == ["wrong"] and failures(derived) == [(None, "time")]
+
+
 @pytest.mark.parametrize("columns", ['columns = ["a", "n int", "code"]', ""], ids=["declared", "by_headers"])
 def test_all_files_load_whatever_the_formulas_of_a_catalog_meet(spark, tmp_path, columns):
     formulas = """calculations = [
